@@ -1,0 +1,64 @@
+"""Small expressions that several jobs share. None of them depends on the session's time zone."""
+
+from __future__ import annotations
+
+import string
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Every character that counts as white space around an option value or a type name. The last is U+3000.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def quoted(name: str) -> str:
+    """``name`` as a SQL identifier, whatever dots, spaces or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A literal ``array<bigint>``."""
+    return F.expr(f"cast(array({', '.join(f'{int(value)}L' for value in values)}) as array<bigint>)")
+
+
+def trim_white_space(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def ascii_lower(text: Column) -> Column:
+    """A to Z lower-cased and every other character kept."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _start_of(timestamp: str, period: int) -> Column:
+    micros = F.unix_micros(timestamp)
+    return micros - F.pmod(micros, F.lit(period))
+
+
+def utc_hour(timestamp: str) -> Column:
+    """The instant at which the timestamp's UTC clock hour begins."""
+    return F.timestamp_micros(_start_of(timestamp, MICROS_PER_HOUR))
+
+
+def utc_day(timestamp: str) -> Column:
+    return F.date_from_unix_date((_start_of(timestamp, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int"))
+
+
+def array_median(numbers: Column) -> Column:
+    """The median of an array's non-null numbers, as a double; null if there are none."""
+
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+    return bind(F.sort_array(F.array_compact(numbers)), middle)
