@@ -17,6 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from snapdock.functions.common import quoted
 from snapdock.functions.names import legal_name
 from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.sources.datasource import open_group, snapshot_scan
@@ -24,7 +25,10 @@ from snapdock.sources.transport import SourceError
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_CONCURRENCY = 8
+
 _REPORT = "table_name string, target string, n_rows bigint, status string, error string"
+_MEASURES = "table_name string, n_columns int, n_fallback_columns int, n_rows bigint, n_null_values bigint"
 
 
 class Outcome(NamedTuple):
@@ -36,11 +40,12 @@ class Outcome(NamedTuple):
 
 
 class IngestionError(RuntimeError):
-    """Some tables of a group failed. The others were landed; ``report`` tells which."""
+    """Some tables of a group failed. The others were landed; ``outcomes`` tells which."""
 
-    def __init__(self, failed: list[Outcome], report: DataFrame):
+    def __init__(self, outcomes: list[Outcome]):
+        failed = (outcome for outcome in outcomes if outcome.status == "failed")
         super().__init__("; ".join(f"table {outcome.table_name!r} failed: {outcome.error}" for outcome in failed))
-        self.report = report
+        self.outcomes = outcomes
 
 
 def land_snapshot(rows: DataFrame, target: Table, **properties: Any) -> int:
@@ -55,7 +60,7 @@ def ingest_source(
     options: Mapping[str, Any],
     warehouse: Warehouse,
     targets: Mapping[str, str] | None = None,
-    concurrency: int = 8,
+    concurrency: int = DEFAULT_CONCURRENCY,
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Discover the group, land each table as a Spark job of its own, and report per table.
@@ -63,8 +68,17 @@ def ingest_source(
     Every table is tried, and one that fails keeps its earlier contents. Tables whose names would share a target
     fail, unless ``targets`` gives them names of their own.
     """
+    outcomes = _land_group(spark, options, warehouse, targets or {}, concurrency)
+    if raise_on_failure:
+        _raise_if_failed(outcomes)
+    return spark.createDataFrame(outcomes, _REPORT)
+
+
+def _land_group(
+    spark: SparkSession, options: Mapping[str, Any], warehouse: Warehouse, targets: Mapping[str, str], concurrency: int
+) -> list[Outcome]:
     group = open_group(spark, options)
-    names = {table: (targets or {}).get(table, legal_name(table)) for table in group.table_names()}
+    names = {table: targets.get(table, legal_name(table)) for table in group.table_names()}
     claims = Counter(names.values())
 
     def land(table: str) -> int:
@@ -91,11 +105,32 @@ def ingest_source(
 
     with ThreadPoolExecutor(concurrency) as pool:
         attempts = [pool.submit(inheritable_thread_target(spark)(attempt), table) for table in names]
-        outcomes = [finished.result() for finished in attempts]
-    report = spark.createDataFrame(outcomes, _REPORT)
-    if raise_on_failure and (failed := [outcome for outcome in outcomes if outcome.error]):
-        raise IngestionError(failed, report)
-    return report
+        return [finished.result() for finished in attempts]
+
+
+def _raise_if_failed(outcomes: list[Outcome]) -> None:
+    if any(outcome.status == "failed" for outcome in outcomes):
+        raise IngestionError(outcomes)
+
+
+def ingest_and_measure(spark: SparkSession, options: Mapping[str, Any], warehouse: Warehouse) -> DataFrame:
+    """Ingest the group, then count the columns, rows and null values of each table as it was landed."""
+    outcomes = _land_group(spark, options, warehouse, {}, DEFAULT_CONCURRENCY)
+    _raise_if_failed(outcomes)
+    figures = spark.createDataFrame([], _MEASURES).limit(0)
+    for outcome in outcomes:
+        target = warehouse.table(outcome.target)
+        rows = target.read()
+        n_values = " + ".join(f"count({quoted(name)})" for name in rows.columns)
+        measured = rows.agg(
+            F.lit(outcome.table_name),
+            F.lit(len(rows.columns)),
+            F.lit(len(target.properties()["fallback_columns"])),
+            F.count("*"),
+            F.expr(f"count(*) * {len(rows.columns)} - ({n_values})"),
+        )
+        figures = figures.union(measured)
+    return figures
 
 
 def _reason(error: Exception) -> str:

@@ -1,8 +1,9 @@
-"""Querying snapshots where they lie, as Arrow payloads in the read log, without landing them."""
+"""Querying snapshots where they lie, as Arrow payloads in the read log or at their source, without landing them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from snapdock.functions.common import quoted
 from snapdock.operators import payloads
 from snapdock.operators.responses import answered, once
 from snapdock.sinks.warehouse import Warehouse
+from snapdock.sources.datasource import snapshot_scan
 from snapdock.sources.tables import read_table
 
 # Each output column, with the payload column that fills it and that column's declared type.
@@ -116,3 +118,12 @@ def snapshot_scan_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoiced.join(names, customer, "left").selectExpr(
         *customer, "known IS NOT NULL AS known", "customer_name", "n_lines", "n_invoices", "total_amount"
     )
+
+
+def balance_by_segment(spark: SparkSession, options: Mapping[str, Any], table: str = "customer") -> DataFrame:
+    """Customers and their total balance per market segment, straight from a group's customer snapshot."""
+    return (
+        snapshot_scan(spark, options, table)
+        .groupBy("c_mktsegment")
+        .agg(F.count("*").alias("n_customers"), F.sum("c_acctbal").cast("decimal(38,4)").alias("total_balance"))
+    )
