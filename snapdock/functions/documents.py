@@ -1,8 +1,8 @@
 """Listing, schema and metadata documents, read inside the JVM.
 
 Documents are parsed as variants rather than against a fixed struct, because the rules turn on differences that a
-struct hides: absent against null, and the text "false" against false. Each function gives null for a malformed
-document, so that one is never mistaken for an empty group or a table without columns.
+struct hides: absent against null, and the text "false" against false. Each function takes the name of a column and
+gives null for a malformed document, so that one is never mistaken for an empty group or a table without columns.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import ascii_lower, bind
-from snapdock.functions.types import known_type, storable
+from snapdock.functions import sql
+from snapdock.functions.types import known_type_sql, storable_sql
 
 DEFAULT_INGESTION_TYPE = "snapshot"
 
@@ -19,100 +19,66 @@ DEFAULT_INGESTION_TYPE = "snapshot"
 _FALSE_LIKE = ("false", "null", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def _member(value: Column, name: str) -> Column:
-    """SQL null if the member is absent, and a variant null if it is JSON null."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def _objects(*members: str) -> str:
+    """The type of a list of objects. An absent member is SQL null, and a JSON null is a variant null."""
+    return f"array<struct<{', '.join(f'{sql.quoted(name)}: variant' for name in members)}>>"
 
 
-def _items(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def _text(value: str) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), null)"
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _flag(value: str, default: bool) -> str:
+    return f"""CASE WHEN {value} IS NULL THEN {default} WHEN schema_of_variant({value}) = 'BOOLEAN' THEN boolean({value})
+        ELSE to_json({value}) NOT IN ({sql.literals(_FALSE_LIKE)}) END"""
 
 
-def _flag(value: Column, default: bool) -> Column:
-    return F.coalesce(~F.to_json(value).isin(*_FALSE_LIKE), F.lit(default))
+def _list(value: str, list_type: str) -> str:
+    """The items of a member: none if it is absent, null if it is anything but a list."""
+    return f"if({value} IS NULL, array(), try_variant_get({value}, '$', '{list_type}'))"
 
 
-def _list_member(document: Column, name: str) -> Column:
-    """The items of a list: none if the member is absent, null if it is anything but a list."""
-    return F.when(document.isNotNull(), _items(F.coalesce(_member(document, name), F.parse_json(F.lit("[]")))))
-
-
-def json_object(body: Column) -> Column:
-    """The body as a variant if it is exactly one JSON object, else null.
+def _from_document(body: str, members: list[str], result: str) -> Column:
+    """``result``, which speaks of the ``members`` of ``document``, if the body is exactly one JSON object.
 
     Spark stops reading after the first value. Framing the body in a list makes it notice trailing text as well.
     """
-    framed = _items(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]'))))
-    opens_object = body.rlike(r"\A[ \t\r\n]*\{")
-    return F.when(
-        opens_object,
-        bind(framed, lambda items: F.when((F.size(items) == 2) & (_text(F.get(items, 1)) == "end"), F.get(items, 0))),
-    )
+    framed = f"""try_parse_json(concat('[', {body}, ',{{"_end":1}}]'))"""
+    items = f"try_variant_get({framed}, '$', '{_objects(*members, '_end')}')"
+    only_object = "if(size(items) = 2 AND get(items, 1)._end IS NOT NULL, get(items, 0), null)"
+    return F.expr(sql.let("document", sql.let("items", items, only_object), f"if(document IS NULL, null, {result})"))
 
 
-def listed_tables(body: Column) -> Column:
+def listed_tables(body: str) -> Column:
     """``array<struct<table_name, ingestion_type>>`` in listed order, without the entries that name no table."""
+    tables = f"""transform({_list("document.tables", _objects("table", "ingestion_type"))}, entry -> struct(
+        {_text("entry.`table`")} AS table_name, {_text("entry.ingestion_type")} AS ingestion_type))"""
+    return _from_document(body, ["tables"], f"filter({tables}, entry -> entry.table_name IS NOT NULL)")
 
-    def describe(entry: Column) -> Column:
-        return F.struct(
-            _text(_member(entry, "table")).alias("table_name"),
-            _text(_member(entry, "ingestion_type")).alias("ingestion_type"),
-        )
-
-    entries = bind(json_object(body), lambda document: _list_member(document, "tables"))
-    return F.filter(F.transform(entries, describe), lambda table: table["table_name"].isNotNull())
 
-
-def declared_columns(body: Column) -> Column:
+def declared_columns(body: str) -> Column:
     """``array<struct<name, declared_type, type, is_fallback, nullable>>``; null if a column has no name."""
+    column = f"""struct({_text("entry.name")} AS name, declared AS declared_type, coalesce(known, 'string') AS type,
+        known IS NULL AS is_fallback, {_flag("entry.nullable", default=True)} AS nullable)"""
+    column = sql.let("declared", _text("entry.type"), sql.let("known", known_type_sql("declared"), column))
+    columns = f"transform({_list('document.columns', _objects('name', 'type', 'nullable'))}, entry -> {column})"
+    all_named = "if(forall(found, entry -> entry.name IS NOT NULL), found, null)"
+    return _from_document(body, ["columns"], sql.let("found", columns, all_named))
+
 
-    def describe(entry: Column) -> Column:
-        declared_type = _text(_member(entry, "type"))
-        return bind(
-            known_type(declared_type),
-            lambda known: F.struct(
-                _text(_member(entry, "name")).alias("name"),
-                declared_type.alias("declared_type"),
-                F.coalesce(known, F.lit("string")).alias("type"),
-                known.isNull().alias("is_fallback"),
-                _flag(_member(entry, "nullable"), default=True).alias("nullable"),
-            ),
-        )
-
-    entries = bind(json_object(body), lambda document: _list_member(document, "columns"))
-    return bind(
-        F.transform(entries, describe),
-        lambda columns: F.when(F.forall(columns, lambda column: column["name"].isNotNull()), columns),
-    )
-
-
-def is_usable(columns: Column) -> Column:
+def is_usable(columns: str) -> Column:
     """Whether Spark can make a table of these columns: at least one, no name twice, no impossible decimal."""
-    names = F.array_distinct(F.transform(columns["name"], ascii_lower))
-    usable = (F.size(columns) > 0) & (F.size(names) == F.size(columns)) & F.forall(columns["type"], storable)
-    return usable.eqNullSafe(True)
+    names = f"array_distinct(transform({columns}, c -> {sql.ascii_lower('c.name')}))"
+    storable = f"forall({columns}, c -> {storable_sql('c.type')})"
+    return F.expr(f"coalesce(size({columns}) > 0 AND size({names}) = size({columns}) AND {storable}, false)")
 
 
-def table_metadata(body: Column) -> Column:
+def table_metadata(body: str) -> Column:
     """``struct<primary_keys, ingestion_type, supports_deletes>`` with the defaults filled in."""
-
-    def describe(document: Column) -> Column:
-        keys = bind(
-            F.transform(_list_member(document, "primary_keys"), _text),
-            lambda names: F.when(F.forall(names, lambda name: name.isNotNull()), names),
-        )
-        ingestion_type = _member(document, "ingestion_type")
-        properties = F.struct(
-            keys.alias("primary_keys"),
-            F.when(ingestion_type.isNull(), DEFAULT_INGESTION_TYPE)
-            .otherwise(_text(ingestion_type))
-            .alias("ingestion_type"),
-            _flag(_member(document, "supports_deletes"), default=False).alias("supports_deletes"),
-        )
-        return F.when(document.isNotNull(), properties)
-
-    return bind(json_object(body), describe)
+    names = f"transform({_list('document.primary_keys', 'array<variant>')}, name -> {_text('name')})"
+    properties = f"""struct(
+        {sql.let("names", names, "if(forall(names, name -> name IS NOT NULL), names, null)")} AS primary_keys,
+        if(document.ingestion_type IS NULL, '{DEFAULT_INGESTION_TYPE}', {_text("document.ingestion_type")})
+            AS ingestion_type,
+        {_flag("document.supports_deletes", default=False)} AS supports_deletes)"""
+    return _from_document(body, ["primary_keys", "ingestion_type", "supports_deletes"], properties)

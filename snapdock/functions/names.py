@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import ascii_lower
+from snapdock.functions import sql
 
 # A URL or a file path drops these segments, so no table of such a name can be asked for.
 UNREQUESTABLE_NAMES = ("", ".", "..")
@@ -21,7 +21,7 @@ def legal_name(table_name: str) -> str:
     return name if name[:1].isalpha() else f"t_{name}"
 
 
-def target_name(table_name: Column) -> Column:
-    """The column form of :func:`legal_name`."""
-    name = ascii_lower(F.regexp_replace(table_name, _ILLEGAL, "_"))
-    return F.when(table_name.rlike(r"\A[A-Za-z]"), name).otherwise(F.concat(F.lit("t_"), name))
+def target_name(table_name: str) -> Column:
+    """:func:`legal_name` for the named column."""
+    name = sql.ascii_lower(f"regexp_replace({table_name}, '{_ILLEGAL}', '_')")
+    return F.expr(f"concat(if({table_name} RLIKE '^[A-Za-z]', '', 't_'), {name})")

@@ -6,58 +6,66 @@ must have the type's one notation from end to end before it is cast, and anythin
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdock.functions import sql
+
+_BOOLEAN = r"(?i)true|false|1|0"
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?"
 _FLOAT = rf"{_DECIMAL}(?:[eE]{_INTEGER})?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = rf"{_DATE}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]++)?"
 _HEX = r"[0-9a-fA-F]++"
+_WHOLE = r"\A(?:{})\z"
+
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
-def _is(text: Column, notation: str) -> Column:
-    return text.rlike(rf"\A(?:{notation})\z")
+def _if_written_as(text: str, notation: str, result: str) -> str:
+    return f"if({text} RLIKE {sql.literal(_WHOLE.format(notation))}, {result}, null)"
 
 
-def parse_text(text: Column, data_type: T.DataType) -> Column:
-    """The value that ``text`` spells, or null. Outer spaces are ignored and timestamps are taken as UTC."""
+def parse_text_sql(text: str, data_type: T.DataType) -> str:
+    """SQL for the value that ``text`` spells, or null. Outer spaces are ignored and timestamps are taken as UTC."""
     if isinstance(data_type, T.StringType):
         return text
-    text = F.trim(text)
+    text = f"trim({text})"
+    cast = f"try_cast({text} AS {data_type.simpleString()})"
+    # Where the length gives a wrong text away, it is looked at first, being far cheaper than a pattern.
     if isinstance(data_type, T.BooleanType):
-        return F.when(_is(text, "(?i)true|1"), True).when(_is(text, "(?i)false|0"), False)
+        return f"if(octet_length({text}) <= 5, {_if_written_as(text, _BOOLEAN, cast)}, null)"
     if isinstance(data_type, T.IntegralType):
-        return F.when(_is(text, _INTEGER), text).try_cast(data_type)
+        return _if_written_as(text, _INTEGER, cast)
     if isinstance(data_type, T.DecimalType):
-        return F.when(_is(text, _DECIMAL), text).try_cast(data_type)
+        return _if_written_as(text, _DECIMAL, cast)
     if isinstance(data_type, T.FloatType | T.DoubleType):
-        number = F.when(_is(text, _FLOAT), text).try_cast(data_type)
-        return F.when(F.abs(number) < float("inf"), number)
+        number = _if_written_as(text, _FLOAT, cast)
+        return f"if(abs({number}) < double('Infinity'), {number}, null)"
     if isinstance(data_type, T.DateType):
-        return F.when(_is(text, _DATE), text).try_cast(data_type)
+        return f"if(octet_length({text}) = 10, {_if_written_as(text, _DATE, cast)}, null)"
     if isinstance(data_type, T.TimestampType):
-        return F.when(_is(text, _TIMESTAMP), F.concat(text, F.lit("Z"))).try_cast(data_type)
+        instant = _if_written_as(text, _TIMESTAMP, f"try_cast(concat({text}, 'Z') AS timestamp_ltz)")
+        return f"if(octet_length({text}) >= 19, {instant}, null)"
     if isinstance(data_type, T.BinaryType):
-        return F.when(_is(text, _HEX) & (F.length(text) % 2 == 0), F.unhex(text))
+        return f"if(octet_length({text}) % 2 = 0, {_if_written_as(text, _HEX, f'unhex({text})')}, null)"
     raise ValueError(f"no text notation for {data_type.simpleString()}")
 
 
-def utc_instant(wall_clock: Column) -> Column:
-    """A timestamp without a zone, taken as UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01'"), wall_clock))
+def utc_instant_sql(wall_clock: str) -> str:
+    """SQL for a timestamp without a zone, taken as UTC."""
+    return f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {wall_clock}))"
 
 
-def render_text(value: Column, data_type: T.DataType) -> Column:
-    """A value of any type as text, for a column that falls back to string: hex for binary, JSON for nested values."""
+def render_text_sql(value: str, data_type: T.DataType) -> str:
+    """SQL for any value as text, for a column that falls back to string: hex for binary, JSON for nested values."""
     if isinstance(data_type, T.BinaryType):
-        return F.translate(F.hex(value), "ABCDEF", "abcdef")
+        return sql.ascii_lower(f"hex({value})")
     if isinstance(data_type, T.ArrayType | T.MapType | T.StructType):
-        return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC"})
-    if isinstance(data_type, T.TimestampType):
-        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.expr("timestamp_ntz'1970-01-01'"))
+        return f"to_json({value}, map('ignoreNullFields', 'false', 'timeZone', 'UTC'))"
     if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
-        return F.to_json(F.array(value), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'Z'"}).substr(3, 27)
-    return value.cast("string")
+        instant = value if isinstance(data_type, T.TimestampType) else utc_instant_sql(value)
+        # Of Spark's formatting functions, only this kind takes a zone other than the session's.
+        options = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timeZone', 'UTC')"
+        return f"if({value} IS NULL, null, to_csv(struct({instant}), {options}))"
+    return f"string({value})"

@@ -9,11 +9,9 @@ import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdock.functions.common import WHITE_SPACE, ascii_lower, bind, trim_white_space
+from snapdock.functions import sql
 
 # The plain type names that a schema document may use.
 PLAIN_TYPES = {
@@ -32,7 +30,7 @@ PLAIN_TYPES = {
 INTEGER_TYPES = ("byte", "short", "integer", "long")
 MAX_PRECISION = 38
 
-_GAP = f"[{WHITE_SPACE}]*"
+_GAP = f"[{sql.WHITE_SPACE}]*"
 _DECIMAL = rf"decimal{_GAP}\({_GAP}0*([0-9]+){_GAP},{_GAP}0*([0-9]+){_GAP}\)"
 
 
@@ -48,7 +46,7 @@ class DeclaredColumn(NamedTuple):
 
 def declare(name: str, declared_type: str | None, nullable: bool = True) -> DeclaredColumn:
     """Resolve one declaration, ignoring the case of its type and the white space around it."""
-    spelling = (declared_type or "").strip(WHITE_SPACE).lower()
+    spelling = (declared_type or "").strip(sql.WHITE_SPACE).lower()
     if bounds := re.fullmatch(_DECIMAL, spelling):
         return DeclaredColumn(name, declared_type, bounds.expand(r"decimal(\1,\2)"), False, nullable)
     known = spelling in PLAIN_TYPES
@@ -88,28 +86,26 @@ def type_name(data_type: T.DataType) -> str:
     return next((name for name, plain in PLAIN_TYPES.items() if plain == data_type), data_type.simpleString())
 
 
-def known_type(declared_type: Column) -> Column:
-    """The resolved type of a declaration, or null if the column falls back to string."""
-    whole = rf"\A{_DECIMAL}\z"
-    return bind(
-        ascii_lower(trim_white_space(declared_type)),
-        lambda spelling: F.when(spelling.isin(*PLAIN_TYPES), spelling).when(
-            spelling.rlike(whole), F.regexp_replace(spelling, whole, "decimal($1,$2)")
-        ),
-    )
+def known_type_sql(declared_type: str) -> str:
+    """SQL for the resolved type of a declaration, or for null if the column falls back to string."""
+    plain, decimal = sql.literals(PLAIN_TYPES), sql.literal(rf"\A{_DECIMAL}\z")
+    resolved = f"""CASE WHEN spelling IN ({plain}) THEN spelling
+        WHEN spelling RLIKE {decimal} THEN regexp_replace(spelling, {decimal}, 'decimal($1,$2)') END"""
+    respelled = sql.let("spelling", sql.ascii_lower(sql.trim_white_space(declared_type)), resolved)
+    return f"if({declared_type} IN ({plain}), {declared_type}, {respelled})"
 
 
-def decimal_precision(resolved_type: Column) -> Column:
-    """The p of ``decimal(p,s)``; null for other types and for a p beyond 32 bits."""
-    return F.regexp_extract(resolved_type, r"\(([0-9]+),", 1).try_cast("int")
+def precision_sql(decimal_type: str) -> str:
+    """SQL for the p of a resolved ``decimal(p,s)``; null for other types and for a p beyond 32 bits."""
+    return f"try_cast(substring_index(substring_index({decimal_type}, '(', -1), ',', 1) AS int)"
 
 
-def decimal_scale(resolved_type: Column) -> Column:
-    return F.regexp_extract(resolved_type, r",([0-9]+)\)", 1).try_cast("int")
+def scale_sql(decimal_type: str) -> str:
+    return f"try_cast(substring_index(substring_index({decimal_type}, ',', -1), ')', 1) AS int)"
 
 
-def storable(resolved_type: Column) -> Column:
-    """The column form of :func:`is_storable`."""
-    precision = decimal_precision(resolved_type)
-    possible = precision.between(1, MAX_PRECISION) & (decimal_scale(resolved_type) <= precision)
-    return ~resolved_type.startswith("decimal") | possible.eqNullSafe(True)
+def storable_sql(resolved_type: str) -> str:
+    """SQL for :func:`is_storable`."""
+    precision, scale = precision_sql(resolved_type), scale_sql(resolved_type)
+    possible = f"{precision} >= 1 AND {precision} <= {MAX_PRECISION} AND {scale} <= {precision}"
+    return f"(NOT startswith({resolved_type}, 'decimal') OR coalesce({possible}, false))"

@@ -3,40 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdock.functions.common import quoted
-from snapdock.functions.text import parse_text, render_text, utc_instant
+from snapdock.functions.sql import literal, quoted
+from snapdock.functions.text import parse_text_sql, render_text_sql, utc_instant_sql
 from snapdock.functions.types import declare_all, spark_type
 
 
-def _by_exact_name(rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[Column, T.DataType]]]:
+def _by_exact_name(rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, T.DataType]]]:
     """Spark matches names regardless of case, and the source does not, so columns are addressed by position."""
     numbered = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
-    return numbered, {field.name: (F.col(f"_{position}"), field.dataType) for position, field in enumerate(rows.schema)}
+    return numbered, {field.name: (f"_{position}", field.dataType) for position, field in enumerate(rows.schema)}
 
 
-def _converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
+def _converted(value: str, source: T.DataType, target: T.DataType) -> str:
     if source == target:
         return value
     if isinstance(source, T.StringType):
-        return parse_text(value, target)
+        return parse_text_sql(value, target)
     if isinstance(target, T.StringType):
-        return render_text(value, source)
+        return render_text_sql(value, source)
     if isinstance(source, T.TimestampNTZType) and isinstance(target, T.TimestampType):
-        return utc_instant(value)
+        return utc_instant_sql(value)
     if not (isinstance(source, T.NumericType) and isinstance(target, T.NumericType)):
-        return F.lit(None).cast(target)
-    number = value.try_cast(target)
+        return f"cast(null AS {target.simpleString()})"
+    number = f"try_cast({value} AS {target.simpleString()})"
     if isinstance(target, T.IntegralType):
-        return F.when(number == value, number)
+        return f"if({number} = {value}, {number}, null)"
     if isinstance(target, T.FloatType):
-        return F.when((F.abs(number) < float("inf")) | (number == value), number)
+        return f"if(abs({number}) < double('Infinity') OR {number} = {value}, {number}, null)"
     return number
 
 
@@ -51,35 +49,29 @@ def apply_schema(rows: DataFrame, columns: Iterable[tuple], rejected: str | None
     numbered, sources = _by_exact_name(rows)
     if missing := [column.name for column in columns if not column.nullable and column.name not in sources]:
         raise ValueError(f"required columns are missing: {missing}")
-    typed, losses = {}, [F.lit(0)]
+    typed, output, losses = [], [], ["0"]
     for position, column in enumerate(columns):
-        value, source = sources.get(column.name, (F.lit(None), T.NullType()))
-        typed[f"typed_{position}"] = _converted(value, source, spark_type(column))
-        if rejected and source != spark_type(column):
-            given = F.trim(value) != "" if isinstance(source, T.StringType) else value.isNotNull()
-            losses.append(F.when(given & F.isnull(f"typed_{position}"), 1).otherwise(0))
-    output = [F.col(name).alias(column.name) for name, column in zip(typed, columns)]
-    return numbered.withColumns(typed).select(*output, *([reduce(add, losses).alias(rejected)] if rejected else []))
+        value, source = sources.get(column.name, ("null", T.NullType()))
+        typed.append(f"{_converted(value, source, spark_type(column))} AS typed_{position}")
+        output.append(f"typed_{position} AS {quoted(column.name)}")
+        given = f"trim({value}) != ''" if isinstance(source, T.StringType) else f"{value} IS NOT NULL"
+        losses.append(f"if(typed_{position} IS NULL AND {given}, 1, 0)")
+    if rejected:
+        output.append(f"{' + '.join(losses)} AS {quoted(rejected)}")
+    return numbered.selectExpr("*", *typed).selectExpr(*output)
 
 
 def check_not_null(rows: DataFrame, columns: Iterable[tuple]) -> DataFrame:
     """``n_nulls`` per required ``column_name``, in one pass. A column that the table lacks is null in every row."""
     numbered, sources = _by_exact_name(rows)
-    counts = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            (F.count_if(sources[column.name][0].isNull()) if column.name in sources else F.count("*")).alias("n_nulls"),
-        )
-        for column in declare_all(columns)
-        if not column.nullable
-    ]
-    if not counts:
-        return rows.sparkSession.createDataFrame([], "column_name string, n_nulls bigint")
-    return numbered.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    required = {column.name: sources.get(column.name, ["null"])[0] for column in declare_all(columns) if not column.nullable}
+    counts = ", ".join(f"struct({literal(name)}, count_if({value} IS NULL))" for name, value in required.items())
+    report = f"cast(array({counts}) AS array<struct<column_name: string, n_nulls: bigint>>) AS report"
+    return numbered.agg(F.expr(report), F.count("*")).select(F.inline("report"))
 
 
 def has_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, (F.isnull(quoted(name)) for name in columns), F.lit(False))
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false")
 
 
 def check_primary_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from snapdock.operators.joins import lookup
 from snapdock.storage import materialize
 
+# A node has come ``depth`` steps up, to ``top_id``, whose parent is ``next_id``.
+_PROGRESS = "id bigint, top_id bigint, next_id bigint, depth bigint"
 _JUMP = (
     "id",
     "coalesce(above.top_id, top_id) AS top_id",
@@ -26,15 +32,9 @@ def follow_to_roots(nodes: DataFrame, id_column: str, parent_column: str) -> Dat
     grows with the logarithm of the depth. While any chain has an end, its topmost unfinished node finishes in the
     next pass. A pass that finishes nothing therefore leaves only rings.
     """
-    latest = materialize(
-        nodes.selectExpr(
-            f"{id_column} AS id",
-            f"{id_column} AS top_id",
-            f"{parent_column} AS next_id",
-            "0L AS depth",
-            f"if({parent_column} IS NULL, 'rooted', null) AS status",
-        )
-    )
+    links = nodes.selectExpr(f"bigint({id_column}) AS id", f"bigint({parent_column}) AS next_id")
+    climbed = links.orderBy("id").mapInArrow(_climb_within_batches, _PROGRESS)
+    latest = materialize(climbed.selectExpr("*", "if(next_id IS NULL, 'rooted', null) AS status"))
     finished, n_before = latest.where("status IS NOT NULL"), None
     while (n_open := (unfinished := latest.where("status IS NULL")).count()) not in (0, n_before):
         above = finished.union(unfinished).selectExpr("id AS next_id", "struct(top_id, next_id, depth, status) AS above")
@@ -42,3 +42,16 @@ def follow_to_roots(nodes: DataFrame, id_column: str, parent_column: str) -> Dat
         finished, n_before = finished.union(latest.where("status IS NOT NULL")), n_open
     rings = unfinished.selectExpr(f"id AS {id_column}", "'ring' AS status", "null AS top_id", "null AS depth")
     return finished.selectExpr(f"id AS {id_column}", "status", "top_id", "int(depth) AS depth").union(rings)
+
+
+def _climb_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go as far up as a node's own batch of ascending ids allows. Relatives tend to have near ids, so this saves passes."""
+    for batch in batches:
+        ids, parents = batch.column("id").to_numpy(), batch.column("next_id")
+        wanted = parents.fill_null(0).to_numpy()
+        found = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
+        is_inside = (ids[found] == wanted) & parents.is_valid().to_numpy(zero_copy_only=False)
+        top, depth = np.where(is_inside, found, np.arange(len(ids))), is_inside.astype(np.int64)
+        for _ in range(len(ids).bit_length()):
+            top, depth = top[top], depth + depth[top]
+        yield pa.record_batch({"id": ids, "top_id": ids[top], "next_id": parents.take(top), "depth": depth})

@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import long_array
-
 MAX_BROADCAST_IDS = 2_000_000
 MAX_HOT_KEYS = 2_000
 
@@ -40,8 +38,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> D
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(rows, key, n_partitions)
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(spread_by), F.lit(n_partitions))).otherwise(0)
-    salts = F.when(is_hot, F.sequence(F.lit(0).cast("bigint"), F.lit(n_partitions - 1))).otherwise(long_array([0]))
-    copies = dimension.withColumn("_salt", F.explode(salts))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+    is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    salt = f"if({key} IS NULL OR {is_hot}, pmod(xxhash64({spread_by}), {n_partitions}), 0) AS _salt"
+    copies = dimension.selectExpr("*", f"explode(sequence(0L, if({is_hot}, {n_partitions - 1}, 0))) AS _salt")
+    return rows.selectExpr("*", salt).join(copies, [key, "_salt"], "left").drop("_salt")

@@ -2,7 +2,7 @@
 
 Two different rows that agree on some columns rule out every subset of those columns. One pass without a shuffle
 collects such evidence from similar rows. The smallest sets that it leaves standing are then checked on the whole
-table, and any that fail yield further evidence (Papenbrock and Naumann, "A Hybrid Approach for Efficient Unique
+table, and any that fail are extended and checked in turn (Papenbrock and Naumann, "A Hybrid Approach for Efficient Unique
 Column Combination Discovery", 2017). Column sets are bit masks.
 """
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import quoted
+from snapdock.functions.sql import long_array, quoted, row_hash
 from snapdock.sources.render import normal_text
 
 MAX_COLUMNS = 62
@@ -31,7 +31,7 @@ def minimal_keys(rows: DataFrame, columns: Sequence[str], within: str) -> list[l
     candidates = _without_refuted({1 << i for i in range(n_columns)}, _agreements_of_neighbours(rows), n_columns)
     confirmed: set[int] = set()
     while unchecked := candidates - confirmed:
-        candidates = _without_refuted(candidates, _agreements_within(rows, unchecked), n_columns)
+        candidates = _without_refuted(candidates, _repeated(rows, unchecked), n_columns)
         confirmed |= unchecked & candidates
     return sorted([name for i, name in enumerate(columns) if key >> i & 1] for key in candidates)
 
@@ -65,15 +65,15 @@ def _agreements_of_neighbours(rows: DataFrame) -> list[int]:
     return [row.agreement for row in rows.mapInArrow(compare, "agreement bigint").distinct().collect()]
 
 
-def _agreements_within(rows: DataFrame, candidates: set[int]) -> list[int]:
-    """Group the table by each candidate, and report on which columns two different rows of a group agree."""
+def _repeated(rows: DataFrame, candidates: set[int]) -> list[int]:
+    """The candidates on which two different rows agree, found by grouping the whole table by each of them."""
     names = rows.columns[1:]
     masked = [f"if(candidate & {1 << i}L != 0, {name}, null) AS {name}" for i, name in enumerate(names)]
-    agreement = " + ".join(f"if(low.{name} <=> high.{name}, {1 << i}L, 0L)" for i, name in enumerate(names))
+    each_candidate = f"explode({long_array(candidates)}) AS candidate"
     groups = (
-        rows.selectExpr("*", f"explode(array({', '.join(f'{key}L' for key in candidates)})) AS candidate")
-        .selectExpr("candidate", "scope", *masked, f"struct({', '.join(names)}) AS row")
+        rows.selectExpr("*", f"{row_hash(names)} AS content", each_candidate)
+        .selectExpr("candidate", "scope", *masked, "content")
         .groupBy("candidate", "scope", *names)
-        .agg(F.min("row").alias("low"), F.max("row").alias("high"))
+        .agg(F.expr("min(content) != max(content) AS differ"))
     )
-    return [row[0] for row in groups.where("NOT low <=> high").selectExpr(agreement).distinct().collect()]
+    return [row.candidate for row in groups.where("differ").select("candidate").distinct().collect()]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from snapdock.functions.types import INTEGER_TYPES, DeclaredColumn, declare_all, spark_type
 from snapdock.operators.responses import answered, newest
 from snapdock.sources.conform import arrow_type, conform, count_nulls, payload_type, plain
-from snapdock.sources.ipc import EMPTY, WHOLE, Payload, decode_payload
+from snapdock.sources.ipc import EMPTY, WHOLE, Payload
 from snapdock.sources.render import comparable_text, normal_text, readable_text
 
 # A task hands on what it has decoded once this many values have piled up.
@@ -39,9 +39,9 @@ def _decoded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[p
     for batch in batches:
         start, pending, payloads = 0, 0, []
         for end, body in enumerate(batch.column(column), 1):
-            payload = decode_payload(body.as_py())
+            payload = Payload(body.as_py())
             payloads.append(payload)
-            pending += payload.length * len(payload.columns)
+            pending += payload.length * len(payload.names)
             if pending >= MAX_PENDING_VALUES or end == batch.num_rows:
                 yield batch.slice(start, end - start), payloads
                 start, pending, payloads = end, 0, []
@@ -53,15 +53,12 @@ def convert_columns(
     """``convert(values, how)`` for each ``(payload, column name, how)``. A column that a payload lacks is all null."""
     alike, n_wanted = defaultdict(list), 0
     for payload, name, how in wanted:
-        column = payload.columns.get(name)
-        if column is None:
-            column = pa.chunked_array([pa.nulls(payload.length)])
+        column = payload.column(name)
         alike[column.type, how].append((n_wanted, column))
         n_wanted += 1
     converted = [None] * n_wanted
-    for (source_type, how), members in alike.items():
-        chunks = [chunk for _, column in members for chunk in column.chunks]
-        values, offset = convert(plain(pa.chunked_array(chunks, source_type)), how), 0
+    for (_, how), members in alike.items():
+        values, offset = convert(plain(*(column for _, column in members)), how), 0
         for position, column in members:
             converted[position] = values.slice(offset, len(column))
             offset += len(column)
@@ -77,17 +74,17 @@ def _concatenated(texts: Sequence[pa.Array]) -> pa.Array:
 
 
 def _per_column(payloads: list[Payload], **members: pa.Array) -> pa.ListArray:
-    names = pa.array([name for payload in payloads for name in payload.columns], pa.string())
-    types = pa.array([payload_type(c.type) for payload in payloads for c in payload.columns.values()], pa.string())
+    names = pa.array([name for payload in payloads for name in payload.names], pa.string())
+    types = pa.array([payload_type(arrow) for payload in payloads for arrow in payload.types], pa.string())
     columns = pa.StructArray.from_arrays([names, types, *members.values()], ["name", "type", *members])
-    return _lists((len(payload.columns) for payload in payloads), columns)
+    return _lists((len(payload.names) for payload in payloads), columns)
 
 
 def column_names() -> Measure:
     """``payload_names``: the names of the columns that a payload sent."""
 
     def compute(_: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        return pa.array([list(payload.columns) for payload in payloads], pa.list_(pa.string()))
+        return pa.array([payload.names for payload in payloads], pa.list_(pa.string()))
 
     return Measure("payload_names", "array<string>", compute)
 
@@ -96,7 +93,7 @@ def column_summaries() -> Measure:
     """``payload_columns``: the name, type and number of nulls of every column that a payload sent."""
 
     def compute(_: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        nulls = [count_nulls(column) for payload in payloads for column in payload.columns.values()]
+        nulls = [count_nulls(payload.column(name)) for payload in payloads for name in payload.names]
         return _per_column(payloads, n_nulls=pa.array(nulls, pa.int64()))
 
     return Measure("payload_columns", "array<struct<name: string, type: string, n_nulls: bigint>>", compute)
@@ -106,7 +103,7 @@ def column_values() -> Measure:
     """``payload_columns``: the name, type and values of every column, as text that is equal for equal values."""
 
     def compute(_: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        wanted = ((payload, name, None) for payload in payloads for name in payload.columns)
+        wanted = ((payload, name, None) for payload in payloads for name in payload.names)
         texts = convert_columns(wanted, lambda values, _: normal_text(values))
         return _per_column(payloads, values=_lists(map(len, texts), _concatenated(texts)))
 
@@ -124,7 +121,7 @@ def row_texts(name: str, columns: str | None = None, is_key: bool = False) -> Me
         return comparable_text(values) if is_key else comparable_text(values).fill_null("null")
 
     def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        chosen = rows.column(columns).to_pylist() if columns else [sorted(payload.columns) for payload in payloads]
+        chosen = rows.column(columns).to_pylist() if columns else [sorted(payload.names) for payload in payloads]
         wanted = ((payload, column, None) for payload, names in zip(payloads, chosen) for column in names)
         cells, comma = iter(convert_columns(wanted, cell_texts)), pa.scalar(",")
         texts = [
@@ -140,11 +137,12 @@ def integers_out_of_range(columns: str) -> Measure:
     """``n_out_of_range``: the integers that are too large for their type in the declared ``columns``."""
 
     def count(payload: Payload, declared: dict) -> int:
-        column = payload.columns.get(declared["name"])
-        if column is None or declared["type"] not in INTEGER_TYPES or payload_type(column.type) == declared["type"]:
+        if declared["type"] not in INTEGER_TYPES:
             return 0
-        values = plain(column)
-        return conform(values, declared["type"]).null_count - values.null_count if pa.types.is_integer(values.type) else 0
+        values = plain(payload.column(declared["name"]))
+        if not pa.types.is_integer(values.type) or payload_type(values.type) == declared["type"]:
+            return 0
+        return conform(values, declared["type"]).null_count - values.null_count
 
     def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
         schemas = rows.column(columns).to_pylist()
@@ -160,7 +158,7 @@ def rejected_bodies() -> Measure:
     def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
         sound = pa.array([payload.verdict in (EMPTY, WHOLE) for payload in payloads])
         good = pc.and_(sound, pc.less(rows.column("http_status"), 400).fill_null(False))
-        return pc.if_else(good, None, rows.column("body"))
+        return rows.column("body").take(pa.array(np.arange(len(good)), mask=good.to_numpy(zero_copy_only=False)))
 
     return Measure("rejected_body", "binary", compute)
 

@@ -7,7 +7,7 @@ that fills much of the log does not fill one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,70 +46,83 @@ def _with_document(responses: DataFrame, name: str, parsed: Column) -> DataFrame
 
 def parse_listings(responses: DataFrame) -> DataFrame:
     """Add ``good``, ``tables`` in listed order and their distinct ``names``."""
-    listings = _with_document(responses, "tables", documents.listed_tables(F.col("body")))
+    listings = _with_document(responses, "tables", documents.listed_tables("body"))
     return listings.withColumn("names", F.array_distinct("tables.table_name"))
 
 
 def parse_schemas(responses: DataFrame) -> DataFrame:
     """Add ``good``, the declared ``columns`` and whether they are ``usable`` as a table."""
-    schemas = _with_document(responses, "columns", documents.declared_columns(F.col("body")))
-    return schemas.withColumn("usable", documents.is_usable(F.col("columns")))
+    schemas = _with_document(responses, "columns", documents.declared_columns("body"))
+    return schemas.withColumn("usable", documents.is_usable("columns"))
 
 
 def parse_metadata(responses: DataFrame) -> DataFrame:
     """Add ``good``, the three declared properties, and ``key_columns``: the distinct key names, if there are any."""
-    metadata = _with_document(responses, "properties", documents.table_metadata(F.col("body")))
+    metadata = _with_document(responses, "properties", documents.table_metadata("body"))
     key_columns = F.expr("coalesce(array_distinct(properties.primary_keys), array()) AS key_columns")
     return metadata.select(*responses.columns, "good", "properties.*", key_columns)
 
 
-def newest_good_listings(responses: DataFrame) -> DataFrame:
-    """Per connection, the ``run_id`` and ``names`` of the listing that describes its group now."""
-    listings = parse_listings(responses).where("good").select("connection_id", "run_id", "requested_at", "names")
-    return newest(listings, ["connection_id"], "run_id")
-
-
 def usable_schemas(responses: DataFrame) -> DataFrame:
     return parse_schemas(responses).where("usable").select("fetch_id", *SOURCE_TABLE, "requested_at", "columns")
 
 
-def good_schemas(responses: DataFrame) -> DataFrame:
-    return parse_schemas(responses).where("good").select("fetch_id", *SOURCE_TABLE, "requested_at", "columns")
+def declared_keys(responses: DataFrame) -> DataFrame:
+    """The ``key_columns`` of every fetch whose metadata is good and declares a key."""
+    return once(parse_metadata(responses).where("size(key_columns) > 0").select("fetch_id", "key_columns"))
+
+
+def _newest_where(
+    responses: DataFrame, keys: list[str], id_column: str, parse: Callable, condition: str, columns: list[str]
+) -> DataFrame:
+    # A source sends the same document run after run. Only its newest sending can win, so only that one is parsed.
+    order = ["requested_at", id_column]
+    sendings = responses.where(answered()).select(*keys, *order, "http_status", "body")
+    parsed = parse(newest(sendings, [*keys, "body"], id_column))
+    return newest(parsed.where(condition).select(*keys, *order, *columns), keys, id_column)
+
 
+def newest_listings(responses: DataFrame) -> DataFrame:
+    """Per connection, the ``run_id`` and ``names`` of the newest good listing, which describes its group now."""
+    return _newest_where(responses, ["connection_id"], "run_id", parse_listings, "good", ["names"])
 
-def good_metadata(responses: DataFrame) -> DataFrame:
+
+def newest_schemas(responses: DataFrame, usable: bool) -> DataFrame:
+    """Per source table, the ``columns`` of the newest good schema, or of the newest one that is also usable."""
+    condition = "usable" if usable else "good"
+    return _newest_where(responses, SOURCE_TABLE, "fetch_id", parse_schemas, condition, ["columns"])
+
+
+def newest_metadata(responses: DataFrame) -> DataFrame:
+    """Per source table, the properties of the newest good metadata."""
     properties = ["primary_keys", "key_columns", "ingestion_type", "supports_deletes"]
-    return parse_metadata(responses).where("good").select("fetch_id", *SOURCE_TABLE, "requested_at", *properties)
+    return _newest_where(responses, SOURCE_TABLE, "fetch_id", parse_metadata, "good", properties)
 
 
 def failure_kind() -> Column:
     """Why a response is not good. The service answers a refused token like a wrong URL."""
-    status = F.col("http_status")
-    return (
-        F.when(status.isNull(), "no_response")
-        .when(status == REFUSED_STATUS, "token_or_url")
-        .when(status >= 400, "http_error")
-        .otherwise("bad_body")
+    return F.expr(
+        f"""CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status = {REFUSED_STATUS} THEN 'token_or_url'
+            WHEN http_status >= 400 THEN 'http_error' ELSE 'bad_body' END"""
     )
 
 
 def error_text() -> Column:
     """The whole body of an HTTP error as valid text, and null for every other response."""
-    text = F.make_valid_utf8(F.coalesce(F.col("body").cast("string"), F.lit("")))
-    return F.when(F.expr(f"http_status >= 400 AND http_status != {REFUSED_STATUS}"), text)
+    text = "make_valid_utf8(coalesce(string(body), ''))"
+    return F.expr(f"if(http_status >= 400 AND http_status != {REFUSED_STATUS}, {text}, null)")
+
+
+def with_failure(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by the ``kind`` and ``detail`` of a failure, which are null for a response that is ``good``."""
+    kind, detail = F.when(~F.col("good"), failure_kind()), F.substring(error_text(), 1, ERROR_DETAIL_LENGTH)
+    return responses.withColumns({"kind": kind, "detail": detail}).drop("body")
 
 
 def failures(responses: DataFrame, endpoint: str) -> DataFrame:
-    """An error table for one endpoint, from responses that have a ``good`` column and a ``body`` if they failed."""
-    is_listing = "fetch_id" not in responses.columns
-    errors = responses.where("NOT good").select(
-        F.lit(endpoint).alias("endpoint"),
-        F.col("run_id" if is_listing else "fetch_id").alias("request_id"),
-        "connection_id",
-        F.lit(None).cast("string").alias("table_name") if is_listing else "table_name",
-        "requested_at",
-        "http_status",
-        failure_kind().alias("kind"),
-        F.substring(error_text(), 1, ERROR_DETAIL_LENGTH).alias("detail"),
+    """From :func:`with_failure`: the rows of an error table for one endpoint."""
+    request = ["fetch_id", "table_name"] if "fetch_id" in responses.columns else ["run_id", "string(null)"]
+    return responses.where("NOT good").selectExpr(
+        *(f"'{endpoint}' AS endpoint", f"{request[0]} AS request_id", "connection_id", f"{request[1]} AS table_name"),
+        *("requested_at", "http_status", "kind", "detail"),
     )
-    return errors.distinct()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import utc_hour
+from snapdock.functions.time import utc_hour
 from snapdock.operators.responses import request_order
 
 

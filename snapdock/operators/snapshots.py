@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import long_array
+from snapdock.functions.sql import long_array
 from snapdock.operators.declarations import has_null
 from snapdock.sources.tables import read_table
 
@@ -62,14 +62,14 @@ class SnapshotLog:
         return _mapped(snapshot_id, dict(zip(self.complete_ids, self.complete_ids[1:])))
 
     def complete_at_or_before(self, snapshot_id: Column) -> Column:
-        return F.array_max(F.filter(long_array(self.complete_ids), lambda complete: complete <= snapshot_id))
+        return F.array_max(F.filter(F.expr(long_array(self.complete_ids)), lambda complete: complete <= snapshot_id))
 
     def previous_complete(self, snapshot_id: Column) -> Column:
         return _mapped(snapshot_id, dict(zip(self.complete_ids[1:], self.complete_ids)))
 
 
 def _mapped(key: Column, mapping: dict[int, int]) -> Column:
-    return F.try_element_at(F.map_from_arrays(long_array(mapping), long_array(mapping.values())), key)
+    return F.try_element_at(F.expr(f"map_from_arrays({long_array(mapping)}, {long_array(mapping.values())})"), key)
 
 
 def rows_of(rows: DataFrame, snapshot_ids: Iterable[int | None]) -> DataFrame:

@@ -11,58 +11,62 @@ from snapdock.functions.names import UNREQUESTABLE_NAMES, target_name
 from snapdock.operators.responses import (
     SOURCE_TABLE,
     failures,
-    good_metadata,
-    good_schemas,
-    newest,
-    newest_good_listings,
+    newest_listings,
+    newest_metadata,
+    newest_schemas,
     once,
     parse_listings,
     parse_metadata,
     parse_schemas,
-    usable_schemas,
+    with_failure,
 )
 from snapdock.operators.sequences import with_previous
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources import datasource
 from snapdock.sources.tables import read_table
+from snapdock.storage import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def catalog_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The tables of every listing, in listed order.
+def _good_responses(parsed: DataFrame, endpoint: str, warehouse: Warehouse) -> DataFrame:
+    """Parse each response once, list the bad ones in the table ``failed_<endpoint>_requests``, and keep the rest."""
+    responses = materialize(once(with_failure(parsed), "run_id" if endpoint == "listing" else "fetch_id"))
+    warehouse.table(f"failed_{endpoint}_requests").replace(failures(responses, endpoint))
+    return responses.where("good")
 
-    Failed and malformed listings go to the table ``failed_listings``, so that none passes for an empty group.
-    """
-    listings = parse_listings(read_table(spark, data_dir, "listing_responses"))
-    (warehouse or Warehouse.fresh(spark)).table("failed_listings").replace(failures(listings, "listing"))
+
+def catalog_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The tables of every listing, in listed order. A bad listing is reported, never taken for an empty group."""
+    listings = parse_listings(read_table(spark, data_dir, "listing_responses")).drop("names")
     return (
-        once(listings.where("good"), "run_id")
+        _good_responses(listings, "listing", warehouse or Warehouse.fresh(spark))
         .selectExpr("run_id", "connection_id", "posexplode(tables) AS (ordinal, entry)")
         .select("run_id", "ordinal", "connection_id", "entry.*")
     )
 
 
 def catalog_columns(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The columns of every schema document, with resolved types. Bad responses go to ``failed_schemas``."""
-    schemas = parse_schemas(read_table(spark, data_dir, "schema_responses"))
-    (warehouse or Warehouse.fresh(spark)).table("failed_schemas").replace(failures(schemas, "schema"))
-    columns = once(schemas.where("good")).selectExpr("fetch_id", *SOURCE_TABLE, "posexplode(columns) AS (ordinal, c)")
-    return columns.selectExpr(
-        *("fetch_id", "ordinal", *SOURCE_TABLE, "c.name AS column_name", "c.declared_type"),
-        *("c.type AS spark_type", "c.is_fallback", "c.nullable"),
+    """The columns of every schema document, with their resolved types. Bad responses are reported."""
+    schemas = parse_schemas(read_table(spark, data_dir, "schema_responses")).drop("usable")
+    return (
+        _good_responses(schemas, "schema", warehouse or Warehouse.fresh(spark))
+        .selectExpr("fetch_id", *SOURCE_TABLE, "posexplode(columns) AS (ordinal, c)")
+        .selectExpr(
+            *("fetch_id", "ordinal", *SOURCE_TABLE, "c.name AS column_name", "c.declared_type"),
+            *("c.type AS spark_type", "c.is_fallback", "c.nullable"),
+        )
     )
 
 
 def catalog_metadata(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The key and ingestion properties of every metadata document. Bad responses go to ``failed_metadata``.
+    """The key and ingestion properties of every metadata document. Bad responses are reported.
 
     There are never cursor fields, because every read is a whole snapshot.
     """
-    metadata = parse_metadata(read_table(spark, data_dir, "metadata_responses"))
-    (warehouse or Warehouse.fresh(spark)).table("failed_metadata").replace(failures(metadata, "metadata"))
+    metadata = parse_metadata(read_table(spark, data_dir, "metadata_responses")).drop("key_columns")
     no_cursor = "cast(array() AS array<string>) AS cursor_fields"
-    return once(metadata.where("good")).selectExpr(
+    return _good_responses(metadata, "metadata", warehouse or Warehouse.fresh(spark)).selectExpr(
         "fetch_id", *SOURCE_TABLE, "primary_keys", no_cursor, "ingestion_type", "supports_deletes"
     )
 
@@ -82,13 +86,13 @@ def discover_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     The stored table also lists each table's ``unknown_types``, and a warning says how many tables have any.
     """
-    listings = newest_good_listings(read_table(spark, data_dir, "listing_responses"))
-    schemas = good_schemas(read_table(spark, data_dir, "schema_responses"))
-    metadata = good_metadata(read_table(spark, data_dir, "metadata_responses"))
+    listings = newest_listings(read_table(spark, data_dir, "listing_responses"))
+    schemas = newest_schemas(read_table(spark, data_dir, "schema_responses"), usable=False)
+    metadata = newest_metadata(read_table(spark, data_dir, "metadata_responses"))
     described = (
         listings.selectExpr("connection_id", "explode(names) AS table_name")
-        .join(newest(schemas, SOURCE_TABLE), SOURCE_TABLE, "left")
-        .join(newest(metadata, SOURCE_TABLE), SOURCE_TABLE, "left")
+        .join(schemas, SOURCE_TABLE, "left")
+        .join(metadata, SOURCE_TABLE, "left")
         .selectExpr(
             *SOURCE_TABLE,
             "columns.name AS column_names",
@@ -122,9 +126,9 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog name of every listed table, and whether it is ``invalid`` or in ``collision`` within its group."""
-    listings = newest_good_listings(read_table(spark, data_dir, "listing_responses"))
+    listings = newest_listings(read_table(spark, data_dir, "listing_responses"))
     names = listings.selectExpr("connection_id", "explode(names) AS table_name")
-    sharing = names.groupBy("connection_id", target_name(F.col("table_name")).alias("target_name")).agg(
+    sharing = names.groupBy("connection_id", target_name("table_name").alias("target_name")).agg(
         F.collect_list("table_name").alias("names")
     )
     status = (
@@ -139,8 +143,8 @@ def target_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_declaration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source tables can be merged by key: those whose key columns all exist and are all required."""
-    schemas = newest(usable_schemas(read_table(spark, data_dir, "schema_responses")), SOURCE_TABLE)
-    metadata = newest(good_metadata(read_table(spark, data_dir, "metadata_responses")), SOURCE_TABLE)
+    schemas = newest_schemas(read_table(spark, data_dir, "schema_responses"), usable=True)
+    metadata = newest_metadata(read_table(spark, data_dir, "metadata_responses"))
     audit = schemas.join(metadata, SOURCE_TABLE).selectExpr(
         *SOURCE_TABLE,
         "size(key_columns) AS n_key_columns",

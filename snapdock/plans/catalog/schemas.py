@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import trim_white_space
-from snapdock.functions.types import INTEGER_TYPES, MAX_PRECISION, decimal_precision, decimal_scale
-from snapdock.operators.responses import SOURCE_TABLE, good_schemas, newest, once, usable_schemas
+from snapdock.functions import sql
+from snapdock.functions.types import INTEGER_TYPES, MAX_PRECISION, precision_sql, scale_sql
+from snapdock.operators.responses import SOURCE_TABLE, newest_schemas, once, usable_schemas
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def unified_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A column is only required if every connection declares and requires it.
     """
-    schemas = newest(usable_schemas(read_table(spark, data_dir, "schema_responses")), SOURCE_TABLE)
+    schemas = newest_schemas(read_table(spark, data_dir, "schema_responses"), usable=True)
     # Each schema also adds one row without a column name. Those count the sources in the same aggregation.
     declarations = schemas.selectExpr("table_name", "inline(array_append(columns, null))")
     types = declarations.groupBy("table_name", F.col("name").alias("column_name")).agg(
@@ -47,33 +47,30 @@ def unified_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sources = types.where("column_name IS NULL").selectExpr("table_name", "n_declaring AS n_sources")
 
-    integers = F.array(*map(F.lit, INTEGER_TYPES))
-    scale = F.array_max(F.transform("types", decimal_scale))
-    precision = scale + F.array_max(F.transform("types", lambda t: decimal_precision(t) - decimal_scale(t)))
-    all_decimals = F.forall("types", lambda name: name.startswith("decimal"))
-    common_type = (
-        F.when(F.size("types") == 1, F.get("types", 0))
-        .when(F.size(F.array_except("types", integers)) == 0, F.try_element_at(F.array_intersect(integers, "types"), F.lit(-1)))
-        .when(F.expr("sort_array(types) = array('double', 'float')"), "double")
-        .when(all_decimals & (precision <= MAX_PRECISION), F.format_string("decimal(%d,%d)", precision, scale))
-        .otherwise("string")
-    )
+    integers = f"array({sql.literals(INTEGER_TYPES)})"
+    scale = f"array_max(transform(types, t -> {scale_sql('t')}))"
+    precision = f"{scale} + array_max(transform(types, t -> {precision_sql('t')} - {scale_sql('t')}))"
+    common_type = f"""CASE WHEN size(types) = 1 THEN types[0]
+        WHEN size(array_except(types, {integers})) = 0 THEN element_at(array_intersect({integers}, types), -1)
+        WHEN sort_array(types) = array('double', 'float') THEN 'double'
+        WHEN forall(types, t -> startswith(t, 'decimal')) AND {precision} <= {MAX_PRECISION}
+            THEN concat('decimal(', {precision}, ',', {scale}, ')')
+        ELSE 'string' END"""
     return (
         types.where("column_name IS NOT NULL")
         .join(sources, "table_name")
-        .select(
-            *("table_name", "column_name", "n_sources", "n_declaring"),
-            F.size("types").alias("n_types"),
-            common_type.alias("common_type"),
-            F.expr("any_nullable OR n_declaring < n_sources AS nullable"),
+        .selectExpr(
+            *("table_name", "column_name", "n_sources", "n_declaring", "size(types) AS n_types"),
+            f"{common_type} AS common_type",
+            "any_nullable OR n_declaring < n_sources AS nullable",
         )
     )
 
 
 def type_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown type names that make columns fall back to string, and how widely each is in use now."""
-    schemas = newest(good_schemas(read_table(spark, data_dir, "schema_responses")), SOURCE_TABLE)
-    spelling = F.lower(trim_white_space(F.coalesce("declared_type", F.lit("")))).alias("declared_type")
+    schemas = newest_schemas(read_table(spark, data_dir, "schema_responses"), usable=False)
+    spelling = F.expr(f"coalesce(lower({sql.trim_white_space('declared_type')}), '') AS declared_type")
     return (
         schemas.selectExpr(*SOURCE_TABLE, "inline(filter(columns, c -> c.is_fallback))")
         .groupBy(spelling, *SOURCE_TABLE)

@@ -17,7 +17,7 @@ from snapdock.operators.fetches import (
     with_bodies,
 )
 from snapdock.operators.payloads import column_summaries, integers_out_of_range, measure_payloads, row_texts
-from snapdock.operators.responses import SOURCE_TABLE, error_text, newest, newest_good_listings, parse_listings
+from snapdock.operators.responses import SOURCE_TABLE, error_text, newest, newest_listings, parse_listings
 from snapdock.operators.sequences import tally
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Warehouse
@@ -134,7 +134,7 @@ def resume_worklist(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """
     log = ResponseLog.stored(spark, data_dir)
     responses = materialize(steps(log))
-    listed = newest_good_listings(log.listings).selectExpr("connection_id", "run_id", "explode(names) AS table_name")
+    listed = newest_listings(log.listings).selectExpr("connection_id", "run_id", "explode(names) AS table_name")
     state = """CASE
         WHEN NOT schema.ok OR NOT metadata.ok OR NOT read.ok THEN 'failed'
         WHEN schema IS NULL AND metadata IS NULL AND read IS NULL THEN 'not_started'

@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import quoted
+from snapdock.functions.sql import quoted
 from snapdock.functions.names import legal_name
 from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.sources.datasource import open_group, snapshot_scan

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import quoted
+from snapdock.functions.sql import quoted
 from snapdock.functions.names import legal_name
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import early_filter

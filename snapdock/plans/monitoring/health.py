@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import MICROS_PER_SECOND, utc_day
+from snapdock.functions.time import MICROS_PER_SECOND, utc_day
 from snapdock.operators.fetches import ResponseLog
 from snapdock.operators.payloads import inspect_reads, rejected_bodies
 from snapdock.operators.responses import (
@@ -15,6 +17,7 @@ from snapdock.operators.responses import (
     parse_listings,
     parse_metadata,
     parse_schemas,
+    with_failure,
 )
 from snapdock.operators.sequences import failure_runs, tally
 from snapdock.sinks.warehouse import Warehouse
@@ -34,14 +37,15 @@ def request_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """
     log = ResponseLog.stored(spark, data_dir)
     reads = inspect_reads(log.reads, _READ, rejected_bodies()).withColumnRenamed("rejected_body", "body")
-    errors = (
-        failures(parse_listings(log.listings), "listing")
-        .union(failures(parse_schemas(log.schemas), "schema"))
-        .union(failures(parse_metadata(log.metadata), "metadata"))
-        .union(failures(reads, "read"))
-    )
+    checked = {
+        "listing": parse_listings(log.listings),
+        "schema": parse_schemas(log.schemas),
+        "metadata": parse_metadata(log.metadata),
+        "read": reads,
+    }
+    errors = reduce(DataFrame.union, (failures(with_failure(rows), endpoint) for endpoint, rows in checked.items()))
     table = (warehouse or Warehouse.fresh(spark)).table("request_errors")
-    return table.add_missing(errors, ["endpoint", "request_id"]).read()
+    return table.add_missing(errors.distinct(), ["endpoint", "request_id"]).read()
 
 
 def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import MICROS_PER_HOUR
+from snapdock.functions.time import utc_hour_of_day
 from snapdock.operators.joins import lookup
 from snapdock.operators.responses import SOURCE_TABLE, answered
 from snapdock.sources.tables import read_table
@@ -27,10 +27,6 @@ _TABLE_PRIOR = 0.5
 _CONNECTION_PRIOR = 0.5
 
 
-def _hour_of_day() -> Column:
-    return F.expr(f"int(pmod(unix_micros(requested_at), {24 * MICROS_PER_HOUR}) DIV {MICROS_PER_HOUR})")
-
-
 def _source_id() -> Column:
     return F.xxhash64(*SOURCE_TABLE).alias("source_id")
 
@@ -44,7 +40,7 @@ class ReadTimeModel(NamedTuple):
     def fit(cls, reads: DataFrame) -> ReadTimeModel:
         """Fit on reads with a ``requested_at`` and an ``elapsed_ms``. They are first summed per table and hour."""
         cells = materialize(
-            reads.groupBy("connection_id", _source_id(), _hour_of_day().alias("hour")).agg(
+            reads.groupBy("connection_id", _source_id(), utc_hour_of_day("requested_at").alias("hour")).agg(
                 F.count("*").alias("n"), F.sum(F.log1p("elapsed_ms")).alias("total")
             )
         )
@@ -73,7 +69,7 @@ class ReadTimeModel(NamedTuple):
         known = lookup(known.withColumn("source_id", _source_id()), self.tables.drop("connection_id"), "source_id", "fetch_id")
         known = known.fillna({"level": self.overall, "n_reads": 0, "table_total": 0.0})
         level = F.expr(f"(table_total + {_TABLE_PRIOR} * level) / (n_reads + {_TABLE_PRIOR})")
-        predicted = F.greatest(F.expm1(level + F.lit(self.hour_effects)[_hour_of_day()]), F.lit(0.0))
+        predicted = F.greatest(F.expm1(level + F.lit(self.hour_effects)[utc_hour_of_day("requested_at")]), F.lit(0.0))
         return known.select(*requests.columns, predicted.alias("predicted_ms"))
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import array_median, bind
+from snapdock.functions.sql import array_median, let
 from snapdock.operators.payloads import column_summaries, good_reads, row_texts
 from snapdock.operators.responses import SOURCE_TABLE, once
 from snapdock.operators.sequences import with_history, with_previous
@@ -24,19 +24,11 @@ _CHANGE_RATE_SLACK = 0.1
 _MAD_TO_SIGMA = 1.4826
 
 
-def _deviation(value: Column, past: Column, slack: Column) -> Column:
-    """``(score, value, usual)``: how many standard deviations ``value`` lies from the median of its ``past``."""
-
-    def against(usual: Column) -> Column:
-        spread = _MAD_TO_SIGMA * array_median(F.transform(past, lambda earlier: F.abs(earlier - usual)))
-        return F.struct(((value - usual) / F.hypot(spread, slack)).alias("score"), usual.alias("usual"))
-
-    return bind(array_median(past), against)
-
-
-def _chance(slack: float, n_rows: Column, spread: float) -> Column:
-    """Small tables vary more, by chance alone."""
-    return F.hypot(F.lit(slack), spread / F.sqrt(n_rows + 1))
+def _z_score(value: str, past: str, slack: float, n_rows: str = "n_rows") -> str:
+    """How many standard deviations ``value`` lies above the median of its ``past``. Small tables vary by chance."""
+    spread = f"{_MAD_TO_SIGMA}D * {array_median('transform(past, earlier -> abs(earlier - usual))')}"
+    score = f"({value} - usual) / hypot({spread}, hypot({slack}D, 0.5D / sqrt({n_rows} + 1)))"
+    return let("past", past, let("usual", array_median("past"), score))
 
 
 def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
@@ -64,30 +56,23 @@ def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataF
     )
     scored = with_history(features, SOURCE_TABLE, F.struct("n_rows", "nulls", "change_rate"), HISTORY_READS)
 
-    n_rows, history = F.col("n_rows"), F.col("history")
-    usual_rows = array_median(history["n_rows"])
-    volume = _deviation(
-        F.log1p(n_rows), F.transform(history["n_rows"], lambda n: F.log1p(n)), _chance(_ROW_COUNT_SLACK, usual_rows, 0.5)
-    )
-    change = _deviation(F.col("change_rate"), history["change_rate"], _chance(_CHANGE_RATE_SLACK, n_rows, 0.5))
-
-    def null_deviation(column: Column) -> Column:
-        past = F.transform(history, lambda earlier: F.try_element_at(earlier["nulls"], column["key"]))
-        score = _deviation(column["value"], past, _chance(_NULL_SHARE_SLACK, n_rows, 0.5))["score"]
-        return F.struct(score.alias("score"), F.concat(F.lit("nulls in "), column["key"]).alias("reason"))
-
-    signals = F.array(
-        F.struct(F.abs(volume["score"]).alias("score"), F.lit("row count").alias("reason")),
-        F.struct(change["score"].alias("score"), F.lit("change rate").alias("reason")),
-    )
-    worst = F.array_max(F.concat(signals, F.transform(F.map_entries("nulls"), null_deviation)))
-    return scored.select(
-        *("fetch_id", *SOURCE_TABLE, "n_rows", usual_rows.alias("usual_rows")),
-        *("change_rate", change["usual"].alias("usual_change_rate"), worst.alias("worst")),
-    ).selectExpr(
-        *("fetch_id", *SOURCE_TABLE, "n_rows", "usual_rows", "change_rate", "usual_change_rate", "worst.score"),
-        f"if(worst.score > {alarm_score}, worst.reason, null) AS reason",
-        f"CASE WHEN usual_rows IS NULL THEN 'new' WHEN worst.score > {alarm_score} THEN 'anomalous' ELSE 'normal' END AS verdict",
+    volume = _z_score("log1p(n_rows)", "transform(history, h -> log1p(h.n_rows))", _ROW_COUNT_SLACK, "usual_rows")
+    change = _z_score("change_rate", "history.change_rate", _CHANGE_RATE_SLACK)
+    nulls = _z_score("c.value", "transform(history, h -> try_element_at(h.nulls, c.key))", _NULL_SHARE_SLACK)
+    worst = f"""array_max(concat(
+        array(struct(abs({volume}) AS score, 'row count' AS reason), struct({change} AS score, 'change rate' AS reason)),
+        transform(map_entries(nulls), c -> struct({nulls} AS score, concat('nulls in ', c.key) AS reason))))"""
+    alarm = f"worst.score > {alarm_score}"
+    return (
+        scored.withColumn("usual_rows", F.expr(array_median("history.n_rows")))
+        .withColumn("worst", F.expr(worst))
+        .selectExpr(
+            *("fetch_id", *SOURCE_TABLE, "n_rows", "usual_rows", "change_rate"),
+            f"{array_median('history.change_rate')} AS usual_change_rate",
+            "worst.score",
+            f"if({alarm}, worst.reason, null) AS reason",
+            f"CASE WHEN usual_rows IS NULL THEN 'new' WHEN {alarm} THEN 'anomalous' ELSE 'normal' END AS verdict",
+        )
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import array_median
+from snapdock.functions.sql import array_median
 from snapdock.operators.declarations import nulls_in, with_key_violations
 from snapdock.operators.payloads import (
     column_summaries,
@@ -18,7 +18,7 @@ from snapdock.operators.payloads import (
     rejected_bodies,
     row_texts,
 )
-from snapdock.operators.responses import SOURCE_TABLE, answered, good_metadata, once, usable_schemas
+from snapdock.operators.responses import SOURCE_TABLE, answered, declared_keys, once, usable_schemas
 from snapdock.operators.sequences import with_history
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.ipc import WHOLE
@@ -59,9 +59,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of every fetched snapshot, under the key that its own metadata declares."""
-    keys = good_metadata(read_table(spark, data_dir, "metadata_responses")).where("size(key_columns) > 0")
+    keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
     reads = read_table(spark, data_dir, "read_responses").where(answered()).select("fetch_id", *SOURCE_TABLE, "body")
-    keyed = once(reads).join(once(keys.select("fetch_id", "key_columns")), "fetch_id")
+    keyed = once(reads).join(keys, "fetch_id")
     measured = measure_payloads(keyed, row_texts("keys", "key_columns", is_key=True)).where(is_sound())
     return with_key_violations(measured, "keys").select(
         "fetch_id", *SOURCE_TABLE, "n_rows", "n_null_key_rows", "n_duplicate_keys", "n_duplicate_rows"
@@ -95,7 +95,7 @@ def volume_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN n_rows < usual_rows / 2 THEN 'shrunk' ELSE 'ok' END AS verdict"""
     return (
         with_history(reads, SOURCE_TABLE, F.col("n_rows"), USUAL_VOLUME_READS)
-        .withColumn("usual_rows", array_median(F.col("history")))
+        .withColumn("usual_rows", F.expr(array_median("history")))
         .selectExpr("fetch_id", *SOURCE_TABLE, "n_rows", "usual_rows", verdict)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.payloads import column_names, good_reads, measure_payloads, row_texts
-from snapdock.operators.responses import SOURCE_TABLE, good_metadata, once
+from snapdock.operators.responses import SOURCE_TABLE, declared_keys, once
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
@@ -37,24 +37,29 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Both payloads are read under the later fetch's key, and only the columns that both have are compared.
     """
     reads = read_table(spark, data_dir, "read_responses")
-    keys = good_metadata(read_table(spark, data_dir, "metadata_responses")).where("size(key_columns) > 0")
+    keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
     pairs = materialize(
         with_previous(once(good_reads(reads, _READ, column_names())), SOURCE_TABLE, ["fetch_id", "payload_names"])
         .where("previous IS NOT NULL")
-        .join(once(keys.select("fetch_id", "key_columns")), "fetch_id")
+        .join(keys, "fetch_id")
         .selectExpr(
             *("fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id", "key_columns"),
-            "array_except(array_intersect(payload_names, previous.payload_names), key_columns) AS compared",
+            "sort_array(array_except(array_intersect(payload_names, previous.payload_names), key_columns)) AS compared",
         )
     )
-    sides = pairs.selectExpr(
-        "fetch_id AS pair", "key_columns", "compared", "explode(array(previous_fetch_id, fetch_id)) AS fetch_id"
+    columns = ["key_columns", "compared"]
+    # A read is the later side of one pair and the earlier side of the next. Usually one decoding serves both.
+    sides = (
+        pairs.selectExpr("fetch_id AS pair", "explode(array(previous_fetch_id, fetch_id)) AS fetch_id", *columns)
+        .groupBy("fetch_id", *columns)
+        .agg(F.collect_list("pair").alias("pairs"))
     )
+    texts = [row_texts("keys", "key_columns", is_key=True), row_texts("rest", "compared")]
     rows = (
-        measure_payloads(with_bodies(sides, reads), row_texts("keys", "key_columns", True), row_texts("rest", "compared"))
-        .selectExpr("pair", "fetch_id = pair AS is_later", "posexplode(arrays_zip(keys, rest)) AS (row_no, row)")
+        measure_payloads(with_bodies(sides, reads), *texts)
+        .selectExpr("fetch_id", "pairs", "posexplode(arrays_zip(keys, rest)) AS (row_no, row)")
         .where("row.keys IS NOT NULL")
-        .selectExpr("pair", "is_later", "row_no", "row.keys AS key", "xxhash64(row.rest) AS content")
+        .selectExpr("fetch_id", "explode(pairs) AS pair", "row_no", "row.keys AS key", "xxhash64(row.rest) AS content")
     )
     kinds = {
         "n_inserted": "before IS NULL",
@@ -65,10 +70,10 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (
         rows.groupBy("pair", "key")
         .agg(
-            F.expr("max_by(content, if(is_later, null, row_no)) AS before"),
-            F.expr("max_by(content, if(is_later, row_no, null)) AS after"),
+            F.expr("max_by(content, if(fetch_id = pair, null, row_no)) AS before"),
+            F.expr("max_by(content, if(fetch_id = pair, row_no, null)) AS after"),
         )
         .groupBy(F.col("pair").alias("fetch_id"))
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in kinds.items()))
     )
-    return pairs.drop("key_columns", "compared").join(counts, "fetch_id", "left").fillna(0, list(kinds))
+    return pairs.drop(*columns).join(counts, "fetch_id", "left").fillna(0, list(kinds))

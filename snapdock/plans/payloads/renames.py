@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import ascii_lower
+from snapdock.functions.sql import ascii_lower
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.payloads import column_values, good_reads, measure_payloads
 from snapdock.operators.responses import SOURCE_TABLE, once, usable_schemas
@@ -51,7 +51,7 @@ def _with_clues(changes: DataFrame, reads: DataFrame) -> DataFrame:
     return (
         measure_payloads(with_bodies(changes, reads), column_values())
         .selectExpr("*", "inline(changed)")
-        .withColumn("spelling", ascii_lower(F.regexp_replace("name", r"[\s_.-]", "")))
+        .withColumn("spelling", F.expr(ascii_lower("translate(name, ' _.-', '')")))
         .withColumns({"values": F.expr(values), "letters": F.array_distinct(F.expr(letters))})
         .selectExpr(
             *("pair", *SOURCE_TABLE, "previous_fetch_id", "is_new", clues),

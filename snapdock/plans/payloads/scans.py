@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import quoted
+from snapdock.functions.sql import quoted
 from snapdock.operators import payloads
 from snapdock.operators.responses import answered, once
 from snapdock.sinks.warehouse import Warehouse

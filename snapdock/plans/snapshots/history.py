@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import utc_day
+from snapdock.functions.time import utc_day
 from snapdock.operators.declarations import has_null
 from snapdock.operators.joins import lookup
 from snapdock.operators.snapshots import (

@@ -5,13 +5,13 @@ The estimates come from mergeable sketches, so each is one pass that shuffles a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import long_array
+from snapdock.functions.sql import long_array, row_hash
 from snapdock.operators.keys import minimal_keys
 from snapdock.operators.snapshots import SnapshotLog, rows_of
-from snapdock.sources.tables import POSTING_KEY, POSTING_VALUES, STOCK_VALUES, read_table
+from snapdock.sources.tables import POSTING_KEY, POSTING_VALUES, STOCK_VALUES, read_table, spread
 
 POSTING_COLUMNS = [*POSTING_KEY, *POSTING_VALUES]
 HOT_KEY_COLUMNS = ["document_id", "account_id", "posted_on", "currency"]
@@ -58,11 +58,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _row_hash(columns: list[str]) -> Column:
-    # Spark's hash skips nulls, so it could not tell in which column they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
-
-
 def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated share of distinct posting rows that two complete snapshots have in common, for any two.
 
@@ -72,11 +67,10 @@ def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = (
         rows_of(read_table(spark, data_dir, "posting_snapshots"), complete)
         .groupBy("snapshot_id")
-        .agg(F.theta_sketch_agg(_row_hash(POSTING_COLUMNS), SKETCH_LOG_SIZE).alias("sketch"))
+        .agg(F.expr(f"theta_sketch_agg({row_hash(POSTING_COLUMNS)}, {SKETCH_LOG_SIZE}) AS sketch"))
     )
-    later_ids = F.filter(long_array(complete), lambda later: later > F.col("snapshot_id"))
-    pairs = rows_of(read_table(spark, data_dir, "snapshot_log"), complete).select(
-        F.col("snapshot_id").alias("earlier_id"), F.explode(later_ids).alias("later_id")
+    pairs = rows_of(read_table(spark, data_dir, "snapshot_log"), complete).selectExpr(
+        "snapshot_id AS earlier_id", f"explode(filter({long_array(complete)}, id -> id > snapshot_id)) AS later_id"
     )
     # The union is summed from its three parts, which makes equal sets come out as exactly 1.
     common = "theta_sketch_estimate(theta_intersection(a, b))"
@@ -99,6 +93,6 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [
         f"""struct('{",".join(key)}' AS key_columns, {len(key)} AS n_columns,
             count_if({" OR ".join(f"{name} IS NULL" for name in key)}) > 0 AS has_nulls)"""
-        for key in minimal_keys(stock, STOCK_VALUES, within="snapshot_id")
+        for key in minimal_keys(spread(stock), STOCK_VALUES, within="snapshot_id")
     ]
     return stock.selectExpr(f"array({', '.join(keys)}) AS keys").selectExpr("inline(keys)")

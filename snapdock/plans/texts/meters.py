@@ -7,8 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import quoted
-from snapdock.functions.text import parse_text
+from snapdock.functions.sql import quoted
+from snapdock.functions.text import parse_text_sql
 from snapdock.functions.types import PLAIN_TYPES
 from snapdock.operators import declarations
 from snapdock.sources.tables import read_table
@@ -43,9 +43,15 @@ def apply_schema(spark: SparkSession, data_dir: str, columns: Iterable[tuple] =
 def fitting_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column: how many of its non-blank values fit each type, and the first type that nearly all fit."""
     texts = rows.unpivot([], [quoted(name) for name in columns], "column_name", "text")
-    text = F.col("text")
-    fits = (F.count(parse_text(text, PLAIN_TYPES[name])).alias(f"n_{name}") for name in SUGGESTED_TYPES)
-    counts = texts.groupBy("column_name").agg(F.count_if(F.trim(text) != "").alias("n_values"), *fits)
+    fits = {name: f"{parse_text_sql('text', PLAIN_TYPES[name])} IS NOT NULL" for name in SUGGESTED_TYPES}
+    # A whole number is parsed once, and then known to fit or not to fit all three numeric types.
+    texts = texts.withColumn("whole", F.expr(parse_text_sql("text", PLAIN_TYPES["long"])))
+    fits["integer"] = "try_cast(whole AS int) IS NOT NULL"
+    fits["long"] = "whole IS NOT NULL"
+    fits["double"] = f"whole IS NOT NULL OR {fits['double']}"
+    counts = texts.groupBy("column_name").agg(
+        F.expr("count_if(trim(text) != '') AS n_values"), *(F.expr(f"count_if({fit}) AS n_{name}") for name, fit in fits.items())
+    )
     # A table without rows still has its columns.
     names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     choices = " ".join(f"WHEN n_{name} * 100 >= n_values * {FITTING_PERCENT} THEN '{name}'" for name in SUGGESTED_TYPES)

@@ -61,7 +61,7 @@ class Targets:
         files = _parquet_files(self._warehouse.folder / "target_files" / unique_name())
         written = measure_payloads(due if reads is None else with_bodies(due, reads), files).where(is_sound())
         # Legal names collide, as those of "Rates" and "rates" do, so the name ends in a hash of the exact one.
-        catalog_name = F.format_string("%s_%016x", target_name(F.col("table_name")), F.xxhash64(*SOURCE_TABLE))
+        catalog_name = F.format_string("%s_%016x", target_name("table_name"), F.xxhash64(*SOURCE_TABLE))
         landed = written.select(
             *SOURCE_TABLE,
             catalog_name.alias("target"),
@@ -96,7 +96,7 @@ def _schema(target: Row) -> StructType:
 
 
 def _own_columns(payload: Payload) -> list[dict]:
-    types = {name: declare(name, payload_type(column.type)).type for name, column in payload.columns.items()}
+    types = {name: declare(name, payload_type(arrow)).type for name, arrow in zip(payload.names, payload.types)}
     return [dict(name=name, type=own if is_storable(own) else "string", nullable=True) for name, own in types.items()]
 
 
@@ -111,8 +111,7 @@ def _parquet_files(landing: Folder) -> Measure:
         folder, files = (landing / unique_name()).make(), []
         for position, (payload, columns) in enumerate(zip(payloads, schemas)):
             values = {column["name"]: next(fitted) for column in columns}
-            sent = values.keys() & payload.columns.keys()
-            n_misfits = sum(values[name].null_count - count_nulls(payload.columns[name]) for name in sent)
+            n_misfits = sum(values[name].null_count - count_nulls(payload.column(name)) for name in values)
             name = f"{position}.parquet"
             if columns:
                 with folder.create(name) as file:

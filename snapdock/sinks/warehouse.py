@@ -16,8 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapdock.functions.common import quoted
 from snapdock.functions.names import legal_name
+from snapdock.functions.sql import literal, quoted
 from snapdock.storage import new_shared_folder, resolve, unique_name
 
 logger = logging.getLogger(__name__)
@@ -59,11 +59,11 @@ class Warehouse:
         spark, backing, columns = self.spark, f"{self.database}_data", schema.toNullable().toDDL()
         for database in (self.database, backing):
             location = (self.folder / "databases" / database).make().location
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
         selects = []
         for location in locations:
             stored = f"{quoted(backing)}.{quoted(f'{name}_{_digest(location)}')}"
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({columns}) USING parquet LOCATION {_literal(location)}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({columns}) USING parquet LOCATION {literal(location)}")
             selects.append(f"SELECT * FROM {stored}")
         view = f"{quoted(self.database)}.{quoted(name)}"
         verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
@@ -143,9 +143,5 @@ class Table:
         return self
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -59,21 +59,20 @@ def kind_of(arrow: pa.DataType) -> str:
     return "number" if is_number else payload_type(arrow)
 
 
-def plain(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """One contiguous array that holds the values themselves, not an encoding of them."""
-    if isinstance(column, pa.ChunkedArray):
-        chunks = [plain(chunk) for chunk in column.chunks or [pa.nulls(0, column.type)]]
-        return chunks[0] if len(chunks) == 1 else pa.concat_arrays(chunks)
-    if isinstance(column, pa.DictionaryArray):
-        return plain(column.dictionary_decode())
-    if isinstance(column, pa.RunEndEncodedArray):
-        return plain(pc.run_end_decode(column))
-    if isinstance(column, pa.ExtensionArray):
-        return plain(column.storage)
-    return column
-
-
-def count_nulls(column: pa.ChunkedArray) -> int:
+def plain(*columns: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """Columns of one type as one contiguous array that holds the values themselves, not an encoding of them."""
+    chunks = [chunk for column in columns for chunk in getattr(column, "chunks", [column])]
+    chunks = chunks or [pa.nulls(0, columns[0].type)]
+    if isinstance(chunks[0], pa.DictionaryArray):
+        return plain(*(chunk.dictionary_decode() for chunk in chunks))
+    if isinstance(chunks[0], pa.RunEndEncodedArray):
+        return plain(*map(pc.run_end_decode, chunks))
+    if isinstance(chunks[0], pa.ExtensionArray):
+        return plain(*(chunk.storage for chunk in chunks))
+    return chunks[0] if len(chunks) == 1 else pa.concat_arrays(chunks)
+
+
+def count_nulls(column: pa.Array | pa.ChunkedArray) -> int:
     """Unlike ``null_count``, this also sees nulls that sit inside an encoding."""
     encoded = isinstance(column.type, pa.DictionaryType | pa.RunEndEncodedType)
     return plain(column).null_count if encoded else column.null_count

@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import WHITE_SPACE, ascii_lower, trim_white_space
+from snapdock.functions import sql
 
 # The service's protocol: its timeouts in seconds, the media types of its answers, the status with which it refuses
 # a token, and how much of an error page is worth reporting.
@@ -32,7 +32,7 @@ HIDDEN_TOKEN = "[token]"
 def flag(value: Any, default: bool) -> bool:
     """An on/off option, which usually arrives as text."""
     if isinstance(value, str):
-        value = value.strip(WHITE_SPACE).lower() not in OFF_WORDS
+        value = value.strip(sql.WHITE_SPACE).lower() not in OFF_WORDS
     return default if value is None else bool(value)
 
 
@@ -83,4 +83,5 @@ def trimmed_base_url() -> Column:
 
 def verifies_tls() -> Column:
     """The column form of the ``verify_ssl`` flag."""
-    return F.coalesce(~ascii_lower(trim_white_space(F.col("verify_ssl"))).isin(*OFF_WORDS), F.lit(True))
+    spelling = sql.ascii_lower(sql.trim_white_space("verify_ssl"))
+    return F.expr(f"coalesce({spelling} NOT IN ({sql.literals(OFF_WORDS)}), true)")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -17,6 +17,7 @@ DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 
 # A corrupt stream can announce a message of any length, so no more than this is asked for at once.
 _READ_SIZE = 1 << 24
+_NO_COLUMNS = pa.schema([])
 
 
 class ArrowStream:
@@ -28,7 +29,7 @@ class ArrowStream:
         self._source = source
         self._started = False
         self._ran_dry = False
-        self.schema = pa.schema([])
+        self.schema = _NO_COLUMNS
 
     def read(self, size: int) -> bytes:
         """Called by the Arrow reader, which never reads past an end marker."""
@@ -63,29 +64,39 @@ class ArrowStream:
         return UNTERMINATED if self._ran_dry else WHOLE
 
 
-class Payload(NamedTuple):
-    """A decoded response body. Only a whole stream has ``columns``; of equal names, the last one counts."""
+class Payload:
+    """A response body that is already in memory, decoded. A bad one gives a ``verdict``, never an error.
 
-    verdict: str
-    n_batches: int | None
-    n_rows: int | None
-    columns: dict[str, pa.ChunkedArray]
+    Only a whole stream has ``names``, and a ``length`` above 0. Of equal names, the last one counts.
+    """
+
+    def __init__(self, body: bytes | None):
+        stream = ArrowStream(io.BytesIO(body or b""))
+        try:
+            batches = list(stream) if body else []
+            names = stream.schema.names
+        except DECODING_ERRORS:
+            self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
+        else:
+            self.verdict, self.n_batches, self.n_rows = stream.verdict, len(batches), sum(map(len, batches))
+        is_whole = self.verdict == WHOLE
+        self.length = self.n_rows if is_whole else 0
+        self._schema, self._batches = stream.schema, batches if is_whole else []
+        self._positions = {name: position for position, name in enumerate(names)} if is_whole else {}
+        self.names = list(self._positions)
+
+    def column(self, name: str) -> pa.Array | pa.ChunkedArray:
+        """The column as it was sent, or nulls if it was not."""
+        position = self._positions.get(name)
+        if position is None:
+            return pa.nulls(self.length)
+        if len(self._batches) == 1:
+            return self._batches[0].column(position)
+        chunks = [batch.column(position) for batch in self._batches]
+        return pa.chunked_array(chunks, self._schema.field(position).type)
 
     @property
-    def length(self) -> int:
-        """The number of rows that may be used."""
-        return self.n_rows if self.verdict == WHOLE else 0
-
-
-def decode_payload(body: bytes | None) -> Payload:
-    """Decode a body that is already in memory. A bad one gives a verdict, never an error."""
-    if not body:
-        return Payload(EMPTY, 0, 0, {})
-    stream = ArrowStream(io.BytesIO(body))
-    try:
-        batches = list(stream)
-        columns = dict(zip(stream.schema.names, pa.Table.from_batches(batches, stream.schema).columns))
-    except DECODING_ERRORS:
-        return Payload(CORRUPT, None, None, {})
-    n_rows = sum(batch.num_rows for batch in batches)
-    return Payload(stream.verdict, len(batches), n_rows, columns if stream.verdict == WHOLE else {})
+    def types(self) -> list[pa.DataType]:
+        """The Arrow type of each of ``names``."""
+        types = self._schema.types
+        return [types[position] for position in self._positions.values()]

@@ -106,4 +106,8 @@ def _each(values: pa.Array, render: Callable[..., str]) -> pa.Array:
 def _patched(text: pa.Array, pattern: str, rewrite: Callable[[str], str]) -> pa.Array:
     """``text`` with the few values that match ``pattern`` rewritten one by one."""
     matches = pc.match_substring_regex(text, pattern).fill_null(False)
-    return pc.replace_with_mask(text, matches, _each(text.filter(matches), rewrite)) if matches.true_count else text
+    if not matches.true_count:
+        return text
+    positions = np.arange(len(text))
+    positions[matches.to_numpy(zero_copy_only=False)] = len(text) + np.arange(matches.true_count)
+    return pa.concat_arrays([text, _each(text.filter(matches), rewrite)]).take(positions)

@@ -36,6 +36,9 @@ SCHEMAS = {
     "meter_texts": "row_id bigint, " + ", ".join(f"{name} string" for name in _METER_COLUMNS),
 }
 
+# Spark splits files by their size. These tables compress so well that one split of them is a lot of parsing.
+_COSTLY_ROWS = ("listing_responses", "schema_responses", "metadata_responses", "meter_texts")
+
 ACCOUNT_KEY = ["account_id"]
 ACCOUNT_VALUES = ["name", "segment", "parent_id", "balance", "created_at", "active", "location", "notes"]
 ACCOUNT_REQUIRED = ["name", "created_at", "active"]
@@ -45,7 +48,14 @@ STOCK_VALUES = ["site_code", "bin_code", "shelf_no", "article_code", "lot_code",
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread(rows) if name in _COSTLY_ROWS else rows
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan with at least one partition per core. A large table has that already and is not shuffled."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.common import utc_hour
+from snapdock.functions.time import utc_hour
 from snapdock.operators.payloads import decode_arrow, inspect_reads, rejected_bodies
 from snapdock.operators.responses import SOURCE_TABLE, answered, failure_kind, newest, once, usable_schemas
 from snapdock.sinks.targets import Targets
@@ -98,7 +98,8 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     registry, version = warehouse.table("schema_versions"), [*SOURCE_TABLE, "columns"]
-    schemas = usable_schemas(stream_table(spark, data_dir, "schema_responses")).withColumn(
+    responses = first_deliveries(stream_table(spark, data_dir, "schema_responses").where(answered()))
+    schemas = usable_schemas(responses).withColumn(
         "columns", F.expr("transform(columns, c -> struct(c.name AS name, c.type AS type, c.nullable AS nullable))")
     )
 
@@ -113,7 +114,7 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
         totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_responses").alias("n_responses")]
         registry.replace(merged.agg(*totals), batch_id=batch_id)
 
-    drain(first_deliveries(schemas).writeStream.foreachBatch(register), warehouse, registry.name)
+    drain(schemas.writeStream.foreachBatch(register), warehouse, registry.name)
     table = Window.partitionBy(*SOURCE_TABLE)
     return registry.read().select(
         *SOURCE_TABLE,
