@@ -19,8 +19,6 @@ _TIMESTAMP = rf"{_DATE}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+
 _HEX = r"[0-9a-fA-F]++"
 _WHOLE = r"\A(?:{})\z"
 
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
-
 
 def _if_written_as(text: str, notation: str, result: str) -> str:
     return f"if({text} RLIKE {sql.literal(_WHOLE.format(notation))}, {result}, null)"
@@ -54,7 +52,7 @@ def parse_text_sql(text: str, data_type: T.DataType) -> str:
 
 def utc_instant_sql(wall_clock: str) -> str:
     """SQL for a timestamp without a zone, taken as UTC."""
-    return f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {wall_clock}))"
+    return f"cast(concat(string({wall_clock}), 'Z') AS timestamp_ltz)"
 
 
 def render_text_sql(value: str, data_type: T.DataType) -> str:

@@ -11,12 +11,12 @@ from pyspark.sql import types as T
 from snapdock.functions.sql import literal, quoted
 from snapdock.functions.text import parse_text_sql, render_text_sql, utc_instant_sql
 from snapdock.functions.types import declare_all, spark_type
+from snapdock.operators.batches import by_position
 
 
 def _by_exact_name(rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, T.DataType]]]:
-    """Spark matches names regardless of case, and the source does not, so columns are addressed by position."""
-    numbered = rows.toDF(*(f"_{position}" for position in range(len(rows.columns))))
-    return numbered, {field.name: (f"_{position}", field.dataType) for position, field in enumerate(rows.schema)}
+    numbered = by_position(rows)
+    return numbered, {field.name: (name, field.dataType) for name, field in zip(numbered.columns, rows.schema)}
 
 
 def _converted(value: str, source: T.DataType, target: T.DataType) -> str:

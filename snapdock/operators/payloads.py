@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdock.functions.types import INTEGER_TYPES, DeclaredColumn, declare_all, spark_type
+from snapdock.operators.batches import map_batches
 from snapdock.operators.responses import answered, newest
 from snapdock.sources.conform import arrow_type, conform, count_nulls, payload_type, plain
 from snapdock.sources.ipc import EMPTY, WHOLE, Payload
@@ -185,7 +186,7 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
             ]
             yield pa.record_batch(arrays, names=all_names)
 
-    return rows.mapInArrow(describe, schema)
+    return map_batches(rows, describe, schema)
 
 
 def is_sound() -> Column:
@@ -257,7 +258,7 @@ def decode_arrow(
                 arrays.append(_lists(lost.sum(axis=1), pa.array([c.name for c in columns]).take(lost.nonzero()[1])))
             yield pa.record_batch(arrays, names=names)
 
-    return payloads.mapInArrow(expand, T.StructType(fields))
+    return map_batches(payloads, expand, T.StructType(fields))
 
 
 def _typed_column(payloads: list[Payload], target: DeclaredColumn, schemas: list[list[dict]] | None) -> pa.StructArray:

@@ -38,6 +38,12 @@ def newest(responses: DataFrame, keys: Sequence[str], id_column: str = "fetch_id
     return picked.select(*keys, "newest.*")
 
 
+def newer_than(responses: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
+    """The responses that come after the one that ``held`` has for their key, or whose key it lacks."""
+    compared = responses.join(held.select(*keys, request_order().alias("_held")), keys, "left")
+    return compared.where(F.col("_held").isNull() | (request_order() > F.col("_held"))).drop("_held")
+
+
 def _with_document(responses: DataFrame, name: str, parsed: Column) -> DataFrame:
     # Filters on a plain projection are pushed below it and would parse the body again. A generator stops them.
     document = F.explode(F.array(F.when(answered(), parsed))).alias(name)

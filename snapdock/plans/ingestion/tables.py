@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from snapdock.functions.names import legal_name
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import early_filter
 from snapdock.operators.payloads import decode_arrow, good_reads, inspect_reads
-from snapdock.operators.responses import SOURCE_TABLE, newest, once, request_order, usable_schemas
+from snapdock.operators.responses import SOURCE_TABLE, newer_than, newest, once, request_order, usable_schemas
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
@@ -39,24 +40,28 @@ def ingest_table(
     """Land each connection's newest sound snapshot of one table in a shared target, and return the target.
 
     A value arrives only if its own fetch's schema declares the column and the value fits that declaration. Those
-    that do not fit are counted in ``<target>_misfits``. A connection without a sound fetch keeps its earlier rows.
+    that do not fit are counted in ``<target>_misfits``. ``<target>_fetches`` records the fetch that each connection's
+    rows come from, and a connection without a newer sound one keeps them.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    target = warehouse.table(legal_name(table_name))
+    target, held, misfits = (warehouse.table(legal_name(table_name) + suffix) for suffix in ("", "_fetches", "_misfits"))
+    origin = ["connection_id", "fetch_id", "requested_at"]
     reads = read_table(spark, data_dir, "read_responses").where(F.col("table_name") == table_name)
-    schemas = usable_schemas(read_table(spark, data_dir, "schema_responses")).select("fetch_id", "columns")
-    fetches = once(good_reads(reads, ["connection_id", "fetch_id", "requested_at"])).join(once(schemas), "fetch_id")
-    chosen = materialize(newest(fetches, ["connection_id"]).select("connection_id", "fetch_id", "columns"))
+    fetches = materialize(once(good_reads(reads, origin)).select(*origin))
+    schemas = early_filter(fetches, "fetch_id")(read_table(spark, data_dir, "schema_responses"))
+    due = newest(fetches.join(once(usable_schemas(schemas).select("fetch_id", "columns")), "fetch_id"), ["connection_id"])
+    due = materialize(newer_than(due, held.read(), ["connection_id"]) if held.exists() else due)
 
-    decoded = decode_arrow(with_bodies(chosen, reads), "body", columns.values(), declared="columns", misfits="_misfits")
+    decoded = decode_arrow(with_bodies(due, reads), "body", columns.values(), declared="columns", misfits="_misfits")
     renamed = (F.col(quoted(source)).alias(name) for name, (source, _) in columns.items())
     rows = decoded.select("connection_id", "fetch_id", *renamed, "_misfits")
-    if target.exists():
-        rows = rows.unionByName(target.read().join(chosen, "connection_id", "left_anti"))
-    landed = target.replace(rows).read()
-    misfits = landed.selectExpr("connection_id", "fetch_id", "explode(_misfits) AS column_name")
-    warehouse.table(f"{target.name}_misfits").replace(misfits.groupBy(*misfits.columns).agg(F.count("*").alias("n_values")))
-    return landed.drop("_misfits")
+    # The record of fetches is written last, so a run that stops before it lands the same rows again.
+    for table, fresh in ((target, rows), (held, due.select(*origin))):
+        kept = [table.read().join(due, "connection_id", "left_anti")] if table.exists() else []
+        table.replace(reduce(DataFrame.unionByName, kept, fresh))
+    lost = target.read().selectExpr("connection_id", "fetch_id", "explode(_misfits) AS column_name")
+    misfits.replace(lost.groupBy(*lost.columns).agg(F.count("*").alias("n_values")))
+    return target.read().drop("_misfits")
 
 
 def expire_reads(reads: DataFrame, warehouse: Warehouse, keep: int = 2) -> DataFrame:

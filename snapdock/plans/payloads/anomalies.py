@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdock.functions.sql import array_median, let
 from snapdock.operators.payloads import column_summaries, good_reads, row_texts
 from snapdock.operators.responses import SOURCE_TABLE, once
-from snapdock.operators.sequences import with_history, with_previous
+from snapdock.operators.sequences import with_history
 from snapdock.sources.tables import read_table
 
 HISTORY_READS = 8
@@ -48,10 +48,11 @@ def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataF
             f"slice(sort_array(array_distinct(transform(rows, row -> xxhash64(row)))), 1, {SKETCH_SIZE}) AS sketch",
         )
     )
-    change_rate = f"""if(n_rows > 0 AND previous.n_rows > 0, transform(
-        array(slice(sort_array(array_union(sketch, previous.sketch)), 1, {SKETCH_SIZE})),
-        both -> 1 - size(array_intersect(both, array_intersect(sketch, previous.sketch))) / size(both))[0], null)"""
-    features = with_previous(features, SOURCE_TABLE, ["n_rows", "sketch"]).selectExpr(
+    # Of the two reads before, the nearer in content counts, so the return from one bad snapshot raises no alarm.
+    sample = f"slice(sort_array(array_union(sketch, earlier)), 1, {SKETCH_SIZE})"
+    distance = let("sample", sample, "1 - size(array_intersect(sample, array_intersect(sketch, earlier))) / size(sample)")
+    change_rate = f"array_min(transform(history, earlier -> if(n_rows > 0 AND size(earlier) > 0, {distance}, null)))"
+    features = with_history(features, SOURCE_TABLE, F.col("sketch"), 2).selectExpr(
         *read, "n_rows", "map_from_entries(nulls) AS nulls", f"{change_rate} AS change_rate"
     )
     scored = with_history(features, SOURCE_TABLE, F.struct("n_rows", "nulls", "change_rate"), HISTORY_READS)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdock.functions.documents import DEFAULT_INGESTION_TYPE
 from snapdock.functions.types import type_name
+from snapdock.operators.batches import map_batches
 from snapdock.sources.transport import FINISHED_MARKER, generations, table_folder
 from snapdock.storage import Folder, resolve, unique_name
 
@@ -70,4 +71,4 @@ def _write_parts(rows: DataFrame, folder: Folder, part_bytes: int) -> dict[str,
                 size = file.tell()
             yield pa.record_batch({"name": [name], "size": [size]})
 
-    return dict(rows.mapInArrow(write, "name string, size bigint").collect())
+    return dict(map_batches(rows, write, "name string, size bigint").collect())

@@ -17,7 +17,7 @@ from snapdock.functions.names import target_name
 from snapdock.functions.types import declare, is_storable, spark_schema
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.payloads import Measure, convert_columns, is_sound, measure_payloads
-from snapdock.operators.responses import SOURCE_TABLE, newest, request_order
+from snapdock.operators.responses import SOURCE_TABLE, newer_than, newest
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.conform import count_nulls, payload_type
 from snapdock.sources.ipc import Payload
@@ -53,11 +53,7 @@ class Targets:
         due = snapshots.withColumns(absent).select(*carried)
         held = self.held() if self._manifest.exists() else None
         if held is not None:
-            due = (
-                due.join(held.select(*SOURCE_TABLE, request_order().alias("held")), SOURCE_TABLE, "left")
-                .where(F.col("held").isNull() | (request_order() > F.col("held")))
-                .drop("held")
-            )
+            due = newer_than(due, held, SOURCE_TABLE)
         files = _parquet_files(self._warehouse.folder / "target_files" / unique_name())
         written = measure_payloads(due if reads is None else with_bodies(due, reads), files).where(is_sound())
         # Legal names collide, as those of "Rates" and "rates" do, so the name ends in a hash of the exact one.

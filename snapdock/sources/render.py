@@ -68,7 +68,7 @@ def _json_text(values: pa.Array) -> pa.Array:
 
 
 def _is_nested(arrow: pa.DataType) -> bool:
-    return isinstance(arrow, (*_LISTS, pa.StructType))
+    return isinstance(arrow, (*_LISTS, pa.MapType, pa.StructType))
 
 
 def _nested(values: pa.Array, render: Callable[[pa.Array], pa.Array], sort_members: bool) -> pa.Array:

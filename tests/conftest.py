@@ -5,7 +5,9 @@ import pytest
 
 from snapdock.session import build_session
 from snapdock.sinks.warehouse import Warehouse
+from snapdock.sources import datasource
 from tests import odd_tables
+from tests.stub_service import StubService
 
 
 def pytest_addoption(parser):
@@ -51,3 +53,31 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def service(tmp_path):
+    (tmp_path / "service").mkdir()
+    return StubService(tmp_path / "service")
+
+
+@pytest.fixture
+def connected(spark, service):
+    """The service, with the session's data source pointed at it."""
+    datasource.register(spark, service.session)
+    yield service
+    datasource.register(spark)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    originals = {}
+
+    def change(name, value):
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
