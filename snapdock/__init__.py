@@ -4,7 +4,52 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+from snapdock.operators.declarations import apply_schema, check_not_null, check_primary_key
+from snapdock.operators.payloads import decode_arrow
+from snapdock.plans.ingestion.source import IngestionError, ingest_source, land_snapshot
+from snapdock.session import build_session
+from snapdock.sinks.folder import GroupPublisher
+from snapdock.sinks.targets import Targets
+from snapdock.sinks.warehouse import Table, Warehouse
+from snapdock.sources.datasource import (
+    catalog_columns,
+    catalog_metadata,
+    catalog_tables,
+    delete_feed,
+    register,
+    snapshot_scan,
+    snapshot_stream,
+    table_schema,
+)
+from snapdock.sources.transport import SourceError
+from snapdock.streaming.snapshots import refresh_from_source
+from snapdock.version import __version__
+
+__all__ = [
+    "GroupPublisher",
+    "IngestionError",
+    "SourceError",
+    "Table",
+    "Targets",
+    "Warehouse",
+    "__version__",
+    "apply_schema",
+    "build_session",
+    "catalog_columns",
+    "catalog_metadata",
+    "catalog_tables",
+    "check_not_null",
+    "check_primary_key",
+    "decode_arrow",
+    "delete_feed",
+    "ingest_source",
+    "land_snapshot",
+    "refresh_from_source",
+    "register",
+    "snapshot_scan",
+    "snapshot_stream",
+    "table_schema",
+]
 
 # Task code travels inside the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ Payloads stay out of it. They are verified where they are scanned, and fetched a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 
 from snapdock.operators.joins import early_filter
 from snapdock.operators.payloads import inspect_reads
-from snapdock.operators.responses import SOURCE_TABLE, error_text, newest, once, parse_metadata, parse_schemas
+from snapdock.operators.responses import (
+    RESOLVED_COLUMNS,
+    SOURCE_TABLE,
+    error_text,
+    newest,
+    once,
+    parse_metadata,
+    parse_schemas,
+)
 from snapdock.sources.tables import read_table
 
 STEPS = ("schema", "metadata", "read")
@@ -49,24 +58,25 @@ class ResponseLog(NamedTuple):
         return ResponseLog(self.listings, *map(early_filter(runs, "run_id"), self[1:]))
 
 
-def steps(log: ResponseLog) -> DataFrame:
+def steps(log: ResponseLog, declarations: bool = True, errors: bool = False) -> DataFrame:
     """One row per response, described by a struct in the column ``schema``, ``metadata`` or ``read``.
 
-    Each struct begins with the response's place in the request order, so the greatest one is the newest.
+    Each struct begins with the response's place in the request order, so the greatest one is the newest, and says
+    whether it is ``ok``. It holds what the documents declare, and the status and text of errors, only if asked to.
     """
-    ids = ["fetch_id", "run_id", "table_name"]
+    ids, explanation = ["fetch_id", "run_id", "table_name"], ["http_status", "error_text"] if errors else []
 
-    def describe(responses: DataFrame, step: str, ok: str, *details: str) -> DataFrame:
-        members = ", ".join(["requested_at", "fetch_id", f"{ok} AS ok", "http_status", "error_text", *details])
+    def describe(responses: DataFrame, step: str, ok: str, details: list[str]) -> DataFrame:
+        members = ", ".join(["requested_at", "fetch_id", f"{ok} AS ok", *explanation, *details])
         return responses.selectExpr(*ids, f"struct({members}) AS {step}")
 
-    schemas, metadata, reads = (responses.withColumn("error_text", error_text()) for responses in log[1:])
-    reads = inspect_reads(reads, [*ids, "connection_id", "requested_at", "error_text"])
-    columns = "transform(columns, c -> struct(c.name AS name, c.type AS type, c.nullable AS nullable)) AS columns"
+    schemas, metadata, reads = (rows.withColumn("error_text", error_text()) if errors else rows for rows in log[1:])
+    reads = inspect_reads(reads, [*ids, "connection_id", "requested_at", *explanation[1:]])
+    columns, properties = ([RESOLVED_COLUMNS], ["primary_keys", "ingestion_type"]) if declarations else ([], [])
     return (
         describe(parse_schemas(schemas), "schema", "usable", columns)
-        .unionByName(describe(parse_metadata(metadata), "metadata", "good", "primary_keys", "ingestion_type"), True)
-        .unionByName(describe(reads, "read", "good", *SOURCE_TABLE, "n_rows"), True)
+        .unionByName(describe(parse_metadata(metadata), "metadata", "good", properties), allowMissingColumns=True)
+        .unionByName(describe(reads, "read", "good", [*SOURCE_TABLE, "n_rows"]), allowMissingColumns=True)
     )
 
 
@@ -75,10 +85,10 @@ def side_by_side(responses: DataFrame, *keys: str) -> DataFrame:
     return responses.groupBy(*keys).agg(*(F.max(step).alias(step) for step in STEPS))
 
 
-def newest_successes(responses: DataFrame) -> DataFrame:
+def newest_successes(responses: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """From :func:`steps`: the newest fetch of each source table that may be landed."""
     fetches = side_by_side(responses, "fetch_id").where(SUCCEEDED)
-    return newest(fetches.select("read.connection_id", "read.table_name", *SNAPSHOT_COLUMNS), SOURCE_TABLE)
+    return newest(fetches.select("read.connection_id", "read.table_name", *columns), SOURCE_TABLE)
 
 
 def with_bodies(chosen: DataFrame, reads: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from snapdock.sources.connection import ERROR_DETAIL_LENGTH, REFUSED_STATUS
 
 SOURCE_TABLE = ["connection_id", "table_name"]
 
+# The parsed ``columns`` of a schema, without the spelling in which their types were declared.
+RESOLVED_COLUMNS = "transform(columns, c -> struct(c.name AS name, c.type AS type, c.nullable AS nullable)) AS columns"
+
 
 def answered() -> Column:
     return F.expr("coalesce(http_status < 400, false)")

@@ -74,7 +74,7 @@ def ingest_responses(connections: DataFrame, log: ResponseLog, warehouse: Wareho
     tables = materialize(
         listed.join(connections.select("connection_id", "token"), "connection_id")
         .selectExpr("connection_id", "token", "run_id", "explode(names) AS table_name")
-        .join(side_by_side(steps(log.of_runs(listed)), "run_id", "table_name"), ["run_id", "table_name"], "left")
+        .join(side_by_side(steps(log.of_runs(listed), errors=True), "run_id", "table_name"), ["run_id", "table_name"], "left")
         .select(
             *SOURCE_TABLE,
             *SNAPSHOT_COLUMNS,
@@ -133,18 +133,18 @@ def resume_worklist(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     that the target falls back on meanwhile.
     """
     log = ResponseLog.stored(spark, data_dir)
-    responses = materialize(steps(log))
+    responses = materialize(steps(log, declarations=False))
     listed = newest_listings(log.listings).selectExpr("connection_id", "run_id", "explode(names) AS table_name")
     state = """CASE
         WHEN NOT schema.ok OR NOT metadata.ok OR NOT read.ok THEN 'failed'
         WHEN schema IS NULL AND metadata IS NULL AND read IS NULL THEN 'not_started'
         ELSE 'interrupted' END AS state"""
-    held = newest_successes(responses).selectExpr(*SOURCE_TABLE, "fetch_id AS held_fetch_id")
+    held = newest_successes(responses, ["read.requested_at", "read.fetch_id"])
     worklist = (
         listed.join(side_by_side(responses, "run_id", "table_name"), ["run_id", "table_name"], "left")
         .where(f"NOT {SUCCEEDED}")
-        .selectExpr(*SOURCE_TABLE, "run_id", state)
         .join(held, SOURCE_TABLE, "left")
+        .selectExpr(*SOURCE_TABLE, "run_id", state, "fetch_id AS held_fetch_id")
     )
     return (warehouse or Warehouse.fresh(spark)).table("worklist").replace(worklist).read()
 

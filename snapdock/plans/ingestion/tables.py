@@ -76,7 +76,7 @@ def expire_reads(reads: DataFrame, warehouse: Warehouse, keep: int = 2) -> DataF
     verdicts = materialize(once(verdicts.select("fetch_id", *SOURCE_TABLE, "requested_at", "n_bytes", "good")))
     # With a limit on the rank, Spark keeps only the top rows of each table before it shuffles.
     rank = F.row_number().over(Window.partitionBy(*SOURCE_TABLE).orderBy(request_order().desc())).alias("rank")
-    kept = verdicts.where("good").select("fetch_id", rank).where(F.col("rank") <= keep)
+    kept = materialize(verdicts.where("good").select("fetch_id", rank).where(F.col("rank") <= keep))
     archive = once(early_filter(kept, "fetch_id")(reads)).join(kept, "fetch_id", "left_semi")
     warehouse.table("read_archive").replace(archive)
     action = """CASE WHEN NOT good THEN 'discarded' WHEN rank = 1 THEN 'current'

@@ -7,6 +7,8 @@ half-written snapshot, and a file that a lost task leaves behind is never read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
@@ -79,6 +81,12 @@ class Targets:
             raise LookupError(f"table {table_name!r} of connection {connection_id} has no columns")
         return self._warehouse.expose(target.target, _schema(target), [target.location])
 
+    def superseded(self, keep: int = 2) -> DataFrame:
+        """The ``location`` of each file that none of the last ``keep`` landings holds, for your storage clean-up."""
+        versions, keep = self._manifest.versions(), max(keep, 1)
+        files = [self._manifest.read(version).select("location").dropna() for version in versions]
+        return reduce(DataFrame.union, files).subtract(reduce(DataFrame.union, files[-keep:]))
+
     def _target(self, connection_id: int, table_name: str) -> Row:
         is_wanted = (F.col("connection_id") == connection_id) & (F.col("table_name") == table_name)
         target = self.held().where(is_wanted).select("target", "location", "columns").first()

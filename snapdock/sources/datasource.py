@@ -120,7 +120,7 @@ class _CatalogReader(DataSourceReader):
                 yield table, ordinal, column.name, column.declared_type, column.type, column.nullable, column.is_fallback
 
 
-def _table_schema(group: TableGroup, table: str, columns: list[DeclaredColumn]) -> T.StructType:
+def _scan_schema(group: TableGroup, table: str, columns: list[DeclaredColumn]) -> T.StructType:
     if not columns or len({column.name.lower() for column in columns}) < len(columns):
         raise SourceError(f"table {table!r} declares no columns, or one name twice")
     schema = spark_schema(columns)
@@ -139,7 +139,7 @@ class SnapshotSource(DataSource):
         if relation in CATALOG_SCHEMAS:
             return CATALOG_SCHEMAS[relation]
         table = self.options["table"]
-        schema = _table_schema(group, table, group.columns(table))
+        schema = _scan_schema(group, table, group.columns(table))
         return schema.add(SNAPSHOT_ID, T.LongType(), False) if relation == "snapshots" else schema
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
@@ -187,16 +187,23 @@ def _load(spark: SparkSession, options: Mapping[str, Any], **chosen: Any) -> Dat
     return spark.read.options(**_options(spark, options, **chosen)).format(FORMAT).load()
 
 
+def table_schema(spark: SparkSession, options: Mapping[str, Any], table: str) -> T.StructType:
+    """The columns that a table declares right now. They are never inferred from rows."""
+    return spark_schema(open_group(spark, options).columns(table))
+
+
 def snapshot_scan(
     spark: SparkSession, options: Mapping[str, Any], table: str, columns: Iterable[tuple] | None = None
 ) -> DataFrame:
-    """One table under its declared schema, which is never inferred from rows. Every query is a fresh, full read.
+    """One table under its declared schema. Every query on it is a fresh, full read.
 
-    Pass ``columns`` if you have the declarations already, or want only some: the others are then never converted.
+    Spark does not tell a Python source which columns a query uses. To have only some converted, or if you have the
+    declarations already, pass them as ``columns``.
     """
     group = open_group(spark, options)
-    schema = _table_schema(group, table, group.columns(table) if columns is None else declare_all(columns))
-    return spark.read.options(**_options(spark, options, relation="rows", table=table)).load(format=FORMAT, schema=schema)
+    schema = _scan_schema(group, table, group.columns(table) if columns is None else declare_all(columns))
+    reader = spark.read.format(FORMAT).schema(schema)
+    return reader.options(**_options(spark, options, relation="rows", table=table)).load()
 
 
 def snapshot_stream(spark: SparkSession, options: Mapping[str, Any], table: str) -> DataFrame:

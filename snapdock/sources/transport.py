@@ -23,7 +23,6 @@ from urllib.parse import quote, unquote
 import requests
 import urllib3
 
-from snapdock import __version__
 from snapdock.functions.names import UNREQUESTABLE_NAMES
 from snapdock.sources.connection import (
     DOCUMENT_MEDIA_TYPE,
@@ -34,6 +33,7 @@ from snapdock.sources.connection import (
     Connection,
 )
 from snapdock.storage import Folder
+from snapdock.version import __version__
 
 FINISHED_MARKER = "_SUCCESS"
 PART_PATTERN = "part-*.arrows"
@@ -119,7 +119,7 @@ class SnapshotFolder:
     """A table group in a folder. A snapshot has many parts, and counts only once its generation is finished."""
 
     def __init__(self, connection: Connection):
-        self._root = Folder(unquote(connection.base_url))
+        self._root = Folder.at(unquote(connection.base_url))
 
     def close(self) -> None:
         """A folder holds nothing open."""

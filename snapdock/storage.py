@@ -8,6 +8,7 @@ import os
 import re
 import tempfile
 import uuid
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
 
@@ -22,42 +23,45 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(/.*)", re.DOTALL)
 
 
+@dataclass(frozen=True)
 class Folder:
-    """A folder on a local, HDFS or object file system. It can be used inside tasks."""
+    """A folder on a local, HDFS or object file system. It can be used inside tasks.
 
-    def __init__(self, location: str):
-        self.location = location.rstrip("/")
-        if parts := _SCHEME.fullmatch(self.location):
-            uri = f"{_ARROW_SCHEMES.get(parts[1], parts[1])}:{quote(parts[2], safe='/:@')}"
-            self._files, self._path = fs.FileSystem.from_uri(uri)
-        else:
-            self._files, self._path = fs.LocalFileSystem(), os.path.abspath(self.location)
+    ``location`` is how Spark names the folder, and ``path`` how Arrow's ``files`` does.
+    """
 
-    def __reduce__(self) -> tuple:
-        return Folder, (self.location,)
+    location: str
+    files: fs.FileSystem
+    path: str
+
+    @classmethod
+    def at(cls, location: str) -> Folder:
+        location = location.rstrip("/")
+        if parts := _SCHEME.fullmatch(location):
+            uri = f"{_ARROW_SCHEMES.get(parts[1], parts[1])}:{quote(parts[2], safe='/:@')}"
+            return cls(location, *fs.FileSystem.from_uri(uri))
+        return cls(location, fs.LocalFileSystem(), os.path.abspath(location))
 
     def __truediv__(self, name: str) -> Folder:
-        child = object.__new__(Folder)
-        child.location, child._files, child._path = f"{self.location}/{name}", self._files, f"{self._path}/{name}"
-        return child
+        return Folder(f"{self.location}/{name}", self.files, f"{self.path}/{name}")
 
     def make(self) -> Folder:
-        self._files.create_dir(self._path)
+        self.files.create_dir(self.path)
         return self
 
     def has(self, name: str) -> bool:
-        return self._files.get_file_info(f"{self._path}/{name}").type != fs.FileType.NotFound
+        return self.files.get_file_info(f"{self.path}/{name}").type != fs.FileType.NotFound
 
     def sizes(self) -> dict[str, int | None]:
         """The size of each entry by name: None for a subfolder, and no entries if the folder does not exist."""
-        entries = self._files.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+        entries = self.files.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
         return {entry.base_name: entry.size for entry in entries}
 
     def open(self, name: str) -> pa.NativeFile:
-        return self._files.open_input_stream(f"{self._path}/{name}", compression=None)
+        return self.files.open_input_stream(f"{self.path}/{name}", compression=None)
 
     def create(self, name: str) -> pa.NativeFile:
-        return self._files.open_output_stream(f"{self._path}/{name}", compression=None)
+        return self.files.open_output_stream(f"{self.path}/{name}", compression=None)
 
     def read_bytes(self, name: str) -> bytes:
         with self.open(name) as file:
@@ -68,7 +72,7 @@ class Folder:
         draft = f".{unique_name()}.draft"
         with self.make().create(draft) as file:
             file.write(json.dumps(document).encode())
-        self._files.move(f"{self._path}/{draft}", f"{self._path}/{name}")
+        self.files.move(f"{self.path}/{draft}", f"{self.path}/{name}")
 
 
 def unique_name() -> str:
@@ -78,9 +82,9 @@ def unique_name() -> str:
 def resolve(spark: SparkSession, location: str) -> Folder:
     """The folder that Spark means by ``location``: without a scheme, it lies on the cluster's default file system."""
     if _SCHEME.fullmatch(location):
-        return Folder(location)
+        return Folder.at(location)
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return Folder(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
+    return Folder.at(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -114,4 +118,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _remove_scratch(scratch: Folder) -> None:
     if scratch.sizes():
-        scratch._files.delete_dir(scratch._path)
+        scratch.files.delete_dir(scratch.path)

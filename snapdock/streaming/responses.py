@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.time import utc_hour
 from snapdock.operators.payloads import decode_arrow, inspect_reads, rejected_bodies
-from snapdock.operators.responses import SOURCE_TABLE, answered, failure_kind, newest, once, usable_schemas
+from snapdock.operators.responses import (
+    RESOLVED_COLUMNS,
+    SOURCE_TABLE,
+    answered,
+    failure_kind,
+    newest,
+    once,
+    usable_schemas,
+)
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS
@@ -99,9 +107,7 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse = warehouse or Warehouse.fresh(spark)
     registry, version = warehouse.table("schema_versions"), [*SOURCE_TABLE, "columns"]
     responses = first_deliveries(stream_table(spark, data_dir, "schema_responses").where(answered()))
-    schemas = usable_schemas(responses).withColumn(
-        "columns", F.expr("transform(columns, c -> struct(c.name AS name, c.type AS type, c.nullable AS nullable))")
-    )
+    schemas = usable_schemas(responses).selectExpr("fetch_id", *SOURCE_TABLE, "requested_at", RESOLVED_COLUMNS)
 
     def register(batch: DataFrame, batch_id: int) -> None:
         order = "struct(requested_at, fetch_id)"

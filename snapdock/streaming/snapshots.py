@@ -22,15 +22,20 @@ from snapdock.streaming.common import drain
 
 
 def _receive(rows: DataFrame, oldest_needed: int | None, target: Table) -> Table:
-    """Append the stream's new rows to the target's inbox, exactly once, skipping snapshots that no longer matter."""
+    """Put the stream's new rows into the target's inbox exactly once, and let go of snapshots that no longer matter."""
     inbox = target.warehouse.table(f"{target.name}_inbox")
-    needed = rows if oldest_needed is None else rows.where(F.col("snapshot_id") >= oldest_needed)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if inbox.properties().get("batch_id") != batch_id:
-            inbox.append(batch, batch_id=batch_id)
-
-    drain(needed.writeStream.foreachBatch(append), target.warehouse, inbox.name)
+    is_needed = F.lit(True) if oldest_needed is None else F.col("snapshot_id") >= oldest_needed
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        held, progress = inbox.properties(), {"batch_id": batch_id, "oldest_needed": oldest_needed}
+        if held.get("batch_id") == batch_id:
+            return
+        if held and held["oldest_needed"] != oldest_needed:
+            inbox.replace(inbox.read().where(is_needed).union(batch), **progress)
+        else:
+            inbox.append(batch, **progress)
+
+    drain(rows.where(is_needed).writeStream.foreachBatch(take_in), target.warehouse, inbox.name)
     return inbox
 
 

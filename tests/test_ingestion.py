@@ -84,6 +84,8 @@ def test_a_run_replaces_what_it_lands_and_leaves_the_rest(spark, recorder, wareh
     before = rows_of(Targets(warehouse).held())
     groups.ingest_group(spark, data_dir, warehouse)
     assert_same_rows(Targets(warehouse).held(), before)
+    replaced = [row.location for row in Targets(warehouse).superseded().collect()]
+    assert_same_rows(spark.read.parquet(*replaced), [(1,), (1,), (4,)])
 
 
 def test_an_older_snapshot_that_arrives_late_replaces_nothing(spark, recorder, warehouse, tmp_path):
