@@ -36,8 +36,14 @@ SCHEMAS = {
     "meter_texts": "row_id bigint, " + ", ".join(f"{name} string" for name in _METER_COLUMNS),
 }
 
-# Spark splits files by their size. These tables compress so well that one split of them is a lot of parsing.
-_COSTLY_ROWS = ("listing_responses", "schema_responses", "metadata_responses", "meter_texts")
+# Spark splits files by their size, but one split of these tables is a lot of parsing. Each is listed with its id.
+_COSTLY_ROWS = {
+    "listing_responses": "run_id",
+    "schema_responses": "fetch_id",
+    "metadata_responses": "fetch_id",
+    "read_responses": "fetch_id",
+    "meter_texts": "row_id",
+}
 
 ACCOUNT_KEY = ["account_id"]
 ACCOUNT_VALUES = ["name", "segment", "parent_id", "balance", "created_at", "active", "location", "notes"]
@@ -49,13 +55,16 @@ STOCK_VALUES = ["site_code", "bin_code", "shelf_no", "article_code", "lot_code",
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows) if name in _COSTLY_ROWS else rows
+    return spread(rows, _COSTLY_ROWS[name]) if name in _COSTLY_ROWS else rows
+
 
+def spread(scan: DataFrame, *ids: str) -> DataFrame:
+    """A scan with at least one partition per core. A large table has that already and is not shuffled.
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A scan with at least one partition per core. A large table has that already and is not shuffled."""
+    A small one is spread by ``ids``, so that dropping copies or joining on them needs no second shuffle.
+    """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+    return scan.repartition(n_cores, *ids) if scan.rdd.getNumPartitions() < n_cores else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

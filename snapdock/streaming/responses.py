@@ -19,7 +19,7 @@ from snapdock.operators.responses import (
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS
-from snapdock.sources.tables import stream_table
+from snapdock.sources.tables import spread, stream_table
 from snapdock.storage import materialize
 from snapdock.streaming.common import drain, first_deliveries
 
@@ -44,6 +44,7 @@ def stream_group_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     read = ["fetch_id", *SOURCE_TABLE, "requested_at"]
 
     def land(batch: DataFrame, _: int) -> None:
+        batch = spread(batch, "fetch_id")
         verdicts = materialize(inspect_reads(batch, read, rejected_bodies()))
         bad = verdicts.where("NOT good").select(*read, "http_status", failure_kind().alias("kind"), "rejected_body")
         quarantine.add_missing(once(bad).withColumnRenamed("rejected_body", "body"), ["fetch_id"])
