@@ -9,6 +9,7 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -70,8 +71,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = jobs()[arguments.job]
-    keeps_tables = arguments.warehouse and "warehouse" in inspect.signature(job).parameters
-    result = job(spark, arguments.tables, **({"warehouse": Warehouse(spark, arguments.warehouse)} if keeps_tables else {}))
+    if arguments.warehouse and "warehouse" in inspect.signature(job).parameters:
+        job = partial(job, warehouse=Warehouse(spark, arguments.warehouse))
+    result = job(spark, arguments.tables)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

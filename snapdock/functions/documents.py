@@ -29,7 +29,8 @@ def _text(value: str) -> str:
 
 
 def _flag(value: str, default: bool) -> str:
-    return f"""CASE WHEN {value} IS NULL THEN {default} WHEN schema_of_variant({value}) = 'BOOLEAN' THEN boolean({value})
+    return f"""CASE WHEN {value} IS NULL THEN {default}
+        WHEN schema_of_variant({value}) = 'BOOLEAN' THEN boolean({value})
         ELSE to_json({value}) NOT IN ({sql.literals(_FALSE_LIKE)}) END"""
 
 

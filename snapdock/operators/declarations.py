@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,10 @@ from snapdock.operators.batches import by_position
 
 
 def _by_exact_name(rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, T.DataType]]]:
+    """The rows under safe names, and the SQL and type of each original column. An unknown one is null."""
     numbered = by_position(rows)
-    return numbered, {field.name: (name, field.dataType) for name, field in zip(numbered.columns, rows.schema)}
+    known = {field.name: (name, field.dataType) for name, field in zip(numbered.columns, rows.schema)}
+    return numbered, defaultdict(lambda: ("null", T.NullType()), known)
 
 
 def _converted(value: str, source: T.DataType, target: T.DataType) -> str:
@@ -51,7 +54,7 @@ def apply_schema(rows: DataFrame, columns: Iterable[tuple], rejected: str | None
         raise ValueError(f"required columns are missing: {missing}")
     typed, output, losses = [], [], ["0"]
     for position, column in enumerate(columns):
-        value, source = sources.get(column.name, ("null", T.NullType()))
+        value, source = sources[column.name]
         typed.append(f"{_converted(value, source, spark_type(column))} AS typed_{position}")
         output.append(f"typed_{position} AS {quoted(column.name)}")
         given = f"trim({value}) != ''" if isinstance(source, T.StringType) else f"{value} IS NOT NULL"
@@ -64,8 +67,8 @@ def apply_schema(rows: DataFrame, columns: Iterable[tuple], rejected: str | None
 def check_not_null(rows: DataFrame, columns: Iterable[tuple]) -> DataFrame:
     """``n_nulls`` per required ``column_name``, in one pass. A column that the table lacks is null in every row."""
     numbered, sources = _by_exact_name(rows)
-    required = {column.name: sources.get(column.name, ["null"])[0] for column in declare_all(columns) if not column.nullable}
-    counts = ", ".join(f"struct({literal(name)}, count_if({value} IS NULL))" for name, value in required.items())
+    required = [column.name for column in declare_all(columns) if not column.nullable]
+    counts = ", ".join(f"struct({literal(name)}, count_if({sources[name][0]} IS NULL))" for name in required)
     report = f"cast(array({counts}) AS array<struct<column_name: string, n_nulls: bigint>>) AS report"
     return numbered.agg(F.expr(report), F.count("*")).select(F.inline("report"))
 

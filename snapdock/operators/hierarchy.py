@@ -13,6 +13,7 @@ from snapdock.storage import materialize
 
 # A node has come ``depth`` steps up, to ``top_id``, whose parent is ``next_id``.
 _PROGRESS = "id bigint, top_id bigint, next_id bigint, depth bigint"
+_AS_PARENT = ("id AS next_id", "struct(top_id, next_id, depth, status) AS above")
 _JUMP = (
     "id",
     "coalesce(above.top_id, top_id) AS top_id",
@@ -37,7 +38,7 @@ def follow_to_roots(nodes: DataFrame, id_column: str, parent_column: str) -> Dat
     latest = materialize(climbed.selectExpr("*", "if(next_id IS NULL, 'rooted', null) AS status"))
     finished, n_before = latest.where("status IS NOT NULL"), None
     while (n_open := (unfinished := latest.where("status IS NULL")).count()) not in (0, n_before):
-        above = finished.union(unfinished).selectExpr("id AS next_id", "struct(top_id, next_id, depth, status) AS above")
+        above = finished.union(unfinished).selectExpr(*_AS_PARENT)
         latest = materialize(lookup(unfinished, above, "next_id", spread_by="id").selectExpr(*_JUMP))
         finished, n_before = finished.union(latest.where("status IS NOT NULL")), n_open
     rings = unfinished.selectExpr(f"id AS {id_column}", "'ring' AS status", "null AS top_id", "null AS depth")
@@ -45,7 +46,7 @@ def follow_to_roots(nodes: DataFrame, id_column: str, parent_column: str) -> Dat
 
 
 def _climb_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go as far up as a node's own batch of ascending ids allows. Relatives tend to have near ids, so this saves passes."""
+    """Go as far up as a node's own batch of ascending ids allows. Relatives tend to have near ids."""
     for batch in batches:
         ids, parents = batch.column("id").to_numpy(), batch.column("next_id")
         wanted = parents.fill_null(0).to_numpy()

@@ -2,8 +2,8 @@
 
 Two different rows that agree on some columns rule out every subset of those columns. One pass without a shuffle
 collects such evidence from similar rows. The smallest sets that it leaves standing are then checked on the whole
-table, and any that fail are extended and checked in turn (Papenbrock and Naumann, "A Hybrid Approach for Efficient Unique
-Column Combination Discovery", 2017). Column sets are bit masks.
+table, and any that fail are extended and checked in turn (Papenbrock and Naumann, "A Hybrid Approach for Efficient
+Unique Column Combination Discovery", 2017). Column sets are bit masks.
 """
 
 from __future__ import annotations

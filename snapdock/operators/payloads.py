@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from snapdock.functions.types import INTEGER_TYPES, DeclaredColumn, declare_all, spark_type
 from snapdock.operators.batches import map_batches
-from snapdock.operators.responses import answered, newest
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, newest
 from snapdock.sources.conform import arrow_type, conform, count_nulls, payload_type, plain
 from snapdock.sources.ipc import EMPTY, WHOLE, Payload
 from snapdock.sources.render import comparable_text, normal_text, readable_text
@@ -125,10 +126,10 @@ def row_texts(name: str, columns: str | None = None, is_key: bool = False) -> Me
         chosen = rows.column(columns).to_pylist() if columns else [sorted(payload.names) for payload in payloads]
         wanted = ((payload, column, None) for payload, names in zip(payloads, chosen) for column in names)
         cells, comma = iter(convert_columns(wanted, cell_texts)), pa.scalar(",")
-        texts = [
-            pc.binary_join_element_wise(*(next(cells) for _ in names), comma) if names else pa.repeat("", payload.length)
-            for payload, names in zip(payloads, chosen)
-        ]
+        texts = []
+        for payload, names in zip(payloads, chosen):
+            own = list(islice(cells, len(names))) or [pa.repeat("", payload.length)]
+            texts.append(pc.binary_join_element_wise(*own, comma))
         return _lists(map(len, texts), _concatenated(texts))
 
     return Measure(name, "array<string>", compute)
@@ -209,10 +210,9 @@ def good_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, kee
 
 def newest_snapshots(reads: DataFrame, table_name: str | None = None) -> DataFrame:
     """The newest good read of every source table, or of those called ``table_name``, with its ``body``."""
-    keys = ["connection_id", "table_name"]
     if table_name is not None:
         reads = reads.where(F.col("table_name") == table_name)
-    return newest(good_reads(reads, [*keys, "fetch_id", "requested_at"], keep_body=True), keys)
+    return newest(good_reads(reads, READ_COLUMNS, keep_body=True), SOURCE_TABLE)
 
 
 def decode_arrow(

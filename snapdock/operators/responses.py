@@ -17,12 +17,15 @@ from snapdock.sources.connection import ERROR_DETAIL_LENGTH, REFUSED_STATUS
 
 SOURCE_TABLE = ["connection_id", "table_name"]
 
+# What tells one read from another, and gives it its place among those of its source table.
+READ_COLUMNS = ["fetch_id", *SOURCE_TABLE, "requested_at"]
+
 # The parsed ``columns`` of a schema, without the spelling in which their types were declared.
 RESOLVED_COLUMNS = "transform(columns, c -> struct(c.name AS name, c.type AS type, c.nullable AS nullable)) AS columns"
 
 
 def answered() -> Column:
-    return F.expr("coalesce(http_status < 400, false)")
+    return F.expr("http_status IS NOT NULL AND http_status < 400")
 
 
 def request_order(id_column: str = "fetch_id") -> Column:
@@ -73,7 +76,7 @@ def parse_metadata(responses: DataFrame) -> DataFrame:
 
 
 def usable_schemas(responses: DataFrame) -> DataFrame:
-    return parse_schemas(responses).where("usable").select("fetch_id", *SOURCE_TABLE, "requested_at", "columns")
+    return parse_schemas(responses).where("usable").select(*READ_COLUMNS, "columns")
 
 
 def declared_keys(responses: DataFrame) -> DataFrame:
@@ -132,6 +135,12 @@ def failures(responses: DataFrame, endpoint: str) -> DataFrame:
     """From :func:`with_failure`: the rows of an error table for one endpoint."""
     request = ["fetch_id", "table_name"] if "fetch_id" in responses.columns else ["run_id", "string(null)"]
     return responses.where("NOT good").selectExpr(
-        *(f"'{endpoint}' AS endpoint", f"{request[0]} AS request_id", "connection_id", f"{request[1]} AS table_name"),
-        *("requested_at", "http_status", "kind", "detail"),
+        f"'{endpoint}' AS endpoint",
+        f"{request[0]} AS request_id",
+        "connection_id",
+        f"{request[1]} AS table_name",
+        "requested_at",
+        "http_status",
+        "kind",
+        "detail",
     )

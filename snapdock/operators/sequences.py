@@ -62,16 +62,22 @@ def failure_runs(responses: DataFrame, keys: Sequence[str], succeeded: Column) -
         .agg(F.min(F.when(~succeeded, order)).alias("first_failure"), F.count_if(~succeeded).alias("n_failed"))
     )
     in_order = in_hour.orderBy("last_success")
+    # Pieces with a success on both sides are finished and stay in their hour. The others meet in one lane.
     inner = F.lag("last_success").over(in_order).isNotNull() & F.lead("last_success").over(in_order).isNotNull()
     pieces = pieces.withColumns(
         {"next_success": F.lead("last_success").over(in_order), "_lane": F.when(inner, F.col("_hour"))}
     )
     lane = Window.partitionBy(*keys, "_lane")
+    following = F.lead("last_success").over(lane.orderBy("last_success"))
     runs = (
         pieces.withColumn("last_success", F.max("last_success").over(lane.orderBy("_hour", "last_success")))
         .groupBy(*keys, "_lane", "last_success")
-        .agg(*(F.min(name).alias(name) for name in ("first_failure", "next_success")), F.sum("n_failed").alias("n_failed"))
-        .withColumn("next_success", F.coalesce("next_success", F.lead("last_success").over(lane.orderBy("last_success"))))
+        .agg(
+            F.min("first_failure").alias("first_failure"),
+            F.min("next_success").alias("next_success"),
+            F.sum("n_failed").alias("n_failed"),
+        )
+        .withColumn("next_success", F.coalesce("next_success", following))
     )
     return runs.where("n_failed > 0").drop("_lane")
 

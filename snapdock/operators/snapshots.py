@@ -96,7 +96,8 @@ def consecutive(
         literals = ["cast(null AS bigint)" if snapshot_id is None else f"{snapshot_id}L" for snapshot_id in ids]
         summaries = [summary(F.expr(f"snapshot_id <=> {id_}")).alias(f"_{i}") for i, id_ in enumerate(literals)]
         steps = (f"struct({literals[i]} AS snapshot_id, _{i - 1} AS before, _{i} AS after)" for i in range(1, len(ids)))
-        return rows_of(rows, ids).groupBy(*keys).agg(*summaries).select(*keys, F.expr(f"inline(array({', '.join(steps)}))"))
+        side_by_side = rows_of(rows, ids).groupBy(*keys).agg(*summaries)
+        return side_by_side.select(*keys, F.expr(f"inline(array({', '.join(steps)}))"))
 
     if len(snapshot_ids) < 2:
         return compare([None, None])
@@ -112,7 +113,9 @@ def transitions(
     return consecutive(keyed, key, snapshot_ids, lambda inside: F.max_by("_values", F.when(inside, F.col("row_id"))))
 
 
-def changes(rows: DataFrame, key: Sequence[str], values: Sequence[str], snapshot_ids: Sequence[int | None]) -> DataFrame:
+def changes(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], snapshot_ids: Sequence[int | None]
+) -> DataFrame:
     """The transitions that are an ``insert``, ``update`` or ``delete``, which a snapshot source never reports."""
     change = F.expr("CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END")
     return transitions(rows, key, values, snapshot_ids).where("NOT before <=> after").withColumn("change", change)

@@ -1,7 +1,8 @@
 -- The key and ingestion properties of every good metadata document.
 WITH metadata AS (
     SELECT DISTINCT fetch_id, connection_id, table_name, requested_at,
-           CASE WHEN http_status < 400 AND json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS document
+           CASE WHEN http_status < 400 AND json_valid(body)
+                THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS document
     FROM metadata_responses
 )
 SELECT fetch_id, connection_id, table_name,

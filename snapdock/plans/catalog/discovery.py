@@ -53,8 +53,14 @@ def catalog_columns(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         _good_responses(schemas, "schema", warehouse or Warehouse.fresh(spark))
         .selectExpr("fetch_id", *SOURCE_TABLE, "posexplode(columns) AS (ordinal, c)")
         .selectExpr(
-            *("fetch_id", "ordinal", *SOURCE_TABLE, "c.name AS column_name", "c.declared_type"),
-            *("c.type AS spark_type", "c.is_fallback", "c.nullable"),
+            "fetch_id",
+            "ordinal",
+            *SOURCE_TABLE,
+            "c.name AS column_name",
+            "c.declared_type",
+            "c.type AS spark_type",
+            "c.is_fallback",
+            "c.nullable",
         )
     )
 
@@ -98,7 +104,9 @@ def discover_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse |
             "columns.name AS column_names",
             "columns.type AS column_types",
             "filter(columns, c -> NOT c.nullable).name AS required_columns",
-            *("primary_keys", "ingestion_type", "supports_deletes"),
+            "primary_keys",
+            "ingestion_type",
+            "supports_deletes",
             "array_distinct(array_compact(filter(columns, c -> c.is_fallback).declared_type)) AS unknown_types",
         )
     )
@@ -151,4 +159,5 @@ def key_declaration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_except(key_columns, columns.name) AS unknown_columns",
         "array_intersect(key_columns, filter(columns, c -> c.nullable).name) AS nullable_columns",
     )
-    return audit.selectExpr("*", "n_key_columns > 0 AND size(unknown_columns) + size(nullable_columns) = 0 AS mergeable")
+    mergeable = "n_key_columns > 0 AND size(unknown_columns) = 0 AND size(nullable_columns) = 0"
+    return audit.withColumn("mergeable", F.expr(mergeable))

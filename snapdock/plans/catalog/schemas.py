@@ -14,8 +14,8 @@ from snapdock.sources.tables import read_table
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that were ``added`` or ``dropped``, or changed ``type`` or ``nullability``, between usable schemas."""
-    by_name = """map_from_arrays(
-        columns.name, transform(columns, c -> struct(c.type AS type, if(c.nullable, 'nullable', 'required') AS need)))"""
+    by_name = """map_from_arrays(columns.name,
+        transform(columns, c -> struct(c.type AS type, if(c.nullable, 'nullable', 'required') AS need)))"""
     schemas = once(usable_schemas(read_table(spark, data_dir, "schema_responses")))
     pairs = with_previous(schemas.withColumn("columns", F.expr(by_name)), SOURCE_TABLE, ["fetch_id", "columns"])
     origin = ["fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id"]
@@ -43,7 +43,9 @@ def unified_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each schema also adds one row without a column name. Those count the sources in the same aggregation.
     declarations = schemas.selectExpr("table_name", "inline(array_append(columns, null))")
     types = declarations.groupBy("table_name", F.col("name").alias("column_name")).agg(
-        F.count("*").alias("n_declaring"), F.bool_or("nullable").alias("any_nullable"), F.collect_set("type").alias("types")
+        F.count("*").alias("n_declaring"), F.bool_or("nullable").alias(
+            "any_nullable"
+        ), F.collect_set("type").alias("types")
     )
     sources = types.where("column_name IS NULL").selectExpr("table_name", "n_declaring AS n_sources")
 
@@ -60,7 +62,11 @@ def unified_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         types.where("column_name IS NOT NULL")
         .join(sources, "table_name")
         .selectExpr(
-            *("table_name", "column_name", "n_sources", "n_declaring", "size(types) AS n_types"),
+            "table_name",
+            "column_name",
+            "n_sources",
+            "n_declaring",
+            "size(types) AS n_types",
             f"{common_type} AS common_type",
             "any_nullable OR n_declaring < n_sources AS nullable",
         )

@@ -33,6 +33,9 @@ from snapdock.sources.tables import read_table
 from snapdock.sources.transport import SessionFactory
 from snapdock.storage import materialize
 
+# A run may ask for a table more than once. Its newest responses count, whichever fetch they belong to.
+_VISIT = ["run_id", "table_name"]
+
 
 def _explain(step: str) -> Column:
     """Why the response in the struct column ``step`` falls short, with the connection's ``token`` kept out."""
@@ -49,12 +52,15 @@ def _explain(step: str) -> Column:
 
 def _newest_runs(connections: DataFrame, listings: DataFrame) -> DataFrame:
     """Per connection: the run and table names of its newest listing, or the step at which it failed."""
-    latest = newest(listings.select("connection_id", "run_id", "requested_at", "http_status", "body"), ["connection_id"], "run_id")
+    listings = listings.select("connection_id", "run_id", "requested_at", "http_status", "body")
+    latest = parse_listings(newest(listings, ["connection_id"], "run_id"))
     listing = F.struct("good", "http_status", error_text().alias("error_text")).alias("listing")
-    runs = connections.join(parse_listings(latest).select("connection_id", "run_id", "names", listing), "connection_id", "left")
+    runs = connections.join(latest.select("connection_id", "run_id", "names", listing), "connection_id", "left")
     misconfigured, unlisted = ~has_required_options(), ~F.col("listing.good").eqNullSafe(True)
     return runs.select(
-        *("connection_id", "run_id", "names"),
+        "connection_id",
+        "run_id",
+        "names",
         F.when(misconfigured, "options").when(unlisted, "listing").alias("failed_step"),
         F.when(misconfigured, "options: base_url and token are both needed")
         .when(unlisted, _explain("listing"))
@@ -70,11 +76,12 @@ def ingest_responses(connections: DataFrame, log: ResponseLog, warehouse: Wareho
     """
     runs = materialize(_newest_runs(connections, log.listings))
     listed = runs.where("failed_step IS NULL")
+    visits = side_by_side(steps(log.of_runs(listed), errors=True), *_VISIT)
     fell_short = {step: ~F.col(f"{step}.ok").eqNullSafe(True) for step in STEPS}
     tables = materialize(
         listed.join(connections.select("connection_id", "token"), "connection_id")
         .selectExpr("connection_id", "token", "run_id", "explode(names) AS table_name")
-        .join(side_by_side(steps(log.of_runs(listed), errors=True), "run_id", "table_name"), ["run_id", "table_name"], "left")
+        .join(visits, _VISIT, "left")
         .select(
             *SOURCE_TABLE,
             *SNAPSHOT_COLUMNS,
@@ -113,16 +120,23 @@ def refresh_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     Each success replaces everything before it, so only the newest one is written.
     """
     log = ResponseLog.stored(spark, data_dir)
-    fetches = side_by_side(steps(log), "fetch_id").where("read IS NOT NULL")
-    fetches = fetches.selectExpr("read.connection_id", "read.table_name", *SNAPSHOT_COLUMNS, f"{SUCCEEDED} AS succeeded")
+    fetches = (
+        side_by_side(steps(log), "fetch_id")
+        .where("read IS NOT NULL")
+        .selectExpr("read.connection_id", "read.table_name", *SNAPSHOT_COLUMNS, f"{SUCCEEDED} AS succeeded")
+    )
     snapshot = F.struct(*(name.split(".")[1] for name in SNAPSHOT_COLUMNS))
     tables = materialize(tally(fetches, SOURCE_TABLE, F.col("succeeded"), held=F.when(F.col("succeeded"), snapshot)))
     held = tables.where("held IS NOT NULL").select(*SOURCE_TABLE, "held.*")
     Targets(warehouse or Warehouse.fresh(spark)).land(held, log.reads)
     return tables.selectExpr(
         *SOURCE_TABLE,
-        *("held.fetch_id AS held_fetch_id", "held.requested_at AS held_at", "held.n_rows"),
-        *("n_succeeded", "n_failed", "n_failed_since"),
+        "held.fetch_id AS held_fetch_id",
+        "held.requested_at AS held_at",
+        "held.n_rows",
+        "n_succeeded",
+        "n_failed",
+        "n_failed_since",
     )
 
 
@@ -141,7 +155,7 @@ def resume_worklist(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         ELSE 'interrupted' END AS state"""
     held = newest_successes(responses, ["read.requested_at", "read.fetch_id"])
     worklist = (
-        listed.join(side_by_side(responses, "run_id", "table_name"), ["run_id", "table_name"], "left")
+        listed.join(side_by_side(responses, *_VISIT), _VISIT, "left")
         .where(f"NOT {SUCCEEDED}")
         .join(held, SOURCE_TABLE, "left")
         .selectExpr(*SOURCE_TABLE, "run_id", state, "fetch_id AS held_fetch_id")
@@ -172,7 +186,8 @@ def ingest_group_checked(spark: SparkSession, data_dir: str, warehouse: Warehous
         if(n_required_nulls > 0, 'nulls in required columns', null),
         if(n_bad_key_rows > 0, 'null or repeated keys', null),
         if(n_out_of_range > 0, 'integers out of range', null)))"""
-    checked = materialize(with_key_violations(measured, "keys").withColumns(counts).withColumn("reasons", F.expr(reasons)))
+    counted = with_key_violations(measured, "keys").withColumns(counts)
+    checked = materialize(counted.withColumn("reasons", F.expr(reasons)))
     report = [*SOURCE_TABLE, "fetch_id", "n_rows", *counts, "n_out_of_range"]
     refused = checked.where("size(reasons) > 0").select(*report, "requested_at", "reasons", "body")
     warehouse.table("refused_snapshots").add_missing(refused, ["fetch_id"])

@@ -8,12 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.sql import quoted
 from snapdock.functions.names import legal_name
+from snapdock.functions.sql import quoted
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import early_filter
 from snapdock.operators.payloads import decode_arrow, good_reads, inspect_reads
-from snapdock.operators.responses import SOURCE_TABLE, newer_than, newest, once, request_order, usable_schemas
+from snapdock.operators.responses import (
+    READ_COLUMNS,
+    SOURCE_TABLE,
+    newer_than,
+    newest,
+    once,
+    request_order,
+    usable_schemas,
+)
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
@@ -44,16 +52,17 @@ def ingest_table(
     rows come from, and a connection without a newer sound one keeps them.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    target, held, misfits = (warehouse.table(legal_name(table_name) + suffix) for suffix in ("", "_fetches", "_misfits"))
-    origin = ["connection_id", "fetch_id", "requested_at"]
+    name = legal_name(table_name)
+    target, held, misfits = (warehouse.table(name + suffix) for suffix in ("", "_fetches", "_misfits"))
     reads = read_table(spark, data_dir, "read_responses").where(F.col("table_name") == table_name)
-    fetches = materialize(once(good_reads(reads, origin)).select(*origin))
-    schemas = early_filter(fetches, "fetch_id")(read_table(spark, data_dir, "schema_responses"))
-    due = newest(fetches.join(once(usable_schemas(schemas).select("fetch_id", "columns")), "fetch_id"), ["connection_id"])
+    schemas = early_filter(reads, "fetch_id")(read_table(spark, data_dir, "schema_responses"))
+    declared = once(usable_schemas(schemas).select("fetch_id", "columns"))
+    origin = ["connection_id", "fetch_id", "requested_at"]
+    due = newest(once(good_reads(reads, origin)).join(declared, "fetch_id"), ["connection_id"])
     due = materialize(newer_than(due, held.read(), ["connection_id"]) if held.exists() else due)
 
     decoded = decode_arrow(with_bodies(due, reads), "body", columns.values(), declared="columns", misfits="_misfits")
-    renamed = (F.col(quoted(source)).alias(name) for name, (source, _) in columns.items())
+    renamed = (F.col(quoted(source)).alias(output) for output, (source, _) in columns.items())
     rows = decoded.select("connection_id", "fetch_id", *renamed, "_misfits")
     # The record of fetches is written last, so a run that stops before it lands the same rows again.
     for table, fresh in ((target, rows), (held, due.select(*origin))):
@@ -72,8 +81,8 @@ def expire_reads(reads: DataFrame, warehouse: Warehouse, keep: int = 2) -> DataF
     """
     if keep < 1:
         raise ValueError("at least the current snapshot must be kept")
-    verdicts = inspect_reads(reads, ["fetch_id", *SOURCE_TABLE, "requested_at"])
-    verdicts = materialize(once(verdicts.select("fetch_id", *SOURCE_TABLE, "requested_at", "n_bytes", "good")))
+    verdicts = inspect_reads(reads, READ_COLUMNS)
+    verdicts = materialize(once(verdicts.select(*READ_COLUMNS, "n_bytes", "good")))
     # With a limit on the rank, Spark keeps only the top rows of each table before it shuffles.
     rank = F.row_number().over(Window.partitionBy(*SOURCE_TABLE).orderBy(request_order().desc())).alias("rank")
     kept = materialize(verdicts.where("good").select("fetch_id", rank).where(F.col("rank") <= keep))
@@ -84,6 +93,8 @@ def expire_reads(reads: DataFrame, warehouse: Warehouse, keep: int = 2) -> DataF
     return verdicts.join(kept, "fetch_id", "left").selectExpr("fetch_id", *SOURCE_TABLE, action, "n_bytes")
 
 
-def expire_snapshots(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, keep: int = 2) -> DataFrame:
+def expire_snapshots(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, keep: int = 2
+) -> DataFrame:
     """Write a smaller archive of the read log with only the snapshots still in use. The log itself is not touched."""
     return expire_reads(read_table(spark, data_dir, "read_responses"), warehouse or Warehouse.fresh(spark), keep)

@@ -8,7 +8,8 @@ WITH listings AS (
     FROM listing_responses
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY connection_id ORDER BY requested_at DESC, run_id DESC) AS age FROM listings
+    SELECT *, row_number() OVER (PARTITION BY connection_id ORDER BY requested_at DESC, run_id DESC) AS age
+    FROM listings
 ),
 history AS (
     SELECT connection_id, max(requested_at) FILTER (entries IS NOT NULL) AS last_good_at,

@@ -11,6 +11,7 @@ from snapdock.functions.time import MICROS_PER_SECOND, utc_day
 from snapdock.operators.fetches import ResponseLog
 from snapdock.operators.payloads import inspect_reads, rejected_bodies
 from snapdock.operators.responses import (
+    READ_COLUMNS,
     SOURCE_TABLE,
     answered,
     failures,
@@ -24,8 +25,6 @@ from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS, has_required_options, trimmed_base_url, verifies_tls
 from snapdock.sources.tables import read_table
 
-_READ = ["fetch_id", *SOURCE_TABLE, "requested_at"]
-
 # A percentile's rank is off by at most one in this many reads.
 PERCENTILE_ACCURACY = 1000
 
@@ -36,7 +35,7 @@ def request_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     The ``kind`` is ``no_response``, ``token_or_url``, ``http_error`` with the start of the error page, or ``bad_body``.
     """
     log = ResponseLog.stored(spark, data_dir)
-    reads = inspect_reads(log.reads, _READ, rejected_bodies()).withColumnRenamed("rejected_body", "body")
+    reads = inspect_reads(log.reads, READ_COLUMNS, rejected_bodies()).withColumnRenamed("rejected_body", "body")
     checked = {
         "listing": parse_listings(log.listings),
         "schema": parse_schemas(log.schemas),
@@ -71,13 +70,19 @@ def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     state = """CASE WHEN NOT configured THEN 'misconfigured' WHEN newest IS NULL THEN 'never_ran'
         WHEN n_failed_since > 0 THEN 'token_suspect' WHEN NOT newest.good THEN 'failing' ELSE 'ok' END AS state"""
     return connections.join(history, "connection_id", "left").selectExpr(
-        "connection_id", "base_url", "verifies_tls", "last_good_at", "coalesce(n_failed_since, 0) AS n_trailing_404", state
+        "connection_id",
+        "base_url",
+        "verifies_tls",
+        "last_good_at",
+        "coalesce(n_failed_since, 0) AS n_trailing_404",
+        state,
     )
 
 
 def table_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of failed reads of a source table, and how stale its landed copy was when the run ended."""
-    reads = inspect_reads(read_table(spark, data_dir, "read_responses"), _READ).select(*_READ, "good").distinct()
+    reads = inspect_reads(read_table(spark, data_dir, "read_responses"), READ_COLUMNS)
+    reads = reads.select(*READ_COLUMNS, "good").distinct()
     gap = "unix_micros(next_success.requested_at) - unix_micros(last_success.requested_at)"
     return failure_runs(reads, SOURCE_TABLE, F.col("good")).selectExpr(
         "first_failure.fetch_id AS first_fetch_id",
@@ -92,7 +97,7 @@ def table_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads, bytes, rows and time that full refreshes cost, per connection and UTC day."""
-    reads = inspect_reads(read_table(spark, data_dir, "read_responses"), [*_READ, "elapsed_ms"])
+    reads = inspect_reads(read_table(spark, data_dir, "read_responses"), [*READ_COLUMNS, "elapsed_ms"])
     figures = [
         "count(*) AS n_reads",
         "count_if(good) AS n_good",
@@ -104,7 +109,7 @@ def transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(elapsed_ms) AS total_ms",
     ]
     return (
-        reads.select(*_READ, "elapsed_ms", "good", "n_bytes", "n_rows")
+        reads.select(*READ_COLUMNS, "elapsed_ms", "good", "n_bytes", "n_rows")
         .distinct()
         .groupBy("connection_id", utc_day("requested_at").alias("request_day"))
         .agg(*map(F.expr, figures))

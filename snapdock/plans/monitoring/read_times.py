@@ -63,10 +63,11 @@ class ReadTimeModel(NamedTuple):
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``predicted_ms``, from each request's connection, table and time alone."""
-        weighted = F.sum(F.col("table_total") / F.col("n_reads")) + _CONNECTION_PRIOR * self.overall
-        connections = self.tables.groupBy("connection_id").agg((weighted / (F.count("*") + _CONNECTION_PRIOR)).alias("level"))
-        known = lookup(requests, connections, "connection_id", spread_by="fetch_id")
-        known = lookup(known.withColumn("source_id", _source_id()), self.tables.drop("connection_id"), "source_id", "fetch_id")
+        levels = F.sum(F.col("table_total") / F.col("n_reads")) + _CONNECTION_PRIOR * self.overall
+        connection_level = (levels / (F.count("*") + _CONNECTION_PRIOR)).alias("level")
+        connections = self.tables.groupBy("connection_id").agg(connection_level)
+        known = lookup(requests.select("*", _source_id()), connections, "connection_id", spread_by="fetch_id")
+        known = lookup(known, self.tables.drop("connection_id"), "source_id", spread_by="fetch_id")
         known = known.fillna({"level": self.overall, "n_reads": 0, "table_total": 0.0})
         level = F.expr(f"(table_total + {_TABLE_PRIOR} * level) / (n_reads + {_TABLE_PRIOR})")
         predicted = F.greatest(F.expm1(level + F.lit(self.hour_effects)[utc_hour_of_day("requested_at")]), F.lit(0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.sql import array_median, let
 from snapdock.operators.payloads import column_summaries, good_reads, row_texts
-from snapdock.operators.responses import SOURCE_TABLE, once
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once
 from snapdock.operators.sequences import with_history
 from snapdock.sources.tables import read_table
 
@@ -39,10 +39,9 @@ def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataF
     median and the median absolute deviation of its past, so one bad snapshot does not move the norm. ``score`` is the
     greatest of them and ``reason`` names it. The ``verdict`` is ``new``, ``normal`` or ``anomalous``.
     """
-    read = ["fetch_id", *SOURCE_TABLE, "requested_at"]
     features = once(
-        good_reads(reads, read, column_summaries(), row_texts("rows")).selectExpr(
-            *read,
+        good_reads(reads, READ_COLUMNS, column_summaries(), row_texts("rows")).selectExpr(
+            *READ_COLUMNS,
             "n_rows",
             "transform(payload_columns, c -> struct(c.name AS name, try_divide(c.n_nulls, n_rows) AS share)) AS nulls",
             f"slice(sort_array(array_distinct(transform(rows, row -> xxhash64(row)))), 1, {SKETCH_SIZE}) AS sketch",
@@ -50,10 +49,11 @@ def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataF
     )
     # Of the two reads before, the nearer in content counts, so the return from one bad snapshot raises no alarm.
     sample = f"slice(sort_array(array_union(sketch, earlier)), 1, {SKETCH_SIZE})"
-    distance = let("sample", sample, "1 - size(array_intersect(sample, array_intersect(sketch, earlier))) / size(sample)")
+    shared = "size(array_intersect(sample, array_intersect(sketch, earlier)))"
+    distance = let("sample", sample, f"1 - {shared} / size(sample)")
     change_rate = f"array_min(transform(history, earlier -> if(n_rows > 0 AND size(earlier) > 0, {distance}, null)))"
     features = with_history(features, SOURCE_TABLE, F.col("sketch"), 2).selectExpr(
-        *read, "n_rows", "map_from_entries(nulls) AS nulls", f"{change_rate} AS change_rate"
+        *READ_COLUMNS, "n_rows", "map_from_entries(nulls) AS nulls", f"{change_rate} AS change_rate"
     )
     scored = with_history(features, SOURCE_TABLE, F.struct("n_rows", "nulls", "change_rate"), HISTORY_READS)
 
@@ -61,14 +61,19 @@ def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataF
     change = _z_score("change_rate", "history.change_rate", _CHANGE_RATE_SLACK)
     nulls = _z_score("c.value", "transform(history, h -> try_element_at(h.nulls, c.key))", _NULL_SHARE_SLACK)
     worst = f"""array_max(concat(
-        array(struct(abs({volume}) AS score, 'row count' AS reason), struct({change} AS score, 'change rate' AS reason)),
+        array(struct(abs({volume}) AS score, 'row count' AS reason),
+              struct({change} AS score, 'change rate' AS reason)),
         transform(map_entries(nulls), c -> struct({nulls} AS score, concat('nulls in ', c.key) AS reason))))"""
     alarm = f"worst.score > {alarm_score}"
     return (
         scored.withColumn("usual_rows", F.expr(array_median("history.n_rows")))
         .withColumn("worst", F.expr(worst))
         .selectExpr(
-            *("fetch_id", *SOURCE_TABLE, "n_rows", "usual_rows", "change_rate"),
+            "fetch_id",
+            *SOURCE_TABLE,
+            "n_rows",
+            "usual_rows",
+            "change_rate",
             f"{array_median('history.change_rate')} AS usual_change_rate",
             "worst.score",
             f"if({alarm}, worst.reason, null) AS reason",

@@ -18,7 +18,7 @@ from snapdock.operators.payloads import (
     rejected_bodies,
     row_texts,
 )
-from snapdock.operators.responses import SOURCE_TABLE, answered, declared_keys, once, usable_schemas
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once, usable_schemas
 from snapdock.operators.sequences import with_history
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.ipc import WHOLE
@@ -75,7 +75,8 @@ def payload_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     both_types = """explode(map_zip_with(
         map_from_arrays(columns.name, columns.type), map_from_arrays(payload_columns.name, payload_columns.type),
         (name, declared, sent) -> struct(declared AS declared_type, sent AS payload_type))) AS (column_name, c)"""
-    problem = "CASE WHEN c.payload_type IS NULL THEN 'missing' WHEN c.declared_type IS NULL THEN 'extra' ELSE 'type' END"
+    problem = """CASE WHEN c.payload_type IS NULL THEN 'missing'
+        WHEN c.declared_type IS NULL THEN 'extra' ELSE 'type' END"""
     return (
         once(sent.select("fetch_id", "payload_columns"))
         .join(_declared_columns(spark, data_dir), "fetch_id")
@@ -90,7 +91,7 @@ def volume_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A body that was lost on the way looks just like an empty table, so only the table's past can expose it.
     """
-    reads = once(good_reads(read_table(spark, data_dir, "read_responses"), ["fetch_id", *SOURCE_TABLE, "requested_at"]))
+    reads = once(good_reads(read_table(spark, data_dir, "read_responses"), READ_COLUMNS))
     verdict = """CASE WHEN usual_rows IS NULL THEN 'first' WHEN n_rows = 0 AND usual_rows > 0 THEN 'emptied'
         WHEN n_rows < usual_rows / 2 THEN 'shrunk' ELSE 'ok' END AS verdict"""
     return (

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.payloads import column_names, good_reads, measure_payloads, row_texts
-from snapdock.operators.responses import SOURCE_TABLE, declared_keys, once
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, declared_keys, once
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
 
-_READ = ["fetch_id", *SOURCE_TABLE, "requested_at"]
-
 
 def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each good read brought the same rows as the one before, so that landing it could be skipped.
@@ -21,13 +19,16 @@ def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     A payload is reduced to a SHA-256 digest of its column names and sorted rows where it is scanned, so only the
     digests are shuffled.
     """
-    reads = good_reads(read_table(spark, data_dir, "read_responses"), _READ, column_names(), row_texts("rows"))
+    reads = read_table(spark, data_dir, "read_responses")
+    reads = good_reads(reads, READ_COLUMNS, column_names(), row_texts("rows"))
     content = "concat(to_json(sort_array(payload_names)), array_join(sort_array(rows), ';'))"
-    digests = once(reads.selectExpr(*_READ, f"if(n_rows = 0, '', sha2({content}, 256)) AS digest"))
+    digests = once(reads.selectExpr(*READ_COLUMNS, f"if(n_rows = 0, '', sha2({content}, 256)) AS digest"))
     return (
         with_previous(digests, SOURCE_TABLE, ["fetch_id", "digest"])
         .where("previous IS NOT NULL")
-        .selectExpr("fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id", "digest = previous.digest AS unchanged")
+        .selectExpr(
+            "fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id", "digest = previous.digest AS unchanged"
+        )
     )
 
 
@@ -38,12 +39,16 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reads = read_table(spark, data_dir, "read_responses")
     keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
+    snapshots = once(good_reads(reads, READ_COLUMNS, column_names()))
     pairs = materialize(
-        with_previous(once(good_reads(reads, _READ, column_names())), SOURCE_TABLE, ["fetch_id", "payload_names"])
+        with_previous(snapshots, SOURCE_TABLE, ["fetch_id", "payload_names"])
         .where("previous IS NOT NULL")
         .join(keys, "fetch_id")
         .selectExpr(
-            *("fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id", "key_columns"),
+            "fetch_id",
+            *SOURCE_TABLE,
+            "previous.fetch_id AS previous_fetch_id",
+            "key_columns",
             "sort_array(array_except(array_intersect(payload_names, previous.payload_names), key_columns)) AS compared",
         )
     )

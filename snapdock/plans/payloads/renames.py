@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdock.functions.sql import ascii_lower
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.payloads import column_values, good_reads, measure_payloads
-from snapdock.operators.responses import SOURCE_TABLE, once, usable_schemas
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once, usable_schemas
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
@@ -25,7 +25,7 @@ _VALUE_WEIGHT = "0.6 * (1 - pow(0.5, least(old.n_values, new.n_values) / 2))"
 def _changed_columns(schemas: DataFrame, reads: DataFrame) -> DataFrame:
     """One row per column that a sound fetch dropped or added, with the fetch in which its values can be seen."""
     declared = "transform(columns, (c, i) -> struct(c.name AS name, c.type AS type, i AS position)) AS columns"
-    fetches = once(good_reads(reads, ["fetch_id", *SOURCE_TABLE, "requested_at"])).join(
+    fetches = once(good_reads(reads, READ_COLUMNS)).join(
         once(usable_schemas(schemas).selectExpr("fetch_id", declared)), "fetch_id"
     )
     sides = """stack(2,
@@ -54,7 +54,11 @@ def _with_clues(changes: DataFrame, reads: DataFrame) -> DataFrame:
         .withColumn("spelling", F.expr(ascii_lower("translate(name, ' _.-', '')")))
         .withColumns({"values": F.expr(values), "letters": F.array_distinct(F.expr(letters))})
         .selectExpr(
-            *("pair", *SOURCE_TABLE, "previous_fetch_id", "is_new", clues),
+            "pair",
+            *SOURCE_TABLE,
+            "previous_fetch_id",
+            "is_new",
+            clues,
             "struct(name, type, position, size(values) AS n_values, size(letters) AS n_letters) AS column",
         )
     )
@@ -92,11 +96,15 @@ def match_renames(schemas: DataFrame, reads: DataFrame) -> DataFrame:
         columns.join(renames, ["pair", "is_new", "column"], "left")
         .where("score IS NULL OR is_new")
         .selectExpr(
-            *("pair AS fetch_id", *SOURCE_TABLE, "previous_fetch_id"),
+            "pair AS fetch_id",
+            *SOURCE_TABLE,
+            "previous_fetch_id",
             "CASE WHEN score IS NOT NULL THEN 'renamed' WHEN is_new THEN 'added' ELSE 'dropped' END AS change",
             "if(is_new, old.name, column.name) AS old_name",
             "if(is_new, column.name, null) AS new_name",
-            *("name_similarity", "value_overlap", "score"),
+            "name_similarity",
+            "value_overlap",
+            "score",
         )
     )
 

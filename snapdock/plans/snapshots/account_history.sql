@@ -25,7 +25,8 @@ marked AS (
     LEFT JOIN accounts b ON b.account_id = a.account_id AND b.snapshot_id = c.previous_id
 ),
 numbered AS (
-    SELECT *, CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY account_id ORDER BY snapshot_id) AS INTEGER) AS version
+    SELECT *,
+           CAST(sum(CAST(starts AS INTEGER)) OVER (PARTITION BY account_id ORDER BY snapshot_id) AS INTEGER) AS version
     FROM marked
 )
 SELECT account_id, version, first(n.taken_at) OVER in_version AS valid_from, following.taken_at AS valid_to,

@@ -21,5 +21,6 @@ unique_sets AS (SELECT range AS mask FROM range(1, 128) EXCEPT SELECT mask FROM
 SELECT string_agg(name, ',' ORDER BY bit DESC) AS key_columns, CAST(count(*) AS INTEGER) AS n_columns,
        bool_or(has_nulls) AS has_nulls
 FROM unique_sets u JOIN columns ON u.mask & bit <> 0
-WHERE NOT EXISTS (SELECT 1 FROM unique_sets smaller WHERE smaller.mask & u.mask = smaller.mask AND smaller.mask <> u.mask)
+WHERE NOT EXISTS (
+    SELECT 1 FROM unique_sets smaller WHERE smaller.mask & u.mask = smaller.mask AND smaller.mask <> u.mask)
 GROUP BY u.mask

@@ -26,7 +26,9 @@ cells AS (
     ) cell(column_name, is_null, was_null, differs)
 ),
 wanted AS (
-    SELECT snapshot_id, unnest(['name', 'segment', 'parent_id', 'balance', 'created_at', 'active', 'location', 'notes']) AS column_name
+    SELECT snapshot_id,
+           unnest(['name', 'segment', 'parent_id', 'balance', 'created_at', 'active', 'location', 'notes'])
+               AS column_name
     FROM calendar WHERE previous_id IS NOT NULL
 )
 SELECT snapshot_id, column_name, count(is_null) AS n_compared,

@@ -84,7 +84,8 @@ def account_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     log, history = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("account_history")
     applied, pending = backlog(history, log)
     if pending or not history.exists():
-        stored, accounts = history.read() if history.exists() else None, read_table(spark, data_dir, "account_snapshots")
+        stored = history.read() if history.exists() else None
+        accounts = read_table(spark, data_dir, "account_snapshots")
         versions = extend_history(stored, applied, accounts, ACCOUNT_KEY, ACCOUNT_VALUES, log)
         history.replace(versions, snapshot_id=max(pending, default=None))
     return history.read()
@@ -136,7 +137,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("account_id")
         .agg(F.expr("sort_array(collect_list(struct(snapshot_id, known_on, name, segment)), false) AS timeline"))
     )
-    postings = log.current_rows(read_table(spark, data_dir, "posting_snapshots")).select("row_id", "account_id", "posted_on")
+    postings = log.current_rows(read_table(spark, data_dir, "posting_snapshots"))
+    postings = postings.select("row_id", "account_id", "posted_on")
     return (
         lookup(postings, timelines, "account_id", spread_by="row_id")
         .withColumn("as_of", F.expr("get(filter(timeline, known -> known.known_on <= posted_on), 0)"))
@@ -144,7 +146,9 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             *postings.columns,
             "CASE WHEN as_of IS NOT NULL THEN 'as_of' WHEN chosen IS NOT NULL THEN 'earliest' ELSE 'none' END AS basis",
-            *("chosen.snapshot_id AS account_snapshot_id", "chosen.name", "chosen.segment"),
+            "chosen.snapshot_id AS account_snapshot_id",
+            "chosen.name",
+            "chosen.segment",
         )
     )
 
@@ -168,9 +172,15 @@ def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         steps.withColumn("earlier_taken_at", log.taken_at(log.previous_complete(F.col("snapshot_id"))))
-        .where((F.col("before") != F.col("after")) & (F.col("posted_month") < F.trunc(utc_day("earlier_taken_at"), "month")))
+        .where("before != after")
+        .where(F.col("posted_month") < F.trunc(utc_day("earlier_taken_at"), "month"))
         .selectExpr(
-            *("snapshot_id", "posted_month", "currency", "before.n_rows AS rows_before", "after.n_rows AS rows_after"),
-            *("before.amount AS amount_before", "after.amount AS amount_after"),
+            "snapshot_id",
+            "posted_month",
+            "currency",
+            "before.n_rows AS rows_before",
+            "after.n_rows AS rows_after",
+            "before.amount AS amount_before",
+            "after.amount AS amount_after",
         )
     )

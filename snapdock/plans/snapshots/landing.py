@@ -90,11 +90,11 @@ def land_with_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = warehouse or Warehouse.fresh(spark)
     accounts = SnapshotLog.stored(spark, data_dir).current_rows(read_table(spark, data_dir, "account_snapshots"))
     rows = with_dispositions(accounts, ACCOUNT_KEY, ACCOUNT_REQUIRED)
-    quarantined = warehouse.table("quarantined_accounts").replace(rows.where("disposition != 'landed'")).read()
-    landed = warehouse.table("valid_accounts").replace(rows.where("disposition = 'landed'").select(*accounts.columns)).read()
-    return quarantined.select("row_id", "account_id", "disposition", "null_columns").union(
-        landed.selectExpr("row_id", "account_id", "'landed'", "array()")
-    )
+    is_valid = F.col("disposition") == "landed"
+    quarantined = warehouse.table("quarantined_accounts").replace(rows.where(~is_valid))
+    landed = warehouse.table("valid_accounts").replace(rows.where(is_valid).select(*accounts.columns))
+    fates = quarantined.read().select("row_id", "account_id", "disposition", "null_columns")
+    return fates.union(landed.read().selectExpr("row_id", "account_id", "'landed'", "array()"))
 
 
 def landed_segment_turnover(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -109,9 +109,10 @@ def landed_segment_turnover(spark: SparkSession, data_dir: str, warehouse: Wareh
         return spark.table(target.register())
 
     segments = latest_rows(landed("account_snapshots", "accounts"), ACCOUNT_KEY, ["segment"])
-    postings = latest_rows(landed("posting_snapshots", "postings"), POSTING_KEY, ["account_id", "posted_on", "amount", "currency"])
+    postings = landed("posting_snapshots", "postings")
     return (
-        postings.groupBy("account_id", F.trunc("posted_on", "month").alias("posted_month"), "currency")
+        latest_rows(postings, POSTING_KEY, ["account_id", "posted_on", "amount", "currency"])
+        .groupBy("account_id", F.trunc("posted_on", "month").alias("posted_month"), "currency")
         .agg(F.count("*").alias("n_postings"), F.sum("amount").alias("amount"))
         .join(segments, "account_id", "left")
         .groupBy("segment", "posted_month", "currency")

@@ -8,6 +8,8 @@ orphans AS (
     GROUP BY ALL
 )
 SELECT o.*,
-       (SELECT max(snapshot_id) FROM present WHERE account_id = o.account_id AND snapshot_id < o.snapshot_id) AS last_seen_id,
-       (SELECT min(snapshot_id) FROM present WHERE account_id = o.account_id AND snapshot_id > o.snapshot_id) AS next_seen_id
+       (SELECT max(snapshot_id) FROM present
+        WHERE account_id = o.account_id AND snapshot_id < o.snapshot_id) AS last_seen_id,
+       (SELECT min(snapshot_id) FROM present
+        WHERE account_id = o.account_id AND snapshot_id > o.snapshot_id) AS next_seen_id
 FROM orphans o

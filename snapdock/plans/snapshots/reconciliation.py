@@ -40,7 +40,10 @@ def orphan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(accounts.groupBy("account_id").agg(F.collect_set("snapshot_id").alias("seen_in")), "account_id", "left")
         .where("seen_in IS NULL OR NOT array_contains(seen_in, snapshot_id)")
         .selectExpr(
-            *("snapshot_id", "account_id", "n_rows", "total_amount"),
+            "snapshot_id",
+            "account_id",
+            "n_rows",
+            "total_amount",
             "array_max(filter(seen_in, seen -> seen < snapshot_id)) AS last_seen_id",
             "array_min(filter(seen_in, seen -> seen > snapshot_id)) AS next_seen_id",
         )
@@ -48,7 +51,7 @@ def orphan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, keys and an exact total per logged snapshot and table, and their change since the last complete snapshot."""
+    """Rows, keys and an exact total per logged snapshot and table, and their change since the last complete one."""
     log, figures = read_table(spark, data_dir, "snapshot_log"), None
     for table, (key, summed) in CONTROL_COLUMNS.items():
         totals = read_table(spark, data_dir, table).groupBy("snapshot_id").agg(
@@ -57,7 +60,10 @@ def snapshot_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(summed).alias("total"),
         )
         logged = log.join(totals, "snapshot_id", "left").selectExpr(
-            *("snapshot_id", f"'{table}' AS table_name", "complete", "coalesce(n_rows, 0) AS n_rows"),
+            "snapshot_id",
+            f"'{table}' AS table_name",
+            "complete",
+            "coalesce(n_rows, 0) AS n_rows",
             f"bigint({'coalesce(n_keys, 0)' if key else 'null'}) AS n_keys",
             "cast(coalesce(total, 0) AS decimal(36,4)) AS control_total",
         )
@@ -65,7 +71,11 @@ def snapshot_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = Window.partitionBy("table_name").orderBy("snapshot_id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.last(F.expr("if(complete, struct(n_rows, control_total), null)"), ignorenulls=True).over(earlier)
     return figures.withColumn("before", before).selectExpr(
-        *("snapshot_id", "table_name", "complete", "n_rows", "n_keys"),
+        "snapshot_id",
+        "table_name",
+        "complete",
+        "n_rows",
+        "n_keys",
         "cast(control_total AS decimal(38,4)) AS control_total",
         "n_rows - before.n_rows AS row_change",
         "cast(control_total - before.control_total AS decimal(38,4)) AS total_change",

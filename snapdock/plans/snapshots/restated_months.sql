@@ -12,7 +12,8 @@ postings AS (
 ),
 steps AS (
     SELECT snapshot_id AS earlier_id, next_id AS later_id,
-           date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch_us(taken_at) / 86400000000) AS INTEGER)) AS open_month
+           date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch_us(taken_at) / 86400000000) AS INTEGER))
+               AS open_month
     FROM calendar WHERE next_id IS NOT NULL
 )
 SELECT later_id AS snapshot_id, CAST(date_trunc('month', posted_on) AS DATE) AS posted_month, currency,

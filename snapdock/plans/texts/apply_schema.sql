@@ -10,15 +10,18 @@ typed AS (
         CASE WHEN regexp_full_match(t.channel, '[+-]?[0-9]+') THEN TRY_CAST(t.channel AS TINYINT) END AS channel,
         CASE WHEN regexp_full_match(t.strength, '[+-]?[0-9]+') THEN TRY_CAST(t.strength AS SMALLINT) END AS strength,
         CASE WHEN regexp_full_match(t.pulses, '[+-]?[0-9]+') THEN TRY_CAST(t.pulses AS INTEGER) END AS pulses,
-        CASE WHEN regexp_full_match(t.total_pulses, '[+-]?[0-9]+') THEN TRY_CAST(t.total_pulses AS BIGINT) END AS total_pulses,
-        CASE WHEN regexp_full_match(t.ratio, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t.ratio AS FLOAT))
-             THEN TRY_CAST(t.ratio AS FLOAT) END AS ratio,
-        CASE WHEN regexp_full_match(t.reading, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(t.reading AS DOUBLE))
-             THEN TRY_CAST(t.reading AS DOUBLE) END AS reading,
-        CASE WHEN regexp_full_match(t.cost, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(t.cost AS DECIMAL(19,4)) END AS cost,
+        CASE WHEN regexp_full_match(t.total_pulses, '[+-]?[0-9]+')
+             THEN TRY_CAST(t.total_pulses AS BIGINT) END AS total_pulses,
+        CASE WHEN regexp_full_match(t.ratio, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(t.ratio AS FLOAT)) THEN TRY_CAST(t.ratio AS FLOAT) END AS ratio,
+        CASE WHEN regexp_full_match(t.reading, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(t.reading AS DOUBLE)) THEN TRY_CAST(t.reading AS DOUBLE) END AS reading,
+        CASE WHEN regexp_full_match(t.cost, '[+-]?[0-9]+(\.[0-9]+)?')
+             THEN TRY_CAST(t.cost AS DECIMAL(19,4)) END AS cost,
         CASE WHEN regexp_full_match(t.read_on, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND t.read_on >= '0001'
              THEN TRY_CAST(t.read_on AS DATE) END AS read_on,
-        CASE WHEN regexp_full_match(t.read_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
+        CASE WHEN regexp_full_match(
+                t.read_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
               AND t.read_at >= '0001' THEN TRY_CAST(left(t.read_at, 26) || '+00' AS TIMESTAMPTZ) END AS read_at,
         CASE WHEN regexp_full_match(t.digest, '([0-9a-fA-F]{2})+') THEN unhex(t.digest) END AS digest,
         remark, location

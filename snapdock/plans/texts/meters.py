@@ -50,7 +50,9 @@ def fitting_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     fits["long"] = "whole IS NOT NULL"
     fits["double"] = f"whole IS NOT NULL OR {fits['double']}"
     counts = texts.groupBy("column_name").agg(
-        F.expr("count_if(trim(text) != '') AS n_values"), *(F.expr(f"count_if({fit}) AS n_{name}") for name, fit in fits.items())
+        F.expr("count_if(trim(text) != '') AS n_values"), *(
+            F.expr(f"count_if({fit}) AS n_{name}") for name, fit in fits.items()
+        )
     )
     # A table without rows still has its columns.
     names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))

@@ -14,7 +14,8 @@ counts AS (
         count(TRY_CAST(text AS BIGINT)) FILTER (regexp_full_match(text, '[+-]?[0-9]+')) AS n_long,
         count(*) FILTER (regexp_full_match(text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                          AND isfinite(TRY_CAST(text AS DOUBLE))) AS n_double,
-        count(TRY_CAST(text AS DATE)) FILTER (regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND text >= '0001') AS n_date,
+        count(TRY_CAST(text AS DATE)) FILTER (
+            regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND text >= '0001') AS n_date,
         count(TRY_CAST(text AS TIMESTAMP)) FILTER (
             regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
             AND text >= '0001') AS n_timestamp

@@ -48,7 +48,9 @@ class GroupPublisher:
         parts = _write_parts(rows, (folder / str(generation)).make(), self._part_bytes)
         declared = {field.name: type_name(field.dataType) for field in rows.schema} | dict(types or {})
         columns = [{"name": name, "type": declared[name], "nullable": name not in required} for name in declared]
-        properties = dict(primary_keys=list(primary_keys), ingestion_type=DEFAULT_INGESTION_TYPE, supports_deletes=False)
+        properties = dict(
+            primary_keys=list(primary_keys), ingestion_type=DEFAULT_INGESTION_TYPE, supports_deletes=False
+        )
         folder.write_json("schema.json", {"table": table, "columns": columns})
         folder.write_json("metadata.json", {"table": table, **properties})
         (folder / str(generation)).write_json(FINISHED_MARKER, {"parts": parts})

@@ -63,7 +63,12 @@ class Targets:
         landed = written.select(
             *SOURCE_TABLE,
             catalog_name.alias("target"),
-            *("fetch_id", "requested_at", "n_rows", "primary_keys", "ingestion_type", "file.*"),
+            "fetch_id",
+            "requested_at",
+            "n_rows",
+            "primary_keys",
+            "ingestion_type",
+            "file.*",
         )
         self._manifest.replace(landed if held is None else newest(held.unionByName(landed), SOURCE_TABLE))
 

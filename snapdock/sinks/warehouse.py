@@ -138,7 +138,9 @@ class Table:
         rows.write.parquet((self._folder / part).location)
         if self._log.has(f"{version:010d}.json"):
             raise RuntimeError(f"another job wrote to table {self.name} meanwhile; this write was not applied")
-        entry = {"version": version, "parts": [*kept, part], "schema": rows.schema.jsonValue(), "properties": properties}
+        entry = {
+            "version": version, "parts": [*kept, part], "schema": rows.schema.jsonValue(), "properties": properties
+        }
         self._log.write_json(f"{version:010d}.json", entry)
         return self
 

@@ -116,8 +116,8 @@ class _CatalogReader(DataSourceReader):
             if self.relation == "metadata":
                 yield (table, *self.group.metadata(table).values())
                 continue
-            for ordinal, column in enumerate(self.group.columns(table)):
-                yield table, ordinal, column.name, column.declared_type, column.type, column.nullable, column.is_fallback
+            for ordinal, c in enumerate(self.group.columns(table)):
+                yield table, ordinal, c.name, c.declared_type, c.type, c.nullable, c.is_fallback
 
 
 def _scan_schema(group: TableGroup, table: str, columns: list[DeclaredColumn]) -> T.StructType:

@@ -31,6 +31,10 @@ def _text(value: Any) -> str | None:
     return value if isinstance(value, str) else None
 
 
+def _has_text(entry: Any, member: str) -> bool:
+    return isinstance(entry, dict) and isinstance(entry.get(member), str)
+
+
 class TableGroup:
     """Holds only options, so it can be sent to tasks. Nothing is cached: every call asks the source again."""
 
@@ -46,7 +50,7 @@ class TableGroup:
         entries = self._document("tables").get("tables", [])
         if not isinstance(entries, list):
             raise SourceError("the listing holds no list under 'tables'")
-        named = [entry for entry in entries if isinstance(entry, dict) and _text(entry.get("table")) is not None]
+        named = [entry for entry in entries if _has_text(entry, "table")]
         return [(entry["table"], _text(entry.get("ingestion_type"))) for entry in named]
 
     def table_names(self) -> list[str]:
@@ -54,7 +58,7 @@ class TableGroup:
 
     def columns(self, table: str) -> list[DeclaredColumn]:
         entries = self._document("schema", table).get("columns", [])
-        if not isinstance(entries, list) or not all(isinstance(e, dict) and _text(e.get("name")) is not None for e in entries):
+        if not isinstance(entries, list) or not all(_has_text(entry, "name") for entry in entries):
             raise SourceError(f"the schema of table {table!r} is not a list of named columns")
         columns = [declare(e["name"], _text(e.get("type")), bool(e.get("nullable", True))) for e in entries]
         unknown = {c.name: c.declared_type for c in columns if c.is_fallback and c.declared_type is not None}
@@ -82,7 +86,9 @@ class TableGroup:
         with self._transport() as transport:
             return transport.parts(table, generation)
 
-    def batches(self, table: str, generation: int, part: str, columns: list[DeclaredColumn]) -> Iterator[pa.RecordBatch]:
+    def batches(
+        self, table: str, generation: int, part: str, columns: list[DeclaredColumn]
+    ) -> Iterator[pa.RecordBatch]:
         """One part of a snapshot under the declared columns, holding one batch at a time."""
         with self._transport() as transport, transport.open(table, generation, part) as source:
             stream = ArrowStream(source)

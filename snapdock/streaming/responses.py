@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapdock.functions.time import utc_hour
 from snapdock.operators.payloads import decode_arrow, inspect_reads, rejected_bodies
 from snapdock.operators.responses import (
+    READ_COLUMNS,
     RESOLVED_COLUMNS,
     SOURCE_TABLE,
     answered,
@@ -41,14 +42,13 @@ def stream_group_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     targets, quarantine = Targets(warehouse), warehouse.table("quarantined_reads")
-    read = ["fetch_id", *SOURCE_TABLE, "requested_at"]
 
     def land(batch: DataFrame, _: int) -> None:
         batch = spread(batch, "fetch_id")
-        verdicts = materialize(inspect_reads(batch, read, rejected_bodies()))
-        bad = verdicts.where("NOT good").select(*read, "http_status", failure_kind().alias("kind"), "rejected_body")
-        quarantine.add_missing(once(bad).withColumnRenamed("rejected_body", "body"), ["fetch_id"])
-        targets.land(newest(verdicts.where("good").select(*read), SOURCE_TABLE), batch)
+        verdicts = materialize(inspect_reads(batch, READ_COLUMNS, rejected_bodies()))
+        reason = ["http_status", failure_kind().alias("kind"), F.col("rejected_body").alias("body")]
+        quarantine.add_missing(once(verdicts.where("NOT good").select(*READ_COLUMNS, *reason)), ["fetch_id"])
+        targets.land(newest(verdicts.where("good").select(*READ_COLUMNS), SOURCE_TABLE), batch)
 
     drain(stream_table(spark, data_dir, "read_responses").writeStream.foreachBatch(land), warehouse, "group_ingest")
     return targets.held().selectExpr(
@@ -57,7 +57,7 @@ def stream_group_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def stream_snapshot_archive(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the rows of every good read of the customers to an archive exactly once, and sum up each snapshot in it."""
+    """Append the rows of every good read of the customers to an archive exactly once, and sum up each snapshot."""
     warehouse = warehouse or Warehouse.fresh(spark)
     reads = stream_table(spark, data_dir, "read_responses").where("table_name = 'Customers'").where(answered())
     origin = ["fetch_id", "connection_id", "requested_at"]
@@ -68,7 +68,9 @@ def stream_snapshot_archive(spark: SparkSession, data_dir: str, warehouse: Wareh
         spark.read.schema(rows.schema)
         .parquet(archive)
         .groupBy(*origin)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("Id").alias("n_ids"), F.sum("Balance").alias("total_balance"))
+        .agg(
+            F.count("*").alias("n_rows"), F.count_distinct("Id").alias("n_ids"), F.sum("Balance").alias("total_balance")
+        )
     )
 
 
@@ -96,7 +98,8 @@ def stream_read_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse
         .agg(*map(F.expr, figures))
     )
     # The whole result is one row per hour, so each batch simply replaces the table.
-    drain(counts.writeStream.outputMode("complete").foreachBatch(lambda hours, _: table.replace(hours)), warehouse, table.name)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda hours, _: table.replace(hours))
+    drain(writer, warehouse, table.name)
     return table.read()
 
 
@@ -108,7 +111,7 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse = warehouse or Warehouse.fresh(spark)
     registry, version = warehouse.table("schema_versions"), [*SOURCE_TABLE, "columns"]
     responses = first_deliveries(stream_table(spark, data_dir, "schema_responses").where(answered()))
-    schemas = usable_schemas(responses).selectExpr("fetch_id", *SOURCE_TABLE, "requested_at", RESOLVED_COLUMNS)
+    schemas = usable_schemas(responses).selectExpr(*READ_COLUMNS, RESOLVED_COLUMNS)
 
     def register(batch: DataFrame, batch_id: int) -> None:
         order = "struct(requested_at, fetch_id)"

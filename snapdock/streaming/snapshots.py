@@ -63,7 +63,8 @@ def stream_snapshot_changes(spark: SparkSession, data_dir: str, warehouse: Wareh
     inbox = _receive(stream_table(spark, data_dir, "account_snapshots"), applied, feed)
     if (pending := log.complete_after(applied)) or not feed.exists():
         found = changes(inbox.read(), ACCOUNT_KEY, ACCOUNT_VALUES, [applied, *pending])
-        feed.append(found.select("snapshot_id", *ACCOUNT_KEY, "change", "after.*"), snapshot_id=max(pending, default=None))
+        rows = found.select("snapshot_id", *ACCOUNT_KEY, "change", "after.*")
+        feed.append(rows, snapshot_id=max(pending, default=None))
     return feed.read()
 
 
@@ -73,5 +74,6 @@ def refresh_from_source(spark: SparkSession, options: Mapping[str, Any], table:
     A service cannot repeat a read, so a batch that is replayed may bring newer rows. It is whole either way.
     """
     snapshots = snapshot_stream(spark, options, table)
-    drain(snapshots.writeStream.foreachBatch(lambda snapshot, _: target.replace(snapshot)), target.warehouse, target.name)
+    writer = snapshots.writeStream.foreachBatch(lambda snapshot, _: target.replace(snapshot))
+    drain(writer, target.warehouse, target.name)
     return spark.table(target.register())

@@ -53,7 +53,9 @@ def bounds(resolved):
 def read_schema(response):
     parsed = document(response)
     entries = None if parsed is None else parsed.get("columns", [])
-    response.good = isinstance(entries, list) and all(isinstance(e, dict) and text(e.get("name")) is not None for e in entries)
+    response.good = isinstance(entries, list) and all(
+        isinstance(e, dict) and text(e.get("name")) is not None for e in entries
+    )
     response.columns = []
     for entry in entries if response.good else []:
         spelling = (text(entry.get("type")) or "").strip().lower()
@@ -64,7 +66,9 @@ def read_schema(response):
         response.columns.append(column)
     response.by_name = {column.name: column for column in response.columns}
     distinct = len({column.name.translate(ASCII_LOWER) for column in response.columns}) == len(response.columns) > 0
-    response.ok = distinct and all(1 <= p <= 38 and s <= p for p, s in filter(None, (bounds(c.type) for c in response.columns)))
+    response.ok = distinct and all(
+        1 <= p <= 38 and s <= p for p, s in filter(None, (bounds(c.type) for c in response.columns))
+    )
 
 
 def read_metadata(response):
@@ -81,7 +85,8 @@ def arrow_type_name(arrow):
     name = str(arrow.value_type if pa.types.is_dictionary(arrow) else arrow).removeprefix("large_")
     if name.startswith("decimal"):
         return f"decimal({arrow.precision},{arrow.scale})"
-    words = {f"int{bits}": word for word, bits in INTEGER_BITS.items()} | {"bool": "boolean", "date32": "date", "date64": "date"}
+    words = {"bool": "boolean", "date32": "date", "date64": "date"}
+    words |= {f"int{bits}": word for word, bits in INTEGER_BITS.items()}
     name = name.split("[")[0]
     return words.get(name, name if name in PLAIN_TYPES else "other")
 
@@ -118,7 +123,8 @@ def read_payload(response):
 def load(data_dir):
     """The four logs in request order, without copies."""
     log = SimpleNamespace(connections=stored_rows(data_dir, "source_connections"))
-    for endpoint, read in dict(listing=read_listing, schema=read_schema, metadata=read_metadata, read=read_payload).items():
+    readers = dict(listing=read_listing, schema=read_schema, metadata=read_metadata, read=read_payload)
+    for endpoint, read in readers.items():
         responses = {}
         for row in stored_rows(data_dir, f"{endpoint}_responses"):
             response = SimpleNamespace(**row, id=row.get("fetch_id", row["run_id"]))
@@ -229,7 +235,8 @@ def refresh_group(log):
     successes = {read.id for read in log.successes}
     for source, reads in grouped(log.read).items():
         positions = [i for i, read in enumerate(reads) if read.id in successes]
-        held = (reads[positions[-1]].id, reads[positions[-1]].requested_at, reads[positions[-1]].n_rows) if positions else (None,) * 3
+        last = reads[positions[-1]] if positions else None
+        held = (last.id, last.requested_at, last.n_rows) if last else (None,) * 3
         yield *source, *held, len(positions), len(reads) - len(positions), len(reads) - 1 - max(positions, default=-1)
 
 
@@ -258,7 +265,9 @@ def ingest_group_checked(log):
         columns, key = log.schema_of[read.id].columns, log.metadata_of[read.id].key
         n_nulls = sum(column(read, c.name).count(None) for c in columns if not c.nullable)
         n_null_keys, _, n_repeated = key_violations(read, key) if key else (0, 0, 0)
-        integers = [(v, c.type) for c in columns if c.type in INTEGER_BITS for v in column(read, c.name) if type(v) is int]
+        integers = [
+            (v, c.type) for c in columns if c.type in INTEGER_BITS for v in column(read, c.name) if type(v) is int
+        ]
         counts = n_nulls, n_null_keys + n_repeated, sum(fitted(*integer) is None for integer in integers)
         yield *source, read.id, read.n_rows, *counts, "refused" if any(counts) else "landed"
 
@@ -357,7 +366,9 @@ def decode_arrow(log):
 
 def snapshot_scan_all_types(log):
     types = dict(ReadingId="long", Valid="boolean", Channel="byte", Strength="short", Pulses="integer", Ratio="float")
-    types |= dict(Reading="double", Cost="decimal(38,18)", ReadOn="date", ReadAt="timestamp", Digest="binary", Remark="string")
+    types |= dict(
+        Reading="double", Cost="decimal(38,18)", ReadOn="date", ReadAt="timestamp", Digest="binary", Remark="string"
+    )
     return [(read.connection_id, *row) for read in current(log, "DeviceReadings") for row in typed(read, **types)]
 
 
@@ -443,16 +454,19 @@ def group_change_counts(log):
             shared = [name for name in new.values if name in old.values]
             before, after = ({k: row for k, row in zip(keys(r, key), tuples(r, shared)) if k} for r in (old, new))
             same = [before[k] == after[k] for k in before if k in after]
-            yield new.id, *new.source, old.id, len(after) - len(same), same.count(False), len(before) - len(same), sum(same)
+            counts = len(after) - len(same), same.count(False), len(before) - len(same), same.count(True)
+            yield new.id, *new.source, old.id, *counts
 
 
 def request_errors(log):
     for endpoint in ("listing", "schema", "metadata", "read"):
         for r in getattr(log, endpoint):
-            kind = {None: "no_response", 404: "token_or_url"}.get(r.http_status, "bad_body" if r.answered else "http_error")
+            special = {None: "no_response", 404: "token_or_url"}
+            kind = special.get(r.http_status, "bad_body" if r.answered else "http_error")
             page = r.body.decode(errors="replace") if isinstance(r.body, bytes) else r.body or ""
             if not r.good:
-                yield endpoint, r.id, *r.source, r.requested_at, r.http_status, kind, page[:500] if kind == "http_error" else None
+                detail = page[:500] if kind == "http_error" else None
+                yield endpoint, r.id, *r.source, r.requested_at, r.http_status, kind, detail
 
 
 def table_outages(log):
@@ -460,7 +474,8 @@ def table_outages(log):
         runs = [[], *(list(run) for _, run in groupby(reads, lambda read: read.good)), []]
         for before, run, after in zip(runs, runs[1:], runs[2:]):
             if not run[0].good:
-                last, recovered = (before[-1].requested_at if before else None), (after[0].requested_at if after else None)
+                last = before[-1].requested_at if before else None
+                recovered = after[0].requested_at if after else None
                 stale = (recovered - last) // timedelta(seconds=1) if before and after else None
                 yield run[0].id, *source, run[0].requested_at, len(run), last, recovered, stale
 
@@ -468,8 +483,9 @@ def table_outages(log):
 def transfer_volume(log):
     for day, reads in grouped(log.read, lambda read: (read.connection_id, read.requested_at.date())).items():
         good, sizes = [read for read in reads if read.good], [read.n_bytes for read in reads]
-        volumes = sum(sizes), sum(sizes) - sum(read.n_bytes for read in good), max(sizes), sum(read.n_rows for read in good)
-        yield *day, len(reads), len(good), len({r.table_name for r in reads}), *volumes, sum(r.elapsed_ms for r in reads)
+        counts = len(reads), len(good), len({read.table_name for read in reads})
+        volumes = sum(sizes), sum(read.n_bytes for read in reads if not read.good), max(sizes)
+        yield *day, *counts, *volumes, sum(read.n_rows for read in good), sum(read.elapsed_ms for read in reads)
 
 
 def stream_group_ingest(log):

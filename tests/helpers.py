@@ -44,7 +44,9 @@ def rows_of(result):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order."""
-    actual, expected = (Counter(map(frozen, rows) if isinstance(rows, list) else rows_of(rows)) for rows in (actual, expected))
+    actual, expected = (
+        Counter(map(frozen, rows) if isinstance(rows, list) else rows_of(rows)) for rows in (actual, expected)
+    )
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 

@@ -111,7 +111,9 @@ LAYOUTS = {
     },
 }
 OTHER_LAYOUT = {"Rate.Value": ("double", REAL), "Sort `Order`": ("integer", INTEGER), "Label": ("string", TEXT)}
-OTHER_TYPES = [None, 7, "", " LONG\t", "short", "float", "\xa0Decimal ( 023 , 04 ) ", "decimal(38,0)", "ÉTAT x", "string"]
+OTHER_TYPES = [
+    None, 7, "", " LONG\t", "short", "float", "\xa0Decimal ( 023 , 04 ) ", "decimal(38,0)", "ÉTAT x", "string"
+]
 
 
 def arrow_schema(table):
@@ -172,7 +174,9 @@ def _payload(rng, table):
 
 def _document(rng, content):
     text = json.dumps(content, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-    damaged = [None, "", "<html>", text[:-1], text + " x", text + text, f"[{text}]", "null", '"{}"', f" \n{text}\t", "{}"]
+    damaged = [
+        None, "", "<html>", text[:-1], text + " x", text + text, f"[{text}]", "null", '"{}"', f" \n{text}\t", "{}"
+    ]
     return rng.choice(damaged) if rng.random() < 0.12 else text
 
 
@@ -201,7 +205,9 @@ def _schema(rng, layout):
 
 def _metadata(rng, layout):
     first, second, *_ = layout
-    keys = [[first]] * 4 + [[first, second], [second, first, second], [first.lower()], [], None, first, [first, 1], [None]]
+    keys = [[first]] * 4 + [
+        [first, second], [second, first, second], [first.lower()], [], None, first, [first, 1], [None]
+    ]
     members = {
         "primary_keys": rng.choice(keys),
         "ingestion_type": rng.choice(["snapshot", "cdc", None, 1]),
@@ -215,7 +221,12 @@ def _response_log(rng):
     urls = ["https://a.example", "https://a.example/x//"] * 5 + ["///", "", None, "https://a.example"]
     flags = [None, "", " OFF\t", "n", "f", "No", "0", "true", "\xa0false"]
     connections = [
-        dict(connection_id=i, base_url=url, token=f"made-up-token-{i}" if i != 3 else "", verify_ssl=flags[i % len(flags)])
+        dict(
+            connection_id=i,
+            base_url=url,
+            token=f"made-up-token-{i}" if i != 3 else "",
+            verify_ssl=flags[i % len(flags)],
+        )
         for i, url in enumerate(urls)
     ]
     log = {f"{endpoint}_responses": [] for endpoint in ("listing", "schema", "metadata", "read")}
@@ -226,7 +237,9 @@ def _response_log(rng):
         if (status or 0) >= 400 and rng.random() < 0.7:
             page = f"refused made-up-token-{row['connection_id']} " + "𝒶é" * rng.choice([0, 400])
             body = rng.choice([page, None]) if endpoint != "read" else b"\xed\xa0\x80\xf0\x9d\x92" + page.encode()
-        row = dict(row, requested_at=when, logged_at=when, http_status=status, body=body, elapsed_ms=rng.randrange(-5, 900))
+        row = dict(
+            row, requested_at=when, logged_at=when, http_status=status, body=body, elapsed_ms=rng.randrange(-5, 900)
+        )
         log[f"{endpoint}_responses"] += [row] * rng.choice([1, 1, 1, 2, 3])
 
     for connection_id in [0] * 24 + [1] * 8 + list(range(2, len(urls) - 1)) * 3 + [99]:
@@ -313,16 +326,14 @@ def _snapshots(rng):
 
 
 def _meter_texts(rng):
-    texts = [
-        *(None, "", "  ", "\t1", "1\n", " 1 ", "0", "-0", "+7", "007", "0" * 50 + "1", "١", "1_0", "1,5", "1.", ".5", "0x10"),
-        *("127", "128", "-128", "-32769", "2147483648", "9223372036854775807", "9223372036854775808", "1.0", "1d"),
-        *("TRUE", "fAlSe", "falſe", "t", "yes", "NaN", "Infinity", "1e3", "1E-400", "1e39", "1e309", "-1.5e+2", "1e"),
-        *("0.00005", "-0.00005", "0.000049", "999999999999999.99995", "999999999999999.99994", "0.1", "16777217"),
-        *("2025-02-28", "2025-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2025-2-3", "9999-12-31"),
-        *("2025-03-09 02:30:00", "2025-03-09T23:59:59.9999999", "2025-03-09 24:00:00", "2025-03-09 10:00:60"),
-        *("2025-03-09t10:00:00", "2025-03-09 10:00:00Z", "2025-03-09 10:00", "2025-02-30 10:00:00", "0002-01-01 00:00:00"),
-        *("aB", "abc", "0g", "00ff" * 5000),
-    ]
+    texts = [None, "", "  ", "\t1", "1\n", " 1 ", "0" * 50 + "1", "00ff" * 5000]
+    texts += """0 -0 +7 007 ١ 1_0 1,5 1. .5 0x10 127 128 -128 -32769 2147483648 9223372036854775807 9223372036854775808
+        1.0 1d TRUE fAlSe falſe t yes NaN Infinity 1e3 1E-400 1e39 1e309 -1.5e+2 1e 0.00005 -0.00005 0.000049
+        999999999999999.99995 999999999999999.99994 0.1 16777217 aB abc 0g
+        2025-02-28 2025-02-29 2024-02-29 0000-01-01 0001-01-01 1582-10-10 2025-2-3 9999-12-31
+        2025-03-09T23:59:59.9999999 2025-03-09t10:00:00""".split()
+    texts += [f"2025-03-09 {time}" for time in ("02:30:00", "24:00:00", "10:00:60", "10:00:00Z", "10:00")]
+    texts += ["2025-02-30 10:00:00", "0002-01-01 00:00:00"]
     columns = arrow_schema("meter_texts").names[1:]
     rows = [dict.fromkeys(columns, text) for text in texts]
     rows += [{name: rng.choice(texts) for name in columns} for _ in range(40)]

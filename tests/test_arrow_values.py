@@ -50,7 +50,9 @@ SCALARS = {
 WORDS = st.none() | st.text('a,"\\\n', max_size=2)
 NESTED = {
     pa.list_(pa.string()): st.lists(WORDS, max_size=2),
-    pa.large_list(pa.list_(pa.int8())): st.lists(st.none() | st.lists(st.none() | st.integers(0, 1), max_size=2), max_size=2),
+    pa.large_list(pa.list_(pa.int8())): st.lists(
+        st.none() | st.lists(st.none() | st.integers(0, 1), max_size=2), max_size=2
+    ),
     pa.list_(pa.bool_(), 2): st.lists(st.none() | st.booleans(), min_size=2, max_size=2),
     pa.struct({'"b': pa.string(), "a": pa.list_(pa.string())}): st.fixed_dictionaries(
         {'"b': WORDS, "a": st.none() | st.lists(WORDS, max_size=2)}
@@ -74,7 +76,8 @@ def test_a_stream_round_trips_whatever_its_batches(columns, batch_rows):
     payload = Payload(arrow_stream(table, batch_rows))
     assert (payload.verdict, payload.n_rows, payload.names) == ("whole", n_rows, table.schema.names)
     for name in payload.names:
-        assert frozen(brute_force.python_values(plain(payload.column(name)))) == frozen(brute_force.python_values(table[name]))
+        decoded = brute_force.python_values(plain(payload.column(name)))
+        assert frozen(decoded) == frozen(brute_force.python_values(table[name]))
 
 
 def test_no_cut_of_a_stream_passes_for_whole():
@@ -89,7 +92,9 @@ def test_no_cut_of_a_stream_passes_for_whole():
 @thorough
 @given(st.data())
 def test_damaged_bytes_give_a_verdict_and_never_an_error(data):
-    body = bytearray(arrow_stream({"word": pa.array(["é", None]).dictionary_encode(), "list": [[1], []], "text": ["é", ""]}))
+    body = bytearray(
+        arrow_stream({"word": pa.array(["é", None]).dictionary_encode(), "list": [[1], []], "text": ["é", ""]})
+    )
     body[data.draw(st.integers(0, len(body) - 1))] = data.draw(st.integers(0, 255))
     payload = Payload(bytes(body))
     assert all(len(comparable_text(plain(payload.column(name)))) == payload.length for name in payload.names)
@@ -105,7 +110,8 @@ def test_conformed_values_are_the_sent_ones_or_null(values, resolved):
 
 
 @pytest.mark.parametrize(
-    "values, resolved", [(pa.array([2**62], pa.timestamp("s")), "timestamp"), (pa.array([2**31 - 1], pa.date32()), "date")]
+    "values, resolved",
+    [(pa.array([2**62], pa.timestamp("s")), "timestamp"), (pa.array([2**31 - 1], pa.date32()), "date")],
 )
 def test_times_beyond_the_year_9999_are_out_of_range(values, resolved):
     assert conform(values, resolved).null_count == 1
@@ -127,7 +133,13 @@ def test_numbers_compare_by_value_whatever_their_type(number):
 
 
 def test_values_of_different_kinds_never_compare_equal():
-    forms = [pa.array([10]), pa.array(["10"]), pa.array([b"\x10"]), pa.array([10], pa.date32()), pa.array([10], pa.timestamp("us"))]
+    forms = [
+        pa.array([10]),
+        pa.array(["10"]),
+        pa.array([b"\x10"]),
+        pa.array([10], pa.date32()),
+        pa.array([10], pa.timestamp("us")),
+    ]
     assert len({comparable_text(form)[0].as_py() for form in forms}) == len(forms)
 
 
@@ -142,7 +154,10 @@ def test_nested_values_render_as_json_that_parses_back(values):
     [
         (pa.array([Decimal("1e-18")], pa.decimal128(38, 18)), "0.000000000000000001"),
         (pa.array([date(1, 2, 3)]), "0001-02-03"),
-        (pa.array([datetime(2025, 1, 1, tzinfo=timezone.utc)], pa.timestamp("s", "+02:00")), "2025-01-01 00:00:00.000000Z"),
+        (
+            pa.array([datetime(2025, 1, 1, tzinfo=timezone.utc)], pa.timestamp("s", "+02:00")),
+            "2025-01-01 00:00:00.000000Z",
+        ),
         (pa.array([b"\xff\0"]), "ff00"),
         (pa.array([[float("nan"), float("-inf"), 0.1]], pa.list_(pa.float32())), '["NaN","-Infinity",0.1]'),
         (pa.array([[("k", b"a")]], pa.map_(pa.string(), pa.binary())), '[{"key":"k","value":"61"}]'),
@@ -158,4 +173,5 @@ def test_encodings_are_seen_through():
     words = pa.array(["a", None, None])
     for encoded in (words.dictionary_encode("encode"), pa.compute.run_end_encode(words)):
         assert count_nulls(encoded) == 2 and plain(encoded) == words
-    assert [payload_type(kind) for kind in (words.dictionary_encode().type, pa.uint8(), pa.float16())] == ["string", "other", "other"]
+    assert payload_type(words.dictionary_encode().type) == "string"
+    assert payload_type(pa.uint8()) == payload_type(pa.float16()) == "other"

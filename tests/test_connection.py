@@ -38,7 +38,8 @@ def test_a_service_needs_a_url_and_a_token(options, missing):
 
 
 def test_a_folder_needs_no_token_and_unknown_options_are_ignored():
-    assert Connection.from_options({"base_url": "file:///data/group//", "colour": "red"}).base_url == "file:///data/group"
+    connection = Connection.from_options({"base_url": "file:///data/group//", "colour": "red"})
+    assert connection.base_url == "file:///data/group"
 
 
 @pytest.mark.parametrize("value", [True, None, 1, "true", "Yes", "n", "f", "anything"])
@@ -60,7 +61,8 @@ def test_requests_carry_the_token_the_flag_and_the_timeouts(service, monkeypatch
     assert listing["url"] == f"{BASE_URL}/api/tables"
     assert listing["Authorization"] == payload["Authorization"] == f"Bearer {TOKEN}"
     assert (listing["Accept"], listing["timeout"], listing["verify"]) == ("application/json", [30, 600], True)
-    assert (payload["Accept"], payload["timeout"], payload["verify"]) == ("application/vnd.apache.arrow.stream", [2, 5], False)
+    assert payload["Accept"] == "application/vnd.apache.arrow.stream"
+    assert (payload["timeout"], payload["verify"]) == ([2, 5], False)
 
 
 @pytest.mark.parametrize("api_path, route", [("/api/v2/", "/api/v2/tables"), ("", "/tables")])
@@ -101,7 +103,9 @@ def test_no_error_shows_the_token(service, status, token):
 
 
 def test_the_listing_keeps_order_and_repeats_and_drops_unnamed_entries(service):
-    service.serve("tables", {"tables": [{"table": "b"}, {"name": "x"}, {"table": "a", "ingestion_type": "s"}, {"table": "b"}]})
+    service.serve(
+        "tables", {"tables": [{"table": "b"}, {"name": "x"}, {"table": "a", "ingestion_type": "s"}, {"table": "b"}]}
+    )
     group = TableGroup(OPTIONS, service.session)
     assert group.tables() == [("b", None), ("a", "s"), ("b", None)]
     assert group.table_names() == ["b", "a"]

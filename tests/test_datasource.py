@@ -73,7 +73,9 @@ def test_every_query_is_a_fresh_read_and_none_is_made_before(spark, connected):
 
 def test_the_source_works_from_sql_and_its_plans_hide_the_token(spark, connected, capsys):
     connected.serve_table("t", NUMBERS, numbers(1, 2))
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW t USING snapshot OPTIONS (base_url '{BASE_URL}', token '{TOKEN}', table 't')")
+    spark.sql(
+        f"CREATE OR REPLACE TEMP VIEW t USING snapshot OPTIONS (base_url '{BASE_URL}', token '{TOKEN}', table 't')"
+    )
     total = spark.sql("SELECT sum(n) FROM t")
     assert rows_of(total) == [(3,)]
     for frame in (total, datasource.snapshot_scan(spark, OPTIONS, "t")):
@@ -87,7 +89,9 @@ def test_catalog_relations(spark, connected):
     connected.serve_listing(*names, "t0")
     for name in names:
         connected.serve_table(name, [("Id", "INTEGER", None), ("x", "int", "false")], b"", primary_keys=["Id"])
-    assert_same_rows(datasource.catalog_tables(spark, OPTIONS), [(i, n, "snapshot") for i, n in enumerate([*names, "t0"])])
+    assert_same_rows(
+        datasource.catalog_tables(spark, OPTIONS), [(i, n, "snapshot") for i, n in enumerate([*names, "t0"])]
+    )
     assert_same_rows(datasource.catalog_metadata(spark, OPTIONS), [(n, ["Id"], [], "snapshot", False) for n in names])
     assert_same_rows(
         datasource.catalog_columns(spark, OPTIONS, ["t7"]),
@@ -102,7 +106,8 @@ def test_a_refused_token_surfaces_from_a_task(spark, connected):
 
 
 @pytest.mark.parametrize(
-    "columns, message", [([], "no columns"), ([("a", "long"), ("A", "long")], "twice"), ([("a", "decimal(50,2)")], "'a'")]
+    "columns, message",
+    [([], "no columns"), ([("a", "long"), ("A", "long")], "twice"), ([("a", "decimal(50,2)")], "'a'")],
 )
 def test_an_unusable_schema_fails_before_any_read(spark, connected, columns, message):
     connected.serve_table("t", columns, b"")
@@ -143,7 +148,9 @@ def test_only_the_listed_parts_of_the_newest_finished_generation_are_read(spark,
 
 
 @pytest.mark.parametrize("marker_lists_parts", [True, False])
-def test_a_file_that_is_cut_off_is_refused_and_the_landed_table_stays(spark, folder, tmp_path, warehouse, marker_lists_parts):
+def test_a_file_that_is_cut_off_is_refused_and_the_landed_table_stays(
+    spark, folder, tmp_path, warehouse, marker_lists_parts
+):
     folder.publish("t", spark.range(5).coalesce(1))
     folder.publish_listing(["t"])
     ingest_source(spark, folder.options, warehouse)
@@ -157,12 +164,16 @@ def test_a_file_that_is_cut_off_is_refused_and_the_landed_table_stays(spark, fol
 
 
 def test_a_folder_lands_as_its_source_and_a_rerun_changes_no_row(spark, folder, warehouse):
-    rows = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:00' AS at, array(0.5F, null) AS v UNION ALL SELECT null, null")
+    rows = spark.sql(
+        "SELECT timestamp_ntz'2025-03-09 02:30:00' AS at, array(0.5F, null) AS v UNION ALL SELECT null, null"
+    )
     folder.publish("Full", rows, primary_keys=["at"])
     folder.publish("empty", rows.limit(0))
     folder.publish_listing(["Full", "empty"])
     for _ in range(2):
-        assert_same_rows(ingest_and_measure(spark, folder.options, warehouse), [("Full", 2, 1, 2, 2), ("empty", 2, 1, 0, 0)])
+        assert_same_rows(
+            ingest_and_measure(spark, folder.options, warehouse), [("Full", 2, 1, 2, 2), ("empty", 2, 1, 0, 0)]
+        )
         landed = [(datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc), "[0.5,null]"), (None, None)]
         assert_same_rows(spark.table(f"{warehouse.database}.full"), landed)
     assert warehouse.table("full").properties()["primary_keys"] == ["at"]
@@ -174,7 +185,8 @@ def test_a_failed_table_stops_no_other_and_no_two_tables_share_a_target(spark, c
         connected.serve_table(name, NUMBERS, numbers(1, 2))
     connected.serve("tables/broken/read", f"no luck for {TOKEN}".encode(), 500)
     report = {row.table_name: row for row in ingest_source(spark, OPTIONS, warehouse, raise_on_failure=False).collect()}
-    assert {name: row.n_rows for name, row in report.items()} == {"good": 2} | dict.fromkeys(["broken", "Rates", "rates", ".."])
+    n_rows = {name: row.n_rows for name, row in report.items()}
+    assert n_rows == {"good": 2, "broken": None, "Rates": None, "rates": None, "..": None}
     assert report["broken"].error.startswith("HTTP 500") and TOKEN not in report["broken"].error
     assert [table.name for table in warehouse.tables()] == ["good"]
 

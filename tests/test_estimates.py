@@ -27,12 +27,20 @@ def large_dir(tmp_path_factory):
 
     def posting(n):
         account = 1 if n % 3 == 0 else 2 if n % 97 == 0 else 3 if n % 211 == 0 else n
-        return dict(document_id=n, line_no=n % 7 or None, account_id=account, posted_on=date.fromordinal(700_000 + n % 90))
-
-    contents = {1: range(60_000), 2: range(20_000, 90_000), 3: range(80_000), 4: range(79_999, -1, -1), 7: range(50_000)}
-    postings = [dict(posting(n), snapshot_id=i, row_id=i * 10**6 + n) for i, numbers in contents.items() for n in numbers]
+        return dict(
+            document_id=n, line_no=n % 7 or None, account_id=account, posted_on=date.fromordinal(700_000 + n % 90)
+        )
+
+    contents = {
+        1: range(60_000), 2: range(20_000, 90_000), 3: range(80_000), 4: range(79_999, -1, -1), 7: range(50_000)
+    }
+    postings = [
+        dict(posting(n), snapshot_id=i, row_id=i * 10**6 + n) for i, numbers in contents.items() for n in numbers
+    ]
     reads = [
-        dict(fetch_id=i, table_name="t", http_status=200, elapsed_ms=int(rng.lognormvariate(7, 2)), body=b"x" * (i % 300))
+        dict(
+            fetch_id=i, table_name="t", http_status=200, elapsed_ms=int(rng.lognormvariate(7, 2)), body=b"x" * (i % 300)
+        )
         for i in range(60_000)
     ]
     log = [dict(snapshot_id=i, taken_at=odd_tables.START, complete=True) for i in range(1, 8)]
@@ -65,7 +73,9 @@ def test_hot_keys_are_all_found_and_cold_ones_never(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     complete, postings = postings_by_snapshot(data_dir)
     rows = postings[complete[-1]] if complete else []
-    exact = Counter((name, str(row[name])) for row in rows for name in profiling.HOT_KEY_COLUMNS if row[name] is not None)
+    exact = Counter(
+        (name, str(row[name])) for row in rows for name in profiling.HOT_KEY_COLUMNS if row[name] is not None
+    )
     found = {(name, value): figures for name, value, *figures in rows_of(profiling.approx_hot_keys(spark, data_dir))}
     assert {key for key, n in exact.items() if n > 0.01 * len(rows)} <= found.keys()
     for key, (estimate, n_rows) in found.items():
@@ -88,7 +98,9 @@ def test_overlap_is_close_and_exact_for_equal_or_empty_snapshots(spark, request,
 @on_all_tables
 def test_percentiles_are_real_values_within_one_percent_of_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    reads = {row["fetch_id"]: row for row in stored_rows(data_dir, "read_responses") if (row["http_status"] or 400) < 400}
+    reads = {
+        row["fetch_id"]: row for row in stored_rows(data_dir, "read_responses") if (row["http_status"] or 400) < 400
+    }
     by_table = brute_force.grouped(reads.values(), lambda row: row["table_name"])
     found = health.approx_read_latency(spark, data_dir).collect()
     assert len(found) == len(by_table)
@@ -96,7 +108,9 @@ def test_percentiles_are_real_values_within_one_percent_of_their_rank(spark, req
         times = [read["elapsed_ms"] for read in by_table[row.table_name]]
         sizes = [len(read["body"] or b"") for read in by_table[row.table_name]]
         assert (row.n_reads, row.max_ms) == (len(times), max(times))
-        for p, value, values in [(0.5, row.p50_ms, times), (0.95, row.p95_ms, times), (0.99, row.p99_ms, times), (0.95, row.p95_bytes, sizes)]:
+        for p, value, values in [
+            (0.5, row.p50_ms, times), (0.95, row.p95_ms, times), (0.99, row.p99_ms, times), (0.95, row.p95_bytes, sizes)
+        ]:
             assert value in values
             assert sum(v < value for v in values) <= (p + 0.01) * len(values)
             assert sum(v <= value for v in values) >= (p - 0.01) * len(values)
@@ -106,7 +120,9 @@ def test_read_times_beat_the_median_on_later_reads(spark, sample_dir):
     reads = [read for read in brute_force.load(sample_dir).read if read.answered and read.elapsed_ms >= 0]
     median = statistics.median(read.elapsed_ms for read in reads if read.requested_at < read_times.TRAINING_END)
     scored = read_times.read_time_model(spark, sample_dir).collect()
-    assert sorted(row.fetch_id for row in scored) == sorted(r.id for r in reads if r.requested_at >= read_times.TRAINING_END)
+    assert sorted(row.fetch_id for row in scored) == sorted(
+        r.id for r in reads if r.requested_at >= read_times.TRAINING_END
+    )
 
     def error(predict):
         return statistics.mean(abs(math.log1p(predict(row)) - math.log1p(row.elapsed_ms)) for row in scored)
@@ -123,14 +139,18 @@ def test_predictions_ignore_later_reads_and_cover_unseen_tables(spark, odd_dir,
         sources = [(0, "Customers"), (0, "unseen"), (-1, "unseen")]
         new = [dict(later, fetch_id=-i, connection_id=c, table_name=name) for i, (c, name) in enumerate(sources)]
         data_dir = odd_tables.write(tmp_path / str(elapsed_ms), {"read_responses": new + past * has_past})
-        predictions.append(sorted(rows_of(read_times.read_time_model(spark, data_dir).select("fetch_id", "predicted_ms"))))
+        predictions.append(
+            sorted(rows_of(read_times.read_time_model(spark, data_dir).select("fetch_id", "predicted_ms")))
+        )
     assert [value for _, value in predictions[0]] == pytest.approx([value for _, value in predictions[1]])
     assert len(predictions[0]) == 3 and all(0 <= value < 1000 for _, value in predictions[0])
 
 
 def fetch(table, number):
     when = odd_tables.START + timedelta(days=number)
-    return dict(fetch_id=table * 100 + number, connection_id=1, table_name=str(table), requested_at=when, http_status=200)
+    return dict(
+        fetch_id=table * 100 + number, connection_id=1, table_name=str(table), requested_at=when, http_status=200
+    )
 
 
 def test_damaged_snapshots_are_flagged_and_normal_ones_are_not(spark, tmp_path):
@@ -174,15 +194,25 @@ def test_renames_are_told_from_drops_and_additions(spark, tmp_path):
         ({"Label": nothing}, {"label": nothing}, [("renamed", "Label", "label")]),
         ({"Active": flags}, {"IsActive": flags}, [("renamed", "Active", "IsActive")]),
         ({"a": words, "b": other}, {"c": other, "d": words}, [("renamed", "a", "d"), ("renamed", "b", "c")]),
-        ({"City": words}, {"Town": words, "Other": words[:9] + other[9:]}, [("renamed", "City", "Town"), ("added", None, "Other")]),
+        (
+            {"City": words},
+            {"Town": words, "Other": words[:9] + other[9:]},
+            [("renamed", "City", "Town"), ("added", None, "Other")],
+        ),
         ({"Place": words}, {"Segment": other}, [("dropped", "Place", None), ("added", None, "Segment")]),
-        ({"Paid": flags, "Id": ids}, {"Id": ids, "Member": flags}, [("dropped", "Paid", None), ("added", None, "Member")]),
+        (
+            {"Paid": flags, "Id": ids},
+            {"Id": ids, "Member": flags},
+            [("dropped", "Paid", None), ("added", None, "Member")],
+        ),
         ({"Id": ids}, {"Id": ids}, []),
     ]
     log = {"schema_responses": [], "read_responses": []}
     for table, (*snapshots, _) in enumerate(cases):
         for number, columns in enumerate(map(pa.table, snapshots)):
-            declared = [{"name": field.name, "type": brute_force.arrow_type_name(field.type)} for field in columns.schema]
+            declared = [
+                {"name": field.name, "type": brute_force.arrow_type_name(field.type)} for field in columns.schema
+            ]
             log["schema_responses"] += [dict(fetch(table, number), body=json.dumps({"columns": declared}))] * 2
             log["read_responses"] += [dict(fetch(table, number), body=arrow_stream(columns))] * 2
     found = renames.column_rename_matching(spark, odd_tables.write(tmp_path, log))

@@ -63,7 +63,8 @@ def test_every_target_holds_its_payload_under_the_declared_columns(spark, odd_di
     for target in held:
         read, declared = reads[target.fetch_id], log.schema_of[target.fetch_id].columns
         landed = pq.read_table(target.location.removeprefix("file:"))
-        assert [(f.name, brute_force.arrow_type_name(f.type)) for f in landed.schema] == [(c.name, c.type) for c in declared]
+        columns = [(field.name, brute_force.arrow_type_name(field.type)) for field in landed.schema]
+        assert columns == [(column.name, column.type) for column in declared]
         assert target.primary_keys == log.metadata_of[read.id].primary_keys
         for column in declared:
             sent, values = brute_force.column(read, column.name), landed[column.name].to_pylist()
@@ -77,7 +78,10 @@ def test_a_run_replaces_what_it_lands_and_leaves_the_rest(spark, recorder, wareh
     groups.ingest_group(spark, recorder.run(1, {"T": [1, 1], "t": [2], "gone": [3], "emptied": [4]}), warehouse)
     data_dir = recorder.run(2, {"T": [5], "t": arrow_stream({"Id": [6]})[:-8], "emptied": b""})
     report = groups.ingest_group(spark, data_dir, warehouse)
-    assert_same_rows(report.select("table_name", "failed_step", "n_rows"), [("T", None, 1), ("t", "read", None), ("emptied", None, 0)])
+    assert_same_rows(
+        report.select("table_name", "failed_step", "n_rows"),
+        [("T", None, 1), ("t", "read", None), ("emptied", None, 0)],
+    )
     assert [ids(warehouse, table) for table in ("T", "t", "gone", "emptied")] == [[5], [2], [3], []]
     assert spark.table(Targets(warehouse).register(1, "emptied")).dtypes == [("Id", "int")]
 
@@ -120,11 +124,15 @@ def test_a_refused_snapshot_is_kept_aside_once_and_its_target_stays(spark, recor
     assert (len(refused.reasons), refused.body, ids(warehouse, "t")) == (3, bad, [1])
 
 
-def test_one_table_keeps_a_connections_rows_when_its_read_fails_and_reports_misfits(spark, recorder, warehouse, tmp_path):
+def test_one_table_keeps_a_connections_rows_when_its_read_fails_and_reports_misfits(
+    spark, recorder, warehouse, tmp_path
+):
     tables.ingest_table(spark, recorder.run(5, {"Customers": [1, 2**40]}), warehouse)
     assert_same_rows(warehouse.table("customers_misfits").read().select("column_name", "n_values"), [("Id", 1)])
     for folder, day, status in [("failed", 6, 500), ("older", 1, 200)]:
-        landed = tables.ingest_table(spark, Recorder(tmp_path / folder).run(day, {"Customers": [7]}, status=status), warehouse)
+        landed = tables.ingest_table(
+            spark, Recorder(tmp_path / folder).run(day, {"Customers": [7]}, status=status), warehouse
+        )
         assert_same_rows(landed.select("id"), [(1,), (None,)])
     assert tables.ingest_table(spark, recorder.run(7, {"Customers": b""}), warehouse).count() == 0
     assert tables.ingest_table(spark, str(tmp_path / "older"), warehouse).count() == 0
@@ -148,13 +156,20 @@ def test_bad_responses_are_reported_and_a_rerun_reports_none_twice(spark, odd_di
         (discovery.catalog_columns, "failed_schema_requests", "request_id", [r for r in log.schema if not r.good]),
         (discovery.catalog_metadata, "failed_metadata_requests", "request_id", [r for r in log.metadata if not r.good]),
         (checks.payload_integrity, "quarantined_payloads", "fetch_id", undecodable),
-        (scans.decode_arrow, "undecodable_payloads", "fetch_id", [r for r in undecodable if r.table_name == "InvoiceLines"]),
+        (
+            scans.decode_arrow,
+            "undecodable_payloads",
+            "fetch_id",
+            [r for r in undecodable if r.table_name == "InvoiceLines"],
+        ),
     ]
     for job, table, id_column, expected in reports:
         for _ in range(2):
             job(spark, odd_dir, warehouse)
         assert_same_rows(warehouse.table(table).read().select(id_column), [(response.id,) for response in expected])
-    assert_same_rows(warehouse.table("quarantined_payloads").read().select("body"), [(read.body,) for read in undecodable])
+    assert_same_rows(
+        warehouse.table("quarantined_payloads").read().select("body"), [(read.body,) for read in undecodable]
+    )
     health.request_errors(spark, odd_dir, warehouse)
     assert_same_rows(health.request_errors(spark, odd_dir, warehouse), list(brute_force.request_errors(log)))
 

@@ -25,7 +25,9 @@ from tests.helpers import arrow_stream, assert_same_rows, rows_of
 BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-@pytest.mark.parametrize("spelling", [None, "", "int", "bigint", "timestamp_ntz", "decimal", "decimal(10)", "array<long>"])
+@pytest.mark.parametrize(
+    "spelling", [None, "", "int", "bigint", "timestamp_ntz", "decimal", "decimal(10)", "array<long>"]
+)
 def test_spark_names_outside_the_vocabulary_fall_back_to_string(spelling):
     column = declare("c", spelling)
     assert (column.type, column.is_fallback) == ("string", True)
@@ -33,7 +35,9 @@ def test_spark_names_outside_the_vocabulary_fall_back_to_string(spelling):
 
 def test_single_and_bulk_rules_agree_on_types_and_names(spark):
     texts = [text for text in odd_tables.OTHER_TYPES if isinstance(text, str)] + odd_tables.TABLE_NAMES
-    texts += ["decimal(0,0)", "decimal(38,38)", "decimal(2,3)", f"decimal(1,{10**12})", "decimal(1,0)x", "İ", "\x1cbyte\x85"]
+    texts += [
+        "decimal(0,0)", "decimal(38,38)", "decimal(2,3)", f"decimal(1,{10**12})", "decimal(1,0)x", "İ", "\x1cbyte\x85"
+    ]
     known = known_type_sql("text")
     bulk = spark.createDataFrame([(text,) for text in texts], "text string").select(
         F.expr(known), F.expr(storable_sql(f"coalesce({known}, 'string')")), target_name("text")
@@ -59,7 +63,15 @@ def test_an_error_page_of_any_bytes_becomes_valid_text(spark):
 
 def test_apply_schema_orders_casts_and_counts_what_was_lost(spark):
     rows = spark.sql("SELECT 1 AS extra, 300 AS `a.b`, 2.5D AS A, 2.0 AS a, 1e300 AS big, true AS flag, ' ' AS blank")
-    columns = [("blank", "long"), ("a", "byte"), ("A", "byte"), ("a.b", "byte"), ("big", "float"), ("flag", "date"), ("new", "x")]
+    columns = [
+        ("blank", "long"),
+        ("a", "byte"),
+        ("A", "byte"),
+        ("a.b", "byte"),
+        ("big", "float"),
+        ("flag", "date"),
+        ("new", "x"),
+    ]
     typed = apply_schema(rows, columns, rejected="lost")
     assert typed.columns == [*(name for name, _ in columns), "lost"]
     assert rows_of(typed) == [(None, 2, None, None, None, None, None, 4)]
@@ -74,7 +86,8 @@ def test_zoneless_timestamps_are_utc_whatever_the_session_zone(spark):
 
 def test_spark_and_arrow_render_the_string_fallback_alike(spark):
     values = """-5, true, 1.50, cast(1e-18 AS decimal(38,18)), date'0001-02-03', X'FF00', 0.25D, array('"é', null),
-        timestamp'2025-03-09 05:30:00Z', timestamp_ntz'2025-03-09 02:30:00', named_struct('w', try_cast('1' AS int), 'h', int(null))"""
+        timestamp'2025-03-09 05:30:00Z', timestamp_ntz'2025-03-09 02:30:00',
+        named_struct('w', try_cast('1' AS int), 'h', int(null))"""
     rows = spark.sql(f"SELECT {values}").toDF(*"abcdefghijk")
     rows = rows.union(rows.selectExpr(*(f"null AS {name}" for name in rows.columns)))
     in_arrow = pa.table([readable_text(plain(column)) for column in rows.toArrow().columns], rows.columns)
@@ -91,14 +104,18 @@ def test_check_not_null_counts_required_columns_only(spark):
 
 def test_check_primary_key_reports_null_and_repeated_keys(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "A"), (None, "a")], "`k.1` int, k2 string")
-    assert_same_rows(check_primary_key(rows, ["k.1", "k2", "k2"]), [(1, "a", "duplicate", 2), (None, "a", "null_key", 1)])
+    assert_same_rows(
+        check_primary_key(rows, ["k.1", "k2", "k2"]), [(1, "a", "duplicate", 2), (None, "a", "null_key", 1)]
+    )
     assert check_primary_key(rows, []).count() == 0
 
 
 def test_payloads_decode_alike_however_they_are_batched(spark, monkeypatch):
     bodies = [arrow_stream({"n": list(range(size)), "word": [str(size)] * size}, 2) for size in range(1, 9)]
     bodies = [*bodies, None, b"", b"<html>", bodies[4][:-8], *bodies]
-    reads = spark.createDataFrame([(i, 200, body) for i, body in enumerate(bodies)], "id int, http_status int, body binary")
+    reads = spark.createDataFrame(
+        [(i, 200, body) for i, body in enumerate(bodies)], "id int, http_status int, body binary"
+    )
 
     def results():
         measures = payloads.rejected_bodies(), payloads.column_values(), payloads.row_texts("rows")
@@ -116,7 +133,10 @@ def requests(spark):
     """Requests of two keys, with crowded hours, hours of one request and long runs of failures."""
     rng, start = random.Random(7), datetime(2025, 1, 1, tzinfo=timezone.utc)
     minutes = [rng.choice([rng.randrange(200), rng.randrange(9000)]) for _ in range(900)]
-    rows = [(rng.choice("aab"), start + timedelta(minutes=m), i, rng.random() < m // 100 % 3 / 2.5) for i, m in enumerate(minutes)]
+    rows = [
+        (rng.choice("aab"), start + timedelta(minutes=m), i, rng.random() < m // 100 % 3 / 2.5)
+        for i, m in enumerate(minutes)
+    ]
     return spark.createDataFrame(rows, "key string, requested_at timestamp, fetch_id long, ok boolean"), {
         key: list(group) for key, group in groupby(sorted(rows), lambda row: row[0])
     }
@@ -125,8 +145,12 @@ def requests(spark):
 @pytest.mark.parametrize("depth", [1, 5])
 def test_history_is_the_same_as_from_one_window(requests, depth):
     frame, by_key = requests
-    expected = [(row[2], [r[2] for r in rows[max(0, i - depth) : i]]) for rows in by_key.values() for i, row in enumerate(rows)]
-    assert_same_rows(sequences.with_history(frame, ["key"], F.col("fetch_id"), depth).select("fetch_id", "history"), expected)
+    expected = [
+        (row[2], [r[2] for r in rows[max(0, i - depth) : i]]) for rows in by_key.values() for i, row in enumerate(rows)
+    ]
+    assert_same_rows(
+        sequences.with_history(frame, ["key"], F.col("fetch_id"), depth).select("fetch_id", "history"), expected
+    )
 
 
 def test_failure_runs_are_stitched_across_hours(requests):
@@ -134,9 +158,13 @@ def test_failure_runs_are_stitched_across_hours(requests):
     expected = []
     for rows in by_key.values():
         runs = [[[None] * 4], *(list(run) for _, run in groupby(rows, lambda row: row[3])), [[None] * 4]]
-        expected += [(a[-1][2], run[0][2], len(run), b[0][2]) for a, run, b in zip(runs, runs[1:], runs[2:]) if not run[0][3]]
+        expected += [
+            (a[-1][2], run[0][2], len(run), b[0][2]) for a, run, b in zip(runs, runs[1:], runs[2:]) if not run[0][3]
+        ]
     found = sequences.failure_runs(frame, ["key"], F.col("ok"))
-    assert_same_rows(found.select("last_success.fetch_id", "first_failure.fetch_id", "n_failed", "next_success.fetch_id"), expected)
+    assert_same_rows(
+        found.select("last_success.fetch_id", "first_failure.fetch_id", "n_failed", "next_success.fetch_id"), expected
+    )
 
 
 def test_tally_counts_the_failures_since_the_last_success(requests):

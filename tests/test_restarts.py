@@ -127,7 +127,9 @@ def test_rows_wait_until_their_snapshot_is_logged(spark, odd_dir, warehouse, tmp
     assert_same_rows(result, expected_of(job, odd_dir))
 
 
-def test_a_stream_that_crashed_in_mid_batch_lands_and_quarantines_every_read_once(spark, odd_dir, warehouse, monkeypatch):
+def test_a_stream_that_crashed_in_mid_batch_lands_and_quarantines_every_read_once(
+    spark, odd_dir, warehouse, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Targets, "land", lambda *_: 1 / 0)
         responses.stream_group_ingest(spark, odd_dir, warehouse)
