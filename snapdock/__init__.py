@@ -5,12 +5,13 @@ import sys
 from pyspark import cloudpickle
 
 from snapdock.operators.declarations import apply_schema, check_not_null, check_primary_key
-from snapdock.operators.payloads import decode_arrow
+from snapdock.operators.decode import decode_arrow
 from snapdock.plans.ingestion.source import IngestionError, ingest_source, land_snapshot
 from snapdock.session import build_session
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Table, Warehouse
+from snapdock.sources.connection import SourceError
 from snapdock.sources.datasource import (
     catalog_columns,
     catalog_metadata,
@@ -21,7 +22,6 @@ from snapdock.sources.datasource import (
     snapshot_stream,
     table_schema,
 )
-from snapdock.sources.transport import SourceError
 from snapdock.streaming.snapshots import refresh_from_source
 from snapdock.version import __version__
 

@@ -44,6 +44,9 @@ class DeclaredColumn(NamedTuple):
     nullable: bool
 
 
+Declarations = Iterable[tuple] | T.StructType
+
+
 def declare(name: str, declared_type: str | None, nullable: bool = True) -> DeclaredColumn:
     """Resolve one declaration, ignoring the case of its type and the white space around it."""
     spelling = (declared_type or "").strip(sql.WHITE_SPACE).lower()
@@ -53,8 +56,14 @@ def declare(name: str, declared_type: str | None, nullable: bool = True) -> Decl
     return DeclaredColumn(name, declared_type, spelling if known else "string", not known, nullable)
 
 
-def declare_all(columns: Iterable[tuple]) -> list[DeclaredColumn]:
-    """Resolve ``(name, type)`` or ``(name, type, nullable)`` tuples. Resolved columns pass through."""
+def declare_all(columns: Declarations) -> list[DeclaredColumn]:
+    """Resolve ``(name, type)`` or ``(name, type, nullable)`` tuples, or the fields of a Spark schema.
+
+    A Spark schema no longer tells which of its strings fell back, so all of them are taken to have.
+    """
+    if isinstance(columns, T.StructType):
+        declared = (declare(field.name, type_name(field.dataType), field.nullable) for field in columns)
+        return [column._replace(is_fallback=column.type == "string") for column in declared]
     return [column if isinstance(column, DeclaredColumn) else declare(*column) for column in columns]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from snapdock.functions.sql import literal, quoted
 from snapdock.functions.text import parse_text_sql, render_text_sql, utc_instant_sql
-from snapdock.functions.types import declare_all, spark_type
+from snapdock.functions.types import Declarations, declare_all, spark_type
 from snapdock.operators.batches import by_position
 
 
@@ -41,8 +41,8 @@ def _converted(value: str, source: T.DataType, target: T.DataType) -> str:
     return number
 
 
-def apply_schema(rows: DataFrame, columns: Iterable[tuple], rejected: str | None = None) -> DataFrame:
-    """Order and cast ``rows`` to ``columns``, given as ``(name, type)`` or ``(name, type, nullable)``.
+def apply_schema(rows: DataFrame, columns: Declarations, rejected: str | None = None) -> DataFrame:
+    """Order and cast ``rows`` to ``columns``: a Spark schema, or ``(name, type[, nullable])`` tuples.
 
     Text is parsed strictly, unknown types fall back to string, and a value that does not fit becomes null. Extra
     columns are dropped; a missing one is null, or an error if it is required. ``rejected`` names an output column
@@ -64,7 +64,7 @@ def apply_schema(rows: DataFrame, columns: Iterable[tuple], rejected: str | None
     return numbered.selectExpr("*", *typed).selectExpr(*output)
 
 
-def check_not_null(rows: DataFrame, columns: Iterable[tuple]) -> DataFrame:
+def check_not_null(rows: DataFrame, columns: Declarations) -> DataFrame:
     """``n_nulls`` per required ``column_name``, in one pass. A column that the table lacks is null in every row."""
     numbered, sources = _by_exact_name(rows)
     required = [column.name for column in declare_all(columns) if not column.nullable]

@@ -1,4 +1,4 @@
-"""Arrow payloads in a binary column: verify them, describe them, and expand them into typed rows.
+"""Arrow payloads in a binary column: verify them and describe them, with one output row per payload.
 
 A payload is decoded in the task that scans it, and only what was asked for comes back. Payloads are often tiny, so
 their columns are converted together, with one Arrow call per type instead of one per payload.
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdock.functions.types import INTEGER_TYPES, DeclaredColumn, declare_all, spark_type
+from snapdock.functions.types import INTEGER_TYPES
 from snapdock.operators.batches import map_batches
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, newest
-from snapdock.sources.conform import arrow_type, conform, count_nulls, payload_type, plain
-from snapdock.sources.ipc import EMPTY, WHOLE, Payload
-from snapdock.sources.render import comparable_text, normal_text, readable_text
+from snapdock.sources.conform import conform, count_nulls, payload_type, plain
+from snapdock.sources.ipc import SOUND, Payload
+from snapdock.sources.render import comparable_text, normal_text
 
 # A task hands on what it has decoded once this many values have piled up.
 MAX_PENDING_VALUES = 1_000_000
@@ -37,7 +37,8 @@ class Measure(NamedTuple):
     compute: Callable[[pa.RecordBatch, list[Payload]], pa.Array]
 
 
-def _decoded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[Payload]]]:
+def decoded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[Payload]]]:
+    """The input rows with their payloads, in pieces small enough to hold decoded."""
     for batch in batches:
         start, pending, payloads = 0, 0, []
         for end, body in enumerate(batch.column(column), 1):
@@ -67,7 +68,8 @@ def convert_columns(
     return converted
 
 
-def _lists(lengths: Iterable[int], items: pa.Array) -> pa.ListArray:
+def as_lists(lengths: Iterable[int], items: pa.Array) -> pa.ListArray:
+    """``items`` cut into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(np.cumsum([0, *lengths]), items)
 
 
@@ -79,7 +81,7 @@ def _per_column(payloads: list[Payload], **members: pa.Array) -> pa.ListArray:
     names = pa.array([name for payload in payloads for name in payload.names], pa.string())
     types = pa.array([payload_type(arrow) for payload in payloads for arrow in payload.types], pa.string())
     columns = pa.StructArray.from_arrays([names, types, *members.values()], ["name", "type", *members])
-    return _lists((len(payload.names) for payload in payloads), columns)
+    return as_lists((len(payload.names) for payload in payloads), columns)
 
 
 def column_names() -> Measure:
@@ -107,7 +109,7 @@ def column_values() -> Measure:
     def compute(_: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
         wanted = ((payload, name, None) for payload in payloads for name in payload.names)
         texts = convert_columns(wanted, lambda values, _: normal_text(values))
-        return _per_column(payloads, values=_lists(map(len, texts), _concatenated(texts)))
+        return _per_column(payloads, values=as_lists(map(len, texts), _concatenated(texts)))
 
     return Measure("payload_columns", "array<struct<name: string, type: string, values: array<string>>>", compute)
 
@@ -130,7 +132,7 @@ def row_texts(name: str, columns: str | None = None, is_key: bool = False) -> Me
         for payload, names in zip(payloads, chosen):
             own = list(islice(cells, len(names))) or [pa.repeat("", payload.length)]
             texts.append(pc.binary_join_element_wise(*own, comma))
-        return _lists(map(len, texts), _concatenated(texts))
+        return as_lists(map(len, texts), _concatenated(texts))
 
     return Measure(name, "array<string>", compute)
 
@@ -158,7 +160,7 @@ def rejected_bodies() -> Measure:
     """``rejected_body``: the body of a read that is not good, for quarantine. Good bodies stay in the task."""
 
     def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        sound = pa.array([payload.verdict in (EMPTY, WHOLE) for payload in payloads])
+        sound = pa.array([payload.verdict in SOUND for payload in payloads])
         good = pc.and_(sound, pc.less(rows.column("http_status"), 400).fill_null(False))
         return rows.column("body").take(pa.array(np.arange(len(good)), mask=good.to_numpy(zero_copy_only=False)))
 
@@ -177,7 +179,7 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
     all_names = schema.names
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, payloads in _decoded(batches, "body"):
+        for batch, payloads in decoded_batches(batches, "body"):
             arrays = [
                 *batch.select(names).columns,
                 pa.array([payload.verdict for payload in payloads], pa.string()),
@@ -192,7 +194,7 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
 
 def is_sound() -> Column:
     """Whether the payload is a whole snapshot. An empty body is a snapshot without rows."""
-    return F.col("verdict").isin(EMPTY, WHOLE)
+    return F.col("verdict").isin(*SOUND)
 
 
 def inspect_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, keep_body: bool = False) -> DataFrame:
@@ -213,69 +215,3 @@ def newest_snapshots(reads: DataFrame, table_name: str | None = None) -> DataFra
     if table_name is not None:
         reads = reads.where(F.col("table_name") == table_name)
     return newest(good_reads(reads, READ_COLUMNS, keep_body=True), SOURCE_TABLE)
-
-
-def decode_arrow(
-    payloads: DataFrame,
-    column: str,
-    columns: Iterable[tuple],
-    row_number: str | None = None,
-    declared: str | None = None,
-    misfits: str | None = None,
-) -> DataFrame:
-    """Expand the payloads in ``column`` into rows of the typed ``columns``, beside the other input columns.
-
-    Payload columns are matched by exact name. A missing column, or a value of another kind or out of range, is null;
-    a column of unknown type takes any value, as text. Payloads that are not whole give no rows.
-
-    ``row_number`` names an output column for the row's position in its payload. ``declared`` names an input column
-    with each payload's own declared columns: values must then fit that declaration as well, and undeclared columns
-    are null. ``misfits`` names an output column that lists the columns in which the row lost a value.
-    """
-    columns = declare_all(columns)
-    kept = [field for field in payloads.schema if field.name not in (column, declared)]
-    carried = [field.name for field in kept]
-    fields = [*kept, *(T.StructField(c.name, spark_type(c)) for c in columns)]
-    if row_number:
-        fields.append(T.StructField(row_number, T.LongType()))
-    if misfits:
-        fields.append(T.StructField(misfits, T.ArrayType(T.StringType())))
-    names = [field.name for field in fields]
-
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, decoded in _decoded(batches, column):
-            lengths = np.array([payload.length for payload in decoded])
-            origins = np.repeat(np.arange(len(decoded)), lengths)
-            if not len(origins):
-                continue
-            schemas = batch.column(declared).to_pylist() if declared else None
-            typed = [_typed_column(decoded, target, schemas) for target in columns]
-            arrays = [*(batch.column(name).take(origins) for name in carried), *(values.field(0) for values in typed)]
-            if row_number:
-                arrays.append(pa.array(np.arange(len(origins)) - (lengths.cumsum() - lengths)[origins]))
-            if misfits:
-                lost = np.column_stack([values.field(1).to_numpy(zero_copy_only=False) for values in typed])
-                arrays.append(_lists(lost.sum(axis=1), pa.array([c.name for c in columns]).take(lost.nonzero()[1])))
-            yield pa.record_batch(arrays, names=names)
-
-    return map_batches(payloads, expand, T.StructType(fields))
-
-
-def _typed_column(payloads: list[Payload], target: DeclaredColumn, schemas: list[list[dict]] | None) -> pa.StructArray:
-    """One output column over all payloads, as pairs of the value and whether a value was lost."""
-
-    def convert(values: pa.Array, declared_type: str | None) -> pa.StructArray:
-        if declared_type is None:
-            values = fitted = pa.nulls(len(values), arrow_type(target.type))
-        elif target.is_fallback:
-            fitted = readable_text(values)
-        else:
-            fitted = conform(conform(values, declared_type), target.type)
-        return pa.StructArray.from_arrays([fitted, pc.and_(values.is_valid(), fitted.is_null())], ["value", "lost"])
-
-    if schemas is None:
-        types = [target.type] * len(payloads)
-    else:
-        types = [next((c["type"] for c in schema if c["name"] == target.name), None) for schema in schemas]
-    wanted = ((payload, target.name, declared_type) for payload, declared_type in zip(payloads, types))
-    return pa.concat_arrays(convert_columns(wanted, convert))

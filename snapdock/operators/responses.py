@@ -120,14 +120,14 @@ def failure_kind() -> Column:
 
 
 def error_text() -> Column:
-    """The whole body of an HTTP error as valid text, and null for every other response."""
-    text = "make_valid_utf8(coalesce(string(body), ''))"
-    return F.expr(f"if(http_status >= 400 AND http_status != {REFUSED_STATUS}, {text}, null)")
+    """As valid text, the error page of a request that was not answered, or the logged reason why there was none."""
+    return F.expr("if(http_status < 400, null, make_valid_utf8(coalesce(string(body), '')))")
 
 
 def with_failure(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by the ``kind`` and ``detail`` of a failure, which are null for a response that is ``good``."""
-    kind, detail = F.when(~F.col("good"), failure_kind()), F.substring(error_text(), 1, ERROR_DETAIL_LENGTH)
+    kind = F.when(~F.col("good"), failure_kind())
+    detail = F.when(failure_kind() == "http_error", F.substring(error_text(), 1, ERROR_DETAIL_LENGTH))
     return responses.withColumns({"kind": kind, "detail": detail}).drop("body")
 
 

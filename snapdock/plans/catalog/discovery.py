@@ -28,6 +28,8 @@ from snapdock.storage import materialize
 
 logger = logging.getLogger(__name__)
 
+TYPES_IN_WARNING = 10
+
 
 def _good_responses(parsed: DataFrame, endpoint: str, warehouse: Warehouse) -> DataFrame:
     """Parse each response once, list the bad ones in the table ``failed_<endpoint>_requests``, and keep the rest."""
@@ -90,7 +92,7 @@ def delete_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Describe every table that a group lists now by its newest good schema and metadata, in the table ``catalog``.
 
-    The stored table also lists each table's ``unknown_types``, and a warning says how many tables have any.
+    The stored table also lists each table's ``unknown_types``, and a warning names the commonest of them.
     """
     listings = newest_listings(read_table(spark, data_dir, "listing_responses"))
     schemas = newest_schemas(read_table(spark, data_dir, "schema_responses"), usable=False)
@@ -111,9 +113,9 @@ def discover_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         )
     )
     catalog = (warehouse or Warehouse.fresh(spark)).table("catalog").replace(described).read()
-    n_tables, example = catalog.where("size(unknown_types) > 0").selectExpr("count(*)", "min(unknown_types[0])").first()
-    if n_tables:
-        logger.warning("%d tables declare unknown types such as %r, which are read as string", n_tables, example)
+    unknown = catalog.selectExpr("explode(unknown_types) AS name").groupBy("name").count()
+    if commonest := unknown.orderBy(F.desc("count"), "name").take(TYPES_IN_WARNING):
+        logger.warning("unknown types are read as string; the commonest, with their tables: %s", dict(commonest))
     return catalog.drop("unknown_types")
 
 

@@ -39,13 +39,13 @@ _VISIT = ["run_id", "table_name"]
 
 def _explain(step: str) -> Column:
     """Why the response in the struct column ``step`` falls short, with the connection's ``token`` kept out."""
+    detail = f"left(replace({step}.error_text, token, '{HIDDEN_TOKEN}'), {ERROR_DETAIL_LENGTH})"
     return F.expr(
         f"""concat('{step}: ', CASE
             WHEN {step} IS NULL THEN 'no request was made'
-            WHEN {step}.http_status IS NULL THEN 'no response came'
+            WHEN {step}.http_status IS NULL THEN coalesce(nullif({detail}, ''), 'no response came')
             WHEN {step}.http_status = {REFUSED_STATUS} THEN 'HTTP {REFUSED_STATUS}: {REFUSED_HINT}'
-            WHEN {step}.http_status >= 400 THEN concat('HTTP ', {step}.http_status, ': ',
-                left(replace({step}.error_text, token, '{HIDDEN_TOKEN}'), {ERROR_DETAIL_LENGTH}))
+            WHEN {step}.http_status >= 400 THEN concat('HTTP ', {step}.http_status, ': ', {detail})
             ELSE 'the response is cut off, malformed or unusable' END)"""
     )
 

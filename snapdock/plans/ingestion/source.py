@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from snapdock.functions.names import legal_name
 from snapdock.functions.sql import quoted
 from snapdock.sinks.warehouse import Table, Warehouse
+from snapdock.sources.connection import SourceError
 from snapdock.sources.datasource import open_group, snapshot_scan
-from snapdock.sources.transport import SourceError
 
 logger = logging.getLogger(__name__)
 

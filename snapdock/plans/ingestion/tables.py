@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.names import legal_name
 from snapdock.functions.sql import quoted
+from snapdock.operators.decode import decode_arrow
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import early_filter
-from snapdock.operators.payloads import decode_arrow, good_reads, inspect_reads
+from snapdock.operators.payloads import good_reads, inspect_reads
 from snapdock.operators.responses import (
     READ_COLUMNS,
     SOURCE_TABLE,
@@ -61,7 +62,8 @@ def ingest_table(
     due = newest(once(good_reads(reads, origin)).join(declared, "fetch_id"), ["connection_id"])
     due = materialize(newer_than(due, held.read(), ["connection_id"]) if held.exists() else due)
 
-    decoded = decode_arrow(with_bodies(due, reads), "body", columns.values(), declared="columns", misfits="_misfits")
+    payloads = with_bodies(due, reads)
+    decoded = decode_arrow(payloads, "body", columns.values(), strict=False, declared="columns", misfits="_misfits")
     renamed = (F.col(quoted(source)).alias(output) for output, (source, _) in columns.items())
     rows = decoded.select("connection_id", "fetch_id", *renamed, "_misfits")
     # The record of fetches is written last, so a run that stops before it lands the same rows again.

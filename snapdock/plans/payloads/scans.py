@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.sql import quoted
-from snapdock.operators import payloads
+from snapdock.operators import decode
+from snapdock.operators.payloads import inspect_reads, newest_snapshots
 from snapdock.operators.responses import answered, once
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.datasource import snapshot_scan
@@ -55,7 +56,7 @@ ARTICLE_COLUMNS = {
 def typed_rows(reads: DataFrame, columns: Mapping[str, tuple[str, str]], row_number: str | None = None) -> DataFrame:
     """The rows in each read's ``body`` under the output names of ``columns``, after the read's other columns."""
     origin = [*(name for name in reads.columns if name != "body"), *([row_number] if row_number else [])]
-    rows = payloads.decode_arrow(reads, "body", columns.values(), row_number)
+    rows = decode.decode_arrow(reads, "body", columns.values(), strict=False, row_number=row_number)
     return rows.select(*origin, *(F.col(quoted(source)).alias(name) for name, (source, _) in columns.items()))
 
 
@@ -63,7 +64,7 @@ def scan_newest(
     reads: DataFrame, table_name: str, columns: Mapping[str, tuple[str, str]], row_number: str | None = None
 ) -> DataFrame:
     """The typed rows of every connection's newest good read of one table."""
-    return typed_rows(payloads.newest_snapshots(reads, table_name).select("connection_id", "body"), columns, row_number)
+    return typed_rows(newest_snapshots(reads, table_name).select("connection_id", "body"), columns, row_number)
 
 
 def decode_arrow(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def decode_arrow(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     A payload that is cut off or foreign gives no rows at all, and is reported in ``undecodable_payloads``.
     """
     reads = read_table(spark, data_dir, "read_responses").where("table_name = 'InvoiceLines'").where(answered())
-    undecodable = payloads.inspect_reads(reads, ["fetch_id", "connection_id"]).where("NOT good")
+    undecodable = inspect_reads(reads, ["fetch_id", "connection_id"]).where("NOT good")
     report = undecodable.select("fetch_id", "connection_id", "verdict", "n_bytes").distinct()
     (warehouse or Warehouse.fresh(spark)).table("undecodable_payloads").replace(report)
     rows = typed_rows(once(reads.select("fetch_id", "connection_id", "body")), INVOICE_LINE_COLUMNS, "row_no")

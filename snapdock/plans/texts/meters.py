@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.sql import quoted
 from snapdock.functions.text import parse_text_sql
-from snapdock.functions.types import PLAIN_TYPES
+from snapdock.functions.types import PLAIN_TYPES, Declarations
 from snapdock.operators import declarations
 from snapdock.sources.tables import read_table
 
@@ -35,7 +35,7 @@ SUGGESTED_TYPES = ("boolean", "integer", "long", "double", "date", "timestamp")
 FITTING_PERCENT = 90
 
 
-def apply_schema(spark: SparkSession, data_dir: str, columns: Iterable[tuple] = METER_COLUMNS) -> DataFrame:
+def apply_schema(spark: SparkSession, data_dir: str, columns: Declarations = METER_COLUMNS) -> DataFrame:
     """The readings in their declared types. A text that does not fit becomes null and counts in ``n_rejected``."""
     return declarations.apply_schema(read_table(spark, data_dir, "meter_texts"), columns, rejected="n_rejected")
 

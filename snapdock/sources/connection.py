@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +28,10 @@ REFUSED_HINT = "check that the token is still valid and that the URL is right; a
 HIDDEN_TOKEN = "[token]"
 
 
+class SourceError(RuntimeError):
+    """The source could not be reached, refused a request, or sent something that cannot be used."""
+
+
 def flag(value: Any, default: bool) -> bool:
     """An on/off option, which usually arrives as text."""
     if isinstance(value, str):
@@ -50,10 +53,10 @@ class Connection:
     @classmethod
     def from_options(cls, options: Mapping[str, Any] | None) -> Connection:
         """Validate options without making any request. Unknown options are ignored."""
-        options = options or {}
+        options = {name: value for name, value in (options or {}).items() if value is not None}
         connection = cls(
-            base_url=(options.get("base_url") or "").rstrip("/"),
-            token=options.get("token") or "",
+            base_url=options.get("base_url", "").rstrip("/"),
+            token=options.get("token", ""),
             verify_ssl=flag(options.get("verify_ssl"), default=True),
             api_path=options.get("api_path", DEFAULT_API_PATH),
             connect_timeout=float(options.get("connect_timeout", CONNECT_TIMEOUT)),
@@ -66,7 +69,8 @@ class Connection:
 
     @property
     def is_folder(self) -> bool:
-        return urlsplit(self.base_url).scheme not in ("http", "https", "")
+        scheme, separator, _ = self.base_url.lower().partition(":/")
+        return bool(separator) and scheme not in ("http", "https")
 
     def hide_token(self, text: str) -> str:
         return text.replace(self.token, HIDDEN_TOKEN) if self.token else text

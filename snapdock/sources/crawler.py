@@ -12,14 +12,16 @@ from contextlib import closing
 from typing import Any
 
 import pyarrow as pa
+import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapdock.operators.fetches import ResponseLog
 from snapdock.operators.responses import parse_listings
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.sources.connection import Connection, has_required_options
-from snapdock.sources.transport import Service, SessionFactory, SourceError
+from snapdock.sources.connection import Connection, SourceError, has_required_options
+from snapdock.sources.transport import Service, SessionFactory
 
 _RESPONSES = pa.schema(
     [
@@ -33,45 +35,52 @@ _RESPONSES = pa.schema(
         ("body", pa.binary()),
     ]
 )
-_RESPONSES_DDL = (
-    "endpoint string, fetch_id bigint, connection_id bigint, table_name string, requested_at timestamp, "
-    "elapsed_ms int, http_status int, body binary"
-)
 _MAX_PENDING_BYTES = 32 << 20
 
+# A response is stored as one value, which Spark limits to 2 GB.
+MAX_BODY_BYTES = 1 << 30
+
+
+def _body(response: requests.Response) -> bytes:
+    body = bytearray()
+    for piece in response.iter_content(1 << 20):
+        body += piece
+        if len(body) > MAX_BODY_BYTES:
+            raise SourceError("the response is too large for the log; ingest this group through the data source")
+    return bytes(body)
+
 
-def _respond(service: Service, connection: Connection, endpoint: str, table: str | None) -> dict[str, Any]:
-    started = time.time_ns()
+def _ask(service: Service, endpoint: str, table: str | None) -> tuple[int | None, bytes]:
+    """The status and body of the response, or no status and the reason why there is none."""
     try:
         with service.request(endpoint, table) as response:
-            status, body = response.status_code, response.content
-        if status >= 400:
-            body = connection.hide_token(body.decode(errors="replace")).encode()
+            status, body = response.status_code, _body(response)
     except SourceError as error:
-        status, body = None, str(error).encode()
-    elapsed_ms = (time.time_ns() - started) // 10**6
-    return dict(endpoint=endpoint, requested_at=started // 1000, elapsed_ms=elapsed_ms, http_status=status, body=body)
+        return None, str(error).encode()
+    return status, body if status < 400 else service.connection.hide_token(body.decode(errors="replace")).encode()
 
 
-def _visit(visits: DataFrame, endpoints: list[str], parallelism: int, new_session: SessionFactory | None) -> DataFrame:
-    """Ask ``endpoints`` in turn for every row, up to the first that fails."""
+def _responses(visit: dict[str, Any], endpoints: list[str], new_session: SessionFactory | None) -> Iterator[dict]:
+    """Ask ``endpoints`` in turn, up to the first that fails."""
+    connection = Connection.from_options(visit)
+    origin = {name: visit[name] for name in ("fetch_id", "connection_id", "table_name")}
+    with closing(Service(connection, new_session)) as service:
+        for endpoint in endpoints:
+            started = time.time_ns()
+            status, body = _ask(service, endpoint, visit["table_name"])
+            times = dict(requested_at=started // 1000, elapsed_ms=(time.time_ns() - started) // 10**6)
+            yield dict(origin, endpoint=endpoint, http_status=status, body=body, **times)
+            if status is None or status >= 400:
+                return
 
-    def responses(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-        for visit in (row for batch in batches for row in batch.to_pylist()):
-            connection = Connection.from_options({name: value for name, value in visit.items() if value is not None})
-            origin = {name: visit[name] for name in ("fetch_id", "connection_id", "table_name")}
-            with closing(Service(connection, new_session)) as service:
-                for endpoint in endpoints:
-                    response = _respond(service, connection, endpoint, visit["table_name"])
-                    yield origin | response
-                    if response["http_status"] is None or response["http_status"] >= 400:
-                        break
 
+def _visit(visits: DataFrame, endpoints: list[str], parallelism: int, new_session: SessionFactory | None) -> DataFrame:
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for response in responses(batches):
-            pending.append(response)
-            size += len(response["body"])
+        for visit in (row for batch in batches for row in batch.to_pylist()):
+            for response in _responses(visit, endpoints, new_session):
+                pending.append(response)
+                size += len(response["body"])
             if size >= _MAX_PENDING_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, _RESPONSES)
                 pending, size = [], 0
@@ -79,7 +88,8 @@ def _visit(visits: DataFrame, endpoints: list[str], parallelism: int, new_sessio
 
     # Ids are drawn in the task that stores the responses, so a task that runs again cannot leave two of a kind.
     spread = visits.repartition(parallelism, "connection_id", "table_name")
-    return spread.withColumn("fetch_id", F.monotonically_increasing_id()).mapInArrow(fetch, _RESPONSES_DDL)
+    numbered = spread.withColumn("fetch_id", F.monotonically_increasing_id())
+    return numbered.mapInArrow(fetch, from_arrow_schema(_RESPONSES))
 
 
 def crawl(

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from snapdock.functions.types import DeclaredColumn, declare, declare_all, spark_schema, type_name
+from snapdock.functions.types import Declarations, DeclaredColumn, declare_all, spark_schema
+from snapdock.sources.connection import SourceError
 from snapdock.sources.group import TableGroup
-from snapdock.sources.transport import SessionFactory, SourceError
+from snapdock.sources.transport import SessionFactory
 
 FORMAT = "snapshot"
 SNAPSHOT_ID = "_snapshot_id"
@@ -57,8 +58,7 @@ class _TableScan:
         self.table = options["table"]
         self.parallelism = int(options.get("parallelism", 1))
         self.tagged = options.get("relation") == "snapshots"
-        fields = schema.fields[:-1] if self.tagged else schema.fields
-        self.columns = [declare(field.name, type_name(field.dataType), field.nullable) for field in fields]
+        self.columns = declare_all(schema[:-1] if self.tagged else schema)
 
     def split(self, generation: int) -> list[_Parts]:
         sizes = self.group.parts(self.table, generation)
@@ -193,7 +193,7 @@ def table_schema(spark: SparkSession, options: Mapping[str, Any], table: str) ->
 
 
 def snapshot_scan(
-    spark: SparkSession, options: Mapping[str, Any], table: str, columns: Iterable[tuple] | None = None
+    spark: SparkSession, options: Mapping[str, Any], table: str, columns: Declarations | None = None
 ) -> DataFrame:
     """One table under its declared schema. Every query on it is a fresh, full read.
 

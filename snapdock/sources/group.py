@@ -17,10 +17,10 @@ import pyarrow as pa
 from snapdock.functions.documents import DEFAULT_INGESTION_TYPE
 from snapdock.functions.types import DeclaredColumn, declare
 from snapdock.sources.conform import plain
-from snapdock.sources.connection import Connection, flag
+from snapdock.sources.connection import Connection, SourceError, flag
 from snapdock.sources.ipc import DECODING_ERRORS, UNTERMINATED, ArrowStream
 from snapdock.sources.render import fit
-from snapdock.sources.transport import SessionFactory, SourceError, open_transport
+from snapdock.sources.transport import SessionFactory, open_transport
 
 logger = logging.getLogger(__name__)
 

@@ -12,6 +12,7 @@ from typing import BinaryIO
 import pyarrow as pa
 
 EMPTY, WHOLE, UNTERMINATED, CORRUPT = "empty", "whole", "unterminated", "corrupt"
+SOUND = (EMPTY, WHOLE)
 
 DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 

@@ -31,6 +31,7 @@ from snapdock.sources.connection import (
     REFUSED_HINT,
     REFUSED_STATUS,
     Connection,
+    SourceError,
 )
 from snapdock.storage import Folder
 from snapdock.version import __version__
@@ -41,10 +42,6 @@ PART_PATTERN = "part-*.arrows"
 SessionFactory = Callable[[], requests.Session]
 
 
-class SourceError(RuntimeError):
-    """The source could not be reached, refused a request, or sent something that cannot be used."""
-
-
 def path_segment(table: str) -> str:
     """A table name as one segment of a URL or a file path."""
     if table in UNREQUESTABLE_NAMES:
@@ -56,7 +53,7 @@ class Service:
     """A table group behind HTTP. Its reads are live: each one is a new snapshot, in one piece."""
 
     def __init__(self, connection: Connection, new_session: SessionFactory | None = None):
-        self._connection = connection
+        self.connection = connection
         self._session = (new_session or requests.Session)()
 
     def close(self) -> None:
@@ -65,7 +62,7 @@ class Service:
     @contextmanager
     def request(self, endpoint: str, table: str | None = None) -> Iterator[requests.Response]:
         """The streamed response, whatever its status. Failures on the wire, also in mid-body, raise SourceError."""
-        connection = self._connection
+        connection = self.connection
         route = ["tables"] if table is None else ["tables", path_segment(table), endpoint]
         url = "/".join(filter(None, [connection.base_url, connection.api_path.strip("/"), *route]))
         headers = {
@@ -79,7 +76,7 @@ class Service:
                 url, headers=headers, auth=self._authorize, verify=connection.verify_ssl, timeout=timeout, stream=True
             ) as response:
                 yield response
-        except (requests.RequestException, urllib3.exceptions.HTTPError) as error:
+        except (requests.RequestException, urllib3.exceptions.HTTPError, UnicodeError) as error:
             raise SourceError(connection.hide_token(f"no complete response from {url}: {error}")) from None
 
     def document(self, endpoint: str, table: str | None = None) -> bytes:
@@ -101,14 +98,14 @@ class Service:
             yield body
 
     def _authorize(self, request: requests.PreparedRequest) -> requests.PreparedRequest:
-        token = self._connection.token
+        token = self.connection.token
         if not (token.isascii() and token.isprintable()):
             raise SourceError("the token holds characters that a header cannot carry")
         request.headers["Authorization"] = f"Bearer {token}"
         return request
 
     def _answered(self, response: requests.Response) -> requests.Response:
-        status, hide = response.status_code, self._connection.hide_token
+        status, hide = response.status_code, self.connection.hide_token
         if status < 400:
             return response
         detail = REFUSED_HINT if status == REFUSED_STATUS else hide(response.text)[:ERROR_DETAIL_LENGTH]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdock.functions.time import utc_hour
-from snapdock.operators.payloads import decode_arrow, inspect_reads, rejected_bodies
+from snapdock.operators.decode import decode_arrow
+from snapdock.operators.payloads import inspect_reads, rejected_bodies
 from snapdock.operators.responses import (
     READ_COLUMNS,
     RESOLVED_COLUMNS,
@@ -61,7 +62,8 @@ def stream_snapshot_archive(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.fresh(spark)
     reads = stream_table(spark, data_dir, "read_responses").where("table_name = 'Customers'").where(answered())
     origin = ["fetch_id", "connection_id", "requested_at"]
-    rows = decode_arrow(first_deliveries(reads.select(*origin, "body")), "body", ARCHIVED_CUSTOMER_COLUMNS)
+    payloads = first_deliveries(reads.select(*origin, "body"))
+    rows = decode_arrow(payloads, "body", ARCHIVED_CUSTOMER_COLUMNS, strict=False)
     archive = (warehouse.folder / "customer_archive").location
     drain(rows.writeStream.format("parquet").option("path", archive), warehouse, "customer_archive")
     return (

@@ -7,9 +7,8 @@ import pyarrow as pa
 import pytest
 
 from snapdock.functions.types import declare_all
-from snapdock.sources.connection import Connection
+from snapdock.sources.connection import Connection, SourceError
 from snapdock.sources.group import TableGroup
-from snapdock.sources.transport import SourceError
 from tests.helpers import arrow_stream
 from tests.stub_service import BASE_URL, OPTIONS, TOKEN
 

@@ -14,7 +14,7 @@ from snapdock.plans.ingestion.source import IngestionError, ingest_and_measure,
 from snapdock.plans.payloads.scans import balance_by_segment
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sources import datasource
-from snapdock.sources.transport import SourceError
+from snapdock.sources.connection import SourceError
 from snapdock.streaming.snapshots import refresh_from_source
 from tests.helpers import arrow_stream, assert_same_rows, rows_of
 from tests.stub_service import BASE_URL, OPTIONS, TOKEN

@@ -15,6 +15,7 @@ from snapdock.plans.ingestion import groups, tables
 from snapdock.plans.monitoring import health
 from snapdock.plans.payloads import checks, scans
 from snapdock.sinks.targets import Targets
+from snapdock.sources import crawler
 from tests import brute_force, odd_tables
 from tests.helpers import arrow_stream, assert_same_rows, frozen, rows_of, stored_rows
 from tests.stub_service import BASE_URL, TOKEN
@@ -188,6 +189,7 @@ def test_live_ingestion_asks_once_per_table_and_stores_no_token(spark, service,
         dict(connection_id=2, base_url=BASE_URL, token="made-up-revoked-token"),
         dict(connection_id=3, base_url=BASE_URL, token=""),
         dict(connection_id=4, base_url="///", token=TOKEN),
+        dict(connection_id=5, base_url="https://[no-address", token=TOKEN),
     ]
     data_dir = odd_tables.write(tmp_path / "connections", {"source_connections": connections})
     service.serve_listing("fin/Rates", "fin/Rates", "down", "error", "..")
@@ -198,7 +200,7 @@ def test_live_ingestion_asks_once_per_table_and_stores_no_token(spark, service,
 
     report = groups.ingest_group_live(spark, data_dir, warehouse, service.session)
     outcomes = [(1, "fin/Rates", None), (1, "down", "metadata"), (1, "error", "read"), (1, "..", "schema")]
-    outcomes += [(2, None, "listing"), (3, None, "options"), (4, None, "listing")]
+    outcomes += [(2, None, "listing"), (3, None, "options"), (4, None, "listing"), (5, None, "listing")]
     assert_same_rows(report.select("connection_id", "table_name", "failed_step"), outcomes)
     assert ids(warehouse, "fin/Rates") == [1, 2]
     own = [request for request in service.requests() if request["Authorization"] == f"Bearer {TOKEN}"]
@@ -209,3 +211,13 @@ def test_live_ingestion_asks_once_per_table_and_stores_no_token(spark, service,
     service.serve("tables/fin%2FRates/read", arrow_stream({"Id": [3]}))
     groups.ingest_group_live(spark, data_dir, warehouse, service.session)
     assert ids(warehouse, "fin/Rates") == [3]
+
+
+def test_a_response_too_large_for_the_log_fails_its_table_alone(spark, service, warehouse, recorder, monkeypatch):
+    monkeypatch.setattr(crawler, "MAX_BODY_BYTES", 2000)
+    service.serve_listing("small", "large")
+    for name, size in (("small", 1), ("large", 1000)):
+        service.serve_table(name, [("Id", "long")], arrow_stream({"Id": list(range(size))}))
+    report = groups.ingest_group_live(spark, str(recorder.folder), warehouse, service.session)
+    assert_same_rows(report.select("table_name", "failed_step"), [("small", None), ("large", "read")])
+    assert "too large" in report.where("status = 'failed'").first().error

@@ -7,13 +7,16 @@ from itertools import combinations, groupby
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapdock.functions import documents
 from snapdock.functions.names import legal_name, target_name
 from snapdock.functions.types import declare, is_storable, known_type_sql, storable_sql
 from snapdock.operators import joins, payloads, sequences
 from snapdock.operators.declarations import apply_schema, check_not_null, check_primary_key
+from snapdock.operators.decode import decode_arrow
 from snapdock.operators.hierarchy import follow_to_roots
 from snapdock.operators.keys import minimal_keys
 from snapdock.operators.responses import error_text
@@ -119,7 +122,8 @@ def test_payloads_decode_alike_however_they_are_batched(spark, monkeypatch):
 
     def results():
         measures = payloads.rejected_bodies(), payloads.column_values(), payloads.row_texts("rows")
-        decoded = payloads.decode_arrow(reads.coalesce(1), "body", [("word", "string"), ("n", "byte")], "row_no")
+        columns = [("word", "string"), ("n", "byte")]
+        decoded = decode_arrow(reads.coalesce(1), "body", columns, strict=False, row_number="row_no")
         return rows_of(payloads.inspect_reads(reads.coalesce(1), ["id"], *measures, keep_body=True)), rows_of(decoded)
 
     at_once = results()
@@ -128,6 +132,29 @@ def test_payloads_decode_alike_however_they_are_batched(spark, monkeypatch):
     assert len(at_once[1]) == 72 and all(n == row_no for *_, n, row_no in at_once[1])
 
 
+def test_files_of_payloads_decode_under_a_spark_schema(spark, tmp_path):
+    (tmp_path / "a.arrows").write_bytes(arrow_stream({"tags": [["x"], None], "Rate.Value": [1, 2]}))
+    (tmp_path / "empty.arrows").write_bytes(b"")
+    files = spark.read.format("binaryFile").load(str(tmp_path)).selectExpr("'a' AS `file.name`", "content")
+    rows = decode_arrow(files, "content", StructType.fromDDL("`Rate.Value` double not null, tags string, absent date"))
+    assert rows.columns == ["file.name", "Rate.Value", "tags", "absent"]
+    assert_same_rows(rows, [("a", 1.0, '["x"]', None), ("a", 2.0, None, None)])
+
+
+@pytest.mark.parametrize(
+    "body, message",
+    [
+        (arrow_stream({"n": [1]})[:-8], "unterminated"),
+        (arrow_stream({"n": [300]}), "no byte"),
+        (arrow_stream({"other": [1]}), "required"),
+    ],
+    ids=["cut off", "overflow", "missing"],
+)
+def test_strict_decoding_loses_nothing_silently(spark, body, message):
+    with pytest.raises(PythonException, match=message):
+        decode_arrow(spark.createDataFrame([(body,)], "body binary"), "body", [("n", "byte", False)]).collect()
+
+
 @pytest.fixture(scope="module")
 def requests(spark):
     """Requests of two keys, with crowded hours, hours of one request and long runs of failures."""
