@@ -31,42 +31,54 @@ def _z_score(value: str, past: str, slack: float, n_rows: str = "n_rows") -> str
     return let("past", past, let("usual", array_median("past"), score))
 
 
-def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
-    """Score every good read against the table's own last few reads; later reads never influence it.
+def _features(reads: DataFrame) -> DataFrame:
+    """Per good read: ``n_rows``, the share of ``nulls`` by column, and the ``change_rate`` of its rows.
 
-    Three things are watched: the row count, each column's share of nulls, and the share of rows that changed since
-    the read before, which is estimated from a bottom-k sketch of row hashes. Each gets a robust z-score from the
-    median and the median absolute deviation of its past, so one bad snapshot does not move the norm. ``score`` is the
-    greatest of them and ``reason`` names it. The ``verdict`` is ``new``, ``normal`` or ``anomalous``.
+    The rate is estimated from bottom-k sketches of row hashes, against the last two reads with the same columns. The
+    nearer of them counts, so the return from one bad snapshot raises no alarm.
     """
-    features = once(
-        good_reads(reads, READ_COLUMNS, column_summaries(), row_texts("rows")).selectExpr(
-            *READ_COLUMNS,
-            "n_rows",
-            "transform(payload_columns, c -> struct(c.name AS name, try_divide(c.n_nulls, n_rows) AS share)) AS nulls",
-            f"slice(sort_array(array_distinct(transform(rows, row -> xxhash64(row)))), 1, {SKETCH_SIZE}) AS sketch",
-        )
+    measured = good_reads(reads, READ_COLUMNS, column_summaries(), row_texts("rows")).selectExpr(
+        *READ_COLUMNS,
+        "n_rows",
+        "transform(payload_columns, c -> struct(c.name AS name, try_divide(c.n_nulls, n_rows) AS share)) AS nulls",
+        "xxhash64(sort_array(payload_columns.name)) AS layout",
+        f"slice(sort_array(array_distinct(transform(rows, row -> xxhash64(row)))), 1, {SKETCH_SIZE}) AS sketch",
     )
-    # Of the two reads before, the nearer in content counts, so the return from one bad snapshot raises no alarm.
-    sample = f"slice(sort_array(array_union(sketch, earlier)), 1, {SKETCH_SIZE})"
-    shared = "size(array_intersect(sample, array_intersect(sketch, earlier)))"
+    sample = f"slice(sort_array(array_union(sketch, h.sketch)), 1, {SKETCH_SIZE})"
+    shared = "size(array_intersect(sample, array_intersect(sketch, h.sketch)))"
     distance = let("sample", sample, f"1 - {shared} / size(sample)")
-    change_rate = f"array_min(transform(history, earlier -> if(n_rows > 0 AND size(earlier) > 0, {distance}, null)))"
-    features = with_history(features, SOURCE_TABLE, F.col("sketch"), 2).selectExpr(
-        *READ_COLUMNS, "n_rows", "map_from_entries(nulls) AS nulls", f"{change_rate} AS change_rate"
+    comparable = "filter(history, h -> h.layout = layout AND h.n_rows > 0 AND n_rows > 0)"
+    return with_history(once(measured), SOURCE_TABLE, F.struct("n_rows", "layout", "sketch"), 2).selectExpr(
+        *READ_COLUMNS,
+        "n_rows",
+        "map_from_entries(nulls) AS nulls",
+        f"array_min(transform({comparable}, h -> {distance})) AS change_rate",
     )
-    scored = with_history(features, SOURCE_TABLE, F.struct("n_rows", "nulls", "change_rate"), HISTORY_READS)
 
-    volume = _z_score("log1p(n_rows)", "transform(history, h -> log1p(h.n_rows))", _ROW_COUNT_SLACK, "usual_rows")
+
+def score_snapshots(reads: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
+    """Score every good read against the table's own last few reads; later reads never influence it.
+
+    The row count, each column's share of nulls and the share of changed rows each get a robust z-score, from the
+    median and the median absolute deviation of their past, so one bad snapshot does not move the norm. ``score`` is
+    the greatest of them. The ``verdict`` is ``new``, ``normal`` or ``anomalous``, and ``reason`` explains an alarm.
+    """
+    volume = _z_score("log1p(n_rows)", "transform(sizes, n -> log1p(n))", _ROW_COUNT_SLACK, "usual_rows")
     change = _z_score("change_rate", "history.change_rate", _CHANGE_RATE_SLACK)
-    nulls = _z_score("c.value", "transform(history, h -> try_element_at(h.nulls, c.key))", _NULL_SHARE_SLACK)
+    # A column that a payload lacks would land as nulls, and so it counts, now as in the past.
+    share = "coalesce(try_element_at({0}nulls, name), if({0}n_rows > 0, 1D, null))"
+    nulls = _z_score(share.format(""), f"transform(history, h -> {share.format('h.')})", _NULL_SHARE_SLACK)
+    names = "array_union(map_keys(nulls), coalesce(map_keys(try_element_at(history, -1).nulls), array()))"
     worst = f"""array_max(concat(
         array(struct(abs({volume}) AS score, 'row count' AS reason),
               struct({change} AS score, 'change rate' AS reason)),
-        transform(map_entries(nulls), c -> struct({nulls} AS score, concat('nulls in ', c.key) AS reason))))"""
+        transform({names}, name -> struct({nulls} AS score, concat('nulls in ', name) AS reason))))"""
     alarm = f"worst.score > {alarm_score}"
     return (
-        scored.withColumn("usual_rows", F.expr(array_median("history.n_rows")))
+        with_history(_features(reads), SOURCE_TABLE, F.struct("n_rows", "nulls", "change_rate"), HISTORY_READS)
+        # An empty snapshot may be a lost body, so it is no measure for one that has rows.
+        .withColumn("sizes", F.expr("filter(history.n_rows, n -> n > 0 OR n_rows = 0)"))
+        .withColumn("usual_rows", F.expr(array_median("sizes")))
         .withColumn("worst", F.expr(worst))
         .selectExpr(
             "fetch_id",

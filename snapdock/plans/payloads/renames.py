@@ -69,7 +69,8 @@ def match_renames(schemas: DataFrame, reads: DataFrame) -> DataFrame:
 
     A dropped and an added column are compared only if they share a clue. Their ``score`` blends the overlap of their
     values with the likeness of their names, types and positions. They are one renamed column if each is the
-    other's best match and the score is above one half.
+    other's best match and the score is at least one half. Where a side has no values, ``value_overlap`` is null and
+    the same type in the same place is enough.
     """
     columns = materialize(_with_clues(materialize(_changed_columns(schemas, reads)), reads))
     old, new = (columns.where(F.col("is_new") == is_new) for is_new in (False, True))
@@ -87,7 +88,7 @@ def match_renames(schemas: DataFrame, reads: DataFrame) -> DataFrame:
     ranks = [F.row_number().over(Window.partitionBy("pair", side).orderBy(*best_first)) for side in ("old", "new")]
     renames = (
         shared.withColumn("score", F.expr(score))
-        .where(F.col("score") > RENAME_SCORE)
+        .where(F.col("score") >= RENAME_SCORE)
         .withColumn("rank", F.greatest(*ranks))
         .where("rank = 1")
         .selectExpr("*", "stack(2, false, old, true, new) AS (is_new, column)")

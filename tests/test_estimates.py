@@ -179,6 +179,15 @@ def test_damaged_snapshots_are_flagged_and_normal_ones_are_not(spark, tmp_path):
     assert sum(flagged[fetch_id] == reason for fetch_id, reason in damaged.items()) >= 0.8 * len(damaged)
 
 
+def test_a_new_or_stray_column_or_a_first_filling_is_normal_and_a_lost_column_is_not(spark, tmp_path):
+    ids = list(range(50))
+    snapshots = [{"id": ids[:0]}, {"id": ids}, {"id": ids}, {"id": ids, "stray": ids}]
+    snapshots += [{"id": ids, "new": ids}] * 3 + [{"new": ids}]
+    reads = [dict(fetch(0, number), body=arrow_stream(columns)) for number, columns in enumerate(snapshots)]
+    scored = anomalies.snapshot_anomaly_model(spark, odd_tables.write(tmp_path, {"read_responses": reads}))
+    assert rows_of(scored.where("verdict = 'anomalous'").select("fetch_id", "reason")) == [(7, "nulls in id")]
+
+
 def test_every_odd_read_gets_a_verdict(spark, odd_dir):
     scored = anomalies.snapshot_anomaly_model(spark, odd_dir).collect()
     assert sorted(row.fetch_id for row in scored) == sorted(read.id for read in brute_force.load(odd_dir).good_reads)
@@ -191,6 +200,8 @@ def test_renames_are_told_from_drops_and_additions(spark, tmp_path):
     cases = [
         ({"Id": ids, "Note": words}, {"Comment": words[::-1], "Id": ids}, [("renamed", "Note", "Comment")]),
         ({"Zip": ids}, {"ZipCode": list(map(str, ids))}, [("renamed", "Zip", "ZipCode")]),
+        ({"Note": words}, {"Comment": nothing}, [("renamed", "Note", "Comment")]),
+        ({"Note": ids}, {"Comment": nothing}, [("dropped", "Note", None), ("added", None, "Comment")]),
         ({"Label": nothing}, {"label": nothing}, [("renamed", "Label", "label")]),
         ({"Active": flags}, {"IsActive": flags}, [("renamed", "Active", "IsActive")]),
         ({"a": words, "b": other}, {"c": other, "d": words}, [("renamed", "a", "d"), ("renamed", "b", "c")]),
