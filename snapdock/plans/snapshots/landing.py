@@ -40,24 +40,25 @@ def land_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def refresh_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the table ``stock`` snapshot by snapshot, and report what it held after each logged attempt.
 
-    A complete snapshot replaces the contents, even with nothing. An unfinished one leaves them as they were.
+    A complete snapshot replaces the contents, even with nothing. An unfinished one leaves them as they were. Each
+    version is measured once, as it was written, and its figures are kept in ``stock_figures``.
     """
-    log, stock = SnapshotLog.stored(spark, data_dir), read_table(spark, data_dir, "stock_snapshots")
-    target = land_in_turn(stock, log.complete_ids, (warehouse or Warehouse.fresh(spark)).table("stock"))
-    # The figures are taken from what was written, not from the source.
-    held = (
-        reduce(DataFrame.union, map(target.read, target.versions()))
-        .groupBy(F.col("snapshot_id").alias("held_snapshot_id"))
-        .agg(F.count("*").alias("n_rows"), F.sum("quantity").alias("total_quantity"))
-    )
-    snapshot_id = F.col("snapshot_id")
+    log, warehouse = SnapshotLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    target = land_in_turn(read_table(spark, data_dir, "stock_snapshots"), log.complete_ids, warehouse.table("stock"))
+    figures = warehouse.table("stock_figures")
+    if unmeasured := [version for version in target.versions() if version > figures.properties().get("measured", 0)]:
+        written = reduce(DataFrame.union, map(target.read, unmeasured))
+        totals = written.groupBy(F.col("snapshot_id").alias("held_snapshot_id")).agg(
+            F.count("*").alias("n_rows"), F.sum("quantity").alias("total_quantity")
+        )
+        figures.append(totals, measured=unmeasured[-1])
     attempts = read_table(spark, data_dir, "snapshot_log").select(
         "snapshot_id",
         F.when(F.col("complete"), "replaced").otherwise("kept").alias("outcome"),
-        log.complete_at_or_before(snapshot_id).alias("held_snapshot_id"),
+        log.complete_at_or_before(F.col("snapshot_id")).alias("held_snapshot_id"),
     )
-    figures = attempts.join(held, "held_snapshot_id", "left").fillna(0, ["n_rows", "total_quantity"])
-    return figures.select(*attempts.columns, "n_rows", "total_quantity")
+    report = attempts.join(figures.read(), "held_snapshot_id", "left").fillna(0, ["n_rows", "total_quantity"])
+    return report.select(*attempts.columns, "n_rows", "total_quantity")
 
 
 def with_dispositions(rows: DataFrame, key: list[str], required: list[str]) -> DataFrame:

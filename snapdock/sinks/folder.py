@@ -21,9 +21,12 @@ DEFAULT_PART_BYTES = 128 << 20
 class GroupPublisher:
     """Writes the listing, the documents and the snapshots of one group. Each table has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, location: str, part_bytes: int = DEFAULT_PART_BYTES):
+    def __init__(
+        self, spark: SparkSession, location: str, part_bytes: int = DEFAULT_PART_BYTES, compression: str | None = "zstd"
+    ):
         self._root = resolve(spark, location)
         self._part_bytes = part_bytes
+        self._compression = compression
 
     @property
     def options(self) -> dict[str, str]:
@@ -45,7 +48,7 @@ class GroupPublisher:
         """Add ``rows`` as the table's newest snapshot and return its generation. ``types`` overrides declared types."""
         folder = table_folder(self._root, table)
         generation = max(generations(folder), default=0) + 1
-        parts = _write_parts(rows, (folder / str(generation)).make(), self._part_bytes)
+        parts = _write_parts(rows, (folder / str(generation)).make(), self._part_bytes, self._compression)
         declared = {field.name: type_name(field.dataType) for field in rows.schema} | dict(types or {})
         columns = [{"name": name, "type": declared[name], "nullable": name not in required} for name in declared]
         properties = dict(
@@ -57,15 +60,15 @@ class GroupPublisher:
         return generation
 
 
-def _write_parts(rows: DataFrame, folder: Folder, part_bytes: int) -> dict[str, int]:
+def _write_parts(rows: DataFrame, folder: Folder, part_bytes: int, compression: str | None) -> dict[str, int]:
     """Write Arrow stream files from every task. Only the files of the attempts that Spark accepted are returned."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = iter(batches)
+        batches, options = iter(batches), pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
         for first in batches:
             name = f"part-{unique_name()}.arrows"
             with folder.create(name) as file:
-                with pa.ipc.new_stream(file, first.schema) as writer:
+                with pa.ipc.new_stream(file, first.schema, options=options) as writer:
                     for batch in chain([first], batches):
                         writer.write_batch(batch)
                         if file.tell() >= part_bytes:

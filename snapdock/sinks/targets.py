@@ -37,11 +37,11 @@ class Targets:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._manifest = warehouse.table("targets")
+        self.manifest = warehouse.table("targets")
 
     def held(self) -> DataFrame:
         """One row per target: the read that it holds, its key, columns and file, and the values that did not fit."""
-        return self._manifest.read()
+        return self.manifest.read()
 
     def land(self, snapshots: DataFrame, reads: DataFrame | None = None) -> None:
         """Replace each source table's target with its snapshot, unless it holds the same or a newer one.
@@ -53,7 +53,7 @@ class Targets:
         absent = {name: F.lit(None).cast(ddl) for name, ddl in _DECLARATIONS.items() if name not in snapshots.columns}
         carried = [*SOURCE_TABLE, "fetch_id", "requested_at", *_DECLARATIONS, *(["body"] if reads is None else [])]
         due = snapshots.withColumns(absent).select(*carried)
-        held = self.held() if self._manifest.exists() else None
+        held = self.held() if self.manifest.exists() else None
         if held is not None:
             due = newer_than(due, held, SOURCE_TABLE)
         files = _parquet_files(self._warehouse.folder / "target_files" / unique_name())
@@ -70,7 +70,7 @@ class Targets:
             "ingestion_type",
             "file.*",
         )
-        self._manifest.replace(landed if held is None else newest(held.unionByName(landed), SOURCE_TABLE))
+        self.manifest.replace(landed if held is None else newest(held.unionByName(landed), SOURCE_TABLE))
 
     def read(self, connection_id: int, table_name: str) -> DataFrame:
         """The rows of one target, in its declared columns and resolved types."""
@@ -88,9 +88,9 @@ class Targets:
 
     def superseded(self, keep: int = 2) -> DataFrame:
         """The ``location`` of each file that none of the last ``keep`` landings holds, for your storage clean-up."""
-        versions, keep = self._manifest.versions(), max(keep, 1)
-        files = [self._manifest.read(version).select("location").dropna() for version in versions]
-        return reduce(DataFrame.union, files).subtract(reduce(DataFrame.union, files[-keep:]))
+        versions = filter(self.manifest.is_intact, self.manifest.versions())
+        files = [self.manifest.read(version).select("location").dropna() for version in versions]
+        return reduce(DataFrame.union, files).subtract(reduce(DataFrame.union, files[-max(keep, 1) :]))
 
     def _target(self, connection_id: int, table_name: str) -> Row:
         is_wanted = (F.col("connection_id") == connection_id) & (F.col("table_name") == table_name)

@@ -83,6 +83,10 @@ class Table:
     def versions(self) -> list[int]:
         return sorted(int(name.removesuffix(".json")) for name in self._log.sizes() if name.endswith(".json"))
 
+    def is_intact(self, version: int) -> bool:
+        """False once a storage clean-up has removed rows of this version."""
+        return all(self._folder.has(part) for part in self._entry(version)["parts"])
+
     def exists(self) -> bool:
         return bool(self.versions())
 

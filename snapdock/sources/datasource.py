@@ -26,7 +26,7 @@ FORMAT = "snapshot"
 SNAPSHOT_ID = "_snapshot_id"
 
 MAX_PARTITION_BYTES = 128 << 20
-MIN_PARTITION_BYTES = 4 << 20
+MIN_PARTITION_BYTES = 1 << 20
 TABLES_PER_PARTITION = 16
 
 CATALOG_SCHEMAS = {

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from snapdock.sinks.warehouse import Warehouse
+from snapdock.sinks.warehouse import Table, Warehouse
 
 
 def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
@@ -21,6 +22,18 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
         query.stop()
 
 
+def drain_into(
+    table: Table, stream: DataFrame, write_batch: Callable[[DataFrame, int | None], Any], mode: str = "append"
+) -> None:
+    """Hand each new batch, with its id, to a function that writes ``table``. After a crash it may get one again.
+
+    If nothing has ever arrived, it gets an empty batch without an id, so that the table exists with its columns.
+    """
+    drain(stream.writeStream.outputMode(mode).foreachBatch(write_batch), table.warehouse, table.name)
+    if not table.exists():
+        write_batch(stream.sparkSession.createDataFrame([], stream.schema), None)
+
+
 def first_deliveries(responses: DataFrame) -> DataFrame:
     """A stream with each response once. There is no watermark, since a copy may come any time later.
 

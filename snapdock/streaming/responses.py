@@ -23,7 +23,7 @@ from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS
 from snapdock.sources.tables import spread, stream_table
 from snapdock.storage import materialize
-from snapdock.streaming.common import drain, first_deliveries
+from snapdock.streaming.common import drain, drain_into, first_deliveries
 
 ARCHIVED_CUSTOMER_COLUMNS = [
     ("Id", "long"),
@@ -44,14 +44,14 @@ def stream_group_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.fresh(spark)
     targets, quarantine = Targets(warehouse), warehouse.table("quarantined_reads")
 
-    def land(batch: DataFrame, _: int) -> None:
+    def land(batch: DataFrame, _: int | None) -> None:
         batch = spread(batch, "fetch_id")
         verdicts = materialize(inspect_reads(batch, READ_COLUMNS, rejected_bodies()))
         reason = ["http_status", failure_kind().alias("kind"), F.col("rejected_body").alias("body")]
         quarantine.add_missing(once(verdicts.where("NOT good").select(*READ_COLUMNS, *reason)), ["fetch_id"])
         targets.land(newest(verdicts.where("good").select(*READ_COLUMNS), SOURCE_TABLE), batch)
 
-    drain(stream_table(spark, data_dir, "read_responses").writeStream.foreachBatch(land), warehouse, "group_ingest")
+    drain_into(targets.manifest, stream_table(spark, data_dir, "read_responses"), land)
     return targets.held().selectExpr(
         *SOURCE_TABLE, "fetch_id AS held_fetch_id", "requested_at AS held_at", "n_rows", "size(columns) AS n_columns"
     )
@@ -100,8 +100,7 @@ def stream_read_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse
         .agg(*map(F.expr, figures))
     )
     # The whole result is one row per hour, so each batch simply replaces the table.
-    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda hours, _: table.replace(hours))
-    drain(writer, warehouse, table.name)
+    drain_into(table, counts, lambda hours, _: table.replace(hours), mode="complete")
     return table.read()
 
 
@@ -115,10 +114,10 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
     responses = first_deliveries(stream_table(spark, data_dir, "schema_responses").where(answered()))
     schemas = usable_schemas(responses).selectExpr(*READ_COLUMNS, RESOLVED_COLUMNS)
 
-    def register(batch: DataFrame, batch_id: int) -> None:
+    def register(batch: DataFrame, batch_id: int | None) -> None:
         order = "struct(requested_at, fetch_id)"
         seen = batch.selectExpr(*version, f"{order} AS first", f"{order} AS last", "1L AS n_responses")
-        if registry.properties().get("batch_id") == batch_id:
+        if registry.properties() == {"batch_id": batch_id}:
             # The batch is in the registry already. It is still run, for Spark to record its ids as seen.
             seen.write.format("noop").mode("append").save()
             return
@@ -126,7 +125,7 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
         totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_responses").alias("n_responses")]
         registry.replace(merged.agg(*totals), batch_id=batch_id)
 
-    drain(schemas.writeStream.foreachBatch(register), warehouse, registry.name)
+    drain_into(registry, schemas, register)
     table = Window.partitionBy(*SOURCE_TABLE)
     return registry.read().select(
         *SOURCE_TABLE,

@@ -18,7 +18,7 @@ from snapdock.operators.snapshots import SnapshotLog, changes, rows_of
 from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.sources.datasource import snapshot_stream
 from snapdock.sources.tables import ACCOUNT_KEY, ACCOUNT_VALUES, stream_table
-from snapdock.streaming.common import drain
+from snapdock.streaming.common import drain_into
 
 
 def _receive(rows: DataFrame, oldest_needed: int | None, target: Table) -> Table:
@@ -26,16 +26,16 @@ def _receive(rows: DataFrame, oldest_needed: int | None, target: Table) -> Table
     inbox = target.warehouse.table(f"{target.name}_inbox")
     is_needed = F.lit(True) if oldest_needed is None else F.col("snapshot_id") >= oldest_needed
 
-    def take_in(batch: DataFrame, batch_id: int) -> None:
+    def take_in(batch: DataFrame, batch_id: int | None) -> None:
         held, progress = inbox.properties(), {"batch_id": batch_id, "oldest_needed": oldest_needed}
-        if held.get("batch_id") == batch_id:
+        if held and held["batch_id"] == batch_id:
             return
         if held and held["oldest_needed"] != oldest_needed:
             inbox.replace(inbox.read().where(is_needed).union(batch), **progress)
         else:
             inbox.append(batch, **progress)
 
-    drain(rows.where(is_needed).writeStream.foreachBatch(take_in), target.warehouse, inbox.name)
+    drain_into(inbox, rows.where(is_needed), take_in)
     return inbox
 
 
@@ -73,7 +73,5 @@ def refresh_from_source(spark: SparkSession, options: Mapping[str, Any], table:
 
     A service cannot repeat a read, so a batch that is replayed may bring newer rows. It is whole either way.
     """
-    snapshots = snapshot_stream(spark, options, table)
-    writer = snapshots.writeStream.foreachBatch(lambda snapshot, _: target.replace(snapshot))
-    drain(writer, target.warehouse, target.name)
+    drain_into(target, snapshot_stream(spark, options, table), lambda snapshot, _: target.replace(snapshot))
     return spark.table(target.register())

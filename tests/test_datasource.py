@@ -129,7 +129,7 @@ def test_the_delete_feed_is_empty_has_the_callers_columns_and_makes_no_request(s
 
 def test_a_published_table_comes_back_unchanged_from_many_files_and_tasks(spark, folder, tmp_path):
     rows = spark.range(0, 2_000_000, numPartitions=2).selectExpr("id % 1000 AS `a.b`", "if(id % 7 = 0, null, id) AS n")
-    GroupPublisher(spark, str(tmp_path / "a group 100%"), part_bytes=1 << 20).publish("x/y", rows)
+    GroupPublisher(spark, str(tmp_path / "a group 100%"), 1 << 20, compression=None).publish("x/y", rows)
     scan = datasource.snapshot_scan(spark, folder.options, "x/y")
     assert len(part_files(tmp_path)) > 20 and scan.select(F.spark_partition_id()).distinct().count() > 1
     assert scan.count() == 2_000_000 and scan.exceptAll(rows).isEmpty()

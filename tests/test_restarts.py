@@ -45,6 +45,12 @@ def versions(warehouse):
     return {table.name: table.versions() for table in warehouse.tables()}
 
 
+def remove_superseded_versions(warehouse):
+    for table in warehouse.tables():
+        for location in table.superseded(keep=1):
+            shutil.rmtree(location.removeprefix("file:"))
+
+
 @named([history.upsert_snapshots, history.account_history])
 def test_a_new_snapshot_is_applied_without_the_older_ones(spark, odd_dir, warehouse, tmp_path, job):
     log = []
@@ -62,6 +68,7 @@ def test_each_run_continues_where_the_last_one_stopped(spark, odd_dir, warehouse
     for period in periods(odd_dir):
         data_dir = odd_tables.write(tmp_path / "tables", period)
         assert_same_rows(job(spark, data_dir, warehouse), run_sql(sql_of(job), data_dir))
+        remove_superseded_versions(warehouse)
     before = versions(warehouse)
     assert_same_rows(job(spark, data_dir, warehouse), expected_of(job, odd_dir))
     assert versions(warehouse) == before
@@ -147,3 +154,11 @@ def test_a_stream_reads_a_table_that_is_a_single_file(spark, odd_dir, tmp_path):
     shutil.copy(file, tmp_path / "read_responses.parquet")
     job = responses.stream_read_errors
     assert_same_rows(job(spark, str(tmp_path)), expected_of(job, odd_dir))
+
+
+@named(RESPONSE_STREAMS + SNAPSHOT_STREAMS)
+def test_a_stream_may_start_before_its_first_file(spark, odd_dir, warehouse, tmp_path, job):
+    data_dir = odd_tables.write(tmp_path / "tables", {"snapshot_log": []})
+    assert job(spark, data_dir, warehouse).isEmpty()
+    shutil.copytree(odd_dir, data_dir, dirs_exist_ok=True)
+    assert_same_rows(job(spark, data_dir, warehouse), expected_of(job, odd_dir))
