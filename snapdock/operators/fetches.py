@@ -64,15 +64,18 @@ def steps(log: ResponseLog, declarations: bool = True, errors: bool = False) ->
     Each struct begins with the response's place in the request order, so the greatest one is the newest, and says
     whether it is ``ok``. It holds what the documents declare, and the status and text of errors, only if asked to.
     """
-    ids, explanation = ["fetch_id", "run_id", "table_name"], ["http_status", "error_text"] if errors else []
+    ids = ["fetch_id", "run_id", "table_name"]
+    schemas, metadata, reads = (rows.withColumn("error_text", error_text()) for rows in log[1:])
+    reads = inspect_reads(reads, [*ids, "connection_id", "requested_at", *(["error_text"] if errors else [])])
 
     def describe(responses: DataFrame, step: str, ok: str, details: list[str]) -> DataFrame:
-        members = ", ".join(["requested_at", "fetch_id", f"{ok} AS ok", *explanation, *details])
-        return responses.selectExpr(*ids, f"struct({members}) AS {step}")
+        members = ["requested_at", "fetch_id", f"{ok} AS ok", *details]
+        if errors:
+            members += ["http_status", "error_text"]
+        return responses.selectExpr(*ids, f"struct({', '.join(members)}) AS {step}")
 
-    schemas, metadata, reads = (rows.withColumn("error_text", error_text()) if errors else rows for rows in log[1:])
-    reads = inspect_reads(reads, [*ids, "connection_id", "requested_at", *explanation[1:]])
-    columns, properties = ([RESOLVED_COLUMNS], ["primary_keys", "ingestion_type"]) if declarations else ([], [])
+    columns = [RESOLVED_COLUMNS] if declarations else []
+    properties = ["primary_keys", "ingestion_type"] if declarations else []
     return (
         describe(parse_schemas(schemas), "schema", "usable", columns)
         .unionByName(describe(parse_metadata(metadata), "metadata", "good", properties), allowMissingColumns=True)

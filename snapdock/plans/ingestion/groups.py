@@ -36,6 +36,13 @@ from snapdock.storage import materialize
 # A run may ask for a table more than once. Its newest responses count, whichever fetch they belong to.
 _VISIT = ["run_id", "table_name"]
 
+_BAD_BODIES = {
+    "listing": "the body is no JSON object with a list of tables",
+    "schema": "the body is malformed, or has no columns, a name twice or an impossible decimal",
+    "metadata": "the body is no JSON object",
+    "read": "the body is cut off or is no Arrow stream",
+}
+
 
 def _explain(step: str) -> Column:
     """Why the response in the struct column ``step`` falls short, with the connection's ``token`` kept out."""
@@ -46,7 +53,7 @@ def _explain(step: str) -> Column:
             WHEN {step}.http_status IS NULL THEN coalesce(nullif({detail}, ''), 'no response came')
             WHEN {step}.http_status = {REFUSED_STATUS} THEN 'HTTP {REFUSED_STATUS}: {REFUSED_HINT}'
             WHEN {step}.http_status >= 400 THEN concat('HTTP ', {step}.http_status, ': ', {detail})
-            ELSE 'the response is cut off, malformed or unusable' END)"""
+            ELSE '{_BAD_BODIES[step]}' END)"""
     )
 
 
@@ -120,13 +127,13 @@ def refresh_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     Each success replaces everything before it, so only the newest one is written.
     """
     log = ResponseLog.stored(spark, data_dir)
+    snapshot = f"if({SUCCEEDED}, struct({', '.join(SNAPSHOT_COLUMNS)}), null) AS snapshot"
     fetches = (
         side_by_side(steps(log), "fetch_id")
         .where("read IS NOT NULL")
-        .selectExpr("read.connection_id", "read.table_name", *SNAPSHOT_COLUMNS, f"{SUCCEEDED} AS succeeded")
+        .selectExpr("fetch_id", "read.connection_id", "read.table_name", "read.requested_at", snapshot)
     )
-    snapshot = F.struct(*(name.split(".")[1] for name in SNAPSHOT_COLUMNS))
-    tables = materialize(tally(fetches, SOURCE_TABLE, F.col("succeeded"), held=F.when(F.col("succeeded"), snapshot)))
+    tables = materialize(tally(fetches, SOURCE_TABLE, F.isnotnull("snapshot"), held=F.col("snapshot")))
     held = tables.where("held IS NOT NULL").select(*SOURCE_TABLE, "held.*")
     Targets(warehouse or Warehouse.fresh(spark)).land(held, log.reads)
     return tables.selectExpr(

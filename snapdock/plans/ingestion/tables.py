@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from snapdock.operators.responses import (
     request_order,
     usable_schemas,
 )
-from snapdock.sinks.warehouse import Warehouse
+from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
 
@@ -39,6 +38,13 @@ CUSTOMER_COLUMNS = {
 }
 
 
+def _replace_connections(table: Table, rows: DataFrame, connections: DataFrame) -> None:
+    """Put ``rows`` in place of all that the table holds for these connections, and keep the rest."""
+    if table.exists():
+        rows = rows.unionByName(table.read().join(connections, "connection_id", "left_anti"))
+    table.replace(rows)
+
+
 def ingest_table(
     spark: SparkSession,
     data_dir: str,
@@ -66,10 +72,9 @@ def ingest_table(
     decoded = decode_arrow(payloads, "body", columns.values(), strict=False, declared="columns", misfits="_misfits")
     renamed = (F.col(quoted(source)).alias(output) for output, (source, _) in columns.items())
     rows = decoded.select("connection_id", "fetch_id", *renamed, "_misfits")
+    _replace_connections(target, rows, due)
     # The record of fetches is written last, so a run that stops before it lands the same rows again.
-    for table, fresh in ((target, rows), (held, due.select(*origin))):
-        kept = [table.read().join(due, "connection_id", "left_anti")] if table.exists() else []
-        table.replace(reduce(DataFrame.unionByName, kept, fresh))
+    _replace_connections(held, due.select(*origin), due)
     lost = target.read().selectExpr("connection_id", "fetch_id", "explode(_misfits) AS column_name")
     misfits.replace(lost.groupBy(*lost.columns).agg(F.count("*").alias("n_values")))
     return target.read().drop("_misfits")

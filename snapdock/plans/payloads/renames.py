@@ -23,7 +23,7 @@ _VALUE_WEIGHT = "0.6 * (1 - pow(0.5, least(old.n_values, new.n_values) / 2))"
 
 
 def _changed_columns(schemas: DataFrame, reads: DataFrame) -> DataFrame:
-    """One row per column that a sound fetch dropped or added, with the fetch in which its values can be seen."""
+    """Per pair of sound fetches, the columns that left and those that joined, each with the fetch that has them."""
     declared = "transform(columns, (c, i) -> struct(c.name AS name, c.type AS type, i AS position)) AS columns"
     fetches = once(good_reads(reads, READ_COLUMNS)).join(
         once(usable_schemas(schemas).selectExpr("fetch_id", declared)), "fetch_id"

@@ -23,15 +23,15 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
 
 
 def drain_into(
-    table: Table, stream: DataFrame, write_batch: Callable[[DataFrame, int | None], Any], mode: str = "append"
+    table: Table, stream: DataFrame, write_batch: Callable[[DataFrame, int], Any], mode: str = "append"
 ) -> None:
     """Hand each new batch, with its id, to a function that writes ``table``. After a crash it may get one again.
 
-    If nothing has ever arrived, it gets an empty batch without an id, so that the table exists with its columns.
+    If nothing has ever arrived, it gets an empty batch numbered -1, so that the table exists with its columns.
     """
     drain(stream.writeStream.outputMode(mode).foreachBatch(write_batch), table.warehouse, table.name)
     if not table.exists():
-        write_batch(stream.sparkSession.createDataFrame([], stream.schema), None)
+        write_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
 
 
 def first_deliveries(responses: DataFrame) -> DataFrame:

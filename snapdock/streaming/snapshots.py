@@ -22,31 +22,37 @@ from snapdock.streaming.common import drain_into
 
 
 def _receive(rows: DataFrame, oldest_needed: int | None, target: Table) -> Table:
-    """Put the stream's new rows into the target's inbox exactly once, and let go of snapshots that no longer matter."""
+    """Put the stream's new rows into the target's inbox exactly once, each with the ``batch_id`` that brought it.
+
+    Snapshots before ``oldest_needed`` are let go, so the inbox does not grow with the table's history.
+    """
     inbox = target.warehouse.table(f"{target.name}_inbox")
     is_needed = F.lit(True) if oldest_needed is None else F.col("snapshot_id") >= oldest_needed
 
-    def take_in(batch: DataFrame, batch_id: int | None) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         held, progress = inbox.properties(), {"batch_id": batch_id, "oldest_needed": oldest_needed}
-        if held and held["batch_id"] == batch_id:
+        if held.get("batch_id") == batch_id:
             return
+        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if held and held["oldest_needed"] != oldest_needed:
-            inbox.replace(inbox.read().where(is_needed).union(batch), **progress)
+            inbox.replace(inbox.read().where(is_needed).union(arrived), **progress)
         else:
-            inbox.append(batch, **progress)
+            inbox.append(arrived, **progress)
 
     drain_into(inbox, rows.where(is_needed), take_in)
     return inbox
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep the catalog table ``current_accounts`` equal to the newest complete snapshot, and return its contents."""
+    """Keep the catalog table ``current_accounts`` equal to the newest complete snapshot, and return its contents.
+
+    Should rows of that snapshot turn up after it was landed, it is landed again with them.
+    """
     log, target = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("current_accounts")
     held = target.properties().get("snapshot_id")
     current = max(log.complete_after(held), default=held)
     inbox = _receive(stream_table(spark, data_dir, "account_snapshots"), current, target)
-    rows = rows_of(inbox.read(), [current])
-    # Counting the rows also catches those of the held snapshot that came after it was logged.
+    rows = rows_of(inbox.read(), [current]).drop("batch_id")
     state = {"snapshot_id": current, "n_rows": rows.count()}
     if target.properties() != state:
         target.replace(rows, **state)
@@ -56,15 +62,24 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str, warehouse: Wareh
 def stream_snapshot_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append each new complete snapshot's inserts, updates and deletes to ``account_changes``, and return that feed.
 
-    The inbox keeps the snapshot against which the next is compared, and the feed records which one that is.
+    The state is the last snapshot as the feed's consumers know it: its rows lie in the inbox, and the feed records
+    the snapshot and batch together with its changes. Rows that turn up later are no part of that state, so the next
+    snapshot's changes make up for them.
     """
     log, feed = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("account_changes")
-    applied = feed.properties().get("snapshot_id")
+    state = feed.properties()
+    applied = state.get("snapshot_id")
     inbox = _receive(stream_table(spark, data_dir, "account_snapshots"), applied, feed)
-    if (pending := log.complete_after(applied)) or not feed.exists():
-        found = changes(inbox.read(), ACCOUNT_KEY, ACCOUNT_VALUES, [applied, *pending])
-        rows = found.select("snapshot_id", *ACCOUNT_KEY, "change", "after.*")
-        feed.append(rows, snapshot_id=max(pending, default=None))
+    if (pending := log.complete_after(applied)) or not state:
+        rows = inbox.read()
+        if applied is not None:
+            rows = rows.where((F.col("snapshot_id") != applied) | (F.col("batch_id") <= state["batch_id"]))
+        found = changes(rows, ACCOUNT_KEY, ACCOUNT_VALUES, [applied, *pending])
+        feed.append(
+            found.select("snapshot_id", *ACCOUNT_KEY, "change", "after.*"),
+            snapshot_id=max(pending, default=None),
+            batch_id=inbox.properties()["batch_id"],
+        )
     return feed.read()
 
 

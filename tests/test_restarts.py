@@ -162,3 +162,17 @@ def test_a_stream_may_start_before_its_first_file(spark, odd_dir, warehouse, tmp
     assert job(spark, data_dir, warehouse).isEmpty()
     shutil.copytree(odd_dir, data_dir, dirs_exist_ok=True)
     assert_same_rows(job(spark, data_dir, warehouse), expected_of(job, odd_dir))
+
+
+def test_rows_that_come_after_their_log_entry_are_made_up_for(spark, warehouse, tmp_path):
+    def deliver(snapshot_id, account_ids, logged):
+        rows = [dict(row_id=snapshot_id * 10 + i, snapshot_id=snapshot_id, account_id=i) for i in account_ids]
+        log = [dict(snapshot_id=snapshot_id, taken_at=odd_tables.START, complete=True)] if logged else []
+        data_dir = odd_tables.write(tmp_path / "tables", {"account_snapshots": rows, "snapshot_log": log})
+        return [job(spark, data_dir, warehouse) for job in SNAPSHOT_STREAMS]
+
+    deliver(1, [1], logged=True)
+    target, _ = deliver(1, [2], logged=False)
+    assert_same_rows(target.select("account_id"), [(1,), (2,)])
+    _, feed = deliver(2, [1, 2], logged=True)
+    assert_same_rows(feed.select("snapshot_id", "account_id", "change"), [(1, 1, "insert"), (2, 2, "insert")])
