@@ -18,7 +18,7 @@ from snapdock.functions.documents import DEFAULT_INGESTION_TYPE
 from snapdock.functions.types import DeclaredColumn, declare
 from snapdock.sources.conform import plain
 from snapdock.sources.connection import Connection, SourceError, flag
-from snapdock.sources.ipc import DECODING_ERRORS, UNTERMINATED, ArrowStream
+from snapdock.sources.ipc import DECODING_ERRORS, ArrowStream
 from snapdock.sources.render import fit
 from snapdock.sources.transport import SessionFactory, open_transport
 
@@ -97,7 +97,7 @@ class TableGroup:
                     yield self._conformed(table, batch, columns)
             except DECODING_ERRORS as error:
                 raise SourceError(f"{part} of table {table!r} is cut off or is no Arrow stream: {error}") from None
-        if stream.verdict == UNTERMINATED and self.require_end_marker:
+        if stream.is_unterminated and self.require_end_marker:
             raise SourceError(f"{part} of table {table!r} is cut off: it ends without the end-of-stream marker")
 
     def _conformed(self, table: str, batch: pa.RecordBatch, columns: list[DeclaredColumn]) -> pa.RecordBatch:

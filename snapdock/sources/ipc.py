@@ -18,6 +18,7 @@ DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 
 # A corrupt stream can announce a message of any length, so no more than this is asked for at once.
 _READ_SIZE = 1 << 24
+_END_MARKER = b"\xff\xff\xff\xff\0\0\0\0"
 _NO_COLUMNS = pa.schema([])
 
 
@@ -30,7 +31,6 @@ class ArrowStream:
         self._source = source
         self._started = False
         self._ran_dry = False
-        self.schema = _NO_COLUMNS
 
     def read(self, size: int) -> bytes:
         """Called by the Arrow reader, which never reads past an end marker."""
@@ -52,40 +52,46 @@ class ArrowStream:
             if self._started:
                 raise
             return
-        self.schema = reader.schema
         for batch in reader:
             batch.validate(full=True)
             yield batch
 
     @property
-    def verdict(self) -> str:
-        """How the stream ended, once every batch has been taken without an error."""
-        if not self._started:
-            return EMPTY
-        return UNTERMINATED if self._ran_dry else WHOLE
+    def is_unterminated(self) -> bool:
+        """Whether there were bytes but no end marker. Ask once every batch has been taken."""
+        return self._started and self._ran_dry
 
 
 class Payload:
-    """A response body that is already in memory, decoded. A bad one gives a ``verdict``, never an error.
+    """A response body that is already in memory, decoded in place. A bad one gives a ``verdict``, never an error.
 
     Only a whole stream has ``names``, and a ``length`` above 0. Of equal names, the last one counts.
     """
 
     def __init__(self, body: bytes | None):
-        stream = ArrowStream(io.BytesIO(body or b""))
+        self.verdict, self.n_batches, self.n_rows, self.length = EMPTY, 0, 0, 0
+        self._schema, self._batches, self._positions = _NO_COLUMNS, [], {}
         try:
-            batches = list(stream) if body else []
-            names = stream.schema.names
+            if body:
+                self._decode(body)
         except DECODING_ERRORS:
             self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
-        else:
-            self.verdict, self.n_batches, self.n_rows = stream.verdict, len(batches), sum(map(len, batches))
-        is_whole = self.verdict == WHOLE
-        self.length = self.n_rows if is_whole else 0
-        self._schema, self._batches = stream.schema, batches if is_whole else []
-        self._positions = {name: position for position, name in enumerate(names)} if is_whole else {}
         self.names = list(self._positions)
 
+    def _decode(self, body: bytes) -> None:
+        source = pa.BufferReader(body)
+        reader, batches = pa.ipc.RecordBatchStreamReader(source), []
+        end_of_batches = source.tell()
+        for batch in reader:
+            batch.validate(full=True)
+            batches.append(batch)
+            end_of_batches = source.tell()
+        self.n_batches, self.n_rows = len(batches), sum(map(len, batches))
+        self.verdict = WHOLE if _holds_end_marker(body[end_of_batches : source.tell()]) else UNTERMINATED
+        if self.verdict == WHOLE:
+            self._positions = {name: position for position, name in enumerate(reader.schema.names)}
+            self._schema, self._batches, self.length = reader.schema, batches, self.n_rows
+
     def column(self, name: str) -> pa.Array | pa.ChunkedArray:
         """The column as it was sent, or nulls if it was not."""
         position = self._positions.get(name)
@@ -101,3 +107,13 @@ class Payload:
         """The Arrow type of each of ``names``."""
         types = self._schema.types
         return [types[position] for position in self._positions.values()]
+
+
+def _holds_end_marker(tail: bytes) -> bool:
+    """Whether what was read after the last batch is more than dictionaries, which may end in the marker's bytes."""
+    if tail == _END_MARKER:
+        return True
+    source, end_of_messages = pa.BufferReader(tail), 0
+    for _ in pa.ipc.MessageReader.open_stream(source):
+        end_of_messages = source.tell()
+    return end_of_messages < len(tail)

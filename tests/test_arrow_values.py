@@ -14,7 +14,7 @@ from snapdock.sources.conform import arrow_type, conform, count_nulls, payload_t
 from snapdock.sources.ipc import Payload
 from snapdock.sources.render import comparable_text, readable_text
 from tests import brute_force
-from tests.helpers import arrow_stream, frozen
+from tests.helpers import END_MARKER, arrow_stream, frozen
 
 thorough = settings(max_examples=300, deadline=None, database=None)
 
@@ -81,12 +81,15 @@ def test_a_stream_round_trips_whatever_its_batches(columns, batch_rows):
 
 
 def test_no_cut_of_a_stream_passes_for_whole():
-    table = pa.table({"word": pa.array(["a", "b", "a"]).dictionary_encode(), "n": [1, 2, 2**32 - 1]})
-    body = arrow_stream(table, batch_rows=2)
+    # Both the dictionary and the last batch end in the very bytes of the end marker.
+    numbers = pa.array([1, 2, 2**32 - 1])
+    body = arrow_stream({"encoded": numbers.dictionary_encode(), "plain": numbers}, batch_rows=2)
     cuts = [Payload(body[:length]) for length in range(1, len(body))]
     assert {cut.verdict for cut in cuts} == {"corrupt", "unterminated"}
     assert [cut.n_rows for cut in cuts if cut.verdict == "unterminated"] == [0, 0, 2, 3]
     assert not any(cut.length or cut.names for cut in cuts)
+    closed = [Payload(body[:length] + END_MARKER) for length, cut in enumerate(cuts, 1) if cut.verdict != "corrupt"]
+    assert [payload.verdict for payload in closed] == ["whole"] * 4
 
 
 @thorough
