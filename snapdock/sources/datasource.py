@@ -73,11 +73,12 @@ class _TableScan:
         return partitions
 
     def read(self, partition: _Parts) -> Iterator[pa.RecordBatch]:
-        for name in partition.names:
-            for batch in self.group.batches(self.table, partition.generation, name, self.columns):
-                if self.tagged:
-                    batch = batch.append_column(SNAPSHOT_ID, pa.repeat(partition.generation, batch.num_rows))
-                yield batch
+        with self.group.connected() as group:
+            for name in partition.names:
+                for batch in group.batches(self.table, partition.generation, name, self.columns):
+                    if self.tagged:
+                        batch = batch.append_column(SNAPSHOT_ID, pa.repeat(partition.generation, batch.num_rows))
+                    yield batch
 
 
 class _TableReader(_TableScan, DataSourceReader):
@@ -110,14 +111,15 @@ class _CatalogReader(DataSourceReader):
         return [InputPartition(names[start : start + TABLES_PER_PARTITION]) for start in starts]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        if self.relation == "tables":
-            yield from ((ordinal, *entry) for ordinal, entry in enumerate(self.group.tables()))
-        for table in partition.value:
-            if self.relation == "metadata":
-                yield (table, *self.group.metadata(table).values())
-                continue
-            for ordinal, c in enumerate(self.group.columns(table)):
-                yield table, ordinal, c.name, c.declared_type, c.type, c.nullable, c.is_fallback
+        with self.group.connected() as group:
+            if self.relation == "tables":
+                yield from ((ordinal, *entry) for ordinal, entry in enumerate(group.tables()))
+            elif self.relation == "metadata":
+                yield from ((table, *group.metadata(table).values()) for table in partition.value)
+            else:
+                for table in partition.value:
+                    for ordinal, c in enumerate(group.columns(table)):
+                        yield table, ordinal, c.name, c.declared_type, c.type, c.nullable, c.is_fallback
 
 
 def _scan_schema(group: TableGroup, table: str, columns: list[DeclaredColumn]) -> T.StructType:

@@ -6,10 +6,11 @@ Spark plans a data source in Python, away from the JVM, so single documents are
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import closing
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from snapdock.sources.conform import plain
 from snapdock.sources.connection import Connection, SourceError, flag
 from snapdock.sources.ipc import DECODING_ERRORS, ArrowStream
 from snapdock.sources.render import fit
-from snapdock.sources.transport import SessionFactory, open_transport
+from snapdock.sources.transport import Service, SessionFactory, SnapshotFolder, open_transport
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +45,15 @@ class TableGroup:
         self.require_end_marker = flag(options.get("require_end_marker"), default=True)
         self.refresh_interval = float(options.get("refresh_interval", DEFAULT_REFRESH_INTERVAL))
         self._new_session = new_session
+        self._open_transport: Service | SnapshotFolder | None = None
+
+    @contextmanager
+    def connected(self) -> Iterator[TableGroup]:
+        """The group on one connection that stays open, for a task that makes many calls."""
+        with self._transport() as transport:
+            group = copy.copy(self)
+            group._open_transport = transport
+            yield group
 
     def tables(self) -> list[tuple[str, str | None]]:
         """The name and ingestion type of every entry that names a table, in listed order."""
@@ -112,7 +122,9 @@ class TableGroup:
             arrays.append(fitted)
         return pa.record_batch(arrays, names=[column.name for column in columns])
 
-    def _transport(self) -> closing:
+    def _transport(self) -> AbstractContextManager[Service | SnapshotFolder]:
+        if self._open_transport is not None:
+            return nullcontext(self._open_transport)
         return closing(open_transport(self.connection, self._new_session))
 
     def _document(self, endpoint: str, table: str | None = None) -> dict[str, Any]:

@@ -53,13 +53,14 @@ class StubService(requests.adapters.BaseAdapter):
         with open(self.folder / "requests.log", "a") as log:
             log.write(json.dumps(dict(url=request.url, timeout=timeout, verify=bool(verify), **request.headers)) + "\n")
         file = self._file(request.url)
-        is_allowed = file.exists() and request.headers["Authorization"] == f"Bearer {TOKEN}"
+        is_allowed = file.exists() and request.headers.get("Authorization") == f"Bearer {TOKEN}"
         head, _, body = (file.read_bytes() if is_allowed else b"[404, null]\n").partition(b"\n")
         status, headers = json.loads(head)
         if status is None:
             raise requests.ConnectionError(f"the line is down for {request.headers['Authorization']}")
         response = requests.Response()
         response.status_code, response.url, response.request = status, request.url, request
+        response.headers.update(headers or {})
         response.raw = HTTPResponse(io.BytesIO(body), headers, status, preload_content=False, decode_content=False)
         return response
 

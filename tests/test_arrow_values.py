@@ -1,4 +1,7 @@
-"""Decoding, conforming and rendering Arrow values, on generated columns. These run without Spark."""
+"""Decoding, conforming and rendering Arrow values, on generated columns. These run without Spark.
+
+The cut and damaged streams are made up for the tests.
+"""
 
 import json
 from datetime import date, datetime, timezone

@@ -1,4 +1,7 @@
-"""Options, requests and errors of one connection. These run without Spark, against a stand-in for the network."""
+"""Options, requests and errors of one connection. These run without Spark, against a stand-in for the network.
+
+The tokens and the damaged responses are made up for the tests.
+"""
 
 import gzip
 import traceback
@@ -71,6 +74,21 @@ def test_the_api_path_is_an_option(service, api_path, route):
     assert service.requests()[0]["url"] == BASE_URL + route
 
 
+def test_a_connected_group_keeps_one_session(service):
+    service.serve_listing("t")
+    sessions = []
+    with TableGroup(OPTIONS, lambda: sessions.append(service.session()) or sessions[-1]).connected() as group:
+        assert group.tables() == group.tables()
+    assert (len(sessions), len(service.requests())) == (1, 2)
+
+
+def test_a_redirect_does_not_take_the_token_to_another_host(service):
+    service.serve("tables", b"", 302, {"Location": "https://elsewhere.example/tables"})
+    with pytest.raises(SourceError, match="404"):
+        TableGroup(OPTIONS, service.session).tables()
+    assert ["Authorization" in request for request in service.requests()] == [True, False]
+
+
 def test_a_table_name_is_one_encoded_segment(service):
     service.serve("tables/a%2Fb%20100%25%3F%C3%A4/metadata", {})
     assert TableGroup(OPTIONS, service.session).metadata("a/b 100%?ä")["primary_keys"] == []

@@ -1,4 +1,4 @@
-"""The ``snapshot`` data source, on a service and on snapshot folders."""
+"""The ``snapshot`` data source, on a service and on snapshot folders. Damaged files are made up for the tests."""
 
 from datetime import date, datetime, timezone
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""What the ingestion jobs write, and what a rerun, a failure or an older snapshot does to it."""
+"""What the ingestion jobs write, and what a rerun, a failure or an older snapshot does to it.
+
+The tokens and the damaged payloads are made up for the tests.
+"""
 
 import json
 from collections import Counter

@@ -1,4 +1,4 @@
-"""The DataFrame operators, on rows that the tests build."""
+"""The DataFrame operators, on rows that the tests build. Damaged bodies are made up for the tests."""
 
 import json
 import random
