@@ -23,6 +23,14 @@ def early_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], Dat
     return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """A join side that Spark might broadcast because its files are small, though they unpack to many times their size.
+
+    The merge join that it gets instead costs nothing extra where an aggregation has already shuffled it by the key.
+    """
+    return rows.hint("merge")
+
+
 def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list[int]:
     """The values of an integer column that would fill more than half a shuffle partition on their own."""
     limit = min(2 * n_partitions, MAX_HOT_KEYS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.names import UNREQUESTABLE_NAMES, target_name
+from snapdock.operators.joins import never_broadcast
 from snapdock.operators.responses import (
     SOURCE_TABLE,
     failures,
@@ -99,8 +100,8 @@ def discover_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     metadata = newest_metadata(read_table(spark, data_dir, "metadata_responses"))
     described = (
         listings.selectExpr("connection_id", "explode(names) AS table_name")
-        .join(schemas, SOURCE_TABLE, "left")
-        .join(metadata, SOURCE_TABLE, "left")
+        .join(never_broadcast(schemas), SOURCE_TABLE, "left")
+        .join(never_broadcast(metadata), SOURCE_TABLE, "left")
         .selectExpr(
             *SOURCE_TABLE,
             "columns.name AS column_names",
@@ -155,7 +156,7 @@ def key_declaration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source tables can be merged by key: those whose key columns all exist and are all required."""
     schemas = newest_schemas(read_table(spark, data_dir, "schema_responses"), usable=True)
     metadata = newest_metadata(read_table(spark, data_dir, "metadata_responses"))
-    audit = schemas.join(metadata, SOURCE_TABLE).selectExpr(
+    audit = schemas.join(never_broadcast(metadata), SOURCE_TABLE).selectExpr(
         *SOURCE_TABLE,
         "size(key_columns) AS n_key_columns",
         "array_except(key_columns, columns.name) AS unknown_columns",

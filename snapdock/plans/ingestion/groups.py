@@ -16,6 +16,7 @@ from snapdock.operators.fetches import (
     steps,
     with_bodies,
 )
+from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import column_summaries, integers_out_of_range, measure_payloads, row_texts
 from snapdock.operators.responses import SOURCE_TABLE, error_text, newest, newest_listings, parse_listings
 from snapdock.operators.sequences import tally
@@ -88,7 +89,7 @@ def ingest_responses(connections: DataFrame, log: ResponseLog, warehouse: Wareho
     tables = materialize(
         listed.join(connections.select("connection_id", "token"), "connection_id")
         .selectExpr("connection_id", "token", "run_id", "explode(names) AS table_name")
-        .join(visits, _VISIT, "left")
+        .join(never_broadcast(visits), _VISIT, "left")
         .select(
             *SOURCE_TABLE,
             *SNAPSHOT_COLUMNS,
@@ -162,9 +163,9 @@ def resume_worklist(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         ELSE 'interrupted' END AS state"""
     held = newest_successes(responses, ["read.requested_at", "read.fetch_id"])
     worklist = (
-        listed.join(side_by_side(responses, *_VISIT), _VISIT, "left")
+        listed.join(never_broadcast(side_by_side(responses, *_VISIT)), _VISIT, "left")
         .where(f"NOT {SUCCEEDED}")
-        .join(held, SOURCE_TABLE, "left")
+        .join(never_broadcast(held), SOURCE_TABLE, "left")
         .selectExpr(*SOURCE_TABLE, "run_id", state, "fetch_id AS held_fetch_id")
     )
     return (warehouse or Warehouse.fresh(spark)).table("worklist").replace(worklist).read()

@@ -11,7 +11,7 @@ from snapdock.functions.names import legal_name
 from snapdock.functions.sql import quoted
 from snapdock.operators.decode import decode_arrow
 from snapdock.operators.fetches import with_bodies
-from snapdock.operators.joins import early_filter
+from snapdock.operators.joins import early_filter, never_broadcast
 from snapdock.operators.payloads import good_reads, inspect_reads
 from snapdock.operators.responses import (
     READ_COLUMNS,
@@ -65,7 +65,7 @@ def ingest_table(
     schemas = early_filter(reads, "fetch_id")(read_table(spark, data_dir, "schema_responses"))
     declared = once(usable_schemas(schemas).select("fetch_id", "columns"))
     origin = ["connection_id", "fetch_id", "requested_at"]
-    due = newest(once(good_reads(reads, origin)).join(declared, "fetch_id"), ["connection_id"])
+    due = newest(once(good_reads(reads, origin)).join(never_broadcast(declared), "fetch_id"), ["connection_id"])
     due = materialize(newer_than(due, held.read(), ["connection_id"]) if held.exists() else due)
 
     payloads = with_bodies(due, reads)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.sql import array_median
 from snapdock.operators.declarations import nulls_in, with_key_violations
+from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import (
     column_summaries,
     column_values,
@@ -29,7 +30,8 @@ USUAL_VOLUME_READS = 5
 
 
 def _declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return once(usable_schemas(read_table(spark, data_dir, "schema_responses")).select("fetch_id", "columns"))
+    schemas = usable_schemas(read_table(spark, data_dir, "schema_responses"))
+    return never_broadcast(once(schemas.select("fetch_id", "columns")))
 
 
 def payload_integrity(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -61,7 +63,7 @@ def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of every fetched snapshot, under the key that its own metadata declares."""
     keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
     reads = read_table(spark, data_dir, "read_responses").where(answered()).select("fetch_id", *SOURCE_TABLE, "body")
-    keyed = once(reads).join(keys, "fetch_id")
+    keyed = once(reads).join(never_broadcast(keys), "fetch_id")
     measured = measure_payloads(keyed, row_texts("keys", "key_columns", is_key=True)).where(is_sound())
     return with_key_violations(measured, "keys").select(
         "fetch_id", *SOURCE_TABLE, "n_rows", "n_null_key_rows", "n_duplicate_keys", "n_duplicate_rows"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.operators.fetches import with_bodies
+from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import column_names, good_reads, measure_payloads, row_texts
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, declared_keys, once
 from snapdock.operators.sequences import with_previous
@@ -43,7 +44,7 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(
         with_previous(snapshots, SOURCE_TABLE, ["fetch_id", "payload_names"])
         .where("previous IS NOT NULL")
-        .join(keys, "fetch_id")
+        .join(never_broadcast(keys), "fetch_id")
         .selectExpr(
             "fetch_id",
             *SOURCE_TABLE,
@@ -81,4 +82,4 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("pair").alias("fetch_id"))
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in kinds.items()))
     )
-    return pairs.drop(*columns).join(counts, "fetch_id", "left").fillna(0, list(kinds))
+    return pairs.drop(*columns).join(never_broadcast(counts), "fetch_id", "left").fillna(0, list(kinds))

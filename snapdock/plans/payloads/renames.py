@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.sql import ascii_lower
 from snapdock.operators.fetches import with_bodies
+from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import column_values, good_reads, measure_payloads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once, usable_schemas
 from snapdock.operators.sequences import with_previous
@@ -25,9 +26,8 @@ _VALUE_WEIGHT = "0.6 * (1 - pow(0.5, least(old.n_values, new.n_values) / 2))"
 def _changed_columns(schemas: DataFrame, reads: DataFrame) -> DataFrame:
     """Per pair of sound fetches, the columns that left and those that joined, each with the fetch that has them."""
     declared = "transform(columns, (c, i) -> struct(c.name AS name, c.type AS type, i AS position)) AS columns"
-    fetches = once(good_reads(reads, READ_COLUMNS)).join(
-        once(usable_schemas(schemas).selectExpr("fetch_id", declared)), "fetch_id"
-    )
+    declarations = once(usable_schemas(schemas).selectExpr("fetch_id", declared))
+    fetches = once(good_reads(reads, READ_COLUMNS)).join(never_broadcast(declarations), "fetch_id")
     sides = """stack(2,
         false, previous.fetch_id, filter(previous.columns, c -> NOT array_contains(columns.name, c.name)),
         true, fetch_id, filter(columns, c -> NOT array_contains(previous.columns.name, c.name))
@@ -76,7 +76,7 @@ def match_renames(schemas: DataFrame, reads: DataFrame) -> DataFrame:
     old, new = (columns.where(F.col("is_new") == is_new) for is_new in (False, True))
     shared = (
         old.selectExpr("pair", "column AS old", "inline(clues)")
-        .join(new.selectExpr("pair", "column AS new", "inline(clues)"), ["pair", "kind", "clue"])
+        .join(never_broadcast(new.selectExpr("pair", "column AS new", "inline(clues)")), ["pair", "kind", "clue"])
         .groupBy("pair", "old", "new")
         .agg(
             F.expr("2 * count_if(kind = 'name') / (old.n_letters + new.n_letters) AS name_similarity"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from snapdock.functions.sql import quoted
 from snapdock.operators import decode
+from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import inspect_reads, newest_snapshots
 from snapdock.operators.responses import answered, once
 from snapdock.sinks.warehouse import Warehouse
@@ -117,7 +118,7 @@ def snapshot_scan_join(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*customer)
         .agg(F.max_by("name", "row_no").alias("customer_name"), F.lit(True).alias("known"))
     )
-    return invoiced.join(names, customer, "left").selectExpr(
+    return invoiced.join(never_broadcast(names), customer, "left").selectExpr(
         *customer, "known IS NOT NULL AS known", "customer_name", "n_lines", "n_invoices", "total_amount"
     )
 

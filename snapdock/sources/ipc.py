@@ -5,7 +5,6 @@ A stream that is cut between two batches decodes without any error. Only its mis
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 from typing import BinaryIO
 

@@ -102,6 +102,13 @@ def test_filters_and_column_choices_reach_the_scan(plan_of, name, pushed, unread
     assert not any(unread in line for line in plan.splitlines() if line.startswith("ReadSchema"))
 
 
+@pytest.mark.parametrize(
+    "name", ["check_not_null", "check_declared_keys", "key_declaration_audit", "snapshot_scan_join"]
+)
+def test_unpacked_responses_are_not_broadcast(plan_of, name):
+    assert "Broadcast" not in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["schema_drift", "catalog_changes", "delete_feed"])
 def test_a_document_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
