@@ -121,6 +121,14 @@ def changes(
     return transitions(rows, key, values, snapshot_ids).where("NOT before <=> after").withColumn("change", change)
 
 
+def apply_changes(baseline: DataFrame, feed: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The keyed rows that a ``baseline`` snapshot turns into under the later changes in ``feed``."""
+    earlier = baseline.selectExpr("snapshot_id", "row_id", *key, *values, "false AS deleted").where(~has_null(key))
+    later = feed.selectExpr("snapshot_id", "0L AS row_id", *key, *values, "change = 'delete' AS deleted")
+    last = F.max_by(F.struct("deleted", *values), F.struct("snapshot_id", "row_id")).alias("last")
+    return earlier.union(later).groupBy(*key).agg(last).where("NOT last.deleted").select(*key, "last.*").drop("deleted")
+
+
 def multiset_changes(rows: DataFrame, values: Sequence[str], snapshot_ids: Sequence[int]) -> DataFrame:
     """For a table without a key: the whole rows whose number of copies differs from the snapshot before."""
     counts = consecutive(rows, values, snapshot_ids, F.count_if).where("before != after")

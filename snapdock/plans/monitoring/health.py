@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.time import MICROS_PER_SECOND, utc_day
-from snapdock.operators.fetches import ResponseLog
+from snapdock.operators.fetches import STEPS, SUCCEEDED, ResponseLog, steps
 from snapdock.operators.payloads import inspect_reads, rejected_bodies
 from snapdock.operators.responses import (
     READ_COLUMNS,
     SOURCE_TABLE,
     answered,
     failures,
+    once,
     parse_listings,
     parse_metadata,
     parse_schemas,
@@ -24,6 +25,7 @@ from snapdock.operators.sequences import failure_runs, tally
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS, has_required_options, trimmed_base_url, verifies_tls
 from snapdock.sources.tables import read_table
+from snapdock.storage import materialize
 
 # A percentile's rank is off by at most one in this many reads.
 PERCENTILE_ACCURACY = 1000
@@ -79,6 +81,54 @@ def connection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per run: how many of its listed tables it fetched soundly, and how many requests that took.
+
+    The ``status`` is ``complete``, ``partial`` or ``unlisted``. The tables of a group are read live, one after
+    another, and ``read_span_seconds`` is how far apart the moments are that they show.
+    """
+    log, visit = ResponseLog.stored(spark, data_dir), ["run_id", "table_name"]
+    listings = parse_listings(log.listings).select("run_id", "connection_id", "requested_at", "good", "names")
+    listings = materialize(once(listings, "run_id"))
+    visits = (
+        steps(log, declarations=False)
+        .distinct()
+        .groupBy(*visit)
+        .agg(
+            *(F.max(step).alias(step) for step in STEPS),
+            F.count("*").alias("n_requests"),
+            F.expr("count_if(NOT coalesce(schema.ok, metadata.ok, read.ok)) AS n_failed"),
+        )
+    )
+    read_at = "if(read.ok, unix_micros(read.requested_at), null)"
+    runs = (
+        visits.join(listings.selectExpr("run_id", "explode(names) AS table_name", "true AS listed"), visit, "full")
+        .groupBy("run_id")
+        .agg(
+            F.count("listed").alias("n_listed"),
+            F.expr(f"count_if(listed AND {SUCCEEDED}) AS n_done"),
+            F.sum("n_requests").alias("n_requests"),
+            F.sum("n_failed").alias("n_failed"),
+            F.expr(f"(max({read_at}) - min({read_at})) DIV {MICROS_PER_SECOND} AS read_span_seconds"),
+        )
+    )
+    return (
+        listings.join(runs, "run_id", "left")
+        .fillna(0, ["n_listed", "n_done", "n_requests", "n_failed"])
+        .selectExpr(
+            "run_id",
+            "connection_id",
+            "requested_at AS started_at",
+            "CASE WHEN NOT good THEN 'unlisted' WHEN n_done < n_listed THEN 'partial' ELSE 'complete' END AS status",
+            "n_listed",
+            "n_done",
+            "n_requests + 1 AS n_requests",
+            "n_failed + if(good, 0, 1) AS n_failed_requests",
+            "read_span_seconds",
+        )
+    )
+
+
 def table_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of failed reads of a source table, and how stale its landed copy was when the run ended."""
     reads = inspect_reads(read_table(spark, data_dir, "read_responses"), READ_COLUMNS)

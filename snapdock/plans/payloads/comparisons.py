@@ -5,32 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdock.functions.time import MICROS_PER_DAY
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_names, good_reads, measure_payloads, row_texts
-from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, declared_keys, once
+from snapdock.operators.payloads import column_names, good_reads, inspect_reads, measure_payloads, row_texts
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
 
+# A few reads say little, so no interval is lengthened or shortened by more than this factor at once.
+MAX_STRETCH = 4
 
-def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each good read brought the same rows as the one before, so that landing it could be skipped.
+
+def _against_previous(reads: DataFrame) -> DataFrame:
+    """Each good read that has a ``previous`` one, with its ``n_bytes`` and whether its rows are ``unchanged``.
 
     A payload is reduced to a SHA-256 digest of its column names and sorted rows where it is scanned, so only the
     digests are shuffled.
     """
-    reads = read_table(spark, data_dir, "read_responses")
-    reads = good_reads(reads, READ_COLUMNS, column_names(), row_texts("rows"))
+    measured = inspect_reads(reads.where(answered()), READ_COLUMNS, column_names(), row_texts("rows")).where("good")
     content = "concat(to_json(sort_array(payload_names)), array_join(sort_array(rows), ';'))"
-    digests = once(reads.selectExpr(*READ_COLUMNS, f"if(n_rows = 0, '', sha2({content}, 256)) AS digest"))
+    digests = measured.selectExpr(*READ_COLUMNS, "n_bytes", f"if(n_rows = 0, '', sha2({content}, 256)) AS digest")
     return (
-        with_previous(digests, SOURCE_TABLE, ["fetch_id", "digest"])
+        with_previous(once(digests), SOURCE_TABLE, ["fetch_id", "requested_at", "digest"])
         .where("previous IS NOT NULL")
-        .selectExpr(
-            "fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id", "digest = previous.digest AS unchanged"
+        .withColumn("unchanged", F.expr("digest = previous.digest"))
+    )
+
+
+def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each good read brought the same rows as the one before, so that landing it could be skipped."""
+    compared = _against_previous(read_table(spark, data_dir, "read_responses"))
+    return compared.selectExpr("fetch_id", *SOURCE_TABLE, "previous.fetch_id AS previous_fetch_id", "unchanged")
+
+
+def refresh_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source table changes, what its unchanged reads cost, and how often it is worth reading.
+
+    Several changes between two reads look like one, so the plain share of changed reads understates the rate. The
+    estimate corrects for that (Cho and Garcia-Molina, "Estimating Frequency of Change", 2003). ``suggested_days`` is
+    the interval at which every second read would find a change, kept within a factor of the present interval.
+    """
+    days = f"(unix_micros(requested_at) - unix_micros(previous.requested_at)) / {MICROS_PER_DAY}"
+    tables = (
+        _against_previous(read_table(spark, data_dir, "read_responses"))
+        .groupBy(*SOURCE_TABLE)
+        .agg(
+            F.count("*").alias("n_compared"),
+            F.count_if("unchanged").alias("n_unchanged"),
+            F.expr("sum(if(unchanged, n_bytes, 0)) AS unchanged_bytes"),
+            F.expr(f"avg({days}) AS interval_days"),
         )
     )
+    per_interval = "ln((n_compared + 0.5D) / (n_unchanged + 0.5D))"
+    stretch = f"greatest(least(try_divide(ln(2), {per_interval}), {MAX_STRETCH}), 1 / {MAX_STRETCH})"
+    return tables.selectExpr(
+        "*",
+        f"try_divide({per_interval}, interval_days) AS changes_per_day",
+        f"interval_days * {stretch} AS suggested_days",
+    )
 
 
 def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from snapdock.operators.declarations import has_null
 from snapdock.operators.joins import lookup
 from snapdock.operators.snapshots import (
     SnapshotLog,
+    apply_changes,
     changes,
     consecutive,
     extend_history,
@@ -76,6 +77,19 @@ def snapshot_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return feed.read()
 
 
+def rebuild_snapshot(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: int | None = None
+) -> DataFrame:
+    """The keyed postings of the current snapshot, or as of an earlier one, from the first snapshot and the changes.
+
+    Once ``posting_changes`` has taken them in, the full snapshots in between are not needed and can be given up.
+    """
+    feed = snapshot_changes(spark, data_dir, warehouse)
+    complete = [id_ for id_ in SnapshotLog.stored(spark, data_dir).complete_ids if as_of is None or id_ <= as_of]
+    baseline = rows_of(read_table(spark, data_dir, "posting_snapshots"), complete[:1])
+    return apply_changes(baseline, rows_of(feed, complete[1:]), POSTING_KEY, POSTING_VALUES)
+
+
 def account_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Extend ``account_history``, which has a row per version of an account with the period in which it held.
 

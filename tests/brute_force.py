@@ -469,6 +469,20 @@ def request_errors(log):
                 yield endpoint, r.id, *r.source, r.requested_at, r.http_status, kind, detail
 
 
+def run_summary(log):
+    visits = responses_of_runs(log)
+    by_run = grouped(log.schema + log.metadata + log.read, lambda response: response.run_id)
+    read_times = grouped([read for read in visits[2].values() if read.good], lambda read: read.run_id)
+    for listing in log.listing:
+        found = [[responses.get((listing.run_id, name)) for responses in visits] for name in listing.names]
+        n_done = sum(all(response and response.ok for response in three) for three in found)
+        status = "unlisted" if not listing.good else "complete" if n_done == len(found) else "partial"
+        requests, times = [listing, *by_run[listing.run_id]], [read.requested_at for read in read_times[listing.run_id]]
+        span = (max(times) - min(times)) // timedelta(seconds=1) if times else None
+        counts = len(found), n_done, len(requests), sum(not response.ok for response in requests)
+        yield listing.run_id, listing.connection_id, listing.requested_at, status, *counts, span
+
+
 def table_outages(log):
     for source, reads in grouped(log.read).items():
         runs = [[], *(list(run) for _, run in groupby(reads, lambda read: read.good)), []]

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from snapdock.plans.monitoring import health, read_times
-from snapdock.plans.payloads import anomalies, renames
+from snapdock.plans.payloads import anomalies, comparisons, renames
 from snapdock.plans.snapshots import profiling
 from tests import brute_force, odd_tables
 from tests.helpers import arrow_stream, assert_same_rows, rows_of, stored_rows
@@ -153,6 +153,29 @@ def fetch(table, number):
     )
 
 
+def test_the_rate_of_change_is_recovered_from_daily_reads(spark, tmp_path):
+    rng, rates, reads = random.Random(6), [0, 0.1, 0.5, 1.5], []
+    for table, rate in enumerate(rates):
+        version = 0
+        for day in range(1000):
+            version += rng.random() > math.exp(-rate)
+            reads.append(dict(fetch(table, day), fetch_id=len(reads), body=arrow_stream({"version": [version]})))
+    found = comparisons.refresh_intervals(spark, odd_tables.write(tmp_path, {"read_responses": reads}))
+    found = found.orderBy("table_name").collect()
+    assert [row.changes_per_day for row in found] == pytest.approx(rates, rel=0.2)
+    assert [row.suggested_days for row in found] == pytest.approx([4, 4, math.log(2) / 0.5, math.log(2) / 1.5], rel=0.2)
+
+
+def test_refresh_intervals_count_the_unchanged_reads(spark, data_dir):
+    log = brute_force.load(data_dir)
+    sizes, expected = {read.id: read.n_bytes for read in log.read}, []
+    for source, pairs in brute_force.grouped(brute_force.unchanged_snapshots(log), lambda pair: pair[1:3]).items():
+        unchanged = [sizes[pair[0]] for pair in pairs if pair[-1]]
+        expected.append((*source, len(pairs), len(unchanged), sum(unchanged)))
+    found = comparisons.refresh_intervals(spark, data_dir)
+    assert_same_rows(found.select(*found.columns[:5]), expected)
+
+
 def test_damaged_snapshots_are_flagged_and_normal_ones_are_not(spark, tmp_path):
     rng, reads, damaged = random.Random(4), [], {}
     for table in range(60):

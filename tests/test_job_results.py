@@ -27,6 +27,7 @@ JOBS_WITH_SQL = [
     landing.landed_segment_turnover,
     history.upsert_snapshots,
     history.snapshot_changes,
+    history.rebuild_snapshot,
     history.account_history,
     history.keyless_snapshot_diff,
     history.column_change_counts,
@@ -67,6 +68,7 @@ JOBS_WITH_BRUTE_FORCE = [
     comparisons.unchanged_snapshots,
     comparisons.group_change_counts,
     health.request_errors,
+    health.run_summary,
     health.table_outages,
     health.transfer_volume,
     responses.stream_group_ingest,

@@ -176,3 +176,16 @@ def test_rows_that_come_after_their_log_entry_are_made_up_for(spark, warehouse,
     assert_same_rows(target.select("account_id"), [(1,), (2,)])
     _, feed = deliver(2, [1, 2], logged=True)
     assert_same_rows(feed.select("snapshot_id", "account_id", "change"), [(1, 1, "insert"), (2, 2, "insert")])
+
+
+def test_any_snapshot_can_be_rebuilt_once_the_later_ones_are_given_up(spark, odd_dir, warehouse, tmp_path):
+    log, postings = stored_rows(odd_dir, "snapshot_log"), stored_rows(odd_dir, "posting_snapshots")
+    complete = sorted(row["snapshot_id"] for row in log if row["complete"])
+    history.snapshot_changes(spark, odd_dir, warehouse)
+    baseline = [row for row in postings if row["snapshot_id"] == complete[0]]
+    kept = odd_tables.write(tmp_path / "kept", {"snapshot_log": log, "posting_snapshots": baseline})
+    for as_of in (complete[0] - 1, *complete[::3]):
+        logged = [row for row in log if row["snapshot_id"] <= as_of]
+        then = odd_tables.write(tmp_path / str(as_of), {"snapshot_log": logged, "posting_snapshots": postings})
+        rebuilt = history.rebuild_snapshot(spark, kept, warehouse, as_of)
+        assert_same_rows(rebuilt, expected_of(history.rebuild_snapshot, then))
