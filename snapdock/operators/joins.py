@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdock.storage import materialize
+
 MAX_BROADCAST_IDS = 2_000_000
 MAX_HOT_KEYS = 2_000
 
@@ -23,6 +25,21 @@ def early_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], Dat
     return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
 
 
+def drop_copies_in_place(scan: DataFrame, id_column: str) -> DataFrame:
+    """One row per id of a Parquet scan whose rows are too heavy to shuffle, such as those that hold payloads.
+
+    Only ids and file positions are shuffled, to choose one copy of each repeated id, and the others are skipped where
+    they lie. If too many ids repeat to broadcast the choice, the rows are shuffled after all.
+    """
+    placed = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    copies = placed.groupBy(id_column).agg(F.min("_place").alias("_kept"), F.count("*").alias("n_copies"))
+    repeated = materialize(copies.where("n_copies > 1").drop("n_copies"))
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return scan.dropDuplicates([id_column])
+    chosen = placed.join(F.broadcast(repeated), id_column, "left").where("_kept IS NULL OR _place = _kept")
+    return chosen.select(*scan.columns)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """A join side that Spark might broadcast because its files are small, though they unpack to many times their size.
 

@@ -13,10 +13,10 @@ from snapdock.functions.sql import quoted
 from snapdock.operators import decode
 from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import inspect_reads, newest_snapshots
-from snapdock.operators.responses import answered, once
+from snapdock.operators.responses import answered
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.datasource import snapshot_scan, table_schema
-from snapdock.sources.tables import read_table
+from snapdock.sources.tables import distinct_reads, read_table
 
 # Each output column, with the payload column that fills it and that column's declared type.
 INVOICE_LINE_COLUMNS = {
@@ -74,11 +74,11 @@ def decode_arrow(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
     A payload that is cut off or foreign gives no rows at all, and is reported in ``undecodable_payloads``.
     """
-    reads = read_table(spark, data_dir, "read_responses").where("table_name = 'InvoiceLines'").where(answered())
+    reads = distinct_reads(spark, data_dir, (F.col("table_name") == "InvoiceLines") & answered())
     undecodable = inspect_reads(reads, ["fetch_id", "connection_id"]).where("NOT good")
-    report = undecodable.select("fetch_id", "connection_id", "verdict", "n_bytes").distinct()
+    report = undecodable.select("fetch_id", "connection_id", "verdict", "n_bytes")
     (warehouse or Warehouse.fresh(spark)).table("undecodable_payloads").replace(report)
-    rows = typed_rows(once(reads.select("fetch_id", "connection_id", "body")), INVOICE_LINE_COLUMNS, "row_no")
+    rows = typed_rows(reads.select("fetch_id", "connection_id", "body"), INVOICE_LINE_COLUMNS, "row_no")
     return rows.select("fetch_id", "row_no", "connection_id", *INVOICE_LINE_COLUMNS)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from snapdock.operators.joins import drop_copies_in_place
 
 _FETCH = "fetch_id bigint, run_id bigint, connection_id bigint, table_name string"
 _TIMES = "requested_at timestamp, logged_at timestamp"
@@ -53,9 +55,12 @@ POSTING_VALUES = ["account_id", "posted_on", "amount", "currency", "stage", "mem
 STOCK_VALUES = ["site_code", "bin_code", "shelf_no", "article_code", "lot_code", "quantity", "counted_on"]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread(rows, _COSTLY_ROWS[name]) if name in _COSTLY_ROWS else rows
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _fills_the_cluster(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame, *ids: str) -> DataFrame:
@@ -64,7 +69,20 @@ def spread(scan: DataFrame, *ids: str) -> DataFrame:
     A small one is spread by ``ids``, so that dropping copies or joining on them needs no second shuffle.
     """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *ids) if scan.rdd.getNumPartitions() < n_cores else scan
+    return scan if _fills_the_cluster(scan) else scan.repartition(n_cores, *ids)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    scan = _scan(spark, data_dir, name)
+    return spread(scan, _COSTLY_ROWS[name]) if name in _COSTLY_ROWS else scan
+
+
+def distinct_reads(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    """The ``wanted`` reads once each, for a job that needs all their bodies. Those of a large log are not shuffled."""
+    scan = _scan(spark, data_dir, "read_responses").where(wanted)
+    if _fills_the_cluster(scan):
+        return drop_copies_in_place(scan, "fetch_id")
+    return spread(scan, "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from snapdock.__main__ import jobs
+from snapdock.operators import joins
 from snapdock.operators.sequences import with_previous
 from snapdock.plans.ingestion import groups
+from snapdock.plans.payloads import scans
 from snapdock.sinks import targets
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sources.datasource import snapshot_scan
 from tests import brute_force, odd_tables
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, stored_rows
 
 # The jobs that write nothing, so that their whole work shows in the plan of their result.
 LAZY_JOBS = {name: job for name, job in jobs().items() if "warehouse" not in job.__code__.co_varnames}
@@ -66,6 +68,21 @@ def test_the_files_of_a_lost_publishing_task_are_never_read(spark, tmp_path):
     assert tuple(totals) == (100_000, 100_000)
 
 
+@pytest.mark.parametrize("limit, is_shuffled", [(joins.MAX_BROADCAST_IDS, False), (0, True)])
+def test_the_payloads_of_a_large_log_are_decoded_where_they_lie(
+    spark, odd_dir, tmp_path, settings, monkeypatch, capsys, limit, is_shuffled
+):
+    reads = stored_rows(odd_dir, "read_responses")
+    for part in range(3):
+        data_dir = odd_tables.write(tmp_path, {"read_responses": reads[part::3] + reads[:40]})
+    settings("spark.sql.files.maxPartitionBytes", "1k")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    rows = scans.decode_arrow(spark, data_dir)
+    rows.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == is_shuffled
+    assert_same_rows(rows, list(brute_force.decode_arrow(brute_force.load(odd_dir))))
+
+
 def test_the_reads_of_one_table_are_ordered_by_many_tasks(spark, settings):
     settings("spark.sql.adaptive.enabled", "false")
     seconds = F.lit(timedelta(seconds=1)) * F.col("id") * 20

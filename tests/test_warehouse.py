@@ -1,5 +1,6 @@
 """Tables that are replaced all at once, and the shared folder."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -83,3 +84,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=lambda folder: folders.append(f"file:{folder}"),
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert storage.shared_folder(session) == storage.shared_folder(session)
+    assert len(folders) == 2 and str(tmp_path) in folders[1]
