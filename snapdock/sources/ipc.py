@@ -5,7 +5,7 @@ A stream that is cut between two batches decodes without any error. Only its mis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -18,7 +18,31 @@ DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 # A corrupt stream can announce a message of any length, so no more than this is asked for at once.
 _READ_SIZE = 1 << 24
 _END_MARKER = b"\xff\xff\xff\xff\0\0\0\0"
-_NO_COLUMNS = pa.schema([])
+
+# The digits that a decimal of each width can hold, and the types for which pyarrow has no arrays.
+_MAX_DIGITS = {32: 9, 64: 18, 128: 38, 256: 76}
+_UNREADABLE_TYPES = ("month_interval", "day_time_interval")
+
+# Payloads repeat their schemas, so a task looks closely at each only once. It remembers at most this many.
+_MAX_LAYOUTS = 4096
+_layouts: dict[bytes, dict[str, tuple[int, pa.DataType]]] = {}
+
+
+def _layout(fields: Iterable[pa.Field]) -> dict[str, tuple[int, pa.DataType]]:
+    """The position and type of each field by name; of equal names, the last.
+
+    A damaged schema can pass Arrow's own checks with names or types that fail, or crash, once values are touched.
+    Those raise ValueError here.
+    """
+    layout = {}
+    for position, field in enumerate(fields):
+        layout[field.name] = position, field.type
+        arrow = field.type.value_type if pa.types.is_dictionary(field.type) else field.type
+        is_absurd = pa.types.is_decimal(arrow) and abs(arrow.scale) > _MAX_DIGITS[arrow.bit_width]
+        if is_absurd or str(arrow) in _UNREADABLE_TYPES:
+            raise ValueError(f"values of type {arrow} cannot be read")
+        _layout(map(arrow.field, range(arrow.num_fields)))
+    return layout
 
 
 class ArrowStream:
@@ -51,6 +75,7 @@ class ArrowStream:
             if self._started:
                 raise
             return
+        _layout(reader.schema)
         for batch in reader:
             batch.validate(full=True)
             yield batch
@@ -69,18 +94,22 @@ class Payload:
 
     def __init__(self, body: bytes | None):
         self.verdict, self.n_batches, self.n_rows, self.length = EMPTY, 0, 0, 0
-        self._schema, self._batches, self._positions = _NO_COLUMNS, [], {}
+        self._layout, self._batches = {}, []
         try:
             if body:
                 self._decode(body)
         except DECODING_ERRORS:
             self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
-        self.names = list(self._positions)
+        self.names = list(self._layout)
 
     def _decode(self, body: bytes) -> None:
         source = pa.BufferReader(body)
         reader, batches = pa.ipc.RecordBatchStreamReader(source), []
         end_of_batches = source.tell()
+        if (schema := body[:end_of_batches]) not in _layouts:
+            if len(_layouts) >= _MAX_LAYOUTS:
+                _layouts.clear()
+            _layouts[schema] = _layout(reader.schema)
         for batch in reader:
             batch.validate(full=True)
             batches.append(batch)
@@ -88,24 +117,21 @@ class Payload:
         self.n_batches, self.n_rows = len(batches), sum(map(len, batches))
         self.verdict = WHOLE if _holds_end_marker(body[end_of_batches : source.tell()]) else UNTERMINATED
         if self.verdict == WHOLE:
-            self._positions = {name: position for position, name in enumerate(reader.schema.names)}
-            self._schema, self._batches, self.length = reader.schema, batches, self.n_rows
+            self._layout, self._batches, self.length = _layouts[schema], batches, self.n_rows
 
     def column(self, name: str) -> pa.Array | pa.ChunkedArray:
         """The column as it was sent, or nulls if it was not."""
-        position = self._positions.get(name)
-        if position is None:
+        if name not in self._layout:
             return pa.nulls(self.length)
+        position, arrow = self._layout[name]
         if len(self._batches) == 1:
             return self._batches[0].column(position)
-        chunks = [batch.column(position) for batch in self._batches]
-        return pa.chunked_array(chunks, self._schema.field(position).type)
+        return pa.chunked_array([batch.column(position) for batch in self._batches], arrow)
 
     @property
     def types(self) -> list[pa.DataType]:
         """The Arrow type of each of ``names``."""
-        types = self._schema.types
-        return [types[position] for position in self._positions.values()]
+        return [arrow for _, arrow in self._layout.values()]
 
 
 def _holds_end_marker(tail: bytes) -> bool:

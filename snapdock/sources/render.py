@@ -29,7 +29,9 @@ def readable_text(values: pa.Array) -> pa.Array:
         return _joined(epoch_micros(values).view(pa.timestamp("us")).cast(pa.string()), "Z")
     if kind == "binary":
         return _each(values, bytes.hex)
-    if kind != "other":
+    if pa.types.is_duration(values.type):
+        return _joined(values.view(pa.int64()).cast(pa.string()), values.type.unit)
+    if kind != "other" or pa.types.is_time(values.type):
         return values.cast(pa.string())
     return _nested(values, _json_text, sort_members=False) if _is_nested(values.type) else _each(values, str)
 

@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.default.parallelism": "4",
     }
     # Each task gets a second attempt, as on a cluster.
     session = build_session("local[*, 2]", settings)

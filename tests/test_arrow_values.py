@@ -19,7 +19,7 @@ from snapdock.sources.render import comparable_text, readable_text
 from tests import brute_force
 from tests.helpers import END_MARKER, arrow_stream, frozen
 
-thorough = settings(max_examples=300, deadline=None, database=None)
+thorough = settings(max_examples=300, deadline=None, derandomize=True)
 
 TYPE_NAMES = [*PLAIN_TYPES, "decimal(19,4)", "decimal(38,18)", "decimal(3,0)", "decimal(2,2)"]
 
@@ -95,15 +95,17 @@ def test_no_cut_of_a_stream_passes_for_whole():
     assert [payload.verdict for payload in closed] == ["whole"] * 4
 
 
-@thorough
-@given(st.data())
-def test_damaged_bytes_give_a_verdict_and_never_an_error(data):
-    body = bytearray(
-        arrow_stream({"word": pa.array(["é", None]).dictionary_encode(), "list": [[1], []], "text": ["é", ""]})
+@pytest.mark.parametrize("byte", [0, 11, 127, 255])
+def test_damaged_bytes_give_a_verdict_and_never_an_error(byte):
+    words = pa.array(["é", None]).dictionary_encode()
+    body = arrow_stream(
+        {"word": words, "box": [{"w": [1]}, None], "day": [date.min] * 2, "price": [Decimal("1.5")] * 2}
     )
-    body[data.draw(st.integers(0, len(body) - 1))] = data.draw(st.integers(0, 255))
-    payload = Payload(bytes(body))
-    assert all(len(comparable_text(plain(payload.column(name)))) == payload.length for name in payload.names)
+    for position in range(len(body)):
+        payload = Payload(body[:position] + bytes([byte]) + body[position + 1 :])
+        for name in payload.names:
+            values = plain(payload.column(name))
+            assert len(comparable_text(values)) == len(conform(values, "decimal(19,4)")) == payload.length
 
 
 @settings(thorough, max_examples=2000)
@@ -167,7 +169,8 @@ def test_nested_values_render_as_json_that_parses_back(values):
         (pa.array([b"\xff\0"]), "ff00"),
         (pa.array([[float("nan"), float("-inf"), 0.1]], pa.list_(pa.float32())), '["NaN","-Infinity",0.1]'),
         (pa.array([[("k", b"a")]], pa.map_(pa.string(), pa.binary())), '[{"key":"k","value":"61"}]'),
-        (pa.array([90], pa.duration("s")), "0:01:30"),
+        (pa.array([2**62], pa.duration("s")), f"{2**62}s"),
+        (pa.array([90], pa.time32("s")), "00:01:30"),
         (pa.nulls(1), None),
     ],
 )
