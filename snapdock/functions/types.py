@@ -30,8 +30,10 @@ PLAIN_TYPES = {
 INTEGER_TYPES = ("byte", "short", "integer", "long")
 MAX_PRECISION = 38
 
-_GAP = f"[{sql.WHITE_SPACE}]*"
-_DECIMAL = rf"decimal{_GAP}\({_GAP}0*([0-9]+){_GAP},{_GAP}0*([0-9]+){_GAP}\)"
+_GAP = f"[{sql.WHITE_SPACE}]*+"
+# Captures a number without its leading zeros, and never tries a second way to split a long run of them.
+_NUMBER = "(?>0*([0-9]++))"
+_DECIMAL = rf"decimal{_GAP}\({_GAP}{_NUMBER}{_GAP},{_GAP}{_NUMBER}{_GAP}\)"
 
 
 class DeclaredColumn(NamedTuple):

@@ -41,6 +41,7 @@ def test_single_and_bulk_rules_agree_on_types_and_names(spark):
     texts += [
         "decimal(0,0)", "decimal(38,38)", "decimal(2,3)", f"decimal(1,{10**12})", "decimal(1,0)x", "İ", "\x1cbyte\x85"
     ]
+    texts += ["decimal(" + "0" * 200_000, f"decimal({'0' * 200_000}7,00)"]
     known = known_type_sql("text")
     bulk = spark.createDataFrame([(text,) for text in texts], "text string").select(
         F.expr(known), F.expr(storable_sql(f"coalesce({known}, 'string')")), target_name("text")
