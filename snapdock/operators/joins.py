@@ -25,6 +25,13 @@ def early_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], Dat
     return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
 
 
+def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is not in the stored table ``unwanted``, shuffled only if that is too large to broadcast."""
+    ids = unwanted.select(id_column)
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return rows.join(ids, rows[id_column] == ids[id_column], "left_anti")
+
+
 def drop_copies_in_place(scan: DataFrame, id_column: str) -> DataFrame:
     """One row per id of a Parquet scan whose rows are too heavy to shuffle, such as those that hold payloads.
 

@@ -8,6 +8,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
@@ -17,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Hadoop's names for the file systems that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -103,19 +106,36 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     return (shared_folder(spark) / f"{purpose}-{unique_name()}").make()
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder in the shared one, which is removed when this program ends."""
+    scratch = new_shared_folder(spark, "scratch")
+    atexit.register(_remove_scratch, scratch)
+    return scratch
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+    """Compute ``rows`` once into a scratch folder and read them back.
 
-    The copy outlives any executor and tells the planner its true size. It is removed when this program ends.
+    The copy outlives any executor and tells the planner its true size, and the shuffles behind it are released.
     """
     spark = rows.sparkSession
-    scratch = new_shared_folder(spark, "scratch")
-    atexit.register(_remove_scratch, scratch)
-    location = (scratch / "rows").location
-    rows.write.parquet(location)
+    location = (scratch_folder(spark) / "rows").location
+    with releasing_shuffles(spark):
+        rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of an action when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _remove_scratch(scratch: Folder) -> None:
     if scratch.sizes():
         scratch.files.delete_dir(scratch.path)
