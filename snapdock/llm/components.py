@@ -65,6 +65,18 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     return _components(links.select("a", "b"), block_links, level=0)
 
 
+def name_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``(id, component_id)`` for all ``nodes`` (``id``, ``first_id``): the smallest ``first_id`` of each component.
+
+    It suits nodes that stand for a group of exact copies. A node without links is a component of its own.
+    """
+    nodes = nodes.select("id", "first_id")
+    linked = materialize(nodes.join(components, "id"))
+    firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    names = lookup(linked, firsts, "component", spread_by="id").select("id", "component_id")
+    return nodes.join(names, "id", "left").selectExpr("id", "coalesce(component_id, first_id) AS component_id")
+
+
 def _components(links: DataFrame, block_links: int, level: int) -> DataFrame:
     links = materialize(links)
     n_blocks = math.ceil(links.count() / block_links)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from snapdock.llm.components import connected_components
+from snapdock.llm.components import connected_components, name_components
 from snapdock.llm.pigeonhole import BLOCK_ROWS, hamming_links
 from snapdock.llm.texts import WHITE_SPACE, Words, bounds_of, owners, ranges, text_function
 from snapdock.operators.joins import lookup
@@ -48,10 +48,7 @@ def near_duplicates(
     rows = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("id")))
     distinct = materialize(rows.groupBy("id").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(hamming_links(distinct.select("id"), max_distance, n_partitions, block_rows))
-    linked = materialize(distinct.join(components, "id"))
-    firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = lookup(linked, firsts, "component", spread_by="id").select("id", "component_id")
-    named = distinct.join(names, "id", "left").selectExpr("id", "coalesce(component_id, first_id) AS component_id")
+    named = name_components(distinct, components)
     return lookup(rows, named, "id", spread_by="doc_id").selectExpr("doc_id", "id AS fingerprint", "component_id")
 
 
