@@ -12,19 +12,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdock.llm.chat import rotate_perspectives
 from snapdock.llm.decontamination import find_contamination
+from snapdock.llm.embedding_dedup import link_embeddings
+from snapdock.llm.licence_model import train_licence_model
+from snapdock.llm.licences import scan_licences
 from snapdock.llm.line_dedup import dedup_lines
 from snapdock.llm.packing import cut_into_pieces, pack
 from snapdock.llm.simhash import near_duplicates
 from snapdock.llm.token_store import read_token_store, write_token_store
 from snapdock.llm.tokens import TOKEN, tokenizer_path
 from snapdock.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from snapdock.llm.url_filter import Rule, judge_urls, train_segmenter, train_url_model
+from snapdock.llm.url_topics import starter_examples, starter_words
 from snapdock.sources.tables import spread
 from snapdock.storage import scratch_folder
 
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
 SIMHASH_WORDS, SIMHASH_DISTANCE = 3, 3
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +62,26 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licence families that its paragraphs state, or ``unknown``."""
+    return scan_licences(read_documents(spark, data_dir), train_licence_model())
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its number of links at a cosine of 0.9 or more, its component, and whether it is the one kept."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: allow or block, by the longest rule that fits or else by the words of its URL.
+
+    Names are split by the word frequencies of ``documents``, and the classifier learns from the starter examples.
+    """
+    model = train_url_model(starter_examples(spark), train_segmenter(read_documents(spark, data_dir), starter_words()))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability", "words")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store and read it back: each one's start, length and the CRC-32 of its ids."""
     location = scratch_folder(spark).location
@@ -82,6 +115,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def rotated_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation and participant: the dialogue in ChatML with that speaker as assistant, and its loss mask."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: the CRC-32 of its ids, and its place in a sequence of at most 1024 tokens."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
