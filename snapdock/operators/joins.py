@@ -25,10 +25,17 @@ def early_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], Dat
     return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
 
 
+def broadcast_if_few(stored: DataFrame, n_values: int | None = None) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it is small enough. Otherwise a join with it shuffles.
+
+    ``n_values`` stands in for its number of rows where each holds a list.
+    """
+    return F.broadcast(stored) if (stored.count() if n_values is None else n_values) <= MAX_BROADCAST_IDS else stored
+
+
 def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id is not in the stored table ``unwanted``, shuffled only if that is too large to broadcast."""
-    ids = unwanted.select(id_column)
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    ids = broadcast_if_few(unwanted.select(id_column))
     return rows.join(ids, rows[id_column] == ids[id_column], "left_anti")
 
 
