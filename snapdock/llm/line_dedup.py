@@ -2,30 +2,35 @@
 
 Lines are compared without the white space around them, as sets of character shingles. MinHash bands propose
 candidates, exact Jaccard similarity decides, and union-find joins the verified links into components.
+
+The corpus is scanned three times: to sketch its lines, to pick up the texts of the candidates, and to take the repeats
+out. Exact copies are known by a 128-bit digest, held as the longs ``hash`` and ``check``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from snapdock.llm.components import LINKS, Forest, connected_components
-from snapdock.llm.minhash import band_keys, jaccard_matrix, shingle_numbers
-from snapdock.llm.texts import owners, portions, utf8
+from snapdock.llm.minhash import band_keys, similar_pairs
+from snapdock.llm.texts import as_numbers, portions, shards, utf8
 from snapdock.llm.tiles import compare_in_tiles, map_tiles
-from snapdock.operators.joins import early_filter
+from snapdock.operators.joins import broadcast_if_few
 from snapdock.storage import materialize
 
-_VERIFY_BYTES = 1 << 18
-_POSTING = np.dtype([("key", "<i8"), ("id", "<i8")])
-_MEMBERS = "bucket long, id long"
+_PADDING = " \t\r"
+_SKETCH_BYTES = 1 << 22
+_VERIFY_BYTES = 1 << 15
+_POSTING = np.dtype([("key", "<i8"), ("hash", "<i8")])
+_LINES = "doc_id long, text_hash long, line_no int, hash long, check long, line string"
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,8 @@ class LineSimilarity:
     """Lines link when their sets of ``shingle`` characters have a Jaccard similarity of ``threshold`` or more.
 
     With 20 bands of 6 hashes, a pair is proposed with probability 0.998 at similarity 0.8, and 0.9999997 at 0.9.
-    ``block_lines`` bounds the lines that a task compares at once, and ``cell_keys`` the band keys that it sorts.
+    ``block_lines`` bounds the lines that a task compares at once. It sorts the band keys of one cell at a time, and
+    there are ``cells_per_partition`` cells for each partition of the input.
     """
 
     threshold: float = 0.8
@@ -41,7 +47,7 @@ class LineSimilarity:
     n_bands: int = 20
     band_hashes: int = 6
     block_lines: int = 512
-    cell_keys: int = 500_000
+    cells_per_partition: int = 16
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -52,102 +58,100 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     shingle only matches its exact copies. Rows that repeat a ``doc_id`` and text are one document and get the same
     result, and a row without a ``doc_id`` takes no part. Other columns pass through.
     """
-    places = F.collect_list(F.struct("line_no", "line_hash")).alias("firsts")
-    firsts = first_lines(docs, similarity).groupBy("doc_id").agg(places)
+    repeats = materialize(repeated_lines(docs, similarity))
+    by_text = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("repeats"))
     # Inside a struct, the names of the row's own columns can clash with nothing.
-    rows = docs.drop("n_lines_removed").select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left")
-    lines, takes_part = F.col("lines"), F.col("doc_id").isNotNull()
-    own_firsts = F.filter("firsts", lambda first: F.xxhash64(_bare(F.get(lines, first.line_no))) == first.line_hash)
-    exempt = F.transform(lines, lambda line, line_no: F.when((_bare(line) == "") | ~takes_part, line_no))
-    staying = F.sort_array(F.array_union(F.coalesce(own_firsts["line_no"], F.array()), F.array_compact(exempt)))
-    chosen = rows.withColumn("lines", _lines("row.text")).select("row", "lines", staying.alias("staying"))
-    text = F.array_join(F.transform("staying", lambda line_no: lines[line_no]), "\n")
-    n_removed = F.coalesce(F.array_size(lines) - F.array_size("staying"), F.lit(0))
-    return chosen.select(F.col("row").withField("text", text).alias("row"), n_removed.alias("n_lines_removed")).select(
-        "row.*", "n_lines_removed"
+    rows = docs.drop("n_lines_removed").selectExpr("doc_id", "xxhash64(string(text)) AS text_hash", "struct(*) AS row")
+    marked = rows.join(broadcast_if_few(by_text, repeats.count()), ["doc_id", "text_hash"], "left")
+    split = marked.selectExpr("row", "repeats", r"if(repeats IS NULL, null, split(row.text, '\n')) AS lines")
+    staying = "transform(array_except(sequence(0, size(lines) - 1), repeats), line_no -> lines[line_no])"
+    text = F.expr(rf"if(repeats IS NULL, row.text, array_join({staying}, '\n'))")
+    n_removed = F.expr("coalesce(array_size(array_distinct(repeats)), 0) AS n_lines_removed")
+    return split.select(F.col("row").withField("text", text).alias("row"), n_removed).select("row.*", "n_lines_removed")
+
+
+def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+    """Each line that is not the first of its component: ``doc_id``, ``text_hash`` and ``line_no`` (from 0)."""
+    texts = docs.where("doc_id IS NOT NULL").selectExpr(
+        "bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS text_hash", "make_valid_utf8(string(text)) AS text"
     )
+    members = materialize(_bucket_members(texts, similarity))
+    wanted = broadcast_if_few(materialize(members.select("hash").distinct())).withColumn("is_wanted", F.lit(True))
+    numbered = texts.mapInArrow(_numbered_lines, _LINES).join(wanted, "hash", "left")
+    lines = materialize(numbered.withColumn("line", F.when(F.col("is_wanted"), F.col("line"))))
+
+    distinct = lines.where("is_wanted").select("hash", "check", "line").dropDuplicates(["hash", "check"])
+    candidates = materialize(
+        distinct.selectExpr("*", "monotonically_increasing_id() AS id", "1 + octet_length(line) DIV 2048 AS weight")
+    )
+    linked = candidates.select("hash", "check", "id").join(_components(members, candidates, similarity), "id")
+    grouped = lines.join(linked, ["hash", "check"], "left").selectExpr(
+        "coalesce(component, hash) AS hash",
+        "if(component IS NULL, check, 0) AS check",
+        "struct(doc_id, line_no, text_hash) AS place",
+    )
+    groups = grouped.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
+    later = grouped.join(groups.where("n_lines > 1"), ["hash", "check"]).where("place != first")
+    return later.select("place.*")
 
 
-def first_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The line that stays of each component: its ``doc_id``, ``line_no`` (from 0) and the ``line_hash`` of its text."""
-    lines = materialize(_distinct_lines(docs))
-    places = lines.select("id", F.struct("first.doc_id", "first.line_no", "line_hash").alias("place"))
-    labelled = places.join(_components(lines.select("id", "line"), similarity), "id", "left")
-    return labelled.groupBy(F.coalesce("component", "id")).agg(F.min("place").alias("place")).select("place.*")
-
-
-def _lines(text: str) -> Column:
-    return F.split(F.make_valid_utf8(F.col(text).cast("string")), "\n")
-
-
-def _bare(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _bare_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The lines that are not blank: the row of each, its number there, and its text without padding."""
+    split = pc.split_pattern(texts.fill_null(""), "\n")
+    lines, bounds = pc.ascii_trim(split.flatten(), _PADDING), split.offsets.to_numpy()
+    filled = np.flatnonzero(pc.binary_length(lines).to_numpy())
+    rows = np.searchsorted(bounds, filled, "right") - 1
+    return rows, (filled - bounds[rows]).astype(np.int32), lines if len(filled) == len(lines) else lines.take(filled)
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different line once, with its ``first`` place. Exact copies are combined before they are shuffled."""
-    numbered = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
-    lines = numbered.withColumn("line", _bare(F.col("line"))).where("line != ''")
-    distinct = lines.groupBy(F.xxhash64("line").alias("line_hash"), "line")
-    return distinct.agg(F.expr("min(struct(doc_id, line_no)) AS first")).withColumn("id", F.monotonically_increasing_id())
+def _digests(lines: pa.Array) -> np.ndarray:
+    """Two rows: each line's ``hash`` and its ``check``."""
+    digests = map(xxh3_128_digest, lines.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T.copy()
 
 
-def _components(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(id, component)`` of the lines that link to another.
+def _numbered_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for some in shards(batch["text"]):
+            rows, line_numbers, lines = _bare_lines(batch["text"][some])
+            origins = batch[some].select(["doc_id", "text_hash"]).take(rows).columns
+            names = ["doc_id", "text_hash", "line_no", "hash", "check", "line"]
+            yield pa.record_batch([*origins, line_numbers, *_digests(lines), lines], names)
 
-    A crowded bucket is first cut into random blocks that are compared within themselves, which already connects a
-    large family of variants. Only lines that are still outside their bucket's largest component then meet all the rest.
-    """
-    members = materialize(_bucket_members(lines, similarity))
-    candidate_ids = materialize(members.select("id").distinct())
-    wanted = early_filter(candidate_ids, "id")(lines).join(candidate_ids, "id", "left_semi")
-    candidates = materialize(wanted.selectExpr("id", "line", "1 + octet_length(line) DIV 2048 AS weight"))
-    members = materialize(members.join(_distinct_buckets(members, candidates, similarity), "bucket"))
 
-    def verify(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield _verified_links(rows, bounds, similarity)
-
-    blocks = members.selectExpr("bucket", "id", "pmod(xxhash64(id, bucket), n_blocks) AS tile")
-    components = connected_components(map_tiles(blocks.join(candidates, "id"), verify, LINKS))
-    crowded = members.where("n_blocks > 1")
-    if crowded.isEmpty():
-        return components
-    outsiders = materialize(_outsiders(crowded, components).join(candidates, "id"))
-    more_links = compare_in_tiles(outsiders, verify, LINKS, similarity.block_lines, "weight")
-    return connected_components(components.toDF("a", "b").union(more_links))
-
-
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(bucket, id)`` for the band keys that several lines share.
+def _bucket_members(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``(bucket, hash)`` for the band keys that different lines share.
 
     Nearly all keys are unique, so they travel as packed postings rather than rows, to cells that are sorted in memory.
     """
-    n_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_cells = max(n_partitions, math.ceil(lines.count() * similarity.n_bands / similarity.cell_keys))
+    n_cells = similarity.cells_per_partition * max(texts.rdd.getNumPartitions(), 1)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pc.greater_equal(pc.utf8_length(batch["line"]), similarity.shingle))
-            if len(batch):
-                keys = band_keys(batch["line"], similarity.shingle, similarity.n_bands, similarity.band_hashes)
-                yield _deal_postings(keys.ravel(), batch["id"].to_numpy().repeat(similarity.n_bands), n_cells)
+            for some in shards(batch["text"], _SKETCH_BYTES):
+                _, lines = as_numbers(_bare_lines(batch["text"][some])[2])
+                lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), similarity.shingle))
+                if len(lines):
+                    keys = band_keys(lines, similarity.shingle, similarity.n_bands, similarity.band_hashes)
+                    yield _deal_postings(keys.ravel(), _digests(lines)[0].repeat(similarity.n_bands), n_cells)
 
-    return map_tiles(lines.mapInArrow(post, "bucket long, tile long, postings binary"), _shared_keys, _MEMBERS)
+    postings = texts.select("text").mapInArrow(post, "bucket long, tile long, postings binary")
+    return map_tiles(postings, _shared_keys, "bucket long, hash long")
 
 
-def _deal_postings(keys: np.ndarray, ids: np.ndarray, n_cells: int) -> pa.RecordBatch:
-    """A batch's postings by cell. Tile 0 of a cell is where a key is looked up, and gets at most two of its postings.
+def _deal_postings(keys: np.ndarray, hashes: np.ndarray, n_cells: int) -> pa.RecordBatch:
+    """A shard's postings by cell. Tile 0 of a cell is where a key is looked up, and gets at most two of its postings.
 
     Any further ones are known to be shared, and go to tile 1 of a cell chosen by the line, so no key fills a cell.
     """
     order = np.argsort(keys)
-    keys, ids = keys[order], ids[order]
+    keys, hashes = keys[order], hashes[order]
     is_further = np.zeros(len(keys), bool)
     is_further[2:] = keys[2:] == keys[:-2]
-    cells = np.where(is_further, ids ^ keys, keys) % n_cells * 2 + is_further
+    cells = np.where(is_further, hashes ^ keys, keys) % n_cells * 2 + is_further
     order = np.argsort(cells.astype(np.min_scalar_type(2 * n_cells)), kind="stable")
     postings = np.empty(len(keys), _POSTING)
-    postings["key"], postings["id"], cells = keys[order], ids[order], cells[order]
+    postings["key"], postings["hash"], cells = keys[order], hashes[order], cells[order]
     starts = np.flatnonzero(np.diff(cells, prepend=-1))
     offsets = (np.append(starts, len(cells)) * _POSTING.itemsize).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(postings)])
@@ -157,41 +161,57 @@ def _deal_postings(keys: np.ndarray, ids: np.ndarray, n_cells: int) -> pa.Record
 def _shared_keys(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     for start, stop in zip(bounds, bounds[1:]):
         postings = utf8(rows["postings"][start:stop])[0].view(_POSTING)
-        keys, ids = postings["key"].copy(), postings["id"]
         if rows["tile"][start].as_py() == 0:
-            order = np.argsort(keys)
-            repeats = np.flatnonzero(np.diff(keys[order]) == 0)
-            shared = order[np.union1d(repeats, repeats + 1)]
-            keys, ids = keys[shared], ids[shared]
-        yield pa.record_batch({"bucket": keys, "id": np.ascontiguousarray(ids)})
+            postings = postings[np.argsort(postings["key"].copy())]
+            keys, hashes = postings["key"], postings["hash"]
+            is_same_key, is_same_line = keys[1:] == keys[:-1], hashes[1:] == hashes[:-1]
+            bucket_of = np.cumsum(np.append(False, ~is_same_key))
+            is_shared = np.bincount(bucket_of[1:][is_same_key & ~is_same_line], minlength=len(keys)) > 0
+            postings = postings[is_shared[bucket_of] & np.append(True, ~(is_same_key & is_same_line))]
+        yield pa.record_batch({"bucket": postings["key"].copy(), "hash": postings["hash"].copy()})
+
 
+def _components(members: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``(id, component)`` of the candidates that link to another.
 
-def _distinct_buckets(members: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(bucket, n_blocks)`` for one of all buckets with the same members. Near copies agree on most of their bands."""
-    buckets = members.join(candidates.select("id", "weight"), "id").groupBy("bucket")
-    contents = buckets.agg(F.bit_xor(F.xxhash64("id")).alias("contents"), F.sum("weight").alias("weight"))
-    distinct = contents.groupBy("contents", "weight").agg(F.min("bucket").alias("bucket"))
-    return distinct.selectExpr("bucket", f"ceil(weight / {similarity.block_lines}) AS n_blocks")
+    Near copies meet in most of their bands, so buckets with the same smallest member are first merged into one. A
+    crowded bucket is cut into random blocks that are compared within themselves, which already connects a large
+    family of variants. Only lines that are still outside their bucket's largest component then meet all the rest.
+    """
+    leaders = members.groupBy("bucket").agg(F.min("hash").alias("leader"))
+    merged = members.join(leaders, "bucket").selectExpr("leader AS bucket", "hash").distinct()
+    weighed = merged.join(candidates.select("hash", "id", "weight"), "hash").drop("hash")
+    n_blocks = weighed.groupBy("bucket").agg(F.ceil(F.sum("weight") / similarity.block_lines).alias("n_blocks"))
+    placed = materialize(weighed.join(n_blocks, "bucket"))
+    texts = candidates.select("id", "line")
+
+    def verify(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield _verified_links(rows, bounds, similarity)
+
+    blocks = placed.selectExpr("bucket", "id", "pmod(xxhash64(id, bucket), n_blocks) AS tile")
+    components = connected_components(map_tiles(blocks.join(texts, "id"), verify, LINKS))
+    crowded = placed.where("n_blocks > 1")
+    if crowded.isEmpty():
+        return components
+    outsiders = materialize(_outsiders(crowded, components).join(texts, "id"))
+    more_links = compare_in_tiles(outsiders, verify, LINKS, similarity.block_lines, "weight")
+    return connected_components(components.toDF("a", "b").union(more_links))
 
 
 def _outsiders(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that span several components. Those outside the largest one are the probes."""
-    labelled = crowded.join(components, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
+    labelled = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     largest = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n"))
     divided = labelled.join(largest.where("n > 1"), "bucket")
-    return divided.selectExpr("bucket", "id", "component != largest AS is_probe", "true AS is_entry")
+    return divided.selectExpr("bucket", "id", "weight", "component != largest AS is_probe", "true AS is_entry")
 
 
 def _verified_links(rows: pa.RecordBatch, bounds: np.ndarray, similarity: LineSimilarity) -> pa.RecordBatch:
     forest = Forest(rows["id"].to_numpy())
     for tiles in portions(utf8(rows["line"])[1][bounds], _VERIFY_BYTES):
-        first_row = bounds[tiles.start]
-        numbers, line_bounds = shingle_numbers(rows["line"][first_row : bounds[tiles.stop]], similarity.shingle)
-        line_of, edges = owners(line_bounds), bounds[tiles.start : tiles.stop + 1] - first_row
-        for start, stop in zip(edges.tolist(), edges[1:].tolist()):
-            inside = slice(line_bounds[start], line_bounds[stop])
-            left, right = np.nonzero(jaccard_matrix(numbers[inside], line_of[inside] - start) >= similarity.threshold)
-            if len(left) > stop - start:
-                forest.add(left + (first_row + start), right + (first_row + start))
+        edges = bounds[tiles.start : tiles.stop + 1]
+        lines = rows["line"][edges[0] : edges[-1]]
+        for left, right in similar_pairs(lines, edges - edges[0], similarity.shingle, similarity.threshold):
+            forest.add(left + edges[0], right + edges[0])
     return forest.links()

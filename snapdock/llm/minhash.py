@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from snapdock.llm.texts import bounds_of, ranges, shards, utf8
+from snapdock.llm.texts import bounds_of, owners, shards, utf8
 
 _EMPTY = np.iinfo(np.uint32).max
 # Hashing is fastest while a shard's arrays stay in the processor's cache.
@@ -46,8 +48,7 @@ def _bin_minima(lines: pa.Array, shingle: int, n_hashes: int) -> np.ndarray:
     hashes *= np.uint32(0x85EBCA6B)
     cells = np.repeat(np.arange(len(lines)) * n_hashes, np.diff(bounds)) + ((hashes >> 16) * n_hashes >> 16)
     hashes >>= 1
-    # The last positions of a line begin no shingle.
-    hashes[(bounds[1:, None] - np.arange(1, shingle)).ravel()] = _EMPTY
+    hashes[_beginning_no_shingle(bounds, shingle)] = _EMPTY
     minima = np.full(len(lines) * n_hashes, _EMPTY, np.uint32)
     np.minimum.at(minima, cells, hashes)
     return minima
@@ -64,29 +65,55 @@ def band_keys(lines: pa.Array, shingle: int, n_bands: int, band_hashes: int) ->
     return keys.view(np.int64)
 
 
-def shingle_numbers(lines: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every shingle of every line as a number that only equal shingles share, and the bounds between the lines."""
+def similar_pairs(
+    lines: pa.Array, group_bounds: np.ndarray, shingle: int, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of all pairs within a group whose exact Jaccard similarity is ``threshold`` or more."""
+    group_of = owners(group_bounds)
+    column_of, line_of, sizes = _shared_shingles(lines, group_of, shingle)
+    # A line can only link if enough of its shingles occur anywhere else in its group.
+    is_hopeful = np.bincount(line_of, minlength=len(lines)) / sizes >= threshold
+    edges = np.searchsorted(group_of[line_of], np.arange(len(group_bounds))).tolist()
+    for group in np.flatnonzero(np.bincount(group_of, is_hopeful) >= 2).tolist():
+        first, inside = group_bounds[group], slice(edges[group], edges[group + 1])
+        own_sizes = sizes[first : group_bounds[group + 1]]
+        shared = _overlaps(column_of[inside] - column_of[inside.start], line_of[inside] - first, len(own_sizes))
+        left, right = np.nonzero(shared / (own_sizes[:, None] + own_sizes - shared) >= threshold)
+        yield left + first, right + first
+
+
+def _shared_shingles(lines: pa.Array, group_of: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each shingle that lines of a group share, its rising number and each line. Also each line's set size."""
     points, bounds = _characters(lines)
-    digits = (np.cumsum(np.bincount(points) > 0) - 1)[points]
-    base, n_starts = int(digits.max()) + 1, len(points) - shingle + 1
-    numbers, limit = np.zeros(n_starts, np.int64), 1
+    line_bits = len(lines).bit_length()
+    room = 1 << (63 - 2 * line_bits)
+    # Shingles are numbers in the base of the alphabet at hand, so only equal shingles get equal numbers.
+    digits = np.append(np.cumsum(np.bincount(points) > 0).take(points), np.zeros(shingle, int))
+    numbers, limit, base = np.zeros(len(points), np.int64), 1, int(digits.max()) + 1
     for position in range(shingle):
-        if limit * base >= 1 << 63:
-            numbers, limit = np.unique(numbers, return_inverse=True)[1], n_starts
-        numbers, limit = numbers * base + digits[position : position + n_starts], limit * base
-    n_shingles = np.diff(bounds) - shingle + 1
-    return numbers[ranges(bounds[:-1], n_shingles)], bounds_of(n_shingles)
-
-
-def jaccard_matrix(numbers: np.ndarray, line_of: np.ndarray) -> np.ndarray:
-    """The exact similarity of all lines with each other, from each shingle's number and ascending line (from 0)."""
-    distinct, column_of = np.unique(numbers, return_inverse=True)
-    n_lines = int(line_of[-1]) + 1
-    shared, step = np.zeros((n_lines, n_lines)), _MATRIX_CELLS // n_lines
-    for start in range(0, len(distinct), step):
-        inside = slice(None) if len(distinct) <= step else (column_of >= start) & (column_of < start + step)
-        holds = np.zeros((n_lines, min(step, len(distinct) - start)), np.float32)
+        numbers *= base
+        numbers += digits[position : position + len(points)]
+        if (limit := limit * base) > room:
+            numbers, limit = np.unique(numbers, return_inverse=True)[1], len(points)
+    keys = (numbers << line_bits) + np.repeat((group_of * room << line_bits) + np.arange(len(lines)), np.diff(bounds))
+    keys[_beginning_no_shingle(bounds, shingle)] = -1
+    keys.sort()
+    keys = keys.take(np.flatnonzero(np.diff(keys, prepend=-1)))
+    line_of, is_new = keys & ((1 << line_bits) - 1), np.diff(keys >> line_bits, prepend=-1, append=-1) != 0
+    shared = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
+    return np.cumsum(is_new.take(shared)), line_of.take(shared), np.bincount(line_of)
+
+
+def _overlaps(column_of: np.ndarray, line_of: np.ndarray, n_lines: int) -> np.ndarray:
+    """``[line, line]``: how many columns both hold, as a product of incidence matrices of bounded size."""
+    overlaps, step, n_columns = np.zeros((n_lines, n_lines)), _MATRIX_CELLS // n_lines, int(column_of[-1]) + 1
+    for start in range(0, n_columns, step):
+        inside = slice(*column_of.searchsorted([start, start + step]))
+        holds = np.zeros((n_lines, min(step, n_columns - start)), np.float32)
         holds[line_of[inside], column_of[inside] - start] = 1
-        shared += holds @ holds.T
-    sizes = shared.diagonal()
-    return shared / (sizes[:, None] + sizes - shared)
+        overlaps += holds @ holds.T
+    return overlaps
+
+
+def _beginning_no_shingle(bounds: np.ndarray, shingle: int) -> np.ndarray:
+    return (bounds[1:, None] - np.arange(1, shingle)).ravel()
