@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,8 @@ TOKEN = np.dtype("<u4")
 CACHED_WORDS = 600_000
 
 _WORDS_PER_CALL = 256
+_LONGEST_CACHED = 40
+_BYTE_LEVEL_SPACE = "Ġ"
 _PROBE = "It's  a probe,\n\n with 1,234.5 words... Größe\t(é).  世界 ,end. "
 
 
@@ -33,10 +36,20 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        # A vocabulary marks either the last token of a word or the first.
+        self._end_mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_marked[list(vocabulary.values())] = [
+            token.endswith(self._end_mark) if self._end_mark else token.startswith(_BYTE_LEVEL_SPACE)
+            for token in vocabulary
+        ]
         self._known: dict[str, bytes] = {}
         self._by_word = True
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -56,23 +69,43 @@ class Encoder:
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            positions = missing[start : start + _WORDS_PER_CALL]
-            for position, ids in zip(positions, self._encode_each([words[position] for position in positions])):
-                found[position] = ids
-        # Frequent words come early, so it is the latest ones that make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - CACHED_WORDS)):
-            self._known.popitem()
-        self._known.update((words[position], found[position]) for position in missing if len(words[position]) < 40)
+        positions = [position for position, ids in enumerate(found) if ids is None]
+        missing, learned = [words[position] for position in positions], {}
+        plain = [word for word in missing if word[0] == " " and word[1:].isalpha()]
+        for some in itertools.batched(plain, _WORDS_PER_CALL):
+            learned.update(zip(some, self._encode_plain(some)))
+        for some in itertools.batched([word for word in missing if word not in learned], _WORDS_PER_CALL):
+            learned.update(zip(some, self._encode_each(some)))
+        for position, word in zip(positions, missing):
+            found[position] = learned[word]
+        self._remember(learned)
         return found
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
+    def _remember(self, learned: dict[str, bytes]) -> None:
+        # Frequent words come early, so it is the latest ones that make room.
+        for _ in range(min(len(self._known), len(self._known) + len(learned) - CACHED_WORDS)):
+            self._known.popitem()
+        self._known.update(learned)
+        for word in [word for word in learned if len(word) > _LONGEST_CACHED]:
+            del self._known[word]
+
+    def _encode_plain(self, words: Sequence[str]) -> list[bytes]:
+        """Words of a space and letters go in as one text, which is far cheaper, and are told apart by their marks."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, TOKEN)
+        marks = np.flatnonzero(self._is_marked[ids])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return _split(ids, np.append(0, marks + 1) if self._end_mark else np.append(marks, len(ids)))
+
+    def _encode_each(self, words: Sequence[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(words)) * TOKEN.itemsize
-        bounds = bounds_of(sizes).tolist()
-        return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
+        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+        return _split(np.array(encoding.ids, TOKEN), bounds_of(sizes))
+
+
+def _split(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    data, edges = ids.tobytes(), (bounds * TOKEN.itemsize).tolist()
+    return [data[start:stop] for start, stop in itertools.pairwise(edges)]
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
