@@ -22,7 +22,7 @@ from snapdock.operators.responses import (
     request_order,
     usable_schemas,
 )
-from snapdock.sinks.warehouse import Table, Warehouse
+from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
 
@@ -38,13 +38,6 @@ CUSTOMER_COLUMNS = {
 }
 
 
-def _replace_connections(table: Table, rows: DataFrame, connections: DataFrame) -> None:
-    """Put ``rows`` in place of all that the table holds for these connections, and keep the rest."""
-    if table.exists():
-        rows = rows.unionByName(table.read().join(connections, "connection_id", "left_anti"))
-    table.replace(rows)
-
-
 def ingest_table(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +49,7 @@ def ingest_table(
 
     A value arrives only if its own fetch's schema declares the column and the value fits that declaration. Those
     that do not fit are counted in ``<target>_misfits``. ``<target>_fetches`` records the fetch that each connection's
-    rows come from, and a connection without a newer sound one keeps them.
+    rows come from, and a connection without a newer sound one keeps them without their being written again.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     name = legal_name(table_name)
@@ -72,9 +65,9 @@ def ingest_table(
     decoded = decode_arrow(payloads, "body", columns.values(), strict=False, declared="columns", misfits="_misfits")
     renamed = (F.col(quoted(source)).alias(output) for output, (source, _) in columns.items())
     rows = decoded.select("connection_id", "fetch_id", *renamed, "_misfits")
-    _replace_connections(target, rows, due)
+    target.update(rows, ["connection_id"], gone=due)
     # The record of fetches is written last, so a run that stops before it lands the same rows again.
-    _replace_connections(held, due.select(*origin), due)
+    held.update(due.select(*origin), ["connection_id"])
     lost = target.read().selectExpr("connection_id", "fetch_id", "explode(_misfits) AS column_name")
     misfits.replace(lost.groupBy(*lost.columns).agg(F.count("*").alias("n_values")))
     return target.read().drop("_misfits")

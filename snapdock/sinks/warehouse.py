@@ -3,6 +3,9 @@
 Overwriting a Parquet folder empties it first, so a failed write loses the table. Here every write goes to a new
 folder and becomes visible only when a small version file names it. That file also holds the writer's progress, so
 rows and progress cannot disagree after a stop. A table has one writer at a time, and no version is ever deleted.
+
+An update writes only the rows that changed, and beside them the keys that they replace. Readers leave those keys out
+of the older parts.
 """
 
 from __future__ import annotations
@@ -11,17 +14,23 @@ import hashlib
 import json
 import logging
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapdock.functions.names import legal_name
 from snapdock.functions.sql import literal, quoted
-from snapdock.storage import new_shared_folder, resolve, unique_name
+from snapdock.storage import materialize, new_shared_folder, resolve, unique_name
 
 logger = logging.getLogger(__name__)
 
+# After so many updates the table is written anew, which bounds what a reader has to piece together.
+MAX_UPDATES = 16
+
+_REPLACED_KEYS = "_replaced_keys"
+
 
 class Warehouse:
     """A folder of tables, and the catalog database in which they can be queried by name."""
@@ -99,17 +108,38 @@ class Table:
         entry = self._entry(version)
         if not entry["parts"]:
             raise LookupError(f"table {self.name} has never been written")
-        locations = [(self._folder / part).location for part in entry["parts"]]
-        return self.warehouse.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*locations)
+        spark, schema = self.warehouse.spark, StructType.fromJson(entry["schema"])
+        rows = spark.read.schema(schema).parquet(*((self._folder / part).location for part in entry["parts"]))
+        if not (updates := entry.get("updates")):
+            return rows
+        keys = [quoted(name) for name in entry["keys"]]
+        folders = ((self._folder / part / _REPLACED_KEYS / "keys").location for part in updates)
+        replaced = spark.read.schema(rows.select(*keys).schema).parquet(*folders)
+        replaced, rows = (scan.withColumn("_version", _version_of(scan)) for scan in (replaced, rows))
+        is_replaced = [replaced["_version"] > rows["_version"], *(rows[key] == replaced[key] for key in keys)]
+        return rows.join(replaced, is_replaced, "left_anti").drop("_version")
 
     def replace(self, rows: DataFrame, **properties: Any) -> Table:
         """Hold exactly ``rows`` from now on. If the write fails, the table stays as it was."""
-        return self._commit(rows, self._entry(None), [], properties)
+        return self._commit(rows, {"version": self._entry(None)["version"], "parts": []}, properties)
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
         """Add ``rows`` without rewriting the earlier ones."""
-        base = self._entry(None)
-        return self._commit(rows, base, base["parts"], properties)
+        return self._commit(rows, self._entry(None), properties)
+
+    def update(self, rows: DataFrame, keys: Sequence[str], gone: DataFrame | None = None, **properties: Any) -> Table:
+        """Put ``rows`` in place of all that the table holds for their ``keys``, and leave its other files alone.
+
+        The keys in ``gone`` lose their rows as well. Keys are never null, and always the same columns.
+        """
+        base, keys = self._entry(None), list(keys)
+        if not base["parts"]:
+            return self.replace(rows, **properties)
+        if len(base.get("updates", ())) < MAX_UPDATES:
+            return self._commit(rows, {**base, "keys": keys}, properties, _Update(keys, gone))
+        rows = materialize(rows)
+        others = self.read().join(_Update(keys, gone).replaced_by(rows), keys, "left_anti")
+        return self.replace(rows.unionByName(others), **properties)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> Table:
         """Append the rows whose key the table does not hold yet, so that a rerun adds nothing twice."""
@@ -119,6 +149,9 @@ class Table:
 
     def register(self) -> str:
         """Make the newest version queryable by name, and return that name."""
+        if self._entry(None).get("updates"):
+            # A catalog name stands for plain files.
+            self.replace(self.read(), **self.properties())
         entry = self._entry(None)
         locations = [(self._folder / part).location for part in entry["parts"]]
         return self.warehouse.expose(self.name, StructType.fromJson(entry["schema"]), locations)
@@ -136,18 +169,37 @@ class Table:
             return {"version": 0, "parts": [], "properties": {}}
         return json.loads(self._log.read_bytes(f"{version:010d}.json"))
 
-    def _commit(self, rows: DataFrame, base: dict[str, Any], kept: list[str], properties: dict[str, Any]) -> Table:
+    def _commit(
+        self, rows: DataFrame, base: dict[str, Any], properties: dict[str, Any], update: _Update | None = None
+    ) -> Table:
         version = base["version"] + 1
         part = f"v{version}_{unique_name()}"
-        rows.write.parquet((self._folder / part).location)
+        folder = self._folder / part
+        rows.write.parquet(folder.location)
+        entry = {**base, "version": version, "parts": [*base["parts"], part], "schema": rows.schema.jsonValue()}
+        if update:
+            written = rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+            update.replaced_by(written).write.parquet((folder / _REPLACED_KEYS / "keys").location)
+            entry["updates"] = [*base.get("updates", ()), part]
         if self._log.has(f"{version:010d}.json"):
             raise RuntimeError(f"another job wrote to table {self.name} meanwhile; this write was not applied")
-        entry = {
-            "version": version, "parts": [*kept, part], "schema": rows.schema.jsonValue(), "properties": properties
-        }
-        self._log.write_json(f"{version:010d}.json", entry)
+        self._log.write_json(f"{version:010d}.json", {**entry, "properties": properties})
         return self
 
 
+class _Update(NamedTuple):
+    keys: list[str]
+    gone: DataFrame | None
+
+    def replaced_by(self, rows: DataFrame) -> DataFrame:
+        own = rows.select(*map(quoted, self.keys))
+        return (own if self.gone is None else own.union(self.gone.select(*map(quoted, self.keys)))).distinct()
+
+
+def _version_of(scan: DataFrame) -> Column:
+    """The version that wrote each row, which its folder is named after."""
+    return F.regexp_extract(scan.metadataColumn("_metadata").file_path, r".*/v(\d+)_[0-9a-f]+/", 1).cast("bigint")
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]

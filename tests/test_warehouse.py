@@ -97,3 +97,22 @@ def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(tmp_path, m
     session = SimpleNamespace(sparkContext=context, conf={})
     assert storage.shared_folder(session) == storage.shared_folder(session)
     assert len(folders) == 2 and str(tmp_path) in folders[1]
+
+
+def test_an_update_leaves_other_files_alone_until_the_table_is_compacted(spark, warehouse, monkeypatch):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "`a.key` long, value string")
+
+    monkeypatch.setattr("snapdock.sinks.warehouse.MAX_UPDATES", 2)
+    table = warehouse.table("t").update(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")), ["a.key"])
+    first_files = set(table.read().inputFiles())
+    table.update(rows((1, "e")), ["a.key"], gone=rows((2, None))).append(rows((2, "f")))
+    table.update(rows((1, "g"), (4, "h")), ["a.key"])
+    assert sorted(map(tuple, table.read().collect())) == [(1, "g"), (2, "f"), (3, "d"), (4, "h")]
+    assert sorted(map(tuple, table.read(2).collect())) == [(1, "e"), (3, "d")]
+    assert first_files <= set(table.read().inputFiles()) and not table.superseded(keep=1)
+
+    table.update(rows((3, "i")), ["a.key"], gone=rows((4, None)))
+    assert not first_files & set(table.read().inputFiles())
+    table.update(rows((2, "j")), ["a.key"])
+    assert sorted(map(tuple, spark.table(table.register()).collect())) == [(1, "g"), (2, "j"), (3, "i")]
