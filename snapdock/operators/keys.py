@@ -3,7 +3,7 @@
 Two different rows that agree on some columns rule out every subset of those columns. One pass without a shuffle
 collects such evidence from similar rows. The smallest sets that it leaves standing are then checked on the whole
 table, and any that fail are extended and checked in turn (Papenbrock and Naumann, "A Hybrid Approach for Efficient
-Unique Column Combination Discovery", 2017). Column sets are bit masks.
+Unique Column Combination Discovery", 2017). Column sets are bit masks of any width.
 """
 
 from __future__ import annotations
@@ -16,16 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdock.functions.sql import long_array, quoted, row_hash
+from snapdock.functions.sql import quoted
 from snapdock.sources.render import normal_text
 
-MAX_COLUMNS = 62
+# Evidence only saves checks, so just the strongest is fetched: the agreements on the most columns.
+MAX_AGREEMENTS = 10_000
 
 
 def minimal_keys(rows: DataFrame, columns: Sequence[str], within: str) -> list[list[str]]:
     """The minimal sets of ``columns`` on which no two different rows with the same ``within`` value agree."""
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"keys can be searched among at most {MAX_COLUMNS} columns")
     n_columns = len(columns)
     rows = rows.select(quoted(within), *map(quoted, columns)).toDF("scope", *(f"c{i}" for i in range(n_columns)))
     candidates = _without_refuted({1 << i for i in range(n_columns)}, _agreements_of_neighbours(rows), n_columns)
@@ -49,7 +48,6 @@ def _without_refuted(candidates: set[int], agreements: Iterable[int], n_columns:
 def _agreements_of_neighbours(rows: DataFrame) -> list[int]:
     """Sort each batch once per column, and report on which columns rows that end up next to each other agree."""
     n_columns = len(rows.columns) - 1
-    bits = 1 << np.arange(n_columns, dtype=np.int64)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = set()
@@ -59,21 +57,25 @@ def _agreements_of_neighbours(rows: DataFrame) -> list[int]:
             for first in range(n_columns):
                 order = np.lexsort([*codes[first + 1 :], *codes[: first + 1], scope])
                 same = np.diff(np.column_stack(codes)[order], axis=0) == 0
-                found.update(np.unique((same @ bits)[np.diff(scope[order]) == 0]).tolist())
-        yield pa.record_batch({"agreement": pa.array(found - {int(bits.sum())}, pa.int64())})
+                differing = same[(np.diff(scope[order]) == 0) & ~same.all(axis=1)]
+                masks = np.packbits(differing, axis=1, bitorder="little")
+                found.update(np.unique(masks.view(f"V{masks.shape[1]}")).tolist())
+        sizes = pa.array([int.from_bytes(mask).bit_count() for mask in found], pa.int64())
+        yield pa.record_batch({"mask": pa.array(list(found), pa.binary()), "size": sizes})
 
-    return [row.agreement for row in rows.mapInArrow(compare, "agreement bigint").distinct().collect()]
+    agreements = rows.mapInArrow(compare, "mask binary, size bigint").distinct()
+    return [int.from_bytes(row.mask, "little") for row in agreements.orderBy(F.desc("size")).take(MAX_AGREEMENTS)]
 
 
 def _repeated(rows: DataFrame, candidates: set[int]) -> list[int]:
     """The candidates on which two different rows agree, found by grouping the whole table by each of them."""
-    names = rows.columns[1:]
-    masked = [f"if(candidate & {1 << i}L != 0, {name}, null) AS {name}" for i, name in enumerate(names)]
-    each_candidate = f"explode({long_array(candidates)}) AS candidate"
+    names, listed = rows.columns[1:], sorted(candidates)
+    members = F.lit([[bool(key >> i & 1) for i in range(len(names))] for key in listed])
+    masked = [f"if(members[{i}], {name}, null) AS {name}" for i, name in enumerate(names)]
     groups = (
-        rows.selectExpr("*", f"{row_hash(names)} AS content", each_candidate)
+        rows.select("*", F.struct(*names).alias("content"), F.posexplode(members).alias("candidate", "members"))
         .selectExpr("candidate", "scope", *masked, "content")
         .groupBy("candidate", "scope", *names)
         .agg(F.expr("min(content) != max(content) AS differ"))
     )
-    return [row.candidate for row in groups.where("differ").select("candidate").distinct().collect()]
+    return [listed[row.candidate] for row in groups.where("differ").select("candidate").distinct().collect()]

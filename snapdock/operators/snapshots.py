@@ -6,70 +6,89 @@ is read live, so a snapshot may hold a key twice; the row that was read last cou
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.sql import long_array
 from snapdock.operators.declarations import has_null
 from snapdock.sources.tables import read_table
 
-MAX_LOGGED_SNAPSHOTS = 100_000
-
-# So many snapshots are compared side by side in one pass. A longer backlog takes several.
+# So many snapshots are compared side by side in one group. A longer backlog has several groups per key.
 SNAPSHOTS_PER_PASS = 12
 
 
-class Snapshot(NamedTuple):
-    id: int
-    taken_at_micros: int
-    complete: bool
-
-
 class SnapshotLog:
-    """The calendar of a group's snapshots.
+    """The complete snapshots of a group, or a stretch of them.
 
-    It has one entry per snapshot, whatever the size of the tables. Held in memory, it turns "the current snapshot"
-    into a literal filter that reaches the Parquet scan.
+    They stay a DataFrame of ``snapshot_id`` and ``taken_at``, so the log may be of any length. Only its first and last
+    id are fetched, which makes a literal filter that reaches the Parquet scan.
     """
 
-    def __init__(self, log: DataFrame):
-        entries = log.selectExpr("snapshot_id", "unix_micros(taken_at)", "complete").take(MAX_LOGGED_SNAPSHOTS + 1)
-        if len(entries) > MAX_LOGGED_SNAPSHOTS:
-            raise ValueError(f"the log has over {MAX_LOGGED_SNAPSHOTS} snapshots; process it a period at a time")
-        self.snapshots = sorted(Snapshot(*entry) for entry in entries)
-        self.complete_ids = [snapshot.id for snapshot in self.snapshots if snapshot.complete]
+    def __init__(self, complete: DataFrame):
+        self.complete = complete
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> SnapshotLog:
-        return cls(read_table(spark, data_dir, "snapshot_log"))
+        return cls(read_table(spark, data_dir, "snapshot_log").where("complete").select("snapshot_id", "taken_at"))
+
+    @cached_property
+    def _extent(self) -> Row:
+        figures = ("min(snapshot_id) AS first", "max(snapshot_id) AS last", "count(*) AS n")
+        return self.complete.selectExpr(*figures).first()
+
+    def __len__(self) -> int:
+        return self._extent.n
+
+    @property
+    def first_id(self) -> int | None:
+        return self._extent.first
+
+    @property
+    def last_id(self) -> int | None:
+        return self._extent.last
+
+    def ids(self) -> Iterator[int]:
+        """In rising order, for a job that has to take the snapshots one at a time."""
+        return (row.snapshot_id for row in self.complete.orderBy("snapshot_id").toLocalIterator())
+
+    def after(self, snapshot_id: int | None) -> SnapshotLog:
+        return self if snapshot_id is None else SnapshotLog(self.complete.where(f"snapshot_id > {snapshot_id}L"))
+
+    def since(self, snapshot_id: int | None) -> SnapshotLog:
+        """That snapshot, even if the log has let it go, and the ones after it."""
+        if snapshot_id is None:
+            return self
+        own = self.complete.where(f"snapshot_id = {snapshot_id}L").selectExpr(f"{snapshot_id}L", "max(taken_at)")
+        return SnapshotLog(self.after(snapshot_id).complete.union(own))
+
+    def until(self, snapshot_id: int | None) -> SnapshotLog:
+        return self if snapshot_id is None else SnapshotLog(self.complete.where(f"snapshot_id <= {snapshot_id}L"))
+
+    def newest(self, n: int) -> SnapshotLog:
+        return SnapshotLog(self.complete.orderBy(F.desc("snapshot_id")).limit(n))
+
+    def calendar(self) -> DataFrame:
+        """Each snapshot with its ``position`` from 0, the ``next_id`` and when the one before was taken."""
+        in_order = Window.orderBy("snapshot_id")
+        neighbours = {
+            "position": F.row_number().over(in_order) - 1,
+            "next_id": F.lead("snapshot_id").over(in_order),
+            "previous_taken_at": F.lag("taken_at").over(in_order),
+        }
+        return self.complete.withColumns(neighbours)
+
+    def in_range(self, rows: DataFrame) -> DataFrame:
+        """The rows from the first snapshot to the last, those of unfinished ones in between included."""
+        return rows.where(f"snapshot_id BETWEEN {self.first_id}L AND {self.last_id}L" if self else "false")
 
-    def complete_after(self, snapshot_id: int | None) -> list[int]:
-        return [later for later in self.complete_ids if snapshot_id is None or later > snapshot_id]
+    def rows(self, rows: DataFrame) -> DataFrame:
+        return self.in_range(rows).join(self.complete, "snapshot_id", "left_semi").select(*rows.columns)
 
     def current_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the newest complete snapshot; none if no snapshot is complete."""
-        return rows_of(rows, self.complete_ids[-1:])
-
-    def taken_at(self, snapshot_id: Column) -> Column:
-        times = {snapshot.id: snapshot.taken_at_micros for snapshot in self.snapshots}
-        return F.timestamp_micros(_mapped(snapshot_id, times))
-
-    def next_complete(self, snapshot_id: Column) -> Column:
-        return _mapped(snapshot_id, dict(zip(self.complete_ids, self.complete_ids[1:])))
-
-    def complete_at_or_before(self, snapshot_id: Column) -> Column:
-        return F.array_max(F.filter(F.expr(long_array(self.complete_ids)), lambda complete: complete <= snapshot_id))
-
-    def previous_complete(self, snapshot_id: Column) -> Column:
-        return _mapped(snapshot_id, dict(zip(self.complete_ids[1:], self.complete_ids)))
-
-
-def _mapped(key: Column, mapping: dict[int, int]) -> Column:
-    return F.try_element_at(F.expr(f"map_from_arrays({long_array(mapping)}, {long_array(mapping.values())})"), key)
+        return rows_of(rows, [self.last_id])
 
 
 def rows_of(rows: DataFrame, snapshot_ids: Iterable[int | None]) -> DataFrame:
@@ -84,41 +103,54 @@ def latest_rows(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> D
 
 
 def consecutive(
-    rows: DataFrame, keys: Sequence[str], snapshot_ids: Sequence[int | None], summary: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    log: SnapshotLog,
+    summary: Callable[[Column], Column],
+    from_nothing: bool = False,
 ) -> DataFrame:
     """Per key and snapshot but the first: the key's ``summary`` in the snapshot ``before``, and ``after``.
 
-    ``summary`` is an aggregate over the rows for which its argument is true. All snapshots are summarised side by
-    side, so there is one shuffle, and repeated keys are combined before it. An id of None is an empty snapshot.
+    ``summary`` is an aggregate over the rows for which its argument is true. Snapshots are summarised side by side,
+    so there is one shuffle, repeated keys are combined before it, and the plan does not grow with the log. With
+    ``from_nothing``, the first snapshot is compared too: with an empty one.
     """
-
-    def compare(ids: Sequence[int | None]) -> DataFrame:
-        literals = ["cast(null AS bigint)" if snapshot_id is None else f"{snapshot_id}L" for snapshot_id in ids]
-        summaries = [summary(F.expr(f"snapshot_id <=> {id_}")).alias(f"_{i}") for i, id_ in enumerate(literals)]
-        steps = (f"struct({literals[i]} AS snapshot_id, _{i - 1} AS before, _{i} AS after)" for i in range(1, len(ids)))
-        side_by_side = rows_of(rows, ids).groupBy(*keys).agg(*summaries)
-        return side_by_side.select(*keys, F.expr(f"inline(array({', '.join(steps)}))"))
-
-    if len(snapshot_ids) < 2:
-        return compare([None, None])
-    starts = range(0, len(snapshot_ids) - 1, SNAPSHOTS_PER_PASS - 1)
-    return reduce(DataFrame.union, (compare(snapshot_ids[start : start + SNAPSHOTS_PER_PASS]) for start in starts))
+    n_steps = len(log) + from_nothing - 1
+    stride = min(max(n_steps, 1), SNAPSHOTS_PER_PASS - 1)
+    calendar = log.calendar().selectExpr("snapshot_id", f"position + {int(from_nothing)} AS _position")
+    # A snapshot that ends one pass also begins the next.
+    passes = f"array_distinct(array(_position DIV {stride}, greatest(_position - 1, 0) DIV {stride}))"
+    slots = calendar.withColumn("_pass", F.explode(F.expr(passes))).where(f"_pass * {stride} < {n_steps}")
+    slots = slots.selectExpr("snapshot_id", "_pass", f"_position - _pass * {stride} AS _slot")
+
+    summaries = [summary(F.expr(f"_slot = {slot}")).alias(f"_{slot}") for slot in range(stride + 1)]
+    side_by_side = log.in_range(rows).join(slots, "snapshot_id").groupBy(*keys, "_pass").agg(*summaries)
+    steps = (
+        f"struct(_pass * {stride} + {slot} AS _position, _{slot - 1} AS before, _{slot} AS after)"
+        for slot in range(1, stride + 1)
+    )
+    stepped = side_by_side.select(*keys, F.expr(f"inline(array({', '.join(steps)}))"))
+    return stepped.join(calendar, "_position").select(*keys, "snapshot_id", "before", "after")
 
 
 def transitions(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], snapshot_ids: Sequence[int | None]
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], log: SnapshotLog, from_nothing: bool = False
 ) -> DataFrame:
     """Each key's ``values`` ``before`` and ``after`` every step from one snapshot to the next; null where absent."""
+
+    def last_read(inside: Column) -> Column:
+        return F.max_by("_values", F.when(inside, F.col("row_id")))
+
     keyed = rows.where(~has_null(key)).select(*key, "snapshot_id", "row_id", F.struct(*values).alias("_values"))
-    return consecutive(keyed, key, snapshot_ids, lambda inside: F.max_by("_values", F.when(inside, F.col("row_id"))))
+    return consecutive(keyed, key, log, last_read, from_nothing)
 
 
 def changes(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], snapshot_ids: Sequence[int | None]
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], log: SnapshotLog, from_nothing: bool = False
 ) -> DataFrame:
     """The transitions that are an ``insert``, ``update`` or ``delete``, which a snapshot source never reports."""
     change = F.expr("CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END")
-    return transitions(rows, key, values, snapshot_ids).where("NOT before <=> after").withColumn("change", change)
+    return transitions(rows, key, values, log, from_nothing).where("NOT before <=> after").withColumn("change", change)
 
 
 def apply_changes(baseline: DataFrame, feed: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -129,30 +161,46 @@ def apply_changes(baseline: DataFrame, feed: DataFrame, key: Sequence[str], valu
     return earlier.union(later).groupBy(*key).agg(last).where("NOT last.deleted").select(*key, "last.*").drop("deleted")
 
 
-def multiset_changes(rows: DataFrame, values: Sequence[str], snapshot_ids: Sequence[int]) -> DataFrame:
+def multiset_changes(rows: DataFrame, values: Sequence[str], log: SnapshotLog) -> DataFrame:
     """For a table without a key: the whole rows whose number of copies differs from the snapshot before."""
-    counts = consecutive(rows, values, snapshot_ids, F.count_if).where("before != after")
+    counts = consecutive(rows, values, log, F.count_if).where("before != after")
     return counts.select("snapshot_id", *values, F.col("before").alias("n_before"), F.col("after").alias("n_after"))
 
 
 def merge_snapshots(
-    merged: DataFrame | None, rows: DataFrame, key: Sequence[str], values: Sequence[str], log: SnapshotLog
+    merged: DataFrame | None,
+    applied_id: int | None,
+    rows: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    log: SnapshotLog,
 ) -> DataFrame:
-    """Merge the rows of newer snapshots into a keyed table, all in one aggregation.
+    """The rows that change in a keyed table when the snapshots after ``applied_id`` are merged into it.
 
-    A key keeps its last values. It is ``deleted_in`` the first complete snapshot that no longer has it.
+    A key keeps its last values. It is ``deleted_in`` the first complete snapshot that no longer has it. Until then
+    its ``last_snapshot_id`` is null, so that a row which merely stays does not have to be written again.
     """
-    seen = ["snapshot_id AS first_snapshot_id", "snapshot_id AS last_snapshot_id"]
-    candidates = rows.where(~has_null(key)).selectExpr(*key, *values, *seen, "row_id")
+    pending, columns = log.since(applied_id), [*values, "first_snapshot_id", "last_snapshot_id", "deleted_in"]
+    seen = ["snapshot_id AS first_snapshot_id", "snapshot_id AS seen_in"]
+    candidates = log.after(applied_id).rows(rows).where(~has_null(key)).selectExpr(*key, *values, *seen, "row_id")
+    stored = [F.max("was_stored").alias("was_stored")] if merged is not None else []
     if merged is not None:
-        candidates = candidates.unionByName(merged.drop("deleted_in"), allowMissingColumns=True)
+        seen_in = F.coalesce("last_snapshot_id", F.lit(applied_id)).alias("seen_in")
+        held = merged.select(*key, *values, "first_snapshot_id", seen_in, F.struct(*columns).alias("was_stored"))
+        candidates = candidates.unionByName(held, allowMissingColumns=True)
     latest = candidates.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.struct("last_snapshot_id", "row_id")).alias("latest"),
+        F.max_by(F.struct(*values), F.struct("seen_in", "row_id")).alias("latest"),
         F.min("first_snapshot_id").alias("first_snapshot_id"),
-        F.max("last_snapshot_id").alias("last_snapshot_id"),
+        F.max("seen_in").alias("seen_in"),
+        *stored,
     )
-    deleted_in = log.next_complete(F.col("last_snapshot_id")).alias("deleted_in")
-    return latest.select(*key, "latest.*", "first_snapshot_id", "last_snapshot_id", deleted_in)
+    next_ids = pending.calendar().selectExpr("snapshot_id AS seen_in", "next_id AS deleted_in")
+    marked = latest.join(next_ids, "seen_in", "left").select("*", "latest.*")
+    marked = marked.withColumn("last_snapshot_id", F.when(F.col("deleted_in").isNotNull(), F.col("seen_in")))
+    if merged is not None:
+        stays_deleted = F.col("seen_in").eqNullSafe(F.col("was_stored.last_snapshot_id"))
+        marked = marked.where(~stays_deleted & ~F.struct(*columns).eqNullSafe(F.col("was_stored")))
+    return marked.select(*key, *columns)
 
 
 def extend_history(
@@ -163,21 +211,20 @@ def extend_history(
     values: Sequence[str],
     log: SnapshotLog,
 ) -> DataFrame:
-    """A version history that ends at snapshot ``applied_id``, extended by the complete snapshots after it.
+    """The versions that the complete snapshots after ``applied_id`` add to a history, and those that they end.
 
     The open versions stand in for the last applied snapshot, so no older rows are read.
     """
-    pending = log.complete_after(applied_id)
-    rows = rows_of(rows, pending).select(*key, *values, "snapshot_id", "row_id")
+    pending = log.since(applied_id)
+    rows = log.after(applied_id).in_range(rows).select(*key, *values, "snapshot_id", "row_id")
     if history is not None and applied_id is not None:
         as_snapshot = [F.lit(applied_id).cast("bigint").alias("snapshot_id"), F.lit(0).alias("row_id")]
         rows = rows.unionByName(history.where("valid_to IS NULL").select(*key, *values, *as_snapshot))
-        pending = [applied_id, *pending]
     # A key has at most one change per snapshot, so these windows are as small as the calendar.
     in_order = Window.partitionBy(*key).orderBy("snapshot_id")
     versions = (
-        changes(rows, key, values, [None, *pending])
-        .withColumn("valid_from", log.taken_at(F.col("snapshot_id")))
+        changes(rows, key, values, pending, from_nothing=True)
+        .join(pending.complete.withColumnRenamed("taken_at", "valid_from"), "snapshot_id")
         .withColumns({"valid_to": F.lead("valid_from").over(in_order), "version": F.count("after").over(in_order)})
         .where("after IS NOT NULL")
     )
@@ -187,10 +234,11 @@ def extend_history(
     earlier = history.groupBy(*key).agg(
         F.count("valid_to").alias("n_closed"), F.expr("max(if(valid_to IS NULL, valid_from, null)) AS open_since")
     )
-    continued = versions.join(earlier, list(key), "left").withColumns(
+    touched = versions.where(~F.col("snapshot_id").eqNullSafe(F.lit(applied_id)) | F.col("valid_to").isNotNull())
+    continued = touched.join(earlier, list(key), "left").withColumns(
         {
             "version": F.expr("version + coalesce(n_closed, 0)"),
             "valid_from": F.expr("if(version = 1, coalesce(open_since, valid_from), valid_from)"),
         }
     )
-    return history.where("valid_to IS NOT NULL").unionByName(continued.select(*columns))
+    return continued.select(*columns)

@@ -6,12 +6,11 @@ snapshots after that one, and do nothing if there are none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdock.functions.time import utc_day
 from snapdock.operators.declarations import has_null
-from snapdock.operators.joins import lookup
 from snapdock.operators.snapshots import (
     SnapshotLog,
     apply_changes,
@@ -35,29 +34,30 @@ from snapdock.sources.tables import (
 )
 
 
-def backlog(table: Table, log: SnapshotLog) -> tuple[int | None, list[int]]:
+def backlog(table: Table, log: SnapshotLog) -> tuple[int | None, SnapshotLog]:
     """The last snapshot that was applied to ``table``, and the complete ones after it."""
     applied = table.properties().get("snapshot_id")
-    return applied, log.complete_after(applied)
+    return applied, log.after(applied)
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge new snapshots into the keyed table ``merged_postings``, marking a key deleted when it stops appearing.
 
-    Rows with a null in their key cannot be merged and go to ``unkeyed_postings``.
+    Rows with a null in their key cannot be merged and go to ``unkeyed_postings``. Only changed rows are written.
     """
     log, warehouse = SnapshotLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
     postings = read_table(spark, data_dir, "posting_snapshots")
     unkeyed, merged = warehouse.table("unkeyed_postings"), warehouse.table("merged_postings")
     _, pending = backlog(unkeyed, log)
     if pending:
-        unkeyed.append(rows_of(postings, pending).where(has_null(POSTING_KEY)), snapshot_id=pending[-1])
-    _, pending = backlog(merged, log)
+        unkeyed.append(pending.rows(postings).where(has_null(POSTING_KEY)), snapshot_id=pending.last_id)
+    applied, pending = backlog(merged, log)
     if pending or not merged.exists():
         stored = merged.read() if merged.exists() else None
-        rows = merge_snapshots(stored, rows_of(postings, pending), POSTING_KEY, POSTING_VALUES, log)
-        merged.replace(rows, snapshot_id=max(pending, default=None))
-    return merged.read()
+        rows = merge_snapshots(stored, applied, postings, POSTING_KEY, POSTING_VALUES, log)
+        merged.update(rows, POSTING_KEY, snapshot_id=pending.last_id)
+    last_seen = F.coalesce("last_snapshot_id", F.lit(merged.properties()["snapshot_id"]))
+    return merged.read().withColumn("last_snapshot_id", last_seen)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -68,12 +68,12 @@ def snapshot_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     log, feed = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("posting_changes")
     applied, pending = backlog(feed, log)
     if pending or not feed.exists():
-        compared = pending if applied is None else [applied, *pending]
-        found = changes(read_table(spark, data_dir, "posting_snapshots"), POSTING_KEY, POSTING_VALUES, compared)
+        postings = read_table(spark, data_dir, "posting_snapshots")
+        found = changes(postings, POSTING_KEY, POSTING_VALUES, log.since(applied))
         rows = found.withColumn("latest", F.coalesce("after", "before")).selectExpr(
             "snapshot_id", *POSTING_KEY, "change", "latest.*", "before.amount AS old_amount"
         )
-        feed.append(rows, snapshot_id=max(pending, default=None))
+        feed.append(rows, snapshot_id=pending.last_id)
     return feed.read()
 
 
@@ -85,15 +85,15 @@ def rebuild_snapshot(
     Once ``posting_changes`` has taken them in, the full snapshots in between are not needed and can be given up.
     """
     feed = snapshot_changes(spark, data_dir, warehouse)
-    complete = [id_ for id_ in SnapshotLog.stored(spark, data_dir).complete_ids if as_of is None or id_ <= as_of]
-    baseline = rows_of(read_table(spark, data_dir, "posting_snapshots"), complete[:1])
-    return apply_changes(baseline, rows_of(feed, complete[1:]), POSTING_KEY, POSTING_VALUES)
+    log = SnapshotLog.stored(spark, data_dir).until(as_of)
+    baseline = rows_of(read_table(spark, data_dir, "posting_snapshots"), [log.first_id])
+    return apply_changes(baseline, log.after(log.first_id).in_range(feed), POSTING_KEY, POSTING_VALUES)
 
 
 def account_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Extend ``account_history``, which has a row per version of an account with the period in which it held.
 
-    A version ends when a value changes or the account is absent from a snapshot.
+    A version ends when a value changes or the account is absent from a snapshot. Only new and ended ones are written.
     """
     log, history = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("account_history")
     applied, pending = backlog(history, log)
@@ -101,20 +101,20 @@ def account_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
         stored = history.read() if history.exists() else None
         accounts = read_table(spark, data_dir, "account_snapshots")
         versions = extend_history(stored, applied, accounts, ACCOUNT_KEY, ACCOUNT_VALUES, log)
-        history.replace(versions, snapshot_id=max(pending, default=None))
+        history.update(versions, [*ACCOUNT_KEY, "version"], snapshot_id=pending.last_id)
     return history.read()
 
 
 def keyless_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock rows whose number of copies differs from the snapshot before. Without a key, an edit shows as two."""
     log = SnapshotLog.stored(spark, data_dir)
-    return multiset_changes(read_table(spark, data_dir, "stock_snapshots"), STOCK_VALUES, log.complete_ids)
+    return multiset_changes(read_table(spark, data_dir, "stock_snapshots"), STOCK_VALUES, log)
 
 
 def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and account column: how many values were filled, cleared or changed since the snapshot before."""
     log = SnapshotLog.stored(spark, data_dir)
-    moves = transitions(read_table(spark, data_dir, "account_snapshots"), ACCOUNT_KEY, ACCOUNT_VALUES, log.complete_ids)
+    moves = transitions(read_table(spark, data_dir, "account_snapshots"), ACCOUNT_KEY, ACCOUNT_VALUES, log)
     per_column = ", ".join(
         f"""struct(count_if(before.{name} IS NULL AND after.{name} IS NOT NULL) AS n_filled,
             count_if(before.{name} IS NOT NULL AND after.{name} IS NULL) AS n_cleared,
@@ -127,8 +127,8 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_compared"), F.expr(f"array({per_column}) AS columns"))
     )
     return (
-        rows_of(read_table(spark, data_dir, "snapshot_log"), log.complete_ids[1:])
-        .join(counts, "snapshot_id", "left")
+        log.after(log.first_id)
+        .complete.join(counts, "snapshot_id", "left")
         .select("snapshot_id", "n_compared", "columns", F.posexplode(F.lit(ACCOUNT_VALUES)).alias("i", "column_name"))
         .withColumn("counts", F.expr("columns[i]"))
         .select("snapshot_id", "column_name", "n_compared", "counts.*")
@@ -139,38 +139,43 @@ def column_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current posting with its account's name and segment as they were known on the booking day.
 
-    A posting that is older than all that is known of its account gets the ``earliest`` values instead. Each account's
-    snapshots travel as one small array, so a posting is joined once and not once per snapshot.
+    A posting that is older than all that is known of its account gets the ``earliest`` values instead.
+
+    This is an as-of join. The distinct booking days of an account are merged into its snapshots in order of time, so
+    a window holds one row per day and snapshot however many postings there are, and no row carries a history.
     """
-    log = SnapshotLog.stored(spark, data_dir)
-    accounts = rows_of(read_table(spark, data_dir, "account_snapshots"), log.complete_ids)
-    timelines = (
-        latest_rows(accounts, ["snapshot_id", *ACCOUNT_KEY], ["name", "segment"])
-        .withColumn("taken_at", log.taken_at(F.col("snapshot_id")))
-        .withColumn("known_on", utc_day("taken_at"))
-        .groupBy("account_id")
-        .agg(F.expr("sort_array(collect_list(struct(snapshot_id, known_on, name, segment)), false) AS timeline"))
+    log, day = SnapshotLog.stored(spark, data_dir), ["account_id", "posted_on"]
+    accounts = log.in_range(read_table(spark, data_dir, "account_snapshots")).where("account_id IS NOT NULL")
+    known = accounts.join(log.complete, "snapshot_id").select(
+        "account_id",
+        utc_day("taken_at").alias("posted_on"),
+        F.struct("snapshot_id", "row_id", "name", "segment").alias("known"),
+        F.struct((-F.col("snapshot_id")).alias("earliness"), "row_id", "name", "segment").alias("first"),
     )
-    postings = log.current_rows(read_table(spark, data_dir, "posting_snapshots"))
-    postings = postings.select("row_id", "account_id", "posted_on")
-    return (
-        lookup(postings, timelines, "account_id", spread_by="row_id")
-        .withColumn("as_of", F.expr("get(filter(timeline, known -> known.known_on <= posted_on), 0)"))
-        .withColumn("chosen", F.expr("coalesce(as_of, try_element_at(timeline, -1))"))
-        .selectExpr(
-            *postings.columns,
-            "CASE WHEN as_of IS NOT NULL THEN 'as_of' WHEN chosen IS NOT NULL THEN 'earliest' ELSE 'none' END AS basis",
-            "chosen.snapshot_id AS account_snapshot_id",
-            "chosen.name",
-            "chosen.segment",
-        )
+    postings = log.current_rows(read_table(spark, data_dir, "posting_snapshots")).select("row_id", *day)
+    asked = postings.where("account_id IS NOT NULL").select(*day, F.lit(True).alias("is_asked"))
+    days = known.unionByName(asked, allowMissingColumns=True).groupBy(*day)
+    days = days.agg(*(F.max(name).alias(name) for name in ("known", "first", "is_asked")))
+    account = Window.partitionBy("account_id")
+    answers = days.withColumns(
+        {"known": F.max("known").over(account.orderBy("posted_on")), "first": F.max("first").over(account)}
+    )
+    chosen = answers.where("is_asked AND first IS NOT NULL").selectExpr(
+        "account_id AS asked_id",
+        "posted_on AS asked_on",
+        "if(known IS NULL, 'earliest', 'as_of') AS basis",
+        "coalesce(known.snapshot_id, -first.earliness) AS account_snapshot_id",
+        "if(known IS NULL, first.name, known.name) AS name",
+        "if(known IS NULL, first.segment, known.segment) AS segment",
     )
+    joined = postings.join(chosen, F.expr("account_id = asked_id AND posted_on <=> asked_on"), "left")
+    return joined.drop("asked_id", "asked_on").fillna({"basis": "none"})
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that were already over at one snapshot and whose count or total had moved by the next."""
     log = SnapshotLog.stored(spark, data_dir)
-    postings = rows_of(read_table(spark, data_dir, "posting_snapshots"), log.complete_ids)
+    postings = log.rows(read_table(spark, data_dir, "posting_snapshots"))
     totals = (
         latest_rows(postings, ["snapshot_id", *POSTING_KEY], ["posted_on", "amount", "currency"])
         .where("posted_on IS NOT NULL")
@@ -181,13 +186,13 @@ def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = consecutive(
         totals,
         ["posted_month", "currency"],
-        log.complete_ids,
+        log,
         lambda inside: F.coalesce(F.max(F.when(inside, F.col("total"))), nothing),
     )
     return (
-        steps.withColumn("earlier_taken_at", log.taken_at(log.previous_complete(F.col("snapshot_id"))))
+        steps.join(log.calendar(), "snapshot_id")
         .where("before != after")
-        .where(F.col("posted_month") < F.trunc(utc_day("earlier_taken_at"), "month"))
+        .where(F.col("posted_month") < F.trunc(utc_day("previous_taken_at"), "month"))
         .selectExpr(
             "snapshot_id",
             "posted_month",

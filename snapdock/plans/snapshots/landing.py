@@ -13,15 +13,13 @@ from snapdock.sources.tables import ACCOUNT_KEY, ACCOUNT_REQUIRED, POSTING_KEY,
 from snapdock.storage import materialize
 
 
-def land_in_turn(rows: DataFrame, snapshot_ids: list[int], target: Table) -> Table:
+def land_in_turn(rows: DataFrame, log: SnapshotLog, target: Table) -> Table:
     """Replace ``target`` with each of these snapshots in turn, starting after the one that it holds.
 
     The target records its snapshot together with the rows, so a run that stopped continues with the next one.
     """
-    held = target.properties().get("snapshot_id")
-    for snapshot_id in snapshot_ids:
-        if held is None or snapshot_id > held:
-            target.replace(rows_of(rows, [snapshot_id]), snapshot_id=snapshot_id)
+    for snapshot_id in log.after(target.properties().get("snapshot_id")).ids():
+        target.replace(rows_of(rows, [snapshot_id]), snapshot_id=snapshot_id)
     if not target.exists():
         target.replace(rows_of(rows, []))
     return target
@@ -34,7 +32,7 @@ def land_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     """
     log, postings = SnapshotLog.stored(spark, data_dir), read_table(spark, data_dir, "posting_snapshots")
     target = (warehouse or Warehouse.fresh(spark)).table("postings")
-    return spark.table(land_in_turn(postings, log.complete_ids[-2:], target).register())
+    return spark.table(land_in_turn(postings, log.newest(2), target).register())
 
 
 def refresh_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -44,7 +42,7 @@ def refresh_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     version is measured once, as it was written, and its figures are kept in ``stock_figures``.
     """
     log, warehouse = SnapshotLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
-    target = land_in_turn(read_table(spark, data_dir, "stock_snapshots"), log.complete_ids, warehouse.table("stock"))
+    target = land_in_turn(read_table(spark, data_dir, "stock_snapshots"), log, warehouse.table("stock"))
     figures = warehouse.table("stock_figures")
     if unmeasured := [version for version in target.versions() if version > figures.properties().get("measured", 0)]:
         written = reduce(DataFrame.union, map(target.read, unmeasured))
@@ -55,7 +53,7 @@ def refresh_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     attempts = read_table(spark, data_dir, "snapshot_log").select(
         "snapshot_id",
         F.when(F.col("complete"), "replaced").otherwise("kept").alias("outcome"),
-        log.complete_at_or_before(F.col("snapshot_id")).alias("held_snapshot_id"),
+        F.expr("max(if(complete, snapshot_id, null)) OVER (ORDER BY snapshot_id) AS held_snapshot_id"),
     )
     report = attempts.join(figures.read(), "held_snapshot_id", "left").fillna(0, ["n_rows", "total_quantity"])
     return report.select(*attempts.columns, "n_rows", "total_quantity")
@@ -106,7 +104,7 @@ def landed_segment_turnover(spark: SparkSession, data_dir: str, warehouse: Wareh
     log, warehouse = SnapshotLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
 
     def landed(source: str, name: str) -> DataFrame:
-        target = land_in_turn(read_table(spark, data_dir, source), log.complete_ids[-1:], warehouse.table(name))
+        target = land_in_turn(read_table(spark, data_dir, source), log.newest(1), warehouse.table(name))
         return spark.table(target.register())
 
     segments = latest_rows(landed("account_snapshots", "accounts"), ACCOUNT_KEY, ["segment"])

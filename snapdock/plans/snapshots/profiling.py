@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.sql import long_array, row_hash
+from snapdock.functions.sql import row_hash
 from snapdock.operators.keys import minimal_keys
-from snapdock.operators.snapshots import SnapshotLog, rows_of
+from snapdock.operators.snapshots import SnapshotLog
 from snapdock.sources.tables import POSTING_KEY, POSTING_VALUES, STOCK_VALUES, read_table, spread
 
 POSTING_COLUMNS = [*POSTING_KEY, *POSTING_VALUES]
@@ -63,14 +63,15 @@ def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each snapshot is read once into a theta sketch, and only the sketches are paired.
     """
-    complete = SnapshotLog.stored(spark, data_dir).complete_ids
+    log = SnapshotLog.stored(spark, data_dir)
     sketches = (
-        rows_of(read_table(spark, data_dir, "posting_snapshots"), complete)
+        log.rows(read_table(spark, data_dir, "posting_snapshots"))
         .groupBy("snapshot_id")
         .agg(F.expr(f"theta_sketch_agg({row_hash(POSTING_COLUMNS)}, {SKETCH_LOG_SIZE}) AS sketch"))
     )
-    pairs = rows_of(read_table(spark, data_dir, "snapshot_log"), complete).selectExpr(
-        "snapshot_id AS earlier_id", f"explode(filter({long_array(complete)}, id -> id > snapshot_id)) AS later_id"
+    later_ids = "collect_list(snapshot_id) OVER (ORDER BY snapshot_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    pairs = log.complete.selectExpr("snapshot_id AS earlier_id", f"{later_ids} AS later_ids").selectExpr(
+        "earlier_id", "explode(later_ids) AS later_id"
     )
     # The union is summed from its three parts, which makes equal sets come out as exactly 1.
     common = "theta_sketch_estimate(theta_intersection(a, b))"
@@ -89,7 +90,7 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table declares no key. Under one of these, its snapshots could be merged instead of replaced.
     """
-    stock = rows_of(read_table(spark, data_dir, "stock_snapshots"), SnapshotLog.stored(spark, data_dir).complete_ids)
+    stock = SnapshotLog.stored(spark, data_dir).rows(read_table(spark, data_dir, "stock_snapshots"))
     keys = [
         f"""struct('{",".join(key)}' AS key_columns, {len(key)} AS n_columns,
             count_if({" OR ".join(f"{name} IS NULL" for name in key)}) > 0 AS has_nulls)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdock.operators import declarations
 from snapdock.operators.hierarchy import follow_to_roots
-from snapdock.operators.snapshots import SnapshotLog, latest_rows, rows_of
+from snapdock.operators.snapshots import SnapshotLog, latest_rows
 from snapdock.sources.tables import ACCOUNT_KEY, POSTING_KEY, POSTING_VALUES, read_table
 
 # The key and the summed column of each table.
@@ -29,25 +29,21 @@ def orphan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables of a group are read one after another, so such gaps open even when the source itself is consistent.
     """
-    complete = SnapshotLog.stored(spark, data_dir).complete_ids
-    postings, accounts = (
-        rows_of(read_table(spark, data_dir, name), complete).where("account_id IS NOT NULL")
-        for name in ("posting_snapshots", "account_snapshots")
-    )
-    return (
-        postings.groupBy("snapshot_id", "account_id")
-        .agg(F.count("*").alias("n_rows"), F.sum("amount").cast("decimal(38,4)").alias("total_amount"))
-        .join(accounts.groupBy("account_id").agg(F.collect_set("snapshot_id").alias("seen_in")), "account_id", "left")
-        .where("seen_in IS NULL OR NOT array_contains(seen_in, snapshot_id)")
-        .selectExpr(
-            "snapshot_id",
-            "account_id",
-            "n_rows",
-            "total_amount",
-            "array_max(filter(seen_in, seen -> seen < snapshot_id)) AS last_seen_id",
-            "array_min(filter(seen_in, seen -> seen > snapshot_id)) AS next_seen_id",
-        )
+    log, place = SnapshotLog.stored(spark, data_dir), ["snapshot_id", "account_id"]
+    postings = read_table(spark, data_dir, "posting_snapshots").selectExpr(*place, "amount", "true AS is_posting")
+    accounts = read_table(spark, data_dir, "account_snapshots").selectExpr(*place, "null", "false")
+    named = log.rows(postings.union(accounts)).where("account_id IS NOT NULL").groupBy(*place)
+    totals = named.agg(
+        F.count_if("is_posting").alias("n_rows"),
+        F.sum("amount").cast("decimal(38,4)").alias("total_amount"),
+        F.expr("max(if(is_posting, null, snapshot_id)) AS seen_in"),
     )
+    account = Window.partitionBy("account_id")
+    nearest = {
+        "last_seen_id": F.max("seen_in").over(account.orderBy("snapshot_id")),
+        "next_seen_id": F.min("seen_in").over(account.orderBy(F.desc("snapshot_id"))),
+    }
+    return totals.withColumns(nearest).where("seen_in IS NULL").drop("seen_in")
 
 
 def snapshot_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ has no rows and so brings no file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,16 @@ from snapdock.sources.datasource import snapshot_stream
 from snapdock.sources.tables import ACCOUNT_KEY, ACCOUNT_VALUES, stream_table
 from snapdock.streaming.common import drain_into
 
+logger = logging.getLogger(__name__)
 
-def _receive(rows: DataFrame, oldest_needed: int | None, target: Table) -> Table:
+
+def _receive(
+    rows: DataFrame, oldest_needed: int | None, target: Table, inspect: Callable[[DataFrame], None] | None = None
+) -> Table:
     """Put the stream's new rows into the target's inbox exactly once, each with the ``batch_id`` that brought it.
 
     Snapshots before ``oldest_needed`` are let go, so the inbox does not grow with the table's history.
+    ``inspect`` sees every batch whole beforehand, and again if it is replayed.
     """
     inbox = target.warehouse.table(f"{target.name}_inbox")
     is_needed = F.lit(True) if oldest_needed is None else F.col("snapshot_id") >= oldest_needed
@@ -33,13 +39,15 @@ def _receive(rows: DataFrame, oldest_needed: int | None, target: Table) -> Table
         held, progress = inbox.properties(), {"batch_id": batch_id, "oldest_needed": oldest_needed}
         if held.get("batch_id") == batch_id:
             return
-        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if inspect:
+            inspect(batch)
+        arrived = batch.where(is_needed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if held and held["oldest_needed"] != oldest_needed:
             inbox.replace(inbox.read().where(is_needed).union(arrived), **progress)
         else:
             inbox.append(arrived, **progress)
 
-    drain_into(inbox, rows.where(is_needed), take_in)
+    drain_into(inbox, rows if inspect else rows.where(is_needed), take_in)
     return inbox
 
 
@@ -50,7 +58,7 @@ def stream_snapshot_refresh(spark: SparkSession, data_dir: str, warehouse: Wareh
     """
     log, target = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("current_accounts")
     held = target.properties().get("snapshot_id")
-    current = max(log.complete_after(held), default=held)
+    current = log.since(held).last_id
     inbox = _receive(stream_table(spark, data_dir, "account_snapshots"), current, target)
     rows = rows_of(inbox.read(), [current]).drop("batch_id")
     state = {"snapshot_id": current, "n_rows": rows.count()}
@@ -64,29 +72,37 @@ def stream_snapshot_changes(spark: SparkSession, data_dir: str, warehouse: Wareh
 
     The state is the last snapshot as the feed's consumers know it: its rows lie in the inbox, and the feed records
     the snapshot and batch together with its changes. Rows that turn up later are no part of that state, so the next
-    snapshot's changes make up for them.
+    snapshot's changes make up for them. They mean that the producer logged a snapshot too early, and are reported in
+    ``late_account_rows``.
     """
     log, feed = SnapshotLog.stored(spark, data_dir), (warehouse or Warehouse.fresh(spark)).table("account_changes")
     state = feed.properties()
     applied = state.get("snapshot_id")
-    inbox = _receive(stream_table(spark, data_dir, "account_snapshots"), applied, feed)
-    if (pending := log.complete_after(applied)) or not state:
+
+    def report_late_rows(batch: DataFrame) -> None:
+        if applied is not None and not (late := log.until(applied).rows(batch)).isEmpty():
+            logger.warning("rows arrived for snapshots up to %s, whose changes have been emitted already", applied)
+            feed.warehouse.table("late_account_rows").add_missing(late, ["row_id"])
+
+    inbox = _receive(stream_table(spark, data_dir, "account_snapshots"), applied, feed, report_late_rows)
+    if (pending := log.after(applied)) or not state:
         rows = inbox.read()
         if applied is not None:
             rows = rows.where((F.col("snapshot_id") != applied) | (F.col("batch_id") <= state["batch_id"]))
-        found = changes(rows, ACCOUNT_KEY, ACCOUNT_VALUES, [applied, *pending])
+        found = changes(rows, ACCOUNT_KEY, ACCOUNT_VALUES, log.since(applied), from_nothing=applied is None)
         feed.append(
             found.select("snapshot_id", *ACCOUNT_KEY, "change", "after.*"),
-            snapshot_id=max(pending, default=None),
+            snapshot_id=pending.last_id,
             batch_id=inbox.properties()["batch_id"],
         )
     return feed.read()
 
 
 def refresh_from_source(spark: SparkSession, options: Mapping[str, Any], table: str, target: Table) -> DataFrame:
-    """Replace ``target`` with a table's newest snapshot if its source has a new one, and return the target's contents.
+    """Replace ``target`` with a table's newest snapshot, and return the target's contents.
 
-    A service cannot repeat a read, so a batch that is replayed may bring newer rows. It is whole either way.
+    A service is read on every call, and a folder if it has a new generation. A service cannot repeat a read, so a
+    batch that is replayed may bring newer rows. It is whole either way.
     """
     drain_into(target, snapshot_stream(spark, options, table), lambda snapshot, _: target.replace(snapshot))
     return spark.table(target.register())

@@ -107,7 +107,7 @@ def test_no_plan_pairs_all_rows_or_calls_python_per_row(plan_of, name):
     [
         ("snapshot_scan_all_types", "EqualTo(table_name,DeviceReadings)", "logged_at"),
         ("approx_hot_keys", "EqualTo(snapshot_id,", "memo"),
-        ("restated_months", "In(snapshot_id,", "memo"),
+        ("restated_months", "GreaterThanOrEqual(snapshot_id,", "memo"),
         ("point_in_time_join", "EqualTo(snapshot_id,", "notes"),
         ("approx_read_latency", "LessThan(http_status,400)", "run_id"),
         ("check_not_null", "LessThan(http_status,400)", "elapsed_ms"),
@@ -123,7 +123,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of, name, pushed, unread
     "name", ["check_not_null", "check_declared_keys", "key_declaration_audit", "snapshot_scan_join"]
 )
 def test_unpacked_responses_are_not_broadcast(plan_of, name):
-    assert "Broadcast" not in plan_of(name)
+    # A semi-join broadcasts nothing but ids, which were counted first.
+    assert not re.search(r"Broadcast\w+Join (?!LeftSemi)[A-Z]", plan_of(name))
 
 
 @pytest.mark.parametrize("name", ["schema_drift", "catalog_changes", "delete_feed"])
