@@ -37,6 +37,9 @@ class Outcome(NamedTuple):
     n_rows: int | None
     status: str
     error: str | None
+    n_columns: int | None = None
+    n_fallback_columns: int | None = None
+    n_null_values: int | None = None
 
 
 class IngestionError(RuntimeError):
@@ -50,9 +53,15 @@ class IngestionError(RuntimeError):
 
 def land_snapshot(rows: DataFrame, target: Table, **properties: Any) -> int:
     """Make ``target`` and its catalog name hold exactly ``rows``, and return how many there are."""
-    counter = Observation()
-    target.replace(rows.observe(counter, F.count("*").alias("n_rows")), **properties).register()
-    return counter.get["n_rows"]
+    return _land_counting(rows, target, properties)["n_rows"]
+
+
+def _land_counting(rows: DataFrame, target: Table, properties: Mapping[str, Any]) -> dict[str, int]:
+    """Land ``rows``, and count ``n_rows`` and ``n_values`` that are not null while they are written."""
+    counter, n_values = Observation(), " + ".join(f"count({quoted(name)})" for name in rows.columns)
+    observed = rows.observe(counter, F.count("*").alias("n_rows"), F.expr(n_values).alias("n_values"))
+    target.replace(observed, **properties).register()
+    return counter.get
 
 
 def ingest_source(
@@ -71,7 +80,7 @@ def ingest_source(
     outcomes = _land_group(spark, options, warehouse, targets or {}, concurrency)
     if raise_on_failure:
         _raise_if_failed(outcomes)
-    return spark.createDataFrame(outcomes, _REPORT)
+    return spark.createDataFrame([outcome[:5] for outcome in outcomes], _REPORT)
 
 
 def _land_group(
@@ -81,23 +90,21 @@ def _land_group(
     names = {table: targets.get(table, legal_name(table)) for table in group.table_names()}
     claims = Counter(names.values())
 
-    def land(table: str) -> int:
+    def land(table: str) -> Outcome:
         target = warehouse.table(names[table])
         if claims[target.name] > 1 or target.properties().get("source_table", table) != table:
             raise SourceError(f"another table also maps to the target {target.name}")
         columns = group.columns(table)
-        return land_snapshot(
-            snapshot_scan(spark, options, table, columns),
-            target,
-            source_table=table,
-            fallback_columns=[column.name for column in columns if column.is_fallback],
-            required_columns=[column.name for column in columns if not column.nullable],
-            **group.metadata(table),
-        )
+        fallbacks = [column.name for column in columns if column.is_fallback]
+        required = [column.name for column in columns if not column.nullable]
+        declared = dict(source_table=table, fallback_columns=fallbacks, required_columns=required)
+        counts = _land_counting(snapshot_scan(spark, options, table, columns), target, declared | group.metadata(table))
+        n_nulls = counts["n_rows"] * len(columns) - counts["n_values"]
+        return Outcome(table, target.name, counts["n_rows"], "landed", None, len(columns), len(fallbacks), n_nulls)
 
     def attempt(table: str) -> Outcome:
         try:
-            return Outcome(table, names[table], land(table), "landed", None)
+            return land(table)
         except (SourceError, ValueError, PySparkException, Py4JJavaError) as error:
             reason = group.connection.hide_token(_reason(error))
             logger.warning("table %r was not landed: %s", table, reason)
@@ -114,23 +121,11 @@ def _raise_if_failed(outcomes: list[Outcome]) -> None:
 
 
 def ingest_and_measure(spark: SparkSession, options: Mapping[str, Any], warehouse: Warehouse) -> DataFrame:
-    """Ingest the group, then count the columns, rows and null values of each table as it was landed."""
+    """Ingest the group, and report the columns, rows and null values of each table, counted while it was written."""
     outcomes = _land_group(spark, options, warehouse, {}, DEFAULT_CONCURRENCY)
     _raise_if_failed(outcomes)
-    figures = spark.createDataFrame([], _MEASURES).limit(0)
-    for outcome in outcomes:
-        target = warehouse.table(outcome.target)
-        rows = target.read()
-        n_values = " + ".join(f"count({quoted(name)})" for name in rows.columns)
-        measured = rows.agg(
-            F.lit(outcome.table_name),
-            F.lit(len(rows.columns)),
-            F.lit(len(target.properties()["fallback_columns"])),
-            F.count("*"),
-            F.expr(f"count(*) * {len(rows.columns)} - ({n_values})"),
-        )
-        figures = figures.union(measured)
-    return figures
+    figures = [(o.table_name, o.n_columns, o.n_fallback_columns, o.n_rows, o.n_null_values) for o in outcomes]
+    return spark.createDataFrame(figures, _MEASURES)
 
 
 def _reason(error: Exception) -> str:

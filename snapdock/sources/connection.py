@@ -24,7 +24,7 @@ ERROR_DETAIL_LENGTH = 500
 OFF_WORDS = ("false", "0", "no", "off", "")
 
 DEFAULT_API_PATH = "/api"
-REFUSED_HINT = "check that the token is still valid and that the URL is right; a refused token also shows as 404"
+REFUSED_HINT = "check that the token is valid and that the URL and api_path are right; a refused token shows as 404"
 HIDDEN_TOKEN = "[token]"
 
 

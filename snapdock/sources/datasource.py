@@ -7,6 +7,7 @@ a ``_snapshot_id`` column, for streams), or the group's ``tables``, ``columns``
 from __future__ import annotations
 
 import json
+import time
 import weakref
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -87,13 +88,22 @@ class _TableReader(_TableScan, DataSourceReader):
 
 
 class _TableStreamReader(_TableScan, DataSourceStreamReader):
-    """Each micro-batch is the whole newest snapshot, whatever came before. Skipped generations are never read."""
+    """Each micro-batch is the whole newest snapshot, whatever came before. Skipped generations are never read.
+
+    A stream that starts always reads a service. While it runs, it does so again once per ``refresh_interval``.
+    """
+
+    _latest: int | None = None
+    _asked_at = 0.0
 
     def initialOffset(self) -> dict:
         return {"generation": None}
 
     def latestOffset(self) -> dict:
-        return {"generation": self.group.generation(self.table)}
+        is_due = self.group.connection.is_folder or time.monotonic() - self._asked_at >= self.group.refresh_interval
+        if self._latest is None or is_due:
+            self._latest, self._asked_at = self.group.generation(self.table), time.monotonic()
+        return {"generation": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[_Parts]:
         return self.split(end["generation"])

@@ -77,12 +77,15 @@ class TableGroup:
         return columns
 
     def metadata(self, table: str) -> dict[str, Any]:
-        """Keys and ingestion properties. Reads are always whole, so there is never a cursor."""
+        """Keys and ingestion properties. Reads are always whole, so there is never a cursor.
+
+        Absent keys are no key. Keys that are null or malformed stay null, so that they do not pass for that.
+        """
         document = self._document("metadata", table)
-        keys = document.get("primary_keys")
+        keys = document.get("primary_keys", [])
         is_key = isinstance(keys, list) and all(isinstance(name, str) for name in keys)
         return dict(
-            primary_keys=keys if is_key else [],
+            primary_keys=keys if is_key else None,
             cursor_fields=[],
             ingestion_type=_text(document.get("ingestion_type", DEFAULT_INGESTION_TYPE)),
             supports_deletes=bool(document.get("supports_deletes")),
@@ -90,7 +93,7 @@ class TableGroup:
 
     def generation(self, table: str) -> int:
         with self._transport() as transport:
-            return transport.generation(table, self.refresh_interval)
+            return transport.generation(table)
 
     def parts(self, table: str, generation: int) -> dict[str, int]:
         with self._transport() as transport:

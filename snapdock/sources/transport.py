@@ -83,9 +83,9 @@ class Service:
         with self.request(endpoint, table) as response:
             return self._answered(response).content
 
-    def generation(self, table: str, refresh_interval: float) -> int:
-        """A service has no versions, so a new snapshot is taken to exist once per interval of the clock."""
-        return int(time.time() // refresh_interval)
+    def generation(self, table: str) -> int:
+        """A service has no versions: every moment has a snapshot of its own, named by its microsecond."""
+        return time.time_ns() // 1000
 
     def parts(self, table: str, generation: int) -> dict[str, int]:
         return {"read": 0}
@@ -128,7 +128,7 @@ class SnapshotFolder:
         except OSError as error:
             raise SourceError(f"cannot read {endpoint}.json in {folder.location}: {error}") from None
 
-    def generation(self, table: str, refresh_interval: float) -> int:
+    def generation(self, table: str) -> int:
         folder = table_folder(self._root, table)
         for generation in sorted(generations(folder), reverse=True):
             if (folder / str(generation)).has(FINISHED_MARKER):

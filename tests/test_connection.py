@@ -102,7 +102,7 @@ def test_names_that_a_url_would_swallow_are_refused(service, name):
 
 
 def test_a_404_points_at_the_token_and_is_never_an_empty_table(service):
-    with pytest.raises(SourceError, match="404.*token.*URL"):
+    with pytest.raises(SourceError, match="404.*token.*URL.*api_path"):
         read(service, arrow_stream({"a": [1]}), token="made-up-wrong-token")
 
 
@@ -152,7 +152,7 @@ def test_unknown_types_fall_back_with_a_warning_and_absent_ones_without(service,
 def test_metadata_gets_its_defaults_and_never_a_cursor(service):
     group = TableGroup(OPTIONS, service.session)
     service.serve("tables/t/metadata", {"primary_keys": None, "cursor_fields": ["x"]})
-    assert list(group.metadata("t").values()) == [[], [], "snapshot", False]
+    assert list(group.metadata("t").values()) == [None, [], "snapshot", False]
     service.serve("tables/t/metadata", {"primary_keys": ["a"], "ingestion_type": "cdc", "supports_deletes": "false"})
     assert list(group.metadata("t").values()) == [["a"], [], "cdc", True]
 

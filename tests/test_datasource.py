@@ -1,5 +1,7 @@
 """The ``snapshot`` data source, on a service and on snapshot folders. Damaged files are made up for the tests."""
 
+import json
+import time
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -8,13 +10,16 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapdock.operators.declarations import check_not_null
+from snapdock.operators.responses import parse_metadata
 from snapdock.plans.ingestion.source import IngestionError, ingest_and_measure, ingest_source
 from snapdock.plans.payloads.scans import balance_by_segment
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sources import datasource
 from snapdock.sources.connection import SourceError
+from snapdock.sources.group import TableGroup
 from snapdock.streaming.snapshots import refresh_from_source
 from tests.helpers import arrow_stream, assert_same_rows, rows_of
 from tests.stub_service import BASE_URL, OPTIONS, TOKEN
@@ -216,8 +221,34 @@ def test_the_stream_follows_a_folder_across_restarts(spark, folder, warehouse):
     assert refresh_from_source(spark, folder.options, "t", target).count() == 0
 
 
-def test_the_stream_reads_a_service_in_full_once_per_interval(spark, connected, warehouse):
-    for interval, values, expected in [(1e12, [1], [1]), (1e12, [2], [1]), (0.001, [3, 3], [3, 3])]:
+def test_every_refresh_reads_a_service_in_full_under_a_rising_id(spark, connected, warehouse):
+    snapshot_ids = []
+    for interval, values in [(3600, [1]), (3600, [2]), (1e12, [3, 3])]:
         connected.serve_table("t", NUMBERS, numbers(*values))
-        held = refresh_from_source(spark, OPTIONS | {"refresh_interval": interval}, "t", warehouse.table("t"))
-        assert [row.n for row in held.collect()] == expected
+        held = refresh_from_source(spark, OPTIONS | {"refresh_interval": interval}, "t", warehouse.table("t")).collect()
+        assert [row.n for row in held] == values
+        snapshot_ids.append(held[0]._snapshot_id)
+    assert snapshot_ids == sorted(set(snapshot_ids))
+
+
+@pytest.mark.parametrize("interval, n_reads", [(3600, 1), (0, 3)])
+def test_a_running_stream_reads_a_service_once_per_interval(service, interval, n_reads):
+    options = OPTIONS | {"table": "t", "refresh_interval": interval}
+    reader = datasource._TableStreamReader(TableGroup(options, service.session), options, T.StructType())
+    generations = set()
+    for _ in range(3):
+        generations.add(reader.latestOffset()["generation"])
+        time.sleep(0.001)
+    assert len(generations) == n_reads
+
+
+def test_the_data_source_and_the_bulk_parser_read_keys_alike(spark, connected):
+    documents = [{}, *({"primary_keys": keys} for keys in (None, [], ["a", "a"], "a", ["a", 1], [None], {"a": 1}))]
+    for number, document in enumerate(documents):
+        connected.serve(f"tables/{number}/metadata", document)
+    live = datasource.catalog_metadata(spark, OPTIONS, map(str, range(len(documents))))
+    logged = [(str(number), 200, json.dumps(document)) for number, document in enumerate(documents)]
+    parsed = parse_metadata(spark.createDataFrame(logged, "table_name string, http_status int, body string"))
+    expected = list(zip(map(str, range(8)), [[], None, [], ["a", "a"], None, None, None, None]))
+    for found in (live, parsed):
+        assert_same_rows(found.select("table_name", "primary_keys"), expected)
