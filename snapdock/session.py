@@ -17,11 +17,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.hadoop.parquet.page.size.row.check.min": "8",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams remember the id of every response, which is more than an executor's heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from snapdock.operators.responses import once
 from snapdock.sinks.warehouse import Table, Warehouse
 
 
@@ -34,16 +34,18 @@ def drain_into(
         write_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
 
 
-def first_deliveries(responses: DataFrame) -> DataFrame:
-    """A stream with each response once. There is no watermark, since a copy may come any time later.
+def first_deliveries(batch: DataFrame, batch_id: int, target: Table) -> DataFrame:
+    """The responses of a batch that no earlier batch for ``target`` has brought, once each. A replay gets the same.
 
-    The state is one id per response. Spark's streaming deduplication does not combine on the map side, so copies
-    are thinned out within each batch first, and a flood of them does not reach the one task that owns their id.
+    A copy may come any time later, so no watermark could bound a stream's state. The ids are kept in a table instead,
+    of which a batch reads only the range of its own ids, and the stream has no state at all.
     """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch.column("fetch_id").to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return responses.mapInArrow(thin, responses.schema).dropDuplicates(["fetch_id"])
+    seen = target.warehouse.table(f"{target.name}_seen")
+    responses = once(batch)
+    if seen.exists():
+        low, high = batch.selectExpr("min(fetch_id)", "max(fetch_id)").first()
+        earlier = seen.read().where(F.col("fetch_id").between(low, high) & (F.col("batch_id") != batch_id))
+        responses = responses.join(earlier, "fetch_id", "left_anti")
+    if seen.properties().get("batch_id") != batch_id:
+        seen.append(responses.selectExpr("fetch_id", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+    return responses

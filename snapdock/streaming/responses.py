@@ -23,7 +23,7 @@ from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS
 from snapdock.sources.tables import spread, stream_table
 from snapdock.storage import materialize
-from snapdock.streaming.common import drain, drain_into, first_deliveries
+from snapdock.streaming.common import drain_into, first_deliveries
 
 ARCHIVED_CUSTOMER_COLUMNS = [
     ("Id", "long"),
@@ -62,13 +62,16 @@ def stream_snapshot_archive(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.fresh(spark)
     reads = stream_table(spark, data_dir, "read_responses").where("table_name = 'Customers'").where(answered())
     origin = ["fetch_id", "connection_id", "requested_at"]
-    payloads = first_deliveries(reads.select(*origin, "body"))
-    rows = decode_arrow(payloads, "body", ARCHIVED_CUSTOMER_COLUMNS, strict=False)
-    archive = (warehouse.folder / "customer_archive").location
-    drain(rows.writeStream.format("parquet").option("path", archive), warehouse, "customer_archive")
+    archive = warehouse.table("customer_archive")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if archive.properties().get("batch_id") != batch_id:
+            payloads = first_deliveries(batch, batch_id, archive)
+            archive.append(decode_arrow(payloads, "body", ARCHIVED_CUSTOMER_COLUMNS, strict=False), batch_id=batch_id)
+
+    drain_into(archive, reads.select(*origin, "body"), append)
     return (
-        spark.read.schema(rows.schema)
-        .parquet(archive)
+        archive.read()
         .groupBy(*origin)
         .agg(
             F.count("*").alias("n_rows"), F.count_distinct("Id").alias("n_ids"), F.sum("Balance").alias("total_balance")
@@ -77,30 +80,30 @@ def stream_snapshot_archive(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 
 def stream_read_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep ``read_errors_by_hour``: reads, failures by kind and the connections they hit, per UTC hour of request."""
+    """Keep ``read_errors_by_hour``: reads, failures by kind and the connections they hit, per UTC hour of request.
+
+    Each read is noted once in ``read_outcomes``, from which the hours that a batch touches are counted afresh. So
+    copies and replays change nothing, however late they come, and the stream needs no state.
+    """
     warehouse = warehouse or Warehouse.fresh(spark)
-    table = warehouse.table("read_errors_by_hour")
+    table, outcomes = warehouse.table("read_errors_by_hour"), warehouse.table("read_outcomes")
     reads = stream_table(spark, data_dir, "read_responses").select(
         "fetch_id", "connection_id", utc_hour("requested_at").alias("hour_start"), "http_status", "elapsed_ms"
     )
-    # A stream cannot count distinct values, so each connection's first failure of an hour becomes a row of its own.
-    hits = reads.where(~answered()).select("hour_start", "connection_id")
     figures = [
-        "count(fetch_id) AS n_reads",
-        "count_if(fetch_id IS NOT NULL AND http_status IS NULL) AS n_no_response",
-        f"count_if(http_status = {REFUSED_STATUS}) AS n_404",
-        f"count_if(http_status >= 400 AND http_status != {REFUSED_STATUS}) AS n_http_errors",
-        "count_if(fetch_id IS NULL) AS n_connections_hit",
-        "max(elapsed_ms) AS max_elapsed_ms",
+        F.expr("count(*) AS n_reads"),
+        F.expr("count_if(http_status IS NULL) AS n_no_response"),
+        F.expr(f"count_if(http_status = {REFUSED_STATUS}) AS n_404"),
+        F.expr(f"count_if(http_status >= 400 AND http_status != {REFUSED_STATUS}) AS n_http_errors"),
+        F.count_distinct(F.when(~answered(), F.col("connection_id"))).alias("n_connections_hit"),
+        F.expr("max(elapsed_ms) AS max_elapsed_ms"),
     ]
-    counts = (
-        first_deliveries(reads)
-        .unionByName(hits.dropDuplicates(), allowMissingColumns=True)
-        .groupBy("hour_start")
-        .agg(*map(F.expr, figures))
-    )
-    # The whole result is one row per hour, so each batch simply replaces the table.
-    drain_into(table, counts, lambda hours, _: table.replace(hours), mode="complete")
+
+    def count(batch: DataFrame, _: int) -> None:
+        touched = outcomes.add_missing(once(batch), ["fetch_id"]).read().join(batch, "hour_start", "left_semi")
+        table.update(touched.groupBy("hour_start").agg(*figures), ["hour_start"])
+
+    drain_into(table, reads, count)
     return table.read()
 
 
@@ -111,21 +114,19 @@ def stream_schema_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
     """
     warehouse = warehouse or Warehouse.fresh(spark)
     registry, version = warehouse.table("schema_versions"), [*SOURCE_TABLE, "columns"]
-    responses = first_deliveries(stream_table(spark, data_dir, "schema_responses").where(answered()))
-    schemas = usable_schemas(responses).selectExpr(*READ_COLUMNS, RESOLVED_COLUMNS)
+    responses = stream_table(spark, data_dir, "schema_responses").where(answered())
 
     def register(batch: DataFrame, batch_id: int) -> None:
-        order = "struct(requested_at, fetch_id)"
-        seen = batch.selectExpr(*version, f"{order} AS first", f"{order} AS last", "1L AS n_responses")
         if registry.properties().get("batch_id") == batch_id:
-            # The batch is in the registry already. It is still run, for Spark to record its ids as seen.
-            seen.write.format("noop").mode("append").save()
             return
+        schemas = usable_schemas(first_deliveries(batch, batch_id, registry))
+        sighting = (f"struct(requested_at, fetch_id) AS {name}" for name in ("first", "last"))
+        seen = schemas.selectExpr(*SOURCE_TABLE, RESOLVED_COLUMNS, *sighting, "1L AS n_responses")
         merged = (seen.unionByName(registry.read()) if registry.exists() else seen).groupBy(*version)
         totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_responses").alias("n_responses")]
         registry.replace(merged.agg(*totals), batch_id=batch_id)
 
-    drain_into(registry, schemas, register)
+    drain_into(registry, responses, register)
     table = Window.partitionBy(*SOURCE_TABLE)
     return registry.read().select(
         *SOURCE_TABLE,
