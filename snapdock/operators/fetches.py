@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.operators.joins import early_filter, never_broadcast
-from snapdock.operators.payloads import inspect_reads
+from snapdock.operators.payloads import body_columns, inspect_reads
 from snapdock.operators.responses import (
     RESOLVED_COLUMNS,
     SOURCE_TABLE,
@@ -96,5 +96,5 @@ def newest_successes(responses: DataFrame, columns: Sequence[str] = SNAPSHOT_COL
 
 def with_bodies(chosen: DataFrame, reads: DataFrame) -> DataFrame:
     """``chosen``, a stored table with a ``fetch_id`` column, with the ``body`` of each of those reads."""
-    bodies = early_filter(chosen, "fetch_id")(reads.select("fetch_id", "body"))
+    bodies = early_filter(chosen, "fetch_id")(reads.select("fetch_id", *body_columns(reads)))
     return chosen.join(never_broadcast(once(bodies)), "fetch_id")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -20,13 +21,19 @@ from pyspark.sql import types as T
 
 from snapdock.functions.types import INTEGER_TYPES
 from snapdock.operators.batches import map_batches
+from snapdock.operators.joins import broadcast_if_few, early_filter
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, newest
 from snapdock.sources.conform import conform, count_nulls, payload_type, plain
-from snapdock.sources.ipc import SOUND, Payload
-from snapdock.sources.render import comparable_text, normal_text
+from snapdock.sources.ipc import SOUND, Payload, StoredPayload
+from snapdock.sources.render import comparable_text, normal_text, readable_text
+from snapdock.storage import materialize, open_file
 
 # A task hands on what it has decoded once this many values have piled up.
 MAX_PENDING_VALUES = 1_000_000
+_PIECE_VALUES = 200_000
+
+# A crawl stores a large body as a file, and names that file in this column instead.
+BODY_LOCATION = "body_location"
 
 
 class Measure(NamedTuple):
@@ -37,12 +44,18 @@ class Measure(NamedTuple):
     compute: Callable[[pa.RecordBatch, list[Payload]], pa.Array]
 
 
+def body_columns(reads: DataFrame) -> list[str]:
+    return [name for name in ("body", BODY_LOCATION) if name in reads.columns]
+
+
 def decoded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[Payload]]]:
     """The input rows with their payloads, in pieces small enough to hold decoded."""
     for batch in batches:
         start, pending, payloads = 0, 0, []
+        locations = batch.column(BODY_LOCATION).to_pylist() if BODY_LOCATION in batch.schema.names else None
         for end, body in enumerate(batch.column(column), 1):
-            payload = Payload(body.as_py())
+            location = locations and locations[end - 1]
+            payload = StoredPayload(partial(open_file, location)) if location else Payload(body.as_py())
             payloads.append(payload)
             pending += payload.length * len(payload.names)
             if pending >= MAX_PENDING_VALUES or end == batch.num_rows:
@@ -137,6 +150,21 @@ def row_texts(name: str, columns: str | None = None, is_key: bool = False) -> Me
     return Measure(name, "array<string>", compute)
 
 
+def row_values(name: str, columns: str) -> Measure:
+    """Per payload row, its values as readable text, in the order of the names in the input column ``columns``."""
+
+    def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
+        chosen = rows.column(columns).to_pylist()
+        wanted = ((payload, column, None) for payload, names in zip(payloads, chosen) for column in names)
+        cells = _concatenated(convert_columns(wanted, lambda values, _: readable_text(values)))
+        lengths, widths = np.array([[payload.length, len(names)] for payload, names in zip(payloads, chosen)]).T
+        starts = np.cumsum(lengths * widths) - lengths * widths
+        by_row = [start + np.arange(n * k).reshape(k, n).T.ravel() for start, n, k in zip(starts, lengths, widths)]
+        return as_lists(lengths, as_lists(widths.repeat(lengths), cells.take(np.concatenate(by_row))))
+
+    return Measure(name, "array<array<string>>", compute)
+
+
 def integers_out_of_range(columns: str) -> Measure:
     """``n_out_of_range``: the integers that are too large for their type in the declared ``columns``."""
 
@@ -172,7 +200,7 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
 
     Every input column passes through Python, so select the ones you need first.
     """
-    kept = [field for field in rows.schema if keep_body or field.name != "body"]
+    kept = [field for field in rows.schema if keep_body or field.name not in body_columns(rows)]
     names = [field.name for field in kept]
     added = ["verdict string", "n_batches bigint", "n_rows bigint", *(f"{m.name} {m.ddl}" for m in measures)]
     schema = T.StructType([*kept, *T.StructType.fromDDL(", ".join(added))])
@@ -192,6 +220,42 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
     return map_batches(rows, describe, schema)
 
 
+def payload_rows(reads: DataFrame, columns: Sequence[str], *measures: Measure) -> DataFrame:
+    """One row per payload row: ``columns`` of its read, its ``row_no`` and its entry in each measure's list.
+
+    Payloads are converted a bounded piece at a time, so a large one never becomes one value.
+    """
+    added = T.StructType.fromDDL(", ".join(f"{measure.name} {measure.ddl}" for measure in measures))
+    schema = T.StructType([*(reads.schema[name] for name in columns), T.StructField("row_no", T.LongType())])
+    schema = T.StructType([*schema, *(T.StructField(field.name, field.dataType.elementType) for field in added)])
+    carried, names = list(columns), schema.names
+    asked = [name for name in reads.columns if name not in body_columns(reads)]
+
+    def flatten(batch: pa.RecordBatch, group: list[tuple[int, int, Payload]]) -> pa.RecordBatch:
+        origins, first_rows, pieces = map(list, zip(*group))
+        rows, lengths = batch.select(asked).take(origins), np.array([piece.length for piece in pieces])
+        piece_of = np.arange(len(pieces)).repeat(lengths)
+        row_numbers = np.arange(len(piece_of)) + (first_rows - lengths.cumsum() + lengths)[piece_of]
+        entries = (measure.compute(rows, pieces).flatten() for measure in measures)
+        return pa.record_batch([*rows.select(carried).take(piece_of).columns, row_numbers, *entries], names=names)
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, payloads in decoded_batches(batches, "body"):
+            group, n_values = [], 0
+            for origin, payload in enumerate(payloads):
+                first_row = 0
+                for piece in payload.pieces(_PIECE_VALUES):
+                    group.append((origin, first_row, piece))
+                    first_row, n_values = first_row + piece.length, n_values + piece.length * len(piece.names)
+                    if n_values >= _PIECE_VALUES:
+                        yield flatten(batch, group)
+                        group, n_values = [], 0
+            if group:
+                yield flatten(batch, group)
+
+    return map_batches(reads, expand, schema)
+
+
 def is_sound() -> Column:
     """Whether the payload is a whole snapshot. An empty body is a snapshot without rows."""
     return F.col("verdict").isin(*SOUND)
@@ -200,18 +264,31 @@ def is_sound() -> Column:
 def inspect_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, keep_body: bool = False) -> DataFrame:
     """``columns`` of every read, with ``http_status``, ``n_bytes``, the payload's measures and ``good``."""
     n_bytes = F.expr("cast(coalesce(length(body), 0) AS bigint) AS n_bytes")
-    measured = measure_payloads(reads.select(*columns, "http_status", n_bytes, "body"), *measures, keep_body=keep_body)
+    chosen = reads.select(*columns, "http_status", n_bytes, *body_columns(reads))
+    measured = measure_payloads(chosen, *measures, keep_body=keep_body)
     return measured.withColumn("good", answered() & is_sound())
 
 
 def good_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, keep_body: bool = False) -> DataFrame:
     """``columns`` of the reads that brought a whole snapshot, with its ``n_rows`` and further measures."""
-    measured = measure_payloads(reads.where(answered()).select(*columns, "body"), *measures, keep_body=keep_body)
+    chosen = reads.where(answered()).select(*columns, *body_columns(reads))
+    measured = measure_payloads(chosen, *measures, keep_body=keep_body)
     return measured.where(is_sound()).drop("verdict", "n_batches")
 
 
 def newest_snapshots(reads: DataFrame, table_name: str | None = None) -> DataFrame:
-    """The newest good read of every source table, or of those called ``table_name``, with its ``body``."""
+    """The newest good read of every source table, or of those called ``table_name``, with its ``body``.
+
+    The newest reads are chosen by their ids. Older bodies are decoded only for tables whose newest read is bad.
+    """
+    reads, columns = reads.where(answered()), [*READ_COLUMNS, "body"]
     if table_name is not None:
         reads = reads.where(F.col("table_name") == table_name)
-    return newest(good_reads(reads, READ_COLUMNS, keep_body=True), SOURCE_TABLE)
+    chosen = materialize(newest(reads.select(*READ_COLUMNS), SOURCE_TABLE).select("fetch_id"))
+    latest = newest(early_filter(chosen, "fetch_id")(reads.select(*columns)), SOURCE_TABLE)
+    verified = materialize(measure_payloads(latest, keep_body=True))
+    sound, spoilt = verified.where(is_sound()).select(*columns), verified.where(~is_sound()).select(*SOURCE_TABLE)
+    if not (n_spoilt := spoilt.count()):
+        return sound
+    older = reads.join(broadcast_if_few(spoilt, n_spoilt), SOURCE_TABLE, "left_semi")
+    return sound.union(newest(good_reads(older, READ_COLUMNS, keep_body=True), SOURCE_TABLE).select(*columns))

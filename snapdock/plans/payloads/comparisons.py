@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapdock.functions.time import MICROS_PER_DAY
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_names, good_reads, inspect_reads, measure_payloads, row_texts
+from snapdock.operators.payloads import column_names, good_reads, inspect_reads, payload_rows, row_texts
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
@@ -70,7 +70,8 @@ def refresh_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys inserted, updated, deleted and left unchanged between successive good reads of every keyed table.
 
-    Both payloads are read under the later fetch's key, and only the columns that both have are compared.
+    Both payloads are read under the later fetch's key, and only the columns that both have are compared, by
+    their whole values.
     """
     reads = read_table(spark, data_dir, "read_responses")
     keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
@@ -94,12 +95,11 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("fetch_id", *columns)
         .agg(F.collect_list("pair").alias("pairs"))
     )
-    texts = [row_texts("keys", "key_columns", is_key=True), row_texts("rest", "compared")]
+    texts = [row_texts("key", "key_columns", is_key=True), row_texts("content", "compared")]
     rows = (
-        measure_payloads(with_bodies(sides, reads), *texts)
-        .selectExpr("fetch_id", "pairs", "posexplode(arrays_zip(keys, rest)) AS (row_no, row)")
-        .where("row.keys IS NOT NULL")
-        .selectExpr("fetch_id", "explode(pairs) AS pair", "row_no", "row.keys AS key", "xxhash64(row.rest) AS content")
+        payload_rows(with_bodies(sides, reads), ["fetch_id", "pairs"], *texts)
+        .where("key IS NOT NULL")
+        .selectExpr("fetch_id", "explode(pairs) AS pair", "row_no", "key", "content")
     )
     kinds = {
         "n_inserted": "before IS NULL",

@@ -7,6 +7,7 @@ half-written snapshot, and a file that a lost task leaves behind is never read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -18,11 +19,11 @@ from pyspark.sql.types import StructType
 from snapdock.functions.names import target_name
 from snapdock.functions.types import declare, is_storable, spark_schema
 from snapdock.operators.fetches import with_bodies
-from snapdock.operators.payloads import Measure, convert_columns, is_sound, measure_payloads
+from snapdock.operators.payloads import MAX_PENDING_VALUES, Measure, convert_columns, is_sound, measure_payloads
 from snapdock.operators.responses import SOURCE_TABLE, newer_than, newest
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.sources.conform import count_nulls, payload_type
-from snapdock.sources.ipc import Payload
+from snapdock.sources.conform import count_nulls, payload_type, plain
+from snapdock.sources.ipc import Payload, StoredPayload
 from snapdock.sources.render import fit
 from snapdock.storage import Folder, unique_name
 
@@ -109,6 +110,13 @@ def _own_columns(payload: Payload) -> list[dict]:
     return [dict(name=name, type=own if is_storable(own) else "string", nullable=True) for name, own in types.items()]
 
 
+def _fitted_pieces(payload: Payload, fitted: pa.Table, columns: list[dict]) -> Iterator[tuple[Payload, pa.Table]]:
+    """A payload in memory has been ``fitted`` already. One in a file is fitted piece by piece."""
+    yield payload, fitted
+    for piece in payload.pieces(MAX_PENDING_VALUES) if isinstance(payload, StoredPayload) else ():
+        yield piece, pa.table({c["name"]: fit(plain(piece.column(c["name"])), c["type"]) for c in columns})
+
+
 def _parquet_files(landing: Folder) -> Measure:
     """``file``: where the payload was written under its declared columns. Values that do not fit become null."""
 
@@ -119,12 +127,13 @@ def _parquet_files(landing: Folder) -> Measure:
         fitted = iter(convert_columns(wanted, fit))
         folder, files = (landing / unique_name()).make(), []
         for position, (payload, columns) in enumerate(zip(payloads, schemas)):
-            values = {column["name"]: next(fitted) for column in columns}
-            n_misfits = sum(values[name].null_count - count_nulls(payload.column(name)) for name in values)
-            name = f"{position}.parquet"
+            table, name, n_misfits = pa.table({c["name"]: next(fitted) for c in columns}), f"{position}.parquet", 0
             if columns:
-                with folder.create(name) as file:
-                    pq.write_table(pa.table(values), file, store_schema=False)
+                with folder.create(name) as file, pq.ParquetWriter(file, table.schema, store_schema=False) as writer:
+                    for piece, values in _fitted_pieces(payload, table, columns):
+                        writer.write_table(values)
+                        sent = map(piece.column, values.schema.names)
+                        n_misfits += sum(own.null_count for own in values.columns) - sum(map(count_nulls, sent))
             files.append(((folder / name).location if columns else None, columns, n_misfits))
         return pa.array(files, _FILE)
 

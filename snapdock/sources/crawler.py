@@ -1,11 +1,13 @@
 """Fetching the groups of many connections at once, with the requests spread over the cluster.
 
 A live read cannot be repeated, so every response is stored as it came, failures included, before anything is made
-of it. The stored responses have the shape of the response log and go through the same jobs.
+of it. The stored responses have the shape of the response log and go through the same jobs. A large
+body is streamed into a file of the warehouse and logged by its location, so a table may be of any size.
 """
 
 from __future__ import annotations
 
+import itertools
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import closing
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapdock.operators.fetches import ResponseLog
+from snapdock.operators.payloads import BODY_LOCATION
 from snapdock.operators.responses import parse_listings
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import Connection, SourceError, has_required_options
 from snapdock.sources.transport import Service, SessionFactory
+from snapdock.storage import Folder, unique_name
 
 _RESPONSES = pa.schema(
     [
@@ -33,54 +37,67 @@ _RESPONSES = pa.schema(
         ("elapsed_ms", pa.int32()),
         ("http_status", pa.int32()),
         ("body", pa.binary()),
+        (BODY_LOCATION, pa.string()),
     ]
 )
 _MAX_PENDING_BYTES = 32 << 20
 
-# A response is stored as one value, which Spark limits to 2 GB.
-MAX_BODY_BYTES = 1 << 30
+# A task holds this much of a body. A longer one goes to a file, and of a longer error page only the start is kept.
+INLINE_BODY_BYTES = 16 << 20
 
 
-def _body(response: requests.Response) -> bytes:
-    body = bytearray()
-    for piece in response.iter_content(1 << 20):
-        body += piece
-        if len(body) > MAX_BODY_BYTES:
-            raise SourceError("the response is too large for the log; ingest this group through the data source")
-    return bytes(body)
+def _receive(response: requests.Response, files: Folder) -> dict[str, bytes | str]:
+    head, pieces = bytearray(), response.iter_content(min(1 << 20, INLINE_BODY_BYTES))
+    for piece in pieces:
+        head += piece
+        if len(head) > INLINE_BODY_BYTES:
+            break
+    if len(head) <= INLINE_BODY_BYTES or response.status_code >= 400:
+        return {"body": bytes(head)}
+    name = f"{unique_name()}.body"
+    with files.make().create(name) as file:
+        for piece in itertools.chain([head], pieces):
+            file.write(piece)
+    return {BODY_LOCATION: (files / name).location}
 
 
-def _ask(service: Service, endpoint: str, table: str | None) -> tuple[int | None, bytes]:
+def _ask(service: Service, endpoint: str, table: str | None, files: Folder) -> dict[str, Any]:
     """The status and body of the response, or no status and the reason why there is none."""
     try:
         with service.request(endpoint, table) as response:
-            status, body = response.status_code, _body(response)
+            answer = {"http_status": response.status_code, **_receive(response, files)}
     except SourceError as error:
-        return None, str(error).encode()
-    return status, body if status < 400 else service.connection.hide_token(body.decode(errors="replace")).encode()
+        return {"http_status": None, "body": str(error).encode()}
+    if answer["http_status"] >= 400:
+        answer["body"] = service.connection.hide_token(answer["body"].decode(errors="replace")).encode()
+    return answer
 
 
-def _responses(visit: dict[str, Any], endpoints: list[str], new_session: SessionFactory | None) -> Iterator[dict]:
+def _responses(
+    visit: dict[str, Any], endpoints: list[str], files: Folder, new_session: SessionFactory | None
+) -> Iterator[dict]:
     """Ask ``endpoints`` in turn, up to the first that fails."""
     connection = Connection.from_options(visit)
     origin = {name: visit[name] for name in ("fetch_id", "connection_id", "table_name")}
     with closing(Service(connection, new_session)) as service:
         for endpoint in endpoints:
             started = time.time_ns()
-            status, body = _ask(service, endpoint, visit["table_name"])
+            answer = _ask(service, endpoint, visit["table_name"], files)
             times = dict(requested_at=started // 1000, elapsed_ms=(time.time_ns() - started) // 10**6)
-            yield dict(origin, endpoint=endpoint, http_status=status, body=body, **times)
-            if status is None or status >= 400:
+            yield dict(origin, endpoint=endpoint, **answer, **times)
+            if answer["http_status"] is None or answer["http_status"] >= 400:
                 return
 
 
-def _visit(visits: DataFrame, endpoints: list[str], parallelism: int, new_session: SessionFactory | None) -> DataFrame:
+def _visit(
+    visits: DataFrame, endpoints: list[str], files: Folder, parallelism: int, new_session: SessionFactory | None
+) -> DataFrame:
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for visit in (row for batch in batches for row in batch.to_pylist()):
-            for response in _responses(visit, endpoints, new_session):
+            for response in _responses(visit, endpoints, files, new_session):
                 pending.append(response)
-                size += len(response["body"])
+                size += len(response.get("body", b""))
             if size >= _MAX_PENDING_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, _RESPONSES)
                 pending, size = [], 0
@@ -105,10 +122,11 @@ def crawl(
     """
     parallelism = parallelism or connections.sparkSession.sparkContext.defaultParallelism
     connections = connections.where(has_required_options())
+    files = warehouse.folder / "crawled_bodies" / unique_name()
 
     def stored(name: str, visits: DataFrame, endpoints: list[str]) -> DataFrame:
-        responses = _visit(visits, endpoints, parallelism, new_session).withColumn("run_id", F.col("connection_id"))
-        return warehouse.table(name).replace(responses).read()
+        responses = _visit(visits, endpoints, files, parallelism, new_session)
+        return warehouse.table(name).replace(responses.withColumn("run_id", F.col("connection_id"))).read()
 
     def documents(responses: DataFrame, endpoint: str) -> DataFrame:
         return responses.where(F.col("endpoint") == endpoint).withColumn("body", F.col("body").cast("string"))

@@ -5,7 +5,8 @@ A stream that is cut between two batches decodes without any error. Only its mis
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import copy
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -51,6 +52,7 @@ class ArrowStream:
     closed = False
 
     def __init__(self, source: BinaryIO):
+        self.schema = pa.schema([])
         self._source = source
         self._started = False
         self._ran_dry = False
@@ -76,6 +78,7 @@ class ArrowStream:
                 raise
             return
         _layout(reader.schema)
+        self.schema = reader.schema
         for batch in reader:
             batch.validate(full=True)
             yield batch
@@ -133,6 +136,44 @@ class Payload:
         """The Arrow type of each of ``names``."""
         return [arrow for _, arrow in self._layout.values()]
 
+    def pieces(self, max_values: int) -> Iterator[Payload]:
+        """The rows in order, as payloads of their own that hold about ``max_values`` values at most."""
+        max_rows = max(1, max_values // max(1, len(self.names)))
+        for batch in self._all_batches():
+            for start in range(0, len(batch), max_rows):
+                piece = copy.copy(self)
+                piece._batches = [batch.slice(start, max_rows)]
+                piece.length = len(piece._batches[0])
+                yield piece
+
+    def _all_batches(self) -> Iterator[pa.RecordBatch]:
+        return iter(self._batches)
+
+
+class StoredPayload(Payload):
+    """A response body in a file, of any size. It is verified batch by batch and holds no rows: ask for its pieces."""
+
+    def __init__(self, open_file: Callable[[], BinaryIO]):
+        super().__init__(None)
+        self._open_file = open_file
+        with open_file() as file:
+            stream = ArrowStream(file)
+            try:
+                for batch in stream:
+                    self.n_batches, self.n_rows = self.n_batches + 1, self.n_rows + len(batch)
+            except DECODING_ERRORS:
+                self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
+                return
+        self.verdict = UNTERMINATED if stream.is_unterminated else WHOLE
+        if self.verdict == WHOLE:
+            self._layout = _layout(stream.schema)
+            self.names = list(self._layout)
+
+    def _all_batches(self) -> Iterator[pa.RecordBatch]:
+        if self.verdict == WHOLE:
+            with self._open_file() as file:
+                yield from ArrowStream(file)
+
 
 def _holds_end_marker(tail: bytes) -> bool:
     """Whether what was read after the last batch is more than dictionaries, which may end in the marker's bytes."""

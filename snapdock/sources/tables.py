@@ -59,17 +59,13 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _fills_the_cluster(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scan: DataFrame, *ids: str) -> DataFrame:
     """A scan with at least one partition per core. A large table has that already and is not shuffled.
 
     A small one is spread by ``ids``, so that dropping copies or joining on them needs no second shuffle.
     """
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if _fills_the_cluster(scan) else scan.repartition(n_cores, *ids)
+    return scan if scan.rdd.getNumPartitions() >= n_cores else scan.repartition(n_cores, *ids)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,11 +74,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def distinct_reads(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    """The ``wanted`` reads once each, for a job that needs all their bodies. Those of a large log are not shuffled."""
-    scan = _scan(spark, data_dir, "read_responses").where(wanted)
-    if _fills_the_cluster(scan):
-        return drop_copies_in_place(scan, "fetch_id")
-    return spread(scan, "fetch_id").dropDuplicates(["fetch_id"])
+    """The ``wanted`` reads once each, for a job that needs all their bodies. The bodies are not shuffled."""
+    return drop_copies_in_place(_scan(spark, data_dir, "read_responses").where(wanted), "fetch_id")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

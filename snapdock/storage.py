@@ -78,6 +78,11 @@ class Folder:
         self.files.move(f"{self.path}/{draft}", f"{self.path}/{name}")
 
 
+def open_file(location: str) -> pa.NativeFile:
+    folder, _, name = location.rpartition("/")
+    return Folder.at(folder).open(name)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
