@@ -9,6 +9,7 @@ from snapdock.operators.decode import decode_arrow
 from snapdock.plans.ingestion.source import IngestionError, ingest_source, land_snapshot
 from snapdock.session import build_session
 from snapdock.sinks.folder import GroupPublisher
+from snapdock.sinks.merged import MergedTargets
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.sources.connection import SourceError
@@ -28,6 +29,7 @@ from snapdock.version import __version__
 __all__ = [
     "GroupPublisher",
     "IngestionError",
+    "MergedTargets",
     "SourceError",
     "Table",
     "Targets",

@@ -120,3 +120,16 @@ def storable_sql(resolved_type: str) -> str:
     precision, scale = precision_sql(resolved_type), scale_sql(resolved_type)
     possible = f"{precision} >= 1 AND {precision} <= {MAX_PRECISION} AND {scale} <= {precision}"
     return f"(NOT startswith({resolved_type}, 'decimal') OR coalesce({possible}, false))"
+
+
+def common_type_sql(types: str) -> str:
+    """SQL for the narrowest type that holds all values of an array of distinct resolved types; string if none does."""
+    integers = f"array({sql.literals(INTEGER_TYPES)})"
+    scale = f"array_max(transform({types}, t -> {scale_sql('t')}))"
+    precision = f"{scale} + array_max(transform({types}, t -> {precision_sql('t')} - {scale_sql('t')}))"
+    return f"""CASE WHEN size({types}) = 1 THEN {types}[0]
+        WHEN size(array_except({types}, {integers})) = 0 THEN element_at(array_intersect({integers}, {types}), -1)
+        WHEN sort_array({types}) = array('double', 'float') THEN 'double'
+        WHEN forall({types}, t -> startswith(t, 'decimal')) AND {precision} <= {MAX_PRECISION}
+            THEN concat('decimal(', {precision}, ',', {scale}, ')')
+        ELSE 'string' END"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions import sql
-from snapdock.functions.types import INTEGER_TYPES, MAX_PRECISION, precision_sql, scale_sql
+from snapdock.functions.types import common_type_sql
 from snapdock.operators.responses import SOURCE_TABLE, newest_schemas, once, usable_schemas
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
@@ -43,21 +43,13 @@ def unified_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     # Each schema also adds one row without a column name. Those count the sources in the same aggregation.
     declarations = schemas.selectExpr("table_name", "inline(array_append(columns, null))")
     types = declarations.groupBy("table_name", F.col("name").alias("column_name")).agg(
-        F.count("*").alias("n_declaring"), F.bool_or("nullable").alias(
-            "any_nullable"
-        ), F.collect_set("type").alias("types")
+        F.count("*").alias("n_declaring"),
+        F.bool_or("nullable").alias("any_nullable"),
+        F.collect_set("type").alias("types"),
     )
     sources = types.where("column_name IS NULL").selectExpr("table_name", "n_declaring AS n_sources")
 
-    integers = f"array({sql.literals(INTEGER_TYPES)})"
-    scale = f"array_max(transform(types, t -> {scale_sql('t')}))"
-    precision = f"{scale} + array_max(transform(types, t -> {precision_sql('t')} - {scale_sql('t')}))"
-    common_type = f"""CASE WHEN size(types) = 1 THEN types[0]
-        WHEN size(array_except(types, {integers})) = 0 THEN element_at(array_intersect({integers}, types), -1)
-        WHEN sort_array(types) = array('double', 'float') THEN 'double'
-        WHEN forall(types, t -> startswith(t, 'decimal')) AND {precision} <= {MAX_PRECISION}
-            THEN concat('decimal(', {precision}, ',', {scale}, ')')
-        ELSE 'string' END"""
+    common_type = common_type_sql("types")
     return (
         types.where("column_name IS NOT NULL")
         .join(sources, "table_name")

@@ -519,3 +519,19 @@ def stream_schema_versions(log):
         for number, (columns, seen) in enumerate(versions.items(), 1):
             times = seen[0].requested_at, seen[-1].requested_at
             yield *source, number, seen[0].id, *times, len(seen), len(columns), seen[-1] is schemas[-1]
+
+
+def merge_group(log):
+    for source, reads in grouped(log.successes).items():
+        previous_key, is_live, names = None, {}, {}
+        for read in reads:
+            schema, key = log.schema_of[read.id], sorted(log.metadata_of[read.id].key)
+            key = key if key and set(key) <= schema.by_name.keys() else None
+            if key is None or key != previous_key:
+                is_live, names = {}, {}
+            present = range(read.n_rows) if key is None else tuples(read, key)
+            present = [found for found in present if key is None or meaning(None) not in found]
+            is_live = dict.fromkeys(is_live, False) | dict.fromkeys(present, True)
+            previous_key, names = key, names | schema.by_name
+        n_live = sum(is_live.values())
+        yield *source, read.id, "merged" if key else "replaced", n_live, len(is_live) - n_live, list(names)

@@ -12,13 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from snapdock.operators import joins
+from snapdock.operators import joins, payloads
 from snapdock.plans.catalog import discovery
-from snapdock.plans.ingestion import groups, tables
+from snapdock.plans.ingestion import groups, merging, tables
 from snapdock.plans.monitoring import health
-from snapdock.plans.payloads import checks, scans
+from snapdock.plans.payloads import checks, comparisons, scans
+from snapdock.sinks.merged import MergedTargets
 from snapdock.sinks.targets import Targets
 from snapdock.sources import crawler
+from snapdock.sources.ipc import Payload
+from snapdock.sources.tables import read_table
 from tests import brute_force, odd_tables
 from tests.helpers import arrow_stream, assert_same_rows, frozen, rows_of, stored_rows
 from tests.stub_service import BASE_URL, TOKEN
@@ -216,11 +219,67 @@ def test_live_ingestion_asks_once_per_table_and_stores_no_token(spark, service,
     assert ids(warehouse, "fin/Rates") == [3]
 
 
-def test_a_response_too_large_for_the_log_fails_its_table_alone(spark, service, warehouse, recorder, monkeypatch):
-    monkeypatch.setattr(crawler, "MAX_BODY_BYTES", 2000)
-    service.serve_listing("small", "large")
-    for name, size in (("small", 1), ("large", 1000)):
-        service.serve_table(name, [("Id", "long")], arrow_stream({"Id": list(range(size))}))
+def test_a_payload_larger_than_the_buffer_lands_whole_from_its_file(spark, service, warehouse, recorder, monkeypatch):
+    monkeypatch.setattr(crawler, "INLINE_BODY_BYTES", 2000)
+    large = arrow_stream({"Id": [*range(50_000), 2**40]}, batch_rows=700)
+    bodies = {"small": arrow_stream({"Id": [1]}), "large": large, "cut": large[:-8], "page": b"<html>" * 1000}
+    service.serve_listing(*bodies)
+    for name, payload in bodies.items():
+        service.serve_table(name, [("Id", "integer")], payload)
     report = groups.ingest_group_live(spark, str(recorder.folder), warehouse, service.session)
-    assert_same_rows(report.select("table_name", "failed_step"), [("small", None), ("large", "read")])
-    assert "too large" in report.where("status = 'failed'").first().error
+    outcomes = [("small", None, 1), ("large", None, 50_001), ("cut", "read", None), ("page", "read", None)]
+    assert_same_rows(report.select("table_name", "failed_step", "n_rows"), outcomes)
+    assert_same_rows(Targets(warehouse).read(1, "large"), [(n,) for n in (*range(50_000), None)])
+    assert Targets(warehouse).held().where("table_name = 'large'").first().n_misfits == 1
+    assert warehouse.table("crawled_tables").read().where("length(body) > 2000").isEmpty()
+
+
+def test_older_bodies_are_decoded_only_where_the_newest_is_bad(spark, recorder, monkeypatch):
+    recorder.run(1, {"sound": b"superseded", "cut": [1], "lost": b"<html>"})
+    data_dir = recorder.run(2, {"sound": [2], "cut": arrow_stream({"Id": [3]})[:-8], "lost": b"<html>"})
+
+    class Watchful(Payload):
+        def __init__(self, body):
+            assert body != b"superseded"
+            super().__init__(body)
+
+    monkeypatch.setattr(payloads, "Payload", Watchful)
+    snapshots = payloads.newest_snapshots(read_table(spark, data_dir, "read_responses")).select("table_name", "body")
+    assert_same_rows(snapshots, [("sound", arrow_stream({"Id": [2]})), ("cut", arrow_stream({"Id": [1]}))])
+
+
+def test_a_large_payload_is_compared_piece_by_piece(spark, recorder):
+    n_rows = 300_000
+    recorder.run(1, {"t": arrow_stream({"Id": range(n_rows), "V": ["same"] * n_rows})})
+    later = {"Id": [*range(1, n_rows + 1), 5], "V": [*["same"] * n_rows, "last of its key"]}
+    data_dir = recorder.run(2, {"t": arrow_stream(later, batch_rows=70_000)})
+    counts = comparisons.group_change_counts(spark, data_dir).first()
+    assert (counts.n_inserted, counts.n_updated, counts.n_deleted, counts.n_unchanged) == (1, 1, 1, n_rows - 2)
+
+
+def test_a_merged_target_follows_its_schema_and_keeps_deleted_rows(spark, recorder, warehouse):
+    def column(name, declared_type):
+        return {"name": name, "type": declared_type}
+
+    def merged(day, values, *columns):
+        data_dir = recorder.run(day, {"t": arrow_stream(values), f"day {day}": []}, columns)
+        report = merging.merge_group(spark, data_dir, warehouse).where("table_name = 't'").first()
+        return report[3:], MergedTargets(warehouse).read(1, "t")
+
+    first = {"Id": pa.array([1, 2, None, 2], pa.int8()), "Old": [b"a", b"b", b"c", b"\xff"]}
+    report, rows = merged(1, first, column("Id", "byte"), column("Old", "binary"))
+    assert report == ("merged", 2, 0, ["Id", "Old"])
+    assert_same_rows(rows, [(1, b"a", False), (2, b"\xff", False)])
+    first_files = set(warehouse.table("merged_targets").read().inputFiles())
+
+    second = {"At": [odd_tables.START, None], "Id": [2, 2**40]}
+    report, rows = merged(2, second, column("At", "timestamp"), column("Id", "long"))
+    assert report == ("merged", 2, 1, ["Id", "Old", "At"])
+    assert rows.dtypes == [("Id", "bigint"), ("Old", "binary"), ("At", "timestamp"), ("_deleted", "boolean")]
+    assert_same_rows(rows, [(1, b"a", None, True), (2, b"\xff", odd_tables.START, False), (2**40, None, None, False)])
+    assert first_files <= set(warehouse.table("merged_targets").read().inputFiles())
+
+    assert merged(3, {"Id": [1]}, column("Id", "long"))[0] == ("merged", 1, 2, ["Id", "Old", "At"])
+    report, rows = merged(4, {"N": [7, 7]}, column("N", "short"))
+    assert report == ("replaced", 2, 0, ["N"]) and rows_of(rows) == [(7, False)] * 2
+    assert [row["values"] for row in warehouse.table("unkeyed_rows").read().collect()] == [{"Id": None, "Old": "63"}]

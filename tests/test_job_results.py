@@ -3,7 +3,7 @@
 import pytest
 
 from snapdock.plans.catalog import discovery, schemas
-from snapdock.plans.ingestion import groups, tables
+from snapdock.plans.ingestion import groups, merging, tables
 from snapdock.plans.monitoring import health
 from snapdock.plans.payloads import checks, comparisons, scans
 from snapdock.plans.snapshots import history, landing, profiling, reconciliation
@@ -47,6 +47,7 @@ JOBS_WITH_BRUTE_FORCE = [
     groups.ingest_group_checked,
     groups.refresh_group,
     groups.resume_worklist,
+    merging.merge_group,
     tables.ingest_table,
     tables.expire_snapshots,
     discovery.catalog_columns,

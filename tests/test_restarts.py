@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snapdock.plans.ingestion import merging
 from snapdock.plans.snapshots import history, landing
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Table
@@ -74,7 +75,7 @@ def test_each_run_continues_where_the_last_one_stopped(spark, odd_dir, warehouse
     assert versions(warehouse) == before
 
 
-@named([history.upsert_snapshots, landing.refresh_table, landing.land_with_quarantine])
+@named([history.upsert_snapshots, landing.refresh_table, landing.land_with_quarantine, merging.merge_group])
 def test_a_run_that_stopped_between_two_writes_is_completed(spark, odd_dir, warehouse, monkeypatch, job):
     commit, writes = Table._commit, []
 
@@ -120,6 +121,7 @@ def test_responses_may_come_in_any_order_and_a_batch_may_be_replayed(spark, odd_
         if part == 1:
             forget_the_last_batch(warehouse)
     assert_same_rows(job(spark, data_dir, warehouse), expected_of(job, odd_dir))
+    assert not list(tmp_path.glob("warehouse/checkpoints/*/state"))
 
 
 @named(SNAPSHOT_STREAMS)
@@ -176,6 +178,7 @@ def test_rows_that_come_after_their_log_entry_are_made_up_for(spark, warehouse,
     assert_same_rows(target.select("account_id"), [(1,), (2,)])
     _, feed = deliver(2, [1, 2], logged=True)
     assert_same_rows(feed.select("snapshot_id", "account_id", "change"), [(1, 1, "insert"), (2, 2, "insert")])
+    assert_same_rows(warehouse.table("late_account_rows").read().select("snapshot_id", "account_id"), [(1, 2)])
 
 
 def test_any_snapshot_can_be_rebuilt_once_the_later_ones_are_given_up(spark, odd_dir, warehouse, tmp_path):
@@ -189,3 +192,34 @@ def test_any_snapshot_can_be_rebuilt_once_the_later_ones_are_given_up(spark, odd
         then = odd_tables.write(tmp_path / str(as_of), {"snapshot_log": logged, "posting_snapshots": postings})
         rebuilt = history.rebuild_snapshot(spark, kept, warehouse, as_of)
         assert_same_rows(rebuilt, expected_of(history.rebuild_snapshot, then))
+
+
+def test_fetches_are_merged_without_the_older_payloads(spark, odd_dir, warehouse, tmp_path):
+    reads = sorted(stored_rows(odd_dir, "read_responses"), key=lambda read: (read["requested_at"], read["fetch_id"]))
+    documents = {table: stored_rows(odd_dir, table) for table in ("schema_responses", "metadata_responses")}
+    for part in range(3):
+        period = reads[part * len(reads) // 3 : (part + 1) * len(reads) // 3]
+        tables = documents | {"listing_responses": [], "read_responses": period}
+        data_dir = odd_tables.write(tmp_path / str(part), tables)
+        merging.merge_group(spark, data_dir, warehouse)
+    before = versions(warehouse)
+    assert_same_rows(merging.merge_group(spark, odd_dir, warehouse), expected_of(merging.merge_group, odd_dir))
+    assert versions(warehouse) == before
+
+
+@pytest.mark.parametrize(
+    "job, name", [(history.upsert_snapshots, "merged_postings"), (history.account_history, "account_history")]
+)
+def test_a_snapshot_writes_only_the_rows_that_it_changes(spark, warehouse, tmp_path, job, name):
+    def files_after(snapshot_id, keys):
+        ids = [dict(row_id=snapshot_id * 1000 + key, snapshot_id=snapshot_id) for key in keys]
+        tables = {
+            "snapshot_log": [dict(snapshot_id=snapshot_id, taken_at=odd_tables.START, complete=True)],
+            "posting_snapshots": [dict(own, document_id=key, line_no=1) for own, key in zip(ids, keys)],
+            "account_snapshots": [dict(own, account_id=key) for own, key in zip(ids, keys)],
+        }
+        assert job(spark, odd_tables.write(tmp_path / "tables", tables), warehouse).count() == max(keys) + 1
+        return {file for file in warehouse.table(name).read().inputFiles() if "_replaced_keys" not in file}
+
+    first, second = files_after(1, range(100)), files_after(2, range(1, 101))
+    assert first < second and spark.read.parquet(*second - first).count() == 2
