@@ -25,10 +25,13 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, rate: float) -> BoostedTrees:
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 3, rate: float = 0.2
+    ) -> BoostedTrees:
         """Newton boosting on the logistic loss, with splits chosen from histograms over quantile bins."""
         n_inner, base = 2**depth - 1, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-        trees = cls(base, np.zeros((n_trees, n_inner), int), np.zeros((n_trees, n_inner)), np.zeros((n_trees, 2**depth)))
+        inner, leaves = np.zeros((n_trees, n_inner)), np.zeros((n_trees, 2**depth))
+        trees = cls(base, inner.astype(int), inner, leaves)
         edges = np.stack([_bin_edges(column) for column in rows.T])
         bins = np.stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
         margins = np.full(len(rows), base)
@@ -93,22 +96,20 @@ def isotonic_knots(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class CalibratedTrees:
-    """Trees fitted on all rows, and an isotonic map to probabilities fitted on margins of rows the trees had not seen."""
+    """Trees fitted on all rows, and an isotonic map to probabilities fitted on out-of-fold margins."""
 
     trees: BoostedTrees
     knots: tuple[np.ndarray, np.ndarray]
 
     @classmethod
-    def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, n_trees: int = 50, depth: int = 3, rate: float = 0.2
-    ) -> CalibratedTrees:
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> CalibratedTrees:
         """Without rows every probability is 0, and with one class it is that class."""
         unseen = np.zeros(len(rows))
         for fold in np.unique(folds):
             inside = folds == fold
-            unseen[inside] = BoostedTrees.fit(rows[~inside], labels[~inside], n_trees, depth, rate).margins(rows[inside])
+            unseen[inside] = BoostedTrees.fit(rows[~inside], labels[~inside]).margins(rows[inside])
         knots = isotonic_knots(unseen, labels) if len(rows) else (np.zeros(1), np.zeros(1))
-        return cls(BoostedTrees.fit(rows, labels, n_trees, depth, rate), knots)
+        return cls(BoostedTrees.fit(rows, labels), knots)
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         margins = self.trees.margins(rows)

@@ -56,7 +56,8 @@ def rotate_perspectives(
         body = F.concat(template.defuse(turn.text), F.lit(template.closing))
         return F.struct(header.alias("header"), body.alias("body"), is_trained.alias("is_trained"))
 
-    rendered = dialogues.withColumn("speaker", F.explode(speakers)).withColumn("messages", F.transform("turns", message))
+    rendered = dialogues.withColumn("speaker", F.explode(speakers))
+    rendered = rendered.withColumn("messages", F.transform("turns", message))
     text = F.array_join(F.transform("messages", lambda m: F.concat(m.header, m.body, F.lit("\n"))), "")
     columns = {"n_turns": F.size("messages"), "text": text, "mask": _mask(F.col("messages"))}
     return rendered.withColumns(columns).select("conv_id", "part", "piece", "speaker", *columns)

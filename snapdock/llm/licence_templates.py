@@ -15,7 +15,10 @@ class Family(NamedTuple):
 def _gnu(kind: str, short: str) -> Family:
     title = f"GNU {kind}General Public License"
     names = (title, f"GNU {short}", f"{short} license", *(f"{short} {version}" for version in ("v2", "v3", "2", "3")))
-    notice = f"you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation"
+    notice = (
+        f"you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software "
+        "Foundation"
+    )
     return Family((*names, f"under {short}v2", f"under {short}v3", f"the {short}v2", f"the {short}v3"), (notice,))
 
 

@@ -83,12 +83,12 @@ class CandidateEstimator:
     """
 
     n_codes: int
-    pieces: list[list[list[int]]]
+    pieces: list[list[np.ndarray]]
     shares: list[list[np.ndarray]]
 
     @classmethod
     def fit(cls, codes: DataFrame, partitions: list[list[int]], n_codes: int, max_distance: int) -> CandidateEstimator:
-        pieces = [[p.tolist() for p in np.array_split(bits, math.ceil(len(bits) / _SKETCH_BITS))] for bits in partitions]
+        pieces = [np.array_split(bits, math.ceil(len(bits) / _SKETCH_BITS)) for bits in partitions]
         flat, size = list(itertools.chain(*pieces)), 1 << _SKETCH_BITS
 
         def histograms(some: np.ndarray) -> np.ndarray:
@@ -153,7 +153,7 @@ def _bits(codes: np.ndarray) -> np.ndarray:
     return np.unpackbits(codes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def _value_of(codes: np.ndarray, bits: list[int]) -> np.ndarray:
+def _value_of(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return _bits(codes)[:, bits] @ (1 << np.arange(len(bits)))
 
 

@@ -47,8 +47,8 @@ def compare_in_tiles(
     ``members`` is read twice and should be cheap to compute.
     """
     gridded = members.join(crowded_buckets(members, block_rows, weight), "bucket", "left")
-    placed = gridded.withColumn("place", F.xxhash64("id", "bucket")).withColumn("tile", F.explode(F.expr(_TILES_OF_ROW)))
-    tiled = placed.withColumns(
+    placed = gridded.withColumn("place", F.xxhash64("id", "bucket"))
+    tiled = placed.withColumn("tile", F.explode(F.expr(_TILES_OF_ROW))).withColumns(
         {
             "is_probe": F.expr("is_probe AND (height IS NULL OR tile DIV width = pmod(place, height))"),
             "is_entry": F.expr("is_entry AND (height IS NULL OR tile % width = pmod(place, width))"),

@@ -86,8 +86,9 @@ def write_token_store(
     spark = docs.sparkSession
     folder = resolve(spark, location).make()
     encoder = shared_encoder(spark, tokenizer_file, end_id)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text").orderBy("doc_id", F.xxhash64("text"))
-    summaries = texts.mapInArrow(lambda batches: _write_shard(batches, folder, encoder, layout), _SHARD_SUMMARY)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
+    in_order = texts.orderBy("doc_id", F.xxhash64("text"))
+    summaries = in_order.mapInArrow(lambda batches: _write_shard(batches, folder, encoder, layout), _SHARD_SUMMARY)
     with releasing_shuffles(spark):
         written = [summary.asDict() for summary in sorted(summaries.collect())]
     starts = itertools.accumulate((shard["n_tokens"] for shard in written), initial=0)

@@ -64,7 +64,8 @@ def train_toxicity(
         for batch in batches:
             for rows in shards(batch["text"]):
                 folds = batch["fold"][rows].to_numpy()
-                table = np.column_stack([batch["toxic"][rows], folds, dense_features(batch["text"][rows], lexicon, folds)])
+                features = dense_features(batch["text"][rows], lexicon, folds)
+                table = np.column_stack([batch["toxic"][rows], folds, features])
                 yield pa.record_batch({"row": pa.array(list(table), pa.list_(pa.float64()))})
 
     described = examples.mapInArrow(describe, "row array<double>").toArrow()["row"].combine_chunks()

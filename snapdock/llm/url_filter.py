@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from snapdock.llm.texts import NOT_ALPHANUMERIC, Words, as_numbers, shards
 
@@ -30,6 +31,9 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _LETTERS = re.compile("[a-z]+")
 _EXTRA_WORDS_SHARE = 0.1
 _SMOOTHING = 1.0
+_JUDGEMENT = pa.struct(
+    {"rule": pa.string(), "verdict": pa.string(), "words": pa.list_(pa.string()), "probability": pa.float64()}
+)
 
 
 class Rule(NamedTuple):
@@ -137,7 +141,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
     def judge(host: str, path: str, tokenize: Callable[[str], list[str]]) -> dict:
         labels, words = host.rsplit(".", n_labels), tokenize(host + path)
-        fitting = [r for n in range(len(labels)) for r in by_host.get(".".join(labels[n:]), ()) if path.startswith(r.path)]
+        domains = (".".join(labels[start:]) for start in range(len(labels)))
+        fitting = [r for domain in domains for r in by_host.get(domain, ()) if path.startswith(r.path)]
         rule = max(fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), default=None)
         probability = model.probability(words)
         verdict = rule.verdict if rule else "block" if probability >= 0.5 else "allow"
@@ -145,10 +150,10 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
     def judge_all(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         tokenize = model.segmenter.tokenizer()
-        fields = {"rule": pa.string(), "verdict": pa.string(), "words": pa.list_(pa.string()), "probability": pa.float64()}
-        return pa.array([judge(*url, tokenize) for url in zip(hosts.to_pylist(), paths.to_pylist())], pa.struct(fields))
+        judgements = [judge(host, path, tokenize) for host, path in zip(hosts.to_pylist(), paths.to_pylist())]
+        return pa.array(judgements, _JUDGEMENT)
 
-    judged = F.arrow_udf(judge_all, "struct<rule: string, verdict: string, words: array<string>, probability: double>")
+    judged = F.arrow_udf(judge_all, from_arrow_type(_JUDGEMENT))
     parts = dict(zip(("host", "path"), host_and_path(F.make_valid_utf8(F.col("url").cast("string")))))
     found = F.col("rule")
     return (
