@@ -20,6 +20,7 @@ from snapdock.llm.licences import scan_licences
 from snapdock.llm.line_dedup import dedup_lines
 from snapdock.llm.packing import cut_into_pieces, pack
 from snapdock.llm.simhash import near_duplicates
+from snapdock.llm.texts import limit_batch_bytes
 from snapdock.llm.token_store import read_token_store, write_token_store
 from snapdock.llm.tokens import TOKEN, tokenizer_path
 from snapdock.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -41,6 +42,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -64,7 +66,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licence families that its paragraphs state, or ``unknown``."""
-    return scan_licences(read_documents(spark, data_dir), train_licence_model())
+    return scan_licences(read_table(spark, data_dir, "documents"), train_licence_model())
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

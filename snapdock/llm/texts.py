@@ -8,15 +8,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 1 << 21
+BATCH_BYTES = 1 << 23
 
 WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session hand Python at most 8 MB at a time. Its default of 64 MB is held several times over per task."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the ``len(texts) + 1`` bounds between them. A null is an empty text."""
     texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
