@@ -84,15 +84,17 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     candidates = materialize(
         distinct.selectExpr("*", "monotonically_increasing_id() AS id", "1 + octet_length(line) DIV 2048 AS weight")
     )
-    linked = candidates.select("hash", "check", "id").join(_components(members, candidates, similarity), "id")
-    grouped = lines.join(linked, ["hash", "check"], "left").selectExpr(
+    components = _components(members, candidates, similarity)
+    linked = materialize(candidates.join(components, "id").select("hash", "check", "component"))
+    grouped = lines.join(broadcast_if_few(linked), ["hash", "check"], "left").selectExpr(
         "coalesce(component, hash) AS hash",
         "if(component IS NULL, check, 0) AS check",
         "struct(doc_id, line_no, text_hash) AS place",
     )
     groups = grouped.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
-    later = grouped.join(groups.where("n_lines > 1"), ["hash", "check"]).where("place != first")
-    return later.select("place.*")
+    # Stored, the first places can be broadcast, or else let Spark split the partition of a line with many copies.
+    firsts = materialize(groups.where("n_lines > 1").drop("n_lines"))
+    return grouped.join(broadcast_if_few(firsts), ["hash", "check"]).where("place != first").select("place.*")
 
 
 def _bare_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
