@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdock.llm.texts import bounds_of, owners
+from snapdock.llm.tokens import shared_encoder
 from snapdock.storage import materialize
 
 MAX_TURNS = 512
@@ -63,6 +68,32 @@ def rotate_perspectives(
     return rendered.withColumns(columns).select("conv_id", "part", "piece", "speaker", *columns)
 
 
+def with_token_masks(rendered: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """What ``rotate_perspectives`` gives, with its ``input_ids`` and a ``loss_mask`` that is true on the speaker's.
+
+    The text is encoded span by span, so no token lies across the edge of one. The ids end in an untrained ``end_id``.
+    """
+    encoder = shared_encoder(rendered.sparkSession, tokenizer_file, end_id)
+
+    def encode(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        edges = ([0, *(edge for span in mask for edge in span.values()), None] for mask in masks.to_pylist())
+        rows = [[text[a:b] for a, b in itertools.pairwise(own)] for text, own in zip(texts.to_pylist(), edges)]
+        ids, bounds = encoder().encode(pa.array(itertools.chain(*rows), pa.string()))
+        row_bounds = bounds_of(np.array([len(segments) for segments in rows]))
+        is_trained = (np.arange(row_bounds[-1]) - row_bounds[owners(row_bounds)]) % 2 == 1
+        # Every segment has been given an end id, and only that of a row's last one stays.
+        stays = np.ones(len(ids), bool)
+        stays[np.delete(bounds[1:], row_bounds[1:] - 1) - 1] = False
+        offsets = bounds_of(stays)[bounds[row_bounds]].astype(np.int32)
+        columns = {"input_ids": ids.view(np.int32), "loss_mask": is_trained[owners(bounds)]}
+        lists = {name: pa.ListArray.from_arrays(offsets, values[stays]) for name, values in columns.items()}
+        return pa.record_batch(lists).to_struct_array()
+
+    function = F.arrow_udf(encode, "struct<input_ids: array<int>, loss_mask: array<boolean>>").asNondeterministic()
+    encoded = rendered.withColumn("input_ids", function("text", "mask"))
+    return encoded.withColumns({name: F.col("input_ids")[name] for name in ("input_ids", "loss_mask")})
+
+
 def _dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
     """The ordered distinct ``turns`` of each ``conv_id``, ``part`` and ``piece``. Texts are shuffled once."""
     rows = turns.selectExpr(

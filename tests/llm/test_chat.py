@@ -1,13 +1,16 @@
 """Perspective rotation. All turns here are made up for the test."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from snapdock.llm import queries
-from snapdock.llm.chat import rotate_perspectives
+from snapdock.llm.chat import rotate_perspectives, with_token_masks
+from snapdock.llm.tokens import tokenizer_path
 from tests.llm.helpers import stored, table
 
 TURNS = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string())])
@@ -68,3 +71,13 @@ def test_huge_conversations_are_split_without_losing_a_turn(spark):
     rows = rotate_perspectives(table(spark, turns, TURNS), max_turns=20).collect()
     assert max(row.n_turns for row in rows) <= 40
     assert Counter(text for row in rows for text in trained(row)) == Counter(f"{turn[3]}<|im_end|>" for turn in turns)
+
+
+def test_token_masks_cover_exactly_the_speakers_spans(spark):
+    turns = [(n % 3, n, "abc"[n % 4 % 3], ["", "Größe 😀 zwei", " spaced "][n % 5 % 3]) for n in range(30)]
+    path = tokenizer_path(queries.PACKING_TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    for row in with_token_masks(rotate_perspectives(table(spark, turns, TURNS)), path, 2).collect():
+        assert tokenizer.decode(row.input_ids[:-1]) == row.text and (row.input_ids[-1], row.loss_mask[-1]) == (2, False)
+        runs = itertools.groupby(zip(row.input_ids, row.loss_mask, strict=True), key=lambda token: token[1])
+        assert [tokenizer.decode([id_ for id_, _ in run]) for is_trained, run in runs if is_trained] == trained(row)

@@ -13,10 +13,11 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapdock.llm import packing, queries, tokens
+from snapdock.llm import packing, queries, token_store, tokens
 from snapdock.llm.token_store import MANIFEST, Layout, read_token_store, write_token_store
 from tests.llm.helpers import ODD_TEXTS, documents, made_up_words, stored, table
 
@@ -117,6 +118,22 @@ def test_repeated_and_null_ids_are_stored_and_a_new_store_replaces_the_old(spark
     assert list(Path(tmp_path).glob("shard-*"))
 
 
+def test_a_task_that_is_lost_in_mid_file_leaves_nothing_that_is_read(spark, tmp_path, monkeypatch):
+    row_groups = token_store._row_groups
+
+    def failing_once(encoded, row_group_tokens):
+        for group in row_groups(encoded, row_group_tokens):
+            yield group
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(token_store, "_row_groups", failing_once)
+    write_token_store(documents(spark, ["a b"] * 50), str(tmp_path), STORE_FILE, 1, Layout(row_group_tokens=9))
+    rows = read_token_store(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert sorted(map(tuple, rows)) == [(n, 3 * n) for n in range(50)]
+    assert len(list(tmp_path.glob("shard-*"))) == 2 * len(json.loads((tmp_path / MANIFEST).read_text())["shards"])
+
+
 def scanning_best_fit(lengths, capacity):
     """The room left in each bin, found by looking at every bin for every item."""
     rooms = []
