@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from snapdock.functions.sql import let
 from snapdock.llm.components import LINKS, Forest, connected_components
 from snapdock.llm.minhash import band_keys, similar_pairs
-from snapdock.llm.texts import as_numbers, portions, shards, utf8
+from snapdock.llm.texts import portions, shards, utf8
 from snapdock.llm.tiles import compare_in_tiles, map_tiles
 from snapdock.operators.joins import broadcast_if_few
 from snapdock.storage import materialize
@@ -29,6 +30,8 @@ from snapdock.storage import materialize
 _PADDING = " \t\r"
 _SKETCH_BYTES = 1 << 22
 _VERIFY_BYTES = 1 << 15
+_POSTINGS_PER_KEY = 16
+_FILTER_WORDS = 1 << 19
 _POSTING = np.dtype([("key", "<i8"), ("hash", "<i8")])
 _LINES = "doc_id long, text_hash long, line_no int, hash long, check long, line string"
 
@@ -63,11 +66,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     # Inside a struct, the names of the row's own columns can clash with nothing.
     rows = docs.drop("n_lines_removed").selectExpr("doc_id", "xxhash64(string(text)) AS text_hash", "struct(*) AS row")
     marked = rows.join(broadcast_if_few(by_text, repeats.count()), ["doc_id", "text_hash"], "left")
-    split = marked.selectExpr("row", "repeats", r"if(repeats IS NULL, null, split(row.text, '\n')) AS lines")
     staying = "transform(array_except(sequence(0, size(lines) - 1), repeats), line_no -> lines[line_no])"
-    text = F.expr(rf"if(repeats IS NULL, row.text, array_join({staying}, '\n'))")
+    # Under a plain alias, a filter on the result would have the text split again for every line.
+    rebuilt = let("lines", r"split(row.text, '\n')", rf"array_join({staying}, '\n')")
+    row = F.col("row").withField("text", F.expr(f"if(repeats IS NULL, row.text, {rebuilt})"))
     n_removed = F.expr("coalesce(array_size(array_distinct(repeats)), 0) AS n_lines_removed")
-    return split.select(F.col("row").withField("text", text).alias("row"), n_removed).select("row.*", "n_lines_removed")
+    return marked.select(row.alias("row"), n_removed).select("row.*", "n_lines_removed")
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -76,11 +80,10 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         "bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS text_hash", "make_valid_utf8(string(text)) AS text"
     )
     members = materialize(_bucket_members(texts, similarity))
-    wanted = broadcast_if_few(materialize(members.select("hash").distinct())).withColumn("is_wanted", F.lit(True))
-    numbered = texts.mapInArrow(_numbered_lines, _LINES).join(wanted, "hash", "left")
-    lines = materialize(numbered.withColumn("line", F.when(F.col("is_wanted"), F.col("line"))))
+    wanted = _hash_filter(members)
+    lines = materialize(texts.mapInArrow(lambda batches: _numbered_lines(batches, wanted), _LINES))
 
-    distinct = lines.where("is_wanted").select("hash", "check", "line").dropDuplicates(["hash", "check"])
+    distinct = lines.where("line IS NOT NULL").select("hash", "check", "line").dropDuplicates(["hash", "check"])
     candidates = materialize(
         distinct.selectExpr("*", "monotonically_increasing_id() AS id", "1 + octet_length(line) DIV 2048 AS weight")
     )
@@ -112,44 +115,65 @@ def _digests(lines: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T.copy()
 
 
-def _numbered_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_filter(members: DataFrame) -> np.ndarray:
+    """A bitmap of 4 MB with a bit set for every ``hash``. The fuller it is, the more texts are picked up in vain."""
+    word = F.expr(f"shiftright(hash, 6) & {_FILTER_WORDS - 1} AS word")
+    found = members.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
+    bitmap = np.zeros(_FILTER_WORDS, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap
+
+
+def _numbered_lines(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every line with its place and digest, and with its text if the filter lets its hash pass."""
     for batch in batches:
         for some in shards(batch["text"]):
             rows, line_numbers, lines = _bare_lines(batch["text"][some])
+            hashes, checks = _digests(lines)
+            is_wanted = wanted[hashes >> 6 & _FILTER_WORDS - 1] >> (hashes & 63) & 1
+            texts = lines.take(pa.array(np.arange(len(lines)), mask=is_wanted == 0))
             origins = batch[some].select(["doc_id", "text_hash"]).take(rows).columns
             names = ["doc_id", "text_hash", "line_no", "hash", "check", "line"]
-            yield pa.record_batch([*origins, line_numbers, *_digests(lines), lines], names)
+            yield pa.record_batch([*origins, line_numbers, hashes, checks, texts], names)
 
 
 def _bucket_members(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(bucket, hash)`` for the band keys that different lines share.
+    """``(bucket, hash)`` for the lines that share a band key with another.
 
     Nearly all keys are unique, so they travel as packed postings rather than rows, to cells that are sorted in memory.
+    A bucket is named after its smallest hash. Near copies meet in most of their bands, and are thus verified together.
     """
     n_cells = similarity.cells_per_partition * max(texts.rdd.getNumPartitions(), 1)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        posted = np.empty(0, np.int64)
         for batch in batches:
             for some in shards(batch["text"], _SKETCH_BYTES):
-                _, lines = as_numbers(_bare_lines(batch["text"][some])[2])
-                lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), similarity.shingle))
-                if len(lines):
+                lines = _bare_lines(batch["text"][some])[2]
+                hashes, firsts = np.unique(_digests(lines)[0], return_index=True)
+                is_new = ~np.isin(hashes, posted, assume_unique=True)
+                is_new &= pc.utf8_length(lines).to_numpy()[firsts] >= similarity.shingle
+                if is_new.any():
+                    posted, lines = np.concatenate([posted, hashes[is_new]]), lines.take(firsts[is_new])
                     keys = band_keys(lines, similarity.shingle, similarity.n_bands, similarity.band_hashes)
-                    yield _deal_postings(keys.ravel(), _digests(lines)[0].repeat(similarity.n_bands), n_cells)
+                    yield _deal_postings(keys.ravel(), hashes[is_new].repeat(similarity.n_bands), n_cells)
 
     postings = texts.select("text").mapInArrow(post, "bucket long, tile long, postings binary")
-    return map_tiles(postings, _shared_keys, "bucket long, hash long")
+    found = materialize(map_tiles(postings, _shared_keys, "bucket long, hash long, key long"))
+    named = found.where("bucket IS NOT NULL")
+    further = found.where("bucket IS NULL").select("key", "hash").join(named.select("key", "bucket"), "key")
+    return named.select("bucket", "hash").union(further.select("bucket", "hash")).distinct()
 
 
 def _deal_postings(keys: np.ndarray, hashes: np.ndarray, n_cells: int) -> pa.RecordBatch:
-    """A shard's postings by cell. Tile 0 of a cell is where a key is looked up, and gets at most two of its postings.
+    """A shard's postings by cell. Tile 0 of a cell is where a key is looked up, and gets only its first few postings.
 
     Any further ones are known to be shared, and go to tile 1 of a cell chosen by the line, so no key fills a cell.
     """
     order = np.argsort(keys)
     keys, hashes = keys[order], hashes[order]
     is_further = np.zeros(len(keys), bool)
-    is_further[2:] = keys[2:] == keys[:-2]
+    is_further[_POSTINGS_PER_KEY:] = keys[_POSTINGS_PER_KEY:] == keys[:-_POSTINGS_PER_KEY]
     cells = np.where(is_further, hashes ^ keys, keys) % n_cells * 2 + is_further
     order = np.argsort(cells.astype(np.min_scalar_type(2 * n_cells)), kind="stable")
     postings = np.empty(len(keys), _POSTING)
@@ -161,41 +185,47 @@ def _deal_postings(keys: np.ndarray, hashes: np.ndarray, n_cells: int) -> pa.Rec
 
 
 def _shared_keys(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The members of each shared key. If it may have further postings, its smallest member names the ``key``."""
     for start, stop in zip(bounds, bounds[1:]):
         postings = utf8(rows["postings"][start:stop])[0].view(_POSTING)
-        if rows["tile"][start].as_py() == 0:
-            postings = postings[np.argsort(postings["key"].copy())]
-            keys, hashes = postings["key"], postings["hash"]
-            is_same_key, is_same_line = keys[1:] == keys[:-1], hashes[1:] == hashes[:-1]
-            bucket_of = np.cumsum(np.append(False, ~is_same_key))
-            is_shared = np.bincount(bucket_of[1:][is_same_key & ~is_same_line], minlength=len(keys)) > 0
-            postings = postings[is_shared[bucket_of] & np.append(True, ~(is_same_key & is_same_line))]
-        yield pa.record_batch({"bucket": postings["key"].copy(), "hash": postings["hash"].copy()})
+        keys, hashes = postings["key"].copy(), postings["hash"].copy()
+        if rows["tile"][start].as_py() == 1:
+            yield pa.record_batch({"bucket": pa.nulls(len(keys), pa.int64()), "hash": hashes, "key": keys})
+            continue
+        order = np.argsort(keys)
+        is_repeat = np.diff(keys[order]) == 0
+        repeated = order[np.append(is_repeat, False) | np.append(False, is_repeat)]
+        repeated = repeated[np.lexsort([hashes[repeated], keys[repeated]])]
+        is_copy = np.zeros(len(repeated), bool)
+        is_copy[1:] = (np.diff(keys[repeated]) == 0) & (np.diff(hashes[repeated]) == 0)
+        keys, hashes = keys[repeated[~is_copy]], hashes[repeated[~is_copy]]
+        _, firsts, sizes = np.unique(keys, return_index=True, return_counts=True)
+        is_named = np.zeros(len(keys), bool)
+        is_named[firsts] = sizes >= _POSTINGS_PER_KEY
+        members = {"bucket": hashes[firsts].repeat(sizes), "hash": hashes, "key": pa.array(keys, mask=~is_named)}
+        yield pa.record_batch(members).filter(sizes.repeat(sizes) > 1)
 
 
 def _components(members: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(id, component)`` of the candidates that link to another.
 
-    Near copies meet in most of their bands, so buckets with the same smallest member are first merged into one. A
-    crowded bucket is cut into random blocks that are compared within themselves, which already connects a large
+    A crowded bucket is cut into random blocks that are compared within themselves, which already connects a large
     family of variants. Only lines that are still outside their bucket's largest component then meet all the rest.
     """
-    leaders = members.groupBy("bucket").agg(F.min("hash").alias("leader"))
-    merged = members.join(leaders, "bucket").selectExpr("leader AS bucket", "hash").distinct()
-    weighed = merged.join(candidates.select("hash", "id", "weight"), "hash").drop("hash")
-    n_blocks = weighed.groupBy("bucket").agg(F.ceil(F.sum("weight") / similarity.block_lines).alias("n_blocks"))
-    placed = materialize(weighed.join(n_blocks, "bucket"))
+    weighed = materialize(members.join(candidates.select("hash", "id", "weight"), "hash").drop("hash"))
+    sizes = weighed.groupBy("bucket").agg(F.ceil(F.sum("weight") / similarity.block_lines).alias("n_blocks"))
+    crowded = materialize(sizes.where("n_blocks > 1"))
     texts = candidates.select("id", "line")
 
     def verify(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield _verified_links(rows, bounds, similarity)
 
-    blocks = placed.selectExpr("bucket", "id", "pmod(xxhash64(id, bucket), n_blocks) AS tile")
+    tile = F.expr("pmod(xxhash64(id, bucket), coalesce(n_blocks, 1)) AS tile")
+    blocks = weighed.join(crowded, "bucket", "left").select("bucket", "id", tile)
     components = connected_components(map_tiles(blocks.join(texts, "id"), verify, LINKS))
-    crowded = placed.where("n_blocks > 1")
     if crowded.isEmpty():
         return components
-    outsiders = materialize(_outsiders(crowded, components).join(texts, "id"))
+    outsiders = materialize(_outsiders(weighed.join(crowded, "bucket", "left_semi"), components).join(texts, "id"))
     more_links = compare_in_tiles(outsiders, verify, LINKS, similarity.block_lines, "weight")
     return connected_components(components.toDF("a", "b").union(more_links))
 
@@ -205,7 +235,7 @@ def _outsiders(crowded: DataFrame, components: DataFrame) -> DataFrame:
     labelled = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     largest = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n"))
-    divided = labelled.join(largest.where("n > 1"), "bucket")
+    divided = labelled.join(materialize(largest.where("n > 1")), "bucket")
     return divided.selectExpr("bucket", "id", "weight", "component != largest AS is_probe", "true AS is_entry")
 
 
