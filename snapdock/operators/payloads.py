@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -116,17 +116,6 @@ def column_summaries() -> Measure:
     return Measure("payload_columns", "array<struct<name: string, type: string, n_nulls: bigint>>", compute)
 
 
-def column_values() -> Measure:
-    """``payload_columns``: the name, type and values of every column, as text that is equal for equal values."""
-
-    def compute(_: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        wanted = ((payload, name, None) for payload in payloads for name in payload.names)
-        texts = convert_columns(wanted, lambda values, _: normal_text(values))
-        return _per_column(payloads, values=as_lists(map(len, texts), _concatenated(texts)))
-
-    return Measure("payload_columns", "array<struct<name: string, type: string, values: array<string>>>", compute)
-
-
 def row_texts(name: str, columns: str | None = None, is_key: bool = False) -> Measure:
     """One text per payload row, equal for rows that mean the same in the chosen columns.
 
@@ -220,6 +209,21 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
     return map_batches(rows, describe, schema)
 
 
+def _piece_groups(payloads: list[Payload]) -> Iterator[list[tuple[int, int, Payload]]]:
+    """The payloads' pieces in groups of bounded size, each with the position of its payload and its first row there."""
+    group, n_values = [], 0
+    for origin, payload in enumerate(payloads):
+        first_row = 0
+        for piece in payload.pieces(_PIECE_VALUES):
+            group.append((origin, first_row, piece))
+            first_row, n_values = first_row + piece.length, n_values + piece.length * len(piece.names)
+            if n_values >= _PIECE_VALUES:
+                yield group
+                group, n_values = [], 0
+    if group:
+        yield group
+
+
 def payload_rows(reads: DataFrame, columns: Sequence[str], *measures: Measure) -> DataFrame:
     """One row per payload row: ``columns`` of its read, its ``row_no`` and its entry in each measure's list.
 
@@ -241,21 +245,54 @@ def payload_rows(reads: DataFrame, columns: Sequence[str], *measures: Measure) -
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, payloads in decoded_batches(batches, "body"):
-            group, n_values = [], 0
-            for origin, payload in enumerate(payloads):
-                first_row = 0
-                for piece in payload.pieces(_PIECE_VALUES):
-                    group.append((origin, first_row, piece))
-                    first_row, n_values = first_row + piece.length, n_values + piece.length * len(piece.names)
-                    if n_values >= _PIECE_VALUES:
-                        yield flatten(batch, group)
-                        group, n_values = [], 0
-            if group:
+            for group in _piece_groups(payloads):
                 yield flatten(batch, group)
 
     return map_batches(reads, expand, schema)
 
 
+def value_counts(reads: DataFrame, columns: Sequence[str], only: str | None = None) -> DataFrame:
+    """``columns`` of each read with the ``name`` and ``type`` of a payload column, a ``value`` and its count ``n``.
+
+    Values are text that is equal for equal values. They are counted a bounded piece at a time, so one value may come
+    in several rows. Every column has a row for null, even if it counts none. ``only`` names an input column that
+    lists the payload columns to count; the default is all of them.
+    """
+    added = T.StructType.fromDDL("name string, type string, value string, n bigint")
+    schema = T.StructType([*(reads.schema[name] for name in columns), *added])
+    carried, names = list(columns), schema.names
+
+    def count(batch: pa.RecordBatch, members: list[tuple[int, Payload, str, str]]) -> list[pa.RecordBatch]:
+        origins, pieces, column_names, types = map(list, zip(*members))
+        texts = convert_columns(zip(pieces, column_names, repeat(None)), lambda values, _: normal_text(values))
+        numbers = np.arange(len(members))
+        member_of = np.append(numbers.repeat([len(text) for text in texts]), numbers)
+        cells = {
+            "member": member_of,
+            "value": _concatenated([*texts, pa.nulls(len(members), pa.string())]),
+            "n": (np.arange(len(member_of)) < len(member_of) - len(members)).astype(np.int64),
+        }
+        counts = pa.table(cells).group_by(["member", "value"], use_threads=False).aggregate([("n", "sum")])
+        headers = pa.table([*batch.select(carried).take(origins).columns, column_names, types], names[:-2])
+        return pa.table([*headers.take(counts["member"]).columns, counts["value"], counts["n_sum"]], names).to_batches()
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, payloads in decoded_batches(batches, "body"):
+            wanted = list(map(set, batch.column(only).to_pylist())) if only else None
+            without_rows = [(origin, 0, payload) for origin, payload in enumerate(payloads) if payload.n_rows == 0]
+            for group in chain([without_rows], _piece_groups(payloads)):
+                members = [
+                    (origin, piece, name, payload_type(arrow))
+                    for origin, _, piece in group
+                    for name, arrow in zip(piece.names, piece.types)
+                    if wanted is None or name in wanted[origin]
+                ]
+                if members:
+                    yield from count(batch, members)
+
+    return map_batches(reads, expand, schema)
+
+
 def is_sound() -> Column:
     """Whether the payload is a whole snapshot. An empty body is a snapshot without rows."""
     return F.col("verdict").isin(*SOUND)

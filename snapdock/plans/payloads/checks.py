@@ -10,7 +10,6 @@ from snapdock.operators.declarations import nulls_in, with_key_violations
 from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import (
     column_summaries,
-    column_values,
     good_reads,
     inspect_reads,
     is_sound,
@@ -18,6 +17,7 @@ from snapdock.operators.payloads import (
     newest_snapshots,
     rejected_bodies,
     row_texts,
+    value_counts,
 )
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once, usable_schemas
 from snapdock.operators.sequences import with_history
@@ -107,17 +107,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the longest value of every column in each source table's newest snapshot."""
     snapshots = newest_snapshots(read_table(spark, data_dir, "read_responses")).select(*SOURCE_TABLE, "body")
     # Binary values arrive as two hex digits per byte.
-    longest = "array_max(transform(present, value -> length(value)))"
+    length = "CASE type WHEN 'string' THEN length(value) WHEN 'binary' THEN length(value) DIV 2 END"
     return (
-        measure_payloads(snapshots, column_values())
-        .selectExpr(*SOURCE_TABLE, "n_rows", "inline(payload_columns)")
-        .withColumn("present", F.array_compact("values"))
-        .selectExpr(
-            *SOURCE_TABLE,
-            "name AS column_name",
-            "n_rows",
-            "n_rows - size(present) AS n_nulls",
-            "bigint(size(array_distinct(present))) AS n_distinct",
-            f"bigint(CASE type WHEN 'string' THEN {longest} WHEN 'binary' THEN {longest} DIV 2 END) AS max_length",
+        value_counts(snapshots, SOURCE_TABLE)
+        .groupBy(*SOURCE_TABLE, F.col("name").alias("column_name"))
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(if(value IS NULL, n, 0)) AS n_nulls"),
+            F.expr("count(DISTINCT value) AS n_distinct"),
+            F.expr(f"bigint(max({length})) AS max_length"),
         )
     )

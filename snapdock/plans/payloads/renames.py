@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.sql import ascii_lower
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_values, good_reads, measure_payloads
+from snapdock.operators.payloads import body_columns, good_reads, value_counts
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once, usable_schemas
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
@@ -16,11 +18,12 @@ from snapdock.storage import materialize
 
 RENAME_SCORE = 0.5
 
-# How alike two declarations are, from 0 to 1.
-_LIKENESS = "0.5 * name_similarity + 0.25 * int(old.type = new.type) + 0.25 * int(old.position = new.position)"
-
-# Values weigh more the more of them there are: any two boolean columns share theirs by chance.
-_VALUE_WEIGHT = "0.6 * (1 - pow(0.5, least(old.n_values, new.n_values) / 2))"
+_MATCH = pa.schema(
+    [(name, pa.string()) for name in ("change", "old_name", "new_name")]
+    + [(name, pa.float64()) for name in ("name_similarity", "value_overlap", "score")]
+)
+_RESULT = """fetch_id bigint, connection_id bigint, table_name string, previous_fetch_id bigint, change string,
+    old_name string, new_name string, name_similarity double, value_overlap double, score double"""
 
 
 def _changed_columns(schemas: DataFrame, reads: DataFrame) -> DataFrame:
@@ -41,73 +44,86 @@ def _changed_columns(schemas: DataFrame, reads: DataFrame) -> DataFrame:
     )
 
 
-def _with_clues(changes: DataFrame, reads: DataFrame) -> DataFrame:
-    """One row per changed column, with its ``clues``: its distinct values, its name's letter pairs and its position."""
-    values = "array_distinct(array_compact(flatten(filter(payload_columns, sent -> sent.name = name).values)))"
+def _clue_holders(changes: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per pair, the ``count`` of clues that exactly the columns named in ``old`` and ``new`` hold.
+
+    A clue is of the ``kind`` value, for each distinct value of a column, or name, for each letter pair of its name.
+    """
+    bodies = with_bodies(changes, reads).selectExpr("pair", "is_new", "changed.name AS names", *body_columns(reads))
+    values = value_counts(bodies, ["pair", "is_new"], only="names").where("value IS NOT NULL")
+    spelt = changes.selectExpr("pair", "is_new", "explode(changed.name) AS name").withColumn(
+        "spelling", F.expr(ascii_lower("translate(name, ' _.-', '')"))
+    )
     letters = "transform(sequence(1, length(spelling) + 1), i -> substring(concat(' ', spelling, ' '), i, 2))"
-    clues = """concat(transform(values, v -> struct('value' AS kind, v AS clue)),
-        transform(letters, v -> struct('name' AS kind, v AS clue)),
-        array(struct('position' AS kind, string(position) AS clue))) AS clues"""
-    return (
-        measure_payloads(with_bodies(changes, reads), column_values())
-        .selectExpr("*", "inline(changed)")
-        .withColumn("spelling", F.expr(ascii_lower("translate(name, ' _.-', '')")))
-        .withColumns({"values": F.expr(values), "letters": F.array_distinct(F.expr(letters))})
-        .selectExpr(
-            "pair",
-            *SOURCE_TABLE,
-            "previous_fetch_id",
-            "is_new",
-            clues,
-            "struct(name, type, position, size(values) AS n_values, size(letters) AS n_letters) AS column",
-        )
+    clues = values.selectExpr("pair", "is_new", "name", "'value' AS kind", "value AS clue").union(
+        spelt.selectExpr("pair", "is_new", "name", "'name' AS kind", f"explode({letters}) AS clue")
+    )
+    holders = clues.groupBy("pair", "kind", "clue").agg(
+        F.expr("sort_array(collect_set(if(is_new, null, name))) AS old"),
+        F.expr("sort_array(collect_set(if(is_new, name, null))) AS new"),
+    )
+    return holders.groupBy("pair", "kind", "old", "new").count()
+
+
+def _shared_clues(holders: list[dict], kind: str, old: list[dict], new: list[dict]) -> tuple[np.ndarray, ...]:
+    """How many clues each old column shares with each new one, and how many each of the two has."""
+    row_of, column_of = ({column["name"]: number for number, column in enumerate(side)} for side in (old, new))
+    shared, n_old, n_new = np.zeros((len(old), len(new))), np.zeros(len(old)), np.zeros(len(new))
+    for holder in holders:
+        if holder["kind"] == kind:
+            rows, columns = [row_of[name] for name in holder["old"]], [column_of[name] for name in holder["new"]]
+            shared[np.ix_(rows, columns)] += holder["count"]
+            n_old[rows] += holder["count"]
+            n_new[columns] += holder["count"]
+    return shared, n_old[:, None], n_new[None, :]
+
+
+def _renames(old: list[dict], new: list[dict], holders: list[dict]) -> list[tuple]:
+    """The old and new columns that are each other's best match, as rows of ``_MATCH``. The first wins a tie."""
+    letters, old_letters, new_letters = _shared_clues(holders, "name", old, new)
+    values, old_values, new_values = _shared_clues(holders, "value", old, new)
+    same_type, same_place = (
+        np.array([column[trait] for column in old])[:, None] == np.array([column[trait] for column in new])
+        for trait in ("type", "position")
     )
+    names, n_values = 2 * letters / (old_letters + new_letters), np.minimum(old_values, new_values)
+    overlap = values / np.maximum(n_values, 1)
+    # Values weigh more the more of them there are: any two boolean columns share theirs by chance.
+    weight = 0.6 * (1 - 0.5 ** (n_values / 2))
+    score = weight * overlap + (1 - weight) * (0.5 * names + 0.25 * same_type + 0.25 * same_place)
+    best_old = score.argmax(axis=0)
+    return [
+        ("renamed", old[i]["name"], new[j]["name"], names[i, j], overlap[i, j] if n_values[i, j] else None, score[i, j])
+        for i, j in enumerate(score.argmax(axis=1))
+        if best_old[j] == i and score[i, j] >= RENAME_SCORE
+    ]
+
+
+def _explain_change(sides: pa.Table, holders: pa.Table) -> pa.Table:
+    changed = dict(zip(sides["is_new"].to_pylist(), sides["changed"].to_pylist()))
+    old, new = changed.get(False, []), changed.get(True, [])
+    found = _renames(old, new, holders.to_pylist()) if old and new else []
+    old_names, new_names = {rename[1] for rename in found}, {rename[2] for rename in found}
+    found += [("dropped", column["name"], None) for column in old if column["name"] not in old_names]
+    found += [("added", None, column["name"]) for column in new if column["name"] not in new_names]
+    matches = pa.Table.from_pylist([dict(zip(_MATCH.names, match)) for match in found], _MATCH)
+    origin = sides.select(["pair", *SOURCE_TABLE, "previous_fetch_id"]).take([0] * len(found))
+    return pa.table([*origin.columns, *matches.columns], ["fetch_id", *origin.column_names[1:], *_MATCH.names])
 
 
 def match_renames(schemas: DataFrame, reads: DataFrame) -> DataFrame:
     """Every column that left or joined a table between two sound fetches, as ``renamed``, ``dropped`` or ``added``.
 
-    A dropped and an added column are compared only if they share a clue. Their ``score`` blends the overlap of their
-    values with the likeness of their names, types and positions. They are one renamed column if each is the
-    other's best match and the score is at least one half. Where a side has no values, ``value_overlap`` is null and
-    the same type in the same place is enough.
+    The ``score`` of a dropped and an added column blends the overlap of their values with the likeness of their
+    names, types and positions. They are one renamed column if each is the other's best match and the score is at
+    least one half. Where a side has no values, ``value_overlap`` is null and the same type in the same place is enough.
+
+    Values are reduced to counts per set of columns that hold them, and one schema change is then scored as a matrix
+    of its changed columns. No pair of columns becomes a row.
     """
-    columns = materialize(_with_clues(materialize(_changed_columns(schemas, reads)), reads))
-    old, new = (columns.where(F.col("is_new") == is_new) for is_new in (False, True))
-    shared = (
-        old.selectExpr("pair", "column AS old", "inline(clues)")
-        .join(never_broadcast(new.selectExpr("pair", "column AS new", "inline(clues)")), ["pair", "kind", "clue"])
-        .groupBy("pair", "old", "new")
-        .agg(
-            F.expr("2 * count_if(kind = 'name') / (old.n_letters + new.n_letters) AS name_similarity"),
-            F.expr("try_divide(count_if(kind = 'value'), least(old.n_values, new.n_values)) AS value_overlap"),
-        )
-    )
-    score = f"double({_VALUE_WEIGHT} * coalesce(value_overlap, 0) + (1 - {_VALUE_WEIGHT}) * ({_LIKENESS}))"
-    best_first = [F.desc("score"), "old.position", "new.position"]
-    ranks = [F.row_number().over(Window.partitionBy("pair", side).orderBy(*best_first)) for side in ("old", "new")]
-    renames = (
-        shared.withColumn("score", F.expr(score))
-        .where(F.col("score") >= RENAME_SCORE)
-        .withColumn("rank", F.greatest(*ranks))
-        .where("rank = 1")
-        .selectExpr("*", "stack(2, false, old, true, new) AS (is_new, column)")
-    )
-    return (
-        columns.join(renames, ["pair", "is_new", "column"], "left")
-        .where("score IS NULL OR is_new")
-        .selectExpr(
-            "pair AS fetch_id",
-            *SOURCE_TABLE,
-            "previous_fetch_id",
-            "CASE WHEN score IS NOT NULL THEN 'renamed' WHEN is_new THEN 'added' ELSE 'dropped' END AS change",
-            "if(is_new, old.name, column.name) AS old_name",
-            "if(is_new, column.name, null) AS new_name",
-            "name_similarity",
-            "value_overlap",
-            "score",
-        )
-    )
+    changes = materialize(_changed_columns(schemas, reads))
+    holders = materialize(_clue_holders(changes, reads))
+    return changes.groupBy("pair").cogroup(holders.groupBy("pair")).applyInArrow(_explain_change, _RESULT)
 
 
 def column_rename_matching(spark: SparkSession, data_dir: str) -> DataFrame:

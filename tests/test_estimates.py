@@ -240,6 +240,11 @@ def test_renames_are_told_from_drops_and_additions(spark, tmp_path):
             [("dropped", "Paid", None), ("added", None, "Member")],
         ),
         ({"Id": ids}, {"Id": ids}, []),
+        (
+            {f"old{n}": ["common", *(f"{n}-{word}" for word in words)] for n in range(300)},
+            {f"new{n}": ["common", *(f"{299 - n}-{word}" for word in words)] for n in range(300)},
+            [("renamed", f"old{n}", f"new{299 - n}") for n in range(300)],
+        ),
     ]
     log = {"schema_responses": [], "read_responses": []}
     for table, (*snapshots, _) in enumerate(cases):

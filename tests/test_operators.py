@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from itertools import combinations, groupby
 
@@ -122,10 +123,12 @@ def test_payloads_decode_alike_however_they_are_batched(spark, monkeypatch):
     )
 
     def results():
-        measures = payloads.rejected_bodies(), payloads.column_values(), payloads.row_texts("rows")
+        measures = payloads.rejected_bodies(), payloads.column_summaries(), payloads.row_texts("rows")
         columns = [("word", "string"), ("n", "byte")]
         decoded = decode_arrow(reads.coalesce(1), "body", columns, strict=False, row_number="row_no")
-        return rows_of(payloads.inspect_reads(reads.coalesce(1), ["id"], *measures, keep_body=True)), rows_of(decoded)
+        inspected = payloads.inspect_reads(reads.coalesce(1), ["id"], *measures, keep_body=True)
+        values = payloads.value_counts(reads.coalesce(1), ["id"]).groupBy("id", "name", "type", "value").sum("n")
+        return rows_of(inspected), rows_of(decoded), Counter(rows_of(values))
 
     at_once = results()
     monkeypatch.setattr(payloads, "MAX_PENDING_VALUES", 20)
@@ -244,3 +247,14 @@ def test_minimal_keys_are_exact_even_when_neighbours_tell_nothing(spark, setting
     expected = sorted([f"c{i}" for i in sorted(key)] for key in unique if not any(other < key for other in unique))
     frame = spark.createDataFrame([*rows, *rows], "s int, c1 int, c2 int, c3 int, c4 int, c5 int")
     assert minimal_keys(frame, frame.columns[1:], within="s") == expected
+
+
+def test_the_values_of_a_large_payload_are_counted_piece_by_piece(spark):
+    n_rows = 250_000
+    large = pa.table({"code": [None if row % 5 == 0 else f"c{row % 3}" for row in range(n_rows)], "n": range(n_rows)})
+    bodies = [(1, arrow_stream(large)), (2, arrow_stream(large[:0])), (3, b"made-up corrupt body"), (4, None)]
+    reads = spark.createDataFrame(bodies, "fetch_id long, body binary").withColumn("names", F.array(F.lit("code")))
+    counts = payloads.value_counts(reads, ["fetch_id"], only="names")
+    assert counts.agg(F.max("n")).first()[0] < n_rows / 5
+    expected = [(1, "code", value, n) for value, n in Counter(large["code"].to_pylist()).items()]
+    assert_same_rows(counts.groupBy("fetch_id", "name", "value").sum("n"), [*expected, (2, "code", None, 0)])
