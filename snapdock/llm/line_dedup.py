@@ -24,7 +24,7 @@ from snapdock.llm.components import LINKS, Forest, connected_components
 from snapdock.llm.minhash import band_keys, similar_pairs
 from snapdock.llm.texts import portions, shards, utf8
 from snapdock.llm.tiles import compare_in_tiles, map_tiles
-from snapdock.operators.joins import broadcast_if_few
+from snapdock.operators.joins import broadcast_if_few, early_filter, never_broadcast
 from snapdock.storage import materialize
 
 _PADDING = " \t\r"
@@ -83,11 +83,10 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     wanted = _hash_filter(members)
     lines = materialize(texts.mapInArrow(lambda batches: _numbered_lines(batches, wanted), _LINES))
 
-    distinct = lines.where("line IS NOT NULL").select("hash", "check", "line").dropDuplicates(["hash", "check"])
-    candidates = materialize(
-        distinct.selectExpr("*", "monotonically_increasing_id() AS id", "1 + octet_length(line) DIV 2048 AS weight")
-    )
-    components = _components(members, candidates, similarity)
+    picked = lines.where("line IS NOT NULL").select("hash", "check", "line")
+    weights = picked.groupBy("hash", "check").agg(F.expr("max(1 + octet_length(line) DIV 2048) AS weight"))
+    candidates = materialize(weights.withColumn("id", F.monotonically_increasing_id()))
+    components = _components(members.join(candidates, "hash"), picked, similarity)
     linked = materialize(candidates.join(components, "id").select("hash", "check", "component"))
     grouped = lines.join(broadcast_if_few(linked), ["hash", "check"], "left").selectExpr(
         "coalesce(component, hash) AS hash",
@@ -206,37 +205,44 @@ def _shared_keys(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.Record
         yield pa.record_batch(members).filter(sizes.repeat(sizes) > 1)
 
 
-def _components(members: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``(id, component)`` of the candidates that link to another.
 
     A crowded bucket is cut into random blocks that are compared within themselves, which already connects a large
     family of variants. Only lines that are still outside their bucket's largest component then meet all the rest.
     """
-    weighed = materialize(members.join(candidates.select("hash", "id", "weight"), "hash").drop("hash"))
+    weighed = materialize(members)
     sizes = weighed.groupBy("bucket").agg(F.ceil(F.sum("weight") / similarity.block_lines).alias("n_blocks"))
     crowded = materialize(sizes.where("n_blocks > 1"))
-    texts = candidates.select("id", "line")
 
     def verify(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield _verified_links(rows, bounds, similarity)
 
     tile = F.expr("pmod(xxhash64(id, bucket), coalesce(n_blocks, 1)) AS tile")
-    blocks = weighed.join(crowded, "bucket", "left").select("bucket", "id", tile)
-    components = connected_components(map_tiles(blocks.join(texts, "id"), verify, LINKS))
+    blocks = weighed.join(crowded, "bucket", "left").select("bucket", "id", "hash", "check", tile)
+    components = connected_components(map_tiles(_with_texts(blocks, texts), verify, LINKS))
     if crowded.isEmpty():
         return components
-    outsiders = materialize(_outsiders(weighed.join(crowded, "bucket", "left_semi"), components).join(texts, "id"))
+    divided = materialize(_outsiders(weighed.join(crowded, "bucket", "left_semi"), components))
+    outsiders = materialize(_with_texts(divided, early_filter(divided, "hash")(texts)))
     more_links = compare_in_tiles(outsiders, verify, LINKS, similarity.block_lines, "weight")
     return connected_components(components.toDF("a", "b").union(more_links))
 
 
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``members`` with ``line`` in place of its digest. One shuffle both drops the copies of a text and joins it."""
+    digest = ["hash", "check"]
+    return members.join(never_broadcast(texts.dropDuplicates(digest)), digest).drop(*digest)
+
+
 def _outsiders(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that span several components. Those outside the largest one are the probes."""
     labelled = crowded.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("bucket", "component").count().groupBy("bucket")
     largest = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n"))
     divided = labelled.join(materialize(largest.where("n > 1")), "bucket")
-    return divided.selectExpr("bucket", "id", "weight", "component != largest AS is_probe", "true AS is_entry")
+    roles = ("component != largest AS is_probe", "true AS is_entry")
+    return divided.selectExpr("bucket", "id", "hash", "check", "weight", *roles)
 
 
 def _verified_links(rows: pa.RecordBatch, bounds: np.ndarray, similarity: LineSimilarity) -> pa.RecordBatch:
