@@ -55,6 +55,7 @@ def test_a_write_that_was_overtaken_is_refused(spark, warehouse):
     table = warehouse.table("t")
 
     class Overtaken:
+        schema = spark.range(1).schema
         write = SimpleNamespace(parquet=lambda _: table.replace(spark.range(2)))
 
     with pytest.raises(RuntimeError, match="another job"):
