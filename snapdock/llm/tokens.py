@@ -58,7 +58,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts."""
         data, text_bounds = utf8(texts)
-        is_cut = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbers, words = as_numbers(strings(data, cuts))
@@ -108,7 +108,7 @@ def _split(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [data[start:stop] for start, stop in itertools.pairwise(edges)]
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray) -> np.ndarray:
     """Where a token surely begins: at a space or newline after anything but white space, and at a comma or full stop
     after an ASCII letter."""
     is_cut = np.zeros(len(data) + 1, bool)
