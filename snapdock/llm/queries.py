@@ -1,19 +1,22 @@
 """Each operator applied with its production parameters to a folder of tables, one Parquet file or folder each.
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
-``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
+``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdock.llm.bpe import round_trip
 from snapdock.llm.chat import rotate_perspectives
 from snapdock.llm.decontamination import find_contamination
+from snapdock.llm.divergence import audit_sources
 from snapdock.llm.embedding_dedup import link_embeddings
 from snapdock.llm.licence_model import train_licence_model
 from snapdock.llm.licences import scan_licences
@@ -26,11 +29,13 @@ from snapdock.llm.tokens import TOKEN, tokenizer_path
 from snapdock.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from snapdock.llm.url_filter import Rule, judge_urls, train_segmenter, train_url_model
 from snapdock.llm.url_topics import starter_examples, starter_words
+from snapdock.llm.vector_codes import compress_vectors, with_label_errors
 from snapdock.sources.tables import spread
 from snapdock.storage import scratch_folder
 
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 1
 PACKING_TOKENIZER, PACKING_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+ROUND_TRIP_TOKENIZER = "word_bpe_49k.json"
 SIMHASH_WORDS, SIMHASH_DISTANCE = 3, 3
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -127,3 +132,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
     pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far its vocabulary is from each other source's, and the ten terms that mark it."""
+    return audit_sources(read_documents(spark, data_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its 16-byte code in hex, the error of that code and of its whole label, and the codebooks' digest."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_label_errors(compressed.codes).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256", "n_evaluated"
+    )
+
+
+def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of tokens, and the SHA-256 of their ids and of the text that they decode to."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return round_trip(docs, tokenizer_path(ROUND_TRIP_TOKENIZER)).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
