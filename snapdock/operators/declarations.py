@@ -94,25 +94,6 @@ def check_primary_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str
     return groups.select(*key_columns, problem.alias("problem"), *counts).where("problem IS NOT NULL")
 
 
-def with_key_violations(payloads: DataFrame, keys: str) -> DataFrame:
-    """Count the null and repeated keys of each payload, from ``keys``, an array with one key text per row.
-
-    A payload's keys already share a row, so sorting them in place finds the repeats without a shuffle.
-    """
-    return (
-        payloads.withColumn("_sorted", F.sort_array(F.array_compact(keys)))
-        .withColumn("_repeats", F.expr("filter(_sorted, (key, i) -> key = get(_sorted, i + 1))"))
-        .withColumns(
-            {
-                "n_null_key_rows": (F.size(keys) - F.size("_sorted")).cast("bigint"),
-                "n_duplicate_keys": F.expr("bigint(size(array_distinct(_repeats)))"),
-                "n_duplicate_rows": F.expr("bigint(size(_repeats) + size(array_distinct(_repeats)))"),
-            }
-        )
-        .drop(keys, "_sorted", "_repeats")
-    )
-
-
 def nulls_in(column_name: Column) -> Column:
     """The nulls of a payload column, from ``payload_columns`` and ``n_rows``: every row if the payload lacks it."""
     sent = F.filter("payload_columns", lambda column: column["name"] == column_name)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from snapdock.functions.types import Declarations, DeclaredColumn, declare_all, spark_type
-from snapdock.operators.batches import map_batches
-from snapdock.operators.payloads import as_lists, convert_columns, decoded_batches
+from snapdock.operators.payloads import BODY_LOCATION, as_lists, convert_columns
+from snapdock.operators.segments import map_pieces, row_places
 from snapdock.sources.conform import arrow_type, conform
 from snapdock.sources.connection import SourceError
 from snapdock.sources.ipc import SOUND, Payload
@@ -28,11 +28,13 @@ def decode_arrow(
     row_number: str | None = None,
     declared: str | None = None,
     misfits: str | None = None,
+    segment_bytes: int | None = None,
 ) -> DataFrame:
     """Expand the payloads in ``column`` into rows of the typed ``columns``, after the other input columns.
 
     Payload columns are matched by exact name. A missing one is null, and one of unknown type takes any value, as
-    text. A null or empty payload has no rows.
+    text. A null or empty payload has no rows. Where a row has a ``body_location``, its payload is that file, which
+    may be of any size: it is decoded by many tasks, to the same rows and row numbers.
 
     Args:
         strict: Fail on a payload that is not whole, on a value of another kind or out of range, and on a null in a
@@ -41,9 +43,10 @@ def decode_arrow(
         declared: An input column with each payload's own declared columns. Values must then fit that declaration as
             well, and the columns that it lacks are null.
         misfits: An output column that lists the columns in which the row lost a value.
+        segment_bytes: About how much of a file one task decodes; 16 MB by default.
     """
     columns = declare_all(columns)
-    kept = [field for field in payloads.schema if field.name not in (column, declared)]
+    kept = [field for field in payloads.schema if field.name not in (column, declared, BODY_LOCATION)]
     schema = T.StructType([*kept, *(T.StructField(target.name, spark_type(target)) for target in columns)])
     if row_number:
         schema.add(row_number, T.LongType())
@@ -51,23 +54,21 @@ def decode_arrow(
         schema.add(misfits, T.ArrayType(T.StringType()))
     carried, names = [field.name for field in kept], schema.names
 
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, decoded in decoded_batches(batches, column):
-            schemas = batch.column(declared).to_pylist() if declared else None
-            values, losses = zip(*(_typed_column(decoded, target, schemas) for target in columns))
-            if strict:
-                _refuse_flaws(decoded, columns, values, losses)
-            lengths = np.array([payload.length for payload in decoded])
-            origins = np.repeat(np.arange(len(decoded)), lengths)
-            arrays = [*(batch.column(name).take(origins) for name in carried), *values]
-            if row_number:
-                arrays.append(pa.array(np.arange(len(origins)) - (lengths.cumsum() - lengths)[origins]))
-            if misfits:
-                lost = np.column_stack([loss.to_numpy(zero_copy_only=False) for loss in losses])
-                arrays.append(as_lists(lost.sum(axis=1), pa.array([c.name for c in columns]).take(lost.nonzero()[1])))
-            yield pa.record_batch(arrays, names=names)
-
-    return map_batches(payloads, expand, schema)
+    def expand(rows: pa.RecordBatch, pieces: list[Payload]) -> Iterator[pa.RecordBatch]:
+        schemas = rows.column(declared).to_pylist() if declared else None
+        values, losses = zip(*(_typed_column(pieces, target, schemas) for target in columns))
+        if strict:
+            _refuse_flaws(pieces, columns, values, losses)
+        origins, row_numbers = row_places(pieces)
+        arrays = [*(rows.column(name).take(origins) for name in carried), *values]
+        if row_number:
+            arrays.append(row_numbers)
+        if misfits:
+            lost = np.column_stack([loss.to_numpy(zero_copy_only=False) for loss in losses])
+            arrays.append(as_lists(lost.sum(axis=1), pa.array([c.name for c in columns]).take(lost.nonzero()[1])))
+        yield pa.record_batch(arrays, names=names)
+
+    return map_pieces(payloads, expand, schema, column, sound_only=not strict, segment_bytes=segment_bytes)
 
 
 def _typed_column(payloads: list[Payload], target: DeclaredColumn, schemas: list[list[dict]] | None) -> list[pa.Array]:

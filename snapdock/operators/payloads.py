@@ -1,7 +1,8 @@
 """Arrow payloads in a binary column: verify them and describe them, with one output row per payload.
 
 A payload is decoded in the task that scans it, and only what was asked for comes back. Payloads are often tiny, so
-their columns are converted together, with one Arrow call per type instead of one per payload.
+their columns are converted together, with one Arrow call per type instead of one per payload. A large one may lie in
+a file instead, which changes no result.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,16 +25,19 @@ from snapdock.operators.joins import broadcast_if_few, early_filter
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, newest
 from snapdock.sources.conform import conform, count_nulls, payload_type, plain
 from snapdock.sources.ipc import SOUND, Payload, StoredPayload
-from snapdock.sources.render import comparable_text, normal_text, readable_text
+from snapdock.sources.ipc_index import Segment, read_segment
 from snapdock.storage import materialize, open_file
 
 # A task hands on what it has decoded once this many values have piled up.
 MAX_PENDING_VALUES = 1_000_000
-_PIECE_VALUES = 200_000
+PIECE_VALUES = 200_000
 
 # A crawl stores a large body as a file, and names that file in this column instead.
 BODY_LOCATION = "body_location"
 
+# A row that stands for one segment of such a file says which in this column.
+SEGMENT = "_segment"
+
 
 class Measure(NamedTuple):
     """A column that :func:`inspect_reads` adds, computed from a batch of input rows and their decoded payloads."""
@@ -48,21 +51,61 @@ def body_columns(reads: DataFrame) -> list[str]:
     return [name for name in ("body", BODY_LOCATION) if name in reads.columns]
 
 
+def with_sizes(reads: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every read with the ``n_bytes`` of its body, which is not decoded."""
+
+    def file_size(location: str) -> int:
+        with open_file(location) as file:
+            return file.size()
+
+    def file_sizes(locations: pa.Array) -> pa.Array:
+        return pa.array(map(file_size, locations.to_pylist()), pa.int64())
+
+    is_inline = F.col(BODY_LOCATION).isNull()
+    inline = reads.where(is_inline).select(*columns, F.expr("bigint(coalesce(length(body), 0)) AS n_bytes"))
+    return inline.union(reads.where(~is_inline).select(*columns, F.arrow_udf(file_sizes, "bigint")(BODY_LOCATION)))
+
+
+def stored_payload(location: str, segment: dict | None = None) -> Payload:
+    """The body in a file, or one segment of it."""
+    if segment is None:
+        return StoredPayload(partial(open_file, location))
+    with open_file(location) as file:
+        return Payload(read_segment(file, Segment(**segment))).placed_at(segment["first_row"])
+
+
 def decoded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[Payload]]]:
-    """The input rows with their payloads, in pieces small enough to hold decoded."""
+    """The input rows with their payloads, in portions small enough to hold decoded."""
     for batch in batches:
         start, pending, payloads = 0, 0, []
-        locations = batch.column(BODY_LOCATION).to_pylist() if BODY_LOCATION in batch.schema.names else None
-        for end, body in enumerate(batch.column(column), 1):
-            location = locations and locations[end - 1]
-            payload = StoredPayload(partial(open_file, location)) if location else Payload(body.as_py())
+        locations, segments = (
+            batch[name].to_pylist() if name in batch.schema.names else [None] * len(batch)
+            for name in (BODY_LOCATION, SEGMENT)
+        )
+        for end, (body, location, segment) in enumerate(zip(batch.column(column), locations, segments), 1):
+            payload = Payload(body.as_py()) if location is None else stored_payload(location, segment)
             payloads.append(payload)
             pending += payload.length * len(payload.names)
-            if pending >= MAX_PENDING_VALUES or end == batch.num_rows:
+            if pending >= MAX_PENDING_VALUES or segment or end == batch.num_rows:
                 yield batch.slice(start, end - start), payloads
                 start, pending, payloads = end, 0, []
 
 
+def piece_groups(payloads: list[Payload]) -> Iterator[tuple[list[int], list[Payload]]]:
+    """The pieces of all payloads in groups of bounded size, each with the positions of its pieces' payloads."""
+    origins, pieces, n_values = [], [], 0
+    for origin, payload in enumerate(payloads):
+        for piece in payload.pieces(PIECE_VALUES):
+            origins.append(origin)
+            pieces.append(piece)
+            n_values += piece.length * max(1, len(piece.names))
+            if n_values >= PIECE_VALUES:
+                yield origins, pieces
+                origins, pieces, n_values = [], [], 0
+    if pieces:
+        yield origins, pieces
+
+
 def convert_columns(
     wanted: Iterable[tuple[Payload, str, Hashable]], convert: Callable[[pa.Array, Hashable], pa.Array]
 ) -> list[pa.Array]:
@@ -86,10 +129,6 @@ def as_lists(lengths: Iterable[int], items: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *lengths]), items)
 
 
-def _concatenated(texts: Sequence[pa.Array]) -> pa.Array:
-    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
-
-
 def _per_column(payloads: list[Payload], **members: pa.Array) -> pa.ListArray:
     names = pa.array([name for payload in payloads for name in payload.names], pa.string())
     types = pa.array([payload_type(arrow) for payload in payloads for arrow in payload.types], pa.string())
@@ -109,51 +148,16 @@ def column_names() -> Measure:
 def column_summaries() -> Measure:
     """``payload_columns``: the name, type and number of nulls of every column that a payload sent."""
 
+    def count(piece: Payload) -> list[int]:
+        return [count_nulls(piece.column(name)) for name in piece.names]
+
     def compute(_: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        nulls = [count_nulls(payload.column(name)) for payload in payloads for name in payload.names]
+        nulls = [sum(counts) for payload in payloads for counts in zip(*map(count, payload.pieces(PIECE_VALUES)))]
         return _per_column(payloads, n_nulls=pa.array(nulls, pa.int64()))
 
     return Measure("payload_columns", "array<struct<name: string, type: string, n_nulls: bigint>>", compute)
 
 
-def row_texts(name: str, columns: str | None = None, is_key: bool = False) -> Measure:
-    """One text per payload row, equal for rows that mean the same in the chosen columns.
-
-    ``columns`` names an input column that lists them; the default is all payload columns, in order of name. If they
-    form a key, a row with a null among them gives null.
-    """
-
-    def cell_texts(values: pa.Array, _: None) -> pa.Array:
-        return comparable_text(values) if is_key else comparable_text(values).fill_null("null")
-
-    def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        chosen = rows.column(columns).to_pylist() if columns else [sorted(payload.names) for payload in payloads]
-        wanted = ((payload, column, None) for payload, names in zip(payloads, chosen) for column in names)
-        cells, comma = iter(convert_columns(wanted, cell_texts)), pa.scalar(",")
-        texts = []
-        for payload, names in zip(payloads, chosen):
-            own = list(islice(cells, len(names))) or [pa.repeat("", payload.length)]
-            texts.append(pc.binary_join_element_wise(*own, comma))
-        return as_lists(map(len, texts), _concatenated(texts))
-
-    return Measure(name, "array<string>", compute)
-
-
-def row_values(name: str, columns: str) -> Measure:
-    """Per payload row, its values as readable text, in the order of the names in the input column ``columns``."""
-
-    def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        chosen = rows.column(columns).to_pylist()
-        wanted = ((payload, column, None) for payload, names in zip(payloads, chosen) for column in names)
-        cells = _concatenated(convert_columns(wanted, lambda values, _: readable_text(values)))
-        lengths, widths = np.array([[payload.length, len(names)] for payload, names in zip(payloads, chosen)]).T
-        starts = np.cumsum(lengths * widths) - lengths * widths
-        by_row = [start + np.arange(n * k).reshape(k, n).T.ravel() for start, n, k in zip(starts, lengths, widths)]
-        return as_lists(lengths, as_lists(widths.repeat(lengths), cells.take(np.concatenate(by_row))))
-
-    return Measure(name, "array<array<string>>", compute)
-
-
 def integers_out_of_range(columns: str) -> Measure:
     """``n_out_of_range``: the integers that are too large for their type in the declared ``columns``."""
 
@@ -166,22 +170,26 @@ def integers_out_of_range(columns: str) -> Measure:
         return conform(values, declared["type"]).null_count - values.null_count
 
     def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        schemas = rows.column(columns).to_pylist()
-        counts = [sum(count(payload, declared) for declared in schema) for payload, schema in zip(payloads, schemas)]
+        counts = [
+            sum(count(piece, declared) for piece in payload.pieces(PIECE_VALUES) for declared in schema)
+            for payload, schema in zip(payloads, rows.column(columns).to_pylist())
+        ]
         return pa.array(counts, pa.int64())
 
     return Measure("n_out_of_range", "bigint", compute)
 
 
 def rejected_bodies() -> Measure:
-    """``rejected_body``: the body of a read that is not good, for quarantine. Good bodies stay in the task."""
+    """``rejected``: the ``body`` or its location for a read that is not good. Good bodies stay in the task."""
 
     def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
         sound = pa.array([payload.verdict in SOUND for payload in payloads])
         good = pc.and_(sound, pc.less(rows.column("http_status"), 400).fill_null(False))
-        return rows.column("body").take(pa.array(np.arange(len(good)), mask=good.to_numpy(zero_copy_only=False)))
+        locations = rows[BODY_LOCATION] if BODY_LOCATION in rows.schema.names else pa.nulls(len(rows), pa.string())
+        bodies = pa.StructArray.from_arrays([rows["body"], locations], ["body", BODY_LOCATION])
+        return bodies.take(pa.array(np.arange(len(good)), mask=good.to_numpy(zero_copy_only=False)))
 
-    return Measure("rejected_body", "binary", compute)
+    return Measure("rejected", f"struct<body: binary, {BODY_LOCATION}: string>", compute)
 
 
 def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = False) -> DataFrame:
@@ -209,90 +217,6 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
     return map_batches(rows, describe, schema)
 
 
-def _piece_groups(payloads: list[Payload]) -> Iterator[list[tuple[int, int, Payload]]]:
-    """The payloads' pieces in groups of bounded size, each with the position of its payload and its first row there."""
-    group, n_values = [], 0
-    for origin, payload in enumerate(payloads):
-        first_row = 0
-        for piece in payload.pieces(_PIECE_VALUES):
-            group.append((origin, first_row, piece))
-            first_row, n_values = first_row + piece.length, n_values + piece.length * len(piece.names)
-            if n_values >= _PIECE_VALUES:
-                yield group
-                group, n_values = [], 0
-    if group:
-        yield group
-
-
-def payload_rows(reads: DataFrame, columns: Sequence[str], *measures: Measure) -> DataFrame:
-    """One row per payload row: ``columns`` of its read, its ``row_no`` and its entry in each measure's list.
-
-    Payloads are converted a bounded piece at a time, so a large one never becomes one value.
-    """
-    added = T.StructType.fromDDL(", ".join(f"{measure.name} {measure.ddl}" for measure in measures))
-    schema = T.StructType([*(reads.schema[name] for name in columns), T.StructField("row_no", T.LongType())])
-    schema = T.StructType([*schema, *(T.StructField(field.name, field.dataType.elementType) for field in added)])
-    carried, names = list(columns), schema.names
-    asked = [name for name in reads.columns if name not in body_columns(reads)]
-
-    def flatten(batch: pa.RecordBatch, group: list[tuple[int, int, Payload]]) -> pa.RecordBatch:
-        origins, first_rows, pieces = map(list, zip(*group))
-        rows, lengths = batch.select(asked).take(origins), np.array([piece.length for piece in pieces])
-        piece_of = np.arange(len(pieces)).repeat(lengths)
-        row_numbers = np.arange(len(piece_of)) + (first_rows - lengths.cumsum() + lengths)[piece_of]
-        entries = (measure.compute(rows, pieces).flatten() for measure in measures)
-        return pa.record_batch([*rows.select(carried).take(piece_of).columns, row_numbers, *entries], names=names)
-
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, payloads in decoded_batches(batches, "body"):
-            for group in _piece_groups(payloads):
-                yield flatten(batch, group)
-
-    return map_batches(reads, expand, schema)
-
-
-def value_counts(reads: DataFrame, columns: Sequence[str], only: str | None = None) -> DataFrame:
-    """``columns`` of each read with the ``name`` and ``type`` of a payload column, a ``value`` and its count ``n``.
-
-    Values are text that is equal for equal values. They are counted a bounded piece at a time, so one value may come
-    in several rows. Every column has a row for null, even if it counts none. ``only`` names an input column that
-    lists the payload columns to count; the default is all of them.
-    """
-    added = T.StructType.fromDDL("name string, type string, value string, n bigint")
-    schema = T.StructType([*(reads.schema[name] for name in columns), *added])
-    carried, names = list(columns), schema.names
-
-    def count(batch: pa.RecordBatch, members: list[tuple[int, Payload, str, str]]) -> list[pa.RecordBatch]:
-        origins, pieces, column_names, types = map(list, zip(*members))
-        texts = convert_columns(zip(pieces, column_names, repeat(None)), lambda values, _: normal_text(values))
-        numbers = np.arange(len(members))
-        member_of = np.append(numbers.repeat([len(text) for text in texts]), numbers)
-        cells = {
-            "member": member_of,
-            "value": _concatenated([*texts, pa.nulls(len(members), pa.string())]),
-            "n": (np.arange(len(member_of)) < len(member_of) - len(members)).astype(np.int64),
-        }
-        counts = pa.table(cells).group_by(["member", "value"], use_threads=False).aggregate([("n", "sum")])
-        headers = pa.table([*batch.select(carried).take(origins).columns, column_names, types], names[:-2])
-        return pa.table([*headers.take(counts["member"]).columns, counts["value"], counts["n_sum"]], names).to_batches()
-
-    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, payloads in decoded_batches(batches, "body"):
-            wanted = list(map(set, batch.column(only).to_pylist())) if only else None
-            without_rows = [(origin, 0, payload) for origin, payload in enumerate(payloads) if payload.n_rows == 0]
-            for group in chain([without_rows], _piece_groups(payloads)):
-                members = [
-                    (origin, piece, name, payload_type(arrow))
-                    for origin, _, piece in group
-                    for name, arrow in zip(piece.names, piece.types)
-                    if wanted is None or name in wanted[origin]
-                ]
-                if members:
-                    yield from count(batch, members)
-
-    return map_batches(reads, expand, schema)
-
-
 def is_sound() -> Column:
     """Whether the payload is a whole snapshot. An empty body is a snapshot without rows."""
     return F.col("verdict").isin(*SOUND)
@@ -300,9 +224,9 @@ def is_sound() -> Column:
 
 def inspect_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, keep_body: bool = False) -> DataFrame:
     """``columns`` of every read, with ``http_status``, ``n_bytes``, the payload's measures and ``good``."""
-    n_bytes = F.expr("cast(coalesce(length(body), 0) AS bigint) AS n_bytes")
-    chosen = reads.select(*columns, "http_status", n_bytes, *body_columns(reads))
-    measured = measure_payloads(chosen, *measures, keep_body=keep_body)
+    sizes = Measure("n_bytes", "bigint", lambda _, payloads: pa.array([p.n_bytes for p in payloads], pa.int64()))
+    chosen = reads.select(*columns, "http_status", *body_columns(reads))
+    measured = measure_payloads(chosen, sizes, *measures, keep_body=keep_body)
     return measured.withColumn("good", answered() & is_sound())
 
 
@@ -313,19 +237,24 @@ def good_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, kee
     return measured.where(is_sound()).drop("verdict", "n_batches")
 
 
-def newest_snapshots(reads: DataFrame, table_name: str | None = None) -> DataFrame:
-    """The newest good read of every source table, or of those called ``table_name``, with its ``body``.
+def newest_snapshots(reads: DataFrame, table_name: str | None = None, among: DataFrame | None = None) -> DataFrame:
+    """The newest good read of every source table, or of those called ``table_name``, with its body.
 
     The newest reads are chosen by their ids. Older bodies are decoded only for tables whose newest read is bad.
+    ``among`` limits the choice to the fetches whose ``fetch_id`` it holds.
     """
-    reads, columns = reads.where(answered()), [*READ_COLUMNS, "body"]
+
+    def eligible(rows: DataFrame) -> DataFrame:
+        return rows if among is None else rows.join(among, "fetch_id", "left_semi")
+
+    reads, columns = reads.where(answered()), [*READ_COLUMNS, *body_columns(reads)]
     if table_name is not None:
         reads = reads.where(F.col("table_name") == table_name)
-    chosen = materialize(newest(reads.select(*READ_COLUMNS), SOURCE_TABLE).select("fetch_id"))
-    latest = newest(early_filter(chosen, "fetch_id")(reads.select(*columns)), SOURCE_TABLE)
+    chosen = materialize(newest(eligible(reads.select(*READ_COLUMNS)), SOURCE_TABLE).select("fetch_id"))
+    latest = newest(eligible(early_filter(chosen, "fetch_id")(reads.select(*columns))), SOURCE_TABLE)
     verified = materialize(measure_payloads(latest, keep_body=True))
     sound, spoilt = verified.where(is_sound()).select(*columns), verified.where(~is_sound()).select(*SOURCE_TABLE)
     if not (n_spoilt := spoilt.count()):
         return sound
-    older = reads.join(broadcast_if_few(spoilt, n_spoilt), SOURCE_TABLE, "left_semi")
+    older = eligible(reads.join(broadcast_if_few(spoilt, n_spoilt), SOURCE_TABLE, "left_semi"))
     return sound.union(newest(good_reads(older, READ_COLUMNS, keep_body=True), SOURCE_TABLE).select(*columns))

@@ -28,6 +28,10 @@ def answered() -> Column:
     return F.expr("http_status IS NOT NULL AND http_status < 400")
 
 
+def is_source_table(connection_id: int, table_name: str) -> Column:
+    return (F.col("connection_id") == connection_id) & (F.col("table_name") == table_name)
+
+
 def request_order(id_column: str = "fetch_id") -> Column:
     return F.struct("requested_at", id_column)
 

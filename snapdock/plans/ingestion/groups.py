@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.operators.declarations import nulls_in, with_key_violations
+from snapdock.operators.declarations import nulls_in
 from snapdock.operators.fetches import (
     SNAPSHOT_COLUMNS,
     STEPS,
@@ -17,8 +17,9 @@ from snapdock.operators.fetches import (
     with_bodies,
 )
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_summaries, integers_out_of_range, measure_payloads, row_texts
+from snapdock.operators.payloads import column_summaries, integers_out_of_range, measure_payloads
 from snapdock.operators.responses import SOURCE_TABLE, error_text, newest, newest_listings, parse_listings
+from snapdock.operators.rows import key_violations
 from snapdock.operators.sequences import tally
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Warehouse
@@ -177,27 +178,23 @@ def ingest_group_checked(spark: SparkSession, data_dir: str, warehouse: Warehous
     A refused table keeps its earlier contents, and its payload goes to ``refused_snapshots`` with the ``reasons``.
     """
     log, warehouse = ResponseLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
-    candidates = with_bodies(materialize(newest_successes(steps(log))), log.reads).drop("n_rows")
-    measured = measure_payloads(
-        candidates.withColumn("key_columns", F.expr("coalesce(array_distinct(primary_keys), array())")),
-        column_summaries(),
-        row_texts("keys", "key_columns", is_key=True),
-        integers_out_of_range("columns"),
-        keep_body=True,
-    )
+    candidates = materialize(with_bodies(materialize(newest_successes(steps(log))), log.reads).drop("n_rows"))
+    measured = measure_payloads(candidates, column_summaries(), integers_out_of_range("columns"))
+    keyed = candidates.withColumn("key_columns", F.array_distinct("primary_keys")).where("size(key_columns) > 0")
+    violations = key_violations(keyed, ["fetch_id"]).drop("n_rows")
     required = F.expr("filter(columns, c -> NOT c.nullable).name")
     counts = {
         "n_required_nulls": F.aggregate(required, F.lit(0).cast("bigint"), lambda total, name: total + nulls_in(name)),
-        "n_bad_key_rows": F.expr("if(size(key_columns) > 0, n_null_key_rows + n_duplicate_rows, 0)"),
+        "n_bad_key_rows": F.expr("coalesce(n_null_key_rows + n_duplicate_rows, 0)"),
     }
     reasons = """array_compact(array(
         if(n_required_nulls > 0, 'nulls in required columns', null),
         if(n_bad_key_rows > 0, 'null or repeated keys', null),
         if(n_out_of_range > 0, 'integers out of range', null)))"""
-    counted = with_key_violations(measured, "keys").withColumns(counts)
+    counted = measured.join(never_broadcast(violations), "fetch_id", "left").withColumns(counts)
     checked = materialize(counted.withColumn("reasons", F.expr(reasons)))
     report = [*SOURCE_TABLE, "fetch_id", "n_rows", *counts, "n_out_of_range"]
-    refused = checked.where("size(reasons) > 0").select(*report, "requested_at", "reasons", "body")
-    warehouse.table("refused_snapshots").add_missing(refused, ["fetch_id"])
-    Targets(warehouse).land(checked.where("size(reasons) = 0"))
+    refused = checked.where("size(reasons) > 0").select(*report, "requested_at", "reasons")
+    warehouse.table("refused_snapshots").add_missing(with_bodies(refused, candidates), ["fetch_id"])
+    Targets(warehouse).land(checked.where("size(reasons) = 0"), candidates)
     return checked.selectExpr(*report, "if(size(reasons) = 0, 'landed', 'refused') AS status")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from snapdock.functions.types import common_type_sql
 from snapdock.operators.fetches import SUCCEEDED, ResponseLog, side_by_side, steps, with_bodies
 from snapdock.operators.joins import early_filter
-from snapdock.operators.payloads import payload_rows, row_texts, row_values
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, newer_than, newest, request_order
+from snapdock.operators.rows import payload_rows, row_texts, row_values
 from snapdock.sinks.merged import MergedTargets
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.storage import materialize

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.time import MICROS_PER_SECOND, utc_day
 from snapdock.operators.fetches import STEPS, SUCCEEDED, ResponseLog, steps
-from snapdock.operators.payloads import inspect_reads, rejected_bodies
+from snapdock.operators.payloads import inspect_reads, rejected_bodies, with_sizes
 from snapdock.operators.responses import (
     READ_COLUMNS,
     SOURCE_TABLE,
@@ -37,7 +37,7 @@ def request_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     The ``kind`` is ``no_response``, ``token_or_url``, ``http_error`` with the start of the error page, or ``bad_body``.
     """
     log = ResponseLog.stored(spark, data_dir)
-    reads = inspect_reads(log.reads, READ_COLUMNS, rejected_bodies()).withColumnRenamed("rejected_body", "body")
+    reads = inspect_reads(log.reads, READ_COLUMNS, rejected_bodies()).withColumn("body", F.col("rejected.body"))
     checked = {
         "listing": parse_listings(log.listings),
         "schema": parse_schemas(log.schemas),
@@ -169,7 +169,7 @@ def transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_read_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of read time and payload size per table name, for sizing timeouts and worker memory."""
     reads = read_table(spark, data_dir, "read_responses").where(answered())
-    sizes = reads.selectExpr("fetch_id", "table_name", "elapsed_ms", "bigint(coalesce(length(body), 0)) AS n_bytes")
+    sizes = with_sizes(reads, ["fetch_id", "table_name", "elapsed_ms"])
     summaries = sizes.distinct().groupBy("table_name").agg(
         F.count("*").alias("n_reads"),
         F.max("elapsed_ms").alias("max_ms"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.sql import array_median, let
-from snapdock.operators.payloads import column_summaries, good_reads, row_texts
+from snapdock.operators.payloads import column_summaries, good_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once
+from snapdock.operators.rows import content_digests
 from snapdock.operators.sequences import with_history
 from snapdock.sources.tables import read_table
 
@@ -37,12 +38,12 @@ def _features(reads: DataFrame) -> DataFrame:
     The rate is estimated from bottom-k sketches of row hashes, against the last two reads with the same columns. The
     nearer of them counts, so the return from one bad snapshot raises no alarm.
     """
-    measured = good_reads(reads, READ_COLUMNS, column_summaries(), row_texts("rows")).selectExpr(
+    measured = good_reads(reads, READ_COLUMNS, column_summaries(), content_digests(SKETCH_SIZE)).selectExpr(
         *READ_COLUMNS,
         "n_rows",
         "transform(payload_columns, c -> struct(c.name AS name, try_divide(c.n_nulls, n_rows) AS share)) AS nulls",
         "xxhash64(sort_array(payload_columns.name)) AS layout",
-        f"slice(sort_array(array_distinct(transform(rows, row -> xxhash64(row)))), 1, {SKETCH_SIZE}) AS sketch",
+        "content.sketch",
     )
     sample = f"slice(sort_array(array_union(sketch, h.sketch)), 1, {SKETCH_SIZE})"
     shared = "size(array_intersect(sample, array_intersect(sketch, h.sketch)))"

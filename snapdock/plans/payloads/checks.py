@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.sql import array_median
-from snapdock.operators.declarations import nulls_in, with_key_violations
+from snapdock.operators.declarations import nulls_in
 from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import (
+    body_columns,
     column_summaries,
     good_reads,
     inspect_reads,
-    is_sound,
     measure_payloads,
     newest_snapshots,
     rejected_bodies,
-    row_texts,
-    value_counts,
 )
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once, usable_schemas
+from snapdock.operators.rows import key_violations, value_counts
 from snapdock.operators.sequences import with_history
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.ipc import WHOLE
@@ -43,7 +42,7 @@ def payload_integrity(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     reads = read_table(spark, data_dir, "read_responses").where(answered())
     verdicts = materialize(once(inspect_reads(reads, ["fetch_id", *SOURCE_TABLE], rejected_bodies())))
     report = ["fetch_id", *SOURCE_TABLE, "verdict", "n_bytes", "n_batches", "n_rows"]
-    rejected = verdicts.where("NOT good").selectExpr(*report, "rejected_body AS body")
+    rejected = verdicts.where("NOT good").select(*report, "rejected.*")
     (warehouse or Warehouse.fresh(spark)).table("quarantined_payloads").add_missing(rejected, ["fetch_id"])
     return verdicts.select(*report)
 
@@ -62,18 +61,15 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of every fetched snapshot, under the key that its own metadata declares."""
     keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
-    reads = read_table(spark, data_dir, "read_responses").where(answered()).select("fetch_id", *SOURCE_TABLE, "body")
-    keyed = once(reads).join(never_broadcast(keys), "fetch_id")
-    measured = measure_payloads(keyed, row_texts("keys", "key_columns", is_key=True)).where(is_sound())
-    return with_key_violations(measured, "keys").select(
-        "fetch_id", *SOURCE_TABLE, "n_rows", "n_null_key_rows", "n_duplicate_keys", "n_duplicate_rows"
-    )
+    reads = once(read_table(spark, data_dir, "read_responses").where(answered()))
+    return key_violations(reads.join(never_broadcast(keys), "fetch_id"), ["fetch_id", *SOURCE_TABLE])
 
 
 def payload_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a payload lacks (``missing``), adds (``extra``) or sends in another ``type`` than declared."""
-    reads = read_table(spark, data_dir, "read_responses").where(answered()).select("fetch_id", "body")
-    sent = measure_payloads(reads, column_summaries()).where(F.col("verdict") == WHOLE)
+    reads = read_table(spark, data_dir, "read_responses").where(answered())
+    measured = measure_payloads(reads.select("fetch_id", *body_columns(reads)), column_summaries())
+    sent = measured.where(F.col("verdict") == WHOLE)
     both_types = """explode(map_zip_with(
         map_from_arrays(columns.name, columns.type), map_from_arrays(payload_columns.name, payload_columns.type),
         (name, declared, sent) -> struct(declared AS declared_type, sent AS payload_type))) AS (column_name, c)"""
@@ -105,7 +101,7 @@ def volume_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the longest value of every column in each source table's newest snapshot."""
-    snapshots = newest_snapshots(read_table(spark, data_dir, "read_responses")).select(*SOURCE_TABLE, "body")
+    snapshots = newest_snapshots(read_table(spark, data_dir, "read_responses"))
     # Binary values arrive as two hex digits per byte.
     length = "CASE type WHEN 'string' THEN length(value) WHEN 'binary' THEN length(value) DIV 2 END"
     return (

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapdock.functions.time import MICROS_PER_DAY
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_names, good_reads, inspect_reads, payload_rows, row_texts
+from snapdock.operators.payloads import column_names, good_reads, inspect_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once
+from snapdock.operators.rows import content_digests, payload_rows, row_texts
 from snapdock.operators.sequences import with_previous
 from snapdock.sources.tables import read_table
 from snapdock.storage import materialize
@@ -21,11 +22,10 @@ MAX_STRETCH = 4
 def _against_previous(reads: DataFrame) -> DataFrame:
     """Each good read that has a ``previous`` one, with its ``n_bytes`` and whether its rows are ``unchanged``.
 
-    A payload is reduced to a SHA-256 digest of its column names and sorted rows where it is scanned, so only the
-    digests are shuffled.
+    A payload is reduced to a digest of its column names and rows where it is scanned, so only digests are shuffled.
     """
-    measured = inspect_reads(reads.where(answered()), READ_COLUMNS, column_names(), row_texts("rows")).where("good")
-    content = "concat(to_json(sort_array(payload_names)), array_join(sort_array(rows), ';'))"
+    measured = inspect_reads(reads.where(answered()), READ_COLUMNS, column_names(), content_digests()).where("good")
+    content = "concat(to_json(sort_array(payload_names)), hex(content.digest))"
     digests = measured.selectExpr(*READ_COLUMNS, "n_bytes", f"if(n_rows = 0, '', sha2({content}, 256)) AS digest")
     return (
         with_previous(once(digests), SOURCE_TABLE, ["fetch_id", "requested_at", "digest"])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from snapdock.functions.sql import quoted
 from snapdock.operators import decode
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import inspect_reads, newest_snapshots
+from snapdock.operators.payloads import body_columns, inspect_reads, newest_snapshots
 from snapdock.operators.responses import answered
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.datasource import snapshot_scan, table_schema
@@ -57,7 +57,7 @@ ARTICLE_COLUMNS = {
 
 def typed_rows(reads: DataFrame, columns: Mapping[str, tuple[str, str]], row_number: str | None = None) -> DataFrame:
     """The rows in each read's ``body`` under the output names of ``columns``, after the read's other columns."""
-    origin = [*(name for name in reads.columns if name != "body"), *([row_number] if row_number else [])]
+    origin = [*reads.drop(*body_columns(reads)).columns, *([row_number] if row_number else [])]
     rows = decode.decode_arrow(reads, "body", columns.values(), strict=False, row_number=row_number)
     return rows.select(*origin, *(F.col(quoted(source)).alias(name) for name, (source, _) in columns.items()))
 
@@ -66,7 +66,8 @@ def scan_newest(
     reads: DataFrame, table_name: str, columns: Mapping[str, tuple[str, str]], row_number: str | None = None
 ) -> DataFrame:
     """The typed rows of every connection's newest good read of one table."""
-    return typed_rows(newest_snapshots(reads, table_name).select("connection_id", "body"), columns, row_number)
+    snapshots = newest_snapshots(reads, table_name)
+    return typed_rows(snapshots.select("connection_id", *body_columns(reads)), columns, row_number)
 
 
 def decode_arrow(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -78,7 +79,7 @@ def decode_arrow(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     undecodable = inspect_reads(reads, ["fetch_id", "connection_id"]).where("NOT good")
     report = undecodable.select("fetch_id", "connection_id", "verdict", "n_bytes")
     (warehouse or Warehouse.fresh(spark)).table("undecodable_payloads").replace(report)
-    rows = typed_rows(reads.select("fetch_id", "connection_id", "body"), INVOICE_LINE_COLUMNS, "row_no")
+    rows = typed_rows(reads.select("fetch_id", "connection_id", *body_columns(reads)), INVOICE_LINE_COLUMNS, "row_no")
     return rows.select("fetch_id", "row_no", "connection_id", *INVOICE_LINE_COLUMNS)
 
 

@@ -7,30 +7,20 @@ half-written snapshot, and a file that a lost task leaves behind is never read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from snapdock.functions.names import target_name
-from snapdock.functions.types import declare, is_storable, spark_schema
 from snapdock.operators.fetches import with_bodies
-from snapdock.operators.payloads import MAX_PENDING_VALUES, Measure, convert_columns, is_sound, measure_payloads
-from snapdock.operators.responses import SOURCE_TABLE, newer_than, newest
+from snapdock.operators.payloads import is_sound, measure_payloads
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, is_source_table, newer_than, newest
+from snapdock.sinks.files import COLUMNS_TYPE, file_schema, read_file, typed_files
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.sources.conform import count_nulls, payload_type, plain
-from snapdock.sources.ipc import Payload, StoredPayload
-from snapdock.sources.render import fit
-from snapdock.storage import Folder, unique_name
+from snapdock.storage import unique_name
 
-_COLUMNS = "array<struct<name: string, type: string, nullable: boolean>>"
-_COLUMNS_ARROW = pa.list_(pa.struct([("name", pa.string()), ("type", pa.string()), ("nullable", pa.bool_())]))
-_FILE = pa.struct([("location", pa.string()), ("columns", _COLUMNS_ARROW), ("n_misfits", pa.int64())])
-_DECLARATIONS = {"columns": _COLUMNS, "primary_keys": "array<string>", "ingestion_type": "string"}
+_DECLARATIONS = {"columns": COLUMNS_TYPE, "primary_keys": "array<string>", "ingestion_type": "string"}
 
 
 class Targets:
@@ -44,21 +34,20 @@ class Targets:
         """One row per target: the read that it holds, its key, columns and file, and the values that did not fit."""
         return self.manifest.read()
 
-    def land(self, snapshots: DataFrame, reads: DataFrame | None = None) -> None:
+    def land(self, snapshots: DataFrame, reads: DataFrame) -> None:
         """Replace each source table's target with its snapshot, unless it holds the same or a newer one.
 
         ``snapshots`` has one row per source table, with ``fetch_id`` and ``requested_at``, and should be a stored
-        table. The payloads are its ``body``, or are looked up in ``reads``. It may declare ``columns``,
-        ``primary_keys`` and ``ingestion_type``; without ``columns``, a snapshot lands under its payload's own.
+        table. The payloads are looked up in ``reads``. It may declare ``columns``, ``primary_keys`` and
+        ``ingestion_type``; without ``columns``, a snapshot lands under its payload's own.
         """
         absent = {name: F.lit(None).cast(ddl) for name, ddl in _DECLARATIONS.items() if name not in snapshots.columns}
-        carried = [*SOURCE_TABLE, "fetch_id", "requested_at", *_DECLARATIONS, *(["body"] if reads is None else [])]
-        due = snapshots.withColumns(absent).select(*carried)
+        due = snapshots.withColumns(absent).select(*READ_COLUMNS, *_DECLARATIONS)
         held = self.held() if self.manifest.exists() else None
         if held is not None:
             due = newer_than(due, held, SOURCE_TABLE)
-        files = _parquet_files(self._warehouse.folder / "target_files" / unique_name())
-        written = measure_payloads(due if reads is None else with_bodies(due, reads), files).where(is_sound())
+        files = typed_files(self._warehouse.folder / "target_files" / unique_name())
+        written = measure_payloads(with_bodies(due, reads), files).where(is_sound())
         # Legal names collide, as those of "Rates" and "rates" do, so the name ends in a hash of the exact one.
         catalog_name = F.format_string("%s_%016x", target_name("table_name"), F.xxhash64(*SOURCE_TABLE))
         landed = written.select(
@@ -69,23 +58,22 @@ class Targets:
             "n_rows",
             "primary_keys",
             "ingestion_type",
-            "file.*",
+            "file.location",
+            "file.columns",
+            F.expr("aggregate(file.misfit_counts, 0L, (total, n) -> total + n) AS n_misfits"),
         )
         self.manifest.replace(landed if held is None else newest(held.unionByName(landed), SOURCE_TABLE))
 
     def read(self, connection_id: int, table_name: str) -> DataFrame:
         """The rows of one target, in its declared columns and resolved types."""
-        spark, target = self._warehouse.spark, self._target(connection_id, table_name)
-        if target.location is None:
-            return spark.range(0).drop("id")
-        return spark.read.schema(_schema(target)).parquet(target.location)
+        return read_file(self._warehouse.spark, self._target(connection_id, table_name))
 
     def register(self, connection_id: int, table_name: str) -> str:
         """Make what one target holds now queryable by name, and return that name."""
         target = self._target(connection_id, table_name)
         if target.location is None:
             raise LookupError(f"table {table_name!r} of connection {connection_id} has no columns")
-        return self._warehouse.expose(target.target, _schema(target), [target.location])
+        return self._warehouse.expose(target.target, file_schema(target), [target.location])
 
     def superseded(self, keep: int = 2) -> DataFrame:
         """The ``location`` of each file that none of the last ``keep`` landings holds, for your storage clean-up."""
@@ -94,47 +82,8 @@ class Targets:
         return reduce(DataFrame.union, files).subtract(reduce(DataFrame.union, files[-max(keep, 1) :]))
 
     def _target(self, connection_id: int, table_name: str) -> Row:
-        is_wanted = (F.col("connection_id") == connection_id) & (F.col("table_name") == table_name)
+        is_wanted = is_source_table(connection_id, table_name)
         target = self.held().where(is_wanted).select("target", "location", "columns").first()
         if target is None:
             raise LookupError(f"table {table_name!r} of connection {connection_id} has never been landed")
         return target
-
-
-def _schema(target: Row) -> StructType:
-    return spark_schema(declare(column["name"], column["type"]) for column in target.columns)
-
-
-def _own_columns(payload: Payload) -> list[dict]:
-    types = {name: declare(name, payload_type(arrow)).type for name, arrow in zip(payload.names, payload.types)}
-    return [dict(name=name, type=own if is_storable(own) else "string", nullable=True) for name, own in types.items()]
-
-
-def _fitted_pieces(payload: Payload, fitted: pa.Table, columns: list[dict]) -> Iterator[tuple[Payload, pa.Table]]:
-    """A payload in memory has been ``fitted`` already. One in a file is fitted piece by piece."""
-    yield payload, fitted
-    for piece in payload.pieces(MAX_PENDING_VALUES) if isinstance(payload, StoredPayload) else ():
-        yield piece, pa.table({c["name"]: fit(plain(piece.column(c["name"])), c["type"]) for c in columns})
-
-
-def _parquet_files(landing: Folder) -> Measure:
-    """``file``: where the payload was written under its declared columns. Values that do not fit become null."""
-
-    def write(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
-        declared = rows.column("columns").to_pylist()
-        schemas = [columns or _own_columns(payload) for columns, payload in zip(declared, payloads)]
-        wanted = ((p, column["name"], column["type"]) for p, columns in zip(payloads, schemas) for column in columns)
-        fitted = iter(convert_columns(wanted, fit))
-        folder, files = (landing / unique_name()).make(), []
-        for position, (payload, columns) in enumerate(zip(payloads, schemas)):
-            table, name, n_misfits = pa.table({c["name"]: next(fitted) for c in columns}), f"{position}.parquet", 0
-            if columns:
-                with folder.create(name) as file, pq.ParquetWriter(file, table.schema, store_schema=False) as writer:
-                    for piece, values in _fitted_pieces(payload, table, columns):
-                        writer.write_table(values)
-                        sent = map(piece.column, values.schema.names)
-                        n_misfits += sum(own.null_count for own in values.columns) - sum(map(count_nulls, sent))
-            files.append(((folder / name).location if columns else None, columns, n_misfits))
-        return pa.array(files, _FILE)
-
-    return Measure("file", f"struct<location: string, columns: {_COLUMNS}, n_misfits: bigint>", write)

@@ -5,8 +5,8 @@ A stream that is cut between two batches decodes without any error. Only its mis
 
 from __future__ import annotations
 
-import copy
-from collections.abc import Callable, Iterable, Iterator
+import io
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -14,11 +14,11 @@ import pyarrow as pa
 EMPTY, WHOLE, UNTERMINATED, CORRUPT = "empty", "whole", "unterminated", "corrupt"
 SOUND = (EMPTY, WHOLE)
 
+END_MARKER = b"\xff\xff\xff\xff\0\0\0\0"
 DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 
 # A corrupt stream can announce a message of any length, so no more than this is asked for at once.
 _READ_SIZE = 1 << 24
-_END_MARKER = b"\xff\xff\xff\xff\0\0\0\0"
 
 # The digits that a decimal of each width can hold, and the types for which pyarrow has no arrays.
 _MAX_DIGITS = {32: 9, 64: 18, 128: 38, 256: 76}
@@ -47,42 +47,55 @@ def _layout(fields: Iterable[pa.Field]) -> dict[str, tuple[int, pa.DataType]]:
 
 
 class ArrowStream:
-    """The batches of a byte stream, decoded one at a time while the bytes arrive."""
+    """The batches of a byte stream, decoded one at a time while the bytes arrive.
+
+    With ``wanted``, the other columns are neither decompressed nor unpacked nor validated.
+    """
 
     closed = False
 
-    def __init__(self, source: BinaryIO):
+    def __init__(self, source: BinaryIO, wanted: Collection[str] | None = None):
         self.schema = pa.schema([])
-        self._source = source
-        self._started = False
-        self._ran_dry = False
+        self._source, self._wanted = source, wanted
+        self._started = self._ran_dry = False
+        self._head: list[bytes] | None = []
+        self._replayed = io.BytesIO()
 
     def read(self, size: int) -> bytes:
         """Called by the Arrow reader, which never reads past an end marker."""
         pieces = []
         while size > 0:
-            piece = self._source.read(min(size, _READ_SIZE))
+            piece = self._replayed.read(size) or self._source.read(min(size, _READ_SIZE))
             if not piece:
                 self._ran_dry = True
                 break
             self._started = True
             pieces.append(piece)
             size -= len(piece)
+        if self._head is not None:
+            self._head += pieces
         return b"".join(pieces)
 
     def __iter__(self) -> Iterator[pa.RecordBatch]:
         try:
-            reader = pa.ipc.RecordBatchStreamReader(pa.PythonFile(self, mode="r"))
+            self.schema = pa.ipc.RecordBatchStreamReader(pa.PythonFile(self, mode="r")).schema
         except pa.ArrowInvalid:
             if self._started:
                 raise
             return
-        _layout(reader.schema)
-        self.schema = reader.schema
-        for batch in reader:
+        # Columns are chosen by position when a reader is opened, so a second one starts over from the schema's bytes.
+        self._replayed, self._head = io.BytesIO(b"".join(self._head)), None
+        options = pa.ipc.IpcReadOptions(included_fields=self._positions(_layout(self.schema)))
+        for batch in pa.ipc.RecordBatchStreamReader(pa.PythonFile(self, mode="r"), options=options):
             batch.validate(full=True)
             yield batch
 
+    def _positions(self, layout: dict[str, tuple[int, pa.DataType]]) -> list[int]:
+        """Arrow takes no position to mean all, so the first column stands in if none of the wanted ones is sent."""
+        if self._wanted is None or not layout:
+            return []
+        return sorted({layout[name][0] for name in self._wanted if name in layout}) or [0]
+
     @property
     def is_unterminated(self) -> bool:
         """Whether there were bytes but no end marker. Ask once every batch has been taken."""
@@ -92,11 +105,14 @@ class ArrowStream:
 class Payload:
     """A response body that is already in memory, decoded in place. A bad one gives a ``verdict``, never an error.
 
-    Only a whole stream has ``names``, and a ``length`` above 0. Of equal names, the last one counts.
+    Only a whole stream has ``names``, and a ``length`` above 0. Of equal names, the last one counts. One that
+    ``is_part`` of a larger payload begins at that one's ``first_row``.
     """
 
+    first_row, is_part = 0, False
+
     def __init__(self, body: bytes | None):
-        self.verdict, self.n_batches, self.n_rows, self.length = EMPTY, 0, 0, 0
+        self.verdict, self.n_batches, self.n_rows, self.length, self.n_bytes = EMPTY, 0, 0, 0, len(body or b"")
         self._layout, self._batches = {}, []
         try:
             if body:
@@ -137,47 +153,64 @@ class Payload:
         return [arrow for _, arrow in self._layout.values()]
 
     def pieces(self, max_values: int) -> Iterator[Payload]:
-        """The rows in order, as payloads of their own that hold about ``max_values`` values at most."""
+        """The rows in order, as one or more payloads in memory that hold about ``max_values`` values at most."""
         max_rows = max(1, max_values // max(1, len(self.names)))
+        if not self.length or (self._batches and self.length <= max_rows):
+            yield self
+            return
+        first_row = self.first_row
         for batch in self._all_batches():
             for start in range(0, len(batch), max_rows):
-                piece = copy.copy(self)
-                piece._batches = [batch.slice(start, max_rows)]
-                piece.length = len(piece._batches[0])
-                yield piece
+                yield self._piece(batch.slice(start, max_rows)).placed_at(first_row + start)
+            first_row += len(batch)
+
+    def placed_at(self, first_row: int) -> Payload:
+        self.first_row, self.is_part = first_row, True
+        return self
+
+    def _piece(self, batch: pa.RecordBatch) -> Payload:
+        piece = Payload(None)
+        piece.verdict, piece.names, piece._layout = WHOLE, self.names, self._layout
+        piece._batches, piece.length = [batch], len(batch)
+        return piece
 
     def _all_batches(self) -> Iterator[pa.RecordBatch]:
         return iter(self._batches)
 
 
 class StoredPayload(Payload):
-    """A response body in a file, of any size. It is verified batch by batch and holds no rows: ask for its pieces."""
+    """A response body in a file, of any size. It is verified batch by batch, and read again for its rows."""
 
-    def __init__(self, open_file: Callable[[], BinaryIO]):
+    def __init__(self, open_file: Callable[[], pa.NativeFile]):
         super().__init__(None)
         self._open_file = open_file
         with open_file() as file:
-            stream = ArrowStream(file)
+            stream, self.n_bytes = ArrowStream(file), file.size()
             try:
                 for batch in stream:
                     self.n_batches, self.n_rows = self.n_batches + 1, self.n_rows + len(batch)
             except DECODING_ERRORS:
                 self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
                 return
-        self.verdict = UNTERMINATED if stream.is_unterminated else WHOLE
+        self.verdict = UNTERMINATED if stream.is_unterminated else WHOLE if self.n_bytes else EMPTY
         if self.verdict == WHOLE:
-            self._layout = _layout(stream.schema)
+            self._layout, self.length = _layout(stream.schema), self.n_rows
             self.names = list(self._layout)
 
-    def _all_batches(self) -> Iterator[pa.RecordBatch]:
-        if self.verdict == WHOLE:
-            with self._open_file() as file:
-                yield from ArrowStream(file)
+    def column(self, name: str) -> pa.Array | pa.ChunkedArray:
+        """This loads the whole column. Go through ``pieces`` to keep memory bounded."""
+        if name not in self._layout:
+            return pa.nulls(self.length)
+        return pa.chunked_array([batch.column(0) for batch in self._all_batches([name])], self._layout[name][1])
+
+    def _all_batches(self, wanted: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
+        with self._open_file() as file:
+            yield from ArrowStream(file, wanted)
 
 
 def _holds_end_marker(tail: bytes) -> bool:
     """Whether what was read after the last batch is more than dictionaries, which may end in the marker's bytes."""
-    if tail == _END_MARKER:
+    if tail == END_MARKER:
         return True
     source, end_of_messages = pa.BufferReader(tail), 0
     for _ in pa.ipc.MessageReader.open_stream(source):

@@ -20,7 +20,7 @@ SCHEMAS = {
     "listing_responses": f"run_id bigint, connection_id bigint, {_TIMES}, http_status int, body string",
     "schema_responses": f"{_FETCH}, {_TIMES}, http_status int, body string",
     "metadata_responses": f"{_FETCH}, {_TIMES}, http_status int, body string",
-    "read_responses": f"{_FETCH}, {_TIMES}, elapsed_ms int, http_status int, body binary",
+    "read_responses": f"{_FETCH}, {_TIMES}, elapsed_ms int, http_status int, body binary, body_location string",
     # The decoded snapshots of one large group.
     "snapshot_log": "snapshot_id bigint, taken_at timestamp, complete boolean",
     "account_snapshots": (

@@ -61,7 +61,7 @@ class Folder:
         return {entry.base_name: entry.size for entry in entries}
 
     def open(self, name: str) -> pa.NativeFile:
-        return self.files.open_input_stream(f"{self.path}/{name}", compression=None)
+        return self.files.open_input_file(f"{self.path}/{name}")
 
     def create(self, name: str) -> pa.NativeFile:
         return self.files.open_output_stream(f"{self.path}/{name}", compression=None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.time import utc_hour
 from snapdock.operators.decode import decode_arrow
-from snapdock.operators.payloads import inspect_reads, rejected_bodies
+from snapdock.operators.payloads import body_columns, inspect_reads, rejected_bodies
 from snapdock.operators.responses import (
     READ_COLUMNS,
     RESOLVED_COLUMNS,
@@ -47,7 +47,7 @@ def stream_group_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse
     def land(batch: DataFrame, _: int) -> None:
         batch = spread(batch, "fetch_id")
         verdicts = materialize(inspect_reads(batch, READ_COLUMNS, rejected_bodies()))
-        reason = ["http_status", failure_kind().alias("kind"), F.col("rejected_body").alias("body")]
+        reason = ["http_status", failure_kind().alias("kind"), "rejected.*"]
         quarantine.add_missing(once(verdicts.where("NOT good").select(*READ_COLUMNS, *reason)), ["fetch_id"])
         targets.land(newest(verdicts.where("good").select(*READ_COLUMNS), SOURCE_TABLE), batch)
 
@@ -69,7 +69,7 @@ def stream_snapshot_archive(spark: SparkSession, data_dir: str, warehouse: Wareh
             payloads = first_deliveries(batch, batch_id, archive)
             archive.append(decode_arrow(payloads, "body", ARCHIVED_CUSTOMER_COLUMNS, strict=False), batch_id=batch_id)
 
-    drain_into(archive, reads.select(*origin, "body"), append)
+    drain_into(archive, reads.select(*origin, *body_columns(reads)), append)
     return (
         archive.read()
         .groupBy(*origin)

@@ -21,6 +21,7 @@ from snapdock.operators.decode import decode_arrow
 from snapdock.operators.hierarchy import follow_to_roots
 from snapdock.operators.keys import minimal_keys
 from snapdock.operators.responses import error_text
+from snapdock.operators.rows import row_texts, value_counts
 from snapdock.sources.conform import plain
 from snapdock.sources.render import readable_text
 from tests import odd_tables
@@ -123,11 +124,11 @@ def test_payloads_decode_alike_however_they_are_batched(spark, monkeypatch):
     )
 
     def results():
-        measures = payloads.rejected_bodies(), payloads.column_summaries(), payloads.row_texts("rows")
+        measures = payloads.rejected_bodies(), payloads.column_summaries(), row_texts("rows")
         columns = [("word", "string"), ("n", "byte")]
         decoded = decode_arrow(reads.coalesce(1), "body", columns, strict=False, row_number="row_no")
         inspected = payloads.inspect_reads(reads.coalesce(1), ["id"], *measures, keep_body=True)
-        values = payloads.value_counts(reads.coalesce(1), ["id"]).groupBy("id", "name", "type", "value").sum("n")
+        values = value_counts(reads.coalesce(1), ["id"]).groupBy("id", "name", "type", "value").sum("n")
         return rows_of(inspected), rows_of(decoded), Counter(rows_of(values))
 
     at_once = results()
@@ -254,7 +255,7 @@ def test_the_values_of_a_large_payload_are_counted_piece_by_piece(spark):
     large = pa.table({"code": [None if row % 5 == 0 else f"c{row % 3}" for row in range(n_rows)], "n": range(n_rows)})
     bodies = [(1, arrow_stream(large)), (2, arrow_stream(large[:0])), (3, b"made-up corrupt body"), (4, None)]
     reads = spark.createDataFrame(bodies, "fetch_id long, body binary").withColumn("names", F.array(F.lit("code")))
-    counts = payloads.value_counts(reads, ["fetch_id"], only="names")
+    counts = value_counts(reads, ["fetch_id"], only="names")
     assert counts.agg(F.max("n")).first()[0] < n_rows / 5
     expected = [(1, "code", value, n) for value, n in Counter(large["code"].to_pylist()).items()]
     assert_same_rows(counts.groupBy("fetch_id", "name", "value").sum("n"), [*expected, (2, "code", None, 0)])

@@ -35,7 +35,7 @@ def plan_of(spark, odd_dir, capsys):
 
 
 def test_the_files_of_a_lost_landing_task_are_never_read(spark, odd_dir, warehouse, monkeypatch):
-    def lost_once(folder, measure=targets._parquet_files):
+    def lost_once(folder, measure=targets.typed_files):
         write = measure(folder).compute
 
         def write_then_fail(rows, payloads):
@@ -46,7 +46,7 @@ def test_the_files_of_a_lost_landing_task_are_never_read(spark, odd_dir, warehou
 
         return measure(folder)._replace(compute=write_then_fail)
 
-    monkeypatch.setattr(targets, "_parquet_files", lost_once)
+    monkeypatch.setattr(targets, "typed_files", lost_once)
     groups.refresh_group(spark, odd_dir, warehouse)
     held = targets.Targets(warehouse).held()
     expected = brute_force.newest(brute_force.load(odd_dir).successes)
