@@ -3,6 +3,7 @@
 Documents are parsed as variants rather than against a fixed struct, because the rules turn on differences that a
 struct hides: absent against null, and the text "false" against false. Each function takes the name of a column and
 gives null for a malformed document, so that one is never mistaken for an empty group or a table without columns.
+Of a member that is written twice the last counts, under the settings that :mod:`snapdock.session` requires.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdock.functions import documents
+from snapdock.session import require_settings
 from snapdock.sources.connection import ERROR_DETAIL_LENGTH, REFUSED_STATUS
 
 SOURCE_TABLE = ["connection_id", "table_name"]
@@ -55,6 +56,7 @@ def newer_than(responses: DataFrame, held: DataFrame, keys: list[str]) -> DataFr
 
 
 def _with_document(responses: DataFrame, name: str, parsed: Column) -> DataFrame:
+    require_settings(responses.sparkSession)
     # Filters on a plain projection are pushed below it and would parse the body again. A generator stops them.
     document = F.explode(F.array(F.when(answered(), parsed))).alias(name)
     return responses.select("*", document).withColumn("good", F.col(name).isNotNull())

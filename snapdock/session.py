@@ -6,7 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results depend on these, so a session of your own is given them too when a job first needs them.
+REQUIRED_SETTINGS = {
+    # Of a JSON member that is written twice, the last counts. Spark has no way to ask for that in an expression.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     # Recording where each expression was written doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,3 +31,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("snapdock").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def require_settings(spark: SparkSession) -> None:
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
