@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdock.operators.bloom import BloomFilter
 from snapdock.storage import materialize
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -16,13 +17,14 @@ MAX_HOT_KEYS = 2_000
 def early_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that drops rows with unwanted ids at the scan, before their bodies are parsed or shuffled.
 
-    If there are too many ids to broadcast, it drops nothing, so the caller must still join on the id. ``wanted`` is
-    read more than once and should be a stored table.
+    Too many ids to broadcast become a Bloom filter, which lets a few other rows through. Too many even for that drop
+    nothing. So the caller must still join on the id. ``wanted`` is read more than once and should be a stored table.
     """
     ids = wanted.select(id_column)
-    if ids.count() > MAX_BROADCAST_IDS:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
+    if (n_ids := ids.count()) <= MAX_BROADCAST_IDS:
+        return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
+    bloom = BloomFilter.of(ids, id_column, n_ids)
+    return lambda rows: bloom.passing(rows, id_column) if bloom else rows
 
 
 def broadcast_if_few(stored: DataFrame, n_values: int | None = None) -> DataFrame:
@@ -43,12 +45,14 @@ def drop_copies_in_place(scan: DataFrame, id_column: str) -> DataFrame:
     """One row per id of a Parquet scan whose rows are too heavy to shuffle, such as those that hold payloads.
 
     Only ids and file positions are shuffled, to choose one copy of each repeated id, and the others are skipped where
-    they lie. If too many ids repeat to broadcast the choice, the rows are shuffled after all.
+    they lie. If too many ids repeat to broadcast the choice, the rows that a Bloom filter takes for theirs are shuffled.
     """
     placed = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     copies = placed.groupBy(id_column).agg(F.min("_place").alias("_kept"), F.count("*").alias("n_copies"))
     repeated = materialize(copies.where("n_copies > 1").drop("n_copies"))
-    if repeated.count() > MAX_BROADCAST_IDS:
+    if (n_repeated := repeated.count()) > MAX_BROADCAST_IDS:
+        if bloom := BloomFilter.of(repeated, id_column, n_repeated):
+            return bloom.stopped(scan, id_column).union(bloom.passing(scan, id_column).dropDuplicates([id_column]))
         return scan.dropDuplicates([id_column])
     chosen = placed.join(F.broadcast(repeated), id_column, "left").where("_kept IS NULL OR _place = _kept")
     return chosen.select(*scan.columns)

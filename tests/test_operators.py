@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from snapdock.functions import documents
 from snapdock.functions.names import legal_name, target_name
 from snapdock.functions.types import declare, is_storable, known_type_sql, storable_sql
-from snapdock.operators import joins, payloads, sequences
+from snapdock.operators import bloom, joins, payloads, sequences
 from snapdock.operators.declarations import apply_schema, check_not_null, check_primary_key
 from snapdock.operators.decode import decode_arrow
 from snapdock.operators.hierarchy import follow_to_roots
@@ -222,6 +222,8 @@ def test_too_many_ids_are_not_broadcast(spark, monkeypatch):
     rows = spark.range(10)
     assert joins.early_filter(spark.range(3), "id")(rows).count() == 3
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 2)
+    assert joins.early_filter(spark.range(3), "id")(rows).count() == 3
+    monkeypatch.setattr(bloom, "MAX_FILTER_BYTES", 0)
     assert joins.early_filter(spark.range(3), "id")(rows) is rows
 
 
