@@ -12,9 +12,10 @@ from snapdock.sinks.folder import GroupPublisher
 from snapdock.sinks.merged import MergedTargets
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Table, Warehouse
-from snapdock.sources.connection import SourceError
+from snapdock.sources.connection import SchemaChanged, SourceError
 from snapdock.sources.datasource import (
     catalog_columns,
+    catalog_generations,
     catalog_metadata,
     catalog_tables,
     delete_feed,
@@ -23,13 +24,14 @@ from snapdock.sources.datasource import (
     snapshot_stream,
     table_schema,
 )
-from snapdock.streaming.snapshots import refresh_from_source
+from snapdock.streaming.source import follow_source, refresh_from_source
 from snapdock.version import __version__
 
 __all__ = [
     "GroupPublisher",
     "IngestionError",
     "MergedTargets",
+    "SchemaChanged",
     "SourceError",
     "Table",
     "Targets",
@@ -38,12 +40,14 @@ __all__ = [
     "apply_schema",
     "build_session",
     "catalog_columns",
+    "catalog_generations",
     "catalog_metadata",
     "catalog_tables",
     "check_not_null",
     "check_primary_key",
     "decode_arrow",
     "delete_feed",
+    "follow_source",
     "ingest_source",
     "land_snapshot",
     "refresh_from_source",

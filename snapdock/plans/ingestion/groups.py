@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import (
     ERROR_DETAIL_LENGTH,
     HIDDEN_TOKEN,
+    MAX_REQUESTS_PER_HOST,
     REFUSED_HINT,
     REFUSED_STATUS,
     has_required_options,
@@ -116,11 +120,21 @@ def ingest_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def ingest_group_live(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, new_session: SessionFactory | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    new_session: SessionFactory | None = None,
+    max_per_host: int = MAX_REQUESTS_PER_HOST,
+    options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Discover, read and land the group of every connection straight from its service, and report per table."""
+    """Discover, read and land the group of every connection straight from its service, and report per table.
+
+    ``options`` are connection options for all of them, such as ``max_attempts`` or ``api_path``.
+    """
     connections, warehouse = read_table(spark, data_dir, "source_connections"), warehouse or Warehouse.fresh(spark)
-    return ingest_responses(connections, crawl(connections, warehouse, new_session=new_session), warehouse)
+    connections = connections.withColumns({name: F.lit(value) for name, value in (options or {}).items()})
+    log = crawl(connections, warehouse, new_session=new_session, max_per_host=max_per_host)
+    return ingest_responses(connections, log, warehouse)
 
 
 def refresh_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

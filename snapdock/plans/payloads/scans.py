@@ -7,7 +7,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from snapdock.functions.sql import quoted
 from snapdock.operators import decode
@@ -15,7 +14,7 @@ from snapdock.operators.joins import never_broadcast
 from snapdock.operators.payloads import body_columns, inspect_reads, newest_snapshots
 from snapdock.operators.responses import answered
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.sources.datasource import snapshot_scan, table_schema
+from snapdock.sources.datasource import snapshot_scan
 from snapdock.sources.tables import distinct_reads, read_table
 
 # Each output column, with the payload column that fills it and that column's declared type.
@@ -126,9 +125,8 @@ def snapshot_scan_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_by_segment(spark: SparkSession, options: Mapping[str, Any], table: str = "customer") -> DataFrame:
     """Customers and their total balance per market segment, straight from a group's customer snapshot."""
-    declared = table_schema(spark, options, table)
     return (
-        snapshot_scan(spark, options, table, StructType([declared["c_mktsegment"], declared["c_acctbal"]]))
+        snapshot_scan(spark, options, table, select=["c_mktsegment", "c_acctbal"])
         .groupBy("c_mktsegment")
         .agg(F.count("*").alias("n_customers"), F.sum("c_acctbal").cast("decimal(38,4)").alias("total_balance"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
@@ -19,7 +20,7 @@ DEFAULT_PART_BYTES = 128 << 20
 
 
 class GroupPublisher:
-    """Writes the listing, the documents and the snapshots of one group. Each table has one writer at a time."""
+    """Writes the listing, the documents and the snapshots of one group."""
 
     def __init__(
         self, spark: SparkSession, location: str, part_bytes: int = DEFAULT_PART_BYTES, compression: str | None = "zstd"
@@ -45,18 +46,25 @@ class GroupPublisher:
         required: Sequence[str] = (),
         types: Mapping[str, str] | None = None,
     ) -> int:
-        """Add ``rows`` as the table's newest snapshot and return its generation. ``types`` overrides declared types."""
-        folder = table_folder(self._root, table)
-        generation = max(generations(folder), default=0) + 1
-        parts = _write_parts(rows, (folder / str(generation)).make(), self._part_bytes, self._compression)
+        """Add ``rows`` as the table's newest snapshot and return its generation. ``types`` overrides declared types.
+
+        The generation has its own schema and key, and nothing of it shows before its marker is written, which comes
+        last. Earlier generations are never touched.
+        """
         declared = {field.name: type_name(field.dataType) for field in rows.schema} | dict(types or {})
         columns = [{"name": name, "type": declared[name], "nullable": name not in required} for name in declared]
         properties = dict(
             primary_keys=list(primary_keys), ingestion_type=DEFAULT_INGESTION_TYPE, supports_deletes=False
         )
-        folder.write_json("schema.json", {"table": table, "columns": columns})
+        parent = table_folder(self._root, table)
+        # Whoever creates the schema document has the number, so two publishers never share a generation.
+        generation = max(generations(parent), default=0) + 1
+        while not (parent / str(generation)).create_json("schema.json", {"table": table, "columns": columns}):
+            generation += 1
+        folder = parent / str(generation)
         folder.write_json("metadata.json", {"table": table, **properties})
-        (folder / str(generation)).write_json(FINISHED_MARKER, {"parts": parts})
+        parts = _write_parts(rows, folder, self._part_bytes, self._compression)
+        folder.write_json(FINISHED_MARKER, {"parts": parts, "published_at": datetime.now(UTC).isoformat()})
         return generation
 
 

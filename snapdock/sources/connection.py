@@ -23,6 +23,12 @@ ERROR_DETAIL_LENGTH = 500
 # The spellings that switch a flag off. Every other text switches it on.
 OFF_WORDS = ("false", "0", "no", "off", "")
 
+# The statuses of trouble that may pass: request timeout, too many requests, and the server's own failures.
+PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+RETRY_BACKOFF = 1.0
+MAX_RETRY_PAUSE = 120.0
+MAX_REQUESTS_PER_HOST = 2
+
 DEFAULT_API_PATH = "/api"
 REFUSED_HINT = "check that the token is valid and that the URL and api_path are right; a refused token shows as 404"
 HIDDEN_TOKEN = "[token]"
@@ -32,6 +38,10 @@ class SourceError(RuntimeError):
     """The source could not be reached, refused a request, or sent something that cannot be used."""
 
 
+class SchemaChanged(SourceError):
+    """The source now declares other columns than those under which a DataFrame or a stream was set up."""
+
+
 def flag(value: Any, default: bool) -> bool:
     """An on/off option, which usually arrives as text."""
     if isinstance(value, str):
@@ -49,6 +59,9 @@ class Connection:
     api_path: str = DEFAULT_API_PATH
     connect_timeout: float = CONNECT_TIMEOUT
     read_timeout: float = READ_TIMEOUT
+    max_attempts: int = 1
+    retry_backoff: float = RETRY_BACKOFF
+    require_end_marker: bool = True
 
     @classmethod
     def from_options(cls, options: Mapping[str, Any] | None) -> Connection:
@@ -61,6 +74,9 @@ class Connection:
             api_path=options.get("api_path", DEFAULT_API_PATH),
             connect_timeout=float(options.get("connect_timeout", CONNECT_TIMEOUT)),
             read_timeout=float(options.get("read_timeout", READ_TIMEOUT)),
+            max_attempts=max(1, int(options.get("max_attempts", 1))),
+            retry_backoff=float(options.get("retry_backoff", RETRY_BACKOFF)),
+            require_end_marker=flag(options.get("require_end_marker"), default=True),
         )
         needed = ["base_url"] if connection.is_folder else ["base_url", "token"]
         if missing := [name for name in needed if not options.get(name)]:
@@ -85,6 +101,11 @@ def trimmed_base_url() -> Column:
     return F.rtrim("base_url", F.lit("/"))
 
 
+def host_name() -> Column:
+    """The host in ``base_url`` without its port, with A to Z lower-cased; null if there is none."""
+    return F.nullif(F.expr(sql.ascii_lower("regexp_extract(base_url, '://([^/:]*)', 1)")), F.lit(""))
+
+
 def verifies_tls() -> Column:
     """The column form of the ``verify_ssl`` flag."""
     spelling = sql.ascii_lower(sql.trim_white_space("verify_ssl"))

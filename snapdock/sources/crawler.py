@@ -3,6 +3,9 @@
 A live read cannot be repeated, so every response is stored as it came, failures included, before anything is made
 of it. The stored responses have the shape of the response log and go through the same jobs. A large
 body is streamed into a file of the warehouse and logged by its location, so a table may be of any size.
+
+A task makes one request at a time, and each host's tables are dealt to a fixed number of lanes, each within one task.
+That limits the requests that a host serves at once, without any lock between executors.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import itertools
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import closing
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -23,7 +27,8 @@ from snapdock.operators.fetches import ResponseLog
 from snapdock.operators.payloads import BODY_LOCATION
 from snapdock.operators.responses import parse_listings
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.sources.connection import Connection, SourceError, has_required_options
+from snapdock.sources.connection import MAX_REQUESTS_PER_HOST, Connection, SourceError, has_required_options, host_name
+from snapdock.sources.ipc import END_MARKER
 from snapdock.sources.transport import Service, SessionFactory
 from snapdock.storage import Folder, unique_name
 
@@ -35,6 +40,7 @@ _RESPONSES = pa.schema(
         ("table_name", pa.string()),
         ("requested_at", pa.timestamp("us", "UTC")),
         ("elapsed_ms", pa.int32()),
+        ("n_attempts", pa.int32()),
         ("http_status", pa.int32()),
         ("body", pa.binary()),
         (BODY_LOCATION, pa.string()),
@@ -46,31 +52,36 @@ _MAX_PENDING_BYTES = 32 << 20
 INLINE_BODY_BYTES = 16 << 20
 
 
-def _receive(response: requests.Response, files: Folder) -> dict[str, bytes | str]:
+def _receive(response: requests.Response, files: Folder, ending: bytes) -> dict[str, Any]:
+    """The status, and the body or where it was put. ``ending`` is added to an answered body that is not empty."""
     head, pieces = bytearray(), response.iter_content(min(1 << 20, INLINE_BODY_BYTES))
     for piece in pieces:
         head += piece
         if len(head) > INLINE_BODY_BYTES:
             break
-    if len(head) <= INLINE_BODY_BYTES or response.status_code >= 400:
-        return {"body": bytes(head)}
+    answer = {"http_status": response.status_code}
+    if response.status_code >= 400 or not head:
+        return answer | {"body": bytes(head)}
+    if len(head) <= INLINE_BODY_BYTES:
+        return answer | {"body": bytes(head + ending)}
     name = f"{unique_name()}.body"
     with files.make().create(name) as file:
-        for piece in itertools.chain([head], pieces):
+        for piece in itertools.chain([head], pieces, [ending]):
             file.write(piece)
-    return {BODY_LOCATION: (files / name).location}
+    return answer | {BODY_LOCATION: (files / name).location}
 
 
 def _ask(service: Service, endpoint: str, table: str | None, files: Folder) -> dict[str, Any]:
     """The status and body of the response, or no status and the reason why there is none."""
+    # A service that is excused from sending end markers gets them added. A second one after its own does no harm.
+    ending = END_MARKER if endpoint == "read" and not service.connection.require_end_marker else b""
     try:
-        with service.request(endpoint, table) as response:
-            answer = {"http_status": response.status_code, **_receive(response, files)}
+        with service.request(endpoint, table, partial(_receive, files=files, ending=ending)) as answer:
+            if answer["http_status"] >= 400:
+                answer["body"] = service.connection.hide_token(answer["body"].decode(errors="replace")).encode()
+            return answer
     except SourceError as error:
         return {"http_status": None, "body": str(error).encode()}
-    if answer["http_status"] >= 400:
-        answer["body"] = service.connection.hide_token(answer["body"].decode(errors="replace")).encode()
-    return answer
 
 
 def _responses(
@@ -84,14 +95,12 @@ def _responses(
             started = time.time_ns()
             answer = _ask(service, endpoint, visit["table_name"], files)
             times = dict(requested_at=started // 1000, elapsed_ms=(time.time_ns() - started) // 10**6)
-            yield dict(origin, endpoint=endpoint, **answer, **times)
+            yield dict(origin, endpoint=endpoint, n_attempts=service.n_attempts, **answer, **times)
             if answer["http_status"] is None or answer["http_status"] >= 400:
                 return
 
 
-def _visit(
-    visits: DataFrame, endpoints: list[str], files: Folder, parallelism: int, new_session: SessionFactory | None
-) -> DataFrame:
+def _visit(visits: DataFrame, endpoints: list[str], files: Folder, new_session: SessionFactory | None) -> DataFrame:
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
         for visit in (row for batch in batches for row in batch.to_pylist()):
@@ -104,8 +113,7 @@ def _visit(
         yield pa.RecordBatch.from_pylist(pending, _RESPONSES)
 
     # Ids are drawn in the task that stores the responses, so a task that runs again cannot leave two of a kind.
-    spread = visits.repartition(parallelism, "connection_id", "table_name")
-    numbered = spread.withColumn("fetch_id", F.monotonically_increasing_id())
+    numbered = visits.withColumn("fetch_id", F.monotonically_increasing_id())
     return numbered.mapInArrow(fetch, from_arrow_schema(_RESPONSES))
 
 
@@ -114,18 +122,24 @@ def crawl(
     warehouse: Warehouse,
     parallelism: int | None = None,
     new_session: SessionFactory | None = None,
+    max_per_host: int = MAX_REQUESTS_PER_HOST,
 ) -> ResponseLog:
     """List every well-configured connection, then fetch each listed table's schema, metadata and rows.
 
     ``connections`` has a ``connection_id`` and one column per connection option. At most ``parallelism`` requests
-    are under way at a time. A crawl is one run of each connection, so ``run_id`` is the connection's id.
+    are under way at a time, and at most ``max_per_host`` to one host, provided that speculative tasks are off. Of a
+    request that is tried again, the last attempt is logged, with ``n_attempts``. A crawl is one run of each
+    connection, so ``run_id`` is the connection's id.
     """
+    if max_per_host < 1:
+        raise ValueError("a host must be allowed at least one request")
+    lane = F.pmod(F.xxhash64("connection_id", "table_name"), max_per_host)
     parallelism = parallelism or connections.sparkSession.sparkContext.defaultParallelism
     connections = connections.where(has_required_options())
     files = warehouse.folder / "crawled_bodies" / unique_name()
 
     def stored(name: str, visits: DataFrame, endpoints: list[str]) -> DataFrame:
-        responses = _visit(visits, endpoints, files, parallelism, new_session)
+        responses = _visit(visits.repartition(parallelism, host_name(), lane), endpoints, files, new_session)
         return warehouse.table(name).replace(responses.withColumn("run_id", F.col("connection_id"))).read()
 
     def documents(responses: DataFrame, endpoint: str) -> DataFrame:

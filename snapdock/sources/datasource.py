@@ -1,15 +1,17 @@
 """The ``snapshot`` data source: a table group's catalog and tables as batch or streaming DataFrames.
 
 The ``relation`` option chooses what is read: ``rows`` of one ``table`` (the default), ``snapshots`` (the same, with
-a ``_snapshot_id`` column, for streams), or the group's ``tables``, ``columns`` or ``metadata``.
+a ``_snapshot_id`` column, for streams), or the group's ``tables``, ``columns``, ``metadata`` or ``generations``.
+``select`` is a JSON list of the columns to read, since Spark does not tell a Python source which ones a query uses.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import weakref
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,8 +21,9 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from snapdock.functions.types import Declarations, DeclaredColumn, declare_all, spark_schema
-from snapdock.sources.connection import SourceError
+from snapdock.sources.connection import SchemaChanged, SourceError
 from snapdock.sources.group import TableGroup
+from snapdock.sources.ipc_index import Segment
 from snapdock.sources.transport import SessionFactory
 
 FORMAT = "snapshot"
@@ -40,19 +43,31 @@ CATALOG_SCHEMAS = {
         "table_name string, primary_keys array<string>, cursor_fields array<string>, ingestion_type string, "
         "supports_deletes boolean"
     ),
+    "generations": (
+        "table_name string, generation bigint, published_at timestamp, column_names array<string>, "
+        "column_types array<string>, primary_keys array<string>, n_bytes bigint"
+    ),
 }
 
+# The options in which a source notes, for its readers, which schema it took and from which generation.
+_FINGERPRINT, _FIRST_GENERATION = "schema_fingerprint", "first_generation"
+
 _session_factories: weakref.WeakKeyDictionary[SparkSession, SessionFactory | None] = weakref.WeakKeyDictionary()
 
 
 @dataclass
 class _Parts(InputPartition):
+    """What one task reads: whole parts of a generation, or segments of them."""
+
     generation: int
-    names: list[str]
+    parts: list[tuple[str, Segment | None]]
 
 
 class _TableScan:
-    """What the batch and the stream reader share: splitting a snapshot into tasks, and reading one of them."""
+    """What the batch and the stream reader share: splitting a snapshot into tasks, and reading one of them.
+
+    ``fingerprint`` is that of the schema if it was taken from the source, which must then go on declaring it.
+    """
 
     def __init__(self, group: TableGroup, options: Mapping[str, str], schema: T.StructType):
         self.group = group
@@ -60,23 +75,38 @@ class _TableScan:
         self.parallelism = int(options.get("parallelism", 1))
         self.tagged = options.get("relation") == "snapshots"
         self.columns = declare_all(schema[:-1] if self.tagged else schema)
+        self.selected, self.fingerprint = _names(options, "select"), options.get(_FINGERPRINT)
+        self.first_generation = options.get(_FIRST_GENERATION)
+
+    def fingerprint_at(self, generation: int) -> str:
+        group = self.group.at(generation)
+        return _fingerprint(_scan_schema(group, self.table, group.columns(self.table), self.selected))
+
+    def require_own(self, fingerprint: str) -> None:
+        if self.fingerprint not in (None, fingerprint):
+            raise SchemaChanged(f"table {self.table!r} now declares other columns; load it again to read it")
 
     def split(self, generation: int) -> list[_Parts]:
+        """Small parts share a task, and a part of more than twice a task's share is cut into segments."""
         sizes = self.group.parts(self.table, generation)
         limit = min(MAX_PARTITION_BYTES, max(MIN_PARTITION_BYTES, sum(sizes.values()) // self.parallelism))
-        partitions, filled = [_Parts(generation, [])], 0
+        shared, cut, filled = [], [], 0
         for name, size in sorted(sizes.items()):
-            if filled and filled + size > limit:
-                partitions.append(_Parts(generation, []))
+            if size > 2 * limit:
+                segments = self.group.segments(self.table, generation, name, limit)
+                cut += (_Parts(generation, [(name, segment)]) for segment in segments)
+                continue
+            if not shared or filled + size > limit:
+                shared.append(_Parts(generation, []))
                 filled = 0
-            partitions[-1].names.append(name)
+            shared[-1].parts.append((name, None))
             filled += size
-        return partitions
+        return cut + shared or [_Parts(generation, [])]
 
     def read(self, partition: _Parts) -> Iterator[pa.RecordBatch]:
         with self.group.connected() as group:
-            for name in partition.names:
-                for batch in group.batches(self.table, partition.generation, name, self.columns):
+            for name, segment in partition.parts:
+                for batch in group.batches(self.table, partition.generation, name, self.columns, segment):
                     if self.tagged:
                         batch = batch.append_column(SNAPSHOT_ID, pa.repeat(partition.generation, batch.num_rows))
                     yield batch
@@ -84,29 +114,40 @@ class _TableScan:
 
 class _TableReader(_TableScan, DataSourceReader):
     def partitions(self) -> list[_Parts]:
-        return self.split(self.group.generation(self.table))
+        generation = self.group.generation(self.table)
+        if self.fingerprint and self.group.connection.is_folder:
+            self.require_own(self.fingerprint_at(generation))
+        return self.split(generation)
 
 
 class _TableStreamReader(_TableScan, DataSourceStreamReader):
     """Each micro-batch is the whole newest snapshot, whatever came before. Skipped generations are never read.
 
     A stream that starts always reads a service. While it runs, it does so again once per ``refresh_interval``.
+
+    An offset names a generation and the fingerprint of its schema. A stream cannot change its columns, so it stops
+    with SchemaChanged before it takes on an offset under others, and a new one can go on from its checkpoint.
     """
 
-    _latest: int | None = None
+    _latest: dict | None = None
     _asked_at = 0.0
 
     def initialOffset(self) -> dict:
-        return {"generation": None}
+        return {"generation": None, "schema": None}
 
     def latestOffset(self) -> dict:
         is_due = self.group.connection.is_folder or time.monotonic() - self._asked_at >= self.group.refresh_interval
         if self._latest is None or is_due:
-            self._latest, self._asked_at = self.group.generation(self.table), time.monotonic()
-        return {"generation": self._latest}
+            generation, self._asked_at = self.group.generation(self.table), time.monotonic()
+            if self._latest is None or generation != self._latest["generation"]:
+                self.require_own(fingerprint := self.fingerprint and self.fingerprint_at(generation))
+                self._latest = {"generation": generation, "schema": fingerprint}
+        return self._latest
 
     def partitions(self, start: dict, end: dict) -> list[_Parts]:
-        return self.split(end["generation"])
+        # A batch that an earlier stream left unfinished under other columns brings this stream's first snapshot.
+        is_foreign = self.first_generation is not None and end.get("schema") != self.fingerprint
+        return self.split(int(self.first_generation) if is_foreign else end["generation"])
 
 
 class _CatalogReader(DataSourceReader):
@@ -126,13 +167,42 @@ class _CatalogReader(DataSourceReader):
                 yield from ((ordinal, *entry) for ordinal, entry in enumerate(group.tables()))
             elif self.relation == "metadata":
                 yield from ((table, *group.metadata(table).values()) for table in partition.value)
+            elif self.relation == "generations":
+                yield from (row for table in partition.value for row in _generations(group, table))
             else:
                 for table in partition.value:
                     for ordinal, c in enumerate(group.columns(table)):
                         yield table, ordinal, c.name, c.declared_type, c.type, c.nullable, c.is_fallback
 
 
-def _scan_schema(group: TableGroup, table: str, columns: list[DeclaredColumn]) -> T.StructType:
+def _generations(group: TableGroup, table: str) -> Iterator[tuple]:
+    for generation, published_at in group.history(table):
+        then = group.at(generation)
+        columns, n_bytes = then.columns(table), sum(group.parts(table, generation).values())
+        declared = [c.name for c in columns], [c.type for c in columns], then.metadata(table)["primary_keys"]
+        yield table, generation, published_at, *declared, n_bytes
+
+
+def _names(options: Mapping[str, str], option: str) -> list[str] | None:
+    return json.loads(options.get(option, "null"))
+
+
+def _listed(names: Iterable[str] | None) -> str | None:
+    return None if names is None else json.dumps(list(names))
+
+
+def _fingerprint(schema: T.StructType) -> str:
+    return hashlib.sha256(schema.json().encode()).hexdigest()[:32]
+
+
+def _scan_schema(
+    group: TableGroup, table: str, columns: list[DeclaredColumn], selected: Sequence[str] | None
+) -> T.StructType:
+    if selected is not None:
+        by_name = {column.name: column for column in columns}
+        if unknown := [name for name in selected if name not in by_name]:
+            raise SourceError(f"table {table!r} declares none of the columns {unknown}")
+        columns = [by_name[name] for name in selected]
     if not columns or len({column.name.lower() for column in columns}) < len(columns):
         raise SourceError(f"table {table!r} declares no columns, or one name twice")
     schema = spark_schema(columns)
@@ -151,12 +221,14 @@ class SnapshotSource(DataSource):
         if relation in CATALOG_SCHEMAS:
             return CATALOG_SCHEMAS[relation]
         table = self.options["table"]
-        schema = _scan_schema(group, table, group.columns(table))
+        generation = group.generation(table)
+        schema = _scan_schema(group, table, group.at(generation).columns(table), _names(self.options, "select"))
+        self.options.update({_FINGERPRINT: _fingerprint(schema), _FIRST_GENERATION: str(generation)})
         return schema.add(SNAPSHOT_ID, T.LongType(), False) if relation == "snapshots" else schema
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
         if (relation := self._relation()) in CATALOG_SCHEMAS:
-            return _CatalogReader(self._group(), relation, json.loads(self.options.get("tables", "null")))
+            return _CatalogReader(self._group(), relation, _names(self.options, "tables"))
         return _TableReader(self._group(), self.options, schema)
 
     def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
@@ -205,22 +277,33 @@ def table_schema(spark: SparkSession, options: Mapping[str, Any], table: str) ->
 
 
 def snapshot_scan(
-    spark: SparkSession, options: Mapping[str, Any], table: str, columns: Declarations | None = None
+    spark: SparkSession,
+    options: Mapping[str, Any],
+    table: str,
+    columns: Declarations | None = None,
+    select: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One table under its declared schema. Every query on it is a fresh, full read.
+    """One table under its declared schema, or under your own ``columns``. Every query on it is a fresh, full read.
 
-    Spark does not tell a Python source which columns a query uses. To have only some converted, or if you have the
-    declarations already, pass them as ``columns``.
+    ``select`` names the columns to read; the others are not decoded. Should a folder come to declare other columns,
+    queries fail with SchemaChanged rather than show new rows under the old schema.
     """
     group = open_group(spark, options)
-    schema = _scan_schema(group, table, group.columns(table) if columns is None else declare_all(columns))
+    schema = _scan_schema(group, table, group.columns(table) if columns is None else declare_all(columns), select)
+    followed = {_FINGERPRINT: _fingerprint(schema), "select": _listed(select)} if columns is None else {}
     reader = spark.read.format(FORMAT).schema(schema)
-    return reader.options(**_options(spark, options, relation="rows", table=table)).load()
+    return reader.options(**_options(spark, options, relation="rows", table=table, **followed)).load()
 
 
-def snapshot_stream(spark: SparkSession, options: Mapping[str, Any], table: str) -> DataFrame:
-    """One table as a stream whose every micro-batch is a whole snapshot, tagged with ``_snapshot_id``."""
-    return spark.readStream.options(**_options(spark, options, relation="snapshots", table=table)).format(FORMAT).load()
+def snapshot_stream(
+    spark: SparkSession, options: Mapping[str, Any], table: str, select: Sequence[str] | None = None
+) -> DataFrame:
+    """One table as a stream whose every micro-batch is a whole snapshot, tagged with ``_snapshot_id``.
+
+    It stops with SchemaChanged when the source changes the columns that it reads.
+    """
+    chosen = _options(spark, options, relation="snapshots", table=table, select=_listed(select))
+    return spark.readStream.options(**chosen).format(FORMAT).load()
 
 
 def catalog_tables(spark: SparkSession, options: Mapping[str, Any]) -> DataFrame:
@@ -230,12 +313,19 @@ def catalog_tables(spark: SparkSession, options: Mapping[str, Any]) -> DataFrame
 
 def catalog_columns(spark: SparkSession, options: Mapping[str, Any], tables: Iterable[str] | None = None) -> DataFrame:
     """The declared columns of the named tables, or of all."""
-    return _load(spark, options, relation="columns", tables=None if tables is None else json.dumps(list(tables)))
+    return _load(spark, options, relation="columns", tables=_listed(tables))
 
 
 def catalog_metadata(spark: SparkSession, options: Mapping[str, Any], tables: Iterable[str] | None = None) -> DataFrame:
     """The keys and ingestion properties of the named tables, or of all."""
-    return _load(spark, options, relation="metadata", tables=None if tables is None else json.dumps(list(tables)))
+    return _load(spark, options, relation="metadata", tables=_listed(tables))
+
+
+def catalog_generations(
+    spark: SparkSession, options: Mapping[str, Any], tables: Iterable[str] | None = None
+) -> DataFrame:
+    """The finished generations of a folder's named tables, or of all, each with its own columns and key."""
+    return _load(spark, options, relation="generations", tables=_listed(tables))
 
 
 def delete_feed(spark: SparkSession, schema: T.StructType | str, offset: Any = None) -> DataFrame:

@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from snapdock.functions.types import DeclaredColumn, declare
 from snapdock.sources.conform import plain
 from snapdock.sources.connection import Connection, SourceError, flag
 from snapdock.sources.ipc import DECODING_ERRORS, ArrowStream
+from snapdock.sources.ipc_index import Segment, SegmentFile, segments
 from snapdock.sources.render import fit
 from snapdock.sources.transport import Service, SessionFactory, SnapshotFolder, open_transport
 
@@ -36,16 +38,34 @@ def _has_text(entry: Any, member: str) -> bool:
     return isinstance(entry, dict) and isinstance(entry.get(member), str)
 
 
+def _moment(value: datetime | str) -> datetime:
+    """A datetime or its ISO text. One without a zone is UTC."""
+    moment = datetime.fromisoformat(str(value))
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 class TableGroup:
-    """Holds only options, so it can be sent to tasks. Nothing is cached: every call asks the source again."""
+    """Holds only options, so it can be sent to tasks. Nothing is cached: every call asks the source again.
+
+    A folder shows each table's newest generation, unless the option ``generation`` or ``as_of`` asks for another.
+    """
 
     def __init__(self, options: Mapping[str, Any], new_session: SessionFactory | None = None):
         self.connection = Connection.from_options(options)
         self.relax_nullability = flag(options.get("relax_nullability"), default=False)
-        self.require_end_marker = flag(options.get("require_end_marker"), default=True)
         self.refresh_interval = float(options.get("refresh_interval", DEFAULT_REFRESH_INTERVAL))
         self._new_session = new_session
         self._open_transport: Service | SnapshotFolder | None = None
+        self._generation = None if options.get("generation") is None else int(options["generation"])
+        self._as_of = None if options.get("as_of") is None else _moment(options["as_of"])
+        if (self._generation is not None or self._as_of) and not self.connection.is_folder:
+            raise ValueError("a service keeps no earlier snapshots, so 'generation' and 'as_of' need a folder")
+
+    def at(self, generation: int) -> TableGroup:
+        """The group held at one generation, so that documents and rows agree even while a newer one is published."""
+        group = copy.copy(self)
+        group._generation = generation
+        return group
 
     @contextmanager
     def connected(self) -> Iterator[TableGroup]:
@@ -92,25 +112,36 @@ class TableGroup:
         )
 
     def generation(self, table: str) -> int:
+        if (chosen := self._chosen_generation(table)) is not None:
+            return chosen
         with self._transport() as transport:
             return transport.generation(table)
 
+    def history(self, table: str) -> Iterator[tuple[int, datetime]]:
+        with self._transport() as transport:
+            yield from transport.history(table)
+
     def parts(self, table: str, generation: int) -> dict[str, int]:
         with self._transport() as transport:
             return transport.parts(table, generation)
 
+    def segments(self, table: str, generation: int, part: str, segment_bytes: int) -> list[Segment]:
+        """A file of a folder in ranges that different tasks can read."""
+        with self._transport() as transport, transport.open(table, generation, part) as file:
+            return list(segments(file, segment_bytes))
+
     def batches(
-        self, table: str, generation: int, part: str, columns: list[DeclaredColumn]
+        self, table: str, generation: int, part: str, columns: list[DeclaredColumn], segment: Segment | None = None
     ) -> Iterator[pa.RecordBatch]:
-        """One part of a snapshot under the declared columns, holding one batch at a time."""
+        """One part of a snapshot, or a segment of it, holding one batch at a time. Only ``columns`` are decoded."""
         with self._transport() as transport, transport.open(table, generation, part) as source:
-            stream = ArrowStream(source)
+            stream = ArrowStream(SegmentFile(source, segment) if segment else source, [c.name for c in columns])
             try:
                 for batch in stream:
                     yield self._conformed(table, batch, columns)
             except DECODING_ERRORS as error:
                 raise SourceError(f"{part} of table {table!r} is cut off or is no Arrow stream: {error}") from None
-        if stream.is_unterminated and self.require_end_marker:
+        if stream.is_unterminated and self.connection.require_end_marker:
             raise SourceError(f"{part} of table {table!r} is cut off: it ends without the end-of-stream marker")
 
     def _conformed(self, table: str, batch: pa.RecordBatch, columns: list[DeclaredColumn]) -> pa.RecordBatch:
@@ -125,6 +156,14 @@ class TableGroup:
             arrays.append(fitted)
         return pa.record_batch(arrays, names=[column.name for column in columns])
 
+    def _chosen_generation(self, table: str) -> int | None:
+        if self._generation is not None or self._as_of is None:
+            return self._generation
+        for generation, published_at in self.history(table):
+            if published_at <= self._as_of:
+                return generation
+        raise SourceError(f"table {table!r} had no snapshot yet at {self._as_of.isoformat()}")
+
     def _transport(self) -> AbstractContextManager[Service | SnapshotFolder]:
         if self._open_transport is not None:
             return nullcontext(self._open_transport)
@@ -132,7 +171,7 @@ class TableGroup:
 
     def _document(self, endpoint: str, table: str | None = None) -> dict[str, Any]:
         with self._transport() as transport:
-            body = transport.document(endpoint, table)
+            body = transport.document(endpoint, table, None if table is None else self._chosen_generation(table))
         try:
             document = json.loads(body)
         except ValueError:

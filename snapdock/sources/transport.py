@@ -1,25 +1,32 @@
 """Opening the documents and payloads of a table group, at a remote service or in a snapshot folder.
 
 A service answers ``GET <base_url><api_path>/tables`` and ``.../tables/<name>/schema``, ``/metadata`` and ``/read``.
-A folder holds the same documents, and each snapshot as a numbered generation of Arrow stream files::
+A folder holds each snapshot as a numbered generation of the same documents and of Arrow stream files::
 
     tables.json
-    tables/<name>/schema.json
-    tables/<name>/metadata.json
+    tables/<name>/<generation>/schema.json
+    tables/<name>/<generation>/metadata.json
     tables/<name>/<generation>/part-*.arrows
     tables/<name>/<generation>/_SUCCESS
+
+The marker makes a generation's documents and rows count, all at once. A generation without documents of its own has
+those in ``tables/<name>``.
 """
 
 from __future__ import annotations
 
 import json
+import random
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from datetime import datetime
+from email.utils import mktime_tz, parsedate_tz
 from fnmatch import fnmatchcase
-from typing import BinaryIO
+from typing import Any, BinaryIO
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 import requests
 import urllib3
 
@@ -27,6 +34,8 @@ from snapdock.functions.names import UNREQUESTABLE_NAMES
 from snapdock.sources.connection import (
     DOCUMENT_MEDIA_TYPE,
     ERROR_DETAIL_LENGTH,
+    MAX_RETRY_PAUSE,
+    PASSING_STATUSES,
     PAYLOAD_MEDIA_TYPE,
     REFUSED_HINT,
     REFUSED_STATUS,
@@ -41,6 +50,8 @@ PART_PATTERN = "part-*.arrows"
 
 SessionFactory = Callable[[], requests.Session]
 
+_PASSING_ERRORS = (requests.ConnectionError, requests.Timeout, requests.exceptions.ChunkedEncodingError)
+
 
 def path_segment(table: str) -> str:
     """A table name as one segment of a URL or a file path."""
@@ -49,19 +60,31 @@ def path_segment(table: str) -> str:
     return quote(table, safe="")
 
 
+def retry_pause(attempt: int, backoff: float, retry_after: str | None = None) -> float:
+    """Seconds to wait after a failed attempt: doubling each time, with jitter, and no less than the service asks."""
+    asked, moment = (retry_after or "").strip(), parsedate_tz(retry_after)
+    at_least = mktime_tz(moment) - time.time() if moment else float(asked) if asked.isdecimal() else 0.0
+    return min(MAX_RETRY_PAUSE, max(at_least, backoff * 2 ** min(attempt - 1, 30) * random.uniform(0.5, 1)))
+
+
 class Service:
     """A table group behind HTTP. Its reads are live: each one is a new snapshot, in one piece."""
 
     def __init__(self, connection: Connection, new_session: SessionFactory | None = None):
-        self.connection = connection
+        self.connection, self.n_attempts = connection, 0
         self._session = (new_session or requests.Session)()
 
     def close(self) -> None:
         self._session.close()
 
     @contextmanager
-    def request(self, endpoint: str, table: str | None = None) -> Iterator[requests.Response]:
-        """The streamed response, whatever its status. Failures on the wire, also in mid-body, raise SourceError."""
+    def request(
+        self, endpoint: str, table: str | None, receive: Callable[[requests.Response], Any]
+    ) -> Iterator[Any]:
+        """What ``receive`` makes of the streamed response. Failures on the wire, also in mid-body, raise SourceError.
+
+        Trouble that may pass is met with up to ``max_attempts`` requests, as long as ``receive`` has not returned.
+        """
         connection = self.connection
         route = ["tables"] if table is None else ["tables", path_segment(table), endpoint]
         url = "/".join(filter(None, [connection.base_url, connection.api_path.strip("/"), *route]))
@@ -69,19 +92,21 @@ class Service:
             "Accept": PAYLOAD_MEDIA_TYPE if endpoint == "read" else DOCUMENT_MEDIA_TYPE,
             "User-Agent": f"snapdock/{__version__}",
         }
+        # Passed with the request, these cannot be overridden by a .netrc file or a CA bundle variable.
+        settings = dict(headers=headers, auth=self._authorize, verify=connection.verify_ssl, stream=True)
         timeout = (connection.connect_timeout, connection.read_timeout)
         try:
-            # Passed with the request, these cannot be overridden by a .netrc file or a CA bundle variable.
-            with self._session.get(
-                url, headers=headers, auth=self._authorize, verify=connection.verify_ssl, timeout=timeout, stream=True
-            ) as response:
-                yield response
+            with ExitStack() as stack:
+                yield self._retried(lambda: self._session.get(url, timeout=timeout, **settings), receive, stack)
         except (requests.RequestException, urllib3.exceptions.HTTPError, UnicodeError) as error:
             raise SourceError(connection.hide_token(f"no complete response from {url}: {error}")) from None
 
-    def document(self, endpoint: str, table: str | None = None) -> bytes:
-        with self.request(endpoint, table) as response:
-            return self._answered(response).content
+    def document(self, endpoint: str, table: str | None = None, generation: int | None = None) -> bytes:
+        with self.request(endpoint, table, lambda response: self._answered(response).content) as body:
+            return body
+
+    def history(self, table: str) -> Iterator[tuple[int, datetime]]:
+        raise SourceError("a service keeps no earlier snapshots")
 
     def generation(self, table: str) -> int:
         """A service has no versions: every moment has a snapshot of its own, named by its microsecond."""
@@ -92,11 +117,24 @@ class Service:
 
     @contextmanager
     def open(self, table: str, generation: int, part: str) -> Iterator[BinaryIO]:
-        with self.request("read", table) as response:
-            body = self._answered(response).raw
+        with self.request("read", table, lambda response: self._answered(response).raw) as body:
             body.decode_content = True
             yield body
 
+    def _retried(self, send: Callable[[], requests.Response], receive: Callable, stack: ExitStack) -> Any:
+        for attempt in range(1, self.connection.max_attempts + 1):
+            self.n_attempts, is_last, retry_after = attempt, attempt == self.connection.max_attempts, None
+            try:
+                response = stack.enter_context(send())
+                if is_last or response.status_code not in PASSING_STATUSES:
+                    return receive(response)
+                retry_after = response.headers.get("Retry-After")
+            except _PASSING_ERRORS as error:
+                if is_last or isinstance(error, requests.exceptions.SSLError):
+                    raise
+            stack.close()
+            time.sleep(retry_pause(attempt, self.connection.retry_backoff, retry_after))
+
     def _authorize(self, request: requests.PreparedRequest) -> requests.PreparedRequest:
         token = self.connection.token
         if not (token.isascii() and token.isprintable()):
@@ -121,23 +159,36 @@ class SnapshotFolder:
     def close(self) -> None:
         """A folder holds nothing open."""
 
-    def document(self, endpoint: str, table: str | None = None) -> bytes:
-        folder = self._root if table is None else table_folder(self._root, table)
+    def document(self, endpoint: str, table: str | None = None, generation: int | None = None) -> bytes:
+        """The listing, or a document of one generation of a table: by default, of the newest."""
+        name, folder = f"{endpoint}.json", self._root
+        if table is not None:
+            folder = table_folder(self._root, table)
+            generation = next(self._newest_first(table), None) if generation is None else generation
+            if generation is not None and (own := self._finished(table, generation)).has(name):
+                folder = own
         try:
-            return folder.read_bytes(f"{endpoint}.json")
+            return folder.read_bytes(name)
         except OSError as error:
-            raise SourceError(f"cannot read {endpoint}.json in {folder.location}: {error}") from None
+            raise SourceError(f"cannot read {name} in {folder.location}: {error}") from None
 
     def generation(self, table: str) -> int:
-        folder = table_folder(self._root, table)
-        for generation in sorted(generations(folder), reverse=True):
-            if (folder / str(generation)).has(FINISHED_MARKER):
-                return generation
-        raise SourceError(f"table {table!r} has no finished snapshot in {folder.location}")
+        for generation in self._newest_first(table):
+            return generation
+        raise SourceError(f"table {table!r} has no finished snapshot in {table_folder(self._root, table).location}")
+
+    def history(self, table: str) -> Iterator[tuple[int, datetime]]:
+        """The finished generations, newest first, with when each was published: as its marker says, or was written."""
+        for generation in self._newest_first(table):
+            folder = table_folder(self._root, table) / str(generation)
+            if stated := json.loads(folder.read_bytes(FINISHED_MARKER) or "{}").get("published_at"):
+                yield generation, datetime.fromisoformat(stated)
+            else:
+                yield generation, folder.files.get_file_info((folder / FINISHED_MARKER).path).mtime
 
     def parts(self, table: str, generation: int) -> dict[str, int]:
         """File sizes by name. A marker that lists the parts rules out the leftovers of lost tasks."""
-        folder = table_folder(self._root, table) / str(generation)
+        folder = self._finished(table, generation)
         sizes = {name: size for name, size in folder.sizes().items() if fnmatchcase(name, PART_PATTERN)}
         marker = folder.read_bytes(FINISHED_MARKER)
         listed = json.loads(marker)["parts"] if marker else sizes
@@ -146,9 +197,19 @@ class SnapshotFolder:
                 raise SourceError(f"part {name} of table {table!r} is missing, cut off or changed")
         return listed
 
-    def open(self, table: str, generation: int, part: str) -> BinaryIO:
+    def open(self, table: str, generation: int, part: str) -> pa.NativeFile:
         return (table_folder(self._root, table) / str(generation)).open(part)
 
+    def _finished(self, table: str, generation: int) -> Folder:
+        folder = table_folder(self._root, table) / str(generation)
+        if not folder.has(FINISHED_MARKER):
+            raise SourceError(f"table {table!r} has no finished generation {generation}")
+        return folder
+
+    def _newest_first(self, table: str) -> Iterator[int]:
+        folder = table_folder(self._root, table)
+        return (n for n in sorted(generations(folder), reverse=True) if (folder / str(n)).has(FINISHED_MARKER))
+
 
 def table_folder(root: Folder, table: str) -> Folder:
     return root / "tables" / path_segment(table)

@@ -72,10 +72,33 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Readers see the whole document or none of it."""
-        draft = f".{unique_name()}.draft"
-        with self.make().create(draft) as file:
+        self.files.move(self._draft(document), f"{self.path}/{name}")
+
+    def create_json(self, name: str, document: Any) -> bool:
+        """Like :meth:`write_json`, but false if the name is taken. Of several writers at once, one succeeds.
+
+        That rests on a hard link, or on a rename that refuses to overwrite, as HDFS's does. An object store has
+        neither, and there only an earlier writer is noticed.
+        """
+        if self.has(name):
+            return False
+        draft, is_local = self._draft(document), isinstance(self.files, fs.LocalFileSystem)
+        try:
+            (os.link if is_local else self.files.move)(draft, f"{self.path}/{name}")
+        except OSError:
+            if not self.has(name):
+                raise
+            self.files.delete_file(draft)
+            return False
+        if is_local:
+            self.files.delete_file(draft)
+        return True
+
+    def _draft(self, document: Any) -> str:
+        name = f".{unique_name()}.draft"
+        with self.make().create(name) as file:
             file.write(json.dumps(document).encode())
-        self.files.move(f"{self.path}/{draft}", f"{self.path}/{name}")
+        return f"{self.path}/{name}"
 
 
 def open_file(location: str) -> pa.NativeFile:

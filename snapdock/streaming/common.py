@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from snapdock.operators.responses import once
+from snapdock.session import require_settings
 from snapdock.sinks.warehouse import Table, Warehouse
 
 
 def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     """Process everything that has arrived since the stream ``name`` last ran on this warehouse."""
-    query = writer.option("checkpointLocation", warehouse.checkpoint(name)).trigger(availableNow=True).start()
-    try:
+    with running(writer.trigger(availableNow=True), warehouse, name) as query:
         query.awaitTermination()
+
+
+@contextmanager
+def running(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> Iterator[StreamingQuery]:
+    """The stream ``name``, continued from its checkpoint in the warehouse and stopped on the way out."""
+    require_settings(warehouse.spark)
+    query = writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
+    try:
+        yield query
     finally:
         query.stop()
 
@@ -41,11 +51,25 @@ def first_deliveries(batch: DataFrame, batch_id: int, target: Table) -> DataFram
     of which a batch reads only the range of its own ids, and the stream has no state at all.
     """
     seen = target.warehouse.table(f"{target.name}_seen")
-    responses = once(batch)
-    if seen.exists():
-        low, high = batch.selectExpr("min(fetch_id)", "max(fetch_id)").first()
-        earlier = seen.read().where(F.col("fetch_id").between(low, high) & (F.col("batch_id") != batch_id))
-        responses = responses.join(earlier, "fetch_id", "left_anti")
-    if seen.properties().get("batch_id") != batch_id:
-        seen.append(responses.selectExpr("fetch_id", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+    responses = once(not_noted(batch, batch_id, seen))
+    note(responses, batch_id, seen)
     return responses
+
+
+def not_noted(batch: DataFrame, batch_id: int, noted: Table) -> DataFrame:
+    """The rows of a batch whose ``fetch_id`` no other batch has put into ``noted``."""
+    if not noted.exists():
+        return batch
+    earlier = noted.read().where(in_range_of(batch, "fetch_id") & (F.col("batch_id") != batch_id))
+    return batch.join(earlier, "fetch_id", "left_anti")
+
+
+def note(responses: DataFrame, batch_id: int, noted: Table) -> None:
+    if noted.properties().get("batch_id") != batch_id:
+        noted.append(responses.selectExpr("fetch_id", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+
+
+def in_range_of(batch: DataFrame, column: str) -> Column:
+    """A literal filter from the batch's least to its greatest value, with which a scan skips older files."""
+    bounds = batch.agg(F.min(column), F.max(column)).toArrow()
+    return F.col(column).between(*(bound[0].as_py() for bound in bounds.columns))

@@ -23,7 +23,7 @@ from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import REFUSED_STATUS
 from snapdock.sources.tables import spread, stream_table
 from snapdock.storage import materialize
-from snapdock.streaming.common import drain_into, first_deliveries
+from snapdock.streaming.common import drain_into, first_deliveries, in_range_of
 
 ARCHIVED_CUSTOMER_COLUMNS = [
     ("Id", "long"),
@@ -100,7 +100,10 @@ def stream_read_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse
     ]
 
     def count(batch: DataFrame, _: int) -> None:
-        touched = outcomes.add_missing(once(batch), ["fetch_id"]).read().join(batch, "hour_start", "left_semi")
+        is_near, unseen = in_range_of(batch, "hour_start"), once(batch)
+        if outcomes.exists():
+            unseen = unseen.join(outcomes.read().where(is_near), "fetch_id", "left_anti")
+        touched = outcomes.append(unseen).read().where(is_near).join(batch, "hour_start", "left_semi")
         table.update(touched.groupBy("hour_start").agg(*figures), ["hour_start"])
 
     drain_into(table, reads, count)

@@ -3,6 +3,7 @@
 import io
 import json
 import sys
+import time
 from pathlib import Path
 from urllib.parse import quote
 
@@ -20,16 +21,20 @@ OPTIONS = {"base_url": BASE_URL, "token": TOKEN}
 class StubService(requests.adapters.BaseAdapter):
     """Answers from files and notes each request in a file, so that tests and Spark tasks see the same service."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, delay=0):
         super().__init__()
-        self.folder = Path(folder)
+        self.folder, self.delay = Path(folder), delay
 
     def __reduce__(self):
-        return StubService, (self.folder,)
+        return StubService, (self.folder, self.delay)
 
     def serve(self, path, body, status=200, headers=None):
         body = body if isinstance(body, bytes) else json.dumps(body).encode()
-        self._file(f"{BASE_URL}/api/{path}").write_bytes(json.dumps([status, headers]).encode() + b"\n" + body)
+        self._store(self._file(f"{BASE_URL}/api/{path}"), body, status, headers)
+
+    def fail_first(self, path, status, body=b"", headers=None):
+        """Give one request this answer, after any that were queued before and ahead of the usual one."""
+        self._store(self._file(f"{BASE_URL}/api/{path}.once-{time.time_ns()}"), body, status, headers)
 
     def serve_table(self, name, columns, payload, **metadata):
         path = f"tables/{quote(name, safe='')}"
@@ -50,12 +55,17 @@ class StubService(requests.adapters.BaseAdapter):
         return session
 
     def send(self, request, timeout=None, verify=True, **_):
+        noted = dict(url=request.url, timeout=timeout, verify=bool(verify), began=time.time(), **request.headers)
+        time.sleep(self.delay)
         with open(self.folder / "requests.log", "a") as log:
-            log.write(json.dumps(dict(url=request.url, timeout=timeout, verify=bool(verify), **request.headers)) + "\n")
-        file = self._file(request.url)
+            log.write(json.dumps(noted | {"ended": time.time()}) + "\n")
+        usual = self._file(request.url)
+        file = min(self.folder.glob(f"{usual.name}.once-*"), default=usual)
         is_allowed = file.exists() and request.headers.get("Authorization") == f"Bearer {TOKEN}"
         head, _, body = (file.read_bytes() if is_allowed else b"[404, null]\n").partition(b"\n")
         status, headers = json.loads(head)
+        if file != usual:
+            file.unlink()
         if status is None:
             raise requests.ConnectionError(f"the line is down for {request.headers['Authorization']}")
         response = requests.Response()
@@ -67,5 +77,10 @@ class StubService(requests.adapters.BaseAdapter):
     def close(self):
         pass
 
+    def _store(self, file, body, status, headers):
+        draft = self.folder / "draft"
+        draft.write_bytes(json.dumps([status, headers]).encode() + b"\n" + body)
+        draft.replace(file)
+
     def _file(self, url):
         return self.folder / quote(url, safe="")

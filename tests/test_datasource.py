@@ -1,6 +1,7 @@
 """The ``snapshot`` data source, on a service and on snapshot folders. Damaged files are made up for the tests."""
 
 import json
+import random
 import time
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdock.operators.declarations import check_not_null
-from snapdock.operators.responses import parse_metadata
+from snapdock.operators.responses import parse_listings, parse_metadata, parse_schemas
 from snapdock.plans.ingestion.source import IngestionError, ingest_and_measure, ingest_source
 from snapdock.plans.payloads.scans import balance_by_segment
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sources import datasource
 from snapdock.sources.connection import SourceError
 from snapdock.sources.group import TableGroup
-from snapdock.streaming.snapshots import refresh_from_source
+from snapdock.streaming.source import refresh_from_source
 from tests.helpers import arrow_stream, assert_same_rows, rows_of
 from tests.stub_service import BASE_URL, OPTIONS, TOKEN
 
@@ -252,3 +253,41 @@ def test_the_data_source_and_the_bulk_parser_read_keys_alike(spark, connected):
     expected = list(zip(map(str, range(8)), [[], None, [], ["a", "a"], None, None, None, None]))
     for found in (live, parsed):
         assert_same_rows(found.select("table_name", "primary_keys"), expected)
+
+
+def test_the_data_source_and_the_bulk_parser_let_the_last_of_a_repeated_member_count(spark, service):
+    draw = random.Random(3)
+
+    def members(**choices):
+        written = [(name, draw.choice(values)) for name, values in choices.items() for _ in range(draw.randint(1, 3))]
+        # An escaped letter names the same member.
+        spelt = [(draw.choice([name, f"\\u{ord(name[0]):04x}{name[1:]}"]), value) for name, value in written]
+        return "{" + ", ".join(f'"{name}": {value}' for name, value in draw.sample(spelt, len(spelt))) + "}"
+
+    def document():
+        texts, flags = ['"a"', '"long"', '"b"', '"date"', "7"], ["true", "false", "null", "{}", '{"k": 1, "k": 0}']
+        entry = dict(table=texts, name=texts, type=texts, ingestion_type=texts, nullable=flags)
+        lists = [f"[{members(**entry)}, {members(**entry)}]", f"[{members(**entry)}]", "null"]
+        keys, nested = ['["a"]', '["b", "a"]', "null"], [members(k=flags)]
+        return members(tables=lists, columns=lists, primary_keys=keys, supports_deletes=flags, x=nested)
+
+    def live(read):
+        try:
+            return read()
+        except SourceError:
+            return None
+
+    group, bodies, expected = TableGroup(OPTIONS, service.session), [document() for _ in range(60)], ([], [], [])
+    for body in bodies:
+        for path in ("tables", "tables/t/schema", "tables/t/metadata"):
+            service.serve(path, body.encode())
+        expected[0].append((body, live(group.tables)))
+        expected[1].append((body, live(lambda: group.columns("t"))))
+        expected[2].append((body, *(group.metadata("t")[name] for name in ("primary_keys", "supports_deletes"))))
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    logged = foreign.createDataFrame([(200, body) for body in bodies], "http_status int, body string")
+    assert_same_rows(parse_listings(logged).select("body", "tables"), expected[0])
+    assert_same_rows(parse_schemas(logged).select("body", "columns"), expected[1])
+    assert_same_rows(parse_metadata(logged).select("body", "primary_keys", "supports_deletes"), expected[2])
+    assert all(sum(bool(row[1]) for row in rows) > 15 for rows in expected)
