@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdock.functions.time import utc_hour
+from snapdock.functions.time import MICROS_PER_HOUR, utc_hour
 from snapdock.operators.responses import request_order
 
 
@@ -47,6 +47,36 @@ def with_previous(
     return rows.withColumn("previous", F.get("history", 0)).drop("history")
 
 
+def with_position(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each response's ``position`` among those of its key, from 1, and ``next_requested_at``, null for the last."""
+    hourly, across_hours = _by_hour(responses), Window.partitionBy(*keys).orderBy("_hour")
+    hours = hourly.groupBy(*keys, "_hour").agg(F.count("*").alias("_before"), F.min("requested_at").alias("_next"))
+    edges = hours.withColumns(
+        {"_before": F.sum("_before").over(across_hours) - F.col("_before"), "_next": F.lead("_next").over(across_hours)}
+    )
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy("requested_at", "fetch_id")
+    placed = {
+        "position": F.col("_before") + F.row_number().over(in_hour),
+        "next_requested_at": F.coalesce(F.lead("requested_at").over(in_hour), "_next"),
+    }
+    return hourly.join(edges, [*keys, "_hour"]).withColumns(placed).drop("_hour", "_before", "_next")
+
+
+def open_counts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the periods from ``start`` to ``stop`` in which ``n_open`` of its spans, at least one, are open.
+
+    Spans run from ``start`` up to a later ``stop``, in microseconds. They are cut at full hours, which leaves nothing
+    to stitch: every hour begins and ends with none open.
+    """
+    first_hour = f"start - pmod(start, {MICROS_PER_HOUR})"
+    hourly = spans.withColumn("_hour", F.expr(f"explode(sequence({first_hour}, stop - 1, {MICROS_PER_HOUR}))"))
+    edges = f"stack(2, greatest(start, _hour), 1, least(stop, _hour + {MICROS_PER_HOUR}), -1) AS (start, _step)"
+    steps = hourly.selectExpr(*keys, "_hour", edges).groupBy(*keys, "_hour", "start").agg(F.sum("_step").alias("_step"))
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy("start")
+    swept = [F.lead("start").over(in_hour).alias("stop"), F.sum("_step").over(in_hour).alias("n_open")]
+    return steps.select(*keys, "start", *swept).where("n_open > 0")
+
+
 def failure_runs(responses: DataFrame, keys: Sequence[str], succeeded: Column) -> DataFrame:
     """One row per unbroken run of failures, with ``n_failed`` and three ``(requested_at, fetch_id)`` structs.
 
