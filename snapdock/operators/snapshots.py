@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.declarations import has_null
+from snapdock.sinks.buckets import Buckets
 from snapdock.sources.tables import read_table
 
 # So many snapshots are compared side by side in one group. A longer backlog has several groups per key.
@@ -174,33 +175,35 @@ def merge_snapshots(
     key: Sequence[str],
     values: Sequence[str],
     log: SnapshotLog,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The rows that change in a keyed table when the snapshots after ``applied_id`` are merged into it.
 
     A key keeps its last values. It is ``deleted_in`` the first complete snapshot that no longer has it. Until then
-    its ``last_snapshot_id`` is null, so that a row which merely stays does not have to be written again.
+    its ``last_snapshot_id`` is null, so that a row which merely stays does not have to be written again. If the table
+    lies in ``buckets`` by the key, only the new snapshots are shuffled.
     """
-    pending, columns = log.since(applied_id), [*values, "first_snapshot_id", "last_snapshot_id", "deleted_in"]
-    seen = ["snapshot_id AS first_snapshot_id", "snapshot_id AS seen_in"]
-    candidates = log.after(applied_id).rows(rows).where(~has_null(key)).selectExpr(*key, *values, *seen, "row_id")
-    stored = [F.max("was_stored").alias("was_stored")] if merged is not None else []
-    if merged is not None:
-        seen_in = F.coalesce("last_snapshot_id", F.lit(applied_id)).alias("seen_in")
-        held = merged.select(*key, *values, "first_snapshot_id", seen_in, F.struct(*columns).alias("was_stored"))
-        candidates = candidates.unionByName(held, allowMissingColumns=True)
-    latest = candidates.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.struct("seen_in", "row_id")).alias("latest"),
-        F.min("first_snapshot_id").alias("first_snapshot_id"),
-        F.max("seen_in").alias("seen_in"),
-        *stored,
+    keyed = log.after(applied_id).rows(rows).where(~has_null(key))
+    arrived = keyed.groupBy(*key).agg(
+        F.max_by(F.struct(*values), F.struct("snapshot_id", "row_id")).alias("latest"),
+        F.min("snapshot_id").alias("first_snapshot_id"),
+        F.max("snapshot_id").alias("seen_in"),
     )
-    next_ids = pending.calendar().selectExpr("snapshot_id AS seen_in", "next_id AS deleted_in")
-    marked = latest.join(next_ids, "seen_in", "left").select("*", "latest.*")
-    marked = marked.withColumn("last_snapshot_id", F.when(F.col("deleted_in").isNotNull(), F.col("seen_in")))
+    pending = log.since(applied_id)
     if merged is not None:
-        stays_deleted = F.col("seen_in").eqNullSafe(F.col("was_stored.last_snapshot_id"))
-        marked = marked.where(~stays_deleted & ~F.struct(*columns).eqNullSafe(F.col("was_stored")))
-    return marked.select(*key, *columns)
+        stored = F.struct(F.struct(*values).alias("latest"), "first_snapshot_id", "deleted_in").alias("stored")
+        both = merged.select(*key, stored).join(buckets.align(arrived) if buckets else arrived, list(key), "full")
+        was_live = F.expr("stored IS NOT NULL AND stored.deleted_in IS NULL")
+        is_same = F.expr("latest <=> stored.latest") & F.col("seen_in").eqNullSafe(pending.last_id)
+        arrived = both.where(F.when(was_live, ~is_same).otherwise(F.col("seen_in").isNotNull())).select(
+            *key,
+            F.coalesce("latest", "stored.latest").alias("latest"),
+            F.coalesce("stored.first_snapshot_id", "first_snapshot_id").alias("first_snapshot_id"),
+            F.coalesce("seen_in", F.lit(applied_id)).alias("seen_in"),
+        )
+    next_ids = pending.calendar().selectExpr("snapshot_id AS seen_in", "next_id AS deleted_in")
+    ends = "if(deleted_in IS NULL, null, seen_in) AS last_snapshot_id", "deleted_in"
+    return arrived.join(next_ids, "seen_in", "left").selectExpr(*key, "latest.*", "first_snapshot_id", *ends)
 
 
 def extend_history(

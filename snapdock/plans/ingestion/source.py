@@ -52,7 +52,10 @@ class IngestionError(RuntimeError):
 
 
 def land_snapshot(rows: DataFrame, target: Table, **properties: Any) -> int:
-    """Make ``target`` and its catalog name hold exactly ``rows``, and return how many there are."""
+    """Make ``target`` and its catalog name hold exactly ``rows``, and return how many there are.
+
+    Land in ``target.bucketed_by(keys)`` to have later joins and merges on those keys leave the rows in place.
+    """
     return _land_counting(rows, target, properties)["n_rows"]
 
 
@@ -71,20 +74,27 @@ def ingest_source(
     targets: Mapping[str, str] | None = None,
     concurrency: int = DEFAULT_CONCURRENCY,
     raise_on_failure: bool = True,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Discover the group, land each table as a Spark job of its own, and report per table.
 
     Every table is tried, and one that fails keeps its earlier contents. Tables whose names would share a target
-    fail, unless ``targets`` gives them names of their own.
+    fail, unless ``targets`` gives them names of their own. With ``n_buckets``, a table that declares a key is
+    bucketed by it. A service gets at most ``concurrency`` requests at once.
     """
-    outcomes = _land_group(spark, options, warehouse, targets or {}, concurrency)
+    outcomes = _land_group(spark, options, warehouse, targets or {}, concurrency, n_buckets)
     if raise_on_failure:
         _raise_if_failed(outcomes)
     return spark.createDataFrame([outcome[:5] for outcome in outcomes], _REPORT)
 
 
 def _land_group(
-    spark: SparkSession, options: Mapping[str, Any], warehouse: Warehouse, targets: Mapping[str, str], concurrency: int
+    spark: SparkSession,
+    options: Mapping[str, Any],
+    warehouse: Warehouse,
+    targets: Mapping[str, str],
+    concurrency: int,
+    n_buckets: int | None = None,
 ) -> list[Outcome]:
     group = open_group(spark, options)
     names = {table: targets.get(table, legal_name(table)) for table in group.table_names()}
@@ -94,11 +104,17 @@ def _land_group(
         target = warehouse.table(names[table])
         if claims[target.name] > 1 or target.properties().get("source_table", table) != table:
             raise SourceError(f"another table also maps to the target {target.name}")
-        columns = group.columns(table)
+        # Columns, key and rows all come from one generation, whatever is published meanwhile.
+        own = {**options, "generation": group.generation(table)} if group.connection.is_folder else options
+        source = open_group(spark, own)
+        columns, metadata = source.columns(table), source.metadata(table)
+        key = list(dict.fromkeys(metadata["primary_keys"] or ()))
+        if n_buckets and key and set(key) <= {column.name for column in columns}:
+            target = target.bucketed_by(key, n_buckets)
         fallbacks = [column.name for column in columns if column.is_fallback]
         required = [column.name for column in columns if not column.nullable]
         declared = dict(source_table=table, fallback_columns=fallbacks, required_columns=required)
-        counts = _land_counting(snapshot_scan(spark, options, table, columns), target, declared | group.metadata(table))
+        counts = _land_counting(snapshot_scan(spark, own, table, columns), target, declared | metadata)
         n_nulls = counts["n_rows"] * len(columns) - counts["n_values"]
         return Outcome(table, target.name, counts["n_rows"], "landed", None, len(columns), len(fallbacks), n_nulls)
 

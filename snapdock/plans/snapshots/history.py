@@ -43,18 +43,19 @@ def backlog(table: Table, log: SnapshotLog) -> tuple[int | None, SnapshotLog]:
 def upsert_snapshots(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge new snapshots into the keyed table ``merged_postings``, marking a key deleted when it stops appearing.
 
-    Rows with a null in their key cannot be merged and go to ``unkeyed_postings``. Only changed rows are written.
+    Rows with a null in their key cannot be merged and go to ``unkeyed_postings``. Only changed rows are written,
+    and the table is bucketed by its key, so its stored rows are not shuffled either.
     """
     log, warehouse = SnapshotLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
     postings = read_table(spark, data_dir, "posting_snapshots")
-    unkeyed, merged = warehouse.table("unkeyed_postings"), warehouse.table("merged_postings")
+    unkeyed, merged = warehouse.table("unkeyed_postings"), warehouse.table("merged_postings").bucketed_by(POSTING_KEY)
     _, pending = backlog(unkeyed, log)
     if pending:
         unkeyed.append(pending.rows(postings).where(has_null(POSTING_KEY)), snapshot_id=pending.last_id)
     applied, pending = backlog(merged, log)
     if pending or not merged.exists():
         stored = merged.read() if merged.exists() else None
-        rows = merge_snapshots(stored, applied, postings, POSTING_KEY, POSTING_VALUES, log)
+        rows = merge_snapshots(stored, applied, postings, POSTING_KEY, POSTING_VALUES, log, merged.buckets())
         merged.update(rows, POSTING_KEY, snapshot_id=pending.last_id)
     last_seen = F.coalesce("last_snapshot_id", F.lit(merged.properties()["snapshot_id"]))
     return merged.read().withColumn("last_snapshot_id", last_seen)

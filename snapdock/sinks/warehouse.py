@@ -5,7 +5,7 @@ folder and becomes visible only when a small version file names it. That file al
 rows and progress cannot disagree after a stop. A table has one writer at a time, and no version is ever deleted.
 
 An update writes only the rows that changed, and beside them the keys that they replace. Readers leave those keys out
-of the older parts.
+of the older parts. In a table that is bucketed by those keys, that takes no shuffle.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from pyspark.sql.types import StructType
 
 from snapdock.functions.names import legal_name
 from snapdock.functions.sql import literal, quoted
-from snapdock.storage import materialize, new_shared_folder, resolve, unique_name
+from snapdock.sinks.buckets import VERSION, Buckets
+from snapdock.storage import Folder, materialize, new_shared_folder, resolve, unique_name
 
 logger = logging.getLogger(__name__)
 
 # After so many updates the table is written anew, which bounds what a reader has to piece together.
 MAX_UPDATES = 16
 
-_REPLACED_KEYS = "_replaced_keys"
+_REPLACED_KEYS = "_replaced_keys/keys"
 
 
 class Warehouse:
@@ -60,35 +61,54 @@ class Warehouse:
         """Where a stream that writes to this warehouse keeps its progress."""
         return (self.folder / "checkpoints" / stream_name).location
 
-    def expose(self, name: str, schema: StructType, locations: Sequence[str]) -> str:
+    def expose(self, name: str, schema: StructType, locations: Sequence[str], buckets: Buckets | None = None) -> str:
         """Point a catalog name at Parquet data in one step, and return the name in full.
 
         The name is a view over external tables, so that new data may also bring new columns.
         """
-        spark, backing, columns = self.spark, f"{self.database}_data", schema.toNullable().toDDL()
-        for database in (self.database, backing):
-            location = (self.folder / "databases" / database).make().location
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
-        selects = []
+        spark, selects = self.spark, []
+        layout = f"({schema.toNullable().toDDL()}) USING parquet {buckets.clause() if buckets else ''}"
         for location in locations:
-            stored = f"{quoted(backing)}.{quoted(f'{name}_{_digest(location)}')}"
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({columns}) USING parquet LOCATION {literal(location)}")
+            stored = self.backing_name(name, location)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} {layout} LOCATION {literal(location)}")
             selects.append(f"SELECT * FROM {stored}")
-        view = f"{quoted(self.database)}.{quoted(name)}"
+        view = f"{self._created(self.database)}.{quoted(name)}"
         verb = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
         spark.sql(f"{verb} VIEW {view} AS {' UNION ALL '.join(selects)}")
         return view
 
+    def backing_name(self, name: str, location: str) -> str:
+        """The full name for an external table over one folder."""
+        return f"{self._created(f'{self.database}_data')}.{quoted(f'{name}_{_digest(location)}')}"
+
+    def _created(self, database: str) -> str:
+        location = (self.folder / "databases" / database).make().location
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
+        return quoted(database)
+
 
 class Table:
     """One table of a warehouse. It always speaks of its newest version unless another one is named."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, layout: Buckets | None = None):
         self.warehouse = warehouse
         self.name = name
+        self._layout = layout
         self._folder = warehouse.folder / "tables" / name
         self._log = self._folder / "versions"
 
+    def bucketed_by(self, keys: Sequence[str], n_buckets: int | None = None) -> Table:
+        """The table, to be bucketed by ``keys`` whenever it is written anew. Appends and updates keep its layout.
+
+        The default is a bucket per shuffle partition.
+        """
+        n_buckets = n_buckets or int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        return Table(self.warehouse, self.name, Buckets(list(keys), n_buckets))
+
+    def buckets(self, version: int | None = None) -> Buckets | None:
+        """How the stored rows are bucketed, if they are."""
+        return _buckets_of(self._entry(version))
+
     def versions(self) -> list[int]:
         return sorted(int(name.removesuffix(".json")) for name in self._log.sizes() if name.endswith(".json"))
 
@@ -108,20 +128,22 @@ class Table:
         entry = self._entry(version)
         if not entry["parts"]:
             raise LookupError(f"table {self.name} has never been written")
-        spark, schema = self.warehouse.spark, StructType.fromJson(entry["schema"])
-        rows = spark.read.schema(schema).parquet(*((self._folder / part).location for part in entry["parts"]))
-        if not (updates := entry.get("updates")):
-            return rows
-        keys = [quoted(name) for name in entry["keys"]]
-        folders = ((self._folder / part / _REPLACED_KEYS / "keys").location for part in updates)
-        replaced = spark.read.schema(rows.select(*keys).schema).parquet(*folders)
-        replaced, rows = (scan.withColumn("_version", _version_of(scan)) for scan in (replaced, rows))
-        is_replaced = [replaced["_version"] > rows["_version"], *(rows[key] == replaced[key] for key in keys)]
-        return rows.join(replaced, is_replaced, "left_anti").drop("_version")
+        schema, buckets, updates = StructType.fromJson(entry["schema"]), _buckets_of(entry), entry.get("updates")
+        if not (buckets or updates):
+            locations = ((self._folder / part).location for part in entry["parts"])
+            return self.warehouse.spark.read.schema(schema).parquet(*locations)
+        rows = self._scan(entry["parts"], schema, buckets)
+        if updates:
+            keys = [quoted(name) for name in entry["keys"]]
+            replaced = self._scan([f"{part}/{_REPLACED_KEYS}" for part in updates], rows.select(*keys).schema, buckets)
+            is_replaced = [replaced[VERSION] > rows[VERSION], *(rows[key] == replaced[key] for key in keys)]
+            rows = rows.join(replaced, is_replaced, "left_anti")
+        return rows.drop(VERSION)
 
     def replace(self, rows: DataFrame, **properties: Any) -> Table:
         """Hold exactly ``rows`` from now on. If the write fails, the table stays as it was."""
-        return self._commit(rows, {"version": self._entry(None)["version"], "parts": []}, properties)
+        base = {"version": self._entry(None)["version"], "parts": [], "buckets": self._layout}
+        return self._commit(rows, base, properties)
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
         """Add ``rows`` without rewriting the earlier ones."""
@@ -139,7 +161,7 @@ class Table:
             return self._commit(rows, {**base, "keys": keys}, properties, _Update(keys, gone))
         rows = materialize(rows)
         others = self.read().join(_Update(keys, gone).replaced_by(rows), keys, "left_anti")
-        return self.replace(rows.unionByName(others), **properties)
+        return self._fold(rows.unionByName(others), properties)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> Table:
         """Append the rows whose key the table does not hold yet, so that a rerun adds nothing twice."""
@@ -151,10 +173,10 @@ class Table:
         """Make the newest version queryable by name, and return that name."""
         if self._entry(None).get("updates"):
             # A catalog name stands for plain files.
-            self.replace(self.read(), **self.properties())
+            self._fold(self.read(), self.properties())
         entry = self._entry(None)
         locations = [(self._folder / part).location for part in entry["parts"]]
-        return self.warehouse.expose(self.name, StructType.fromJson(entry["schema"]), locations)
+        return self.warehouse.expose(self.name, StructType.fromJson(entry["schema"]), locations, _buckets_of(entry))
 
     def superseded(self, keep: int = 2) -> list[str]:
         """The folders that none of the newest ``keep`` versions needs, for your storage clean-up to remove."""
@@ -169,21 +191,41 @@ class Table:
             return {"version": 0, "parts": [], "properties": {}}
         return json.loads(self._log.read_bytes(f"{version:010d}.json"))
 
+    def _fold(self, rows: DataFrame, properties: dict[str, Any]) -> Table:
+        """Write the table anew without losing its layout."""
+        Table(self.warehouse, self.name, self._layout or self.buckets()).replace(rows, **properties)
+        return self
+
+    def _scan(self, parts: Sequence[str], schema: StructType, buckets: Buckets | None) -> DataFrame:
+        """The rows in these folders, each with the ``_version`` that wrote it."""
+        spark, locations = self.warehouse.spark, [(self._folder / part).location for part in parts]
+        if buckets is None:
+            scan = spark.read.schema(schema).parquet(*locations)
+            return scan.withColumn(VERSION, _version_of(scan))
+        versions = (int(part[1 : part.index("_")]) for part in parts)
+        name = self.warehouse.backing_name(f"{self.name}_since", locations[0])
+        return buckets.scan(spark, name, schema, dict(zip(versions, locations)))
+
+    def _write(self, rows: DataFrame, folder: Folder, buckets: Buckets | None) -> None:
+        if buckets is None:
+            rows.write.parquet(folder.location)
+        else:
+            buckets.write(rows, folder.location, self.warehouse.backing_name(self.name, folder.location))
+
     def _commit(
         self, rows: DataFrame, base: dict[str, Any], properties: dict[str, Any], update: _Update | None = None
     ) -> Table:
         version = base["version"] + 1
         part = f"v{version}_{unique_name()}"
-        folder = self._folder / part
-        rows.write.parquet(folder.location)
+        folder, buckets = self._folder / part, _buckets_of(base)
+        self._write(rows, folder, buckets)
         entry = {**base, "version": version, "parts": [*base["parts"], part], "schema": rows.schema.jsonValue()}
         if update:
             written = rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
-            update.replaced_by(written).write.parquet((folder / _REPLACED_KEYS / "keys").location)
+            self._write(update.replaced_by(written), folder / _REPLACED_KEYS, buckets)
             entry["updates"] = [*base.get("updates", ()), part]
-        if self._log.has(f"{version:010d}.json"):
+        if not self._log.create_json(f"{version:010d}.json", {**entry, "properties": properties}):
             raise RuntimeError(f"another job wrote to table {self.name} meanwhile; this write was not applied")
-        self._log.write_json(f"{version:010d}.json", {**entry, "properties": properties})
         return self
 
 
@@ -196,6 +238,10 @@ class _Update(NamedTuple):
         return (own if self.gone is None else own.union(self.gone.select(*map(quoted, self.keys)))).distinct()
 
 
+def _buckets_of(entry: dict[str, Any]) -> Buckets | None:
+    return Buckets(*entry["buckets"]) if entry.get("buckets") else None
+
+
 def _version_of(scan: DataFrame) -> Column:
     """The version that wrote each row, which its folder is named after."""
     return F.regexp_extract(scan.metadataColumn("_metadata").file_path, r".*/v(\d+)_[0-9a-f]+/", 1).cast("bigint")
