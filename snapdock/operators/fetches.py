@@ -7,6 +7,7 @@ Payloads stay out of it. They are verified where they are scanned, and fetched a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 from snapdock.operators.joins import early_filter, never_broadcast
 from snapdock.operators.payloads import body_columns, inspect_reads
 from snapdock.operators.responses import (
+    READ_COLUMNS,
     RESOLVED_COLUMNS,
     SOURCE_TABLE,
+    answered,
     error_text,
     newest,
     once,
     parse_metadata,
     parse_schemas,
 )
-from snapdock.sources.tables import read_table
+from snapdock.sources.tables import append_rows, next_id, read_table
 
 STEPS = ("schema", "metadata", "read")
 
@@ -53,6 +56,17 @@ class ResponseLog(NamedTuple):
     def stored(cls, spark: SparkSession, data_dir: str) -> ResponseLog:
         return cls(*(read_table(spark, data_dir, f"{endpoint}_responses") for endpoint in ("listing", *STEPS)))
 
+    def append_to(self, data_dir: str) -> None:
+        """Add a crawl to the log in ``data_dir``, under ids above all that it holds. A log has one writer at a time.
+
+        The endpoints are written in the order in which they are asked, so a stop looks like a run that broke off.
+        """
+        spark, names = self.reads.sparkSession, [f"{endpoint}_responses" for endpoint in ("listing", *STEPS)]
+        offsets = {column: next_id(spark, data_dir, names, column) for column in ("run_id", "fetch_id")}
+        for name, responses in zip(names, self):
+            ids = {column: F.col(column) + offset for column, offset in offsets.items() if column in responses.columns}
+            append_rows(responses.withColumns({**ids, "logged_at": F.current_timestamp()}), data_dir, name)
+
     def of_runs(self, runs: DataFrame) -> ResponseLog:
         """The log without most responses of other runs. ``runs`` is a stored table with a ``run_id`` column."""
         return ResponseLog(self.listings, *map(early_filter(runs, "run_id"), self[1:]))
@@ -64,28 +78,51 @@ def steps(log: ResponseLog, declarations: bool = True, errors: bool = False) ->
     Each struct begins with the response's place in the request order, so the greatest one is the newest, and says
     whether it is ``ok``. It holds what the documents declare, and the status and text of errors, only if asked to.
     """
-    ids = ["fetch_id", "run_id", "table_name"]
-    schemas, metadata, reads = (rows.withColumn("error_text", error_text()) for rows in log[1:])
-    reads = inspect_reads(reads, [*ids, "connection_id", "requested_at", *(["error_text"] if errors else [])])
+    described = schema_step(log.schemas, declarations, errors), metadata_step(log.metadata, declarations, errors)
+    return _stacked(*described, read_step(log.reads, errors))
+
+
+def schema_step(responses: DataFrame, declarations: bool = True, errors: bool = False) -> DataFrame:
+    parsed = parse_schemas(responses.withColumn("error_text", error_text()))
+    return _describe(parsed, "schema", "usable", [RESOLVED_COLUMNS] if declarations else [], errors)
+
+
+def metadata_step(responses: DataFrame, declarations: bool = True, errors: bool = False) -> DataFrame:
+    parsed = parse_metadata(responses.withColumn("error_text", error_text()))
+    return _describe(parsed, "metadata", "good", ["primary_keys", "ingestion_type"] if declarations else [], errors)
+
 
-    def describe(responses: DataFrame, step: str, ok: str, details: list[str]) -> DataFrame:
-        members = ["requested_at", "fetch_id", f"{ok} AS ok", *details]
-        if errors:
-            members += ["http_status", "error_text"]
-        return responses.selectExpr(*ids, f"struct({', '.join(members)}) AS {step}")
+def read_step(responses: DataFrame, errors: bool = False) -> DataFrame:
+    columns = [*READ_COLUMNS, "run_id", *(["error_text"] if errors else [])]
+    inspected = inspect_reads(responses.withColumn("error_text", error_text()), columns)
+    return _describe(inspected, "read", "good", [*SOURCE_TABLE, "n_rows"], errors)
 
-    columns = [RESOLVED_COLUMNS] if declarations else []
-    properties = ["primary_keys", "ingestion_type"] if declarations else []
-    return (
-        describe(parse_schemas(schemas), "schema", "usable", columns)
-        .unionByName(describe(parse_metadata(metadata), "metadata", "good", properties), allowMissingColumns=True)
-        .unionByName(describe(reads, "read", "good", [*SOURCE_TABLE, "n_rows"]), allowMissingColumns=True)
-    )
+
+def _describe(responses: DataFrame, step: str, ok: str, details: list[str], errors: bool = False) -> DataFrame:
+    members = ["requested_at", "fetch_id", f"{ok} AS ok", *details, *(["http_status", "error_text"] if errors else [])]
+    return responses.selectExpr("fetch_id", "run_id", "table_name", f"struct({', '.join(members)}) AS {step}")
+
+
+def _stacked(*described: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), described)
 
 
 def side_by_side(responses: DataFrame, *keys: str) -> DataFrame:
     """From :func:`steps`: the newest response of each step per key, or null where there is none."""
-    return responses.groupBy(*keys).agg(*(F.max(step).alias(step) for step in STEPS))
+    return responses.groupBy(*keys).agg(*(F.max(step).alias(step) for step in STEPS if step in responses.columns))
+
+
+def declared_fetches(log: ResponseLog, done: DataFrame | None = None) -> DataFrame:
+    """The answered reads that have a usable schema and good metadata, with their ``columns`` and ``key_columns``.
+
+    No payload is looked at, and fetches whose id is in ``done`` are left out.
+    """
+    reads = _describe(log.reads.where(answered()), "read", "true", SOURCE_TABLE)
+    fetches = side_by_side(_stacked(schema_step(log.schemas), metadata_step(log.metadata), reads), "fetch_id")
+    key_columns = "coalesce(array_distinct(metadata.primary_keys), array()) AS key_columns"
+    origin = (f"read.{name}" for name in READ_COLUMNS[1:])
+    declared = fetches.where(SUCCEEDED).selectExpr("fetch_id", *origin, "schema.columns", key_columns)
+    return declared if done is None else declared.join(done, "fetch_id", "left_anti")
 
 
 def newest_successes(responses: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:

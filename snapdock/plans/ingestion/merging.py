@@ -9,47 +9,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdock.functions.types import common_type_sql
-from snapdock.operators.fetches import SUCCEEDED, ResponseLog, side_by_side, steps, with_bodies
-from snapdock.operators.joins import early_filter
-from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, newer_than, newest, request_order
+from snapdock.operators.evolution import evolved_columns
+from snapdock.operators.fetches import ResponseLog, declared_fetches, with_bodies
+from snapdock.operators.joins import early_filter, never_broadcast
+from snapdock.operators.payloads import inspect_reads
+from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, newest, once, request_order
 from snapdock.operators.rows import payload_rows, row_texts, row_values
 from snapdock.sinks.merged import MergedTargets
-from snapdock.sinks.warehouse import Warehouse
+from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.storage import materialize
 
-_KEY_COLUMNS = """if(size(array_except(metadata.primary_keys, schema.columns.name)) = 0,
-    sort_array(array_distinct(metadata.primary_keys)), array()) AS key_columns"""
+_USABLE_KEY = "if(size(array_except(key_columns, columns.name)) = 0, sort_array(key_columns), array())"
 
-# Later values overwrite earlier ones, and a column that a later schema has dropped keeps its last value.
-_OVERLAID = """aggregate(versions, cast(map() AS map<string, string>), (merged, version) -> map_concat(
-    map_filter(merged, (name, value) -> NOT array_contains(version.names, name)),
-    map_from_arrays(version.names, version.cells))) AS values"""
+# A version whose columns the newest one has all overwritten can never show again.
+_VISIBLE = """filter(versions, (version, i) ->
+    i = size(versions) - 1 OR size(array_except(version.names, element_at(versions, -1).names)) > 0) AS versions"""
 
 
 def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply the successful fetches that are newer than their table's target, and report on every target.
+    """Merge the successful fetches that have not been merged yet into their tables' targets, and report on all.
 
     Under a key, a row overwrites or revives its key, the last of a payload's equal keys counts, and a key that the
     newest fetch lacks stays, marked deleted. Rows with a null in the key go to ``unkeyed_rows``. Without a key, the
     rows are replaced, repeats included. Columns are added and widened, and never dropped.
 
-    Payloads that were applied are not read again, and a fetch that is logged after a newer one was applied is ignored.
-    :class:`MergedTargets` reads the result.
+    ``merged_fetches`` lists the payloads that have been read, and none is read again. Stored values know the fetch
+    that wrote them, so one that is logged late ends as it would have in its turn. :class:`MergedTargets` reads the
+    result.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    log, targets = ResponseLog.stored(spark, data_dir), MergedTargets(warehouse)
-    held = targets.headers() if targets.table.exists() else None
-    fetches = materialize(_with_last_stretch(_new_fetches(log, held), held))
-    if held is None or not fetches.isEmpty():
-        arrived = materialize(_arrived_rows(fetches.where("NOT is_held"), log.reads))
+    log, targets, ledger = ResponseLog.stored(spark, data_dir), MergedTargets(warehouse), warehouse.table("merged_fetches")
+    new = materialize(_new_fetches(log, ledger))
+    if not ledger.exists() or not new.isEmpty():
+        fetches = materialize(_with_last_stretch(new, ledger))
+        arrived = materialize(_arrived_rows(fetches.where("is_new"), log.reads))
         rejected = arrived.where("key IS NULL").withColumn("values", F.map_from_arrays("names", "cells"))
         warehouse.table("unkeyed_rows").add_missing(rejected.select(*READ_COLUMNS, "row_no", "values"), ["fetch_id"])
-        stretch = fetches.where("in_stretch")
-        candidates = arrived.where("in_stretch AND key IS NOT NULL")
-        if held is not None:
-            candidates = candidates.unionByName(_held_rows(targets, stretch), allowMissingColumns=True)
+        stretch, candidates = fetches.where("in_stretch"), arrived.where("key IS NOT NULL")
+        if targets.table.exists():
+            candidates = candidates.unionByName(_held_versions(targets, stretch), allowMissingColumns=True)
         targets.commit(_headers(stretch), _merged_rows(candidates))
+        # The ledger is written last. A run that stops before it merges the same fetches again, to the same rows.
+        ledger.append(new)
 
     counts = targets.rows().groupBy(*SOURCE_TABLE).agg(
         F.expr("count_if(NOT deleted) AS n_live"), F.expr("count_if(deleted) AS n_deleted")
@@ -59,22 +60,19 @@ def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return report.selectExpr(*SOURCE_TABLE, "fetch_id", mode, "n_live", "n_deleted", "columns.name AS column_names")
 
 
-def _new_fetches(log: ResponseLog, held: DataFrame | None) -> DataFrame:
-    """The successful fetches that come after what their target holds, with their ``key_columns`` and ``columns``."""
-    if held is not None:
-        due = materialize(newer_than(log.reads.select(*READ_COLUMNS), held, SOURCE_TABLE))
-        log = ResponseLog(log.listings, *map(early_filter(due, "fetch_id"), log[1:]))
-    columns = "transform(schema.columns, c -> struct(c.name AS name, c.type AS type)) AS columns"
-    succeeded = side_by_side(steps(log), "fetch_id").where(SUCCEEDED)
-    origin = (f"read.{name}" for name in READ_COLUMNS)
-    fetches = succeeded.selectExpr(*origin, _KEY_COLUMNS, columns, "false AS is_held")
-    return materialize(fetches if held is None else newer_than(fetches, held, SOURCE_TABLE))
+def _new_fetches(log: ResponseLog, ledger: Table) -> DataFrame:
+    """The fetches that the ledger lacks, with their ``columns``, usable ``key_columns`` and whether they are ``good``."""
+    due = materialize(declared_fetches(log, ledger.read() if ledger.exists() else None))
+    verdicts = once(inspect_reads(early_filter(due, "fetch_id")(log.reads), ["fetch_id"]).select("fetch_id", "good"))
+    return due.withColumn("key_columns", F.expr(_USABLE_KEY)).join(never_broadcast(verdicts), "fetch_id")
 
 
-def _with_last_stretch(fetches: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Add whether each fetch is ``in_stretch`` and ``is_last``. A stored target counts as the fetch it holds."""
-    if held is not None:
-        fetches = fetches.unionByName(held.join(fetches, SOURCE_TABLE, "left_semi").withColumn("is_held", F.lit(True)))
+def _with_last_stretch(new: DataFrame, ledger: Table) -> DataFrame:
+    """All good fetches of the tables that have a new one, with whether each ``is_new``, ``in_stretch`` and ``is_last``."""
+    fetches = new.where("good").withColumn("is_new", F.lit(True))
+    if ledger.exists():
+        earlier = ledger.read().where("good").join(fetches, SOURCE_TABLE, "left_semi")
+        fetches = fetches.unionByName(earlier.withColumn("is_new", F.lit(False)))
     fetches = fetches.withColumn("place", request_order())
     # The stretch begins after the last fetch under any other key, so each key's last fetch tells all.
     by_key = fetches.groupBy(*SOURCE_TABLE, "key_columns").agg(F.max("place").alias("place"))
@@ -87,36 +85,31 @@ def _with_last_stretch(fetches: DataFrame, held: DataFrame | None) -> DataFrame:
 
 
 def _arrived_rows(fetches: DataFrame, reads: DataFrame) -> DataFrame:
-    """The payload rows of the fetches that matter, each with its ``key``. Without one, its position serves."""
+    """The payload rows of the last stretch, and earlier ones whose ``key`` is null. Without a key, the position serves."""
     wanted = fetches.where("in_stretch OR size(key_columns) > 0").withColumn("names", F.col("columns.name"))
     carried = [*READ_COLUMNS, "in_stretch", "is_last", "names"]
     texts = [row_texts("key", "key_columns", is_key=True), row_values("cells", "names")]
-    rows = payload_rows(with_bodies(wanted, reads), carried, *texts)
+    rows = payload_rows(with_bodies(wanted.drop("columns"), reads), carried, *texts).where("in_stretch OR key IS NULL")
     return rows.withColumn("key", F.expr("if(key = '', string(row_no), key)"))
 
 
-def _held_rows(targets: MergedTargets, stretch: DataFrame) -> DataFrame:
-    """The stored rows of the targets whose stretch goes on, as if they came from the fetch that each holds."""
-    continued = targets.rows().join(stretch.where("is_held").select(*READ_COLUMNS, "is_last"), SOURCE_TABLE)
-    cells = ("map_keys(values) AS names", "map_values(values) AS cells")
-    return continued.selectExpr(*READ_COLUMNS, "is_last", "key", *cells)
+def _held_versions(targets: MergedTargets, stretch: DataFrame) -> DataFrame:
+    """The stored versions that are still within their stretch, which a late fetch under another key may have cut."""
+    extents = stretch.groupBy(*SOURCE_TABLE).agg(F.min(request_order()).alias("first"), F.max(request_order()).alias("last"))
+    versions = targets.rows().join(extents, SOURCE_TABLE).select(*SOURCE_TABLE, "key", "first", "last", F.inline("versions"))
+    return versions.where(request_order() >= F.col("first")).withColumn("is_last", request_order() == F.col("last"))
 
 
 def _merged_rows(candidates: DataFrame) -> DataFrame:
     """Rows are first combined within each layout of columns, so a key gathers one version per layout, not per fetch."""
-    key = [*SOURCE_TABLE, "key"]
-    version = F.struct("requested_at", "fetch_id", "row_no", "is_last", "names", "cells")
-    by_layout = candidates.groupBy(*key, "names").agg(F.max(version).alias("version"))
-    versions = by_layout.groupBy(*key).agg(F.sort_array(F.collect_list("version")).alias("versions"))
-    return versions.selectExpr(*key, _OVERLAID, "NOT element_at(versions, -1).is_last AS deleted")
+    key, is_last = [*SOURCE_TABLE, "key"], F.max("is_last").alias("is_last")
+    version = F.struct("requested_at", "fetch_id", "row_no", "names", "cells")
+    by_layout = candidates.groupBy(*key, "names").agg(F.max(version).alias("version"), is_last)
+    versions = by_layout.groupBy(*key).agg(F.sort_array(F.collect_list("version")).alias("versions"), is_last)
+    return versions.selectExpr(*key, _VISIBLE, "NOT is_last AS deleted")
 
 
 def _headers(stretch: DataFrame) -> DataFrame:
-    declared = stretch.selectExpr(*READ_COLUMNS, "posexplode(columns) AS (position, column)")
-    by_name = declared.groupBy(*SOURCE_TABLE, "column.name").agg(
-        F.expr("min(struct(requested_at, fetch_id, position)) AS first"), F.collect_set("column.type").alias("types")
-    )
-    typed = by_name.withColumn("type", F.expr(common_type_sql("types"))).groupBy(*SOURCE_TABLE)
-    in_order = "sort_array(collect_list(struct(first, struct(name, type) AS column))).column"
+    typed = "transform(evolved, column -> struct(column.name AS name, column.type AS type)) AS columns"
     last = newest(stretch.select(*READ_COLUMNS, "key_columns"), SOURCE_TABLE)
-    return last.join(typed.agg(F.expr(in_order).alias("columns")), SOURCE_TABLE)
+    return last.join(evolved_columns(stretch).selectExpr(*SOURCE_TABLE, typed), SOURCE_TABLE)

@@ -3,6 +3,9 @@
 All targets share one table, so a merge is one Spark job and one commit. Each has a header row with its key, its typed
 columns and the fetch that it holds, and a row per key with a deletion mark. A value is kept in its exact text form and
 gets its column's type when it is read, so a column can be added or widened without touching or rounding a value.
+
+A row holds the ``versions`` of its key that still show, oldest first. Each is what one fetch sent, with that fetch's
+place in the request order. There is more than one only where a later schema has dropped a column.
 """
 
 from __future__ import annotations
@@ -11,11 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdock.functions.types import declare, spark_type
-from snapdock.operators.responses import SOURCE_TABLE
+from snapdock.operators.responses import SOURCE_TABLE, is_source_table
 from snapdock.sinks.warehouse import Warehouse
 
 DELETED = "_deleted"
 
+# Later values overwrite earlier ones, and a column that a later schema has dropped keeps its last value.
+_OVERLAID = """aggregate(versions, cast(map() AS map<string, string>), (merged, version) -> map_concat(
+    map_filter(merged, (name, value) -> NOT array_contains(version.names, name)),
+    map_from_arrays(version.names, version.cells)))"""
+
 
 class MergedTargets:
     def __init__(self, warehouse: Warehouse):
@@ -26,8 +34,8 @@ class MergedTargets:
         return self.table.read().where("key IS NULL").select(*SOURCE_TABLE, "header.*")
 
     def rows(self) -> DataFrame:
-        """The rows of all targets: ``key``, ``values`` by column name, and whether they are ``deleted``."""
-        return self.table.read().where("key IS NOT NULL").drop("header")
+        """The rows of all targets: ``key``, ``versions``, ``values`` by column name, and whether they are ``deleted``."""
+        return self.table.read().where("key IS NOT NULL").drop("header").withColumn("values", F.expr(_OVERLAID))
 
     def commit(self, headers: DataFrame, rows: DataFrame) -> None:
         """Put these targets in place of their earlier selves, all at once. Other targets are not written again."""
@@ -37,13 +45,12 @@ class MergedTargets:
 
     def read(self, connection_id: int, table_name: str) -> DataFrame:
         """One target under its columns and their widened types, with ``_deleted`` for keys that the source has lost."""
-        is_wanted = (F.col("connection_id") == connection_id) & (F.col("table_name") == table_name)
-        stored = self.table.read().where(is_wanted)
-        header = stored.where("key IS NULL").select("header.columns").first()
+        is_wanted = is_source_table(connection_id, table_name)
+        header = self.headers().where(is_wanted).select("columns").first()
         if header is None:
             raise LookupError(f"table {table_name!r} of connection {connection_id} has never been merged")
         columns = (_typed(F.col("values")[name], resolved).alias(name) for name, resolved in header["columns"])
-        return stored.where("key IS NOT NULL").select(*columns, F.col("deleted").alias(DELETED))
+        return self.rows().where(is_wanted).select(*columns, F.col("deleted").alias(DELETED))
 
 
 def _typed(text: Column, resolved_type: str) -> Column:

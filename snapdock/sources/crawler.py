@@ -36,6 +36,7 @@ _RESPONSES = pa.schema(
     [
         ("endpoint", pa.string()),
         ("fetch_id", pa.int64()),
+        ("run_id", pa.int64()),
         ("connection_id", pa.int64()),
         ("table_name", pa.string()),
         ("requested_at", pa.timestamp("us", "UTC")),
@@ -89,7 +90,7 @@ def _responses(
 ) -> Iterator[dict]:
     """Ask ``endpoints`` in turn, up to the first that fails."""
     connection = Connection.from_options(visit)
-    origin = {name: visit[name] for name in ("fetch_id", "connection_id", "table_name")}
+    origin = {name: visit.get(name) for name in ("fetch_id", "run_id", "connection_id", "table_name")}
     with closing(Service(connection, new_session)) as service:
         for endpoint in endpoints:
             started = time.time_ns()
@@ -129,7 +130,7 @@ def crawl(
     ``connections`` has a ``connection_id`` and one column per connection option. At most ``parallelism`` requests
     are under way at a time, and at most ``max_per_host`` to one host, provided that speculative tasks are off. Of a
     request that is tried again, the last attempt is logged, with ``n_attempts``. A crawl is one run of each
-    connection, so ``run_id`` is the connection's id.
+    connection. Its ids count from 0, and :meth:`ResponseLog.append_to` adds it to a log of earlier ones.
     """
     if max_per_host < 1:
         raise ValueError("a host must be allowed at least one request")
@@ -140,14 +141,15 @@ def crawl(
 
     def stored(name: str, visits: DataFrame, endpoints: list[str]) -> DataFrame:
         responses = _visit(visits.repartition(parallelism, host_name(), lane), endpoints, files, new_session)
-        return warehouse.table(name).replace(responses.withColumn("run_id", F.col("connection_id"))).read()
+        return warehouse.table(name).replace(responses).read()
 
     def documents(responses: DataFrame, endpoint: str) -> DataFrame:
         return responses.where(F.col("endpoint") == endpoint).withColumn("body", F.col("body").cast("string"))
 
     whole_group = connections.withColumn("table_name", F.lit(None).cast("string"))
-    listings = documents(stored("crawled_listings", whole_group, ["tables"]), "tables").drop("fetch_id", "table_name")
-    groups = parse_listings(listings).select("connection_id", "names").join(connections, "connection_id")
+    listings = documents(stored("crawled_listings", whole_group, ["tables"]), "tables")
+    listings = listings.withColumn("run_id", F.col("fetch_id")).drop("fetch_id", "table_name")
+    groups = parse_listings(listings).select("connection_id", "run_id", "names").join(connections, "connection_id")
     tables = groups.withColumn("table_name", F.explode("names")).drop("names")
     fetched = stored("crawled_tables", tables, ["schema", "metadata", "read"])
     reads = fetched.where("endpoint = 'read'")

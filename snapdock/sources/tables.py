@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from snapdock.operators.joins import drop_copies_in_place
+from snapdock.storage import resolve
 
 _FETCH = "fetch_id bigint, run_id bigint, connection_id bigint, table_name string"
 _TIMES = "requested_at timestamp, logged_at timestamp"
@@ -78,7 +80,21 @@ def distinct_reads(spark: SparkSession, data_dir: str, wanted: Column) -> DataFr
     return drop_copies_in_place(_scan(spark, data_dir, "read_responses").where(wanted), "fetch_id")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of the files that arrive in it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of the files that arrive in it: by default, of all new ones in one batch."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which a file stream accepts for a single file as well as for a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def append_rows(rows: DataFrame, data_dir: str, name: str) -> None:
+    rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(f"{data_dir}/{name}.parquet", mode="append")
+
+
+def next_id(spark: SparkSession, data_dir: str, names: list[str], id_column: str) -> int:
+    """One more than the greatest id in those of the named tables that exist."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names if resolve(spark, data_dir).has(f"{name}.parquet")]
+    ids = spark.read.schema(f"{id_column} bigint").parquet(*paths)
+    return ids.selectExpr(f"coalesce(max({id_column}) + 1, 0)").first()[0]
