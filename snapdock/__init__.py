@@ -8,11 +8,14 @@ from snapdock.operators.declarations import apply_schema, check_not_null, check_
 from snapdock.operators.decode import decode_arrow
 from snapdock.plans.ingestion.source import IngestionError, ingest_source, land_snapshot
 from snapdock.session import build_session
+from snapdock.sinks.evolving import EvolvingTargets
 from snapdock.sinks.folder import GroupPublisher
+from snapdock.sinks.generations import Generations
 from snapdock.sinks.merged import MergedTargets
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.sources.connection import SchemaChanged, SourceError
+from snapdock.sources.crawler import crawl
 from snapdock.sources.datasource import (
     catalog_columns,
     catalog_generations,
@@ -28,6 +31,8 @@ from snapdock.streaming.source import follow_source, refresh_from_source
 from snapdock.version import __version__
 
 __all__ = [
+    "EvolvingTargets",
+    "Generations",
     "GroupPublisher",
     "IngestionError",
     "MergedTargets",
@@ -45,6 +50,7 @@ __all__ = [
     "catalog_tables",
     "check_not_null",
     "check_primary_key",
+    "crawl",
     "decode_arrow",
     "delete_feed",
     "follow_source",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdock.operators.snapshots import SnapshotLog, latest_rows, rows_of
 from snapdock.sinks.warehouse import Table, Warehouse
-from snapdock.sources.tables import ACCOUNT_KEY, ACCOUNT_REQUIRED, POSTING_KEY, read_table
+from snapdock.sources.tables import ACCOUNT_KEY, ACCOUNT_REQUIRED, POSTING_KEY, POSTING_VALUES, read_table
 from snapdock.storage import materialize
 
 
@@ -35,6 +35,23 @@ def land_snapshot(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return spark.table(land_in_turn(postings, log.newest(2), target).register())
 
 
+def landed_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land the keyed postings of the current snapshot in buckets, and return what that changed in the table.
+
+    ``keyed_postings`` has the last row read of each key, and SQL joins on the key leave it in place. The snapshot
+    before is landed first if the table lacks it. A delete carries the key's last values.
+    """
+    log, postings = SnapshotLog.stored(spark, data_dir), read_table(spark, data_dir, "posting_snapshots")
+    target = (warehouse or Warehouse.fresh(spark)).table("keyed_postings").bucketed_by(POSTING_KEY)
+    due = list(log.newest(2).after(target.properties().get("snapshot_id")).ids())
+    # An empty version stands in for each of the two that no snapshot gives.
+    for snapshot_id in [None] * (2 - len(target.versions()) - len(due)) + due:
+        keyed = latest_rows(rows_of(postings, [snapshot_id]), POSTING_KEY, POSTING_VALUES)
+        target.replace(keyed, snapshot_id=snapshot_id)
+    target.register()
+    return target.changes(since=target.versions()[-2])
+
+
 def refresh_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Refresh the table ``stock`` snapshot by snapshot, and report what it held after each logged attempt.
 

@@ -140,6 +140,21 @@ class Table:
             rows = rows.join(replaced, is_replaced, "left_anti")
         return rows.drop(VERSION)
 
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """How version ``until``, or the newest, differs from version ``since``, for a table bucketed by a unique key.
+
+        Gives the key, the ``change`` and the latest values. The versions are compared bucket by bucket, in place.
+        """
+        if (buckets := self.buckets(until)) is None:
+            raise ValueError(f"table {self.name} is not bucketed, so it has no key to compare by")
+        keys, later = list(buckets.keys), self.read(until)
+        values = F.struct(*(quoted(name) for name in later.columns if name not in keys))
+        before = self.read(since).select(*map(quoted, keys), values.alias("_before"))
+        both = before.join(later.select(*map(quoted, keys), values.alias("_after")), keys, "full")
+        change = "CASE WHEN _before IS NULL THEN 'insert' WHEN _after IS NULL THEN 'delete' ELSE 'update' END AS change"
+        changed = both.where("NOT _before <=> _after").withColumn("_latest", F.coalesce("_after", "_before"))
+        return changed.selectExpr(*map(quoted, keys), change, "_latest.*")
+
     def replace(self, rows: DataFrame, **properties: Any) -> Table:
         """Hold exactly ``rows`` from now on. If the write fails, the table stays as it was."""
         base = {"version": self._entry(None)["version"], "parts": [], "buckets": self._layout}

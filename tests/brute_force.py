@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
 from functools import cache
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, permutations
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -535,3 +535,40 @@ def merge_group(log):
             previous_key, names = key, names | schema.by_name
         n_live = sum(is_live.values())
         yield *source, read.id, "merged" if key else "replaced", n_live, len(is_live) - n_live, list(names)
+
+
+def stored_nulls(read, declared):
+    """The nulls of a declared column once it is stored. A string column takes any value."""
+    values = column(read, declared.name)
+    return sum((value if declared.type == "string" else fitted(value, declared.type)) is None for value in values)
+
+
+def snapshot_time_travel(log):
+    for source, reads in grouped(log.successes).items():
+        for number, (read, following) in enumerate(zip(reads, [*reads[1:], None]), 1):
+            columns, period = log.schema_of[read.id].columns, (read.requested_at, following and following.requested_at)
+            declared = [c.name for c in columns], [c.type for c in columns], log.metadata_of[read.id].key
+            yield *source, number, read.id, *period, *declared, read.n_rows, [stored_nulls(read, c) for c in columns]
+
+
+def stream_schema_evolution(log):
+    for source, reads in grouped([read for read in log.good_reads if read.id in log.schema_of]).items():
+        held, own = reads[-1], log.schema_of[reads[-1].id].by_name
+        for name, columns in grouped([c for r in reads for c in log.schema_of[r.id].columns], lambda c: c.name).items():
+            n_nulls = stored_nulls(held, own[name]) if name in own else held.n_rows
+            yield *source, name, common_type({c.type for c in columns}), name in own, held.id, held.n_rows, n_nulls
+
+
+def discover_references(log):
+    current_reads = newest([read for read in log.good_reads if read.id in log.metadata_of]).values()
+    for reads in grouped(current_reads, lambda read: read.connection_id).values():
+        columns = [
+            (read, name, Counter(value for value in values if type(value) in (int, str)))
+            for read in reads
+            for name, values in read.values.items()
+        ]
+        for (read, name, own), (parent, key, held) in permutations(columns, 2):
+            n_matched = len(own.keys() & held.keys())
+            if key_of(log, parent) == [key] and n_matched and 2 * n_matched >= len(own):
+                n_orphans = sum(n for value, n in own.items() if value not in held)
+                yield *read.source, name, parent.table_name, key, len(own), len(held), n_matched, n_orphans

@@ -7,6 +7,7 @@ from snapdock.session import build_session
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources import datasource
 from tests import odd_tables
+from tests.recorder import Recorder
 from tests.stub_service import StubService
 
 
@@ -57,6 +58,11 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def recorder(tmp_path):
+    return Recorder(tmp_path / "log")
+
+
 @pytest.fixture
 def service(tmp_path):
     (tmp_path / "service").mkdir()

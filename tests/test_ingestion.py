@@ -3,9 +3,7 @@
 The tokens and the damaged payloads are made up for the tests.
 """
 
-import json
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,37 +22,9 @@ from snapdock.sources.ipc import Payload
 from snapdock.sources.tables import read_table
 from tests import brute_force, odd_tables
 from tests.helpers import arrow_stream, assert_same_rows, frozen, rows_of, stored_rows
+from tests.recorder import Recorder
 from tests.stub_service import BASE_URL, TOKEN
 
-ID = {"name": "Id", "type": "integer", "nullable": False}
-
-
-class Recorder:
-    """Writes runs of one made-up connection into a folder of response tables."""
-
-    def __init__(self, folder):
-        self.folder, self.n_requests = folder, 0
-        odd_tables.write(folder, {"source_connections": [dict(connection_id=1, base_url=BASE_URL, token=TOKEN)]})
-
-    def run(self, day, payloads, columns=(ID,), status=200):
-        self.n_requests += 1
-        run = dict(run_id=self.n_requests, connection_id=1, requested_at=odd_tables.START + timedelta(days=day))
-        listing = dict(run, http_status=200, body=json.dumps({"tables": [{"table": name} for name in payloads]}))
-        log = {"listing_responses": [listing], "schema_responses": [], "metadata_responses": [], "read_responses": []}
-        for name, payload in payloads.items():
-            self.n_requests += 1
-            fetch = dict(run, fetch_id=self.n_requests, table_name=name, http_status=200)
-            body = arrow_stream({"Id": payload}) if isinstance(payload, list) else payload
-            log["schema_responses"].append(dict(fetch, body=json.dumps({"columns": list(columns)})))
-            log["metadata_responses"].append(dict(fetch, body='{"primary_keys": ["Id"]}'))
-            log["read_responses"].append(dict(fetch, body=body, http_status=status, elapsed_ms=1))
-        return odd_tables.write(self.folder, log)
-
-
-@pytest.fixture
-def recorder(tmp_path):
-    return Recorder(tmp_path / "log")
-
 
 def ids(warehouse, table):
     return sorted(row.Id for row in Targets(warehouse).read(1, table).collect())

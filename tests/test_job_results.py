@@ -3,12 +3,12 @@
 import pytest
 
 from snapdock.plans.catalog import discovery, schemas
-from snapdock.plans.ingestion import groups, merging, tables
-from snapdock.plans.monitoring import health
-from snapdock.plans.payloads import checks, comparisons, scans
+from snapdock.plans.ingestion import groups, merging, tables, time_travel
+from snapdock.plans.monitoring import health, load
+from snapdock.plans.payloads import checks, comparisons, references, scans
 from snapdock.plans.snapshots import history, landing, profiling, reconciliation
 from snapdock.plans.texts import meters
-from snapdock.streaming import responses, snapshots
+from snapdock.streaming import evolution, responses, snapshots
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql, sql_of
 
@@ -19,9 +19,11 @@ JOBS_WITH_SQL = [
     discovery.delete_feed,
     discovery.target_names,
     health.connection_health,
+    load.host_load,
     meters.apply_schema,
     meters.text_type_fit,
     landing.land_snapshot,
+    landing.landed_changes,
     landing.refresh_table,
     landing.land_with_quarantine,
     landing.landed_segment_turnover,
@@ -50,6 +52,7 @@ JOBS_WITH_BRUTE_FORCE = [
     merging.merge_group,
     tables.ingest_table,
     tables.expire_snapshots,
+    time_travel.snapshot_time_travel,
     discovery.catalog_columns,
     discovery.discover_catalog,
     discovery.key_declaration_audit,
@@ -68,6 +71,7 @@ JOBS_WITH_BRUTE_FORCE = [
     checks.column_profile,
     comparisons.unchanged_snapshots,
     comparisons.group_change_counts,
+    references.discover_references,
     health.request_errors,
     health.run_summary,
     health.table_outages,
@@ -75,6 +79,7 @@ JOBS_WITH_BRUTE_FORCE = [
     responses.stream_group_ingest,
     responses.stream_snapshot_archive,
     responses.stream_schema_versions,
+    evolution.stream_schema_evolution,
 ]
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

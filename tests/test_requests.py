@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import pytest
 
-from snapdock.plans.ingestion import groups
+from snapdock.plans.ingestion import groups, time_travel
 from snapdock.sinks.targets import Targets
 from snapdock.sources import crawler, transport
 from snapdock.sources.connection import MAX_RETRY_PAUSE, SourceError
@@ -99,3 +99,14 @@ def test_a_host_never_serves_more_than_its_limit_at_once(spark, service, warehou
     assert log.reads.where("http_status = 200").count() == 30
     steps = sorted(step for r in service.requests() for step in ((r["began"], 1), (r["ended"], -1)))
     assert min(limit, 2) <= max(accumulate(step for _, step in steps)) <= limit
+
+
+def test_crawls_add_up_to_a_log_that_the_other_jobs_read(spark, service, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawler, "INLINE_BODY_BYTES", 1000)
+    connections = spark.createDataFrame([(-7, BASE_URL, TOKEN)], "connection_id long, base_url string, token string")
+    service.serve_listing("t")
+    for body in (arrow_stream({"Id": [1]}), PAYLOAD):
+        service.serve_table("t", [("Id", "long")], body)
+        crawler.crawl(connections, warehouse, new_session=service.session).append_to(str(tmp_path / "log"))
+    published = time_travel.snapshot_time_travel(spark, str(tmp_path / "log"))
+    assert_same_rows(published.select("connection_id", "generation", "n_rows"), [(-7, 1, 1), (-7, 2, 400)])

@@ -13,7 +13,7 @@ from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Table
 from snapdock.streaming import responses, snapshots
 from tests import brute_force, odd_tables
-from tests.helpers import assert_same_rows, run_sql, sql_of, stored_rows
+from tests.helpers import assert_same_rows, forget_the_last_batch, run_sql, sql_of, stored_rows
 
 SNAPSHOT_TABLES = ["snapshot_log", "account_snapshots", "posting_snapshots", "stock_snapshots"]
 RESPONSE_STREAMS = [
@@ -102,14 +102,6 @@ def test_rows_that_cannot_be_landed_are_kept_whole_and_once(spark, odd_dir, ware
     assert_same_rows(everything, expected_of(snapshots.stream_snapshot_refresh, odd_dir))
 
 
-def forget_the_last_batch(warehouse):
-    """As if the program had stopped after writing a batch's output, but before the stream noted that."""
-    for commits in Path(warehouse.folder.location.removeprefix("file:")).glob("checkpoints/*/commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 @named(RESPONSE_STREAMS)
 def test_responses_may_come_in_any_order_and_a_batch_may_be_replayed(spark, odd_dir, warehouse, tmp_path, job):
     logs = {table: stored_rows(odd_dir, table) for table in ("schema_responses", "read_responses")}
