@@ -7,14 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdock.llm.texts import bounds_of, owners
 from snapdock.llm.tokens import shared_encoder
-from snapdock.storage import materialize
-
-MAX_TURNS = 512
 
 _SYSTEM = "system"
 
@@ -35,37 +32,40 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = MAX_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int | None = None
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) once for each participant, who is the assistant.
 
     Every ``role`` but ``system`` names a participant. The others appear as named users, and system turns stay as they
-    are. Returns ``conv_id``, ``part``, ``piece``, ``speaker``, ``n_turns``, ``text`` and ``mask``: the spans to train
-    on, as character positions from 0 with the end excluded. They cover the speaker's texts and closing markers.
+    are. Returns ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text`` and ``mask``: the spans to train on, as
+    character positions from 0 with the end excluded. They cover the speaker's texts and closing markers.
 
-    A long conversation is rendered in parts of ``max_turns`` turn numbers, so no row grows without bound. A part that
-    repeated numbers swell beyond four times that is dealt into pieces; otherwise ``piece`` is 0.
+    A conversation is rendered whole as ``part`` 0, however long it is and however its turns are numbered, so it must
+    fit in one row. With ``max_turns``, it is rendered in parts of that many turns of participants, each of which
+    repeats the system turns before it.
 
-    Repeated rows count once. Turns with the same number go by role and text, and those without a number come last in
-    part 0. A null text is empty, a null role is the participant ``unknown``, and rows without a ``conv_id`` are one
-    conversation. A part with system turns alone gives no row. Other columns are ignored.
+    Repeated rows count once. Turns with the same number go by role and text, and those without a number come last. A
+    null text is empty, a null role is the participant ``unknown``, and rows without a ``conv_id`` are one
+    conversation. System turns alone give no row, nor does an empty table. Other columns are ignored.
     """
-    dialogues = _dialogues(turns, max_turns)
-    speakers = F.array_remove(F.array_distinct("turns.role"), _SYSTEM)
+    own_header = f"{template.opening}assistant\n"
 
     def message(turn: Column) -> Column:
-        is_trained = turn.role == F.col("speaker")
-        name = F.regexp_replace(template.defuse(turn.role), r"\s", "_")
-        other = F.when(turn.role == _SYSTEM, _SYSTEM).otherwise(F.format_string(template.named_user, name))
-        header = F.concat(F.lit(template.opening), F.when(is_trained, "assistant").otherwise(other), F.lit("\n"))
-        body = F.concat(template.defuse(turn.text), F.lit(template.closing))
-        return F.struct(header.alias("header"), body.alias("body"), is_trained.alias("is_trained"))
+        header = F.when(turn.role == F.col("speaker"), own_header).otherwise(turn.header)
+        return F.concat(header, turn.body, F.lit("\n"))
+
+    def span(turn: Column, n_earlier: Column) -> Column:
+        end = turn.end - 1 + (n_earlier + 1).cast("long") * (len(own_header) - F.length(turn.header))
+        return F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
 
-    rendered = dialogues.withColumn("speaker", F.explode(speakers))
-    rendered = rendered.withColumn("messages", F.transform("turns", message))
-    text = F.array_join(F.transform("messages", lambda m: F.concat(m.header, m.body, F.lit("\n"))), "")
-    columns = {"n_turns": F.size("messages"), "text": text, "mask": _mask(F.col("messages"))}
-    return rendered.withColumns(columns).select("conv_id", "part", "piece", "speaker", *columns)
+    speakers = F.array_remove(F.array_distinct("turns.role"), _SYSTEM)
+    rotated = _dialogues(turns, template, max_turns).withColumn("speaker", F.explode(speakers))
+    columns = {
+        "n_turns": F.size("turns"),
+        "text": F.array_join(F.transform("turns", message), ""),
+        "mask": F.transform(F.filter("turns", lambda turn: turn.role == F.col("speaker")), span),
+    }
+    return rotated.withColumns(columns).select("conv_id", "part", "speaker", *columns)
 
 
 def with_token_masks(rendered: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -94,27 +94,27 @@ def with_token_masks(rendered: DataFrame, tokenizer_file: str, end_id: int) -> D
     return encoded.withColumns({name: F.col("input_ids")[name] for name in ("input_ids", "loss_mask")})
 
 
-def _dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The ordered distinct ``turns`` of each ``conv_id``, ``part`` and ``piece``. Texts are shuffled once."""
-    rows = turns.selectExpr(
-        "conv_id",
-        f"coalesce(floor(turn / {max_turns}), 0) AS part",
-        "struct(turn IS NULL AS is_last, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS turn",
-    )
-    sizes = rows.groupBy("conv_id", "part").agg(F.count_distinct(F.xxhash64("turn")).alias("n_turns"))
-    swollen = materialize(sizes.where(f"n_turns > {4 * max_turns}").toDF("swollen_id", "swollen_part", "n_turns"))
-    sized = rows.join(swollen, F.expr("conv_id <=> swollen_id AND part = swollen_part"), "left")
-    piece = F.expr(f"coalesce(pmod(xxhash64(turn), ceil(n_turns / {max_turns})), 0) AS piece")
-    return sized.groupBy("conv_id", "part", piece).agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-
-
-def _mask(messages: Column) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state.position + F.length(message.header)
-        end = start + F.length(message.body)
-        with_span = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message.is_trained, with_span).otherwise(state.spans)
-        return F.struct((end + 1).alias("position"), spans.alias("spans"))
-
-    empty = F.expr("struct(0L AS position, CAST(array() AS array<struct<start: long, end: long>>) AS spans)")
-    return F.aggregate(messages, empty, advance, lambda state: state.spans)
+def _dialogues(turns: DataFrame, template: ChatTemplate, max_turns: int | None) -> DataFrame:
+    """The ordered distinct ``turns`` of each ``conv_id`` and ``part``. Texts are shuffled once.
+
+    Each has its ``header`` and ``body``, and where its message would ``end`` if nobody were the assistant.
+    """
+    filled = turns.selectExpr("conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text")
+    rows, order = filled.repartition("conv_id").distinct(), [F.col("turn").asc_nulls_last(), "role", "text"]
+    is_system = F.col("role") == _SYSTEM
+    if max_turns is None:
+        rows = rows.withColumn("part", F.lit(0).cast("long"))
+    else:
+        whole = Window.partitionBy("conv_id")
+        n_spoken = (F.count_if(~is_system).over(window) for window in (whole.orderBy(*order), whole))
+        own, last = (F.floor(F.greatest(n - 1, F.lit(0)) / max_turns) for n in n_spoken)
+        rows = rows.withColumn("part", F.sequence(own, F.when(is_system, last).otherwise(own)))
+        rows = rows.withColumn("part", F.explode("part"))
+
+    name = F.format_string(template.named_user, F.regexp_replace(template.defuse(F.col("role")), r"\s", "_"))
+    header = F.concat(F.lit(template.opening), F.when(is_system, _SYSTEM).otherwise(name), F.lit("\n"))
+    body = F.concat(template.defuse(F.col("text")), F.lit(template.closing))
+    messages = rows.withColumns({"header": header, "body": body})
+    end = F.sum(F.length("header") + F.length("body") + 1).over(Window.partitionBy("conv_id", "part").orderBy(*order))
+    in_order = F.sort_array(F.collect_list(F.struct("end", "role", "header", "body")))
+    return messages.withColumn("end", end).groupBy("conv_id", "part").agg(in_order.alias("turns"))

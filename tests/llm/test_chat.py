@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from snapdock.llm import queries
 from snapdock.llm.chat import rotate_perspectives, with_token_masks
 from snapdock.llm.tokens import tokenizer_path
+from tests.helpers import assert_same_rows
 from tests.llm.helpers import stored, table
 
 TURNS = pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("role", pa.string()), ("text", pa.string())])
@@ -66,10 +67,40 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     assert rotate_perspectives(table(spark, [], TURNS)).collect() == []
 
 
+def plainly_rendered(turns, speaker):
+    text, mask = "", []
+    for _, _, role, said in turns:
+        text += f"<|im_start|>{'assistant' if role == speaker else role if role == 'system' else f'user name={role}'}\n"
+        mask += [(len(text), len(f"{text}{said}<|im_end|>"))] * (role == speaker)
+        text += f"{said}<|im_end|>\n"
+    return speaker, len(turns), text, mask
+
+
+def test_sparse_long_and_tied_dialogues_are_rendered_whole(spark):
+    dialogues = [
+        [(0, 0, "system", "Be brief"), (0, 1000, "a", "Why?"), (0, 2000, "bee", "Because.")],
+        [(1, n, ["a", "bee"][n % 2] if n else "system", f"é{n}") for n in range(5000)],
+        sorted((2, 7, ["a", "bee"][n % 2], str(n)) for n in range(3000)),
+    ]
+    expected = [(own[0][0], 0, *plainly_rendered(own, speaker)) for own in dialogues for speaker in ("a", "bee")]
+    assert_same_rows(rotate_perspectives(table(spark, list(itertools.chain(*dialogues)), TURNS)), expected)
+
+
+def test_parts_go_by_rank_and_repeat_the_system_turns(spark):
+    turns = [(1, 1000 * n, role, str(n)) for n, role in enumerate(["system", "a", "b", "a", "system", "b", "a"])]
+    parts = [([0, 1, 2], "ab"), ([0, 3, 4, 5], "ab"), ([0, 4, 6], "a")]
+    expected = [
+        (1, part, *plainly_rendered([turns[n] for n in held], speaker))
+        for part, (held, speakers) in enumerate(parts)
+        for speaker in speakers
+    ]
+    assert_same_rows(rotate_perspectives(table(spark, turns, TURNS), max_turns=2), expected)
+
+
 def test_huge_conversations_are_split_without_losing_a_turn(spark):
     turns = [(conv_id, n if conv_id else 0, "ab"[n % 2], f"{conv_id}:{n}") for conv_id in (0, 1) for n in range(500)]
     rows = rotate_perspectives(table(spark, turns, TURNS), max_turns=20).collect()
-    assert max(row.n_turns for row in rows) <= 40
+    assert max(row.n_turns for row in rows) == 20
     assert Counter(text for row in rows for text in trained(row)) == Counter(f"{turn[3]}<|im_end|>" for turn in turns)
 
 
