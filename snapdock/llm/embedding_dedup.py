@@ -3,13 +3,19 @@
 A vector is described by its nearest pivots, in order. It is posted to the inverted lists of the first few, and two
 vectors of a list are candidates if their descriptions share enough pivots. The exact cosine then decides. Method:
 Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search" (2013).
+
+Many models give vectors that all lean one way. Nearness to a pivot is therefore measured around the sample's centre,
+and the number of lists is tuned on the sample, because a link says less where all vectors are alike.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +40,9 @@ class PivotSearch:
 
     The pivots are a sample of ``pivots_per_root`` times the square root of the number of vectors, and at most
     ``max_pivots``. A description has ``description_length`` pivots, the first ``n_lists`` of which list the vector,
-    and candidates share ``min_shared``. The defaults find over 95 % of the pairs that lie just at 0.9, and more of
-    closer ones. A task compares ``block_rows`` vectors with as many at a time.
+    and candidates share ``min_shared``. The first two are raised until, for ``n_probes`` further vectors of the
+    sample, the share ``recall`` of partners just at the threshold is found; closer ones are found more often. A task
+    compares ``block_rows`` vectors with as many at a time.
     """
 
     threshold: float = 0.9
@@ -44,9 +51,29 @@ class PivotSearch:
     description_length: int = 20
     n_lists: int = 8
     min_shared: int = 4
+    recall: float = 0.96
+    n_probes: int = 1000
     block_rows: int = 1024
 
 
+class PivotIndex(NamedTuple):
+    """For the vectors of one length: the directions of the ``pivots`` from their ``centre``, and the tuned search."""
+
+    centre: np.ndarray
+    pivots: np.ndarray
+    search: PivotSearch
+
+    def describe(self, units: np.ndarray, length: int) -> np.ndarray:
+        """The nearest pivots of each unit vector, nearest first."""
+        length, described = min(length, len(self.pivots)), []
+        for some in np.array_split(units, 1 + len(units) * len(self.pivots) // _NUMBERS_AT_ONCE):
+            distances = (self.centre - some).astype(np.float32) @ self.pivots.T
+            best = np.argpartition(distances, length - 1, axis=1)[:, :length]
+            by_distance = np.take_along_axis(distances, best, axis=1).argsort(axis=1)
+            described.append(np.take_along_axis(best, by_distance, axis=1))
+        return np.vstack(described)
+
+
 def link_embeddings(vectors: DataFrame, search: PivotSearch = PivotSearch()) -> DataFrame:
     """Per row of ``vectors`` (``vec_id``, ``embedding``): ``n_links``, ``component_id`` and ``kept``.
 
@@ -54,20 +81,23 @@ def link_embeddings(vectors: DataFrame, search: PivotSearch = PivotSearch()) ->
     links can reach, and the row with that id is ``kept``. Cosines are computed in double precision, and no pair below
     the threshold links. A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and neither do vectors of different lengths link. Repeated rows link like any other copies, a null
-    ``vec_id`` names no component, and other columns are ignored.
+    ``vec_id`` names no component, other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select("vec_id", F.when(F.expr(_IS_USABLE), F.col("embedding")).alias("vector"))
     copies = rows.where("vector IS NOT NULL").groupBy("vector")
     counted = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
     distinct = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
-    described = materialize(distinct.withColumn("pivots", _describe(choose_pivots(distinct, search), search)))
-    posted = described.withColumn("pivot", F.explode(F.slice("pivots", 1, search.n_lists)))
+    indexes = fit_indexes(distinct, search)
+    n_lists = F.lit(search.n_lists)
+    for length, index in indexes.items():
+        n_lists = F.when(F.size("vector") == length, index.search.n_lists).otherwise(n_lists)
+    described = materialize(distinct.withColumn("pivots", _describe(indexes)))
+    posted = described.withColumn("pivot", F.explode(F.slice("pivots", 1, n_lists)))
     bucket = f"size(vector) * {_LISTS_PER_DIMENSION} + pivot AS bucket"
     members = posted.selectExpr(bucket, "id", "n_copies", "vector", "pivots", "true AS is_probe", "true AS is_entry")
-    found = materialize(
-        compare_in_tiles(members, lambda *tiles: _search(*tiles, search), "a long, b long, n long", search.block_rows)
-    )
+    in_tiles = partial(_search, searches=defaultdict(lambda: search, {n: i.search for n, i in indexes.items()}))
+    found = materialize(compare_in_tiles(members, in_tiles, "a long, b long, n long", search.block_rows))
 
     named = name_components(distinct, connected_components(found.where("b IS NOT NULL")))
     n_linked = found.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_linked"))
@@ -86,21 +116,54 @@ def link_embeddings(vectors: DataFrame, search: PivotSearch = PivotSearch()) ->
     )
 
 
-def choose_pivots(distinct: DataFrame, search: PivotSearch) -> dict[int, np.ndarray]:
-    """Unit pivots for each length of vector in a bounded sample, at least twice the linking angle apart.
+def fit_indexes(distinct: DataFrame, search: PivotSearch) -> dict[int, PivotIndex]:
+    """An index for each length of vector in a bounded sample."""
+    n_pivots = min(search.max_pivots, math.ceil(search.pivots_per_root * math.sqrt(distinct.count())))
+    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots + search.n_probes).toArrow()
+    return {
+        units.shape[1]: fit_index(units, math.ceil(n_pivots * len(units) / len(sample)), search)
+        for _, units in _by_length(sample["vector"].combine_chunks())
+    }
+
 
-    A large group of near copies would otherwise supply many pivots, among which its members would scatter.
+def fit_index(units: np.ndarray, n_pivots: int, search: PivotSearch) -> PivotIndex:
+    """Take pivots from the first ``n_pivots`` unit vectors, and tune the search on the last ones.
+
+    Of vectors that link, only one becomes a pivot, so that a large group of near copies does not scatter among many.
+    If the recall takes so many lists that more pairs would meet than there are, one list holds all and is exact.
     """
-    n_pivots = min(search.max_pivots, math.ceil(search.pivots_per_root * math.sqrt(distinct.count())))
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()["vector"]
-    pivots = {}
-    for _, candidates in _by_length(sample.combine_chunks()):
-        kept, n_kept = np.empty(candidates.shape, np.float32), 0
-        for candidate in candidates.astype(np.float32):
-            if not n_kept or (kept[:n_kept] @ candidate).max() < 2 * search.threshold**2 - 1:
-                kept[n_kept], n_kept = candidate, n_kept + 1
-        pivots[candidates.shape[1]] = kept[:n_kept]
-    return pivots
+    kept, n_kept = np.empty(units[:n_pivots].shape, np.float32), 0
+    for candidate in units[:n_pivots].astype(np.float32):
+        if not n_kept or (kept[:n_kept] @ candidate).max() < search.threshold:
+            kept[n_kept], n_kept = candidate, n_kept + 1
+    centre = kept[:n_kept].mean(axis=0)
+    index, probes = PivotIndex(centre, _directions(kept[:n_kept] - centre), search), units[-search.n_probes :]
+    most_lists, per_list = math.isqrt(n_kept), search.description_length / search.n_lists
+    own, other = (index.describe(side, math.ceil(most_lists * per_list)) for side in (probes, _partners(probes, index)))
+    ranks = np.full((len(probes), n_kept), own.shape[1], np.int16)
+    np.put_along_axis(ranks, other, np.arange(other.shape[1]), axis=1)
+    # For each pivot of a probe: how far down both descriptions one must go to find it in both.
+    depths = np.maximum(np.take_along_axis(ranks, own, axis=1), np.arange(own.shape[1]))
+    for n_lists in range(search.n_lists, most_lists + 1):
+        length = math.ceil(n_lists * per_list)
+        is_found = (depths < n_lists).any(axis=1) & ((depths < length).sum(axis=1) >= search.min_shared)
+        if is_found.mean() >= search.recall:
+            return index._replace(search=replace(search, n_lists=n_lists, description_length=length))
+    return index._replace(pivots=index.pivots[:1])
+
+
+def _directions(offsets: np.ndarray) -> np.ndarray:
+    return offsets / np.linalg.norm(offsets, axis=1, keepdims=True).clip(min=1e-12)
+
+
+def _partners(units: np.ndarray, index: PivotIndex) -> np.ndarray:
+    """Each vector turned about the centre, towards another of the sample, until it is just near enough to link."""
+    radii = np.linalg.norm(units - index.centre, axis=1, keepdims=True).clip(min=1e-12)
+    own = (units - index.centre) / radii
+    other = np.roll(own, 1, axis=0)
+    across = _directions(other - (other * own).sum(axis=1, keepdims=True) * own)
+    cosines = np.clip(1 - (1 - index.search.threshold) / radii**2, -1, 1)
+    return index.centre + radii * (cosines * own + np.sqrt(1 - cosines**2) * across)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -121,31 +184,29 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, _unit_vectors(vectors.take(rows))
 
 
-def _describe(pivots: dict[int, np.ndarray], search: PivotSearch) -> Column:
+def _describe(indexes: dict[int, PivotIndex]) -> Column:
     """Each ``vector``'s nearest pivots, nearest first. Vectors of a length that the sample lacks share one list."""
+    width = max((index.search.description_length for index in indexes.values()), default=1)
 
     def nearest(vectors: pa.Array) -> pa.Array:
-        orders, lengths = np.zeros((len(vectors), search.description_length), np.int32), np.ones(len(vectors), int)
+        orders, lengths = np.zeros((len(vectors), width), np.int32), np.ones(len(vectors), int)
         for rows, units in _by_length(vectors):
-            own = pivots.get(units.shape[1], units[:1]).astype(np.float64)
-            lengths[rows] = length = min(search.description_length, len(own))
-            for some in np.array_split(np.arange(len(rows)), 1 + len(rows) * len(own) // _NUMBERS_AT_ONCE):
-                distances = -units[some] @ own.T
-                best = np.argpartition(distances, length - 1, axis=1)[:, :length]
-                by_distance = np.take_along_axis(distances, best, axis=1).argsort(axis=1)
-                orders[rows[some], :length] = np.take_along_axis(best, by_distance, axis=1)
-        values = orders.ravel()[ranges(np.arange(len(vectors)) * search.description_length, lengths)]
+            if index := indexes.get(units.shape[1]):
+                found = index.describe(units, index.search.description_length)
+                orders[rows, : found.shape[1]], lengths[rows] = found, found.shape[1]
+        values = orders.ravel()[ranges(np.arange(len(vectors)) * width, lengths)]
         return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
 
     return F.arrow_udf(nearest, "array<int>")("vector")
 
 
-def _search(rows: pa.RecordBatch, bounds: np.ndarray, search: PivotSearch) -> Iterator[pa.RecordBatch]:
+def _search(rows: pa.RecordBatch, bounds: np.ndarray, searches: dict[int, PivotSearch]) -> Iterator[pa.RecordBatch]:
     """Links ``(a, b)`` that span what was found, and rows ``(a, null, n)`` that count each vector's partners."""
     ids, n_copies = rows["id"].to_numpy(), rows["n_copies"].to_numpy()
     forest, n_linked = Forest(ids), np.zeros(len(rows), np.int64)
     for probes, entries in sides(rows, bounds):
-        pivot = rows["bucket"][probes[0]].as_py() % _LISTS_PER_DIMENSION
+        length, pivot = divmod(rows["bucket"][probes[0]].as_py(), _LISTS_PER_DIMENSION)
+        search = searches[length]
         is_candidate = _candidates(*(_matrix(rows["pivots"].take(side)) for side in (probes, entries)), pivot, search)
         left, right = np.nonzero(is_candidate & (ids[probes, None] < ids[entries]))
         probing, listed = (_unit_vectors(rows["vector"].take(side)) for side in (probes, entries))
