@@ -113,8 +113,9 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
     Pieces have a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``; any other length is an
     error. Further columns are carried along, and ones called like the two new columns are replaced.
 
-    A full piece is a sequence as it is. The others are dealt at random into shards of about ``shard_pieces``, and
-    each shard is packed longest first, ties by ``doc_id``. Only ids and lengths go to the packing tasks.
+    A full piece is a sequence as it is. The others are dealt by a hash of ``doc_id`` and ``piece`` into shards of about
+    ``shard_pieces``, and each shard is packed longest first, ties by ``doc_id``. So what shares a sequence does not
+    depend on the partitioning. Only ids and lengths go to the packing tasks, and no pieces give no rows.
     """
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     checked = fitting.otherwise(F.raise_error(f"a piece must be 1 to {capacity} tokens long")).cast("long")
@@ -130,7 +131,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
         return pa.table({"own": own, "sequence_id": own.take(bins), "offset": pa.array(offsets, pa.int64())})
 
     n_shards = max(1, math.ceil(short.count() / shard_pieces))
-    shard = F.pmod(F.xxhash64("sequence_id"), n_shards).alias("shard")
+    shard = F.pmod(F.xxhash64("doc_id", "piece"), n_shards).alias("shard")
     dealt = short.select("sequence_id", "doc_id", "piece", "length", shard).groupBy("shard")
     places = dealt.applyInArrow(pack_shard, "own long, sequence_id long, offset long").alias("places")
     joined = short.alias("short").join(places, F.col("short.sequence_id") == F.col("places.own"))

@@ -206,3 +206,14 @@ def test_packing_keeps_repeated_rows_and_takes_an_empty_table(spark):
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(Exception, match="1 to 4 tokens"):
         packing.pack(spark.sql("SELECT 1L AS doc_id, 0 AS piece, 5L AS length"), 4)
+
+
+def test_shards_waste_little_and_do_not_depend_on_the_partitioning(spark):
+    def sequences(n_partitions, shard_pieces):
+        lengths = "1 + pmod(xxhash64(id, 1), 700) AS length"
+        pieces = spark.range(0, 6000, numPartitions=n_partitions).selectExpr("id AS doc_id", "0 AS piece", lengths)
+        members = packing.pack(pieces, 1024, shard_pieces).groupBy("sequence_id").agg(F.collect_list("doc_id"))
+        return {frozenset(doc_ids) for _, doc_ids in members.collect()}
+
+    sharded = sequences(2, 2000)
+    assert sharded == sequences(5, 2000) and len(sharded) <= len(sequences(2, 6000)) + 3
