@@ -6,33 +6,36 @@ scores the words of host and path.
 
 from __future__ import annotations
 
-import functools
 import math
-import re
 import string
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from snapdock.llm.texts import NOT_ALPHANUMERIC, Words, as_numbers, shards
+from snapdock.llm.texts import NOT_ALPHANUMERIC, Words, as_numbers, bounds_of, owners, shards
 
 MAX_WORDS = 100_000
 MAX_WORD_LENGTH = 20
 
+# Shorter words turn up inside other names by chance, as "bet" does in "tibet", so they count only as whole names.
+MIN_INNER_LETTERS = 4
+
 _URL = r"://([^/?#]*)([^?#]*)"
-_LETTERS = re.compile("[a-z]+")
 _EXTRA_WORDS_SHARE = 0.1
 _SMOOTHING = 1.0
-_JUDGEMENT = pa.struct(
-    {"rule": pa.string(), "verdict": pa.string(), "words": pa.list_(pa.string()), "probability": pa.float64()}
+_CACHED_NAMES = 1 << 18
+
+# A rule with its members in the order in which they decide between rules.
+_RANKED_RULE = pa.struct(
+    {"length": pa.int64(), "host_length": pa.int64(), "verdict": pa.string(), "name": pa.string(), "path": pa.string()}
 )
 
 
@@ -63,11 +66,6 @@ class Segmenter:
             end = best[end][1]
         return words[::-1]
 
-    def tokenizer(self) -> Callable[[str], list[str]]:
-        """A function from a host or path to its words, which remembers the names that it has split."""
-        split = functools.lru_cache(maxsize=1 << 16)(self.split)
-        return lambda text: [word for name in _LETTERS.findall(unquote(text).lower()) for word in split(name)]
-
     def _cost(self, word: str) -> float:
         return self.costs.get(word, self.unknown_cost + len(word))
 
@@ -80,12 +78,20 @@ class UrlModel:
     prior: float
     evidence: dict[str, float]
 
-    def probability(self, words: list[str]) -> float:
-        return 0.5 + 0.5 * math.tanh((self.prior + sum(self.evidence.get(word, 0.0) for word in words)) / 2)
+    def read(self, name: str) -> tuple[list[str], float]:
+        """The words of a name, and their evidence."""
+        words = self.segmenter.split(name)
+        return words, sum(self.evidence.get(word, 0.0) for word in tokens_of(words))
+
+
+def tokens_of(words: list[str]) -> list[str]:
+    """The words of one name that the classifier takes into account."""
+    return [word for word in words if len(words) == 1 or len(word) >= MIN_INNER_LETTERS]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://``: the host, with A-Z lower-cased, and the path. Without one, both are empty."""
+    url = F.make_valid_utf8(url.cast("string"))
     host, path = (F.coalesce(F.regexp_extract(url, _URL, group), F.lit("")) for group in (1, 2))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
@@ -113,12 +119,13 @@ def train_url_model(
     ``blocked_share`` is the prior, since lists of examples seldom mirror the web. Null labels are skipped.
     """
 
-    def words_of(urls: pa.Array) -> pa.Array:
-        return pa.array(map(segmenter.tokenizer(), urls.to_pylist()), pa.list_(pa.string()))
+    def tokens(names: pa.Array) -> pa.Array:
+        return pa.array([tokens_of(segmenter.split(name)) for name in names.to_pylist()], pa.list_(pa.string()))
 
-    names = F.concat(*host_and_path(F.col("url")))
-    words = examples.select("blocked", F.explode(F.arrow_udf(words_of, "array<string>")(names)).alias("word"))
-    counts = words.groupBy("word").agg(F.expr("count_if(blocked) AS b"), F.expr("count_if(NOT blocked) AS a"))
+    names = examples.select("blocked", F.explode(_names(*host_and_path(F.col("url")))).alias("name"))
+    distinct = names.groupBy("name").agg(F.expr("count_if(blocked) AS b"), F.expr("count_if(NOT blocked) AS a"))
+    words = distinct.withColumn("word", F.explode(F.arrow_udf(tokens, "array<string>").asNondeterministic()("name")))
+    counts = words.groupBy("word").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
     found = counts.where("a + b > 0").orderBy(F.expr("-(a + b)"), "word").limit(max_words).toArrow()
     blocked, allowed = (found[label].to_numpy() + _SMOOTHING for label in ("b", "a"))
     evidence = np.log(blocked / blocked.sum()) - np.log(allowed / allowed.sum())
@@ -126,43 +133,79 @@ def train_url_model(
     return UrlModel(segmenter, prior, dict(zip(found["word"].to_pylist(), evidence.tolist())))
 
 
+def rule_examples(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``url`` of each page that a rule fits, and whether it is ``blocked``: examples that extend a block list."""
+    ruled = _with_rules(pages.select("url"), rules).where("rule IS NOT NULL")
+    return ruled.selectExpr("row.url", "rule.verdict = 'block' AS blocked")
+
+
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
     """``pages`` with a judgement of each ``url``, in new columns that replace any of the same name.
 
     ``host`` and ``path`` are its parts, ``words`` their words, and ``block_probability`` the model's score. ``rule``
     is the longest rule that fits, as host and path, or null; of equally long ones the longer host wins, then
     ``block``. ``verdict`` is the rule's, or else ``block`` from a probability of 0.5 on and ``allow`` below it. A URL
-    that is null or has no ``://`` has an empty host and path, and gets the prior. Nothing is shuffled.
+    that is null or has no ``://`` has an empty host and path, and gets the prior. Each row is judged alone and whole,
+    repeated ones too, an empty table stays empty, and nothing is shuffled.
     """
-    by_host: dict[str, list[Rule]] = {}
-    for rule in rules:
-        by_host.setdefault(rule.host, []).append(rule)
-    n_labels = max((host.count(".") + 1 for host in by_host), default=0)
-
-    def judge(host: str, path: str, tokenize: Callable[[str], list[str]]) -> dict:
-        labels, words = host.rsplit(".", n_labels), tokenize(host + path)
-        domains = (".".join(labels[start:]) for start in range(len(labels)))
-        fitting = [r for domain in domains for r in by_host.get(domain, ()) if path.startswith(r.path)]
-        rule = max(fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), default=None)
-        probability = model.probability(words)
-        verdict = rule.verdict if rule else "block" if probability >= 0.5 else "allow"
-        return {"rule": rule and rule.host + rule.path, "verdict": verdict, "words": words, "probability": probability}
-
-    def judge_all(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        tokenize = model.segmenter.tokenizer()
-        judgements = [judge(host, path, tokenize) for host, path in zip(hosts.to_pylist(), paths.to_pylist())]
-        return pa.array(judgements, _JUDGEMENT)
-
-    judged = F.arrow_udf(judge_all, from_arrow_type(_JUDGEMENT))
-    parts = dict(zip(("host", "path"), host_and_path(F.make_valid_utf8(F.col("url").cast("string")))))
-    found = F.col("rule")
-    return (
-        pages.withColumns(parts)
-        .withColumn("rule", judged.asNondeterministic()("host", "path"))
-        .withColumns(
-            {"rule": found.rule, "verdict": found.verdict, "words": found.words, "block_probability": found.probability}
-        )
-    )
+    ruled = _with_rules(pages, rules)
+    scored = ruled.withColumn("read", _read_names(_names(ruled.host, ruled.path), model, pages.sparkSession))
+    probability = 0.5 + 0.5 * F.tanh((model.prior + F.col("read.evidence")) / 2)
+    judgement = {
+        "host": F.col("host"),
+        "path": F.col("path"),
+        "rule": F.col("rule.name"),
+        "verdict": F.coalesce("rule.verdict", F.when(probability >= 0.5, "block").otherwise("allow")),
+        "words": F.col("read.words"),
+        "block_probability": probability,
+    }
+    row = F.col("row")
+    for name, value in judgement.items():
+        row = row.withField(name, value)
+    return scored.select(row.alias("row")).select("row.*")
+
+
+def _with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each page as ``row``, with its ``host``, ``path`` and best ``rule``. Hosts are looked up once per depth."""
+    by_depth = defaultdict(lambda: defaultdict(list))
+    for verdict, host, path in rules:
+        by_depth[host.count(".") + 1][host].append((len(host + path), len(host), verdict, host + path, path))
+    host, path = host_and_path(F.col("url"))
+    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    rows = rows.withColumn("rule", F.lit(None).cast(from_arrow_type(_RANKED_RULE)))
+    for depth, by_host in by_depth.items():
+        columns = {"domain": list(by_host), "listed": pa.array(by_host.values(), pa.list_(_RANKED_RULE))}
+        listed = F.broadcast(pages.sparkSession.createDataFrame(pa.table(columns)))
+        joined = rows.join(listed, F.substring_index("host", ".", -depth) == F.col("domain"), "left")
+        best = F.expr("greatest(rule, array_max(filter(listed, own -> startswith(path, own.path))))")
+        rows = joined.withColumn("rule", best).drop("domain", "listed")
+    return rows
+
+
+def _names(host: Column, path: Column) -> Column:
+    """The runs of ASCII letters in a URL, once its escapes are undone."""
+    written = F.concat(host, path)
+    return F.regexp_extract_all(F.lower(F.coalesce(F.try_url_decode(written), written)), F.lit("[a-z]+"), 0)
+
+
+def _read_names(names: Column, model: UrlModel, spark: SparkSession) -> Column:
+    """The ``words`` of a list of names and their summed ``evidence``. A worker splits each distinct name once."""
+    shared = spark.sparkContext.broadcast({"costs": model.segmenter.costs, "evidence": model.evidence, "known": {}})
+    unknown_cost, prior = model.segmenter.unknown_cost, model.prior
+
+    def read(lists: pa.Array) -> pa.Array:
+        own = UrlModel(Segmenter(shared.value["costs"], unknown_cost), prior, shared.value["evidence"])
+        if len(known := shared.value["known"]) > _CACHED_NAMES:
+            known.clear()
+        numbers, distinct = as_numbers(lists.flatten())
+        found = [known.get(name) or known.setdefault(name, own.read(name)) for name in distinct.to_pylist()]
+        words = pa.array([words for words, _ in found], pa.list_(pa.string())).take(numbers)
+        bounds = bounds_of(pc.list_value_length(lists).to_numpy())
+        evidence = np.bincount(owners(bounds), np.array([weight for _, weight in found])[numbers], len(lists))
+        by_row = pa.ListArray.from_arrays(words.offsets.take(bounds), words.values)
+        return pa.StructArray.from_arrays([by_row, evidence.astype(float)], ["words", "evidence"])
+
+    return F.arrow_udf(read, "struct<words: array<string>, evidence: double>").asNondeterministic()(names)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

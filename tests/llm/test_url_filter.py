@@ -1,23 +1,27 @@
 """URL rules, segmentation and the classifier. All hosts are made up for the test."""
 
 import itertools
+import math
+import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from snapdock.llm import queries
-from snapdock.llm.url_filter import Segmenter, judge_urls, train_segmenter, train_url_model
+from snapdock.llm.url_filter import Rule, Segmenter, judge_urls, rule_examples, train_segmenter, train_url_model
 from snapdock.llm.url_topics import starter_examples, starter_words
-from tests.llm.helpers import ODD_TEXTS, by_id, documents, stored, table
+from tests.llm.helpers import ODD_TEXTS, by_id, documents, made_up_words, stored, table
 
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string())])
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    corpus = documents(spark, ["A lucky star, a night in the valley; better alphabet soup example", *ODD_TEXTS])
+    texts = ["A lucky star, a night in the valley; better alphabet soup example", "ti thre"]
+    corpus = documents(spark, [*texts, *ODD_TEXTS])
     return train_url_model(starter_examples(spark), train_segmenter(corpus, starter_words()))
 
 
@@ -54,6 +58,9 @@ def test_run_together_names_are_split_and_judged(spark, model):
         "https://valleyschoollibrary.example/": "allow",
         "https://betteralphabetsoup.example/": "allow",
         "https://essexcouncil.example/": "allow",
+        "https://www.tibet.net/": "allow",
+        "https://www.threads.net/": "allow",
+        "https://www.bet.net/100%": "block",
         "https://qzqz.example/" + "q" * 20_000: "allow",
     }
     rows = judged(spark, model, list(cases))
@@ -91,3 +98,30 @@ def test_empty_tables_give_the_prior(spark):
     rows = judged(spark, model, ["http://casino.net"] * 2)
     assert [row["block_probability"] for row in rows] == pytest.approx([0.1] * 2)
     assert judge_urls(table(spark, [], PAGES), model).collect() == []
+
+
+def test_a_block_list_is_extended_to_held_out_hosts_by_plain_naive_bayes(spark):
+    def name_of(is_blocked):
+        return "".join(draw.sample([*draw.sample(topics[is_blocked], 2), draw.choice(words)], 3))
+
+    def tokens(url):
+        split = [segmenter.split(name) for name in re.findall("[a-z]+", url.removeprefix("http://"))]
+        return [word for own in split for word in own if len(own) == 1 or len(word) > 3]
+
+    draw = random.Random(4)
+    words = [word for word in made_up_words(draw, 500) if word.isascii() and len(word) > 3]
+    topics, segmenter = (words[:60], words[60:100]), train_segmenter(documents(spark, [" ".join(words)]))
+    hosts = {f"{name_of(n % 3 == 0)}.example": n % 3 == 0 for n in range(900)}
+    urls = [f"http://www.{host}/{draw.choice(words)}" for host in hosts]
+    rules = [Rule("block" if is_blocked else "allow", host, "/") for host, is_blocked in list(hosts.items())[:600]]
+    examples = rule_examples(table(spark, list(enumerate(urls)), PAGES), rules)
+    rows = judged(spark, train_url_model(examples, segmenter, blocked_share=1 / 3), urls[600:])
+    labels = list(hosts.values())
+    assert sum((row["verdict"] == "block") == label for row, label in zip(rows, labels[600:])) >= 0.95 * len(rows)
+
+    counts = [Counter(t for url, own in zip(urls[:600], labels) if own == side for t in tokens(url)) for side in (0, 1)]
+    known = counts[0].keys() | counts[1].keys()
+    for url, row in zip(urls[600:], rows):
+        seen = [token for token in tokens(url) if token in known]
+        likely = [math.prod((own[token] + 1) / (own.total() + len(known)) for token in seen) for own in counts]
+        assert row["block_probability"] == pytest.approx(likely[1] / (likely[1] + 2 * likely[0]))
