@@ -1,19 +1,30 @@
-"""Training the licence classifier: multinomial logistic regression on word unigrams and bigrams."""
+"""Training the licence classifier: sparse logistic regression on word unigrams and bigrams, one output per class.
+
+A paragraph may state several families, and one that states none is ``unknown``. That includes other licences, and
+paragraphs that only mention a licence or deny it.
+"""
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
-from snapdock.llm.licence_templates import FAMILIES, FRAMES, LOOK_ALIKES, STOP_WORDS, VERSIONS, Family
+from snapdock.llm import licence_templates as wordings
+from snapdock.llm.licence_templates import FAMILIES, STOP_WORDS, Family
+from snapdock.llm.texts import bounds_of, owners
 
 UNKNOWN = "unknown"
 
-_N_STEPS, _STEP_SIZE, _MOMENTUM, _L2 = 200, 4.0, 0.9, 2e-5
+_N_STEPS, _STEP_SIZE, _L2 = 80, 0.8, 2e-5
+
+# A paragraph, and the families that it states.
+Example = tuple[str, Collection[str]]
 
 
 def words_of(text: str) -> list[str]:
@@ -26,97 +37,171 @@ def bigrams_of(words: Sequence[str]) -> set[str]:
 
 
 def features_of(words: Sequence[str]) -> set[str]:
-    return bigrams_of(words) | (set(words) - STOP_WORDS)
+    return {*map(" ".join, zip(words, words[1:])), *(set(words) - STOP_WORDS)}
+
+
+class Templates(NamedTuple):
+    """What confirms a class. The patterns apply to a paragraph's words, each with a space on both sides.
+
+    ``title`` fits the title of the licence's own text, and ``statement`` a grant of it or a mark. ``notices`` holds
+    the bigrams of each of its sentences.
+    """
+
+    title: str
+    statement: str
+    notices: list[list[str]]
 
 
 @dataclass(frozen=True)
 class LicenceModel:
     """Calibrated log-odds, one for each of ``classes``: ``bias`` plus the ``weights`` of the n-grams that occur.
 
-    ``templates`` holds, for each family, the bigrams of each of its names and notices.
+    No template fits a paragraph without one of the ``cues``. What the pattern ``denial`` fits grants nothing.
     """
 
     classes: list[str]
     bias: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, Templates]
+    cues: set[str]
+    denial: str
 
 
 def train_licence_model(
-    families: Mapping[str, Family] = FAMILIES, look_alikes: Sequence[str] = LOOK_ALIKES, examples_per_family: int = 160
+    families: Mapping[str, Family] = FAMILIES, labelled: Sequence[Example] = (), examples_per_family: int = 200
 ) -> LicenceModel:
-    """Fit on paragraphs made from the templates, with words lost and stray words added.
+    """Fit on paragraphs that are put together from known wordings, and on any ``labelled`` ones of your own.
 
-    The class ``unknown`` learns from ``look_alikes`` and from jumbles of licence words. A quarter of all paragraphs
-    is held out to choose the temperature and the offset of ``unknown`` under which the probabilities fit best.
+    The probabilities are calibrated first: a model that has seen three quarters of the wordings is scored on
+    paragraphs made from the others, and the families and ``unknown`` each get the scale and offset that fit best.
     """
-    classes = [UNKNOWN, *families]
-    clean = {name: [words_of(text) for text in _statements(family)] for name, family in families.items()}
-    clean[UNKNOWN] = [words_of(text) for text in (*look_alikes, *(frame.format("") for frame in FRAMES))]
-    vocabulary = sorted({gram for texts in clean.values() for words in texts for gram in features_of(words)})
-    column_of = {gram: column for column, gram in enumerate(vocabulary)}
-
-    examples = list(_examples(clean, examples_per_family))
-    rows, labels = np.zeros((len(examples), len(vocabulary) + 1), np.float32), np.zeros(len(examples), int)
-    for row, (name, words) in enumerate(examples):
-        rows[row, [-1, *(column_of[gram] for gram in features_of(words) if gram in column_of)]] = 1
-        labels[row] = classes.index(name)
-    held_out = np.arange(len(examples)) % 4 == 0
-    weights = _fit(rows[~held_out], labels[~held_out], len(classes))
-    weights = _calibrated(weights, rows[held_out], labels[held_out]).astype(float).round(3)
-
-    templates = {
-        name: [sorted(grams) for text in (*family.names, *family.notices) if (grams := bigrams_of(words_of(text)))]
-        for name, family in families.items()
-    }
-    return LicenceModel(classes, weights[-1].tolist(), dict(zip(vocabulary, weights.tolist())), templates)
-
-
-def _statements(family: Family) -> list[str]:
-    """Names in every frame, and notices repeated so that they are drawn about half as often."""
-    framed = [frame.format(name) for name in family.names for frame in FRAMES]
-    versioned = [f"{text} {VERSIONS[position % len(VERSIONS)]}" for position, text in enumerate(framed)]
-    return [*versioned, *family.notices * max(1, len(framed) // (2 * len(family.notices) or 1))]
-
-
-def _examples(clean: Mapping[str, list[list[str]]], per_family: int) -> Iterator[tuple[str, list[str]]]:
-    draw = random.Random(0)
-    words = sorted({word for texts in clean.values() for text in texts for word in text})
-
-    def stray(most: int) -> list[str]:
-        return [word for chosen in draw.sample(words, draw.randint(0, min(most, len(words)))) for word in (chosen, "")]
-
-    for name, texts in clean.items():
-        for _ in range(per_family * (3 if name == UNKNOWN else 1)):
-            text = draw.choice(texts)
-            worn = [word for word in text if len(text) < 12 or draw.random() > 0.1]
-            yield name, [*stray(draw.choice((0, 3, 10))), *worn]
-    for _ in range(4 * per_family):
-        yield UNKNOWN, stray(draw.choice((2, 8, 30)))
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
-
-
-def _fit(rows: np.ndarray, labels: np.ndarray, n_classes: int) -> np.ndarray:
-    targets = np.eye(n_classes, dtype=np.float32)[labels]
-    weights, velocity = np.zeros((2, rows.shape[1], n_classes), np.float32)
-    for _ in range(_N_STEPS):
-        gradient = rows.T @ (_softmax(rows @ weights) - targets) / len(rows) + _L2 * weights
-        velocity = _MOMENTUM * velocity - _STEP_SIZE * gradient
-        weights += velocity
-    return weights
-
-
-def _calibrated(weights: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    scores, is_unknown = (rows @ weights).astype(float), np.arange(weights.shape[1]) == 0
-
+    classes, draw = [UNKNOWN, *families], random.Random(0)
+    seen, unseen = (
+        [*_examples(families, examples_per_family // share, is_held_out, draw), *_some(labelled, is_held_out)]
+        for is_held_out, share in ((False, 1), (True, 3))
+    )
+    features = [sorted(features_of(words_of(text))) for text, _ in seen + unseen]
+    column_of = {gram: column for column, gram in enumerate(sorted(set().union(*features)), 1)}
+    rows = [[0, *map(column_of.get, own)] for own in features]
+    labels = np.array([[name in (stated or [UNKNOWN]) for name in classes] for _, stated in seen + unseen])
+
+    limits = _limits(families, labelled, list(column_of))
+    trial = _fit(rows[: len(seen)], labels[: len(seen)], limits)
+    scores = np.array([trial[row].sum(axis=0) for row in rows[len(seen) :]])
+    weights = _fit(rows, labels, limits).astype(float)
+    for outputs in (slice(0, 1), slice(1, None)):
+        scale, offset = _calibration(scores[:, outputs], labels[len(seen) :, outputs])
+        weights[:, outputs] *= scale
+        weights[0, outputs] += offset
+    bias, *by_gram = weights.round(3).tolist()
+    denial = rf" {_any_of(wordings.DENIALS)}(?: \S+){{0,2}}? {_any_of(wordings.GRANTS)} "
+    return LicenceModel(classes, bias, dict(zip(column_of, by_gram)), _templates(families), _cues(families), denial)
+
+
+def _some(items: Sequence, is_held_out: bool) -> list:
+    return [item for position, item in enumerate(items) if (position % 4 == 3) == is_held_out]
+
+
+def _examples(families: Mapping[str, Family], n_each: int, is_held_out: bool, draw: random.Random) -> Iterator[Example]:
+    """Statements of one or two families among sentences that state none, and such sentences alone."""
+    kinds = wordings.FRAMES, wordings.MENTIONS, wordings.LOOK_ALIKES
+    frames, mentions, look_alikes = (_some(own, is_held_out) for own in kinds)
+    named = [name for name, family in families.items() if family.names]
+
+    def spelt(names: Sequence[str]) -> str:
+        return f"{draw.choice(names)} {draw.choice(wordings.VERSIONS)}"
+
+    def excerpt(notice: str) -> str:
+        words = notice.split()
+        start = draw.randrange(len(words) // 3 + 1)
+        return " ".join(words[start : start + draw.randint(max(len(words) // 3, 6), max(len(words), 6))])
+
+    def asides(*counts: int) -> Iterator[str]:
+        for _ in range(draw.choice(counts)):
+            mention = draw.choice(mentions).format(spelt(families[draw.choice(named)].names))
+            other_licence = draw.choice(frames).format(spelt(wordings.OTHER_NAMES))
+            yield draw.choices([draw.choice(look_alikes), mention, other_licence], [3, 1, 1])[0]
+
+    for name, family in families.items():
+        for _ in range(n_each):
+            text, stated = draw.choice([*family.marks, *map(excerpt, family.notices)] or [""]), [name]
+            if family.names and (not text or draw.random() < 0.7):
+                # Related families are listed side by side, and are the hardest to tell apart.
+                second = draw.choice(draw.choice([named, named[max(named.index(name) - 3, 0) :][:3]]))
+                stated = draw.sample([name, second], 2) if draw.random() < 0.3 else stated
+                text = draw.choice(frames).format(" or the ".join(spelt(families[own].names) for own in stated))
+            yield ". ".join([text, *asides(0, 1, 1, 2)]), stated
+    for _ in range(4 * n_each):
+        yield ". ".join(asides(1, 1, 2)), ()
+
+
+def _limits(families: Mapping[str, Family], labelled: Sequence[Example], grams: list[str]) -> np.ndarray:
+    """The least and the greatest weight, by family, of the bias and of each n-gram.
+
+    Only a family's own texts count for it, and only names that resemble its own against it, as "CC BY-SA" does against
+    "CC BY". Other words would add up to feign or to hide it in a long paragraph, and count towards ``unknown`` alone.
+    """
+    names, limits = [words_of(name) for family in families.values() for name in family.names], []
+    for name, family in families.items():
+        texts = [*chain(*family), *(text for text, stated in labelled if name in stated)]
+        own = set().union(*(features_of(words_of(text)) for text in texts))
+        own_names = set().union(*(bigrams_of(words_of(text)) for text in family.names))
+        rivals = set().union(*(features_of(words) for words in names if own_names & bigrams_of(words))) - own
+        limits.append([(-np.inf, np.inf), *((-np.inf if g in rivals else 0, np.inf if g in own else 0) for g in grams)])
+    return np.array(limits, np.float32).transpose(2, 0, 1)
+
+
+def _sigmoid(scores: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(scores / 2)
+
+
+def _fit(rows: list[list[int]], labels: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Adam on the rows' lists of columns, with the families' weights kept within their limits."""
+    columns, bounds = np.concatenate(rows), bounds_of(np.array(list(map(len, rows))))
+    by_column = np.argsort(columns, kind="stable")
+    (used, firsts), row_of = np.unique(columns[by_column], return_index=True), owners(bounds)[by_column]
+    weights, mean, square = np.zeros((3, labels.shape[1], limits.shape[2]), np.float32)
+    for step in range(1, _N_STEPS + 1):
+        errors = _sigmoid(np.add.reduceat(weights.take(columns, axis=1), bounds[:-1], axis=1)) - labels.T
+        gradient = _L2 * weights
+        gradient[:, used] += np.add.reduceat(errors.take(row_of, axis=1), firsts, axis=1) / len(rows)
+        mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
+        weights -= _STEP_SIZE * (1 - step / _N_STEPS) ** 0.5 * mean / (np.sqrt(square) + 1e-5)
+        np.clip(weights[1:], *limits, out=weights[1:])
+    return weights.T
+
+
+def _calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     def loss(setting: tuple[float, float]) -> float:
-        return -np.log(_softmax(scores / setting[0] + setting[1] * is_unknown)[np.arange(len(labels)), labels]).mean()
-
-    temperature, offset = min(((t, o) for t in np.geomspace(0.5, 4, 16) for o in np.linspace(-3, 3, 13)), key=loss)
-    weights = weights / temperature
-    weights[-1] += offset * is_unknown
-    return weights
+        return np.logaddexp(0, np.where(labels, -1, 1) * (setting[0] * scores + setting[1])).mean()
+
+    return min(((scale, offset) for scale in np.geomspace(0.2, 2, 16) for offset in np.linspace(-3, 3, 13)), key=loss)
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    """A pattern for the words of any of the phrases. Words hold only letters and digits, so they need no escaping."""
+    return f"(?:{'|'.join(' '.join(words_of(phrase)) for phrase in phrases) or '(?!)'})"
+
+
+def _templates(families: Mapping[str, Family]) -> dict[str, Templates]:
+    number, fillers = r"v?[0-9]+", rf"(?:(?:{_any_of(wordings.FILLERS)}|[0-9]+) ){{0,8}}"
+    rest_of_title = rf"(?:(?:{number}|{_any_of(wordings.TITLE_WORDS)}) ){{0,14}}$"
+    # A grant may offer a choice: "under the A License, version 2, or the B License".
+    any_name = _any_of(name for family in families.values() for name in family.names)
+    alternative = rf"{any_name} (?:(?:license|version|or later|{number}) ){{0,5}}(?:or |and )?{fillers}"
+    grant = rf" {_any_of(wordings.GRANTS)} {fillers}(?:{alternative}){{0,3}}"
+    templates = {UNKNOWN: Templates(rf"^ (?:(?!under )\S+ ){{1,6}}license version {rest_of_title}", _any_of([]), [])}
+    for name, family in families.items():
+        phrases = [words_of(phrase) for phrase in family.names + family.marks]
+        foreign = (phrase for own in families.values() if own is not family for phrase in own.names + own.marks)
+        not_longer = f"(?!{_any_of(p for p in foreign if any(words_of(p)[: len(own)] == own for own in phrases))} )"
+        named = f"{not_longer}{_any_of(family.names)} "
+        statement = f"{grant}{named}|^ (?:the )?{named}{rest_of_title}| {not_longer}{_any_of(family.marks)} "
+        notices = [sorted(bigrams_of(words_of(notice))) for notice in family.notices]
+        templates[name] = Templates(f"^ (?:the )?{named}version {rest_of_title}", statement, notices)
+    return templates
+
+
+def _cues(families: Mapping[str, Family]) -> set[str]:
+    phrases = (words_of(phrase) for family in families.values() for part in family for phrase in part)
+    return {"license version"}.union(*(bigrams_of(words) or words for words in phrases))

@@ -6,31 +6,32 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """``names`` complete a sentence such as "Released under ...". ``notices`` stand on their own."""
+    """``names`` complete a grant such as "Released under ...". ``marks`` say it all, word for word. ``notices`` are
+    sentences of the licence's own text, of which a paragraph may vary a few words."""
 
     names: tuple[str, ...]
+    marks: tuple[str, ...] = ()
     notices: tuple[str, ...] = ()
 
 
-def _gnu(kind: str, short: str) -> Family:
-    title = f"GNU {kind}General Public License"
-    names = (title, f"GNU {short}", f"{short} license", *(f"{short} {version}" for version in ("v2", "v3", "2", "3")))
-    notice = (
-        f"you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software "
-        "Foundation"
-    )
-    return Family((*names, f"under {short}v2", f"under {short}v3", f"the {short}v2", f"the {short}v3"), (notice,))
+def _gnu(short: str, *kinds: str) -> Family:
+    titles = (f"GNU {kind} General Public License" for kind in kinds)
+    return Family((*titles, *(f"{gnu}{short}{version}" for gnu in ("", "GNU ") for version in ("", "v2", "v3"))))
 
 
-def _creative_commons(code: str, *spellings: str) -> Family:
-    titles = (f"Creative Commons {spelling}" for spelling in spellings)
-    return Family((f"CC {code}", *titles, f"creativecommons.org/licenses/{code}"))
+def _creative_commons(**spellings: tuple[str, ...]) -> Family:
+    codes = [code.replace("_", "-") for code in spellings]
+    titles = (f"Creative Commons Attribution {spelling}" for own in spellings.values() for spelling in own)
+    credits = (f"CC {code} {version}" for code in codes for version in ("2.0", "2.5", "3.0", "4.0"))
+    links = (f"creativecommons.org/licenses/{code}" for code in codes)
+    return Family((*(f"CC {code}" for code in codes), *titles), (*credits, *links))
 
 
 # The customary names of public licences, and sentences from the notices that their stewards publish.
 FAMILIES = {
     "mit": Family(
-        ("MIT License", "Expat License", "License: MIT", "Identifier: MIT", "MIT licensed"),
+        ("MIT License", "MIT", "Expat License"),
+        ("MIT licensed",),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction",
@@ -40,6 +41,7 @@ FAMILIES = {
     ),
     "bsd": Family(
         ("BSD License", "BSD 3-Clause", "BSD 2-Clause", "3-Clause BSD", "2-Clause BSD", "BSD-style license"),
+        ("BSD licensed",),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met",
@@ -48,60 +50,68 @@ FAMILIES = {
         ),
     ),
     "isc": Family(
-        ("ISC License", "Identifier: ISC"),
-        (
+        ("ISC License", "ISC"),
+        notices=(
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted",
         ),
     ),
     "apache": Family(
-        ("Apache License", "Apache 2.0", "Apache Software License", "apache.org/licenses"),
-        (
-            "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the "
-            "License",
-            "Licensed to the Apache Software Foundation under one or more contributor license agreements",
-        ),
+        ("Apache License", "Apache 2.0", "Apache Software License"),
+        ("apache.org/licenses/LICENSE",),
+        ("Licensed to the Apache Software Foundation under one or more contributor license agreements",),
     ),
-    "mpl": Family(
-        ("Mozilla Public License", "MPL 2.0", "MPL 1.1"),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License",),
-    ),
-    "gpl": _gnu("", "GPL"),
-    "lgpl": _gnu("Lesser ", "LGPL"),
-    "agpl": _gnu("Affero ", "AGPL"),
-    "cc-by": _creative_commons("BY", "Attribution"),
-    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike", "Attribution-Share Alike"),
-    "cc-by-nd": _creative_commons("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
-    "cc-by-nc": Family(
-        (
-            *_creative_commons("BY-NC", "Attribution-NonCommercial", "Attribution-Non-Commercial").names,
-            *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike").names,
-            *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives").names,
-        )
+    "mpl": Family(("Mozilla Public License", "MPL")),
+    "gpl": _gnu("GPL", ""),
+    "lgpl": _gnu("LGPL", "Lesser", "Library"),
+    "agpl": _gnu("AGPL", "Affero"),
+    "cc-by": _creative_commons(BY=("",)),
+    "cc-by-sa": _creative_commons(BY_SA=("ShareAlike", "Share Alike")),
+    "cc-by-nd": _creative_commons(BY_ND=("NoDerivatives", "NoDerivs")),
+    "cc-by-nc": _creative_commons(
+        BY_NC=("NonCommercial", "Non-Commercial"),
+        BY_NC_SA=("NonCommercial-ShareAlike",),
+        BY_NC_ND=("NonCommercial-NoDerivatives",),
     ),
     "public-domain": Family(
-        ("CC0 1.0", "under CC0", "Creative Commons Zero", "the Unlicense"),
-        (
-            "This is free and unencumbered software released into the public domain",
-            "This work is dedicated to the public domain",
-            "This work is in the public domain",
-        ),
+        ("CC0", "Creative Commons Zero", "Unlicense"),
+        ("released into the public domain", "is dedicated to the public domain", "work is in the public domain"),
     ),
     "proprietary": Family(
         (),
+        ("All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"),
         (
-            "All rights reserved",
-            "Alle Rechte vorbehalten",
-            "Tous droits réservés",
-            "Todos los derechos reservados",
             "No part of this publication may be reproduced without prior written permission",
             "Unauthorized copying of this file is strictly prohibited",
         ),
     ),
 }
 
+# Public licences that belong to none of the families.
+OTHER_NAMES = (
+    "GNU Free Documentation License",
+    "Eclipse Public License",
+    "European Union Public License",
+    "Common Development and Distribution License",
+    "Boost Software License",
+    "SIL Open Font License",
+    "Academic Free License",
+)
+
+# The words that grant a named licence, those that may stand between them and the name, and those that deny a grant.
+GRANTS = ("under", "covered by", "governed by", "subject to", "license", "identifier")
+FILLERS = "the a an either both terms conditions and of version".split()
+DENIALS = ("not", "never", "no longer", "neither", "nor", "isn't", "aren't", "wasn't")
+
+# What may follow a name in the title of a licence's own text, besides numbers.
+TITLE_WORDS = """
+    version license universal international http https www apache org licenses january february march april may june
+    july august september october november december
+""".split()
+
 # Usual ways to say that a work is under a named licence.
 FRAMES = (
+    "{}",
     "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",
@@ -112,8 +122,25 @@ FRAMES = (
     "Use of this source code is governed by the {}",
     "SPDX-License-Identifier: {}",
     "License: {}",
+    "This Source Code Form is subject to the terms of the {}",
+    "Licensed under the {}; you may not use this file except in compliance with the License",
+    "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation",
+)
+VERSIONS = ("", "", "1.0", "2.0", "3.0", "4.0 International", "Version 2.0", "version 3", "version 2 or later")
+
+# Made-up ways to speak of a licence without granting it.
+MENTIONS = (
+    "This project is not licensed under the {}",
+    "It was never released under the {}",
+    "The code is no longer available under the {}",
+    "These files are not distributed under the {}",
+    "We compared the {} with several others",
+    "Is the {} compatible with ours?",
+    "A court has ruled on the {}",
+    "Choose a free license such as the {}",
+    "Critics say that the {} is hard to read",
+    "Use the {} instead if you prefer",
 )
-VERSIONS = ("", "", "2.0", "3.0", "4.0", "4.0 International", "Version 2.0", "version 3", "version 2 or later")
 
 # Made-up sentences that use the same words, or another licence, and belong to none of the families.
 LOOK_ALIKES = (

@@ -1,13 +1,16 @@
-"""Licence scans: a paragraph classifier names the family, and a comparison with that family's templates confirms it.
+"""Licence scans: a paragraph classifier names the families, and a comparison with their templates confirms each.
 
-The scan is made of DataFrame functions alone. The model is a table whose size depends on the templates, not the corpus.
+The scan is made of DataFrame functions alone. The model is a constant of the plan, whose size depends on the training
+examples and not on the corpus, so paragraphs are judged where they are read.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdock.llm.licence_model import UNKNOWN, LicenceModel
@@ -16,8 +19,11 @@ from snapdock.llm.licence_templates import STOP_WORDS
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.8
 
-_PARAGRAPHS = r"if(contains(text, '\n\n') OR contains(text, '\n\r\n'), split(text, '\n\r?\n'), split(text, '\n'))"
-_WORDS = r"split(replace(lower(paragraph), 'licence', 'license'), '[^\\p{L}\\p{N}]+')"
+# A blank line ends a paragraph. So does a line that ends a sentence, or that is too long to have been wrapped.
+PARAGRAPH_END = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?<=[^\n]{200}\n))"
+
+_WORDS = r"array_remove(split(replace(lower(paragraph), 'licence', 'license'), '[^\\p{L}\\p{N}]+'), '')"
+_STRENGTH = "array_position(array('statement', 'notice', 'title'), evidence)"
 
 
 def licence_paragraphs(
@@ -26,79 +32,93 @@ def licence_paragraphs(
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """The paragraphs that the classifier gives to a ``family`` with a ``probability`` of at least ``min_probability``.
+    """A row for each paragraph and ``family`` that the classifier gives a ``probability`` of ``min_probability``.
 
-    ``similarity`` is the largest share of any of that family's templates that the paragraph contains, in word bigrams,
-    and from ``min_similarity`` on the prediction is ``confirmed``. Paragraphs are separated by blank lines, or by line
-    ends in a text that has none, and ``paragraph_no`` counts from 0. Repeated rows give their paragraphs once.
+    The prediction is ``confirmed`` by its ``evidence``: the paragraph is the licence's ``title``, holds one of its
+    ``notice`` sentences to a ``similarity`` of ``min_similarity`` in word bigrams, or makes a ``statement`` that grants
+    it and is not denied. A title or statement has the similarity 1. ``unknown`` is listed only for the title of some
+    other licence. Wrapped lines are one paragraph, and ``paragraph_no`` counts from 0. Where one paragraph grants
+    two families of which one's name contains the other's, only the longer name may be found.
     """
-    spark, n_classes = docs.sparkSession, len(model.classes)
-    weights = _constant(spark, list(model.weights.items()), gram="string", weights="array<double>")
-    templates = _constant(spark, list(model.templates.items()), family="string", templates="array<array<string>>")
-
-    features = _features(docs, model).join(F.broadcast(weights), "gram")
-    n_copies = F.count("*") / F.col("n_grams")
-    scores = F.array(*(F.sum(F.col("weights")[k]) / n_copies + model.bias[k] for k in range(n_classes)))
-    bigrams = F.collect_set(F.when(F.col("gram").contains(" "), F.col("gram")))
-    scored = features.groupBy("doc_id", "paragraph_no", "paragraph_hash", "n_grams").agg(
-        scores.alias("scores"), bigrams.alias("bigrams")
-    )
-    best = F.array_max("scores")
-    predicted = scored.withColumns(
-        {
-            "family": F.element_at(F.lit(model.classes), F.array_position("scores", best).cast("int")),
-            "probability": 1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best)),
-        }
+    weights = _constant(model.weights, "map<string, array<double>>")
+    scores = F.aggregate("grams", F.lit(model.bias), lambda sums, g: F.zip_with(sums, weights[g], lambda a, b: a + b))
+    scored = _candidates(docs, model).select("*", F.posexplode(scores).alias("position", "score"))
+    likely = scored.withColumn("probability", 1 / (1 + F.exp(-F.col("score"))))
+    predicted = likely.where(F.col("probability") >= min_probability)
+
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    undenied, templates = F.regexp_replace(line, model.denial, " not "), [model.templates[c] for c in model.classes]
+    notices = F.get(_constant([own.notices for own in templates], "array<array<array<string>>>"), "position")
+    shares = F.transform(notices, lambda bigrams: F.size(F.array_intersect(bigrams, "grams")) / F.size(bigrams))
+    compared = predicted.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0))).withColumn(
+        "evidence",
+        F.when(_fits_own(line, (own.title for own in templates)), "title")
+        .when(F.col("similarity") >= min_similarity, "notice")
+        .when(_fits_own(undenied, (own.statement for own in templates)), "statement"),
     )
-    compared = predicted.where(F.col("probability") >= min_probability).join(F.broadcast(templates), "family")
-    shares = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "bigrams")) / F.size(grams))
-    found = compared.select("doc_id", "paragraph_no", "family", "probability", F.array_max(shares).alias("similarity"))
-    return found.withColumn("confirmed", F.col("similarity") >= min_similarity)
+    family = F.get(F.lit(model.classes), "position").alias("family")
+    similarity = F.expr("if(evidence IN ('title', 'statement'), 1D, similarity) AS similarity")
+    found = compared.select("doc_id", "paragraph_no", family, "probability", similarity, "evidence")
+    return found.withColumn("confirmed", F.isnotnull("evidence")).where(f"confirmed OR family != '{UNKNOWN}'")
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Per ``doc_id``: its confirmed ``families``, sorted, and ``n_unconfirmed`` paragraphs that deserve a look.
+    """Per ``doc_id``: its confirmed ``families``, sorted, and ``n_unconfirmed`` predictions that deserve a look.
 
-    ``family``, ``probability``, ``similarity`` and ``paragraph_no`` describe the most probable confirmed paragraph,
-    the first of equals. Without one, as in a null or empty text, ``family`` is ``unknown`` and the other three are
-    null. Rows that repeat a ``doc_id``, null included, are one document. Other columns are ignored.
+    ``family``, ``probability``, ``similarity`` and ``paragraph_no`` describe the strongest evidence: a title before a
+    notice before a statement, then the earliest, then the most probable, then the first by name. Statements that follow
+    a title are a licence's own talk of others, and do not count.
+
+    Without evidence, as in a null or empty text, ``family`` is ``unknown`` and the other three are null. Texts are
+    read whole. Rows that repeat a ``doc_id``, null included, are one document, other columns are ignored, and an
+    empty table gives no rows.
     """
     paragraphs = licence_paragraphs(docs, model).unionByName(docs.select("doc_id"), allowMissingColumns=True)
-    finding = "struct(round(probability, 9) AS probability, -paragraph_no AS earliness, family, similarity)"
+    finding = f"struct(-{_STRENGTH} AS weakness, paragraph_no, -probability AS doubt, family, similarity, evidence)"
     summary = paragraphs.groupBy("doc_id").agg(
-        F.expr("sort_array(collect_set(if(confirmed, family, null))) AS families"),
-        F.expr(f"max(if(confirmed, {finding}, null)) AS best"),
-        F.expr("count_if(NOT confirmed) AS n_unconfirmed"),
+        F.expr(f"sort_array(collect_set(if(confirmed AND family != '{UNKNOWN}', {finding}, null))) AS found"),
+        F.expr("min(if(evidence = 'title', paragraph_no, null)) AS title_no"),
+        F.expr(f"bigint(size(collect_set(if(NOT confirmed, {finding}, null)))) AS n_unconfirmed"),
+    )
+    counting = "filter(found, f -> f.evidence != 'statement' OR title_no IS NULL OR f.paragraph_no < title_no)"
+    return (
+        summary.withColumn("found", F.expr(counting))
+        .withColumn("best", F.get("found", 0))
+        .selectExpr(
+            "doc_id",
+            f"coalesce(best.family, '{UNKNOWN}') AS family",
+            "round(-best.doubt, 9) AS probability",
+            "best.similarity",
+            "best.paragraph_no",
+            "sort_array(array_distinct(found.family)) AS families",
+            "n_unconfirmed",
+        )
     )
-    best = (f"coalesce(best.family, '{UNKNOWN}') AS family", "best.probability", "best.similarity")
-    return summary.selectExpr("doc_id", *best, "-best.earliness AS paragraph_no", "families", "n_unconfirmed")
-
 
-def _features(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """One row for each paragraph and distinct n-gram of the model that occurs in it.
 
-    Every n-gram holds a word other than a stop word, so paragraphs without any such word are not looked at further.
-    """
-    telling_words = {word for gram in model.weights for word in gram.split()} - STOP_WORDS
-    texts = docs.selectExpr("doc_id", "string(text) AS text")
-    paragraphs = texts.selectExpr("doc_id", f"posexplode({_PARAGRAPHS}) AS (paragraph_no, paragraph)")
+def _candidates(docs: DataFrame, model: LicenceModel) -> DataFrame:
+    """The paragraphs that hold a cue, with their ``words`` and the distinct ``grams`` of the model among them."""
+    telling_words = {word for cue in model.cues for word in cue.split()} - STOP_WORDS
+    split = F.posexplode(F.split(F.col("text").cast("string"), PARAGRAPH_END)).alias("paragraph_no", "paragraph")
     # Exploding one array computes it once. Behind a plain alias, each filter on it would compute it again.
-    worded = paragraphs.selectExpr("*", f"explode(array({_WORDS})) AS words")
+    worded = docs.select("doc_id", split).selectExpr("doc_id", "paragraph_no", f"explode(array({_WORDS})) AS words")
     telling = worded.where(F.expr(f"exists(words, word -> {_is_in('word', telling_words)})"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (first, second) -> concat(first, ' ', second))"
-    grams = f"array_distinct(filter(concat(words, {pairs}), gram -> {_is_in('gram', set(model.weights))}))"
+    grams = f"array_distinct(filter(concat(words, {pairs}), gram -> {_is_in('gram', model.weights)}))"
     known = telling.selectExpr("*", f"explode(array({grams})) AS grams")
-    place = ("doc_id", "paragraph_no", "xxhash64(paragraph) AS paragraph_hash", "size(grams) AS n_grams")
-    return known.selectExpr(*place, "explode(grams) AS gram")
+    return known.where(F.expr(f"exists(grams, gram -> {_is_in('gram', model.cues)})"))
+
+
+def _fits_own(line: Column, patterns: Iterable[str]) -> Column:
+    """Whether the line fits the pattern of the class at ``position``. As literals, patterns are compiled once."""
+    return F.coalesce(*(F.when(F.col("position") == n, line.rlike(pattern)) for n, pattern in enumerate(patterns)))
 
 
-def _is_in(name: str, grams: set[str]) -> str:
+def _is_in(name: str, grams: Iterable[str]) -> str:
     """N-grams hold only letters, digits and spaces, so they need no escaping."""
     return f"{name} IN ({', '.join(repr(gram) for gram in sorted(grams))})"
 
 
-def _constant(spark: SparkSession, rows: list[tuple], **types: str) -> DataFrame:
-    """A small table as a literal of the plan."""
-    document = F.lit(json.dumps([dict(zip(types, row)) for row in rows]))
-    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, f"array<struct<{fields}>>")))
+def _constant(value: Any, ddl: str) -> Column:
+    """A nested value as one literal of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)

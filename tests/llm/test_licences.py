@@ -1,13 +1,18 @@
 """Licence scans, on wordings that the classifier was not trained on. The surrounding texts are made up."""
 
+import math
 import random
+import re
+import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapdock.llm import queries
-from snapdock.llm.licence_model import train_licence_model
-from snapdock.llm.licences import licence_paragraphs, scan_licences
+from snapdock.llm.licence_model import features_of, train_licence_model, words_of
+from snapdock.llm.licence_templates import FAMILIES
+from snapdock.llm.licences import PARAGRAPH_END, licence_paragraphs, scan_licences
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, made_up_words, stored, table
 
 STATEMENTS = {
@@ -37,6 +42,10 @@ OTHERS = [
     "Licensed under the Frobnicate Open License, version 1.",
     "Send it by mail and cc the team.",
     "The software is free and the source of the river is public.",
+    "This is not released under the MIT License.",
+    "The fonts aren't covered by the Apache License or the BSD License.",
+    "Yesterday's lecture was about the GNU General Public License.",
+    "This work is not in the public domain.",
 ]
 SAMPLE_LINES = {
     "Licensed under CC BY-NC 4.0.": "cc-by-nc",
@@ -89,3 +98,42 @@ def test_the_scan_runs_no_python(spark, sample_dir, model):
     scan = scan_licences(queries.read_table(spark, sample_dir, "documents"), model)
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("EvalPython", "MapInArrow", "ExistingRDD"))
+
+
+def test_wrapped_dual_and_partly_denied_notices(spark, model):
+    cases = {
+        textwrap.fill(FAMILIES["mit"].notices[0], 30, subsequent_indent=" * "): ["mit"],
+        "You may use this under the MIT License or the Apache License.": ["apache", "mit"],
+        "SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause": ["bsd", "gpl"],
+        "It is no longer offered under the GNU GPL. It is now released under the ISC License.": ["isc"],
+        "These files are not tested, and we never use them. Licensed under the BSD License.": ["bsd"],
+        "Text: CC BY-SA 4.0.\nPictures: CC BY 2.0.": ["cc-by", "cc-by-sa"],
+    }
+    rows = by_id(scan_licences(documents(spark, [*cases, *cases]), model))
+    assert [rows[n]["families"] for n in range(len(cases))] == list(cases.values())
+    assert all(rows[n]["family"] == rows[n + len(cases)]["family"] in rows[n]["families"] for n in range(len(cases)))
+
+
+def test_whole_licence_texts_get_their_own_family_and_not_those_they_speak_of(spark, model):
+    families = {"Apache": ["apache"], "BSD": ["bsd", "proprietary"], "CC0": ["public-domain"], "GPL": ["gpl"]}
+    families |= {"LGPL": ["lgpl"], "MPL": ["mpl"], "Artistic": [], "GFDL": []}
+    files = [file for name in families for file in Path("/usr/share/common-licenses").glob(f"{name}*")]
+    if not files:
+        pytest.skip("this system has no licence texts")
+    rows = by_id(scan_licences(documents(spark, [file.read_text() for file in files]), model))
+    expected = {file.name: families[file.name.split("-")[0]] for file in files}
+    assert {file.name: rows[n]["families"] for n, file in enumerate(files)} == expected
+    assert [rows[n]["family"] for n in range(len(files))] == [[*own, "unknown"][0] for own in expected.values()]
+
+
+def test_the_scan_gives_the_probabilities_of_a_plain_scorer(spark, model):
+    texts, expected = ["\n\n".join(STATEMENTS), "\n".join(OTHERS), " ".join(STATEMENTS), *ODD_TEXTS], {}
+    for doc_id, text in enumerate(texts):
+        for paragraph_no, paragraph in enumerate(re.split(PARAGRAPH_END, text or "")):
+            grams = features_of(words_of(paragraph)) & model.weights.keys()
+            for position, family in enumerate(model.classes):
+                score = model.bias[position] + sum(model.weights[gram][position] for gram in grams)
+                if score >= 0 and family != "unknown" and grams & model.cues:
+                    expected[doc_id, paragraph_no, family] = 1 / (1 + math.exp(-score))
+    found = licence_paragraphs(documents(spark, texts), model).collect()
+    assert {row[:3]: row.probability for row in found} == pytest.approx(expected)
