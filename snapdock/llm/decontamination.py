@@ -56,7 +56,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Words are the runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. A null text has no
     words, and an item without words has no window. An item without an id hits words but is not listed. Each row is
-    judged on its own, so repeated rows get the same result.
+    judged on its own, so repeated rows get the same result and an empty table stays empty. A text longer than a shard
+    is indexed whole, in about twenty times its size of memory.
     """
     items = scratch_folder(docs.sparkSession) / "items"
     benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").write.parquet(items.location)

@@ -59,7 +59,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Of each component, the line with the smallest ``doc_id`` and then the smallest line number stays. Blank lines
     always stay, a null text stays null, and a text that loses all its lines becomes empty. A line shorter than a
     shingle only matches its exact copies. Rows that repeat a ``doc_id`` and text are one document and get the same
-    result, and a row without a ``doc_id`` takes no part. Other columns pass through.
+    result, and a row without a ``doc_id`` takes no part. Texts and lines of any length are compared whole. Other
+    columns pass through, and an empty table stays empty.
     """
     repeats = materialize(repeated_lines(docs, similarity))
     by_text = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("line_no").alias("repeats"))

@@ -43,7 +43,8 @@ def near_duplicates(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and the search is exact. Texts without words link
     like any other. Rows that repeat a ``doc_id`` are judged each by its own text, a null ``doc_id`` names no
-    component, and other columns are ignored. ``n_partitions`` and ``block_rows`` are as in ``hamming_links``.
+    component, other columns are ignored, and an empty table gives no rows. A very long text is hashed whole, in about
+    25 times its size of memory. ``n_partitions`` and ``block_rows`` are as in ``hamming_links``.
     """
     rows = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("id")))
     distinct = materialize(rows.groupBy("id").agg(F.min("doc_id").alias("first_id")))

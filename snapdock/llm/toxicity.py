@@ -79,7 +79,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), which replace any such columns.
 
-    Every row is scored on its own and nothing is shuffled. Null and empty texts get a score too.
+    Every row is scored on its own and nothing is shuffled. Null and empty texts get a score too, a very long one is
+    scored whole, and an empty table stays empty.
     """
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -35,6 +35,7 @@ PLANTED = {
     205: f"{prose(2000)} {PASSAGE}",
     206: None,
     207: "",
+    208: "\n".join(prose(150) for _ in range(1000)),
 }
 TEXTS = CLEAN | TOXIC | PLANTED
 DROPPED = {

@@ -1,16 +1,20 @@
 """The toxicity model, by its accuracy on texts that it has not seen. All texts here are made up for the test."""
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from snapdock.llm import queries
 from snapdock.llm.boosting import CalibratedTrees, isotonic_knots
 from snapdock.llm.toxicity import score_toxicity, train_toxicity
+from snapdock.llm.toxicity_features import LEXICONS, SECOND_PERSON, LearnedLexicon, dense_features
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, made_up_words, stored, table
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
@@ -75,12 +79,47 @@ def test_without_two_classes_the_score_is_what_was_seen(spark, labels, predicted
     assert {row.predicted for row in scored.collect()} == {predicted}
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
+def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
     rows = by_id(queries.toxicity_scores(spark, sample_dir))
     assert len(rows) == len(stored(sample_dir, "documents"))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
     tested = [(label["toxic"], rows[label["doc_id"]]) for label in stored(sample_dir, "labels")]
     assert np.mean([toxic == row["predicted"] for toxic, row in tested if row["held_out"]]) >= 0.95
+    assert np.mean([row["predicted"] for toxic, row in tested if toxic and row["held_out"]]) >= 0.8
+    labels = stored(sample_dir, "labels")
+    flipped = [label | {"toxic": label["toxic"] ^ rows[label["doc_id"]]["held_out"]} for label in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    assert by_id(queries.toxicity_scores(spark, str(tmp_path))) == rows
+
+
+def test_the_features_equal_plain_counts():
+    def plain_features(text):
+        words = re.findall(rb"[a-z0-9@$*\x80-\xff]+", text.lower())
+        kinds = [[word.decode() in listed for word in words] for listed in LEXICONS.values()]
+        odd = [bool(re.search(rb"[a-z]", word) and re.search(rb"[0-9@$*]|(.)\1\1", word)) for word in words]
+        disguised, addressing = ([word.decode() in listed for word in words] for listed in (disguises, SECOND_PERSON))
+        abusive = list(map(any, zip(*kinds, disguised)))
+        addressed = [is_abusive and any(addressing[max(n - 4, 0) : n + 5]) for n, is_abusive in enumerate(abusive)]
+
+        def figures(*flags):
+            return [figure for own in flags for figure in (sum(own) / max(len(words), 1), math.log1p(sum(own)))]
+
+        row = [math.log1p(len(words)), *figures(*kinds, odd, disguised, abusive, addressing, addressed)]
+        for n_bytes, (term, weight) in zip((40, 6, 4), learned):
+            found = [weight * (word[:n_bytes] == term) for word in words]
+            row += [figures(found)[0], *figures(*([own >= least for own in found] for least in (1, 2, 3)))]
+        styles = (rb"[A-Z]", rb"(?<=[A-Z])[A-Z]", rb"!", rb"\?", rb"(?<=[!?])[!?]")
+        return row + [len(re.findall(style, text)) / max(len(text), 1) for style in styles]
+
+    draw, disguises = random.Random(6), ["1d10t", "stuuupid", "f**k"]
+    learned = [(b"grumble", 2.5), (b"grumbl", 1.5), (b"grum", 3.0)]
+    pool = [*disguises, *"you YOUR Fool damn töten mp3 zzzz 42 grumble grumbling grumpy NATO!? ?!".split(), *"abcdefgé"]
+    texts = [*ODD_TEXTS, *(" ".join(draw.choices(pool, k=draw.randrange(25))) for _ in range(200))]
+    terms = [pa.array([term], pa.large_binary()) for term, _ in learned]
+    lexicon = LearnedLexicon(terms, [np.array([[weight]]) for _, weight in learned])
+    found = dense_features(pa.array(texts), lexicon, np.zeros(len(texts), int))
+    np.testing.assert_allclose(found, [plain_features((text or "").encode()) for text in texts])
 
 
 def test_isotonic_regression_pools_violators():
