@@ -25,4 +25,5 @@ def evolved_columns(fetches: DataFrame, earlier: DataFrame | None = None) -> Dat
         F.min("first").alias("first"), F.sort_array(F.collect_set("type")).alias("types")
     )
     typed = by_name.withColumn("type", F.expr(common_type_sql("types")))
-    return typed.groupBy(*SOURCE_TABLE).agg(F.expr("sort_array(collect_list(struct(first, name, type, types))) evolved"))
+    in_order = F.expr("sort_array(collect_list(struct(first, name, type, types))) AS evolved")
+    return typed.groupBy(*SOURCE_TABLE).agg(in_order)

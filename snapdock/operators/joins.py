@@ -45,7 +45,7 @@ def drop_copies_in_place(scan: DataFrame, id_column: str) -> DataFrame:
     """One row per id of a Parquet scan whose rows are too heavy to shuffle, such as those that hold payloads.
 
     Only ids and file positions are shuffled, to choose one copy of each repeated id, and the others are skipped where
-    they lie. If too many ids repeat to broadcast the choice, the rows that a Bloom filter takes for theirs are shuffled.
+    they lie. If too many ids repeat to broadcast the choice, a Bloom filter picks the rows to shuffle.
     """
     placed = scan.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     copies = placed.groupBy(id_column).agg(F.min("_place").alias("_kept"), F.count("*").alias("n_copies"))

@@ -22,6 +22,7 @@ from snapdock.sources.ipc_index import segments
 from snapdock.storage import materialize, open_file
 
 SEGMENT_BYTES = 16 << 20
+TASK_BYTES = 64 << 20
 MAX_TASKS = 20_000
 
 _SEGMENT = pa.struct({"ranges": pa.list_(pa.list_(pa.int64())), "first_row": pa.int64(), "is_last": pa.bool_()})
@@ -43,7 +44,7 @@ def split_bodies(reads: DataFrame, sound_only: bool = True, segment_bytes: int |
     # Parquet refuses names that differ only in case, so the columns are stored under their positions.
     indexed = _indexed(in_files, segment_bytes or SEGMENT_BYTES)
     stored = materialize(indexed.toDF(*(f"c{n}" for n in range(len(indexed.columns))))).toDF(*indexed.columns)
-    n_tasks = min(stored.count(), MAX_TASKS)
+    n_tasks = _tasks_for(stored)
     if sound_only:
         stored = _of_sound_bodies(stored.repartition(n_tasks))
     inline = reads.where(F.col(BODY_LOCATION).isNull()).select("*", F.lit(None).alias(SEGMENT))
@@ -88,6 +89,13 @@ def _indexed(reads: DataFrame, segment_bytes: int) -> DataFrame:
     return map_batches(reads, index, T.StructType([*reads.schema, T.StructField(SEGMENT, from_arrow_type(_SEGMENT))]))
 
 
+def _tasks_for(indexed: DataFrame) -> int:
+    """Spark would go by the size of the index. The work is in the bytes that it points to."""
+    size = f"aggregate({SEGMENT}.ranges, 0L, (total, range) -> total + range[1] - range[0])"
+    n_segments, n_bytes = indexed.selectExpr("count(*)", f"sum({size})").first()
+    return min(n_segments, MAX_TASKS, max(n_bytes // TASK_BYTES, indexed.sparkSession.sparkContext.defaultParallelism))
+
+
 def _of_sound_bodies(indexed: DataFrame) -> DataFrame:
     def are_sound(locations: pa.Array, found: pa.Array) -> pa.Array:
         payloads = map(stored_payload, locations.to_pylist(), found.to_pylist())

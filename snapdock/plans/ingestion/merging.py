@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snapdock.operators.evolution import evolved_columns
 from snapdock.operators.fetches import ResponseLog, declared_fetches, with_bodies
-from snapdock.operators.joins import early_filter, never_broadcast
+from snapdock.operators.joins import broadcast_if_few, early_filter, never_broadcast
 from snapdock.operators.payloads import inspect_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, newest, once, request_order
 from snapdock.operators.rows import payload_rows, row_texts, row_values
@@ -37,8 +37,8 @@ def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     that wrote them, so one that is logged late ends as it would have in its turn. :class:`MergedTargets` reads the
     result.
     """
-    warehouse = warehouse or Warehouse.fresh(spark)
-    log, targets, ledger = ResponseLog.stored(spark, data_dir), MergedTargets(warehouse), warehouse.table("merged_fetches")
+    log, warehouse = ResponseLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
+    targets, ledger = MergedTargets(warehouse), warehouse.table("merged_fetches")
     new = materialize(_new_fetches(log, ledger))
     if not ledger.exists() or not new.isEmpty():
         fetches = materialize(_with_last_stretch(new, ledger))
@@ -61,14 +61,14 @@ def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 
 def _new_fetches(log: ResponseLog, ledger: Table) -> DataFrame:
-    """The fetches that the ledger lacks, with their ``columns``, usable ``key_columns`` and whether they are ``good``."""
+    """The fetches that the ledger lacks, each with ``columns``, usable ``key_columns`` and ``good``."""
     due = materialize(declared_fetches(log, ledger.read() if ledger.exists() else None))
     verdicts = once(inspect_reads(early_filter(due, "fetch_id")(log.reads), ["fetch_id"]).select("fetch_id", "good"))
     return due.withColumn("key_columns", F.expr(_USABLE_KEY)).join(never_broadcast(verdicts), "fetch_id")
 
 
 def _with_last_stretch(new: DataFrame, ledger: Table) -> DataFrame:
-    """All good fetches of the tables that have a new one, with whether each ``is_new``, ``in_stretch`` and ``is_last``."""
+    """All good fetches of the tables that have a new one, marked ``is_new``, ``in_stretch`` and ``is_last``."""
     fetches = new.where("good").withColumn("is_new", F.lit(True))
     if ledger.exists():
         earlier = ledger.read().where("good").join(fetches, SOURCE_TABLE, "left_semi")
@@ -85,7 +85,7 @@ def _with_last_stretch(new: DataFrame, ledger: Table) -> DataFrame:
 
 
 def _arrived_rows(fetches: DataFrame, reads: DataFrame) -> DataFrame:
-    """The payload rows of the last stretch, and earlier ones whose ``key`` is null. Without a key, the position serves."""
+    """The rows of the last stretch, and earlier ones whose ``key`` is null. Without a key, the position serves."""
     wanted = fetches.where("in_stretch OR size(key_columns) > 0").withColumn("names", F.col("columns.name"))
     carried = [*READ_COLUMNS, "in_stretch", "is_last", "names"]
     texts = [row_texts("key", "key_columns", is_key=True), row_values("cells", "names")]
@@ -95,9 +95,12 @@ def _arrived_rows(fetches: DataFrame, reads: DataFrame) -> DataFrame:
 
 def _held_versions(targets: MergedTargets, stretch: DataFrame) -> DataFrame:
     """The stored versions that are still within their stretch, which a late fetch under another key may have cut."""
-    extents = stretch.groupBy(*SOURCE_TABLE).agg(F.min(request_order()).alias("first"), F.max(request_order()).alias("last"))
-    versions = targets.rows().join(extents, SOURCE_TABLE).select(*SOURCE_TABLE, "key", "first", "last", F.inline("versions"))
-    return versions.where(request_order() >= F.col("first")).withColumn("is_last", request_order() == F.col("last"))
+    place = request_order()
+    # Stored, the extents can be broadcast, or else let Spark split the partition of a very large target.
+    extents = materialize(stretch.groupBy(*SOURCE_TABLE).agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    touched = targets.rows().join(broadcast_if_few(extents), SOURCE_TABLE)
+    versions = touched.select(*SOURCE_TABLE, "key", "first", "last", F.inline("versions"))
+    return versions.where(place >= F.col("first")).withColumn("is_last", place == F.col("last"))
 
 
 def _merged_rows(candidates: DataFrame) -> DataFrame:

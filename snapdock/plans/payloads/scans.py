@@ -54,10 +54,17 @@ ARTICLE_COLUMNS = {
 }
 
 
-def typed_rows(reads: DataFrame, columns: Mapping[str, tuple[str, str]], row_number: str | None = None) -> DataFrame:
+def typed_rows(
+    reads: DataFrame,
+    columns: Mapping[str, tuple[str, str]],
+    row_number: str | None = None,
+    segment_bytes: int | None = None,
+) -> DataFrame:
     """The rows in each read's ``body`` under the output names of ``columns``, after the read's other columns."""
     origin = [*reads.drop(*body_columns(reads)).columns, *([row_number] if row_number else [])]
-    rows = decode.decode_arrow(reads, "body", columns.values(), strict=False, row_number=row_number)
+    rows = decode.decode_arrow(
+        reads, "body", columns.values(), strict=False, row_number=row_number, segment_bytes=segment_bytes
+    )
     return rows.select(*origin, *(F.col(quoted(source)).alias(name) for name, (source, _) in columns.items()))
 
 

@@ -23,6 +23,8 @@ SETTINGS = {
     # One row of the read log holds a whole payload, so Parquet batches and row groups are sized for few rows.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.hadoop.parquet.page.size.row.check.min": "8",
+    # Python holds each batch that it is handed several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

@@ -34,7 +34,7 @@ class MergedTargets:
         return self.table.read().where("key IS NULL").select(*SOURCE_TABLE, "header.*")
 
     def rows(self) -> DataFrame:
-        """The rows of all targets: ``key``, ``versions``, ``values`` by column name, and whether they are ``deleted``."""
+        """The rows of all targets: ``key``, ``versions``, ``values`` by column name, and ``deleted``."""
         return self.table.read().where("key IS NOT NULL").drop("header").withColumn("values", F.expr(_OVERLAID))
 
     def commit(self, headers: DataFrame, rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ import json
 import os
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]+):(/.*)", re.DOTALL)
 
+# Per session, the clean-up setting as each thread that has switched it on found it.
+_settings_found: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -156,12 +161,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of an action when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _settings_lock:
+        _settings_found.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false"))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        # Whichever thread leaves last puts back what the first one found.
+        with _settings_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _settings_found[spark].pop())
+            if not _settings_found[spark]:
+                del _settings_found[spark]
 
 
 def _remove_scratch(scratch: Folder) -> None:

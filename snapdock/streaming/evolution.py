@@ -32,8 +32,10 @@ def stream_schema_evolution(
     :class:`EvolvingTargets` reads a target, and ``misfit_values`` lists what its declared types could not hold.
     """
     warehouse = warehouse or Warehouse.fresh(spark)
-    targets, waiting, settled = EvolvingTargets(warehouse), *map(warehouse.table, ("waiting_fetches", "settled_fetches"))
-    schemas, reads = (stream_table(spark, data_dir, f"{step}_responses", files_per_batch) for step in ("schema", "read"))
+    targets = EvolvingTargets(warehouse)
+    waiting, settled = warehouse.table("waiting_fetches"), warehouse.table("settled_fetches")
+    schemas = stream_table(spark, data_dir, "schema_responses", files_per_batch)
+    reads = stream_table(spark, data_dir, "read_responses", files_per_batch)
     documents = schemas.withColumnRenamed("body", "document").withColumn("is_schema", F.lit(True))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:

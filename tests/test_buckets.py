@@ -47,7 +47,8 @@ def test_a_bucketed_table_keeps_its_layout_through_updates_and_sessions(spark, w
         table = Warehouse(spark, warehouse.folder.location, f"elsewhere_{value}").table("t")
         stored = table.update(rows(55, 61, value), ["a key"]).read()
         assert "Exchange" not in plan_text(stored.groupBy("a key").count())
-        assert_same_rows(stored, rows(5, 40, "a").union(rows(40, 55, "b")).union(rows(55, 61, value)).union(rows(61, 62, "c")))
+        untouched = rows(5, 40, "a").union(rows(40, 55, "b")).union(rows(61, 62, "c"))
+        assert_same_rows(stored, untouched.union(rows(55, 61, value)))
     assert table.buckets() == (["a key"], 3) and table.superseded(keep=1)
     assert_same_rows(first, rows(0, 50, "a"))
 
@@ -62,16 +63,18 @@ def test_a_second_merge_has_no_exchange_on_the_stored_side(
     monkeypatch.setattr(Table, "update", lambda *args, **more: written.append(args[1]) or update(*args, **more))
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     for n_logged in (3, 5, len(log)):
-        data_dir = odd_tables.write(tmp_path / str(n_logged), {"snapshot_log": log[:n_logged], "posting_snapshots": postings})
+        tables = {"snapshot_log": log[:n_logged], "posting_snapshots": postings}
+        data_dir = odd_tables.write(tmp_path / str(n_logged), tables)
         merged = history.upsert_snapshots(spark, data_dir, warehouse)
         settings("spark.sql.shuffle.partitions", n_partitions)
     assert_same_rows(merged, run_sql(sql_of(history.upsert_snapshots), odd_dir))
     for changed, n_stored_scans in zip(written[1:], (1, 2)):
         plan = nodes(changed._jdf.queryExecution().executedPlan())
-        paths = [[node.simpleString(9) for node in above] for scan, above in plan if "merged_postings" in scan.nodeName()]
+        paths = [above for scan, above in plan if "merged_postings" in scan.nodeName()]
         assert len(paths) == n_stored_scans
         for path in paths:
-            assert "FullOuter" in next(step for step in path if re.search("Exchange|FullOuter", step))
+            steps = (node.simpleString(9) for node in path)
+            assert "FullOuter" in next(step for step in steps if re.search("Exchange|FullOuter", step))
 
 
 def test_tables_landed_by_their_keys_join_in_sql_without_a_shuffle(spark, warehouse, tmp_path, plain_plans):
@@ -102,5 +105,6 @@ def test_beyond_the_broadcast_limit_unwanted_bodies_still_stay_out_of_the_shuffl
     reads = materialize(spark.range(100_000).selectExpr("id AS fetch_id", "binary(string(id)) AS body"))
     chosen = with_bodies(materialize(spark.range(0, 100_000, 20).toDF("fetch_id")), reads)
     assert sorted(int(row.body) for row in chosen.collect()) == list(range(0, 100_000, 20))
-    exchanges = [node for node, _ in nodes(chosen._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange"]
+    plan = nodes(chosen._jdf.queryExecution().executedPlan())
+    exchanges = [node for node, _ in plan if node.nodeName() == "Exchange"]
     assert 5000 <= max(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) < 5000 + 950

@@ -32,7 +32,8 @@ def changing_dictionaries(n_batches=12, **options):
         growing = pa.DictionaryArray.from_arrays([n, 0, None], [f"word {i}" for i in range(n + 1)])
         replaced = pa.DictionaryArray.from_arrays([0, 1, 0], [f"{n // 3}a", f"{n // 3}b"])
         inside = pa.ListArray.from_arrays([0, 1, 1, 3], replaced)
-        batches.append(pa.record_batch(dict(n=range(3 * n, 3 * n + 3), growing=growing, replaced=replaced, inside=inside)))
+        columns = dict(n=range(3 * n, 3 * n + 3), growing=growing, replaced=replaced, inside=inside)
+        batches.append(pa.record_batch(columns))
     with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(**options)) as writer:
         for batch in batches:
             writer.write_batch(batch)
@@ -104,7 +105,7 @@ def test_one_file_is_decoded_by_many_tasks_to_the_same_rows_and_numbers(spark, t
     assert rows.columns == expected.columns
     found = rows.withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(found.drop_columns("task"), expected)
-    assert len(found["task"].unique()) >= 5
+    assert len(found["task"].unique()) == spark.sparkContext.defaultParallelism
 
 
 def test_a_flaw_in_one_segment_voids_the_whole_file(spark, tmp_path):
@@ -183,5 +184,6 @@ def test_a_job_gives_the_same_result_from_bodies_in_files(spark, odd_dir, filed_
 
 def test_repeated_keys_are_found_across_the_pieces_of_a_large_payload(spark):
     ids = [*range(450_000), 0, 0, 449_999, None]
-    reads = spark.createDataFrame([(1, ["Id"], arrow_stream({"Id": ids}))], "id int, key_columns array<string>, body binary")
+    body = arrow_stream({"Id": ids})
+    reads = spark.createDataFrame([(1, ["Id"], body)], "id int, key_columns array<string>, body binary")
     assert_same_rows(key_violations(reads, ["id"]), [(1, len(ids), 1, 2, 5)])

@@ -82,7 +82,8 @@ def test_a_service_may_be_excused_from_end_markers(spark, service, warehouse, da
     service.serve_listing(*bodies)
     for name, body in bodies.items():
         service.serve_table(name, [("Id", "long")], body)
-    report = groups.ingest_group_live(spark, data_dir, warehouse, service.session, options={"require_end_marker": False})
+    options = {"require_end_marker": False}
+    report = groups.ingest_group_live(spark, data_dir, warehouse, service.session, options=options)
     assert_same_rows(report.select("table_name", "n_rows"), list(zip(bodies, [1, 400, 1, 0, None])))
 
 

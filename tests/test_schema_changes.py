@@ -32,7 +32,8 @@ def day(number):
 
 def test_generations_keep_their_own_schemas_and_files(spark, recorder, warehouse, monkeypatch):
     def files():
-        return {file: file.stat().st_mtime_ns for file in Path(warehouse.folder.path, "generation_files").rglob("*.parquet")}
+        folder = Path(warehouse.folder.path, "generation_files")
+        return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
 
     store = Generations(warehouse)
     snapshot_time_travel(spark, fetch(recorder, 1, Id=("byte", 1, 300), Old=("string", "x", "y")), warehouse)
@@ -46,7 +47,8 @@ def test_generations_keep_their_own_schemas_and_files(spark, recorder, warehouse
     recorder.run(4, {"t": b"made-up corrupt body"})
     snapshot_time_travel(spark, fetch(recorder, 3, Id=("date", 7)), warehouse)
     written, versions = files(), store.manifest.versions()
-    report = snapshot_time_travel(spark, data_dir, warehouse).select("generation", "valid_from", "valid_to", "null_counts")
+    report = snapshot_time_travel(spark, data_dir, warehouse)
+    report = report.select("generation", "valid_from", "valid_to", "null_counts")
     assert_same_rows(report, [(1, day(1), day(3), [1, 0]), (2, day(3), day(5), [1]), (3, day(5), None, [0, 0])])
     assert first_files.items() <= files().items() == written.items() and store.manifest.versions() == versions
 
@@ -59,7 +61,8 @@ def test_generations_keep_their_own_schemas_and_files(spark, recorder, warehouse
 
 def test_an_evolving_target_adds_keeps_and_widens_columns(spark, recorder, warehouse):
     targets = EvolvingTargets(warehouse)
-    held = dict(Id=("byte", 1, 300), Price=("decimal(3,1)", 1.5, None), Rate=("float", 0.5, 2.0), On=("boolean", True, False))
+    held = dict(Id=("byte", 1, 300), Price=("decimal(3,1)", 1.5, None), Rate=("float", 0.5, 2.0))
+    held["On"] = ("boolean", True, False)
     stream_schema_evolution(spark, fetch(recorder, 5, **held), warehouse)
     location = targets.manifest.read().first().file.location
     late = dict(Id=("long", 9), Gone=("date", None), Price=("decimal(3,3)", 0), Rate=("double", 0), On=("long", 1))
@@ -79,7 +82,8 @@ def test_halves_may_arrive_in_any_order_batching_and_through_crashes(spark, odd_
         arrived = {table: rows[part::3] + random.Random(part).sample(rows, 20) for table, rows in logs.items()}
         return odd_tables.write(tmp_path / "tables", arrived)
 
-    logs, commit = {table: stored_rows(odd_dir, table) for table in ("schema_responses", "read_responses")}, Table._commit
+    logs = {table: stored_rows(odd_dir, table) for table in ("schema_responses", "read_responses")}
+    commit = Table._commit
     deliver(0)
     stream_schema_evolution(spark, deliver(1), warehouse, files_per_batch=1)
     assert len(warehouse.table("waiting_fetches").versions()) == 2
@@ -109,6 +113,9 @@ def test_a_late_fetch_is_merged_as_it_would_have_been_in_its_turn(spark, recorde
 
 
 def test_fetches_in_any_order_end_in_the_targets_of_a_single_run(spark, odd_dir, warehouse, tmp_path, monkeypatch):
+    def stop_before_the_ledger(table, rows):
+        return 1 / 0 if table.name == "merged_fetches" else append(table, rows)
+
     documents = {table: stored_rows(odd_dir, table) for table in ("schema_responses", "metadata_responses")}
     reads, append = stored_rows(odd_dir, "read_responses"), Table.append
     for part in range(2):
@@ -116,7 +123,7 @@ def test_fetches_in_any_order_end_in_the_targets_of_a_single_run(spark, odd_dir,
         data_dir = odd_tables.write(tmp_path / str(part), tables)
         if part:
             with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-                patch.setattr(Table, "append", lambda own, rows: 1 / 0 if own.name == "merged_fetches" else append(own, rows))
+                patch.setattr(Table, "append", stop_before_the_ledger)
                 merge_group(spark, data_dir, warehouse)
         report = merge_group(spark, data_dir, warehouse)
     assert_same_rows(report, list(brute_force.merge_group(brute_force.load(odd_dir))))

@@ -1,6 +1,7 @@
 """Tables that are replaced all at once, and the shared folder."""
 
 import tempfile
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -117,3 +118,14 @@ def test_an_update_leaves_other_files_alone_until_the_table_is_compacted(spark,
     assert not first_files & set(table.read().inputFiles())
     table.update(rows((2, "j")), ["a.key"])
     assert sorted(map(tuple, spark.table(table.register()).collect())) == [(1, "g"), (2, "j"), (3, "i")]
+
+
+def test_overlapping_actions_leave_the_clean_up_setting_as_they_found_it(spark, settings):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    settings(name, "false")
+    with ExitStack() as first, ExitStack() as second:
+        for stack in (first, second):
+            stack.enter_context(storage.releasing_shuffles(spark))
+        first.close()
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
