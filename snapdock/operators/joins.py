@@ -14,14 +14,16 @@ MAX_BROADCAST_IDS = 2_000_000
 MAX_HOT_KEYS = 2_000
 
 
-def early_filter(wanted: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+def early_filter(wanted: DataFrame, id_column: str, n_ids: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A filter that drops rows with unwanted ids at the scan, before their bodies are parsed or shuffled.
 
     Too many ids to broadcast become a Bloom filter, which lets a few other rows through. Too many even for that drop
-    nothing. So the caller must still join on the id. ``wanted`` is read more than once and should be a stored table.
+    nothing. So the caller must still join on the id. Unless ``n_ids`` says how many rows it has, ``wanted`` is counted
+    first and should be a stored table.
     """
     ids = wanted.select(id_column)
-    if (n_ids := ids.count()) <= MAX_BROADCAST_IDS:
+    n_ids = ids.count() if n_ids is None else n_ids
+    if n_ids <= MAX_BROADCAST_IDS:
         return lambda rows: rows.join(F.broadcast(ids), id_column, "left_semi")
     bloom = BloomFilter.of(ids, id_column, n_ids)
     return lambda rows: bloom.passing(rows, id_column) if bloom else rows
@@ -35,6 +37,11 @@ def broadcast_if_few(stored: DataFrame, n_values: int | None = None) -> DataFram
     return F.broadcast(stored) if (stored.count() if n_values is None else n_values) <= MAX_BROADCAST_IDS else stored
 
 
+def broadcast_bounded(ids: DataFrame, at_most: int) -> DataFrame:
+    """:func:`broadcast_if_few` for ids that are costly to compute. They are stored only if their bound is too high."""
+    return F.broadcast(ids) if at_most <= MAX_BROADCAST_IDS else broadcast_if_few(materialize(ids))
+
+
 def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id is not in the stored table ``unwanted``, shuffled only if that is too large to broadcast."""
     ids = broadcast_if_few(unwanted.select(id_column))

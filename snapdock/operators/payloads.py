@@ -21,12 +21,12 @@ from pyspark.sql import types as T
 
 from snapdock.functions.types import INTEGER_TYPES
 from snapdock.operators.batches import map_batches
-from snapdock.operators.joins import broadcast_if_few, early_filter
+from snapdock.operators.joins import broadcast_bounded, early_filter
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, newest
 from snapdock.sources.conform import conform, count_nulls, payload_type, plain
 from snapdock.sources.ipc import SOUND, Payload, StoredPayload
 from snapdock.sources.ipc_index import Segment, read_segment
-from snapdock.storage import materialize, open_file
+from snapdock.storage import open_file
 
 # A task hands on what it has decoded once this many values have piled up.
 MAX_PENDING_VALUES = 1_000_000
@@ -237,11 +237,12 @@ def good_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, kee
     return measured.where(is_sound()).drop("verdict", "n_batches")
 
 
-def newest_snapshots(reads: DataFrame, table_name: str | None = None, among: DataFrame | None = None) -> DataFrame:
-    """The newest good read of every source table, or of those called ``table_name``, with its body.
+def newest_candidates(reads: DataFrame, table_name: str | None = None, among: DataFrame | None = None) -> DataFrame:
+    """Per source table, its newest answered read and, if that is bad, also its newest good one, with their bodies.
 
-    The newest reads are chosen by their ids. Older bodies are decoded only for tables whose newest read is bad.
-    ``among`` limits the choice to the fetches whose ``fetch_id`` it holds.
+    A bad payload has no rows, so the rows of these are those of the newest snapshots. The newest reads are chosen by
+    their ids, and no body is stored. Older ones are decoded only for tables whose newest is bad. ``table_name`` and
+    ``among``, a table of ``fetch_id``, narrow the choice.
     """
 
     def eligible(rows: DataFrame) -> DataFrame:
@@ -250,11 +251,14 @@ def newest_snapshots(reads: DataFrame, table_name: str | None = None, among: Dat
     reads, columns = reads.where(answered()), [*READ_COLUMNS, *body_columns(reads)]
     if table_name is not None:
         reads = reads.where(F.col("table_name") == table_name)
-    chosen = materialize(newest(eligible(reads.select(*READ_COLUMNS)), SOURCE_TABLE).select("fetch_id"))
-    latest = newest(eligible(early_filter(chosen, "fetch_id")(reads.select(*columns))), SOURCE_TABLE)
-    verified = materialize(measure_payloads(latest, keep_body=True))
-    sound, spoilt = verified.where(is_sound()).select(*columns), verified.where(~is_sound()).select(*SOURCE_TABLE)
-    if not (n_spoilt := spoilt.count()):
-        return sound
-    older = eligible(reads.join(broadcast_if_few(spoilt, n_spoilt), SOURCE_TABLE, "left_semi"))
-    return sound.union(newest(good_reads(older, READ_COLUMNS, keep_body=True), SOURCE_TABLE).select(*columns))
+    n_tables = reads.select(*SOURCE_TABLE).distinct().count()
+    only_newest = early_filter(newest(eligible(reads.select(*READ_COLUMNS)), SOURCE_TABLE), "fetch_id", n_tables)
+    latest = newest(eligible(only_newest(reads.select(*columns))), SOURCE_TABLE)
+    spoilt = measure_payloads(latest).where(~is_sound()).select(*SOURCE_TABLE)
+    older = eligible(reads.join(broadcast_bounded(spoilt, n_tables), SOURCE_TABLE, "left_semi"))
+    return latest.union(newest(good_reads(older, READ_COLUMNS, keep_body=True).select(*columns), SOURCE_TABLE))
+
+
+def newest_snapshots(reads: DataFrame, table_name: str | None = None) -> DataFrame:
+    """The newest good read of every source table, or of those called ``table_name``, with its body."""
+    return measure_payloads(newest_candidates(reads, table_name), keep_body=True).where(is_sound())

@@ -14,7 +14,7 @@ from snapdock.operators.payloads import (
     good_reads,
     inspect_reads,
     measure_payloads,
-    newest_snapshots,
+    newest_candidates,
     rejected_bodies,
 )
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once, usable_schemas
@@ -22,7 +22,7 @@ from snapdock.operators.rows import key_violations, value_counts
 from snapdock.operators.sequences import with_history
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.ipc import WHOLE
-from snapdock.sources.tables import read_table
+from snapdock.sources.tables import payload_scan, read_table, spread
 from snapdock.storage import materialize
 
 USUAL_VOLUME_READS = 5
@@ -61,7 +61,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of every fetched snapshot, under the key that its own metadata declares."""
     keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
-    reads = once(read_table(spark, data_dir, "read_responses").where(answered()))
+    reads = once(spread(payload_scan(spark, data_dir), "fetch_id").where(answered()))
     return key_violations(reads.join(never_broadcast(keys), "fetch_id"), ["fetch_id", *SOURCE_TABLE])
 
 
@@ -101,7 +101,7 @@ def volume_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the longest value of every column in each source table's newest snapshot."""
-    snapshots = newest_snapshots(read_table(spark, data_dir, "read_responses"))
+    snapshots = newest_candidates(payload_scan(spark, data_dir))
     # Binary values arrive as two hex digits per byte.
     length = "CASE type WHEN 'string' THEN length(value) WHEN 'binary' THEN length(value) DIV 2 END"
     return (

@@ -12,7 +12,7 @@ from snapdock.operators.payloads import column_names, good_reads, inspect_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once
 from snapdock.operators.rows import content_digests, payload_rows, row_texts
 from snapdock.operators.sequences import with_previous
-from snapdock.sources.tables import read_table
+from snapdock.sources.tables import payload_scan, read_table, spread
 from snapdock.storage import materialize
 
 # A few reads say little, so no interval is lengthened or shortened by more than this factor at once.
@@ -73,7 +73,7 @@ def group_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Both payloads are read under the later fetch's key, and only the columns that both have are compared, by
     their whole values.
     """
-    reads = read_table(spark, data_dir, "read_responses")
+    reads = spread(payload_scan(spark, data_dir), "fetch_id")
     keys = declared_keys(read_table(spark, data_dir, "metadata_responses"))
     snapshots = once(good_reads(reads, READ_COLUMNS, column_names()))
     pairs = materialize(

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import newest_snapshots
+from snapdock.operators.payloads import newest_candidates
 from snapdock.operators.responses import SOURCE_TABLE, once, parse_metadata
 from snapdock.operators.rows import value_counts
 from snapdock.sources.conform import payload_type
-from snapdock.sources.tables import read_table
+from snapdock.sources.tables import payload_scan, read_table
 from snapdock.storage import materialize
 
 LEAST_SHARE = 0.5
@@ -32,12 +32,12 @@ def discover_references(spark: SparkSession, data_dir: str, least_share: float =
     """
     metadata = parse_metadata(read_table(spark, data_dir, "metadata_responses"))
     keys = materialize(once(metadata.where("good").select("fetch_id", "key_columns")))
-    snapshots = newest_snapshots(read_table(spark, data_dir, "read_responses"), among=keys)
+    snapshots = newest_candidates(payload_scan(spark, data_dir), among=keys)
     return find_references(snapshots.join(never_broadcast(keys), "fetch_id"), least_share)
 
 
 def find_references(snapshots: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """Pair the integer and text columns of ``snapshots``, one read with ``key_columns`` per table, with their parents.
+    """Pair the integer and text columns of ``snapshots`` (a good read per table, with ``key_columns``) with parents.
 
     A parent is another column of the same connection that is a key all alone. ``n_values``, ``n_parent_values`` and
     ``n_matched`` count distinct non-null values, and ``n_orphan_rows`` the rows whose value the parent lacks. Integers

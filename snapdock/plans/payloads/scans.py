@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from snapdock.functions.sql import quoted
 from snapdock.operators import decode
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import body_columns, inspect_reads, newest_snapshots
+from snapdock.operators.payloads import body_columns, inspect_reads, newest_candidates
 from snapdock.operators.responses import answered
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.datasource import snapshot_scan
-from snapdock.sources.tables import distinct_reads, read_table
+from snapdock.sources.tables import distinct_reads, payload_scan
 
 # Each output column, with the payload column that fills it and that column's declared type.
 INVOICE_LINE_COLUMNS = {
@@ -72,7 +72,7 @@ def scan_newest(
     reads: DataFrame, table_name: str, columns: Mapping[str, tuple[str, str]], row_number: str | None = None
 ) -> DataFrame:
     """The typed rows of every connection's newest good read of one table."""
-    snapshots = newest_snapshots(reads, table_name)
+    snapshots = newest_candidates(reads, table_name)
     return typed_rows(snapshots.select("connection_id", *body_columns(reads)), columns, row_number)
 
 
@@ -91,12 +91,12 @@ def decode_arrow(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
 def snapshot_scan_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every connection's current device readings, a table that uses all twelve source types."""
-    return scan_newest(read_table(spark, data_dir, "read_responses"), "DeviceReadings", DEVICE_READING_COLUMNS)
+    return scan_newest(payload_scan(spark, data_dir), "DeviceReadings", DEVICE_READING_COLUMNS)
 
 
 def snapshot_scan_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every connection's current articles. Their declared types are unknown, so each value arrives as text."""
-    return scan_newest(read_table(spark, data_dir, "read_responses"), "Articles", ARTICLE_COLUMNS)
+    return scan_newest(payload_scan(spark, data_dir), "Articles", ARTICLE_COLUMNS)
 
 
 def snapshot_scan_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def snapshot_scan_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both sides are reduced to one row per customer first, so neither busy nor repeated customers swell the join.
     """
-    reads, customer = read_table(spark, data_dir, "read_responses"), ["connection_id", "customer_id"]
+    reads, customer = payload_scan(spark, data_dir), ["connection_id", "customer_id"]
     line_columns = {
         "customer_id": ("CustomerId", "long"),
         "invoice_id": ("InvoiceId", "long"),

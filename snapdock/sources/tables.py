@@ -75,9 +75,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(scan, _COSTLY_ROWS[name]) if name in _COSTLY_ROWS else scan
 
 
+def payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads for a job that expands their rows. If no body lies in a file, the job need not look for any."""
+    scan = _scan(spark, data_dir, "read_responses")
+    return scan.drop("body_location") if scan.where("body_location IS NOT NULL").isEmpty() else scan
+
+
 def distinct_reads(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
     """The ``wanted`` reads once each, for a job that needs all their bodies. The bodies are not shuffled."""
-    return drop_copies_in_place(_scan(spark, data_dir, "read_responses").where(wanted), "fetch_id")
+    return drop_copies_in_place(payload_scan(spark, data_dir).where(wanted), "fetch_id")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

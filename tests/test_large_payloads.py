@@ -150,6 +150,7 @@ def test_every_payload_operator_treats_both_forms_alike(spark, odd_dir, filed_di
             payload_rows(reads, ["fetch_id"], row_texts("text"), row_values("cells", "names")),
             value_counts(reads, ["fetch_id"]).groupBy("fetch_id", "name", "type", "value").sum("n"),
             key_violations(reads, ["fetch_id"]),
+            payloads.measure_payloads(payloads.newest_snapshots(reads).select("fetch_id", "body", "body_location")),
         ]
         return [rows.toArrow() for rows in found]
 
