@@ -14,6 +14,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,9 @@ logger = logging.getLogger(__name__)
 # After so many updates the table is written anew, which bounds what a reader has to piece together.
 MAX_UPDATES = 16
 
+# Compaction joins so many parts at a time.
+COMPACTED_PARTS = 16
+
 _REPLACED_KEYS = "_replaced_keys/keys"
 
 
@@ -178,6 +182,20 @@ class Table:
         others = self.read().join(_Update(keys, gone).replaced_by(rows), keys, "left_anti")
         return self._fold(rows.unionByName(others), properties)
 
+    def compact(self) -> Table:
+        """Join the newest parts of an appended table, once enough of them stand for about equally many appends.
+
+        Called after every append, it keeps the number of parts, and how often a row is written, logarithmic.
+        """
+        entry = self._entry(None)
+        ends = [0, *map(_version_of_part, entry["parts"])][-COMPACTED_PARTS - 1 :]
+        spans = [later - earlier for earlier, later in pairwise(ends)]
+        if entry.get("updates") or len(spans) < COMPACTED_PARTS or spans[0] > 2 * spans[-1]:
+            return self
+        kept, joined = entry["parts"][:-COMPACTED_PARTS], entry["parts"][-COMPACTED_PARTS:]
+        rows = self._scan(joined, StructType.fromJson(entry["schema"]), _buckets_of(entry)).drop(VERSION)
+        return self._commit(rows, {**entry, "parts": kept}, entry["properties"]).compact()
+
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> Table:
         """Append the rows whose key the table does not hold yet, so that a rerun adds nothing twice."""
         if self.exists():
@@ -217,9 +235,8 @@ class Table:
         if buckets is None:
             scan = spark.read.schema(schema).parquet(*locations)
             return scan.withColumn(VERSION, _version_of(scan))
-        versions = (int(part[1 : part.index("_")]) for part in parts)
         name = self.warehouse.backing_name(f"{self.name}_since", locations[0])
-        return buckets.scan(spark, name, schema, dict(zip(versions, locations)))
+        return buckets.scan(spark, name, schema, dict(zip(map(_version_of_part, parts), locations)))
 
     def _write(self, rows: DataFrame, folder: Folder, buckets: Buckets | None) -> None:
         if buckets is None:
@@ -257,6 +274,10 @@ def _buckets_of(entry: dict[str, Any]) -> Buckets | None:
     return Buckets(*entry["buckets"]) if entry.get("buckets") else None
 
 
+def _version_of_part(part: str) -> int:
+    return int(part[1 : part.index("_")])
+
+
 def _version_of(scan: DataFrame) -> Column:
     """The version that wrote each row, which its folder is named after."""
     return F.regexp_extract(scan.metadataColumn("_metadata").file_path, r".*/v(\d+)_[0-9a-f]+/", 1).cast("bigint")

@@ -66,7 +66,7 @@ def not_noted(batch: DataFrame, batch_id: int, noted: Table) -> DataFrame:
 
 def note(responses: DataFrame, batch_id: int, noted: Table) -> None:
     if noted.properties().get("batch_id") != batch_id:
-        noted.append(responses.selectExpr("fetch_id", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+        noted.append(responses.selectExpr("fetch_id", f"{batch_id}L AS batch_id"), batch_id=batch_id).compact()
 
 
 def in_range_of(batch: DataFrame, column: str) -> Column:

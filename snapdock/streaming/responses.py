@@ -103,7 +103,7 @@ def stream_read_errors(spark: SparkSession, data_dir: str, warehouse: Warehouse
         is_near, unseen = in_range_of(batch, "hour_start"), once(batch)
         if outcomes.exists():
             unseen = unseen.join(outcomes.read().where(is_near), "fetch_id", "left_anti")
-        touched = outcomes.append(unseen).read().where(is_near).join(batch, "hour_start", "left_semi")
+        touched = outcomes.append(unseen).compact().read().where(is_near).join(batch, "hour_start", "left_semi")
         table.update(touched.groupBy("hour_start").agg(*figures), ["hour_start"])
 
     drain_into(table, reads, count)

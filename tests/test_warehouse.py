@@ -129,3 +129,13 @@ def test_overlapping_actions_leave_the_clean_up_setting_as_they_found_it(spark,
         first.close()
         assert spark.conf.get(name) == "true"
     assert spark.conf.get(name) == "false"
+
+
+def test_compaction_keeps_few_parts_and_all_rows_and_progress(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("snapdock.sinks.warehouse.COMPACTED_PARTS", 3)
+    table, n_parts = warehouse.table("t"), []
+    for n in range(10):
+        table.append(spark.range(n, n + 1, numPartitions=1), batch_id=n).compact()
+        n_parts.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert n_parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and table.properties() == {"batch_id": 9}
+    assert_same_rows(table.read(), spark.range(10))
