@@ -21,9 +21,12 @@ from snapdock.storage import materialize
 
 _USABLE_KEY = "if(size(array_except(key_columns, columns.name)) = 0, sort_array(key_columns), array())"
 
-# A version whose columns the newest one has all overwritten can never show again.
-_VISIBLE = """filter(versions, (version, i) ->
-    i = size(versions) - 1 OR size(array_except(version.names, element_at(versions, -1).names)) > 0) AS versions"""
+# The versions to store. One whose columns the newest has all overwritten can never show again.
+_KEPT = """transform(
+    filter(versions, (version, i) -> version.in_stretch
+        AND (i = size(versions) - 1 OR size(array_except(version.names, element_at(versions, -1).names)) > 0)),
+    kept -> struct(if(kept.is_last, null, kept.place) AS place, kept.names AS names, kept.cells AS cells)) versions"""
+_DIGEST = "unhex(sha2(to_json(versions), 256))"
 
 
 def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -34,8 +37,8 @@ def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     rows are replaced, repeats included. Columns are added and widened, and never dropped.
 
     ``merged_fetches`` lists the payloads that have been read, and none is read again. Stored values know the fetch
-    that wrote them, so one that is logged late ends as it would have in its turn. :class:`MergedTargets` reads the
-    result.
+    that wrote them, so one that is logged late ends as it would have in its turn. Only the keys that change are
+    written. :class:`MergedTargets` reads the result.
     """
     log, warehouse = ResponseLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
     targets, ledger = MergedTargets(warehouse), warehouse.table("merged_fetches")
@@ -45,12 +48,15 @@ def merge_group(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
         arrived = materialize(_arrived_rows(fetches.where("is_new"), log.reads))
         rejected = arrived.where("key IS NULL").withColumn("values", F.map_from_arrays("names", "cells"))
         warehouse.table("unkeyed_rows").add_missing(rejected.select(*READ_COLUMNS, "row_no", "values"), ["fetch_id"])
-        stretch, candidates = fetches.where("in_stretch"), arrived.where("key IS NOT NULL")
+        stretch, keyed = fetches.where("in_stretch"), arrived.where("key IS NOT NULL")
+        sent = keyed.withColumns({"place": request_order(), "stored": F.expr("binary(null)")})
         if targets.table.exists():
-            candidates = candidates.unionByName(_held_versions(targets, stretch), allowMissingColumns=True)
-        targets.commit(_headers(stretch), _merged_rows(candidates))
+            changed = materialize(_changed_rows(sent.unionByName(_held_versions(targets, stretch), True)))
+        else:
+            changed = _changed_rows(sent)
+        targets.commit(_headers(stretch), changed)
         # The ledger is written last. A run that stops before it merges the same fetches again, to the same rows.
-        ledger.append(new)
+        ledger.append(new).compact()
 
     counts = targets.rows().groupBy(*SOURCE_TABLE).agg(
         F.expr("count_if(NOT deleted) AS n_live"), F.expr("count_if(deleted) AS n_deleted")
@@ -94,22 +100,28 @@ def _arrived_rows(fetches: DataFrame, reads: DataFrame) -> DataFrame:
 
 
 def _held_versions(targets: MergedTargets, stretch: DataFrame) -> DataFrame:
-    """The stored versions that are still within their stretch, which a late fetch under another key may have cut."""
-    place = request_order()
-    # Stored, the extents can be broadcast, or else let Spark split the partition of a very large target.
-    extents = materialize(stretch.groupBy(*SOURCE_TABLE).agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    touched = targets.rows().join(broadcast_if_few(extents), SOURCE_TABLE)
-    versions = touched.select(*SOURCE_TABLE, "key", "first", "last", F.inline("versions"))
-    return versions.where(place >= F.col("first")).withColumn("is_last", place == F.col("last"))
+    """The stored versions of the stretches' tables, each with a digest of its row as it is ``stored``.
+
+    A fetch under another key, late or not, leaves the versions before it out of the stretch.
+    """
+    extents = stretch.groupBy(*SOURCE_TABLE).agg(F.min(request_order()), F.max(request_order()))
+    held = targets.headers().select(*SOURCE_TABLE, request_order())
+    # Stored, the places can be broadcast, or else let Spark split the partition of a very large target.
+    places = materialize(extents.join(held, SOURCE_TABLE).toDF(*SOURCE_TABLE, "first", "last", "held"))
+    touched = targets.rows().join(broadcast_if_few(places), SOURCE_TABLE).withColumn("stored", F.expr(_DIGEST))
+    versions = touched.select("*", F.inline("versions")).withColumn("place", F.coalesce("place", "held"))
+    marks = "place >= first AS in_stretch", "place = last AS is_last"
+    return versions.selectExpr(*SOURCE_TABLE, "key", "stored", "place", "names", "cells", *marks)
 
 
-def _merged_rows(candidates: DataFrame) -> DataFrame:
+def _changed_rows(candidates: DataFrame) -> DataFrame:
     """Rows are first combined within each layout of columns, so a key gathers one version per layout, not per fetch."""
-    key, is_last = [*SOURCE_TABLE, "key"], F.max("is_last").alias("is_last")
-    version = F.struct("requested_at", "fetch_id", "row_no", "names", "cells")
-    by_layout = candidates.groupBy(*key, "names").agg(F.max(version).alias("version"), is_last)
-    versions = by_layout.groupBy(*key).agg(F.sort_array(F.collect_list("version")).alias("versions"), is_last)
-    return versions.selectExpr(*key, _VISIBLE, "NOT is_last AS deleted")
+    key, stored = [*SOURCE_TABLE, "key"], F.max("stored").alias("stored")
+    version = F.struct("place", "row_no", "in_stretch", "is_last", "names", "cells")
+    by_layout = candidates.groupBy(*key, "names").agg(F.max(version).alias("version"), stored)
+    versions = by_layout.groupBy(*key).agg(F.sort_array(F.collect_list("version")).alias("versions"), stored)
+    changed = versions.selectExpr(*key, "stored", _KEPT).where(f"stored IS NULL OR stored != {_DIGEST}")
+    return changed.selectExpr(*key, "versions", "try_element_at(versions, -1).place IS NOT NULL AS deleted")
 
 
 def _headers(stretch: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ columns and the fetch that it holds, and a row per key with a deletion mark. A v
 gets its column's type when it is read, so a column can be added or widened without touching or rounding a value.
 
 A row holds the ``versions`` of its key that still show, oldest first. Each is what one fetch sent, with that fetch's
-place in the request order. There is more than one only where a later schema has dropped a column.
+place in the request order. There is more than one only where a later schema has dropped a column. The ``place`` of the
+held fetch is left null, so a row that is merely sent again stays as it is stored.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from snapdock.sinks.warehouse import Warehouse
 
 DELETED = "_deleted"
 
+# The key of a target's header row. No values give this text.
+_HEADER = "#"
+
 # Later values overwrite earlier ones, and a column that a later schema has dropped keeps its last value.
 _OVERLAID = """aggregate(versions, cast(map() AS map<string, string>), (merged, version) -> map_concat(
     map_filter(merged, (name, value) -> NOT array_contains(version.names, name)),
@@ -31,17 +35,18 @@ class MergedTargets:
 
     def headers(self) -> DataFrame:
         """Per target: the fetch that it holds, its sorted ``key_columns`` (none if it is replaced) and ``columns``."""
-        return self.table.read().where("key IS NULL").select(*SOURCE_TABLE, "header.*")
+        return self.table.read().where(F.col("key") == _HEADER).select(*SOURCE_TABLE, "header.*")
 
     def rows(self) -> DataFrame:
         """The rows of all targets: ``key``, ``versions``, ``values`` by column name, and ``deleted``."""
-        return self.table.read().where("key IS NOT NULL").drop("header").withColumn("values", F.expr(_OVERLAID))
-
-    def commit(self, headers: DataFrame, rows: DataFrame) -> None:
-        """Put these targets in place of their earlier selves, all at once. Other targets are not written again."""
-        described = [name for name in headers.columns if name not in SOURCE_TABLE]
-        both = rows.unionByName(headers.select(*SOURCE_TABLE, F.struct(*described).alias("header")), True)
-        self.table.update(both.sortWithinPartitions(*SOURCE_TABLE), SOURCE_TABLE)
+        return self.table.read().where(F.col("key") != _HEADER).drop("header").withColumn("values", F.expr(_OVERLAID))
+
+    def commit(self, headers: DataFrame, changed: DataFrame) -> None:
+        """Write these headers and ``changed`` rows, all at once. A row without ``versions`` is taken out."""
+        described = F.struct(*(name for name in headers.columns if name not in SOURCE_TABLE)).alias("header")
+        header_rows = headers.select(*SOURCE_TABLE, F.lit(_HEADER).alias("key"), described)
+        both = changed.where("size(versions) > 0").unionByName(header_rows, allowMissingColumns=True)
+        self.table.update(both.sortWithinPartitions(*SOURCE_TABLE), [*SOURCE_TABLE, "key"], gone=changed)
 
     def read(self, connection_id: int, table_name: str) -> DataFrame:
         """One target under its columns and their widened types, with ``_deleted`` for keys that the source has lost."""

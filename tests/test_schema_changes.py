@@ -130,3 +130,13 @@ def test_fetches_in_any_order_end_in_the_targets_of_a_single_run(spark, odd_dir,
     merge_group(spark, odd_dir, at_once := Warehouse.fresh(spark))
     cells = "connection_id", "table_name", "key", "deleted", "explode(values)"
     assert_same_rows(*(MergedTargets(own).rows().selectExpr(*cells) for own in (warehouse, at_once)))
+
+
+def test_a_merge_writes_only_the_keys_that_change(spark, recorder, warehouse):
+    def files_after(number, ids, values):
+        merge_group(spark, fetch(recorder, number, Id=("long", *ids), V=("long", *values)), warehouse)
+        return {file for file in warehouse.table("merged_targets").read().inputFiles() if "_replaced_keys" not in file}
+
+    first, second = files_after(1, range(100), [0] * 100), files_after(2, range(1, 101), [1] + [0] * 99)
+    written = spark.read.parquet(*second - first).where("header IS NULL").select("key", "deleted")
+    assert_same_rows(written, [("0", True), ("1", False), ("100", False)])
