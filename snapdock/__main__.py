@@ -11,12 +11,17 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from snapdock import plans, streaming
+from snapdock.functions.names import legal_name
 from snapdock.plans.ingestion.source import ingest_source
 from snapdock.session import build_session
 from snapdock.sinks.warehouse import Warehouse
+from snapdock.sources.connection import MAX_REQUESTS_PER_HOST
+from snapdock.sources.crawler import crawl
+from snapdock.sources.tables import read_table
+from snapdock.streaming.source import follow_source
 
 # The token is taken from the environment, because a command line shows in process lists and shell histories.
 TOKEN_VARIABLE = "SNAPDOCK_TOKEN"
@@ -46,30 +51,50 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
 
     ingest = commands.add_parser("ingest", help=f"ingest one group; its token is read from ${TOKEN_VARIABLE}")
-    ingest.add_argument("base_url", help="the URL of a service or of a snapshot folder")
-    ingest.add_argument("--warehouse", required=True, help="where the tables are landed")
-    ingest.add_argument("--database", help="the catalog database in which they can be queried")
-    ingest.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a connection option")
+    follow = commands.add_parser("follow", help="keep one table of a group landed, through changes of its schema")
+    for command in (ingest, follow):
+        command.add_argument("base_url", help="the URL of a service or of a snapshot folder")
+        command.add_argument("--warehouse", required=True, help="where the tables are landed")
+        command.add_argument("--database", help="the catalog database in which they can be queried")
+    ingest.add_argument("--buckets", type=int, help="land each table that declares a key in so many buckets of it")
+    follow.add_argument("table", help="the table's name at the source")
+
+    record = commands.add_parser("crawl", help="fetch the groups of all connections and add the responses to the log")
+    record.add_argument("--tables", required=True, help="the folder that holds source_connections and the log")
+    record.add_argument("--warehouse", required=True, help="where large bodies are kept")
+    record.add_argument("--max-per-host", type=int, default=MAX_REQUESTS_PER_HOST, help="concurrent requests per host")
+    for command in (ingest, follow, record):
+        command.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a connection option")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("snapdock").setLevel(logging.INFO)
-    if arguments.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
-        return
+def _options(arguments: argparse.Namespace) -> dict[str, str]:
+    return dict(option.partition("=")[::2] for option in arguments.option)
+
+
+def _group_options(arguments: argparse.Namespace) -> dict[str, str | None]:
+    return _options(arguments) | {"base_url": arguments.base_url, "token": os.environ.get(TOKEN_VARIABLE)}
+
+
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
+    report = ingest_source(spark, _group_options(arguments), warehouse, n_buckets=arguments.buckets)
+    report.show(report.count(), truncate=False)
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    target = Warehouse(spark, arguments.warehouse, arguments.database).table(legal_name(arguments.table))
+    follow_source(spark, _group_options(arguments), arguments.table, target)
 
-    spark = build_session()
-    if arguments.command == "ingest":
-        options = dict(option.partition("=")[::2] for option in arguments.option)
-        options |= {"base_url": arguments.base_url, "token": os.environ.get(TOKEN_VARIABLE)}
-        report = ingest_source(spark, options, Warehouse(spark, arguments.warehouse, arguments.database))
-        report.show(report.count(), truncate=False)
-        return
 
+def _crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    connections = read_table(spark, arguments.tables, "source_connections")
+    warehouse = Warehouse(spark, arguments.warehouse)
+    log = crawl(connections, warehouse, max_per_host=arguments.max_per_host, options=_options(arguments))
+    log.append_to(arguments.tables)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     if arguments.warehouse and "warehouse" in inspect.signature(job).parameters:
         job = partial(job, warehouse=Warehouse(spark, arguments.warehouse))
@@ -80,5 +105,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("snapdock").setLevel(logging.INFO)
+    if arguments.command == "jobs":
+        for name, job in jobs().items():
+            print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
+    else:
+        commands = {"ingest": _ingest, "follow": _follow, "crawl": _crawl, "run": _run}
+        commands[arguments.command](build_session(), arguments)
+
+
 if __name__ == "__main__":
     main()

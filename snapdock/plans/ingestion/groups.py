@@ -132,8 +132,7 @@ def ingest_group_live(
     ``options`` are connection options for all of them, such as ``max_attempts`` or ``api_path``.
     """
     connections, warehouse = read_table(spark, data_dir, "source_connections"), warehouse or Warehouse.fresh(spark)
-    connections = connections.withColumns({name: F.lit(value) for name, value in (options or {}).items()})
-    log = crawl(connections, warehouse, new_session=new_session, max_per_host=max_per_host)
+    log = crawl(connections, warehouse, new_session=new_session, max_per_host=max_per_host, options=options)
     return ingest_responses(connections, log, warehouse)
 
 

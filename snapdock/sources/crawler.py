@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
 from functools import partial
 from typing import Any
@@ -124,19 +124,22 @@ def crawl(
     parallelism: int | None = None,
     new_session: SessionFactory | None = None,
     max_per_host: int = MAX_REQUESTS_PER_HOST,
+    options: Mapping[str, Any] | None = None,
 ) -> ResponseLog:
     """List every well-configured connection, then fetch each listed table's schema, metadata and rows.
 
-    ``connections`` has a ``connection_id`` and one column per connection option. At most ``parallelism`` requests
-    are under way at a time, and at most ``max_per_host`` to one host, provided that speculative tasks are off. Of a
-    request that is tried again, the last attempt is logged, with ``n_attempts``. A crawl is one run of each
-    connection. Its ids count from 0, and :meth:`ResponseLog.append_to` adds it to a log of earlier ones.
+    ``connections`` has a ``connection_id`` and one column per connection option, and ``options`` are set for all.
+    At most ``parallelism`` requests are under way at a time, and at most ``max_per_host`` to one host, provided that
+    speculative tasks are off. Of a request that is tried again, the last attempt is logged, with ``n_attempts``.
+
+    A crawl is one run of each connection. :meth:`ResponseLog.append_to` adds it to a log of earlier ones.
     """
     if max_per_host < 1:
         raise ValueError("a host must be allowed at least one request")
     lane = F.pmod(F.xxhash64("connection_id", "table_name"), max_per_host)
     parallelism = parallelism or connections.sparkSession.sparkContext.defaultParallelism
-    connections = connections.where(has_required_options())
+    shared = {name: F.lit(value) for name, value in (options or {}).items()}
+    connections = connections.withColumns(shared).where(has_required_options())
     files = warehouse.folder / "crawled_bodies" / unique_name()
 
     def stored(name: str, visits: DataFrame, endpoints: list[str]) -> DataFrame:

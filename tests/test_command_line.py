@@ -1,8 +1,11 @@
+from functools import partial
+
 import pytest
 
 from snapdock import __main__ as command_line
 from snapdock.sinks.warehouse import Warehouse
-from tests.helpers import arrow_stream
+from tests import odd_tables
+from tests.helpers import arrow_stream, stored_rows
 from tests.stub_service import BASE_URL, TOKEN
 
 
@@ -32,3 +35,23 @@ def test_a_group_is_ingested_with_the_token_from_the_environment(spark, connecte
     command_line.main(["ingest", BASE_URL, *arguments])
     assert spark.table("from_command_line.t").count() == 2 and TOKEN not in capsys.readouterr().out
     assert {request["timeout"][1] for request in connected.requests()} == {7}
+
+
+def test_a_crawl_is_added_to_the_log_beside_its_connections(service, tmp_path, monkeypatch):
+    service.serve_listing("t")
+    service.serve_table("t", [("n", "long")], arrow_stream({"n": [1]}))
+    service.fail_first("tables/t/read", 503)
+    monkeypatch.setattr(command_line, "crawl", partial(command_line.crawl, new_session=service.session))
+    connections = [dict(connection_id=1, base_url=BASE_URL, token=TOKEN)]
+    tables = odd_tables.write(tmp_path / "tables", {"source_connections": connections})
+    options = ["--option", "max_attempts=2", "--option", "retry_backoff=0"]
+    command_line.main(["crawl", "--tables", tables, "--warehouse", str(tmp_path / "kept"), *options])
+    assert [read["body"] for read in stored_rows(tables, "read_responses")] == [arrow_stream({"n": [1]})]
+
+
+def test_a_followed_table_gets_a_legal_name(tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(command_line, "follow_source", lambda *arguments: calls.append(arguments))
+    command_line.main(["follow", "file:///group", "fin/Rates", "--warehouse", str(tmp_path), "--database", "finance"])
+    ((_, options, table, target),) = calls
+    assert (options["base_url"], table, target.name) == ("file:///group", "fin/Rates", "fin_rates")
