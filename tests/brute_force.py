@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
 from functools import cache
-from itertools import groupby, pairwise, permutations
+from itertools import groupby, pairwise, permutations, takewhile
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -572,3 +572,40 @@ def discover_references(log):
             if key_of(log, parent) == [key] and n_matched and 2 * n_matched >= len(own):
                 n_orphans = sum(n for value, n in own.items() if value not in held)
                 yield *read.source, name, parent.table_name, key, len(own), len(held), n_matched, n_orphans
+
+
+def catalog_changes(log):
+    for listings in grouped([r for r in log.listing if r.good], lambda listing: listing.connection_id).values():
+        for before, listing in zip([set(), *(listing.names for listing in listings)], listings):
+            for name in before ^ listing.names:
+                change = "removed" if name in before else "added"
+                yield listing.run_id, name, listing.connection_id, change, listing.requested_at
+
+
+def target_names(log):
+    def legal(name):
+        plain = "".join(letter.lower() if letter.isascii() and letter.isalnum() else "_" for letter in name)
+        return plain if plain[:1].isalpha() else f"t_{plain}"
+
+    for listing in good_listings(log):
+        sharing = Counter(map(legal, listing.names))
+        for name in listing.names:
+            status = "invalid" if name in ("", ".", "..") else "collision" if sharing[legal(name)] > 1 else "ok"
+            yield listing.connection_id, name, legal(name), sharing[legal(name)], status
+
+
+def connection_health(log):
+    by_connection = grouped(log.listing, lambda listing: listing.connection_id)
+    for connection in log.connections:
+        url, flag = connection["base_url"], connection["verify_ssl"]
+        listings = by_connection[connection["connection_id"]]
+        n_refused = len(list(takewhile(lambda listing: listing.http_status == 404, reversed(listings))))
+        if not (url and connection["token"]):
+            state = "misconfigured"
+        elif not listings:
+            state = "never_ran"
+        else:
+            state = "token_suspect" if n_refused else "ok" if listings[-1].good else "failing"
+        verifies = flag is None or flag.strip().lower() not in ("false", "0", "no", "off", "")
+        last_good = max((listing.requested_at for listing in listings if listing.good), default=None)
+        yield connection["connection_id"], url and url.rstrip("/"), verifies, last_good, n_refused, state
