@@ -2,4 +2,5 @@
 
 Each call takes in whatever has arrived and then stops. Progress and results are kept in the warehouse, so the next
 call on the same warehouse continues from there, also after a crash, and neither loses nor doubles a row.
+Only :func:`snapdock.streaming.source.follow_source` keeps running.
 """
