@@ -56,6 +56,11 @@ class BloomFilter:
         """All rows but the :meth:`passing` ones."""
         return self._probe(rows, id_column, "left_anti")
 
+    def blanked(self, rows: DataFrame, id_column: str, heavy_column: str) -> DataFrame:
+        """All rows, with a null for ``heavy_column`` in the :meth:`stopped` ones."""
+        kept = F.when(F.col("_page").isNotNull(), F.col(heavy_column))
+        return self._probe(rows, id_column, "left").withColumn(heavy_column, kept).drop("_page", "_words")
+
     def _probe(self, rows: DataFrame, id_column: str, how: str) -> DataFrame:
         word, bits = _place(F.col(id_column), self.n_words, self.n_hashes)
         is_set = F.get("_words", (word % _PAGE_WORDS).cast("int")).bitwiseAND(bits) == bits

@@ -97,6 +97,9 @@ def test_a_bloom_filter_passes_every_id_and_few_others(spark, monkeypatch, max_b
     n_wanted, n_passing = found.passing(rows, "id").selectExpr("count_if(id % 10 = 0)", "count(*)").first()
     assert n_wanted == 50_000 and n_passing - n_wanted < most_passing * 450_000
     assert found.stopped(rows, "id").count() == 500_000 - n_passing
+    blanked = found.blanked(rows.withColumn("body", F.lit("heavy")), "id", "body")
+    assert blanked.columns == ["id", "body"]
+    assert tuple(blanked.selectExpr("count(*)", "count(body)").first()) == (500_000, n_passing)
     assert found.pages.agg(F.sum(F.size("_words"))).first()[0] == found.n_words <= max_bytes / 8
 
 
