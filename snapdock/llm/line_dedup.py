@@ -22,17 +22,16 @@ from xxhash import xxh3_128_digest
 from snapdock.functions.sql import let
 from snapdock.llm.components import LINKS, Forest, connected_components
 from snapdock.llm.minhash import band_keys, similar_pairs
+from snapdock.llm.postings import Routes, shared_key_members
 from snapdock.llm.texts import portions, shards, utf8
 from snapdock.llm.tiles import compare_in_tiles, map_tiles
+from snapdock.operators.bloom import BloomFilter
 from snapdock.operators.joins import broadcast_if_few, early_filter, never_broadcast
 from snapdock.storage import materialize
 
 _PADDING = " \t\r"
 _SKETCH_BYTES = 1 << 22
 _VERIFY_BYTES = 1 << 15
-_POSTINGS_PER_KEY = 16
-_FILTER_WORDS = 1 << 19
-_POSTING = np.dtype([("key", "<i8"), ("hash", "<i8")])
 _LINES = "doc_id long, text_hash long, line_no int, hash long, check long, line string"
 
 
@@ -42,7 +41,8 @@ class LineSimilarity:
 
     With 20 bands of 6 hashes, a pair is proposed with probability 0.998 at similarity 0.8, and 0.9999997 at 0.9.
     ``block_lines`` bounds the lines that a task compares at once. It sorts the band keys of one cell at a time, and
-    there are ``cells_per_partition`` cells for each partition of the input.
+    there are ``cells_per_partition`` cells for each partition of the input. A task sends keys to at most ``fan_out``
+    cells, and further shuffles reach the rest. These three size the work and never change the result.
     """
 
     threshold: float = 0.8
@@ -51,6 +51,7 @@ class LineSimilarity:
     band_hashes: int = 6
     block_lines: int = 512
     cells_per_partition: int = 16
+    fan_out: int = 4096
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -81,8 +82,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         "bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS text_hash", "make_valid_utf8(string(text)) AS text"
     )
     members = materialize(_bucket_members(texts, similarity))
-    wanted = _hash_filter(members)
-    lines = materialize(texts.mapInArrow(lambda batches: _numbered_lines(batches, wanted), _LINES))
+    lines = materialize(_lines_with_wanted_texts(texts, members))
 
     picked = lines.where("line IS NOT NULL").select("hash", "check", "line")
     weights = picked.groupBy("hash", "check").agg(F.expr("max(1 + octet_length(line) DIV 2048) AS weight"))
@@ -115,37 +115,25 @@ def _digests(lines: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T.copy()
 
 
-def _hash_filter(members: DataFrame) -> np.ndarray:
-    """A bitmap of 4 MB with a bit set for every ``hash``. The fuller it is, the more texts are picked up in vain."""
-    word = F.expr(f"shiftright(hash, 6) & {_FILTER_WORDS - 1} AS word")
-    found = members.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
-    bitmap = np.zeros(_FILTER_WORDS, np.int64)
-    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bitmap
+def _lines_with_wanted_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Every line with its place and digest. A Bloom filter, sized for ``members``, drops nearly all others' texts."""
+    lines, wanted = texts.mapInArrow(_numbered_lines, _LINES), BloomFilter.of(members, "hash", members.count())
+    return wanted.blanked(lines, "hash", "line") if wanted else lines
 
 
-def _numbered_lines(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every line with its place and digest, and with its text if the filter lets its hash pass."""
+def _numbered_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in shards(batch["text"]):
             rows, line_numbers, lines = _bare_lines(batch["text"][some])
-            hashes, checks = _digests(lines)
-            is_wanted = wanted[hashes >> 6 & _FILTER_WORDS - 1] >> (hashes & 63) & 1
-            texts = lines.take(pa.array(np.arange(len(lines)), mask=is_wanted == 0))
             origins = batch[some].select(["doc_id", "text_hash"]).take(rows).columns
             names = ["doc_id", "text_hash", "line_no", "hash", "check", "line"]
-            yield pa.record_batch([*origins, line_numbers, hashes, checks, texts], names)
+            yield pa.record_batch([*origins, line_numbers, *_digests(lines), lines], names)
 
 
 def _bucket_members(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(bucket, hash)`` for the lines that share a band key with another.
+    """``(bucket, hash)`` for the lines that share a band key with another. A task sketches each distinct line once."""
 
-    Nearly all keys are unique, so they travel as packed postings rather than rows, to cells that are sorted in memory.
-    A bucket is named after its smallest hash. Near copies meet in most of their bands, and are thus verified together.
-    """
-    n_cells = similarity.cells_per_partition * max(texts.rdd.getNumPartitions(), 1)
-
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         posted = np.empty(0, np.int64)
         for batch in batches:
             for some in shards(batch["text"], _SKETCH_BYTES):
@@ -156,54 +144,10 @@ def _bucket_members(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
                 if is_new.any():
                     posted, lines = np.concatenate([posted, hashes[is_new]]), lines.take(firsts[is_new])
                     keys = band_keys(lines, similarity.shingle, similarity.n_bands, similarity.band_hashes)
-                    yield _deal_postings(keys.ravel(), hashes[is_new].repeat(similarity.n_bands), n_cells)
-
-    postings = texts.select("text").mapInArrow(post, "bucket long, tile long, postings binary")
-    found = materialize(map_tiles(postings, _shared_keys, "bucket long, hash long, key long"))
-    named = found.where("bucket IS NOT NULL")
-    further = found.where("bucket IS NULL").select("key", "hash").join(named.select("key", "bucket"), "key")
-    return named.select("bucket", "hash").union(further.select("bucket", "hash")).distinct()
+                    yield keys.ravel(), hashes[is_new].repeat(similarity.n_bands)
 
-
-def _deal_postings(keys: np.ndarray, hashes: np.ndarray, n_cells: int) -> pa.RecordBatch:
-    """A shard's postings by cell. Tile 0 of a cell is where a key is looked up, and gets only its first few postings.
-
-    Any further ones are known to be shared, and go to tile 1 of a cell chosen by the line, so no key fills a cell.
-    """
-    order = np.argsort(keys)
-    keys, hashes = keys[order], hashes[order]
-    is_further = np.zeros(len(keys), bool)
-    is_further[_POSTINGS_PER_KEY:] = keys[_POSTINGS_PER_KEY:] == keys[:-_POSTINGS_PER_KEY]
-    cells = np.where(is_further, hashes ^ keys, keys) % n_cells * 2 + is_further
-    order = np.argsort(cells.astype(np.min_scalar_type(2 * n_cells)), kind="stable")
-    postings = np.empty(len(keys), _POSTING)
-    postings["key"], postings["hash"], cells = keys[order], hashes[order], cells[order]
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    offsets = (np.append(starts, len(cells)) * _POSTING.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(postings)])
-    return pa.record_batch({"bucket": cells[starts] // 2, "tile": cells[starts] % 2, "postings": packed})
-
-
-def _shared_keys(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The members of each shared key. If it may have further postings, its smallest member names the ``key``."""
-    for start, stop in zip(bounds, bounds[1:]):
-        postings = utf8(rows["postings"][start:stop])[0].view(_POSTING)
-        keys, hashes = postings["key"].copy(), postings["hash"].copy()
-        if rows["tile"][start].as_py() == 1:
-            yield pa.record_batch({"bucket": pa.nulls(len(keys), pa.int64()), "hash": hashes, "key": keys})
-            continue
-        order = np.argsort(keys)
-        is_repeat = np.diff(keys[order]) == 0
-        repeated = order[np.append(is_repeat, False) | np.append(False, is_repeat)]
-        repeated = repeated[np.lexsort([hashes[repeated], keys[repeated]])]
-        is_copy = np.zeros(len(repeated), bool)
-        is_copy[1:] = (np.diff(keys[repeated]) == 0) & (np.diff(hashes[repeated]) == 0)
-        keys, hashes = keys[repeated[~is_copy]], hashes[repeated[~is_copy]]
-        _, firsts, sizes = np.unique(keys, return_index=True, return_counts=True)
-        is_named = np.zeros(len(keys), bool)
-        is_named[firsts] = sizes >= _POSTINGS_PER_KEY
-        members = {"bucket": hashes[firsts].repeat(sizes), "hash": hashes, "key": pa.array(keys, mask=~is_named)}
-        yield pa.record_batch(members).filter(sizes.repeat(sizes) > 1)
+    n_cells = similarity.cells_per_partition * max(texts.rdd.getNumPartitions(), 1)
+    return shared_key_members(texts.select("text"), post, Routes.to(n_cells, similarity.fan_out))
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
