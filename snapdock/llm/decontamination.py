@@ -1,13 +1,15 @@
 """Benchmark decontamination: find the passages of test items inside training documents, and take them out.
 
 Each shard of documents gets an FM-index in the task that scans it, and the benchmark streams past that index in
-blocks. No document is shuffled, and neither side has to fit into memory.
+blocks, which a task splits into windows once. No document is shuffled, and neither side has to fit into memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +40,15 @@ class Overlap:
     """A *window* is ``window_words`` consecutive words of an item, or the whole of a shorter item.
 
     A document is contaminated if at least one in ``one_in`` of its words lies inside an occurrence of a window.
-    ``shard_bytes`` of documents are indexed at a time, and ``block_items`` items are searched for at a time.
+    ``shard_bytes`` of documents are indexed at a time, and ``block_items`` items are searched for at a time. A task
+    keeps the windows of the first ``held_words`` words of the benchmark, and reads any others again for each shard.
     """
 
     window_words: int = 13
     one_in: int = 20
     shard_bytes: int = SHARD_BYTES
     block_items: int = 2_000
+    held_words: int = 2_000_000
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -61,8 +65,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     items = scratch_folder(docs.sparkSession) / "items"
     benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").write.parquet(items.location)
-    files = sorted(name for name in items.sizes() if name.endswith(".parquet"))
-    search = text_function(lambda texts: _search_shard(texts, items, files, overlap), FINDINGS, overlap.shard_bytes)
+    blocks = BenchmarkBlocks(items, overlap)
+    search = text_function(lambda texts: _search_shard(texts, blocks), FINDINGS, overlap.shard_bytes)
     found = docs.withColumn("contaminated", search(F.col("text")))
     findings = F.col("contaminated")
     return found.withColumns(
@@ -84,13 +88,54 @@ def remove_spans(text: Column, spans: Column) -> Column:
     return F.when(text.isNotNull(), F.array_join(between, ""))
 
 
-def _blocks(items: Folder, files: list[str], block_items: int) -> Iterator[pa.RecordBatch]:
-    for name in files:
-        with items.files.open_input_file((items / name).path) as file:
-            yield from pq.ParquetFile(file).iter_batches(block_items, use_threads=False)
-
-
-def _search_shard(texts: pa.Array, items: Folder, files: list[str], overlap: Overlap) -> pa.StructArray:
+class Windows(NamedTuple):
+    """A block of items as ``numbers`` in a ``vocabulary`` of its own, with each window's item, start and length."""
+
+    item_ids: list[str | None]
+    numbers: np.ndarray
+    vocabulary: pa.Array
+    item_of: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.RecordBatch, window_words: int) -> Windows:
+        words = Words.of(items["text"], NOT_ALPHANUMERIC)
+        n_words = np.diff(words.bounds)
+        n_windows = np.where(n_words > 0, np.maximum(n_words - window_words + 1, 1), 0)
+        item_of = owners(bounds_of(n_windows))
+        starts, lengths = ranges(words.bounds[:-1], n_windows), np.minimum(n_words, window_words)[item_of]
+        return cls(items["item_id"].to_pylist(), *as_numbers(words.values), item_of, starts, lengths)
+
+
+class BenchmarkBlocks:
+    """The windows of the items in a folder, to be gone through once per shard. Each task has a copy of its own."""
+
+    def __init__(self, items: Folder, overlap: Overlap):
+        self._items, self._overlap = items, overlap
+        self._files = sorted(name for name in items.sizes() if name.endswith(".parquet"))
+        self._held: list[Windows] = []
+        self._room, self._holds_all = overlap.held_words, False
+
+    def __iter__(self) -> Iterator[Windows]:
+        yield from self._held
+        if self._holds_all:
+            return
+        for items in islice(self._read(), len(self._held), None):
+            block = Windows.of(items, self._overlap.window_words)
+            self._room -= len(block.numbers) + len(items)
+            if self._room >= 0:
+                self._held.append(block)
+            yield block
+        self._holds_all = self._room >= 0
+
+    def _read(self) -> Iterator[pa.RecordBatch]:
+        for name in self._files:
+            with self._items.open(name) as file:
+                yield from pq.ParquetFile(file).iter_batches(self._overlap.block_items, use_threads=False)
+
+
+def _search_shard(texts: pa.Array, blocks: BenchmarkBlocks) -> pa.StructArray:
     words = Words.of(texts, NOT_ALPHANUMERIC)
     numbers, vocabulary = as_numbers(words.values)
     # Each text ends in a symbol of its own, so that no phrase runs on into the next text.
@@ -98,8 +143,8 @@ def _search_shard(texts: pa.Array, items: Folder, files: list[str], overlap: Ove
     text_starts = words.bounds + np.arange(len(words.bounds))
 
     depth_changes, item_ids = np.zeros(len(numbers) + 1, np.int64), [set() for _ in range(len(texts))]
-    for block in _blocks(items, files, overlap.block_items):
-        for items_of_phrase, length, positions in _occurrences(index, vocabulary, block, overlap.window_words):
+    for block in blocks:
+        for items_of_phrase, length, positions in _occurrences(index, vocabulary, block):
             text_of = np.searchsorted(text_starts, positions, "right") - 1
             depth_changes[positions - text_of] += 1
             depth_changes[positions - text_of + length] -= 1
@@ -116,21 +161,14 @@ def _search_shard(texts: pa.Array, items: Folder, files: list[str], overlap: Ove
     return pa.record_batch(columns).to_struct_array()
 
 
-def _occurrences(
-    index: FMIndex, vocabulary: pa.Array, block: pa.RecordBatch, window_words: int
-) -> Iterator[tuple[set[str | None], int, np.ndarray]]:
+def _occurrences(index: FMIndex, vocabulary: pa.Array, block: Windows) -> Iterator[tuple[set, int, np.ndarray]]:
     """For each different window that occurs: the items that have it, its length, and where it begins in the index."""
-    words = Words.of(block["text"], NOT_ALPHANUMERIC)
-    symbols = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
-    n_words = np.diff(words.bounds)
-    n_windows = np.where(n_words > 0, np.maximum(n_words - window_words + 1, 1), 0)
-    item_of = owners(bounds_of(n_windows))
-    lengths = np.minimum(n_words, window_words)[item_of]
-    first_rows, counts = index.search(symbols, ranges(words.bounds[:-1], n_windows), lengths)
-
-    found, ids, phrases = np.flatnonzero(counts), block["item_id"].to_pylist(), {}
-    for item, *phrase in np.stack([item_of, first_rows, counts, lengths], axis=1)[found].tolist():
-        phrases.setdefault(tuple(phrase), set()).add(ids[item])
+    symbols = pc.index_in(block.vocabulary, vocabulary).fill_null(-1).to_numpy()[block.numbers]
+    first_rows, counts = index.search(symbols, block.starts, block.lengths)
+
+    found, phrases = np.flatnonzero(counts), {}
+    for item, *phrase in zip(*(each[found].tolist() for each in (block.item_of, first_rows, counts, block.lengths))):
+        phrases.setdefault(tuple(phrase), set()).add(block.item_ids[item])
     # Different phrases of one length occupy different rows, so this locates each word at most once per length.
     first_rows, counts, lengths = np.array(list(phrases), np.int64).reshape(-1, 3).T
     positions = np.split(index.locate(ranges(first_rows, counts)), np.cumsum(counts))
