@@ -4,18 +4,19 @@
 
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark``. Each stage works on all that the one before kept, and
 all but the last return the columns that they were given. Null and empty texts pass every filter that has no evidence
-against them, an empty table stays empty, and repeated rows share their fate.
+against them, an empty table stays empty, and repeated rows share their fate. A very long text is judged whole by every
+stage, and only packing cuts it into pieces.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.llm import queries
-from snapdock.llm.decontamination import find_contamination
+from snapdock.llm.decontamination import find_contamination, remove_spans
 from snapdock.llm.line_dedup import dedup_lines
 from snapdock.llm.packing import assemble_sequences, cut_into_pieces, pack
 from snapdock.llm.simhash import near_duplicates
@@ -35,10 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep only the first of nearly equal lines, and update ``n_chars``. A document that this leaves blank goes."""
     cleaned = dedup_lines(_boxed(docs)).where(r"n_lines_removed = 0 OR text RLIKE '[^ \\t\\r\\n]'")
-    if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
-        cleaned = cleaned.withColumn("document", F.col("document").withField("n_chars", n_chars))
-    return _unboxed(cleaned)
+    return _unboxed(_recounted(cleaned, F.col("n_lines_removed") > 0))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +46,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. The others stay as they are."""
+    """Drop the documents of which a twentieth or more is benchmark text, and cut that text out of the others.
+
+    A document without any stays as it is.
+    """
     found = find_contamination(_boxed(docs), queries.read_table(spark, data_dir, "benchmark"))
-    return _unboxed(found.where("NOT contaminated"))
+    is_hit = F.col("n_hit") > 0
+    text = F.when(is_hit, remove_spans(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return _unboxed(_recounted(found.where("NOT contaminated").withColumn("text", text), is_hit))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -83,6 +86,14 @@ def _boxed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", others.alias("document"))
 
 
+def _recounted(boxed: DataFrame, is_changed: Column) -> DataFrame:
+    """The documents with the ``n_chars`` of their changed texts, if they have that column."""
+    if "n_chars" not in boxed.schema["document"].dataType.names:
+        return boxed
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("document.n_chars"))
+    return boxed.withColumn("document", F.col("document").withField("n_chars", n_chars))
+
+
 def _unboxed(boxed: DataFrame) -> DataFrame:
     return boxed.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 

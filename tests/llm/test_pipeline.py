@@ -44,6 +44,7 @@ DROPPED = {
     "simhash_near_dedup": {203, 207},
     "decontamination": {204},
 }
+CHANGED = {201: PLANTED[201].split("\n")[0], 205: PLANTED[205].removesuffix(PASSAGE)}
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,7 @@ def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, corpus_dir
         rows = docs.collect()
         assert sorted(row.doc_id for row in rows) == sorted(kept), name
         assert docs.dtypes == types and {tuple(row)[3:] for row in rows} == {clashes}
-    assert {row.doc_id for row in rows if row.text != TEXTS[row.doc_id]} == {201}
+    assert {row.doc_id: row.text for row in rows if row.text != TEXTS[row.doc_id]} == CHANGED
     assert all(row.n_chars == len(row.text or "") for row in rows)
 
 
@@ -79,8 +80,7 @@ def test_the_sequences_hold_exactly_the_documents_that_stayed(spark, corpus_dir)
         assert sequence.n_tokens <= 1024
         parts = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths))
         pieces += zip(sequence.doc_ids, sequence.pieces, map(np.ndarray.tolist, parts))
-    expected = {n: text for n, text in TEXTS.items() if not any(n in ids for ids in DROPPED.values())}
-    expected[201] = expected[201].split("\n")[0]
+    expected = {n: text for n, text in TEXTS.items() if not any(n in ids for ids in DROPPED.values())} | CHANGED
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.PACKING_TOKENIZER))
     ids = [id_ for _, text in sorted(expected.items()) for id_ in (*tokenizer.encode(text or "").ids, 2)]
     assert [id_ for _, _, part in sorted(pieces) for id_ in part] == ids
