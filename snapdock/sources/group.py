@@ -21,7 +21,8 @@ from snapdock.functions.types import DeclaredColumn, declare
 from snapdock.sources.conform import plain
 from snapdock.sources.connection import Connection, SourceError, flag
 from snapdock.sources.ipc import DECODING_ERRORS, ArrowStream
-from snapdock.sources.ipc_index import Segment, SegmentFile, segments
+from snapdock.sources.ipc_index import Segment, segments
+from snapdock.sources.ipc_pruning import pruned_stream
 from snapdock.sources.render import fit
 from snapdock.sources.transport import Service, SessionFactory, SnapshotFolder, open_transport
 
@@ -133,9 +134,13 @@ class TableGroup:
     def batches(
         self, table: str, generation: int, part: str, columns: list[DeclaredColumn], segment: Segment | None = None
     ) -> Iterator[pa.RecordBatch]:
-        """One part of a snapshot, or a segment of it, holding one batch at a time. Only ``columns`` are decoded."""
+        """One part of a snapshot, or a segment of it, holding one batch at a time.
+
+        Only ``columns`` are decoded, and from a folder only their bytes are fetched.
+        """
+        names = [column.name for column in columns]
         with self._transport() as transport, transport.open(table, generation, part) as source:
-            stream = ArrowStream(SegmentFile(source, segment) if segment else source, [c.name for c in columns])
+            stream = pruned_stream(source, names, segment) if self.connection.is_folder else ArrowStream(source, names)
             try:
                 for batch in stream:
                     yield self._conformed(table, batch, columns)

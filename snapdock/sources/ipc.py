@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -46,6 +47,14 @@ def _layout(fields: Iterable[pa.Field]) -> dict[str, tuple[int, pa.DataType]]:
     return layout
 
 
+def wanted_positions(schema: pa.Schema, wanted: Collection[str] | None) -> list[int]:
+    """The fields to decode. Arrow takes none to mean all, so the first stands in if no wanted column is sent."""
+    layout = _layout(schema)
+    if wanted is None or not layout:
+        return []
+    return sorted({layout[name][0] for name in wanted if name in layout}) or [0]
+
+
 class ArrowStream:
     """The batches of a byte stream, decoded one at a time while the bytes arrive.
 
@@ -85,17 +94,11 @@ class ArrowStream:
             return
         # Columns are chosen by position when a reader is opened, so a second one starts over from the schema's bytes.
         self._replayed, self._head = io.BytesIO(b"".join(self._head)), None
-        options = pa.ipc.IpcReadOptions(included_fields=self._positions(_layout(self.schema)))
+        options = pa.ipc.IpcReadOptions(included_fields=wanted_positions(self.schema, self._wanted))
         for batch in pa.ipc.RecordBatchStreamReader(pa.PythonFile(self, mode="r"), options=options):
             batch.validate(full=True)
             yield batch
 
-    def _positions(self, layout: dict[str, tuple[int, pa.DataType]]) -> list[int]:
-        """Arrow takes no position to mean all, so the first column stands in if none of the wanted ones is sent."""
-        if self._wanted is None or not layout:
-            return []
-        return sorted({layout[name][0] for name in self._wanted if name in layout}) or [0]
-
     @property
     def is_unterminated(self) -> bool:
         """Whether there were bytes but no end marker. Ask once every batch has been taken."""
@@ -179,24 +182,38 @@ class Payload:
 
 
 class StoredPayload(Payload):
-    """A response body in a file, of any size. It is verified batch by batch, and read again for its rows."""
+    """A response body in a file, of any size. It is verified batch by batch, and read again for its rows.
+
+    Given the ``verdict``, ``n_batches`` and ``n_rows`` of all its ``verified`` segments, it reads only its schema.
+    """
 
-    def __init__(self, open_file: Callable[[], pa.NativeFile]):
+    def __init__(self, open_file: Callable[[], AbstractContextManager], verified: list[dict] | None = None):
         super().__init__(None)
         self._open_file = open_file
         with open_file() as file:
-            stream, self.n_bytes = ArrowStream(file), file.size()
-            try:
-                for batch in stream:
-                    self.n_batches, self.n_rows = self.n_batches + 1, self.n_rows + len(batch)
-            except DECODING_ERRORS:
-                self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
-                return
-        self.verdict = UNTERMINATED if stream.is_unterminated else WHOLE if self.n_bytes else EMPTY
-        if self.verdict == WHOLE:
-            self._layout, self.length = _layout(stream.schema), self.n_rows
+            self.n_bytes = file.size()
+            schema = self._add_up(file, verified) if verified else self._verify(file)
+        if self.verdict == CORRUPT:
+            self.n_batches = self.n_rows = None
+        elif self.verdict == WHOLE:
+            self._layout, self.length = _layout(schema), self.n_rows
             self.names = list(self._layout)
 
+    def _verify(self, file: BinaryIO) -> pa.Schema:
+        stream = ArrowStream(file)
+        try:
+            for batch in stream:
+                self.n_batches, self.n_rows = self.n_batches + 1, self.n_rows + len(batch)
+            self.verdict = UNTERMINATED if stream.is_unterminated else WHOLE if self.n_bytes else EMPTY
+        except DECODING_ERRORS:
+            self.verdict = CORRUPT
+        return stream.schema
+
+    def _add_up(self, file: pa.NativeFile, segments: list[dict]) -> pa.Schema | None:
+        self.verdict = max((own["verdict"] for own in segments), key=[EMPTY, WHOLE, UNTERMINATED, CORRUPT].index)
+        self.n_batches, self.n_rows = (sum(own[name] or 0 for own in segments) for name in ("n_batches", "n_rows"))
+        return pa.ipc.open_stream(file).schema if self.verdict == WHOLE else None
+
     def column(self, name: str) -> pa.Array | pa.ChunkedArray:
         """This loads the whole column. Go through ``pieces`` to keep memory bounded."""
         if name not in self._layout:

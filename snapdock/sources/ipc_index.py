@@ -8,9 +8,10 @@ where the decoder finds the same flaw as in the whole stream.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 from snapdock.sources.ipc import END_MARKER
@@ -18,21 +19,33 @@ from snapdock.sources.ipc import END_MARKER
 # From Arrow's Message.fbs: the kinds of header, and the slots of the fields that the index needs.
 SCHEMA, DICTIONARY, RECORD_BATCH = 1, 2, 3
 _KIND, _HEADER, _BODY_LENGTH = 1, 2, 3
-_N_ROWS = 0
+_N_ROWS, _BUFFERS = 0, 2
 _DICTIONARY_ID, _IS_DELTA = 0, 2
 
 _CONTINUATION = END_MARKER[:4]
 _USUAL_HEADER_BYTES = 1 << 12
 
+# Takes a range of whole messages, and gives the ranges within it, in order, that need not be read.
+Gaps = Callable[[int, int], Iterable[tuple[int, int]]]
+
 
 class Message(NamedTuple):
     kind: int
     start: int
     stop: int
+    body_start: int
+    header: _FlatTable
     n_rows: int = 0
     dictionary_id: int | None = None
     is_delta: bool = False
 
+    def buffers(self) -> np.ndarray:
+        """For a record batch, each buffer's offset in the body and its length. A damaged list of them is empty."""
+        try:
+            return self.header.pairs(_BUFFERS)
+        except (struct.error, ValueError):
+            return np.empty((0, 2), np.int64)
+
 
 class Segment(NamedTuple):
     """Consecutive batches of a stream. The ``(start, stop)`` ranges also cover the schema and dictionaries in force."""
@@ -43,24 +56,42 @@ class Segment(NamedTuple):
 
 
 class SegmentFile:
-    """One segment of an open file, to be read like a stream of its own."""
+    """One segment of an open file, to be read like a stream of its own. Its ``gaps`` read as zeros, at no cost."""
 
-    def __init__(self, file: pa.NativeFile, segment: Segment):
-        self._parts = [file.get_stream(start, stop - start) for start, stop in segment.ranges]
-        if not segment.is_last:
-            self._parts.append(pa.BufferReader(END_MARKER))
+    def __init__(self, file: pa.NativeFile, segment: Segment, gaps: Gaps | None = None):
+        self._segment, self._later = segment, self._parts(file, segment, gaps)
+        self._part = next(self._later)
+
+    def size(self) -> int:
+        return sum(stop - start for start, stop in self._segment.ranges)
 
     def read(self, size: int) -> bytes:
-        while self._parts:
-            if piece := self._parts[0].read(size):
+        while self._part is not None:
+            if piece := self._part.read(size):
                 return piece
-            del self._parts[0]
+            self._part = next(self._later, None)
         return b""
 
+    @staticmethod
+    def _parts(file: pa.NativeFile, segment: Segment, gaps: Gaps | None) -> Iterator[pa.NativeFile]:
+        for start, stop in segment.ranges:
+            position = start
+            for gap_start, gap_stop in gaps(start, stop) if gaps else ():
+                yield file.get_stream(position, gap_start - position)
+                yield pa.BufferReader(bytes(gap_stop - gap_start))
+                position = gap_stop
+            yield file.get_stream(position, stop - position)
+        if not segment.is_last:
+            yield pa.BufferReader(END_MARKER)
+
+
+def whole_file(file: pa.NativeFile) -> Segment:
+    return Segment([(0, file.size())], 0, True)
 
-def messages(file: pa.NativeFile) -> Iterator[Message]:
-    """The messages in order, up to the end marker, the end of the file or the first one that is damaged."""
-    position, size = 0, file.size()
+
+def messages(file: pa.NativeFile, start: int = 0, stop: int | None = None) -> Iterator[Message]:
+    """The messages in order, up to the end marker, the end of the range or the first one that is damaged."""
+    position, size = start, file.size() if stop is None else stop
     while position < size:
         try:
             message = _message_at(file, position, size)
@@ -114,9 +145,10 @@ def _message_at(file: pa.NativeFile, start: int, size: int) -> Message:
     kind, header, body_start = message.number(_KIND, "<B"), message.table(_HEADER), start + prefix + length
     if not body_start <= (stop := body_start + message.number(_BODY_LENGTH, "<q")) <= size:
         raise ValueError("the body is cut off")
+    placed = kind, start, stop, body_start, header
     if kind == DICTIONARY:
-        return Message(kind, start, stop, 0, header.number(_DICTIONARY_ID, "<q"), bool(header.number(_IS_DELTA, "<B")))
-    return Message(kind, start, stop, header.number(_N_ROWS, "<q") if kind == RECORD_BATCH else 0)
+        return Message(*placed, 0, header.number(_DICTIONARY_ID, "<q"), bool(header.number(_IS_DELTA, "<B")))
+    return Message(*placed, header.number(_N_ROWS, "<q") if kind == RECORD_BATCH else 0)
 
 
 class _FlatTable(NamedTuple):
@@ -136,6 +168,12 @@ class _FlatTable(NamedTuple):
     def table(self, slot: int) -> _FlatTable:
         return self.pointed_at(self.data, self.start + self._offset(slot))
 
+    def pairs(self, slot: int) -> np.ndarray:
+        """A vector of structs of two longs."""
+        vector = self.table(slot).start
+        (length,) = struct.unpack_from("<I", self.data, vector)
+        return np.frombuffer(self.data, "<i8", 2 * length, vector + 4).reshape(-1, 2)
+
     def _offset(self, slot: int) -> int:
         slots, entry = self.start - struct.unpack_from("<i", self.data, self.start)[0], 4 + 2 * slot
         is_listed = entry < struct.unpack_from("<H", self.data, slots)[0]
