@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.operators.joins import early_filter, never_broadcast
-from snapdock.operators.payloads import body_columns, inspect_reads
+from snapdock.operators.payloads import body_columns
+from snapdock.operators.reads import inspect_reads
 from snapdock.operators.responses import (
     READ_COLUMNS,
     RESOLVED_COLUMNS,

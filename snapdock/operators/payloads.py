@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,9 @@ from pyspark.sql import types as T
 
 from snapdock.functions.types import INTEGER_TYPES
 from snapdock.operators.batches import map_batches
-from snapdock.operators.joins import broadcast_bounded, early_filter
-from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, newest
 from snapdock.sources.conform import conform, count_nulls, payload_type, plain
 from snapdock.sources.ipc import SOUND, Payload, StoredPayload
-from snapdock.sources.ipc_index import Segment, read_segment
+from snapdock.sources.ipc_index import Segment, SegmentFile, read_segment
 from snapdock.storage import open_file
 
 # A task hands on what it has decoded once this many values have piled up.
@@ -35,16 +34,24 @@ PIECE_VALUES = 200_000
 # A crawl stores a large body as a file, and names that file in this column instead.
 BODY_LOCATION = "body_location"
 
-# A row that stands for one segment of such a file says which in this column.
-SEGMENT = "_segment"
+# A row that stands for one segment of such a file says which in the first of these columns, and shares the second with
+# the other segments. The third holds what was found in all segments, for a row that stands for the whole file again.
+SEGMENT, BODY_ID, SEGMENT_FINDINGS = "_segment", "_body_id", "_segment_findings"
+
+# A longer segment, such as all that follows a damaged header, is read batch by batch.
+MAX_HELD_BYTES = 64 << 20
 
 
 class Measure(NamedTuple):
-    """A column that :func:`inspect_reads` adds, computed from a batch of input rows and their decoded payloads."""
+    """A column that :func:`measure_payloads` adds, computed from a batch of input rows and their decoded payloads.
+
+    If ``merge`` makes a whole payload's value of those of its segments, in any order, many tasks can share the work.
+    """
 
     name: str
     ddl: str
     compute: Callable[[pa.RecordBatch, list[Payload]], pa.Array]
+    merge: Callable[[list], Any] | None = None
 
 
 def body_columns(reads: DataFrame) -> list[str]:
@@ -66,10 +73,18 @@ def with_sizes(reads: DataFrame, columns: Sequence[str]) -> DataFrame:
     return inline.union(reads.where(~is_inline).select(*columns, F.arrow_udf(file_sizes, "bigint")(BODY_LOCATION)))
 
 
-def stored_payload(location: str, segment: dict | None = None) -> Payload:
-    """The body in a file, or one segment of it."""
+def stored_payload(location: str, segment: dict | None = None, findings: list[dict] | None = None) -> Payload:
+    """The body in a file, or one segment of it. The ``findings`` of all its segments spare verifying it again."""
+
+    @contextmanager
+    def open_segment() -> Iterator[SegmentFile]:
+        with open_file(location) as whole:
+            yield SegmentFile(whole, Segment(**segment))
+
     if segment is None:
-        return StoredPayload(partial(open_file, location))
+        return StoredPayload(partial(open_file, location), findings)
+    if sum(stop - start for start, stop in segment["ranges"]) > MAX_HELD_BYTES:
+        return StoredPayload(open_segment).placed_at(segment["first_row"])
     with open_file(location) as file:
         return Payload(read_segment(file, Segment(**segment))).placed_at(segment["first_row"])
 
@@ -78,12 +93,12 @@ def decoded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[
     """The input rows with their payloads, in portions small enough to hold decoded."""
     for batch in batches:
         start, pending, payloads = 0, 0, []
-        locations, segments = (
+        locations, segments, findings = (
             batch[name].to_pylist() if name in batch.schema.names else [None] * len(batch)
-            for name in (BODY_LOCATION, SEGMENT)
+            for name in (BODY_LOCATION, SEGMENT, SEGMENT_FINDINGS)
         )
-        for end, (body, location, segment) in enumerate(zip(batch.column(column), locations, segments), 1):
-            payload = Payload(body.as_py()) if location is None else stored_payload(location, segment)
+        for end, (body, location, segment, found) in enumerate(zip(batch[column], locations, segments, findings), 1):
+            payload = Payload(body.as_py()) if location is None else stored_payload(location, segment, found)
             payloads.append(payload)
             pending += payload.length * len(payload.names)
             if pending >= MAX_PENDING_VALUES or segment or end == batch.num_rows:
@@ -155,7 +170,10 @@ def column_summaries() -> Measure:
         nulls = [sum(counts) for payload in payloads for counts in zip(*map(count, payload.pieces(PIECE_VALUES)))]
         return _per_column(payloads, n_nulls=pa.array(nulls, pa.int64()))
 
-    return Measure("payload_columns", "array<struct<name: string, type: string, n_nulls: bigint>>", compute)
+    def merge(segments: list[list[dict]]) -> list[dict]:
+        return [parts[0] | {"n_nulls": sum(part["n_nulls"] for part in parts)} for parts in zip(*segments)]
+
+    return Measure("payload_columns", "array<struct<name: string, type: string, n_nulls: bigint>>", compute, merge)
 
 
 def integers_out_of_range(columns: str) -> Measure:
@@ -176,7 +194,7 @@ def integers_out_of_range(columns: str) -> Measure:
         ]
         return pa.array(counts, pa.int64())
 
-    return Measure("n_out_of_range", "bigint", compute)
+    return Measure("n_out_of_range", "bigint", compute, sum)
 
 
 def rejected_bodies() -> Measure:
@@ -220,45 +238,3 @@ def measure_payloads(rows: DataFrame, *measures: Measure, keep_body: bool = Fals
 def is_sound() -> Column:
     """Whether the payload is a whole snapshot. An empty body is a snapshot without rows."""
     return F.col("verdict").isin(*SOUND)
-
-
-def inspect_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, keep_body: bool = False) -> DataFrame:
-    """``columns`` of every read, with ``http_status``, ``n_bytes``, the payload's measures and ``good``."""
-    sizes = Measure("n_bytes", "bigint", lambda _, payloads: pa.array([p.n_bytes for p in payloads], pa.int64()))
-    chosen = reads.select(*columns, "http_status", *body_columns(reads))
-    measured = measure_payloads(chosen, sizes, *measures, keep_body=keep_body)
-    return measured.withColumn("good", answered() & is_sound())
-
-
-def good_reads(reads: DataFrame, columns: Sequence[str], *measures: Measure, keep_body: bool = False) -> DataFrame:
-    """``columns`` of the reads that brought a whole snapshot, with its ``n_rows`` and further measures."""
-    chosen = reads.where(answered()).select(*columns, *body_columns(reads))
-    measured = measure_payloads(chosen, *measures, keep_body=keep_body)
-    return measured.where(is_sound()).drop("verdict", "n_batches")
-
-
-def newest_candidates(reads: DataFrame, table_name: str | None = None, among: DataFrame | None = None) -> DataFrame:
-    """Per source table, its newest answered read and, if that is bad, also its newest good one, with their bodies.
-
-    A bad payload has no rows, so the rows of these are those of the newest snapshots. The newest reads are chosen by
-    their ids, and no body is stored. Older ones are decoded only for tables whose newest is bad. ``table_name`` and
-    ``among``, a table of ``fetch_id``, narrow the choice.
-    """
-
-    def eligible(rows: DataFrame) -> DataFrame:
-        return rows if among is None else rows.join(among, "fetch_id", "left_semi")
-
-    reads, columns = reads.where(answered()), [*READ_COLUMNS, *body_columns(reads)]
-    if table_name is not None:
-        reads = reads.where(F.col("table_name") == table_name)
-    n_tables = reads.select(*SOURCE_TABLE).distinct().count()
-    only_newest = early_filter(newest(eligible(reads.select(*READ_COLUMNS)), SOURCE_TABLE), "fetch_id", n_tables)
-    latest = newest(eligible(only_newest(reads.select(*columns))), SOURCE_TABLE)
-    spoilt = measure_payloads(latest).where(~is_sound()).select(*SOURCE_TABLE)
-    older = eligible(reads.join(broadcast_bounded(spoilt, n_tables), SOURCE_TABLE, "left_semi"))
-    return latest.union(newest(good_reads(older, READ_COLUMNS, keep_body=True).select(*columns), SOURCE_TABLE))
-
-
-def newest_snapshots(reads: DataFrame, table_name: str | None = None) -> DataFrame:
-    """The newest good read of every source table, or of those called ``table_name``, with its body."""
-    return measure_payloads(newest_candidates(reads, table_name), keep_body=True).where(is_sound())

@@ -97,7 +97,11 @@ def content_digests(sketch_size: int = 0) -> Measure:
         members = pa.array([own.tobytes() for own in sums], pa.binary()), pa.array(sketches, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(members, ["digest", "sketch"])
 
-    return Measure("content", "struct<digest: binary, sketch: array<bigint>>", compute)
+    def merge(segments: list[dict]) -> dict:
+        digest = sum(np.frombuffer(own["digest"], np.int64) for own in segments).tobytes()
+        return {"digest": digest, "sketch": sorted({low for own in segments for low in own["sketch"]})[:sketch_size]}
+
+    return Measure("content", "struct<digest: binary, sketch: array<bigint>>", compute, merge)
 
 
 def payload_rows(reads: DataFrame, columns: Sequence[str], *measures: Measure) -> DataFrame:

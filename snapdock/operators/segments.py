@@ -1,7 +1,8 @@
 """Spreading one large payload over many tasks.
 
 A body that is kept in a file is indexed and cut into segments, each of which decodes like a small payload of its own.
-Only their byte ranges are shuffled. Bodies in the log itself are small, and stay in the task that scans them.
+Only their byte ranges are shuffled, and afterwards what was found in them. Bodies in the log itself are small, and stay
+in the task that scans them.
 """
 
 from __future__ import annotations
@@ -15,9 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from snapdock.operators.batches import map_batches
-from snapdock.operators.payloads import BODY_LOCATION, SEGMENT, decoded_batches, piece_groups, stored_payload
-from snapdock.sources.ipc import SOUND, Payload
+from snapdock.operators.batches import by_position, map_batches
+from snapdock.operators.joins import never_broadcast
+from snapdock.operators.payloads import (
+    BODY_ID,
+    BODY_LOCATION,
+    SEGMENT,
+    SEGMENT_FINDINGS,
+    Measure,
+    decoded_batches,
+    measure_payloads,
+    piece_groups,
+    stored_payload,
+)
+from snapdock.sources.ipc import SOUND, WHOLE, Payload
 from snapdock.sources.ipc_index import segments
 from snapdock.storage import materialize, open_file
 
@@ -25,6 +37,9 @@ SEGMENT_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
 MAX_TASKS = 20_000
 
+# A body gets longer segments rather than more of them, which bounds the findings that are gathered for it.
+MAX_SEGMENTS = 4096
+
 _SEGMENT = pa.struct({"ranges": pa.list_(pa.list_(pa.int64())), "first_row": pa.int64(), "is_last": pa.bool_()})
 
 # Takes pieces of payloads, and for each the input row that it comes from.
@@ -36,14 +51,9 @@ def split_bodies(reads: DataFrame, sound_only: bool = True, segment_bytes: int |
 
     With ``sound_only``, all segments are verified first, and a body with a flaw in any of them is left out whole.
     """
-    if reads.isStreaming or BODY_LOCATION not in reads.columns:
-        return reads
-    in_files = reads.where(F.col(BODY_LOCATION).isNotNull())
-    if in_files.isEmpty():
+    if not _has_files(reads):
         return reads
-    # Parquet refuses names that differ only in case, so the columns are stored under their positions.
-    indexed = _indexed(in_files, segment_bytes or SEGMENT_BYTES)
-    stored = materialize(indexed.toDF(*(f"c{n}" for n in range(len(indexed.columns))))).toDF(*indexed.columns)
+    stored = _indexed(reads.where(F.col(BODY_LOCATION).isNotNull()), segment_bytes or SEGMENT_BYTES)
     n_tasks = _tasks_for(stored)
     if sound_only:
         stored = _of_sound_bodies(stored.repartition(n_tasks))
@@ -51,6 +61,33 @@ def split_bodies(reads: DataFrame, sound_only: bool = True, segment_bytes: int |
     return inline.union(stored.repartition(n_tasks))
 
 
+def measure_reads(
+    reads: DataFrame,
+    *measures: Measure,
+    keep_body: bool = False,
+    choose: Callable[[DataFrame], DataFrame] = lambda reads: reads,
+) -> DataFrame:
+    """:func:`measure_payloads` on the rows that ``choose`` makes of ``reads``, with each file shared among many tasks.
+
+    They verify its segments and take every measure that can be merged, all in one pass. The other measures are then
+    given the verified body, of which they read only what they need.
+    """
+    if not _has_files(reads):
+        return measure_payloads(choose(reads), *measures, keep_body=keep_body)
+    is_inline = F.col(BODY_LOCATION).isNull()
+    inline = measure_payloads(choose(reads.where(is_inline)), *measures, keep_body=keep_body)
+    bodies = choose(reads.where(~is_inline)).withColumn(BODY_ID, F.monotonically_increasing_id())
+    indexed, mergeable = _indexed(bodies, SEGMENT_BYTES), [measure for measure in measures if measure.merge]
+    n_tasks = _tasks_for(indexed)
+
+    found = F.struct("verdict", "n_batches", "n_rows", *(measure.name for measure in mergeable))
+    measured = measure_payloads(indexed.repartition(n_tasks), *mergeable).repartition(n_tasks, BODY_ID)
+    findings = measured.groupBy(BODY_ID).agg(F.collect_list(found).alias(SEGMENT_FINDINGS))
+    verified = indexed.where(f"{SEGMENT}.is_last").drop(SEGMENT).join(never_broadcast(findings), BODY_ID)
+    whole = measure_payloads(verified.drop(BODY_ID), *map(_from_findings, measures), keep_body=keep_body)
+    return inline.union(whole.drop(SEGMENT_FINDINGS))
+
+
 def map_pieces(
     reads: DataFrame,
     function: PieceFunction,
@@ -78,21 +115,46 @@ def row_places(pieces: list[Payload]) -> tuple[np.ndarray, np.ndarray]:
     return piece_of, np.arange(len(piece_of)) + (first_rows - lengths.cumsum() + lengths)[piece_of]
 
 
+def _has_files(reads: DataFrame) -> bool:
+    may_have = not reads.isStreaming and BODY_LOCATION in reads.columns
+    return may_have and not reads.where(F.col(BODY_LOCATION).isNotNull()).isEmpty()
+
+
+def _from_findings(measure: Measure) -> Measure:
+    """A bad payload has no rows, whatever its sound segments hold, so it is measured afresh."""
+
+    def compute(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
+        findings, values = rows[SEGMENT_FINDINGS], []
+        for row, payload in enumerate(payloads):
+            if payload.verdict == WHOLE:
+                values.append(measure.merge(findings[row].values.field(measure.name).to_pylist()))
+            else:
+                values += measure.compute(rows.slice(row, 1), [payload]).to_pylist()
+        return pa.array(values, findings.type.value_type.field(measure.name).type)
+
+    return measure._replace(compute=compute) if measure.merge else measure
+
+
 def _indexed(reads: DataFrame, segment_bytes: int) -> DataFrame:
+    """A stored table with a row per segment."""
+
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for origin, location in enumerate(batch[BODY_LOCATION].to_pylist()):
                 with open_file(location) as file:
-                    found = pa.array([segment._asdict() for segment in segments(file, segment_bytes)], _SEGMENT)
+                    cut = segments(file, max(segment_bytes, -(-file.size() // MAX_SEGMENTS)))
+                    found = pa.array([segment._asdict() for segment in cut], _SEGMENT)
                 yield batch.take([origin] * len(found)).append_column(SEGMENT, found)
 
-    return map_batches(reads, index, T.StructType([*reads.schema, T.StructField(SEGMENT, from_arrow_type(_SEGMENT))]))
+    schema = T.StructType([*reads.schema, T.StructField(SEGMENT, from_arrow_type(_SEGMENT))])
+    # Parquet refuses names that differ only in case, so the columns are stored under their positions.
+    return materialize(by_position(map_batches(reads, index, schema))).toDF(*schema.names)
 
 
 def _tasks_for(indexed: DataFrame) -> int:
     """Spark would go by the size of the index. The work is in the bytes that it points to."""
     size = f"aggregate({SEGMENT}.ranges, 0L, (total, range) -> total + range[1] - range[0])"
-    n_segments, n_bytes = indexed.selectExpr("count(*)", f"sum({size})").first()
+    n_segments, n_bytes = indexed.selectExpr("greatest(count(*), 1)", f"coalesce(sum({size}), 0)").first()
     return min(n_segments, MAX_TASKS, max(n_bytes // TASK_BYTES, indexed.sparkSession.sparkContext.defaultParallelism))
 
 

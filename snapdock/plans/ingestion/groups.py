@@ -20,9 +20,10 @@ from snapdock.operators.fetches import (
     with_bodies,
 )
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_summaries, integers_out_of_range, measure_payloads
+from snapdock.operators.payloads import column_summaries, integers_out_of_range
 from snapdock.operators.responses import SOURCE_TABLE, error_text, newest, newest_listings, parse_listings
 from snapdock.operators.rows import key_violations
+from snapdock.operators.segments import measure_reads
 from snapdock.operators.sequences import tally
 from snapdock.sinks.targets import Targets
 from snapdock.sinks.warehouse import Warehouse
@@ -192,7 +193,7 @@ def ingest_group_checked(spark: SparkSession, data_dir: str, warehouse: Warehous
     """
     log, warehouse = ResponseLog.stored(spark, data_dir), warehouse or Warehouse.fresh(spark)
     candidates = materialize(with_bodies(materialize(newest_successes(steps(log))), log.reads).drop("n_rows"))
-    measured = measure_payloads(candidates, column_summaries(), integers_out_of_range("columns"))
+    measured = measure_reads(candidates, column_summaries(), integers_out_of_range("columns"))
     keyed = candidates.withColumn("key_columns", F.array_distinct("primary_keys")).where("size(key_columns) > 0")
     violations = key_violations(keyed, ["fetch_id"]).drop("n_rows")
     required = F.expr("filter(columns, c -> NOT c.nullable).name")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapdock.operators.evolution import evolved_columns
 from snapdock.operators.fetches import ResponseLog, declared_fetches, with_bodies
 from snapdock.operators.joins import broadcast_if_few, early_filter, never_broadcast
-from snapdock.operators.payloads import inspect_reads
+from snapdock.operators.reads import inspect_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, newest, once, request_order
 from snapdock.operators.rows import payload_rows, row_texts, row_values
 from snapdock.sinks.merged import MergedTargets

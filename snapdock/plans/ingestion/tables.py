@@ -12,7 +12,7 @@ from snapdock.functions.sql import quoted
 from snapdock.operators.decode import decode_arrow
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import early_filter, never_broadcast
-from snapdock.operators.payloads import good_reads, inspect_reads
+from snapdock.operators.reads import good_reads, inspect_reads
 from snapdock.operators.responses import (
     READ_COLUMNS,
     SOURCE_TABLE,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdock.operators.fetches import ResponseLog
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE
-from snapdock.sinks.files import file_figures
+from snapdock.sinks.files import with_file_figures
 from snapdock.sinks.generations import Generations, numbered
 from snapdock.sinks.warehouse import Warehouse
 
@@ -20,10 +20,8 @@ def snapshot_time_travel(spark: SparkSession, data_dir: str, warehouse: Warehous
     store = Generations(warehouse or Warehouse.fresh(spark))
     store.publish(ResponseLog.stored(spark, data_dir))
     declared = "columns.name AS column_names", "columns.type AS column_types", "key_columns"
-    # Each of these small rows stands for a whole file to read, so they are spread whatever their size.
     listed = store.published().selectExpr(*READ_COLUMNS, *declared, "location")
-    spread = listed.repartition(spark.sparkContext.defaultParallelism, "fetch_id")
-    return numbered(spread.withColumn("figures", file_figures("location"))).select(
+    return numbered(with_file_figures(listed)).select(
         *SOURCE_TABLE,
         "generation",
         "fetch_id",
@@ -32,5 +30,6 @@ def snapshot_time_travel(spark: SparkSession, data_dir: str, warehouse: Warehous
         "column_names",
         "column_types",
         "key_columns",
-        "figures.*",
+        "n_rows",
+        "null_counts",
     )

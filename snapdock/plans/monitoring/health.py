@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.time import MICROS_PER_SECOND, utc_day
 from snapdock.operators.fetches import STEPS, SUCCEEDED, ResponseLog, steps
-from snapdock.operators.payloads import inspect_reads, rejected_bodies, with_sizes
+from snapdock.operators.payloads import rejected_bodies, with_sizes
+from snapdock.operators.reads import inspect_reads
 from snapdock.operators.responses import (
     READ_COLUMNS,
     SOURCE_TABLE,

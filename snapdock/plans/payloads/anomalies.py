@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdock.functions.sql import array_median, let
-from snapdock.operators.payloads import column_summaries, good_reads
+from snapdock.operators.payloads import column_summaries
+from snapdock.operators.reads import good_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once
 from snapdock.operators.rows import content_digests
 from snapdock.operators.sequences import with_history

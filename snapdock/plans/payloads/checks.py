@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from snapdock.functions.sql import array_median
 from snapdock.operators.declarations import nulls_in
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import (
-    body_columns,
-    column_summaries,
-    good_reads,
-    inspect_reads,
-    measure_payloads,
-    newest_candidates,
-    rejected_bodies,
-)
+from snapdock.operators.payloads import body_columns, column_summaries, rejected_bodies
+from snapdock.operators.reads import good_reads, inspect_reads, newest_candidates
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once, usable_schemas
 from snapdock.operators.rows import key_violations, value_counts
+from snapdock.operators.segments import measure_reads
 from snapdock.operators.sequences import with_history
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.ipc import WHOLE
@@ -68,7 +62,7 @@ def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a payload lacks (``missing``), adds (``extra``) or sends in another ``type`` than declared."""
     reads = read_table(spark, data_dir, "read_responses").where(answered())
-    measured = measure_payloads(reads.select("fetch_id", *body_columns(reads)), column_summaries())
+    measured = measure_reads(reads.select("fetch_id", *body_columns(reads)), column_summaries())
     sent = measured.where(F.col("verdict") == WHOLE)
     both_types = """explode(map_zip_with(
         map_from_arrays(columns.name, columns.type), map_from_arrays(payload_columns.name, payload_columns.type),

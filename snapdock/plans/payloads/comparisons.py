@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from snapdock.functions.time import MICROS_PER_DAY
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import column_names, good_reads, inspect_reads
+from snapdock.operators.payloads import column_names
+from snapdock.operators.reads import good_reads, inspect_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, answered, declared_keys, once
 from snapdock.operators.rows import content_digests, payload_rows, row_texts
 from snapdock.operators.sequences import with_previous

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import newest_candidates
+from snapdock.operators.reads import newest_candidates
 from snapdock.operators.responses import SOURCE_TABLE, once, parse_metadata
 from snapdock.operators.rows import value_counts
 from snapdock.sources.conform import payload_type

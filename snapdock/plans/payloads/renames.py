@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from snapdock.functions.sql import ascii_lower
 from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import body_columns, good_reads
+from snapdock.operators.payloads import body_columns
+from snapdock.operators.reads import good_reads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, once, usable_schemas
 from snapdock.operators.rows import value_counts
 from snapdock.operators.sequences import with_previous

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from snapdock.functions.sql import quoted
 from snapdock.operators import decode
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import body_columns, inspect_reads, newest_candidates
+from snapdock.operators.payloads import body_columns
+from snapdock.operators.reads import inspect_reads, newest_candidates
 from snapdock.operators.responses import answered
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.datasource import snapshot_scan

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from snapdock.operators.declarations import apply_schema
 from snapdock.operators.evolution import evolved_columns
-from snapdock.operators.fetches import with_bodies
 from snapdock.operators.joins import never_broadcast
-from snapdock.operators.payloads import measure_payloads
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, is_source_table, newer_than, newest
-from snapdock.sinks.files import read_file, typed_files
+from snapdock.sinks.files import read_file, write_files
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.storage import materialize, unique_name
+from snapdock.storage import materialize
 
 
 class EvolvingTargets:
@@ -35,8 +33,8 @@ class EvolvingTargets:
         if self.manifest.exists():
             held = self.manifest.read().join(fetches, SOURCE_TABLE, "left_semi")
             due = newer_than(due, held, SOURCE_TABLE)
-        files = typed_files(self._warehouse.folder / "evolving_files" / unique_name())
-        contents = measure_payloads(with_bodies(materialize(due), reads), files).select(*READ_COLUMNS, "n_rows", "file")
+        written = write_files(materialize(due), reads, self._warehouse.folder / "evolving_files")
+        contents = written.select(*READ_COLUMNS, "n_rows", "file")
         if held is not None:
             contents = newest(contents.unionByName(held.drop("evolved")), SOURCE_TABLE)
         self.manifest.update(contents.join(never_broadcast(evolved_columns(fetches, held)), SOURCE_TABLE), SOURCE_TABLE)

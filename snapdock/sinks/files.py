@@ -1,23 +1,28 @@
 """Snapshots as one typed Parquet file each, written and read inside tasks.
 
-A file counts only once a warehouse table names it, so one that a lost task leaves behind is never read.
+A file counts only once a warehouse table names it, so one that a lost task leaves behind is never read. For a large
+body the file is a folder, with a part per segment. A part is named after its segment and appears all at once, so a task
+that runs again neither doubles nor spoils it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from snapdock.functions.types import declare, is_storable, spark_schema
-from snapdock.operators.payloads import Measure, convert_columns, piece_groups
+from snapdock.operators.fetches import with_bodies
+from snapdock.operators.payloads import BODY_ID, SEGMENT, Measure, convert_columns, piece_groups
+from snapdock.operators.segments import measure_reads
 from snapdock.sources.conform import arrow_type, count_nulls, payload_type
 from snapdock.sources.ipc import SOUND, Payload
 from snapdock.sources.render import fit
@@ -31,6 +36,11 @@ _FIGURES = pa.struct({"n_rows": pa.int64(), "null_counts": _COUNTS})
 COLUMNS_TYPE = from_arrow_type(_COLUMNS)
 
 
+def write_files(chosen: DataFrame, reads: DataFrame, folder: Folder) -> DataFrame:
+    """``chosen``, a stored table of ``fetch_id`` and ``columns``, with each payload's verdict and ``file``."""
+    return measure_reads(reads, typed_files(folder / unique_name()), choose=partial(with_bodies, chosen))
+
+
 def typed_files(landing: Folder) -> Measure:
     """``file``: the ``location`` at which a sound payload was written under its declared ``columns``, or else its own.
 
@@ -40,15 +50,24 @@ def typed_files(landing: Folder) -> Measure:
     def write_all(rows: pa.RecordBatch, payloads: list[Payload]) -> pa.Array:
         declared = rows.column("columns").to_pylist()
         schemas = [columns or _own_columns(payload) for columns, payload in zip(declared, payloads)]
-        folder, files = (landing / unique_name()).make(), []
+        (folder, names), files = _places(landing, rows), []
+        create = folder.create_once if SEGMENT in rows.schema.names else folder.create
         for origin, pieces in groupby(_fitted_pieces(payloads, schemas), lambda fitted: fitted[0]):
             if schemas[origin] and payloads[origin].verdict in SOUND:
-                files.append(_write(folder, f"{origin}.parquet", schemas[origin], pieces))
+                with create(names[origin]) as file:
+                    counts = _write(file, schemas[origin], pieces)
+                files.append(((folder / names[origin]).location, schemas[origin], *counts))
             else:
                 files.append((None, schemas[origin], [], []))
         return pa.array(files, _FILE)
 
-    return Measure("file", from_arrow_type(_FILE).simpleString(), write_all)
+    def merge(parts: list[dict]) -> dict:
+        location = parts[0]["location"]
+        counts = ("null_counts", "misfit_counts")
+        totals = {name: list(map(sum, zip(*(part[name] for part in parts)))) for name in counts}
+        return parts[0] | totals | {"location": location and location.rpartition("/")[0]}
+
+    return Measure("file", from_arrow_type(_FILE).simpleString(), write_all, merge)
 
 
 def file_schema(file: Row) -> StructType:
@@ -62,8 +81,16 @@ def read_file(spark: SparkSession, file: Row) -> DataFrame:
     return spark.read.schema(file_schema(file)).parquet(file["location"])
 
 
-def file_figures(location: str) -> Column:
-    """``n_rows`` and ``null_counts`` of the file that the column ``location`` names, from reading all of it."""
+def with_file_figures(files: DataFrame) -> DataFrame:
+    """Add the ``n_rows`` and ``null_counts`` of the file at each ``location``, from reading all of it part by part."""
+
+    def parts(location: str) -> list[str]:
+        if location.endswith(".parquet"):
+            return [location]
+        return [f"{location}/{name}" for name in Folder.at(location).sizes() if name.endswith(".parquet")]
+
+    def all_parts(locations: pa.Array) -> pa.Array:
+        return pa.array(map(parts, locations.to_pylist()), pa.list_(pa.string()))
 
     def figures(file_location: str) -> tuple[int, list[int]]:
         with open_file(file_location) as file, pq.ParquetFile(file) as parquet:
@@ -75,7 +102,21 @@ def file_figures(location: str) -> Column:
     def all_figures(locations: pa.Array) -> pa.Array:
         return pa.array(map(figures, locations.to_pylist()), _FIGURES)
 
-    return F.arrow_udf(all_figures, from_arrow_type(_FIGURES)).asNondeterministic()(location)
+    listed = files.withColumn("part", F.explode(F.arrow_udf(all_parts, "array<string>")("location")))
+    # Each of these small rows stands for a whole part to read, so they are spread whatever their size.
+    spread = listed.repartition(files.sparkSession.sparkContext.defaultParallelism, "part")
+    read = spread.withColumn("part", F.arrow_udf(all_figures, from_arrow_type(_FIGURES)).asNondeterministic()("part"))
+    add = "(total, own) -> zip_with(total, own, (a, b) -> coalesce(a, 0) + b)"
+    null_counts = f"aggregate(collect_list(part.null_counts), cast(array() AS array<bigint>), {add}) AS null_counts"
+    return read.groupBy(*files.columns).agg(F.sum("part.n_rows").alias("n_rows"), F.expr(null_counts))
+
+
+def _places(landing: Folder, rows: pa.RecordBatch) -> tuple[Folder, list[str]]:
+    """Where the payloads of ``rows`` go. A segment comes alone, and is named after the byte at which it ends."""
+    if SEGMENT not in rows.schema.names:
+        return (landing / unique_name()).make(), [f"{row}.parquet" for row in range(len(rows))]
+    (own,) = rows.select([BODY_ID, SEGMENT]).to_pylist()
+    return (landing / f"body-{own[BODY_ID]}").make(), [f"{own[SEGMENT]['ranges'][-1][1]:016d}.parquet"]
 
 
 def _own_columns(payload: Payload) -> list[dict]:
@@ -91,12 +132,13 @@ def _fitted_pieces(payloads: list[Payload], schemas: list[list[dict]]) -> Iterat
         yield from ((origin, piece, [next(fitted) for _ in schemas[origin]]) for origin, piece in zip(origins, pieces))
 
 
-def _write(folder: Folder, name: str, columns: list[dict], pieces: Iterable[tuple]) -> tuple:
+def _write(file: pa.NativeFile, columns: list[dict], pieces: Iterable[tuple]) -> tuple[list[int], list[int]]:
+    """Write the fitted pieces, and count their nulls and their misfits by column."""
     schema = pa.schema({column["name"]: arrow_type(column["type"]) for column in columns})
     nulls, sent_nulls = np.zeros((2, len(columns)), np.int64)
-    with folder.create(name) as file, pq.ParquetWriter(file, schema, store_schema=False) as writer:
+    with pq.ParquetWriter(file, schema, store_schema=False) as writer:
         for _, piece, values in pieces:
             writer.write_table(pa.table(values, schema=schema))
             nulls += [own.null_count for own in values]
             sent_nulls += [count_nulls(piece.column(column)) for column in schema.names]
-    return (folder / name).location, columns, nulls.tolist(), (nulls - sent_nulls).tolist()
+    return nulls.tolist(), (nulls - sent_nulls).tolist()

@@ -12,13 +12,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapdock.operators.fetches import ResponseLog, declared_fetches, with_bodies
-from snapdock.operators.payloads import is_sound, measure_payloads
+from snapdock.operators.fetches import ResponseLog, declared_fetches
+from snapdock.operators.payloads import is_sound
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, is_source_table
 from snapdock.operators.sequences import with_position
-from snapdock.sinks.files import read_file, typed_files
+from snapdock.sinks.files import read_file, write_files
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.storage import materialize, unique_name
+from snapdock.storage import materialize
 
 
 class Generations:
@@ -34,8 +34,7 @@ class Generations:
         known = self.manifest.read() if self.manifest.exists() else None
         due = materialize(declared_fetches(log, known))
         if known is None or not due.isEmpty():
-            files = typed_files(self._warehouse.folder / "generation_files" / unique_name())
-            written = measure_payloads(with_bodies(due, log.reads), files)
+            written = write_files(due, log.reads, self._warehouse.folder / "generation_files")
             self.manifest.append(written.select(*READ_COLUMNS, "key_columns", "verdict", "n_rows", "file.*"))
 
     def published(self) -> DataFrame:

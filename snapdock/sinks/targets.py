@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapdock.functions.names import target_name
-from snapdock.operators.fetches import with_bodies
-from snapdock.operators.payloads import is_sound, measure_payloads
+from snapdock.operators.payloads import is_sound
 from snapdock.operators.responses import READ_COLUMNS, SOURCE_TABLE, is_source_table, newer_than, newest
-from snapdock.sinks.files import COLUMNS_TYPE, file_schema, read_file, typed_files
+from snapdock.sinks.files import COLUMNS_TYPE, file_schema, read_file, write_files
 from snapdock.sinks.warehouse import Warehouse
-from snapdock.storage import unique_name
 
 _DECLARATIONS = {"columns": COLUMNS_TYPE, "primary_keys": "array<string>", "ingestion_type": "string"}
 
@@ -46,8 +44,7 @@ class Targets:
         held = self.held() if self.manifest.exists() else None
         if held is not None:
             due = newer_than(due, held, SOURCE_TABLE)
-        files = typed_files(self._warehouse.folder / "target_files" / unique_name())
-        written = measure_payloads(with_bodies(due, reads), files).where(is_sound())
+        written = write_files(due, reads, self._warehouse.folder / "target_files").where(is_sound())
         # Legal names collide, as those of "Rates" and "rates" do, so the name ends in a hash of the exact one.
         catalog_name = F.format_string("%s_%016x", target_name("table_name"), F.xxhash64(*SOURCE_TABLE))
         landed = written.select(

@@ -85,9 +85,18 @@ class Folder:
         That rests on a hard link, or on a rename that refuses to overwrite, as HDFS's does. An object store has
         neither, and there only an earlier writer is noticed.
         """
-        if self.has(name):
-            return False
-        draft, is_local = self._draft(document), isinstance(self.files, fs.LocalFileSystem)
+        return not self.has(name) and self._claim(name, self._draft(document))
+
+    @contextmanager
+    def create_once(self, name: str) -> Iterator[pa.NativeFile]:
+        """A file that appears only when it is whole. If several attempts of a task write it, one of them counts."""
+        draft = f".{unique_name()}.draft"
+        with self.create(draft) as file:
+            yield file
+        self._claim(name, f"{self.path}/{draft}")
+
+    def _claim(self, name: str, draft: str) -> bool:
+        is_local = isinstance(self.files, fs.LocalFileSystem)
         try:
             (os.link if is_local else self.files.move)(draft, f"{self.path}/{name}")
         except OSError:

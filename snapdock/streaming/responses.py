@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from snapdock.functions.time import utc_hour
 from snapdock.operators.decode import decode_arrow
-from snapdock.operators.payloads import body_columns, inspect_reads, rejected_bodies
+from snapdock.operators.payloads import body_columns, rejected_bodies
+from snapdock.operators.reads import inspect_reads
 from snapdock.operators.responses import (
     READ_COLUMNS,
     RESOLVED_COLUMNS,

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapdock.operators import joins, payloads
+from snapdock.operators.reads import newest_snapshots
 from snapdock.plans.catalog import discovery
 from snapdock.plans.ingestion import groups, merging, tables
 from snapdock.plans.monitoring import health
@@ -214,7 +215,7 @@ def test_older_bodies_are_decoded_only_where_the_newest_is_bad(spark, recorder,
             super().__init__(body)
 
     monkeypatch.setattr(payloads, "Payload", Watchful)
-    snapshots = payloads.newest_snapshots(read_table(spark, data_dir, "read_responses")).select("table_name", "body")
+    snapshots = newest_snapshots(read_table(spark, data_dir, "read_responses")).select("table_name", "body")
     assert_same_rows(snapshots, [("sound", arrow_stream({"Id": [2]})), ("cut", arrow_stream({"Id": [1]}))])
 
 

@@ -4,20 +4,25 @@ The damaged streams are made up for the tests.
 """
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from snapdock.operators import payloads, segments
 from snapdock.operators.decode import decode_arrow
+from snapdock.operators.reads import inspect_reads, newest_snapshots
 from snapdock.operators.rows import content_digests, key_violations, payload_rows, row_texts, row_values, value_counts
-from snapdock.plans.ingestion import groups, merging, tables
+from snapdock.plans.ingestion import groups, merging, tables, time_travel
 from snapdock.plans.monitoring import health
 from snapdock.plans.payloads import checks, comparisons, scans
+from snapdock.sinks.files import typed_files
+from snapdock.sinks.targets import Targets
 from snapdock.sources import ipc_index
-from snapdock.sources.ipc import ArrowStream, Payload
+from snapdock.sources.ipc import ArrowStream, Payload, StoredPayload
 from snapdock.sources.ipc_index import DICTIONARY, RECORD_BATCH, SCHEMA, SegmentFile, messages, read_segment
 from snapdock.sources.tables import read_table
 from snapdock.streaming import responses
@@ -40,10 +45,14 @@ def changing_dictionaries(n_batches=12, **options):
     return sink.getvalue().to_pybytes()
 
 
-def verdict_by_segments(body, segment_bytes):
+def findings(payload):
+    return {name: getattr(payload, name) for name in ("verdict", "n_batches", "n_rows", "names")}
+
+
+def findings_by_segments(body):
     file = pa.BufferReader(body)
-    verdicts = [Payload(read_segment(file, segment)).verdict for segment in ipc_index.segments(file, segment_bytes)]
-    return next((verdict for verdict in verdicts if verdict != "whole"), "whole")
+    verified = [findings(Payload(read_segment(file, segment))) for segment in ipc_index.segments(file, 1)]
+    return findings(StoredPayload(lambda: pa.BufferReader(body), verified))
 
 
 def in_file(spark, folder, **bodies):
@@ -92,7 +101,7 @@ def test_any_cut_or_damaged_byte_gets_the_verdict_of_the_whole_stream():
     body = arrow_stream({"n": [1, 2, 2**32 - 1], "word": pa.array(["é", "b", None]).dictionary_encode()}, batch_rows=1)
     for position in range(1, len(body)):
         for damaged in (body[:position], *(body[:position] + byte + body[position + 1 :] for byte in (b"\0", b"\xff"))):
-            assert (verdict_by_segments(damaged, 1) == "whole") == (Payload(damaged).verdict == "whole"), position
+            assert findings_by_segments(damaged) == findings(Payload(damaged)), position
 
 
 @pytest.mark.parametrize("strict", [True, False])
@@ -118,6 +127,64 @@ def test_a_flaw_in_one_segment_voids_the_whole_file(spark, tmp_path):
             decode_arrow(stored.where(F.col("name") == name), "body", [("word", "string")], segment_bytes=400).collect()
 
 
+@pytest.mark.parametrize("max_held_bytes", [0, 1 << 20])
+def test_a_segment_too_long_to_hold_is_streamed_to_the_same_rows(tmp_path, monkeypatch, max_held_bytes):
+    monkeypatch.setattr(payloads, "MAX_HELD_BYTES", max_held_bytes)
+    (tmp_path / "body").write_bytes(body := changing_dictionaries())
+    cut = ipc_index.segments(pa.BufferReader(body), 3000)
+    pieces = [p for own in cut for p in payloads.stored_payload(str(tmp_path / "body"), own._asdict()).pieces(8)]
+    rows = [row for piece in pieces for row in enumerate(piece.column("n").to_pylist(), piece.first_row)]
+    assert rows == [(n, n) for n in range(36)]
+
+
+def test_one_file_is_verified_and_measured_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "SEGMENT_BYTES", 1)
+    body = arrow_stream({"word": [f"word {n}" if n % 4 else None for n in range(80)]}, batch_rows=10)
+    bodies = dict(sound=body, cut=body[:-8], spoilt=body.replace(b"word 15", b"word \xff\xff"), empty=b"")
+    measures = payloads.column_names(), payloads.column_summaries(), content_digests(5)
+    tasks = payloads.Measure(
+        "tasks",
+        "array<bigint>",
+        lambda rows, _: pa.array([[TaskContext.get().partitionId()]] * len(rows)),
+        lambda parts: sorted({task for (task,) in parts}),
+    )
+    found = segments.measure_reads(in_file(spark, tmp_path, **bodies), *measures, tasks).toArrow()
+    inline = spark.createDataFrame(list(bodies.items()), "name string, body binary")
+    assert_same_rows(found.drop_columns("tasks"), payloads.measure_payloads(inline, *measures))
+    assert {row["name"]: row["tasks"] for row in found.to_pylist()}["sound"] == [0, 1, 2, 3]
+
+
+def test_one_file_lands_in_parts_and_tasks_that_run_again_double_nothing(spark, tmp_path, warehouse, monkeypatch):
+    def lost_once(folder):
+        measure = typed_files(folder)
+
+        def write_then_fail(rows, parts):
+            files = measure.compute(rows, parts)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+            return files
+
+        return measure._replace(compute=write_then_fail)
+
+    def land(fetch_id, body):
+        origin = f"{fetch_id}L fetch_id", "1L connection_id", "'T' table_name", f"timestamp({fetch_id}) requested_at"
+        reads = in_file(spark, tmp_path, **{f"body{fetch_id}": body}).selectExpr(*origin, "body", "body_location")
+        declared = "array(struct('n' AS name, 'byte' AS type, true AS nullable)) AS columns"
+        targets.land(reads.selectExpr(*origin, declared), reads)
+
+    monkeypatch.setattr(segments, "SEGMENT_BYTES", 1)
+    monkeypatch.setattr("snapdock.sinks.files.typed_files", lost_once)
+    targets = Targets(warehouse)
+    land(1, arrow_stream({"n": list(range(200))}, batch_rows=25))
+    land(2, arrow_stream({"n": [7] * 200}, batch_rows=25)[:-8])
+    (held,) = targets.held().collect()
+    assert (held.fetch_id, held.n_rows, held.n_misfits) == (1, 200, 72)
+    assert len(list(Path(held.location.removeprefix("file:")).iterdir())) == 8
+    expected = [(n if n < 128 else None,) for n in range(200)]
+    assert_same_rows(targets.read(1, "T"), expected)
+    assert_same_rows(spark.table(targets.register(1, "T")), expected)
+
+
 @pytest.fixture(scope="module")
 def filed_dir(odd_dir, tmp_path_factory):
     """The odd tables with most answered bodies moved into files."""
@@ -145,12 +212,12 @@ def test_every_payload_operator_treats_both_forms_alike(spark, odd_dir, filed_di
         reads = read_table(spark, data_dir, "read_responses").dropDuplicates(["fetch_id"]).withColumns(declared)
         measures = payloads.column_summaries(), payloads.integers_out_of_range("columns"), content_digests(3)
         found = [
-            payloads.inspect_reads(reads, ["fetch_id", "columns"], payloads.column_names(), row_texts("r"), *measures),
+            inspect_reads(reads, ["fetch_id", "columns"], payloads.column_names(), row_texts("r"), *measures),
             payloads.with_sizes(reads, ["fetch_id"]),
             payload_rows(reads, ["fetch_id"], row_texts("text"), row_values("cells", "names")),
             value_counts(reads, ["fetch_id"]).groupBy("fetch_id", "name", "type", "value").sum("n"),
             key_violations(reads, ["fetch_id"]),
-            payloads.measure_payloads(payloads.newest_snapshots(reads).select("fetch_id", "body", "body_location")),
+            payloads.measure_payloads(newest_snapshots(reads).select("fetch_id", "body", "body_location")),
         ]
         return [rows.toArrow() for rows in found]
 
@@ -173,6 +240,7 @@ def test_every_payload_operator_treats_both_forms_alike(spark, odd_dir, filed_di
         groups.ingest_group_checked,
         tables.ingest_table,
         merging.merge_group,
+        time_travel.snapshot_time_travel,
         health.transfer_volume,
         responses.stream_group_ingest,
         responses.stream_snapshot_archive,

@@ -20,6 +20,7 @@ from snapdock.operators.declarations import apply_schema, check_not_null, check_
 from snapdock.operators.decode import decode_arrow
 from snapdock.operators.hierarchy import follow_to_roots
 from snapdock.operators.keys import minimal_keys
+from snapdock.operators.reads import inspect_reads
 from snapdock.operators.responses import error_text
 from snapdock.operators.rows import row_texts, value_counts
 from snapdock.sources.conform import plain
@@ -127,7 +128,7 @@ def test_payloads_decode_alike_however_they_are_batched(spark, monkeypatch):
         measures = payloads.rejected_bodies(), payloads.column_summaries(), row_texts("rows")
         columns = [("word", "string"), ("n", "byte")]
         decoded = decode_arrow(reads.coalesce(1), "body", columns, strict=False, row_number="row_no")
-        inspected = payloads.inspect_reads(reads.coalesce(1), ["id"], *measures, keep_body=True)
+        inspected = inspect_reads(reads.coalesce(1), ["id"], *measures, keep_body=True)
         values = value_counts(reads.coalesce(1), ["id"]).groupBy("id", "name", "type", "value").sum("n")
         return rows_of(inspected), rows_of(decoded), Counter(rows_of(values))
 

@@ -14,6 +14,7 @@ from snapdock.operators.sequences import with_previous
 from snapdock.plans.ingestion import groups
 from snapdock.plans.payloads import scans
 from snapdock.sinks import targets
+from snapdock.sinks.files import typed_files
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sources.datasource import snapshot_scan
 from tests import brute_force, odd_tables
@@ -35,7 +36,7 @@ def plan_of(spark, odd_dir, capsys):
 
 
 def test_the_files_of_a_lost_landing_task_are_never_read(spark, odd_dir, warehouse, monkeypatch):
-    def lost_once(folder, measure=targets.typed_files):
+    def lost_once(folder, measure=typed_files):
         write = measure(folder).compute
 
         def write_then_fail(rows, payloads):
@@ -46,7 +47,7 @@ def test_the_files_of_a_lost_landing_task_are_never_read(spark, odd_dir, warehou
 
         return measure(folder)._replace(compute=write_then_fail)
 
-    monkeypatch.setattr(targets, "typed_files", lost_once)
+    monkeypatch.setattr("snapdock.sinks.files.typed_files", lost_once)
     groups.refresh_group(spark, odd_dir, warehouse)
     held = targets.Targets(warehouse).held()
     expected = brute_force.newest(brute_force.load(odd_dir).successes)
