@@ -6,6 +6,9 @@ Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search" (2013).
 
 Many models give vectors that all lean one way. Nearness to a pivot is therefore measured around the sample's centre,
 and the number of lists is tuned on the sample, because a link says less where all vectors are alike.
+
+The pivots are bounded, so the lists grow with the table. A crowded list is split by a second pivot, which changes the
+work but none of the candidates.
 """
 
 from __future__ import annotations
@@ -26,11 +29,14 @@ from pyspark.sql import functions as F
 from snapdock.llm.components import Forest, connected_components, name_components
 from snapdock.llm.texts import bounds_of, ranges
 from snapdock.llm.tiles import compare_in_tiles, sides
-from snapdock.operators.joins import lookup
+from snapdock.operators.joins import broadcast_if_few, lookup
 from snapdock.storage import materialize
 
 _IS_USABLE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-_LISTS_PER_DIMENSION = 1 << 32
+# A bucket has three digits in this base: the vectors' length, the second pivot (from 1, or 0 for none) and the first.
+_PIVOT_BASE = 1 << 20
+# Opening a list costs a task about as much as this many of its rows.
+_LIST_COST = 16
 _NUMBERS_AT_ONCE = 1 << 20
 
 
@@ -93,9 +99,8 @@ def link_embeddings(vectors: DataFrame, search: PivotSearch = PivotSearch()) ->
     for length, index in indexes.items():
         n_lists = F.when(F.size("vector") == length, index.search.n_lists).otherwise(n_lists)
     described = materialize(distinct.withColumn("pivots", _describe(indexes)))
-    posted = described.withColumn("pivot", F.explode(F.slice("pivots", 1, n_lists)))
-    bucket = f"size(vector) * {_LISTS_PER_DIMENSION} + pivot AS bucket"
-    members = posted.selectExpr(bucket, "id", "n_copies", "vector", "pivots", "true AS is_probe", "true AS is_entry")
+    listed = inverted_lists(described.withColumn("pivot", F.explode(F.slice("pivots", 1, n_lists))), search)
+    members = listed.selectExpr("bucket", "id", "n_copies", "vector", "pivots", "true AS is_probe", "true AS is_entry")
     in_tiles = partial(_search, searches=defaultdict(lambda: search, {n: i.search for n, i in indexes.items()}))
     found = materialize(compare_in_tiles(members, in_tiles, "a long, b long, n long", search.block_rows))
 
@@ -116,6 +121,31 @@ def link_embeddings(vectors: DataFrame, search: PivotSearch = PivotSearch()) ->
     )
 
 
+def inverted_lists(postings: DataFrame, search: PivotSearch) -> DataFrame:
+    """Each posting (``vector``, ``pivots``, ``pivot``) with the ``bucket`` of its list, or of each part that holds it.
+
+    Candidates share ``min_shared`` pivots. The lowest of those besides the list's own therefore has some above it in
+    both descriptions, and posting a vector under each pivot that could be this one loses no pair. A list is split only
+    if its tiles then hold fewer rows, which they do not for a group of near copies.
+    """
+    listed = postings.withColumn("bucket", F.expr(f"size(vector) * {_PIVOT_BASE**2} + pivot"))
+    crowded = materialize(listed.groupBy("bucket").count().where(F.col("count") > search.block_rows))
+    if search.min_shared < 2 or crowded.isEmpty():
+        return listed
+
+    def cost(n_rows: str) -> str:
+        return f"{_LIST_COST} + double({n_rows}) * (2 * ceil({n_rows} / {search.block_rows}) - 1)"
+
+    n_seconds = f"greatest(size(pivots) - {search.min_shared}, 0) + 1"
+    seconds = f"slice(array_sort(array_remove(pivots, pivot)), 1, {n_seconds})"
+    in_parts = listed.join(broadcast_if_few(crowded), "bucket").withColumn("second", F.explode(F.expr(seconds)))
+    parts = in_parts.groupBy("bucket", "count", "second").agg(F.count("*").alias("n"))
+    gains = parts.groupBy("bucket", "count").agg(F.expr(f"sum({cost('n')}) < {cost('count')} AS is_split"))
+    split = broadcast_if_few(materialize(gains.where("is_split").drop("count")))
+    buckets = f"if(is_split, transform({seconds}, second -> bucket + (second + 1L) * {_PIVOT_BASE}), array(bucket))"
+    return listed.join(split, "bucket", "left").withColumn("bucket", F.explode(F.expr(buckets))).drop("is_split")
+
+
 def fit_indexes(distinct: DataFrame, search: PivotSearch) -> dict[int, PivotIndex]:
     """An index for each length of vector in a bounded sample."""
     n_pivots = min(search.max_pivots, math.ceil(search.pivots_per_root * math.sqrt(distinct.count())))
@@ -205,10 +235,12 @@ def _search(rows: pa.RecordBatch, bounds: np.ndarray, searches: dict[int, PivotS
     ids, n_copies = rows["id"].to_numpy(), rows["n_copies"].to_numpy()
     forest, n_linked = Forest(ids), np.zeros(len(rows), np.int64)
     for probes, entries in sides(rows, bounds):
-        length, pivot = divmod(rows["bucket"][probes[0]].as_py(), _LISTS_PER_DIMENSION)
+        length, own = divmod(rows["bucket"][probes[0]].as_py(), _PIVOT_BASE**2)
         search = searches[length]
-        is_candidate = _candidates(*(_matrix(rows["pivots"].take(side)) for side in (probes, entries)), pivot, search)
+        is_candidate = _candidates(*(_matrix(rows["pivots"].take(side)) for side in (probes, entries)), own, search)
         left, right = np.nonzero(is_candidate & (ids[probes, None] < ids[entries]))
+        if not len(left):
+            continue
         probing, listed = (_unit_vectors(rows["vector"].take(side)) for side in (probes, entries))
         step = max(1, _NUMBERS_AT_ONCE // listed.shape[1])
         for start in range(0, len(left), step):
@@ -222,11 +254,13 @@ def _search(rows: pa.RecordBatch, bounds: np.ndarray, searches: dict[int, PivotS
     yield pa.record_batch({"a": ids[counted], "b": pa.nulls(len(counted), pa.int64()), "n": n_linked[counted]})
 
 
-def _candidates(probes: np.ndarray, entries: np.ndarray, pivot: int, search: PivotSearch) -> np.ndarray:
+def _candidates(probes: np.ndarray, entries: np.ndarray, own_list: int, search: PivotSearch) -> np.ndarray:
     """``[probe, entry]``: the two descriptions share enough pivots, and this is the first list that holds both.
 
-    The second condition makes one list alone responsible for a pair, so that no link is counted twice.
+    The second condition makes one list alone responsible for a pair, so that no link is counted twice. In a list that
+    is split, the same holds for its parts.
     """
+    second, pivot = divmod(own_list, _PIVOT_BASE)
     pivots, local = np.unique(np.vstack([probes, entries]), return_inverse=True)
     probes, entries = np.split(local.reshape(-1, probes.shape[1]), [len(probes)])
 
@@ -236,4 +270,6 @@ def _candidates(probes: np.ndarray, entries: np.ndarray, pivot: int, search: Piv
         return sum(lists[column] for column in probes.T[:length])
 
     enough = n_shared(probes.shape[1], np.ones(len(pivots), bool)) >= min(search.min_shared, probes.shape[1])
+    if second:
+        enough &= n_shared(probes.shape[1], (pivots < second - 1) & (pivots != pivot)) == 0
     return enough & (n_shared(search.n_lists, pivots < pivot) == 0)
