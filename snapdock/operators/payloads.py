@@ -75,18 +75,25 @@ def with_sizes(reads: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def stored_payload(location: str, segment: dict | None = None, findings: list[dict] | None = None) -> Payload:
     """The body in a file, or one segment of it. The ``findings`` of all its segments spare verifying it again."""
+    if segment is None:
+        return StoredPayload(partial(open_file, location), findings)
+    return _segment_payload(location, Segment.from_row(segment))
+
 
+def _segment_payload(location: str, segment: Segment) -> Payload:
     @contextmanager
     def open_segment() -> Iterator[SegmentFile]:
         with open_file(location) as whole:
-            yield SegmentFile(whole, Segment(**segment))
+            yield SegmentFile(whole, segment)
 
-    if segment is None:
-        return StoredPayload(partial(open_file, location), findings)
-    if sum(stop - start for start, stop in segment["ranges"]) > MAX_HELD_BYTES:
-        return StoredPayload(open_segment).placed_at(segment["first_row"])
-    with open_file(location) as file:
-        return Payload(read_segment(file, Segment(**segment))).placed_at(segment["first_row"])
+    if sum(stop - start for start, stop in segment.ranges) > MAX_HELD_BYTES:
+        payload = StoredPayload(open_segment)
+    else:
+        with open_file(location) as file:
+            payload = Payload(read_segment(file, segment))
+    if segment.continues_batch:
+        payload.n_batches = 0
+    return payload.placed_at(segment.first_row)
 
 
 def decoded_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[Payload]]]:

@@ -40,7 +40,10 @@ MAX_TASKS = 20_000
 # A body gets longer segments rather than more of them, which bounds the findings that are gathered for it.
 MAX_SEGMENTS = 4096
 
-_SEGMENT = pa.struct({"ranges": pa.list_(pa.list_(pa.int64())), "first_row": pa.int64(), "is_last": pa.bool_()})
+_LONGS = pa.list_(pa.int64())
+_SEGMENT = pa.struct(
+    {"ranges": pa.list_(_LONGS), "first_row": pa.int64(), "is_last": pa.bool_(), "batch_slice": _LONGS}
+)
 
 # Takes pieces of payloads, and for each the input row that it comes from.
 PieceFunction = Callable[[pa.RecordBatch, list[Payload]], Iterable[pa.RecordBatch]]
@@ -153,7 +156,8 @@ def _indexed(reads: DataFrame, segment_bytes: int) -> DataFrame:
 
 def _tasks_for(indexed: DataFrame) -> int:
     """Spark would go by the size of the index. The work is in the bytes that it points to."""
-    size = f"aggregate({SEGMENT}.ranges, 0L, (total, range) -> total + range[1] - range[0])"
+    sliced = f"if({SEGMENT}.batch_slice IS NULL, 0L, {SEGMENT_BYTES}L)"
+    size = f"aggregate({SEGMENT}.ranges, {sliced}, (total, range) -> total + range[1] - range[0])"
     n_segments, n_bytes = indexed.selectExpr("greatest(count(*), 1)", f"coalesce(sum({size}), 0)").first()
     return min(n_segments, MAX_TASKS, max(n_bytes // TASK_BYTES, indexed.sparkSession.sparkContext.defaultParallelism))
 

@@ -20,14 +20,24 @@ DEFAULT_PART_BYTES = 128 << 20
 
 
 class GroupPublisher:
-    """Writes the listing, the documents and the snapshots of one group."""
+    """Writes the listing, the documents and the snapshots of one group.
+
+    Rows are gathered into batches of at least ``batch_bytes``. Larger ones suit wide tables, since a scan of a few
+    columns asks the storage once per column and batch.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, part_bytes: int = DEFAULT_PART_BYTES, compression: str | None = "zstd"
+        self,
+        spark: SparkSession,
+        location: str,
+        part_bytes: int = DEFAULT_PART_BYTES,
+        compression: str | None = "zstd",
+        batch_bytes: int = 0,
     ):
         self._root = resolve(spark, location)
         self._part_bytes = part_bytes
         self._compression = compression
+        self._batch_bytes = batch_bytes
 
     @property
     def options(self) -> dict[str, str]:
@@ -63,16 +73,29 @@ class GroupPublisher:
             generation += 1
         folder = parent / str(generation)
         folder.write_json("metadata.json", {"table": table, **properties})
-        parts = _write_parts(rows, folder, self._part_bytes, self._compression)
+        parts = _write_parts(rows, folder, self._part_bytes, self._compression, self._batch_bytes)
         folder.write_json(FINISHED_MARKER, {"parts": parts, "published_at": datetime.now(UTC).isoformat()})
         return generation
 
 
-def _write_parts(rows: DataFrame, folder: Folder, part_bytes: int, compression: str | None) -> dict[str, int]:
+def _gathered(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    for first in batches:
+        held, n_bytes = [first], first.nbytes
+        while n_bytes < batch_bytes and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_bytes += batch.nbytes
+        yield pa.concat_batches(held) if len(held) > 1 else first
+
+
+def _write_parts(
+    rows: DataFrame, folder: Folder, part_bytes: int, compression: str | None, batch_bytes: int
+) -> dict[str, int]:
     """Write Arrow stream files from every task. Only the files of the attempts that Spark accepted are returned."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches, options = iter(batches), pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+        batches = _gathered(batches, batch_bytes)
+        options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
         for first in batches:
             name = f"part-{unique_name()}.arrows"
             with folder.create(name) as file:

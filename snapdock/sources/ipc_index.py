@@ -1,65 +1,55 @@
-"""Where the messages of an Arrow IPC stream lie, and the byte ranges that can be decoded apart from each other.
+"""The parts of an Arrow IPC stream that can be decoded apart from each other, found from its headers alone.
 
-A stream has no table of contents, but each message's header says how long its body is, so the index hops from header
-to header and never reads a body. It passes no judgement: whatever it cannot make sense of stays in the last segment,
-where the decoder finds the same flaw as in the whole stream.
+The index passes no judgement: whatever it cannot make sense of stays in the last segment, where the decoder finds the
+same flaw as in the whole stream.
 """
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 
 from snapdock.sources.ipc import END_MARKER
-
-# From Arrow's Message.fbs: the kinds of header, and the slots of the fields that the index needs.
-SCHEMA, DICTIONARY, RECORD_BATCH = 1, 2, 3
-_KIND, _HEADER, _BODY_LENGTH = 1, 2, 3
-_N_ROWS, _BUFFERS = 0, 2
-_DICTIONARY_ID, _IS_DELTA = 0, 2
-
-_CONTINUATION = END_MARKER[:4]
-_USUAL_HEADER_BYTES = 1 << 12
+from snapdock.sources.ipc_messages import RECORD_BATCH, Message, messages
+from snapdock.sources.ipc_slicing import BatchSlice, read_slice, slices
 
 # Takes a range of whole messages, and gives the ranges within it, in order, that need not be read.
 Gaps = Callable[[int, int], Iterable[tuple[int, int]]]
 
 
-class Message(NamedTuple):
-    kind: int
-    start: int
-    stop: int
-    body_start: int
-    header: _FlatTable
-    n_rows: int = 0
-    dictionary_id: int | None = None
-    is_delta: bool = False
-
-    def buffers(self) -> np.ndarray:
-        """For a record batch, each buffer's offset in the body and its length. A damaged list of them is empty."""
-        try:
-            return self.header.pairs(_BUFFERS)
-        except (struct.error, ValueError):
-            return np.empty((0, 2), np.int64)
-
-
 class Segment(NamedTuple):
-    """Consecutive batches of a stream. The ``(start, stop)`` ranges also cover the schema and dictionaries in force."""
+    """Consecutive batches of a stream. The ``(start, stop)`` ranges also cover the schema and dictionaries in force.
+
+    Where a ``batch_slice`` takes the place of whole batches, they cover only those.
+    """
 
     ranges: list[tuple[int, int]]
     first_row: int
     is_last: bool
+    batch_slice: BatchSlice | None = None
+
+    @classmethod
+    def from_row(cls, row: dict) -> Segment:
+        return cls(**row | {"batch_slice": row["batch_slice"] and BatchSlice(*row["batch_slice"])})
+
+    @property
+    def continues_batch(self) -> bool:
+        """Whether an earlier segment has begun this one's batch."""
+        return self.batch_slice is not None and self.batch_slice.first > 0
 
 
 class SegmentFile:
-    """One segment of an open file, to be read like a stream of its own. Its ``gaps`` read as zeros, at no cost."""
+    """One segment of an open file, to be read like a stream of its own.
+
+    Its ``gaps`` read as zeros, at no cost, and a slice of a batch has values only in the ``wanted`` columns.
+    """
 
-    def __init__(self, file: pa.NativeFile, segment: Segment, gaps: Gaps | None = None):
-        self._segment, self._later = segment, self._parts(file, segment, gaps)
+    def __init__(
+        self, file: pa.NativeFile, segment: Segment, gaps: Gaps | None = None, wanted: Collection[str] | None = None
+    ):
+        self._segment, self._later = segment, self._parts(file, segment, gaps, wanted)
         self._part = next(self._later)
 
     def size(self) -> int:
@@ -73,7 +63,9 @@ class SegmentFile:
         return b""
 
     @staticmethod
-    def _parts(file: pa.NativeFile, segment: Segment, gaps: Gaps | None) -> Iterator[pa.NativeFile]:
+    def _parts(
+        file: pa.NativeFile, segment: Segment, gaps: Gaps | None, wanted: Collection[str] | None
+    ) -> Iterator[pa.NativeFile]:
         for start, stop in segment.ranges:
             position = start
             for gap_start, gap_stop in gaps(start, stop) if gaps else ():
@@ -81,6 +73,8 @@ class SegmentFile:
                 yield pa.BufferReader(bytes(gap_stop - gap_start))
                 position = gap_stop
             yield file.get_stream(position, stop - position)
+        if segment.batch_slice:
+            yield pa.BufferReader(read_slice(file, segment.batch_slice, wanted))
         if not segment.is_last:
             yield pa.BufferReader(END_MARKER)
 
@@ -89,30 +83,26 @@ def whole_file(file: pa.NativeFile) -> Segment:
     return Segment([(0, file.size())], 0, True)
 
 
-def messages(file: pa.NativeFile, start: int = 0, stop: int | None = None) -> Iterator[Message]:
-    """The messages in order, up to the end marker, the end of the range or the first one that is damaged."""
-    position, size = start, file.size() if stop is None else stop
-    while position < size:
-        try:
-            message = _message_at(file, position, size)
-        except (struct.error, ValueError):
-            return
-        if message.kind not in ((DICTIONARY, RECORD_BATCH) if position else (SCHEMA,)):
-            return
-        yield message
-        position = message.stop
-
-
 def segments(file: pa.NativeFile, segment_bytes: int) -> Iterator[Segment]:
-    """The stream in at least one segment. Each ends with the batch that brings it to ``segment_bytes``."""
+    """The stream in at least one segment. Each ends with the batch that brings it to ``segment_bytes``.
+
+    A batch of over twice that size is shared out among segments of its own, if it can be cut into slices.
+    """
     in_force: dict[int | None, list[Message]] = {}
     preamble, start, first_row, n_rows, may_cut = [], 0, 0, 0, False
     for message in messages(file):
-        if may_cut and message.start - start >= segment_bytes:
-            yield Segment(_joined([*preamble, (start, message.start)]), first_row, False)
-            preamble = sorted((needed.start, needed.stop) for own in in_force.values() for needed in own)
+        sliced = slices(file, message, segment_bytes)
+        if sliced or (may_cut and message.start - start >= segment_bytes):
+            finished = _joined([*preamble, (start, message.start)])
+            preamble = _joined(sorted((needed.start, needed.stop) for own in in_force.values() for needed in own))
+            # What holds only messages that the next segment reads anyway needs no segment of its own.
+            if start < message.start and not any(low <= start and message.start <= high for low, high in preamble):
+                yield Segment(finished, first_row, False)
             start, first_row = message.start, n_rows
         n_rows, may_cut = n_rows + message.n_rows, message.kind == RECORD_BATCH
+        if sliced:
+            yield from (Segment(preamble, first_row + rows.first, False, rows) for rows in sliced)
+            start, first_row = message.stop, n_rows
         # A delta extends its dictionary, and any other message of that id replaces it.
         if message.is_delta:
             in_force.setdefault(message.dictionary_id, []).append(message)
@@ -122,59 +112,14 @@ def segments(file: pa.NativeFile, segment_bytes: int) -> Iterator[Segment]:
 
 
 def read_segment(file: pa.NativeFile, segment: Segment) -> bytes:
+    sliced = read_slice(file, segment.batch_slice) if segment.batch_slice else b""
     ending = b"" if segment.is_last else END_MARKER
-    return b"".join([*(file.read_at(stop - start, start) for start, stop in segment.ranges), ending])
+    return b"".join([*(file.read_at(stop - start, start) for start, stop in segment.ranges), sliced, ending])
 
 
 def _joined(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     joined = []
     for start, stop in ranges:
-        joined.append((joined.pop()[0] if joined and joined[-1][1] == start else start, stop))
+        if start < stop or not joined:
+            joined.append((joined.pop()[0] if joined and joined[-1][1] == start else start, stop))
     return joined
-
-
-def _message_at(file: pa.NativeFile, start: int, size: int) -> Message:
-    head = file.read_at(min(_USUAL_HEADER_BYTES, size - start), start)
-    # Streams from before Arrow 0.15 give the header's length without a continuation mark.
-    prefix = 8 if head.startswith(_CONTINUATION) else 4
-    (length,) = struct.unpack_from("<i", head, prefix - 4)
-    if not 0 < length <= size - start - prefix:
-        raise ValueError("no message")
-    encoded = head[prefix : prefix + length] if prefix + length <= len(head) else file.read_at(length, start + prefix)
-    message = _FlatTable.pointed_at(encoded, 0)
-    kind, header, body_start = message.number(_KIND, "<B"), message.table(_HEADER), start + prefix + length
-    if not body_start <= (stop := body_start + message.number(_BODY_LENGTH, "<q")) <= size:
-        raise ValueError("the body is cut off")
-    placed = kind, start, stop, body_start, header
-    if kind == DICTIONARY:
-        return Message(*placed, 0, header.number(_DICTIONARY_ID, "<q"), bool(header.number(_IS_DELTA, "<B")))
-    return Message(*placed, header.number(_N_ROWS, "<q") if kind == RECORD_BATCH else 0)
-
-
-class _FlatTable(NamedTuple):
-    """A FlatBuffers table. pyarrow gives no access to a header without reading the body behind it."""
-
-    data: bytes
-    start: int
-
-    @classmethod
-    def pointed_at(cls, data: bytes, pointer: int) -> _FlatTable:
-        return cls(data, pointer + struct.unpack_from("<I", data, pointer)[0])
-
-    def number(self, slot: int, layout: str) -> int:
-        offset = self._offset(slot)
-        return struct.unpack_from(layout, self.data, self.start + offset)[0] if offset else 0
-
-    def table(self, slot: int) -> _FlatTable:
-        return self.pointed_at(self.data, self.start + self._offset(slot))
-
-    def pairs(self, slot: int) -> np.ndarray:
-        """A vector of structs of two longs."""
-        vector = self.table(slot).start
-        (length,) = struct.unpack_from("<I", self.data, vector)
-        return np.frombuffer(self.data, "<i8", 2 * length, vector + 4).reshape(-1, 2)
-
-    def _offset(self, slot: int) -> int:
-        slots, entry = self.start - struct.unpack_from("<i", self.data, self.start)[0], 4 + 2 * slot
-        is_listed = entry < struct.unpack_from("<H", self.data, slots)[0]
-        return struct.unpack_from("<H", self.data, slots + entry)[0] if is_listed else 0

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 from snapdock.sources.ipc import DECODING_ERRORS, ArrowStream, wanted_positions
-from snapdock.sources.ipc_index import RECORD_BATCH, Gaps, Message, Segment, SegmentFile, messages, whole_file
+from snapdock.sources.ipc_index import Gaps, Segment, SegmentFile, whole_file
+from snapdock.sources.ipc_messages import RECORD_BATCH, Message, messages, schema_of
 
 # Reading through a shorter gap is cheaper than asking the storage once more.
 MIN_GAP_BYTES = 1 << 16
@@ -23,12 +24,12 @@ _UNCOUNTED_TYPES = (pa.types.is_union, pa.types.is_run_end_encoded, pa.types.is_
 
 def pruned_stream(file: pa.NativeFile, wanted: Collection[str], segment: Segment | None = None) -> ArrowStream:
     """The ``wanted`` columns of a file or of one segment. Whatever cannot be told apart by column is read whole."""
-    return ArrowStream(SegmentFile(file, segment or whole_file(file), _unwanted_bytes(file, wanted)), wanted)
+    return ArrowStream(SegmentFile(file, segment or whole_file(file), _unwanted_bytes(file, wanted), wanted), wanted)
 
 
 def _unwanted_bytes(file: pa.NativeFile, wanted: Collection[str]) -> Gaps | None:
     try:
-        schema = pa.ipc.open_stream(file.get_stream(0, file.size())).schema
+        schema = schema_of(file)
         is_decoded = np.isin(np.arange(len(schema)), wanted_positions(schema, wanted))
         if is_decoded.all():
             return None

@@ -21,9 +21,10 @@ from snapdock.plans.monitoring import health
 from snapdock.plans.payloads import checks, comparisons, scans
 from snapdock.sinks.files import typed_files
 from snapdock.sinks.targets import Targets
-from snapdock.sources import ipc_index
+from snapdock.sources import ipc_index, ipc_slicing
 from snapdock.sources.ipc import ArrowStream, Payload, StoredPayload
-from snapdock.sources.ipc_index import DICTIONARY, RECORD_BATCH, SCHEMA, SegmentFile, messages, read_segment
+from snapdock.sources.ipc_index import SegmentFile, read_segment
+from snapdock.sources.ipc_messages import DICTIONARY, RECORD_BATCH, SCHEMA, messages
 from snapdock.sources.tables import read_table
 from snapdock.streaming import responses
 from tests import brute_force, odd_tables
@@ -251,6 +252,16 @@ def test_a_job_gives_the_same_result_from_bodies_in_files(spark, odd_dir, filed_
     assert_same_rows(job(spark, filed_dir), list(getattr(brute_force, job.__name__)(brute_force.load(odd_dir))))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [scans.decode_arrow, checks.payload_integrity, checks.check_declared_keys, groups.ingest_group_checked],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_gives_the_same_result_from_sliced_batches(spark, odd_dir, filed_dir, small_portions, monkeypatch, job):
+    monkeypatch.setattr(ipc_slicing, "MIN_SLICE_BYTES", 64)
+    assert_same_rows(job(spark, filed_dir), list(getattr(brute_force, job.__name__)(brute_force.load(odd_dir))))
+
+
 def test_repeated_keys_are_found_across_the_pieces_of_a_large_payload(spark):
     ids = [*range(450_000), 0, 0, 449_999, None]
     body = arrow_stream({"Id": ids})
