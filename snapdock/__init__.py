@@ -27,6 +27,7 @@ from snapdock.sources.datasource import (
     snapshot_stream,
     table_schema,
 )
+from snapdock.sources.projection import query_group
 from snapdock.streaming.source import follow_source, refresh_from_source
 from snapdock.version import __version__
 
@@ -56,6 +57,7 @@ __all__ = [
     "follow_source",
     "ingest_source",
     "land_snapshot",
+    "query_group",
     "refresh_from_source",
     "register",
     "snapshot_scan",

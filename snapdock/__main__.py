@@ -20,6 +20,7 @@ from snapdock.session import build_session
 from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import MAX_REQUESTS_PER_HOST
 from snapdock.sources.crawler import crawl
+from snapdock.sources.projection import query_group
 from snapdock.sources.tables import read_table
 from snapdock.streaming.source import follow_source
 
@@ -48,12 +49,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--tables", required=True, help="the folder that holds the input tables")
     run.add_argument("--warehouse", help="where the job keeps its tables and its progress")
-    run.add_argument("--output", help="a new folder for the result, as Parquet; without it, the first rows are shown")
 
+    query = commands.add_parser("query", help="run SQL on one group without landing it, reading only the columns used")
     ingest = commands.add_parser("ingest", help=f"ingest one group; its token is read from ${TOKEN_VARIABLE}")
     follow = commands.add_parser("follow", help="keep one table of a group landed, through changes of its schema")
-    for command in (ingest, follow):
+    for command in (query, ingest, follow):
         command.add_argument("base_url", help="the URL of a service or of a snapshot folder")
+    query.add_argument("sql", help="a query with the name of each table in braces")
+    for command in (run, query):
+        command.add_argument("--output", help="a new folder for the result, as Parquet; else the first rows are shown")
+    for command in (ingest, follow):
         command.add_argument("--warehouse", required=True, help="where the tables are landed")
         command.add_argument("--database", help="the catalog database in which they can be queried")
     ingest.add_argument("--buckets", type=int, help="land each table that declares a key in so many buckets of it")
@@ -63,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     record.add_argument("--tables", required=True, help="the folder that holds source_connections and the log")
     record.add_argument("--warehouse", required=True, help="where large bodies are kept")
     record.add_argument("--max-per-host", type=int, default=MAX_REQUESTS_PER_HOST, help="concurrent requests per host")
-    for command in (ingest, follow, record):
+    for command in (query, ingest, follow, record):
         command.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a connection option")
     return parser
 
@@ -98,9 +103,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     if arguments.warehouse and "warehouse" in inspect.signature(job).parameters:
         job = partial(job, warehouse=Warehouse(spark, arguments.warehouse))
-    result = job(spark, arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(job(spark, arguments.tables), arguments.output)
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(query_group(spark, _group_options(arguments), arguments.sql), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -113,7 +125,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        commands = {"ingest": _ingest, "follow": _follow, "crawl": _crawl, "run": _run}
+        commands = {"query": _query, "ingest": _ingest, "follow": _follow, "crawl": _crawl, "run": _run}
         commands[arguments.command](build_session(), arguments)
 
 

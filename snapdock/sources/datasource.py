@@ -2,7 +2,8 @@
 
 The ``relation`` option chooses what is read: ``rows`` of one ``table`` (the default), ``snapshots`` (the same, with
 a ``_snapshot_id`` column, for streams), or the group's ``tables``, ``columns``, ``metadata`` or ``generations``.
-``select`` is a JSON list of the columns to read, since Spark does not tell a Python source which ones a query uses.
+``select`` is a JSON list of the columns to read, since Spark does not tell a Python source which ones a query uses;
+:mod:`snapdock.sources.projection` works that list out for a query.
 """
 
 from __future__ import annotations

@@ -55,3 +55,11 @@ def test_a_followed_table_gets_a_legal_name(tmp_path, monkeypatch):
     command_line.main(["follow", "file:///group", "fin/Rates", "--warehouse", str(tmp_path), "--database", "finance"])
     ((_, options, table, target),) = calls
     assert (options["base_url"], table, target.name) == ("file:///group", "fin/Rates", "fin_rates")
+
+
+def test_a_query_on_a_service_decodes_only_the_columns_that_it_uses(spark, connected, tmp_path, monkeypatch):
+    # The second column is made up not to fit its type, so decoding it would fail the query.
+    connected.serve_table("t", [("n", "long"), ("tiny", "byte")], arrow_stream({"n": [1, 2], "tiny": [999, 999]}))
+    monkeypatch.setenv(command_line.TOKEN_VARIABLE, TOKEN)
+    command_line.main(["query", BASE_URL, "SELECT sum(n) AS total FROM {t}", "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).first().total == 3
