@@ -1,5 +1,7 @@
 """BPE encoding and decoding of whole texts, with the ids and texts that the ``tokenizers`` library gives.
 
+A ``tokenizer_file`` may also be a rank file, for which they are those of ``tiktoken``.
+
 Merging and decoding are done here, the former in :mod:`snapdock.llm.merge_tree`. Only normalising and splitting into
 words are left to the tokenizer file's own components, since they depend on the library's Unicode tables. Nothing is
 shuffled, and a task works on a bounded shard of texts at a time.
@@ -14,7 +16,6 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +27,17 @@ from tokenizers import Tokenizer
 from snapdock.llm.merge_tree import MergeTable, merge_words
 from snapdock.llm.texts import as_numbers, bounds_of, strings, text_function, utf8
 from snapdock.llm.tokens import word_cuts
+from snapdock.llm.vocabularies import byte_characters, read_definition
 
 # A worker remembers the ids of so many stretches of text, each of at most so many characters.
 CACHED_STRETCHES = 500_000
 _LONGEST_CACHED = 32
 
 _UNKNOWN = -1
-_UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _PROBE = "It's  a probe,\n\n with 1,234.5 words... Größe\t(é).  世界 ,end.\nLast "
 
-# Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the ``token_ids`` of each ``text``. No token is added, and nothing is truncated or padded."""
@@ -74,7 +73,8 @@ class BpeCodec:
     """One tokenizer file, ready to encode and decode Arrow arrays.
 
     Texts are cut into stretches where a token surely begins, and each distinct stretch is merged once. A tokenizer for
-    which cutting changes the words of a probe text gets whole texts instead.
+    which cutting changes the words of a probe text gets whole texts instead. A character that the vocabulary lacks
+    becomes its unknown token, and is dropped if there is none.
     """
 
     def __init__(self, definition: str):
@@ -85,6 +85,9 @@ class BpeCodec:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self._inner_ids, self._final_ids = (_character_ids(vocabulary, ending) for ending in ("", suffix))
+        self._whole_words = vocabulary if model.get("ignore_merges") else {}
+        self._unknown_id = vocabulary[model["unk_token"]] if model.get("unk_token") else None
+        self._fuses_unknown = model.get("fuse_unk")
 
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -148,6 +151,8 @@ class BpeCodec:
         """The ids of each stretch, as 32-bit integers."""
         split = [list(self._words(stretch)) for stretch in stretches]
         words = [word for own in split for word in own]
+        if self._whole_words:
+            words = list(map(self._whole_words.get, words, words))
         added = {position: word for position, word in enumerate(words) if isinstance(word, int)}
         for position in added:
             words[position] = " "
@@ -156,12 +161,23 @@ class BpeCodec:
         symbols, last = self._inner_ids.take(characters, mode="clip"), bounds[1:] - 1
         symbols[last] = self._final_ids.take(characters[last], mode="clip")
         symbols[last[list(added)]] = list(added.values())
+        if self._unknown_id is not None:
+            self._mark_unknown(symbols, bounds)
         is_known = symbols != _UNKNOWN
         ids, bounds = merge_words(symbols[is_known], bounds_of(is_known)[bounds], self._merges)
         edges = (4 * bounds[bounds_of(np.fromiter(map(len, split), np.int64, len(split)))]).tolist()
         data = ids.astype(np.int32).tobytes()
         return [data[start:stop] for start, stop in zip(edges, edges[1:])]
 
+    def _mark_unknown(self, symbols: np.ndarray, bounds: np.ndarray) -> None:
+        """Give the unknown token to each unknown character or, where they fuse, to the first of each run in a word."""
+        is_marked = symbols == _UNKNOWN
+        if self._fuses_unknown:
+            follows_another = np.roll(is_marked, 1)
+            follows_another[bounds[:-1]] = False
+            is_marked &= ~follows_another
+        symbols[is_marked] = self._unknown_id
+
 
 def _supported(parsed: dict) -> dict:
     """The definition, or a ValueError if it asks for something that would silently give other ids or texts."""
@@ -187,8 +203,7 @@ def _character_ids(vocabulary: dict[str, int], ending: str) -> np.ndarray:
 
 def _spellings(vocabulary: dict[str, int], is_byte_level: bool) -> pa.Array:
     """By id, the bytes that a token adds to a decoded text; null for an id that is not in use."""
-    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    byte_of = {character: byte for byte, character in byte_characters().items()}
     spellings = [None] * (max(vocabulary.values(), default=0) + 1)
     for token, number in vocabulary.items():
         is_bytes = is_byte_level and byte_of.keys() >= set(token)
@@ -198,7 +213,7 @@ def _spellings(vocabulary: dict[str, int], is_byte_level: bool) -> pa.Array:
 
 def _shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], BpeCodec]:
     """A function that gives a task its codec, which a worker builds once. Only this machine needs the file."""
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = read_definition(tokenizer_file)
     _supported(json.loads(definition))
     holder = spark.sparkContext.broadcast({"definition": definition})
 

@@ -1,5 +1,6 @@
 """BPE encoding and decoding, against the tokenizers library and against merging by plain search."""
 
+import base64
 import hashlib
 import json
 import random
@@ -10,21 +11,26 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from snapdock.llm import bpe, queries
 from snapdock.llm.bpe import BpeCodec, decode_ids, encode_texts, round_trip
 from snapdock.llm.merge_tree import MergeTable, merge_words
 from snapdock.llm.texts import bounds_of
 from snapdock.llm.tokens import tokenizer_path
+from snapdock.llm.vocabularies import definition_of_ranks
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, stored, table
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*"ab '.,\n\t1é世Σİ\u0301\xa0\u2028\x1c", "the", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
+# How byte-level vocabularies split a text into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 both_tokenizers = pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
 
 
@@ -109,6 +115,40 @@ def test_truncation_and_padding_in_the_file_are_not_applied():
     assert_like_the_library(BpeCodec(limited.to_str()), library, ODD_TEXTS)
 
 
+@pytest.mark.parametrize("options", [{}, {"fuse_unk": True}, {"ignore_merges": True}], ids=str)
+def test_unknown_characters_and_whole_words_are_treated_as_in_the_library(options):
+    vocabulary = {token: n for n, token in enumerate(["?", "a", "b", "ab", "ba", "?a", "abab"])}
+    library = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("?", "a"), ("ab", "ab")], unk_token="?", **options))
+    library.pre_tokenizer, draw = pre_tokenizers.WhitespaceSplit(), random.Random(3)
+    texts = ["".join(draw.choices("aabbx世? ", k=draw.randrange(12))) for _ in range(2000)]
+    assert_like_the_library(BpeCodec(library.to_str()), library, texts)
+
+
+def ranked_encoding(ranks):
+    return tiktoken.Encoding("ranked", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_any_ranks_give_merges_with_the_same_ids(seed):
+    draw = random.Random(seed)
+    longer = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randrange(2, 7))) for _ in range(60))
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *longer])}
+    texts = ["".join(draw.choices("ab", k=draw.randrange(30))) for _ in range(2000)]
+    ids = BpeCodec(definition_of_ranks(ranks)).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(ranked_encoding(ranks).encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_rank_file_gives_the_ids_of_tiktoken_and_the_text_back(spark, sample_dir, name):
+    entries = map(str.split, Path(tokenizer_path(name)).read_text().splitlines())
+    library = ranked_encoding({base64.b64decode(token): int(rank) for token, rank in entries})
+    texts = [*ODD_TEXTS, "".join(FRAGMENTS), *(doc["text"] for doc in stored(sample_dir, "documents"))]
+    found = round_trip(documents(spark, texts).coalesce(1), tokenizer_path(name)).toArrow().to_pylist()
+    assert len(found) == len(texts)
+    for row in found:
+        assert (row["token_ids"], row["decoded"]) == (library.encode_ordinary(row["text"] or ""), row["text"] or "")
+
+
 def test_an_unsupported_tokenizer_is_refused_before_any_task(spark, tmp_path):
     definition = definition_of(WORD_LEVEL)
     definition["model"]["dropout"] = 0.1
