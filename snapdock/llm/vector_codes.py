@@ -74,24 +74,27 @@ def compress_vectors(vectors: DataFrame, quantizer: Quantizer = Quantizer()) ->
     ``n_entries`` give smaller codebooks, and none give no rows. Repeated rows count each time, a null ``vec_id`` comes
     last, and other columns are carried along unless a new one has their name.
     """
-    others = F.struct(vectors.drop("embedding")["*"]).alias("others")
-    whole = _as_integers(vectors.select("vec_id", "embedding", others), quantizer)
+    whole = _as_integers(vectors, quantizer)
     seeds = whole.orderBy(F.col("vec_id").asc_nulls_last(), "point").select("point").limit(quantizer.n_entries)
     codebooks = _parts(seeds.toArrow()["point"].combine_chunks(), quantizer.n_parts).astype(np.int64)
     pivots = [choose_pivots(entries, quantizer.n_pivots) for entries in codebooks if len(entries)]
-
-    def measure(points: pa.Array) -> pa.Array:
-        return _lists(np.stack(list(map(pivot_distances, _parts(points, len(pivots)), pivots)), axis=1))
-
-    measured = F.arrow_udf(measure, "array<float>")("point").alias("to_pivots")
-    stored = materialize(whole.select("others", "point", measured))
+    stored = materialize(_measured(whole, pivots))
     for _ in range(quantizer.n_rounds if pivots else 0):
         codebooks = _refined(stored, codebooks, pivots)
-    coded = stored.select("others", _encoded(codebooks, pivots).alias("found"))
-    row = F.col("others")
-    for name in ("code", "error", "n_evaluated"):
-        row = row.withField(name, F.col("found")[name])
-    return Compressed(materialize(coded.select(row.alias("row")).select("row.*")), codebooks, quantizer.scale)
+    return Compressed(materialize(_coded(stored, codebooks, pivots)), codebooks, quantizer.scale)
+
+
+def apply_codebooks(vectors: DataFrame, codebooks: np.ndarray, scale: int = Quantizer.scale) -> Compressed:
+    """Code ``vectors`` with codebooks that were fitted before, so that their codes can join the earlier ones.
+
+    It is one pass, in which nothing is shuffled or stored. Rows are treated as in :func:`compress_vectors`, except that
+    the codebooks decide which length a vector must have. Codebooks without entries give no rows.
+    """
+    n_parts, _, width = codebooks.shape
+    quantizer = Quantizer(n_parts, scale=scale)
+    pivots = [choose_pivots(entries, quantizer.n_pivots) for entries in codebooks if len(entries)]
+    whole = _as_integers(vectors, quantizer, n_parts * width)
+    return Compressed(_coded(_measured(whole, pivots), codebooks, pivots), codebooks, scale)
 
 
 def with_label_errors(codes: DataFrame) -> DataFrame:
@@ -103,16 +106,32 @@ def with_label_errors(codes: DataFrame) -> DataFrame:
     return joined.where("row.label <=> label").select(row).select("row.*")
 
 
-def _as_integers(vectors: DataFrame, quantizer: Quantizer) -> DataFrame:
-    """The vectors that can be coded, each as an integer ``point``."""
+def _as_integers(vectors: DataFrame, quantizer: Quantizer, length: int | None = None) -> DataFrame:
+    """The vectors of this or the usual ``length`` that can be coded: an integer ``point`` and the ``others``."""
+    vectors = vectors.select("vec_id", "embedding", F.struct(vectors.drop("embedding")["*"]).alias("others"))
     # No entry is longer than the longest vector, so an error is at most 2 (n_parts + 1) times a squared length.
     longest = 2.0**61 / (quantizer.n_parts + 1)
     squared_length = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({quantizer.scale}D * x) + 1, 2))"
     usable = vectors.where(f"{squared_length} <= {longest}D AND size(embedding) % {quantizer.n_parts} = 0")
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
-    usual = lengths.orderBy(F.desc("count"), "length").first()
+    sized = usable.withColumn("length", F.size("embedding")).where("length > 0")
+    if length is None and (usual := sized.groupBy("length").count().orderBy(F.desc("count"), "length").first()):
+        length = usual.length
     point = F.expr(f"transform(embedding, x -> int(floor({quantizer.scale}D * x)))")
-    return usable.where(F.size("embedding") == F.lit(usual and usual.length)).withColumn("point", point)
+    return sized.where(F.col("length") == F.lit(length)).withColumn("point", point)
+
+
+def _measured(whole: DataFrame, pivots: list[np.ndarray]) -> DataFrame:
+    def measure(points: pa.Array) -> pa.Array:
+        return _lists(np.stack(list(map(pivot_distances, _parts(points, len(pivots)), pivots)), axis=1))
+
+    return whole.select("others", "point", F.arrow_udf(measure, "array<float>")("point").alias("to_pivots"))
+
+
+def _coded(measured: DataFrame, codebooks: np.ndarray, pivots: list[np.ndarray]) -> DataFrame:
+    coded, row = measured.select("others", _encoded(codebooks, pivots).alias("found")), F.col("others")
+    for name in ("code", "error", "n_evaluated"):
+        row = row.withField(name, F.col("found")[name])
+    return coded.select(row.alias("row")).select("row.*")
 
 
 def _parts(lists: pa.Array, n_parts: int) -> np.ndarray:
