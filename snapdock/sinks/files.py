@@ -25,6 +25,7 @@ from snapdock.operators.payloads import BODY_ID, SEGMENT, Measure, convert_colum
 from snapdock.operators.segments import measure_reads
 from snapdock.sources.conform import arrow_type, count_nulls, payload_type
 from snapdock.sources.ipc import SOUND, Payload
+from snapdock.sources.ipc_index import Segment
 from snapdock.sources.render import fit
 from snapdock.storage import Folder, open_file, unique_name
 
@@ -112,11 +113,11 @@ def with_file_figures(files: DataFrame) -> DataFrame:
 
 
 def _places(landing: Folder, rows: pa.RecordBatch) -> tuple[Folder, list[str]]:
-    """Where the payloads of ``rows`` go. A segment comes alone, and is named after the byte at which it ends."""
+    """Where the payloads of ``rows`` go. A segment comes alone, and goes by its own name."""
     if SEGMENT not in rows.schema.names:
         return (landing / unique_name()).make(), [f"{row}.parquet" for row in range(len(rows))]
     (own,) = rows.select([BODY_ID, SEGMENT]).to_pylist()
-    return (landing / f"body-{own[BODY_ID]}").make(), [f"{own[SEGMENT]['ranges'][-1][1]:016d}.parquet"]
+    return (landing / f"body-{own[BODY_ID]}").make(), [f"{Segment.from_row(own[SEGMENT]).name}.parquet"]
 
 
 def _own_columns(payload: Payload) -> list[dict]:

@@ -34,6 +34,13 @@ class Segment(NamedTuple):
     def from_row(cls, row: dict) -> Segment:
         return cls(**row | {"batch_slice": row["batch_slice"] and BatchSlice(*row["batch_slice"])})
 
+    @property
+    def name(self) -> str:
+        """What tells it from the stream's other segments: its last byte, or its batch and its first row there."""
+        if self.batch_slice:
+            return f"{self.batch_slice.position:016d}_{self.batch_slice.first:012d}"
+        return f"{self.ranges[-1][1]:016d}"
+
     @property
     def continues_batch(self) -> bool:
         """Whether an earlier segment has begun this one's batch."""
