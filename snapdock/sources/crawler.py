@@ -14,7 +14,6 @@ import itertools
 import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
-from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -30,7 +29,7 @@ from snapdock.sinks.warehouse import Warehouse
 from snapdock.sources.connection import MAX_REQUESTS_PER_HOST, Connection, SourceError, has_required_options, host_name
 from snapdock.sources.ipc import END_MARKER
 from snapdock.sources.transport import Service, SessionFactory
-from snapdock.storage import Folder, unique_name
+from snapdock.storage import Folder, open_file, unique_name
 
 _RESPONSES = pa.schema(
     [
@@ -72,12 +71,30 @@ def _receive(response: requests.Response, files: Folder, ending: bytes) -> dict[
     return answer | {BODY_LOCATION: (files / name).location}
 
 
+def _breaks_off(answer: dict[str, Any]) -> bool:
+    """Whether the body begins like an Arrow stream and does not end like one."""
+    with open_file(answer[BODY_LOCATION]) if BODY_LOCATION in answer else pa.BufferReader(answer["body"]) as body:
+        ending = body.read_at(len(END_MARKER), max(body.size() - len(END_MARKER), 0))
+        return body.read_at(4, 0) == END_MARKER[:4] and ending != END_MARKER
+
+
 def _ask(service: Service, endpoint: str, table: str | None, files: Folder) -> dict[str, Any]:
-    """The status and body of the response, or no status and the reason why there is none."""
+    """The status and body of the response, or no status and the reason why there is none.
+
+    A service that fails in mid-read has already sent its status, and may close the response in good order. So a payload
+    that breaks off is asked for again like one whose connection was lost. The last attempt's is kept as it came.
+    """
     # A service that is excused from sending end markers gets them added. A second one after its own does no harm.
     ending = END_MARKER if endpoint == "read" and not service.connection.require_end_marker else b""
+
+    def receive(response: requests.Response) -> dict[str, Any]:
+        answer = _receive(response, files, ending)
+        if service.n_attempts < service.connection.max_attempts and response.ok and _breaks_off(answer):
+            raise requests.ConnectionError("the payload breaks off")
+        return answer
+
     try:
-        with service.request(endpoint, table, partial(_receive, files=files, ending=ending)) as answer:
+        with service.request(endpoint, table, receive) as answer:
             if answer["http_status"] >= 400:
                 answer["body"] = service.connection.hide_token(answer["body"].decode(errors="replace")).encode()
             return answer

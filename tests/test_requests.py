@@ -75,6 +75,21 @@ def test_a_table_lands_in_spite_of_one_failure_at_each_step(spark, service, ware
     assert_same_rows(attempts, [("schema", 2), ("metadata", 1), ("read", 2)])
 
 
+def test_a_payload_that_breaks_off_in_good_order_is_asked_for_again(spark, service, warehouse, data_dir, monkeypatch):
+    monkeypatch.setattr(crawler, "INLINE_BODY_BYTES", 1000)
+    bodies = {"small": arrow_stream({"Id": [1]}), "large": PAYLOAD, "empty": b"", "always": PAYLOAD[:-8]}
+    service.serve_listing(*bodies)
+    for name, body in bodies.items():
+        service.serve_table(name, [("Id", "long")], body)
+    for name in ("small", "large"):
+        service.fail_first(f"tables/{name}/read", 200, bodies[name][:-8])
+    options = {"max_attempts": 3, "retry_backoff": 0}
+    report = groups.ingest_group_live(spark, data_dir, warehouse, service.session, options=options)
+    assert_same_rows(report.select("table_name", "n_rows"), list(zip(bodies, [1, 400, 0, None])))
+    attempts = warehouse.table("crawled_tables").read().where("endpoint = 'read'").select("table_name", "n_attempts")
+    assert_same_rows(attempts, list(zip(bodies, [2, 2, 1, 3])))
+
+
 def test_a_service_may_be_excused_from_end_markers(spark, service, warehouse, data_dir, monkeypatch):
     monkeypatch.setattr(crawler, "INLINE_BODY_BYTES", 1000)
     small = arrow_stream({"Id": [1]})
