@@ -28,6 +28,7 @@ from snapdock.sources.datasource import (
     table_schema,
 )
 from snapdock.sources.projection import query_group
+from snapdock.sources.ranges import range_scan
 from snapdock.streaming.source import follow_source, refresh_from_source
 from snapdock.version import __version__
 
@@ -58,6 +59,7 @@ __all__ = [
     "ingest_source",
     "land_snapshot",
     "query_group",
+    "range_scan",
     "refresh_from_source",
     "register",
     "snapshot_scan",

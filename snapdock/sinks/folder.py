@@ -8,12 +8,15 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdock.functions.documents import DEFAULT_INGESTION_TYPE
-from snapdock.functions.types import type_name
+from snapdock.functions.sql import quoted
+from snapdock.functions.types import declare, spark_type, type_name
 from snapdock.operators.batches import map_batches
-from snapdock.sources.transport import FINISHED_MARKER, generations, table_folder
+from snapdock.sources.transport import FINISHED_MARKER, PART_BOUNDS, generations, table_folder
 from snapdock.storage import Folder, resolve, unique_name
 
 DEFAULT_PART_BYTES = 128 << 20
@@ -55,13 +58,18 @@ class GroupPublisher:
         primary_keys: Sequence[str] = (),
         required: Sequence[str] = (),
         types: Mapping[str, str] | None = None,
+        cluster_by: str | None = None,
     ) -> int:
         """Add ``rows`` as the table's newest snapshot and return its generation. ``types`` overrides declared types.
 
         The generation has its own schema and key, and nothing of it shows before its marker is written, which comes
         last. Earlier generations are never touched.
+
+        With ``cluster_by``, the rows are sorted by that column, so that a ``range_scan`` of it opens only a few parts.
         """
         declared = {field.name: type_name(field.dataType) for field in rows.schema} | dict(types or {})
+        if cluster_by is not None:
+            rows = _clustered(rows, cluster_by, declared[cluster_by])
         columns = [{"name": name, "type": declared[name], "nullable": name not in required} for name in declared]
         properties = dict(
             primary_keys=list(primary_keys), ingestion_type=DEFAULT_INGESTION_TYPE, supports_deletes=False
@@ -73,11 +81,22 @@ class GroupPublisher:
             generation += 1
         folder = parent / str(generation)
         folder.write_json("metadata.json", {"table": table, **properties})
-        parts = _write_parts(rows, folder, self._part_bytes, self._compression, self._batch_bytes)
-        folder.write_json(FINISHED_MARKER, {"parts": parts, "published_at": datetime.now(UTC).isoformat()})
+        parts = _write_parts(rows, folder, self._part_bytes, self._compression, self._batch_bytes, cluster_by)
+        if cluster_by is not None:
+            _write_bounds(parts, folder)
+        marker = {"parts": dict(zip(parts["name"].to_pylist(), parts["size"].to_pylist())), "clustered_by": cluster_by}
+        folder.write_json(FINISHED_MARKER, marker | {"published_at": datetime.now(UTC).isoformat()})
         return generation
 
 
+def _clustered(rows: DataFrame, column: str, declared_type: str) -> DataFrame:
+    """The rows in the order of ``column``. Their hash breaks ties, so a hot value is shared among many tasks."""
+    if spark_type(declare(column, declared_type)) != rows.schema[column].dataType:
+        raise ValueError(f"column {column!r} is read back as another type, whose order may differ")
+    tie_breaker = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
+    return rows.repartitionByRange(quoted(column), tie_breaker).sortWithinPartitions(quoted(column))
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     batches = iter(batches)
     for first in batches:
@@ -89,22 +108,47 @@ def _gathered(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[p
 
 
 def _write_parts(
-    rows: DataFrame, folder: Folder, part_bytes: int, compression: str | None, batch_bytes: int
-) -> dict[str, int]:
-    """Write Arrow stream files from every task. Only the files of the attempts that Spark accepted are returned."""
+    rows: DataFrame, folder: Folder, part_bytes: int, compression: str | None, batch_bytes: int, sorted_by: str | None
+) -> pa.Table:
+    """Write Arrow stream files from every task. Only the files of the attempts that Spark accepted are returned.
+
+    Each has its ``name`` and ``size``, and with ``sorted_by`` the ``low`` and ``high`` of that column, nulls aside.
+    """
+    schema = "name string, size bigint"
+    if sorted_by is not None:
+        schema += ", low {0}, high {0}".format(rows.schema[sorted_by].dataType.simpleString())
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = _gathered(batches, batch_bytes)
         options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
         for first in batches:
-            name = f"part-{unique_name()}.arrows"
+            name, ends = f"part-{unique_name()}.arrows", []
             with folder.create(name) as file:
                 with pa.ipc.new_stream(file, first.schema, options=options) as writer:
                     for batch in chain([first], batches):
                         writer.write_batch(batch)
+                        if sorted_by is not None:
+                            ends.append(_ends(batch[sorted_by]))
                         if file.tell() >= part_bytes:
                             break
                 size = file.tell()
-            yield pa.record_batch({"name": [name], "size": [size]})
+            part = {"name": [name], "size": [size]}
+            if ends:
+                bounds = _ends(pa.concat_arrays(ends))
+                part |= {"low": bounds[:1], "high": bounds[1:]}
+            yield pa.record_batch(part)
+
+    return map_batches(rows, write, schema).toArrow()
+
+
+def _write_bounds(parts: pa.Table, folder: Folder) -> None:
+    """Arrow's statistics leave out NaN, which Spark takes for the greatest value, so a filter must not rely on them."""
+    numbered = parts.append_column("ordinal", pa.array(range(len(parts)), pa.int64()))
+    with folder.create(PART_BOUNDS) as file:
+        pq.write_table(numbered, file, write_statistics=False)
+
 
-    return dict(map_batches(rows, write, "name string, size bigint").collect())
+def _ends(values: pa.Array) -> pa.Array:
+    """The first and the last value that is not null, or two nulls."""
+    filled = values.drop_null()
+    return filled.take([0, len(filled) - 1]) if len(filled) else pa.nulls(2, values.type)

@@ -53,6 +53,9 @@ CATALOG_SCHEMAS = {
 # The options in which a source notes, for its readers, which schema it took and from which generation.
 _FINGERPRINT, _FIRST_GENERATION = "schema_fingerprint", "first_generation"
 
+# The option that narrows a scan to a run of a generation's parts in their listed order, as JSON: [first, stop].
+PART_RANGE = "part_range"
+
 _session_factories: weakref.WeakKeyDictionary[SparkSession, SessionFactory | None] = weakref.WeakKeyDictionary()
 
 
@@ -78,6 +81,7 @@ class _TableScan:
         self.columns = declare_all(schema[:-1] if self.tagged else schema)
         self.selected, self.fingerprint = _names(options, "select"), options.get(_FINGERPRINT)
         self.first_generation = options.get(_FIRST_GENERATION)
+        self.part_range = slice(*json.loads(options.get(PART_RANGE, "[null]")))
 
     def fingerprint_at(self, generation: int) -> str:
         group = self.group.at(generation)
@@ -89,7 +93,7 @@ class _TableScan:
 
     def split(self, generation: int) -> list[_Parts]:
         """Small parts share a task, and a part of more than twice a task's share is cut into segments."""
-        sizes = self.group.parts(self.table, generation)
+        sizes = dict(list(self.group.parts(self.table, generation).items())[self.part_range])
         limit = min(MAX_PARTITION_BYTES, max(MIN_PARTITION_BYTES, sum(sizes.values()) // self.parallelism))
         shared, cut, filled = [], [], 0
         for name, size in sorted(sizes.items()):

@@ -126,6 +126,13 @@ class TableGroup:
         with self._transport() as transport:
             return transport.parts(table, generation)
 
+    def part_bounds(self, table: str, column: str) -> str | None:
+        """The file with each part's ``ordinal``, ``low`` and ``high``, if the snapshot is clustered by ``column``."""
+        if not self.connection.is_folder:
+            return None
+        with self._transport() as transport:
+            return transport.part_bounds(table, self.generation(table), column)
+
     def segments(self, table: str, generation: int, part: str, segment_bytes: int) -> list[Segment]:
         """A file of a folder in ranges that different tasks can read."""
         with self._transport() as transport, transport.open(table, generation, part) as file:

@@ -10,7 +10,7 @@ A folder holds each snapshot as a numbered generation of the same documents and
     tables/<name>/<generation>/_SUCCESS
 
 The marker makes a generation's documents and rows count, all at once. A generation without documents of its own has
-those in ``tables/<name>``.
+those in ``tables/<name>``. One that is clustered by a column has each part's range of it in ``bounds.parquet``.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ from snapdock.version import __version__
 
 FINISHED_MARKER = "_SUCCESS"
 PART_PATTERN = "part-*.arrows"
+PART_BOUNDS = "bounds.parquet"
 
 SessionFactory = Callable[[], requests.Session]
 
@@ -197,6 +198,11 @@ class SnapshotFolder:
                 raise SourceError(f"part {name} of table {table!r} is missing, cut off or changed")
         return listed
 
+    def part_bounds(self, table: str, generation: int, column: str) -> str | None:
+        folder = self._finished(table, generation)
+        is_clustered = json.loads(folder.read_bytes(FINISHED_MARKER) or "{}").get("clustered_by") == column
+        return (folder / PART_BOUNDS).location if is_clustered else None
+
     def open(self, table: str, generation: int, part: str) -> pa.NativeFile:
         return (table_folder(self._root, table) / str(generation)).open(part)
 
