@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from snapdock.llm.texts import NOT_ALPHANUMERIC, Words, as_numbers, bounds_of, owners, shards
+from snapdock.storage import materialize
 
 MAX_WORDS = 100_000
 MAX_WORD_LENGTH = 20
@@ -102,8 +103,7 @@ def train_segmenter(docs: DataFrame, extra_words: Sequence[str] = (), max_words:
     ``extra_words`` share a tenth of the probability, so that words which the corpus lacks can still be found.
     """
     counts = docs.selectExpr("string(text) AS text").mapInArrow(_count_words, "word string, n long")
-    totals = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = totals.orderBy(F.desc("n"), "word").limit(max_words).toArrow().to_pydict()
+    frequent = _most_frequent(counts.groupBy("word").agg(F.sum("n").alias("n")), max_words).to_pydict()
     total, extra = sum(frequent["n"]), set(extra_words)
     shares = {word: (1 - _EXTRA_WORDS_SHARE) * n / total for word, n in zip(frequent["word"], frequent["n"])}
     shares |= {word: shares.get(word, 0) + _EXTRA_WORDS_SHARE / len(extra) for word in extra}
@@ -126,7 +126,7 @@ def train_url_model(
     distinct = names.groupBy("name").agg(F.expr("count_if(blocked) AS b"), F.expr("count_if(NOT blocked) AS a"))
     words = distinct.withColumn("word", F.explode(F.arrow_udf(tokens, "array<string>").asNondeterministic()("name")))
     counts = words.groupBy("word").agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
-    found = counts.where("a + b > 0").orderBy(F.expr("-(a + b)"), "word").limit(max_words).toArrow()
+    found = _most_frequent(counts.withColumn("n", F.expr("a + b")).where("n > 0"), max_words)
     blocked, allowed = (found[label].to_numpy() + _SMOOTHING for label in ("b", "a"))
     evidence = np.log(blocked / blocked.sum()) - np.log(allowed / allowed.sum())
     prior = math.log(blocked_share / (1 - blocked_share))
@@ -165,6 +165,17 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     return scored.select(row.alias("row")).select("row.*")
 
 
+def _most_frequent(counts: DataFrame, max_words: int) -> pa.Table:
+    """The ``max_words`` rows with the highest ``n``, and of equals the first by ``word``.
+
+    How often each count occurs shows the least that can get in. Without it, every partition would send ``max_words``.
+    """
+    stored = materialize(counts)
+    levels = stored.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toArrow()
+    least = int(levels["n"].to_numpy()[levels["count"].to_numpy().cumsum() >= max_words].max(initial=0))
+    return stored.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+
+
 def _with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each page as ``row``, with its ``host``, ``path`` and best ``rule``. Hosts are looked up once per depth."""
     by_depth = defaultdict(lambda: defaultdict(list))

@@ -125,3 +125,9 @@ def test_a_block_list_is_extended_to_held_out_hosts_by_plain_naive_bayes(spark):
         seen = [token for token in tokens(url) if token in known]
         likely = [math.prod((own[token] + 1) / (own.total() + len(known)) for token in seen) for own in counts]
         assert row["block_probability"] == pytest.approx(likely[1] / (likely[1] + 2 * likely[0]))
+
+
+@pytest.mark.parametrize("max_words, expected", [(1, "d"), (2, "d b"), (3, "d b c"), (9, "d b c a")])
+def test_the_vocabulary_is_the_most_frequent_words_and_of_equals_the_first(spark, max_words, expected):
+    segmenter = train_segmenter(documents(spark, ["d c b a", "d c b", "d"]), max_words=max_words)
+    assert list(segmenter.costs) == expected.split()
