@@ -52,7 +52,7 @@ _MAX_PENDING_BYTES = 32 << 20
 INLINE_BODY_BYTES = 16 << 20
 
 
-def _receive(response: requests.Response, files: Folder, ending: bytes) -> dict[str, Any]:
+def _receive(response: requests.Response, files: Folder, name: str, ending: bytes) -> dict[str, Any]:
     """The status, and the body or where it was put. ``ending`` is added to an answered body that is not empty."""
     head, pieces = bytearray(), response.iter_content(min(1 << 20, INLINE_BODY_BYTES))
     for piece in pieces:
@@ -64,7 +64,6 @@ def _receive(response: requests.Response, files: Folder, ending: bytes) -> dict[
         return answer | {"body": bytes(head)}
     if len(head) <= INLINE_BODY_BYTES:
         return answer | {"body": bytes(head + ending)}
-    name = f"{unique_name()}.body"
     with files.make().create(name) as file:
         for piece in itertools.chain([head], pieces, [ending]):
             file.write(piece)
@@ -86,9 +85,11 @@ def _ask(service: Service, endpoint: str, table: str | None, files: Folder) -> d
     """
     # A service that is excused from sending end markers gets them added. A second one after its own does no harm.
     ending = END_MARKER if endpoint == "read" and not service.connection.require_end_marker else b""
+    # Each attempt writes over the file of the one before.
+    name = f"{unique_name()}.body"
 
     def receive(response: requests.Response) -> dict[str, Any]:
-        answer = _receive(response, files, ending)
+        answer = _receive(response, files, name, ending)
         if service.n_attempts < service.connection.max_attempts and response.ok and _breaks_off(answer):
             raise requests.ConnectionError("the payload breaks off")
         return answer

@@ -3,6 +3,7 @@
 import time
 from email.utils import formatdate
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 
@@ -88,6 +89,7 @@ def test_a_payload_that_breaks_off_in_good_order_is_asked_for_again(spark, servi
     assert_same_rows(report.select("table_name", "n_rows"), list(zip(bodies, [1, 400, 0, None])))
     attempts = warehouse.table("crawled_tables").read().where("endpoint = 'read'").select("table_name", "n_attempts")
     assert_same_rows(attempts, list(zip(bodies, [2, 2, 1, 3])))
+    assert len(list(Path(warehouse.folder.path).glob("crawled_bodies/*/*"))) == 2
 
 
 def test_a_service_may_be_excused_from_end_markers(spark, service, warehouse, data_dir, monkeypatch):
