@@ -23,13 +23,13 @@ from snapdock.llm.licences import scan_licences
 from snapdock.llm.line_dedup import dedup_lines
 from snapdock.llm.packing import cut_into_pieces, pack
 from snapdock.llm.simhash import near_duplicates
-from snapdock.llm.texts import limit_batch_bytes
 from snapdock.llm.token_store import read_token_store, write_token_store
 from snapdock.llm.tokens import TOKEN, tokenizer_path
 from snapdock.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from snapdock.llm.url_filter import Rule, judge_urls, train_segmenter, train_url_model
 from snapdock.llm.url_topics import starter_examples, starter_words
 from snapdock.llm.vector_codes import compress_vectors, with_label_errors
+from snapdock.session import limit_batch_bytes
 from snapdock.sources.tables import spread
 from snapdock.storage import scratch_folder
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from snapdock.session import limit_batch_bytes
+
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -17,7 +19,8 @@ def by_position(rows: DataFrame) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
-    """``mapInArrow``, which on its own fails on a name such as ``Rate.Value``."""
+    """``mapInArrow`` over batches of bounded size. On its own it fails on a name such as ``Rate.Value``."""
+    limit_batch_bytes(rows.sparkSession)
     names = rows.columns
     if all(name.isidentifier() for name in names) and len({name.lower() for name in names}) == len(names):
         return rows.mapInArrow(function, schema)

@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
@@ -24,7 +26,7 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.hadoop.parquet.page.size.row.check.min": "8",
     # Python holds each batch that it is handed several times over.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    _BATCH_BYTES_SETTING: str(8 << 20),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -38,3 +40,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def require_settings(spark: SparkSession) -> None:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session hand Python at most 8 MB at a time. Its default of 64 MB is held several times over per task."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SETTINGS[_BATCH_BYTES_SETTING])

@@ -21,6 +21,9 @@ DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
 # A corrupt stream can announce a message of any length, so no more than this is asked for at once.
 _READ_SIZE = 1 << 24
 
+# What Arrow's objects take for one column of a schema or of a batch. In a tiny payload they outweigh the values.
+_COLUMN_OVERHEAD_BYTES = 512
+
 # The digits that a decimal of each width can hold, and the types for which pyarrow has no arrays.
 _MAX_DIGITS = {32: 9, 64: 18, 128: 38, 256: 76}
 _UNREADABLE_TYPES = ("month_interval", "day_time_interval")
@@ -155,6 +158,15 @@ class Payload:
         """The Arrow type of each of ``names``."""
         return [arrow for _, arrow in self._layout.values()]
 
+    @property
+    def held_bytes(self) -> int:
+        """About how much memory the decoded batches keep: the body, what it unpacked to, and Arrow's objects."""
+        if not self._batches:
+            return 0
+        n_columns = self._batches[0].num_columns * (len(self._batches) + 1)
+        unpacked = sum(batch.get_total_buffer_size() for batch in self._batches)
+        return max(self.n_bytes, unpacked) + n_columns * _COLUMN_OVERHEAD_BYTES
+
     def pieces(self, max_values: int) -> Iterator[Payload]:
         """The rows in order, as one or more payloads in memory that hold about ``max_values`` values at most."""
         max_rows = max(1, max_values // max(1, len(self.names)))
