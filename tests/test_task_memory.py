@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from snapdock.operators import payloads
 from snapdock.operators.batches import map_batches
-from tests.helpers import arrow_stream
+from snapdock.plans.ingestion.groups import resume_worklist
+from snapdock.storage import unique_name
+from tests.helpers import arrow_stream, assert_same_rows
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -40,3 +42,19 @@ def test_a_session_gets_small_batches_unless_it_chose_their_size(spark, settings
     sizes = map_batches(megabytes, lambda batches: (pa.record_batch({"n": [len(b)]}) for b in batches), "n bigint")
     total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
     assert total == 40 and most_rows - 2 <= largest <= most_rows
+
+
+def test_a_worklist_verifies_a_long_log_a_few_payloads_at_a_time(spark, recorder, tmp_path, monkeypatch):
+    (seen := tmp_path / "seen").mkdir()
+
+    def counted(batches, column, decode=payloads.decoded_batches):
+        for rows, decoded in decode(batches, column):
+            (seen / unique_name()).write_text(str(len(decoded)))
+            yield rows, decoded
+
+    monkeypatch.setattr(payloads, "decoded_batches", counted)
+    body = wide_body(1)
+    log = recorder.run(0, {f"T{n}": body for n in range(1200)} | {"Cut": body[:-8]})
+    assert_same_rows(resume_worklist(spark, log), [(1, "Cut", 1, "failed", None)])
+    portions = [int(file.read_text()) for file in seen.iterdir()]
+    assert sum(portions) == 1201 and max(portions) <= 150
