@@ -100,11 +100,22 @@ def _clustered(rows: DataFrame, column: str, declared_type: str) -> DataFrame:
 def _gathered(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     batches = iter(batches)
     for first in batches:
-        held, n_bytes = [first], first.nbytes
-        while n_bytes < batch_bytes and (batch := next(batches, None)) is not None:
-            held.append(batch)
-            n_bytes += batch.nbytes
-        yield pa.concat_batches(held) if len(held) > 1 else first
+        yield first if first.nbytes >= batch_bytes else _filled_up(first, batches, batch_bytes)
+
+
+def _filled_up(first: pa.RecordBatch, later: Iterator[pa.RecordBatch], batch_bytes: int) -> pa.RecordBatch:
+    """``first`` and ``later`` batches as one of at least ``batch_bytes``, with only one column held twice at a time."""
+    columns, n_bytes = [[] for _ in first.schema], 0
+    for batch in chain([first], later):
+        # The columns of an incoming batch share one allocation. Copies can be freed one by one.
+        for chunks, values in zip(columns, batch.columns):
+            chunks.append(pa.concat_arrays([values]))
+        if (n_bytes := n_bytes + batch.nbytes) >= batch_bytes:
+            break
+    for position in range(len(columns)):
+        columns[position] = pa.concat_arrays(columns[position])
+        pa.default_memory_pool().release_unused()
+    return pa.record_batch(columns, schema=first.schema)
 
 
 def _write_parts(
@@ -121,16 +132,17 @@ def _write_parts(
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = _gathered(batches, batch_bytes)
         options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
-        for first in batches:
+        for batch in batches:
             name, ends = f"part-{unique_name()}.arrows", []
             with folder.create(name) as file:
-                with pa.ipc.new_stream(file, first.schema, options=options) as writer:
-                    for batch in chain([first], batches):
+                with pa.ipc.new_stream(file, batch.schema, options=options) as writer:
+                    while batch is not None:
                         writer.write_batch(batch)
                         if sorted_by is not None:
                             ends.append(_ends(batch[sorted_by]))
-                        if file.tell() >= part_bytes:
-                            break
+                        # A written batch is let go before the next one is gathered.
+                        del batch
+                        batch = next(batches, None) if file.tell() < part_bytes else None
                 size = file.tell()
             part = {"name": [name], "size": [size]}
             if ends:

@@ -13,10 +13,10 @@ import pyarrow as pa
 
 from snapdock.sources.ipc import END_MARKER
 from snapdock.sources.ipc_messages import RECORD_BATCH, Message, messages
-from snapdock.sources.ipc_slicing import BatchSlice, read_slice, slices
+from snapdock.sources.ipc_slicing import BatchSlice, divided, portions, read_slice, read_slices, slices
 
-# Takes a range of whole messages, and gives the ranges within it, in order, that need not be read.
-Gaps = Callable[[int, int], Iterable[tuple[int, int]]]
+# Takes a message, and gives the ranges within it, in order, that need not be read.
+Gaps = Callable[[Message], Iterable[tuple[int, int]]]
 
 
 class Segment(NamedTuple):
@@ -50,13 +50,19 @@ class Segment(NamedTuple):
 class SegmentFile:
     """One segment of an open file, to be read like a stream of its own.
 
-    Its ``gaps`` read as zeros, at no cost, and a slice of a batch has values only in the ``wanted`` columns.
+    Its ``gaps`` read as zeros, at no cost, and a slice of a batch has values only in the ``wanted`` columns. With
+    ``portion_bytes``, a large batch that can be sliced comes as several of about that size.
     """
 
     def __init__(
-        self, file: pa.NativeFile, segment: Segment, gaps: Gaps | None = None, wanted: Collection[str] | None = None
+        self,
+        file: pa.NativeFile,
+        segment: Segment,
+        gaps: Gaps | None = None,
+        wanted: Collection[str] | None = None,
+        portion_bytes: int | None = None,
     ):
-        self._segment, self._later = segment, self._parts(file, segment, gaps, wanted)
+        self._segment, self._later = segment, _parts(file, segment, gaps, wanted, portion_bytes)
         self._part = next(self._later)
 
     def size(self) -> int:
@@ -69,21 +75,29 @@ class SegmentFile:
             self._part = next(self._later, None)
         return b""
 
-    @staticmethod
-    def _parts(
-        file: pa.NativeFile, segment: Segment, gaps: Gaps | None, wanted: Collection[str] | None
-    ) -> Iterator[pa.NativeFile]:
-        for start, stop in segment.ranges:
-            position = start
-            for gap_start, gap_stop in gaps(start, stop) if gaps else ():
-                yield file.get_stream(position, gap_start - position)
-                yield pa.BufferReader(bytes(gap_stop - gap_start))
-                position = gap_stop
-            yield file.get_stream(position, stop - position)
-        if segment.batch_slice:
-            yield pa.BufferReader(read_slice(file, segment.batch_slice, wanted))
-        if not segment.is_last:
-            yield pa.BufferReader(END_MARKER)
+
+def _parts(
+    file: pa.NativeFile, segment: Segment, gaps: Gaps | None, wanted: Collection[str] | None, portion_bytes: int | None
+) -> Iterator[pa.NativeFile]:
+    for start, stop in segment.ranges:
+        position, may_hold_large = start, portion_bytes and stop - start > 2 * portion_bytes
+        for message in messages(file, start, stop) if gaps or may_hold_large else ():
+            if may_hold_large and (runs := portions(file, message, portion_bytes)):
+                yield file.get_stream(position, message.start - position)
+                yield from map(pa.BufferReader, read_slices(file, message, runs, wanted))
+                position = message.stop
+            elif gaps:
+                for gap_start, gap_stop in gaps(message):
+                    yield file.get_stream(position, gap_start - position)
+                    yield pa.BufferReader(bytes(gap_stop - gap_start))
+                    position = gap_stop
+        yield file.get_stream(position, stop - position)
+    if rows := segment.batch_slice:
+        batch = next(messages(file, rows.position))
+        runs = divided(rows, portions(file, batch, portion_bytes) if portion_bytes else ())
+        yield from map(pa.BufferReader, read_slices(file, batch, runs, wanted))
+    if not segment.is_last:
+        yield pa.BufferReader(END_MARKER)
 
 
 def whole_file(file: pa.NativeFile) -> Segment:

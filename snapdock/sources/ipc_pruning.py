@@ -13,18 +13,22 @@ import pyarrow as pa
 
 from snapdock.sources.ipc import DECODING_ERRORS, ArrowStream, wanted_positions
 from snapdock.sources.ipc_index import Gaps, Segment, SegmentFile, whole_file
-from snapdock.sources.ipc_messages import RECORD_BATCH, Message, messages, schema_of
+from snapdock.sources.ipc_messages import RECORD_BATCH, Message, schema_of
 
 # Reading through a shorter gap is cheaper than asking the storage once more.
 MIN_GAP_BYTES = 1 << 16
 
+# A batch is held several times over on its way to Spark, so a large one is read in portions of about this size.
+PORTION_BYTES = 4 << 20
+
 # How many buffers these have depends on the batch, or on the version of the format.
 _UNCOUNTED_TYPES = (pa.types.is_union, pa.types.is_run_end_encoded, pa.types.is_string_view, pa.types.is_binary_view)
 
 
 def pruned_stream(file: pa.NativeFile, wanted: Collection[str], segment: Segment | None = None) -> ArrowStream:
     """The ``wanted`` columns of a file or of one segment. Whatever cannot be told apart by column is read whole."""
-    return ArrowStream(SegmentFile(file, segment or whole_file(file), _unwanted_bytes(file, wanted), wanted), wanted)
+    gaps = _unwanted_bytes(file, wanted)
+    return ArrowStream(SegmentFile(file, segment or whole_file(file), gaps, wanted, PORTION_BYTES), wanted)
 
 
 def _unwanted_bytes(file: pa.NativeFile, wanted: Collection[str]) -> Gaps | None:
@@ -37,10 +41,9 @@ def _unwanted_bytes(file: pa.NativeFile, wanted: Collection[str]) -> Gaps | None
     except DECODING_ERRORS:
         return None
 
-    def gaps(start: int, stop: int) -> Iterator[tuple[int, int]]:
-        for message in messages(file, start, stop):
-            if message.kind == RECORD_BATCH and len(buffers := message.buffers()) == len(is_needed):
-                yield from _between(message, buffers[is_needed].tolist())
+    def gaps(message: Message) -> Iterator[tuple[int, int]]:
+        if message.kind == RECORD_BATCH and len(buffers := message.buffers()) == len(is_needed):
+            yield from _between(message, buffers[is_needed].tolist())
 
     return gaps
 

@@ -8,7 +8,7 @@ stream's schema and dictionaries, which Arrow then decodes and validates like an
 from __future__ import annotations
 
 import struct
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -47,19 +47,39 @@ def slices(file: pa.NativeFile, batch: Message, slice_bytes: int) -> list[BatchS
     return [BatchSlice(batch.start, first, stop) for first, stop in pairwise(bounds)]
 
 
-def read_slice(file: pa.NativeFile, rows: BatchSlice, wanted: Collection[str] | None = None) -> bytes:
-    """The rows as a record batch message. With ``wanted``, the other columns are not fetched and must not be decoded.
+def portions(file: pa.NativeFile, batch: Message, portion_bytes: int) -> list[BatchSlice]:
+    """The slices in which one task reads a batch. A wide one gets longer slices, so that no request is tiny."""
+    return slices(file, batch, max(portion_bytes, MIN_SLICE_BYTES * len(batch.buffers())))
 
-    Damaged rows come as the batch's header without a body, which no decoder accepts.
+
+def divided(rows: BatchSlice, runs: Iterable[BatchSlice]) -> list[BatchSlice]:
+    """``rows`` cut wherever one of these other runs of their batch begins."""
+    cuts = (run.first for run in runs if rows.first < run.first < rows.stop)
+    return [BatchSlice(rows.position, first, stop) for first, stop in pairwise([rows.first, *cuts, rows.stop])]
+
+
+def read_slices(
+    file: pa.NativeFile, batch: Message, runs: Iterable[BatchSlice], wanted: Collection[str] | None = None
+) -> Iterator[bytes]:
+    """Each run of rows as a record batch message. Damaged rows raise ValueError.
+
+    With ``wanted``, the other columns are not fetched and must not be decoded.
     """
-    batch, schema = next(messages(file, rows.position)), schema_of(file)
-    cutter, decoded = _Cutter(file, batch, recounts_nulls=rows.first == 0), wanted_positions(schema, wanted)
-    try:
+    decoded = wanted_positions(schema := schema_of(file), wanted)
+    for rows in runs:
+        cutter = _Cutter(file, batch, recounts_nulls=rows.first == 0)
         for position, arrow in enumerate(schema.types):
             cutter.take(arrow, *((0, 0) if decoded and position not in decoded else (rows.first, rows.stop)))
+        yield batch.refilled(rows.stop - rows.first, cutter.nodes, cutter.buffers)
+
+
+def read_slice(file: pa.NativeFile, rows: BatchSlice) -> bytes:
+    """The rows as the last batch of a stream. Damaged ones come as a header without a body, which no decoder takes."""
+    batch = next(messages(file, rows.position))
+    try:
+        return next(read_slices(file, batch, [rows]))
     except ValueError:
         return file.read_at(batch.body_start - batch.start, batch.start)
-    return batch.refilled(rows.stop - rows.first, cutter.nodes, cutter.buffers)
 
 
 def _can_slice(file: pa.NativeFile, batch: Message) -> bool:
