@@ -24,6 +24,12 @@ _READ_SIZE = 1 << 24
 # What Arrow's objects take for one column of a schema or of a batch. In a tiny payload they outweigh the values.
 _COLUMN_OVERHEAD_BYTES = 512
 
+# A payload that takes more memory than this is not copied, and its batches are let go once they are verified.
+MAX_KEPT_BYTES = 4 << 20
+
+# The boundary at which Arrow's kernels expect a stream to begin.
+_ALIGNMENT = 8
+
 # The digits that a decimal of each width can hold, and the types for which pyarrow has no arrays.
 _MAX_DIGITS = {32: 9, 64: 18, 128: 38, 256: 76}
 _UNREADABLE_TYPES = ("month_interval", "day_time_interval")
@@ -113,36 +119,46 @@ class Payload:
 
     Only a whole stream has ``names``, and a ``length`` above 0. Of equal names, the last one counts. One that
     ``is_part`` of a larger payload begins at that one's ``first_row``.
+
+    ``held_bytes`` is about how much memory all its batches take: the body, what it unpacks to, and Arrow's objects.
+    If that is much, only the body is kept, and it is decoded again, batch by batch, for its rows.
     """
 
-    first_row, is_part = 0, False
+    first_row, is_part, held_bytes = 0, False, 0
 
-    def __init__(self, body: bytes | None):
+    def __init__(self, body: bytes | pa.Buffer | None):
         self.verdict, self.n_batches, self.n_rows, self.length, self.n_bytes = EMPTY, 0, 0, 0, len(body or b"")
-        self._layout, self._batches = {}, []
+        self._layout, self._batches, self._body = {}, [], None
         try:
             if body:
-                self._decode(body)
+                # The batches of a small body are kept, so they get an aligned copy that holds on to nothing else.
+                self._decode(body if self.n_bytes > MAX_KEPT_BYTES else bytes(body))
         except DECODING_ERRORS:
             self.verdict, self.n_batches, self.n_rows = CORRUPT, None, None
         self.names = list(self._layout)
 
-    def _decode(self, body: bytes) -> None:
+    def _decode(self, body: bytes | pa.Buffer) -> None:
         source = pa.BufferReader(body)
-        reader, batches = pa.ipc.RecordBatchStreamReader(source), []
+        reader, batches, n_unpacked, held_bytes = pa.ipc.RecordBatchStreamReader(source), [], 0, 0
         end_of_batches = source.tell()
-        if (schema := body[:end_of_batches]) not in _layouts:
+        if (schema := bytes(body[:end_of_batches])) not in _layouts:
             if len(_layouts) >= _MAX_LAYOUTS:
                 _layouts.clear()
             _layouts[schema] = _layout(reader.schema)
         for batch in reader:
             batch.validate(full=True)
+            self.n_batches, self.n_rows = self.n_batches + 1, self.n_rows + len(batch)
+            n_unpacked += batch.get_total_buffer_size()
+            n_columns = batch.num_columns * (self.n_batches + 1)
+            held_bytes = max(self.n_bytes, n_unpacked) + n_columns * _COLUMN_OVERHEAD_BYTES
             batches.append(batch)
+            if held_bytes > MAX_KEPT_BYTES:
+                batches.clear()
             end_of_batches = source.tell()
-        self.n_batches, self.n_rows = len(batches), sum(map(len, batches))
         self.verdict = WHOLE if _holds_end_marker(body[end_of_batches : source.tell()]) else UNTERMINATED
         if self.verdict == WHOLE:
             self._layout, self._batches, self.length = _layouts[schema], batches, self.n_rows
+            self.held_bytes, self._body = held_bytes, pa.py_buffer(body) if held_bytes > MAX_KEPT_BYTES else None
 
     def column(self, name: str) -> pa.Array | pa.ChunkedArray:
         """The column as it was sent, or nulls if it was not."""
@@ -151,22 +167,13 @@ class Payload:
         position, arrow = self._layout[name]
         if len(self._batches) == 1:
             return self._batches[0].column(position)
-        return pa.chunked_array([batch.column(position) for batch in self._batches], arrow)
+        return pa.chunked_array([batch.column(position) for batch in self._all_batches()], arrow)
 
     @property
     def types(self) -> list[pa.DataType]:
         """The Arrow type of each of ``names``."""
         return [arrow for _, arrow in self._layout.values()]
 
-    @property
-    def held_bytes(self) -> int:
-        """About how much memory the decoded batches keep: the body, what it unpacked to, and Arrow's objects."""
-        if not self._batches:
-            return 0
-        n_columns = self._batches[0].num_columns * (len(self._batches) + 1)
-        unpacked = sum(batch.get_total_buffer_size() for batch in self._batches)
-        return max(self.n_bytes, unpacked) + n_columns * _COLUMN_OVERHEAD_BYTES
-
     def pieces(self, max_values: int) -> Iterator[Payload]:
         """The rows in order, as one or more payloads in memory that hold about ``max_values`` values at most."""
         max_rows = max(1, max_values // max(1, len(self.names)))
@@ -190,7 +197,13 @@ class Payload:
         return piece
 
     def _all_batches(self) -> Iterator[pa.RecordBatch]:
-        return iter(self._batches)
+        if self._body is None:
+            return iter(self._batches)
+        source = pa.BufferReader(self._body)
+        if self._body.address % _ALIGNMENT:
+            # A buffered stream copies one message at a time, to aligned memory.
+            source = pa.BufferedInputStream(source, 1 << 16)
+        return iter(pa.ipc.RecordBatchStreamReader(source))
 
 
 class StoredPayload(Payload):
@@ -237,7 +250,7 @@ class StoredPayload(Payload):
             yield from ArrowStream(file, wanted)
 
 
-def _holds_end_marker(tail: bytes) -> bool:
+def _holds_end_marker(tail: bytes | pa.Buffer) -> bool:
     """Whether what was read after the last batch is more than dictionaries, which may end in the marker's bytes."""
     if tail == END_MARKER:
         return True
