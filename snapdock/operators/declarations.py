Keep the values of sound rows out of check_primary_key's shuffle

Symptom: check_primary_key shuffled 170 MB to report 13,771 broken keys in a 47 MB table of 2.86 million postings.
Evidence: The first exchange grouped every row by its key and all six values, memo included; it wrote 143 MB and combined almost nothing (2,860,750 rows in, 2,855,117 out).
Fix: Count the keys alone first, then let a Bloom filter of the broken ones (16 MB at most, at any table size) pick the rows whose values are compared exactly; the job now needs spark.checkpoint.dir on a cluster, and the extra pass is wasted if nearly every key is broken.
Effect: at 1 GB of input CPU 358 -> 269 s, shuffle 1.82 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 1248 -> 669 s, shuffle 10.97 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.83 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 350 -> 272 s, shuffle 1.75 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.47 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdock.functions.sql import literal, quoted
+from snapdock.functions.sql import literal, quoted, row_hash
 from snapdock.functions.text import parse_text_sql, render_text_sql, utc_instant_sql
 from snapdock.functions.types import Declarations, declare_all, spark_type
 from snapdock.operators.batches import by_position
+from snapdock.operators.bloom import BloomFilter
+from snapdock.storage import materialize
+
+# The filter of broken keys is broadcast, so it stops growing at the size for so many: 16 MB. Any further keys are still
+# put in, and only make it let more sound rows through.
+KEY_FILTER_CAPACITY = 8_000_000
 
 
 def _by_exact_name(rows: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, T.DataType]]]:
@@ -94,6 +100,17 @@ def check_primary_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str
     return groups.select(*key_columns, problem.alias("problem"), *counts).where("problem IS NOT NULL")
 
 
+def suspect_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key is repeated or holds a null, and a few others. Only keys are shuffled to find them.
+
+    The table is read twice, so it must not be a live scan. Keys are hashed, so they must not be collated text.
+    """
+    key_hash = F.expr(row_hash([quoted(name) for name in keys])).alias("_key_hash")
+    broken = materialize(check_primary_key(stored, keys).select(key_hash))
+    bloom = BloomFilter.of(broken, "_key_hash", min(broken.count(), KEY_FILTER_CAPACITY))
+    return bloom.passing(stored.select("*", key_hash), "_key_hash").drop("_key_hash") if bloom else stored
+
+
 def nulls_in(column_name: Column) -> Column:
     """The nulls of a payload column, from ``payload_columns`` and ``n_rows``: every row if the payload lacks it."""
     sent = F.filter("payload_columns", lambda column: column["name"] == column_name)

@@ -19,9 +19,13 @@ CONTROL_COLUMNS = {
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and repeated posting keys of every snapshot, and whether their rows are copies or differ."""
+    """The null and repeated posting keys of every snapshot, and whether their rows are copies or differ.
+
+    The keys are counted first, so that the values of sound rows need not be shuffled.
+    """
     postings = read_table(spark, data_dir, "posting_snapshots")
-    return declarations.check_primary_key(postings, ["snapshot_id", *POSTING_KEY], POSTING_VALUES)
+    key = ["snapshot_id", *POSTING_KEY]
+    return declarations.check_primary_key(declarations.suspect_rows(postings, key), key, POSTING_VALUES)
 
 
 def orphan_postings(spark: SparkSession, data_dir: str) -> DataFrame:

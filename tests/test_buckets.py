@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from snapdock.operators import bloom, joins
+from snapdock.operators import bloom, declarations, joins
 from snapdock.operators.bloom import BloomFilter
 from snapdock.operators.fetches import with_bodies
 from snapdock.plans.ingestion.source import ingest_source
-from snapdock.plans.snapshots import history
+from snapdock.plans.snapshots import history, reconciliation
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sinks.warehouse import Table, Warehouse
 from snapdock.storage import materialize
@@ -111,3 +111,23 @@ def test_beyond_the_broadcast_limit_unwanted_bodies_still_stay_out_of_the_shuffl
     plan = nodes(chosen._jdf.queryExecution().executedPlan())
     exchanges = [node for node, _ in plan if node.nodeName() == "Exchange"]
     assert 5000 <= max(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) < 5000 + 950
+
+
+def test_the_values_of_postings_with_a_sound_key_stay_out_of_the_shuffle(spark, tmp_path, plain_plans):
+    postings = [dict(row_id=n, snapshot_id=1, document_id=n % 19_900, line_no=1, memo=str(n)) for n in range(20_000)]
+    report = reconciliation.check_primary_key(spark, odd_tables.write(tmp_path, {"posting_snapshots": postings}))
+    assert_same_rows(report.collect(), [(1, n, 1, "duplicate", 2, 2) for n in range(100)])
+    plan = nodes(report._jdf.queryExecution().executedPlan())
+    exchanges = [node for node, _ in plan if node.nodeName() == "Exchange"]
+    assert 200 <= max(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges) < 200 + 198
+
+
+def test_the_filter_of_broken_keys_stops_growing_but_loses_none(spark, monkeypatch, plain_plans):
+    monkeypatch.setattr(declarations, "KEY_FILTER_CAPACITY", 100)
+    for n_broken in (100, 5000):
+        rows = spark.range(10_000 + n_broken).selectExpr("id % 10000 AS `a.key`")
+        suspects = declarations.suspect_rows(rows, ["a.key"])
+        assert_same_rows([row for row in suspects.collect() if row[0] < n_broken], [(n,) for n in range(n_broken)] * 2)
+        plan = nodes(suspects._jdf.queryExecution().executedPlan())
+        sent = [node for node, _ in plan if node.nodeName() == "BroadcastExchange"]
+        assert [node.metrics().apply("numOutputRows").value() for node in sent] == [1]

@@ -116,6 +116,27 @@ def test_a_job_gives_the_result_worked_out_by_hand(spark, worked_dir, job, colum
     assert_same_rows(job(spark, worked_dir).select(*columns.split()), expected)
 
 
+def test_null_and_repeated_keys_are_reported_with_their_variants(spark, tmp_path):
+    sound = [(1, 1, 1, "open", "a"), (2, 1, 1, "open", "a")]
+    broken = [
+        (None, 1, 1, "open", "a"),
+        (1, 2, 1, "open", "a"), (1, 2, 1, "open", "A"), (1, 2, 1, "open", "a "), (1, 2, 1, "open", "a"),
+        (1, 3, 1, None, "a"), (1, 3, 1, "a", None), (1, 3, 1, None, None), (1, 3, 1, None, ""),
+        (1, None, 4, None, None), (1, 4, None, None, None), (1, None, None, None, None), (1, None, None, None, None),
+    ]
+    postings = numbered("snapshot_id document_id line_no stage memo", sound + broken)
+    data_dir = odd_tables.write(tmp_path, {"posting_snapshots": postings[:2]})
+    assert reconciliation.check_primary_key(spark, data_dir).isEmpty()
+    # The second posting comes again in another file, under the same row_id.
+    odd_tables.write(tmp_path, {"posting_snapshots": postings[1:]})
+    expected = [
+        (2, 1, 1, "duplicate", 2, 1), (1, 2, 1, "duplicate", 4, 3), (1, 3, 1, "duplicate", 4, 4),
+        (None, 1, 1, "null_key", 1, 1), (1, None, 4, "null_key", 1, 1), (1, 4, None, "null_key", 1, 1),
+        (1, None, None, "null_key", 2, 1),
+    ]
+    assert_same_rows(reconciliation.check_primary_key(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("n_snapshots", [0, 1, 2, 11, 12, 13, 23])
 def test_every_step_of_a_log_is_compared_once(spark, n_snapshots):
     log = SnapshotLog(spark.range(n_snapshots).selectExpr("id AS snapshot_id", "timestamp_seconds(id) AS taken_at"))
