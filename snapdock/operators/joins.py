Shuffle postings and account rows once in point_in_time_join

Symptom: point_in_time_join shuffled 61 MB to give 419,745 postings their account's name and segment.
Evidence: Four exchanges moved the same facts in turn: 22 MB to group by account and day, 22 MB again for the window, then 11 MB of answers and the postings themselves for the join back; the first two carried each name twice.
Fix: Merge the postings into their account's snapshots in one shuffle of flat rows and answer them in the window, with no join back; frequent accounts are salted into timelines of about 500 rows, and no new table is broadcast.
Effect: at 1 GB of input CPU 275 -> 223 s, shuffle 0.66 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.21 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 674 -> 450 s, shuffle 4.01 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.86 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 272 -> 229 s, shuffle 0.56 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -80,6 +80,12 @@ def hot_keys(rows: DataFrame, key: str, n_partitions: int) -> list[int]:
     return [item for item, count in top if item is not None and count * 2 * n_partitions > total]
 
 
+def frequent_keys(rows: DataFrame, key: str, min_rows: int) -> dict[int, int]:
+    """The most frequent values of an integer column that have over ``min_rows`` rows, with their estimated counts."""
+    top = rows.selectExpr(f"approx_top_k({key}, {MAX_HOT_KEYS}, {5 * MAX_HOT_KEYS})").first()[0]
+    return {item: count for item, count in top if item is not None and count > min_rows}
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join on an integer ``key``, with the rows of hot and null keys salted over all partitions.
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapdock.functions.sql import long_array
 from snapdock.functions.time import utc_day
 from snapdock.operators.declarations import has_null
+from snapdock.operators.joins import frequent_keys
 from snapdock.operators.snapshots import (
     SnapshotLog,
     apply_changes,
@@ -33,6 +35,9 @@ from snapdock.sources.tables import (
     read_table,
 )
 
+# A hot account is cut into timelines of about so many rows, which spread evenly and keep a window's buffer small.
+ROWS_PER_SALT = 500
+
 
 def backlog(table: Table, log: SnapshotLog) -> tuple[int | None, SnapshotLog]:
     """The last snapshot that was applied to ``table``, and the complete ones after it."""
@@ -142,35 +147,52 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A posting that is older than all that is known of its account gets the ``earliest`` values instead.
 
-    This is an as-of join. The distinct booking days of an account are merged into its snapshots in order of time, so
-    a window holds one row per day and snapshot however many postings there are, and no row carries a history.
+    This is an as-of join in one shuffle: the postings of an account are merged into its snapshots in order of time,
+    and each takes what was known by then. A hot account is cut into many such timelines.
     """
     log, day = SnapshotLog.stored(spark, data_dir), ["account_id", "posted_on"]
     accounts = log.in_range(read_table(spark, data_dir, "account_snapshots")).where("account_id IS NOT NULL")
     known = accounts.join(log.complete, "snapshot_id").select(
-        "account_id",
-        utc_day("taken_at").alias("posted_on"),
-        F.struct("snapshot_id", "row_id", "name", "segment").alias("known"),
-        F.struct((-F.col("snapshot_id")).alias("earliness"), "row_id", "name", "segment").alias("first"),
+        "account_id", utc_day("taken_at").alias("posted_on"), "snapshot_id", "row_id", "name", "segment"
     )
     postings = log.current_rows(read_table(spark, data_dir, "posting_snapshots")).select("row_id", *day)
-    asked = postings.where("account_id IS NOT NULL").select(*day, F.lit(True).alias("is_asked"))
-    days = known.unionByName(asked, allowMissingColumns=True).groupBy(*day)
-    days = days.agg(*(F.max(name).alias(name) for name in ("known", "first", "is_asked")))
-    account = Window.partitionBy("account_id")
-    answers = days.withColumns(
-        {"known": F.max("known").over(account.orderBy("posted_on")), "first": F.max("first").over(account)}
-    )
-    chosen = answers.where("is_asked AND first IS NOT NULL").selectExpr(
-        "account_id AS asked_id",
-        "posted_on AS asked_on",
-        "if(known IS NULL, 'earliest', 'as_of') AS basis",
+    timeline = ["account_id", "salt"]
+    # Left to the window, the shuffle and the sort would also carry the two structs that it compares.
+    rows = _salted_union(postings, known, len(log)).repartition(*timeline).sortWithinPartitions(*timeline, "posted_on")
+    so_far = Window.partitionBy(*timeline).orderBy("posted_on")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_account = F.col("snapshot_id").isNotNull()
+    latest = F.when(is_account, F.struct("snapshot_id", "row_id", "name", "segment"))
+    earliest = F.when(is_account, F.struct((-F.col("snapshot_id")).alias("earliness"), "row_id", "name", "segment"))
+    answers = rows.withColumns({"known": F.max(latest).over(so_far), "first": F.max(earliest).over(ever)})
+    return answers.where(~is_account).selectExpr(
+        "row_id",
+        *day,
+        "CASE WHEN known IS NOT NULL THEN 'as_of' WHEN first IS NOT NULL THEN 'earliest' ELSE 'none' END AS basis",
         "coalesce(known.snapshot_id, -first.earliness) AS account_snapshot_id",
         "if(known IS NULL, first.name, known.name) AS name",
         "if(known IS NULL, first.segment, known.segment) AS segment",
     )
-    joined = postings.join(chosen, F.expr("account_id = asked_id AND posted_on <=> asked_on"), "left")
-    return joined.drop("asked_id", "asked_on").fillna({"basis": "none"})
+
+
+def _salted_union(postings: DataFrame, known: DataFrame, n_snapshots: int) -> DataFrame:
+    """Postings and account rows in one table, with a ``salt`` that spreads the postings of hot and null accounts.
+
+    Every salt of a hot account gets a copy of its history, which is first reduced to the last row of each snapshot.
+    """
+    # A long log gets fewer salts, so that the copies stay at about a tenth of the account's rows.
+    rows_per_salt = max(ROWS_PER_SALT, 10 * n_snapshots)
+    hot = frequent_keys(postings.select("account_id").union(known.select("account_id")), "account_id", rows_per_salt)
+    is_hot = F.expr(f"account_id IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false")
+    n_rows = F.expr(f"map_from_arrays({long_array(hot)}, {long_array(hot.values())})[account_id]")
+    n_salts = F.ceil(n_rows / rows_per_salt)
+
+    place = ["account_id", "posted_on", "snapshot_id"]
+    histories = known.where(is_hot).groupBy(*place).agg(F.max(F.struct("row_id", "name", "segment")).alias("last"))
+    copies = histories.select(*place, "last.*", F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"))
+    accounts = known.where(~is_hot).withColumn("salt", F.lit(0)).unionByName(copies)
+    salt = F.when(is_hot, F.pmod(F.xxhash64("row_id"), n_salts)).when(F.isnull("account_id"), F.col("row_id"))
+    return postings.withColumn("salt", salt.otherwise(0)).unionByName(accounts, allowMissingColumns=True)
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:

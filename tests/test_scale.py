@@ -1,5 +1,6 @@
 """Properties that only matter on a cluster: lost tasks, hot keys, and what the plans read and shuffle."""
 
+import math
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -13,12 +14,14 @@ from snapdock.operators import joins
 from snapdock.operators.sequences import with_previous
 from snapdock.plans.ingestion import groups
 from snapdock.plans.payloads import scans
+from snapdock.plans.snapshots import history
 from snapdock.sinks import targets
 from snapdock.sinks.files import typed_files
 from snapdock.sinks.folder import GroupPublisher
 from snapdock.sources.datasource import snapshot_scan
 from tests import brute_force, odd_tables
-from tests.helpers import assert_same_rows, stored_rows
+from tests.helpers import assert_same_rows, run_sql, sql_of, stored_rows
+from tests.test_buckets import nodes
 
 # The jobs that write nothing, so that their whole work shows in the plan of their result.
 LAZY_JOBS = {name: job for name, job in jobs().items() if "warehouse" not in job.__code__.co_varnames}
@@ -98,6 +101,50 @@ def test_the_reads_of_one_table_are_ordered_by_many_tasks(spark, settings):
     assert shares.agg(F.max("n")).first()[0] < 40_000 / 4
 
 
+def write_ledger(folder, account_ids, posting_account_ids):
+    """Three weekly snapshots of the accounts, and postings on 50 days around them."""
+    log = [dict(snapshot_id=n, taken_at=odd_tables.START + timedelta(weeks=n), complete=True) for n in range(3)]
+    accounts = [
+        dict(row_id=n, snapshot_id=n // len(account_ids), account_id=account_id, name=f"name {n}")
+        for n, account_id in enumerate(account_ids * 3)
+    ]
+    postings = [
+        dict(row_id=n, snapshot_id=2, account_id=account_id, posted_on=odd_tables.START.date() + timedelta(n % 50 - 25))
+        for n, account_id in enumerate(posting_account_ids)
+    ]
+    return odd_tables.write(folder, {"snapshot_log": log, "account_snapshots": accounts, "posting_snapshots": postings})
+
+
+def n_shuffled(collected):
+    plan = nodes(collected._jdf.queryExecution().executedPlan())
+    exchanges = [node for node, _ in plan if node.nodeName() == "Exchange"]
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges)
+
+
+def test_the_as_of_join_shuffles_each_row_once(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    data_dir = write_ledger(tmp_path, list(range(100)), list(range(101)) * 10)
+    joined = history.point_in_time_join(spark, data_dir)
+    assert_same_rows(joined.collect(), run_sql(sql_of(history.point_in_time_join), data_dir))
+    assert n_shuffled(joined) == 300 + 1010
+
+
+@pytest.mark.parametrize(
+    "hot_id, n_repeats, n_postings", [(7, 0, 60_000), (7, 9000, 0), (7, 9000, 60_000), (None, 9000, 60_000)]
+)
+def test_the_as_of_join_spreads_a_hot_account_and_combines_its_repeats(
+    spark, tmp_path, settings, hot_id, n_repeats, n_postings
+):
+    settings("spark.sql.adaptive.enabled", "false")
+    data_dir = write_ledger(tmp_path, [*range(200), *[hot_id] * n_repeats], [*range(200), *[hot_id] * n_postings])
+    joined = history.point_in_time_join(spark, data_dir)
+    assert_same_rows(joined.collect(), run_sql(sql_of(history.point_in_time_join), data_dir))
+    n_salts = math.ceil((n_postings + 1 + 3 * (n_repeats + 1)) / history.ROWS_PER_SALT) if hot_id else 0
+    assert n_shuffled(joined) == 200 + n_postings + 3 * (200 + n_salts)
+    shares = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("name")).collect()
+    assert max(share.n for share in shares) < (n_postings + 200) / 3
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_plan_pairs_all_rows_or_calls_python_per_row(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ExistingRDD", plan_of(name))

@@ -172,6 +172,34 @@ def test_a_hot_account_with_thousands_of_snapshots_is_joined_as_of_each_day(spar
     assert "collect_list" not in joined._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("n_copies", [1, 2500])
+def test_odd_and_repeated_postings_are_joined_as_of_their_day(spark, tmp_path, n_copies):
+    # Snapshot 3 was taken before snapshot 2, snapshot 4 broke off, and snapshot 5 is logged twice.
+    log = [(1, 10), (2, 14), (3, 12), (4, 15), (5, 20), (5, 20)]
+    accounts = numbered(
+        "snapshot_id account_id name",
+        [
+            (1, 1, "read first"), (1, 1, None), (2, 1, "second"), (3, 1, "third"), (4, 1, "unfinished"),
+            (2, 2, "lowest id"), (3, 2, "oldest"), (4, 3, "unfinished"), (1, None, "no key"), (5, 4, "b"),
+        ],
+    )
+    cases = [
+        (1, 9, "earliest", 1, None), (1, 10, "as_of", 1, None), (1, 12, "as_of", 3, "third"),
+        (1, 28, "as_of", 3, "third"), (1, None, "earliest", 1, None), (2, 11, "earliest", 2, "lowest id"),
+        (3, 28, "none", None, None), (None, 28, "none", None, None), (None, None, "none", None, None),
+        (4, 19, "earliest", 5, "b"), (4, 20, "as_of", 5, "b"),
+    ]
+    postings = [(5, account_id, day and FEBRUARY.replace(day=day)) for account_id, day, *_ in cases]
+    tables = {
+        "snapshot_log": [dict(snapshot_id=n, taken_at=taken(day), complete=n != 4) for n, day in log],
+        "account_snapshots": [*accounts, accounts[-1] | {"name": "a"}],
+        "posting_snapshots": numbered("snapshot_id account_id posted_on", postings) * n_copies,
+    }
+    joined = history.point_in_time_join(spark, odd_tables.write(tmp_path, tables))
+    expected = [(row_id, *case[2:]) for row_id, case in enumerate(cases)]
+    assert_same_rows(joined.select("row_id", "basis", "account_snapshot_id", "name"), expected * n_copies)
+
+
 def test_keys_are_found_among_more_columns_than_a_long_has_bits(spark):
     columns = {f"c{n}": F.lit(0) for n in range(70)} | {"c3": F.expr("id % 5"), "c69": F.expr("id DIV 5")}
     rows = spark.range(25).withColumns({**columns, "c66": F.col("id"), "scope": F.lit(1)})
